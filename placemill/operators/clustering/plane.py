@@ -1,0 +1,74 @@
+"""Clustering by distance in two dimensions, with data points as centres."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from placemill.functions.columns import double_array
+from placemill.functions.geometry import nearest_point, squared_distance
+from placemill.functions.validity import is_finite
+from placemill.operators.clustering.fit import MAX_ITERATIONS
+from placemill.operators.clustering.steps import TooFewValues, require_clusters
+from placemill.operators.small_tables import local_table
+
+Point = tuple[float, float]
+
+
+def fit_plane_clusters(
+    df: DataFrame, x: str, y: str, k: int, order_by: str, max_iter: int = MAX_ITERATIONS
+) -> DataFrame:
+    """Fit ``k`` centres from the first distinct points: ``cluster``, x, y, ``n``, ``iterations``.
+
+    Ties go to the lower x and then the lower y, which is also the order of the clusters. The
+    distinct points are kept with their weights, and an iteration is two aggregates over them of
+    which only ``k`` rows come back.
+    """
+    require_clusters(k)
+    points = (
+        df.where(is_finite(x) & is_finite(y))
+        .groupBy(F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"))
+        .agg(F.count("*").alias("weight"), F.min(order_by).alias("first"))
+        .persist()
+    )
+    try:
+        centers = sorted((row.x, row.y) for row in points.orderBy("first", "x", "y").take(k))
+        if len(centers) < k:
+            raise TooFewValues(k, len(centers))
+        sizes, means = _cluster_means(points, centers)
+        iterations = 0
+        while iterations < max_iter:
+            iterations += 1
+            moved = _members_nearest(points, centers, means)
+            if moved == centers:
+                break
+            centers = moved
+            sizes, means = _cluster_means(points, centers)
+    finally:
+        points.unpersist()
+    rows = [(i, *center, sizes[i], iterations) for i, center in enumerate(centers)]
+    schema = f"cluster int, `{x}` double, `{y}` double, n bigint, iterations int"
+    return local_table(df.sparkSession, rows, schema)
+
+
+def _assigned(points: DataFrame, centers: list[Point]) -> DataFrame:
+    return points.withColumn("cluster", nearest_point(["x", "y"], centers))
+
+
+def _cluster_means(points: DataFrame, centers: list[Point]) -> tuple[list[int], list[Point]]:
+    """Each cluster's size and mean; the centre itself stands in for the mean of an empty one."""
+    weight = F.col("weight")
+    axes = [(F.sum(F.col(axis) * weight) / F.sum(weight)).alias(axis) for axis in ("x", "y")]
+    summary = _assigned(points, centers).groupBy("cluster").agg(F.sum(weight).alias("n"), *axes)
+    sizes, means = [0] * len(centers), list(centers)
+    for row in summary.collect():
+        sizes[row.cluster], means[row.cluster] = row.n, (row.x, row.y)
+    return sizes, means
+
+
+def _members_nearest(points: DataFrame, centers: list[Point], means: list[Point]) -> list[Point]:
+    """The member of each cluster that is nearest to its mean, in ascending order."""
+    mean = [F.get(double_array(axis), F.col("cluster")) for axis in zip(*means)]
+    nearest = F.min(F.struct(squared_distance(["x", "y"], mean), "x", "y")).alias("nearest")
+    moved = list(centers)
+    for row in _assigned(points, centers).groupBy("cluster").agg(nearest).collect():
+        moved[row.cluster] = (row.nearest.x, row.nearest.y)
+    return sorted(moved)

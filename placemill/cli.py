@@ -6,7 +6,6 @@ import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
 
 from placemill import plans
 from placemill.jobs import cleaning, clustering, files, histograms, ranking, tables
@@ -16,8 +15,12 @@ from placemill.operators.clustering import fit
 from placemill.operators.clustering.journal import FitJournal, load_centers
 from placemill.operators.spatial import radius as radius_operators
 from placemill.session import build_session
+from placemill.sources.tables import SCHEMAS, stream_parquet
+from placemill.sources.text import read_line_stream
 from placemill.storage.versions import VersionedFolder
 from placemill.storage.workspace import release_scratch
+from placemill.streaming import cities as city_streams
+from placemill.streaming import revisions as revision_streams
 
 
 def _positive(text: str) -> int:
@@ -56,6 +59,8 @@ _ARGUMENTS = {
     "y": {"help": "the column of the second coordinate"},
     "radius": {"type": float, "help": "the radius about the origin"},
     "max_iter": {"type": _positive, "help": "the most iterations, counting earlier runs"},
+    "decay": {"type": float, "help": "the share of its weight that the past keeps in each batch"},
+    "interval": {"help": "keep running, with a batch this often, as in '1 minute'"},
     "name": {"choices": sorted(plans.catalog()), "metavar": "name", "help": "one of %(choices)s"},
 }
 
@@ -114,7 +119,8 @@ def lookup(spark, kind, cities, regions, output):
 @_command
 def enrich(spark, cities, regions, output):
     """Write all city fields joined to the regions, regardless of key case."""
-    print(f"cities with a region: {region_jobs.enrich_cities(spark, cities, regions, output).count}")
+    enriched = region_jobs.enrich_cities(spark, cities, regions, output)
+    print(f"cities with a region: {enriched.count}")
 
 
 @_command
@@ -208,6 +214,78 @@ def radius_share(spark, table, x, y, radius):
     radius_operators.radius_share(spark.read.parquet(table), x, y, radius).show()
 
 
+@_command
+def stream_clean(spark, cities, output, interval=None):
+    """Append the populated places of arriving city files to a typed table."""
+    city_streams.start_cleaning(read_line_stream(spark, cities), output, interval).finish()
+
+
+@_command
+def stream_histogram(spark, cities, output, base=None, interval=None):
+    """Keep the population histogram of arriving city files current."""
+    lines = read_line_stream(spark, cities)
+    city_streams.start_log_histogram(lines, output, base, interval).finish()
+
+
+@_command
+def stream_counters(spark, table, output, interval=None):
+    """Keep the quality counters per country of a growing city table current."""
+    records = stream_parquet(spark, table, SCHEMAS["cities"])
+    city_streams.start_quality_counters(records, output, interval).finish()
+
+
+@_command
+def stream_top(spark, table, output, k, interval=None):
+    """Keep the k most populous cities of a growing city table current."""
+    records = stream_parquet(spark, table, SCHEMAS["cities"])
+    city_streams.start_top_cities(records, output, k, interval).finish()
+
+
+@_command
+def stream_lookup(spark, table, region_table, output, interval=None):
+    """Append the records of a growing city table with the names of their regions."""
+    records = stream_parquet(spark, table, SCHEMAS["cities"])
+    regions = spark.read.parquet(region_table)
+    city_streams.start_region_lookup(records, regions, output, interval).finish()
+
+
+@_command
+def stream_adapt(spark, table, centers, output, decay=city_streams.DEFAULT_DECAY, interval=None):
+    """Let population centres follow the records of a growing city table."""
+    records = stream_parquet(spark, table, SCHEMAS["cities"])
+    model = load_centers(spark, centers)
+    city_streams.start_center_adaptation(records, model, output, decay, interval).finish()
+
+
+@_command
+def stream_label(spark, updates, centers, output, interval=None):
+    """Append each arriving revision, once, with its population cluster."""
+    feed = stream_parquet(spark, updates, SCHEMAS["city_updates"])
+    revision_streams.start_labelling(feed, load_centers(spark, centers), output, interval).finish()
+
+
+@_command
+def stream_daily(spark, updates, output, interval=None):
+    """Keep a summary of arriving revisions by day of change current."""
+    feed = stream_parquet(spark, updates, SCHEMAS["city_updates"])
+    revision_streams.start_daily_stats(feed, output, interval).finish()
+
+
+@_command
+def stream_latest(spark, updates, output, interval=None):
+    """Upsert arriving revisions into a table of each record's latest state."""
+    feed = stream_parquet(spark, updates, SCHEMAS["city_updates"])
+    revision_streams.start_latest_state(feed, output, interval).finish()
+
+
+@_command
+def stream_revised_histogram(spark, updates, table, output, interval=None):
+    """Keep the histogram of a city table right while revisions arrive."""
+    cities = spark.read.parquet(table)
+    feed = stream_parquet(spark, updates, SCHEMAS["city_updates"])
+    revision_streams.start_revised_histogram(feed, cities, output, interval).finish()
+
+
 @_command
 def query(spark, name, folder, output=None):
     """Run a named query, and show its first rows or write all of them as Parquet."""

@@ -13,6 +13,11 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def clamp(value: ColumnOrName, low: float, high: float) -> Column:
+    """The value, moved to the nearer limit if it lies outside them."""
+    return F.greatest(F.least(as_column(value), F.lit(high)), F.lit(low))
+
+
 def double_array(values: Iterable[float]) -> Column:
     """A constant ``array<double>``.
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from placemill.functions.columns import ColumnOrName, as_column
 from placemill.functions.validity import is_finite
 
-# Below this, a double scaled to whole units is precise to far less than one unit.
-_SAFE_UNITS = 1e11
+# Below this, the whole part of a double fits a bigint.
+_WHOLE_LIMIT = 2.0**63
 
 
 def join_fields(columns: Sequence[ColumnOrName], seps: str | Sequence[str]) -> Column:
@@ -35,20 +35,21 @@ def plain_field(text: ColumnOrName, sep: str) -> Column:
 def fixed_decimals(value: ColumnOrName, places: int) -> Column:
     """A double with exactly ``places`` decimals, no exponent and no sign on zero.
 
-    NaN and the infinities give null. Ordinary magnitudes take integer arithmetic, which is much
+    NaN and the infinities give null. All but huge values take integer arithmetic, which is much
     faster than the general formatter.
     """
-    if not 1 <= places <= 18:
-        raise ValueError(f"places must be from 1 to 18, not {places}")
-    value = as_column(value)
-    unit = 10**places
-    units = F.rint(F.abs(value) * unit).cast("bigint")
+    if not 1 <= places <= 15:
+        raise ValueError(f"places must be from 1 to 15, not {places}")
+    value, unit = as_column(value), 10**places
+    size = F.abs(value)
+    whole = F.floor(size)
+    fraction = F.rint((size - whole) * unit).cast("bigint")
     ordinary = F.concat(
-        F.when((value < 0) & (units > 0), "-").otherwise(""),
-        F.call_function("div", units, F.lit(unit)).cast("string"),
+        F.when((value < 0) & (whole + fraction > 0), "-").otherwise(""),
+        (whole + (fraction == unit).cast("int")).cast("string"),
         F.lit("."),
-        F.lpad((units % unit).cast("string"), places, "0"),
+        F.right((fraction + unit).cast("string"), F.lit(places)),
     )
-    return F.when(F.abs(value) < _SAFE_UNITS / unit, ordinary).when(
+    return F.when(size < _WHOLE_LIMIT, ordinary).when(
         is_finite(value), F.format_string(f"%.{places}f", value)
     )

@@ -5,12 +5,11 @@ from functools import reduce
 from operator import add
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from placemill.functions.columns import ColumnOrName, as_column, double_array
+from placemill.functions.columns import ColumnOrName, as_column
 
 
-def squared_distance(one: Sequence[ColumnOrName], other: Sequence[ColumnOrName]) -> Column:
+def squared_distance(one: Sequence[ColumnOrName], other: Sequence[ColumnOrName | float]) -> Column:
     """The sum of the squared differences of two points' coordinates."""
     gaps = [as_column(a) - as_column(b) for a, b in zip(one, other, strict=True)]
     return reduce(add, [gap * gap for gap in gaps])
@@ -23,20 +22,3 @@ def is_within_radius(x: ColumnOrName, y: ColumnOrName, radius: float, inclusive:
     x, y = as_column(x).cast("double"), as_column(y).cast("double")
     squared, limit = x * x + y * y, float(radius) * float(radius)
     return squared <= limit if inclusive else squared < limit
-
-
-def nearest_point(point: Sequence[ColumnOrName], centers: Sequence[Sequence[float]]) -> Column:
-    """The index of the nearest of a few centres; ties go to the first.
-
-    The centres are looked up in an array at run time. Were they folded into the generated code,
-    every iteration of a fit would compile and warm up that code anew.
-    """
-    width = len(point)
-    table = double_array(coordinate for center in centers for coordinate in center)
-    origin = as_column(point[0]).isNull().cast("int")
-    distances = [
-        squared_distance(point, [F.get(table, origin + (i * width + j)) for j in range(width)])
-        for i in range(len(centers))
-    ]
-    least = F.least(*distances) if len(distances) > 1 else distances[0]
-    return (F.array_position(F.array(*distances), least) - 1).cast("int")

@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from placemill.functions.columns import ColumnOrName, as_column
+from placemill.functions.validity import is_finite
 
 # Spark's casts alone would also take ' 12' for an integer, and 'NaN' or '1d' for a number.
 _INTEGER = r"\A[+-]?[0-9]+\z"
@@ -19,9 +20,14 @@ def split_fields(line: ColumnOrName, sep: str = ",") -> Column:
     """The fields of a line, with no quoting or trimming. Trailing empty fields don't count."""
     if len(sep) != 1:
         raise ValueError(f"the separator must be one character, not {sep!r}")
-    content = F.rtrim(as_column(line), F.lit(sep))
-    no_fields = F.array().cast("array<string>")
-    return F.when(content != "", F.split(content, re.escape(sep))).otherwise(no_fields)
+    line, pattern = as_column(line), re.escape(sep)
+    trimmed = F.rtrim(line, F.lit(sep))
+    return (
+        # Trimming costs as much as splitting, so only the few lines that need it are trimmed.
+        F.when((line != "") & ~line.endswith(sep), F.split(line, pattern))
+        .when(trimmed != "", F.split(trimmed, pattern))
+        .otherwise(_no_strings())
+    )
 
 
 def split_lines(text: ColumnOrName) -> Column:
@@ -36,7 +42,7 @@ def split_lines(text: ColumnOrName) -> Column:
         .otherwise(0)
     )
     lines = F.split(F.left(text, F.length(text) - ending), r"\r\n?|\n")
-    return F.when(text != "", lines).otherwise(F.array().cast("array<string>"))
+    return F.when(text != "", lines).otherwise(_no_strings())
 
 
 def parse_integer(text: ColumnOrName, sql_type: str = "bigint") -> Column:
@@ -48,5 +54,9 @@ def parse_integer(text: ColumnOrName, sql_type: str = "bigint") -> Column:
 def parse_number(text: ColumnOrName) -> Column:
     """A finite decimal number with an optional exponent; spaces may surround it."""
     text = as_column(text)
-    number = F.when(text.rlike(_NUMBER), text.try_cast("double"))
-    return F.when(F.abs(number) < float("inf"), number)
+    number = text.try_cast("double")
+    return F.when(text.rlike(_NUMBER) & is_finite(number), number)
+
+
+def _no_strings() -> Column:
+    return F.array().cast("array<string>")

@@ -1,5 +1,6 @@
 """Cleaning and loading raw city files."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -12,10 +13,12 @@ from placemill.operators.quality import rejected_lines
 from placemill.operators.records import coerce_numeric, format_lines, parse_records, split_records
 from placemill.sources.sinks import write_lines
 from placemill.sources.text import read_lines
-from placemill.storage.files import join_path, require_absent
+from placemill.storage.files import join_path, read_parquet, require_absent
 from placemill.storage.versions import VersionedFolder
 from placemill.storage.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class CleanedCities:
@@ -48,6 +51,7 @@ def clean_cities(spark: SparkSession, cities: str, output: str) -> CleanedCities
     kept = materialize(clean_records(counted, place, "population"), "cleaned")
     keyed = kept.select(join_fields(place, ",").alias("place"), "population")
     write_lines(format_lines(sort_rows(keyed, keyed.columns), keyed.columns, "\t"), output)
+    log.info("cleaned %s: %s", cities, counters.get)
     return CleanedCities(kept, counters.get)
 
 
@@ -65,7 +69,6 @@ def load_city_table(spark: SparkSession, cities: str, output: str) -> LoadedCiti
         for name, part in parts.items():
             part.write.parquet(join_path(folder, name))
     table, quarantine = (
-        spark.read.schema(part.schema).parquet(join_path(folder, name))
-        for name, part in parts.items()
+        read_parquet(spark, part.schema, join_path(folder, name)) for name, part in parts.items()
     )
     return LoadedCities(table, quarantine, folder)

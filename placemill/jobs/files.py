@@ -9,7 +9,7 @@ from placemill.operators.records import parse_records
 from placemill.operators.regions import region_file_totals
 from placemill.sources.sinks import compact_files, write_lines
 from placemill.sources.text import read_listed_files, read_tree, scan_lines
-from placemill.storage.files import require_absent
+from placemill.storage.files import escape_glob, read_parquet, require_absent
 from placemill.storage.versions import VersionedFolder
 
 
@@ -20,7 +20,7 @@ def compact_tree(spark: SparkSession, tree: str, output: str, num_files: int) ->
     """
     require_absent(spark, output)
     compact_files(read_tree(spark, tree), output, num_files)
-    return scan_lines(spark, output)
+    return scan_lines(spark, escape_glob(output))
 
 
 def merge_files(
@@ -43,4 +43,4 @@ def write_region_totals(
     require_absent(spark, output)
     totals = region_file_totals(parse_records(read_tree(spark, tree)), regions, "file_id")
     totals.write.parquet(output)
-    return spark.read.schema(totals.schema).parquet(output)
+    return read_parquet(spark, totals.schema, output)

@@ -7,10 +7,10 @@ from placemill.functions.formatting import join_fields
 from placemill.operators import histograms
 from placemill.operators.joins import normalize_keys
 from placemill.operators.records import parse_records
-from placemill.operators.small_tables import broadcast_if_small
+from placemill.operators.small_tables import attach, measure
 from placemill.sources.sinks import write_report
 from placemill.sources.text import read_lines
-from placemill.storage.files import join_path, require_absent
+from placemill.storage.files import join_path, read_parquet, require_absent
 from placemill.storage.versions import VersionedFolder
 from placemill.storage.workspace import checkpoint
 
@@ -64,7 +64,8 @@ class StoredHistogram:
 
     _SCHEMAS = {
         "summary": (
-            "country string, bin int, n bigint, sum_value bigint, min_value bigint, max_value bigint"
+            "country string, bin int, n bigint,"
+            " sum_value bigint, min_value bigint, max_value bigint"
         ),
         "files": "file_name string",
     }
@@ -85,23 +86,22 @@ class StoredHistogram:
         """Merge the lines of those files that aren't merged yet, and return how many files."""
         before, merged_files = self.store.current(), self.merged_files()
         offered = lines.select("file_name").distinct()
-        new_files = broadcast_if_small(offered.join(merged_files, "file_name", "anti"))
-        count = new_files.count()
-        if count:
-            records = parse_records(lines.join(new_files, "file_name", "semi"))
+        new_files = measure(offered.join(merged_files, "file_name", "anti"))
+        if new_files.rows:
+            records = parse_records(attach(lines, new_files, ["file_name"], "semi"))
             by = ["country"]
             added = histograms.bin_summary(normalize_keys(records, by), "population", by)
             summary = histograms.merge_summaries(self.summary().unionByName(added), [*by, "bin"])
             folder = self.store.new_path()
             summary.write.parquet(join_path(folder, "summary"))
-            all_files = merged_files.union(new_files).hint("rebalance")
+            all_files = merged_files.union(new_files.table).hint("rebalance")
             all_files.write.parquet(join_path(folder, "files"))
             self.store.commit(before, [folder])
-        return count
+        return new_files.rows
 
     def _read(self, part: str) -> DataFrame:
         paths = [join_path(folder, part) for folder in self.store.current().paths]
-        return self.spark.read.schema(self._SCHEMAS[part]).parquet(*paths)
+        return read_parquet(self.spark, self._SCHEMAS[part], *paths)
 
 
 def merge_delivery(spark: SparkSession, cities: str, store: str) -> int:

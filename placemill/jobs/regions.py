@@ -1,5 +1,6 @@
 """Joining raw city files to raw region files."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -22,6 +23,8 @@ from placemill.sources.text import read_lines
 from placemill.storage.files import require_absent
 from placemill.storage.workspace import checkpoint
 
+log = logging.getLogger(__name__)
+
 JOIN_KINDS = {"left": lookup_left, "inner": lookup_inner}
 
 
@@ -66,6 +69,7 @@ def enrich_cities(spark: SparkSession, cities: str, regions: str, output: str) -
     lines = joined.select(F.concat(F.lit("("), key, F.lit(",("), rest, F.lit("))")).alias("line"))
     written = Observation()
     write_lines(lines.observe(written, F.count("*").alias("n")), output)
+    log.info("wrote %d cities with a region to %s", written.get["n"], output)
     return EnrichedCities(joined, written.get["n"])
 
 

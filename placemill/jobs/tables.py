@@ -1,22 +1,21 @@
 """Exporting, laying out and revising the typed city table."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placemill.operators.joins import REGION_KEY, normalize_keys
-from placemill.operators.ordering import (
-    deal_shards,
-    partition_sizes,
-    sort_within_groups,
-)
+from placemill.operators.ordering import deal_shards, partition_sizes, sort_within_groups
 from placemill.operators.records import CITY_LAYOUT, format_records
 from placemill.operators.revisions import apply_revisions
 from placemill.sources.sinks import publish_sorted, write_lines
-from placemill.storage.files import require_absent
+from placemill.storage.files import read_parquet, require_absent
 from placemill.storage.versions import VersionedFolder
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Shards:
@@ -28,7 +27,7 @@ class Shards:
 
 
 def export_cities(cities: DataFrame, output: str) -> DataFrame:
-    """Write the table as city files with headers. Returns each ``line`` beside any extra columns."""
+    """Write the table as city files with headers. Returns each ``line`` beside other columns."""
     require_absent(cities.sparkSession, output)
     extra = [name for name in cities.columns if name not in CITY_LAYOUT.names]
     lines = format_records(cities, keep=extra)
@@ -59,7 +58,9 @@ def write_shards(table: DataFrame, output: str, shards: int) -> Shards:
     require_absent(table.sparkSession, output)
     dealt = deal_shards(table, shards)
     dealt.write.partitionBy("shard").parquet(output)
-    return Shards(_read_back(dealt, output), partition_sizes(table).count(), shards)
+    before = partition_sizes(table).count()
+    log.info("spread %d pieces over %d shards in %s", before, shards, output)
+    return Shards(_read_back(dealt, output), before, shards)
 
 
 def upsert_cities(cities: DataFrame, updates: DataFrame, output: str) -> DataFrame:
@@ -74,4 +75,4 @@ def upsert_cities(cities: DataFrame, updates: DataFrame, output: str) -> DataFra
 
 
 def _read_back(written: DataFrame, path: str) -> DataFrame:
-    return written.sparkSession.read.schema(written.schema).parquet(path)
+    return read_parquet(written.sparkSession, written.schema, path)

@@ -9,7 +9,7 @@ centre. This is not what ``pyspark.ml.clustering.KMeans`` computes, whose centre
 ``cells``       the self-refining histogram on which whole fits run
 ``fit``         whole fits of one column or of a sum of columns
 ``grouped``     a separate fit for every group
-``plane``       fits by distance in two dimensions
+``points``      fits by distance in two or more dimensions
 ``optimal``     nearly optimal centres, with a proven bound
 ``reports``     describing and comparing stored models
 """

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placemill.functions.buckets import magnitude_cell
-from placemill.functions.columns import ColumnOrName, as_column, double_array
+from placemill.functions.columns import ColumnOrName, as_column, clamp, double_array
+from placemill.functions.geometry import squared_distance
 from placemill.functions.validity import is_finite
 from placemill.operators.clustering.iteration import borders
 from placemill.operators.small_tables import broadcast_if_small
@@ -40,8 +41,8 @@ def with_cluster(df: DataFrame, value: str, centers: Sequence[float]) -> DataFra
 
     There is no shuffle, so this also works on a stream.
     """
-    cuts = borders(centers)
-    searched = count_below(df, F.col(value).cast("double"), double_array(cuts), len(cuts), "cluster")
+    cuts, number = borders(centers), F.col(value).cast("double")
+    searched = count_below(df, number, double_array(cuts), len(cuts), "cluster")
     labelled = is_finite(value) & F.lit(len(centers) > 0)
     return searched.withColumn("cluster", F.when(labelled, F.col("cluster")))
 
@@ -51,6 +52,20 @@ def label_clusters(df: DataFrame, value: str, centers: Sequence[float]) -> DataF
     return with_cluster(df.where(is_finite(value) & F.lit(len(centers) > 0)), value, centers)
 
 
+def with_nearest_point(
+    df: DataFrame, axes: Sequence[str], centers: Sequence[Sequence[float]], name: str = "cluster"
+) -> DataFrame:
+    """Add the index of the nearest of a few centres in several dimensions; ties go to the first."""
+    distances = {f"_distance_{i}": squared_distance(axes, c) for i, c in enumerate(centers)}
+    # The distances are columns of their own, so that none is computed twice.
+    cases = " ".join(f"WHEN {distance} THEN {i}" for i, distance in enumerate(distances))
+    return (
+        df.withColumns(distances)
+        .withColumn("_least", F.least(*distances, F.lit(None)))
+        .select(*df.columns, F.expr(f"CASE _least {cases} END").alias(name))
+    )
+
+
 def usable_centers(centers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The distinct finite values of ``center`` in each model."""
     return centers.where(is_finite("center")).select(*by, F.col("center").cast("double")).distinct()
@@ -106,8 +121,7 @@ def join_nearest(
     """
 
     def cell(column: Column) -> Column:
-        clamped = F.greatest(F.least(column, F.lit(_JOIN_REACH)), F.lit(-_JOIN_REACH))
-        return magnitude_cell(clamped, _JOIN_RESOLUTION)
+        return magnitude_cell(clamp(column, -_JOIN_REACH, _JOIN_REACH), _JOIN_RESOLUTION)
 
     ascending = Window.partitionBy(*by).orderBy("center")
     center, below, above = F.col("center"), F.col("_below"), F.col("_above")

@@ -78,11 +78,13 @@ def fit_sum_clusters(
     tol: float = SUM_TOLERANCE,
     max_iter: int = MAX_ITERATIONS,
 ) -> DataFrame:
-    """:func:`fit_clusters` on the sum of ``columns``; for distance in a plane see ``plane``."""
+    """:func:`fit_clusters` on the sum of ``columns``; for true distances see ``points``."""
     return fit_clusters(with_row_sum(df, columns), "column_sum", k, order_by, tol, max_iter)
 
 
-def label_sum_clusters(df: DataFrame, columns: Sequence[str], centers: Sequence[float]) -> DataFrame:
+def label_sum_clusters(
+    df: DataFrame, columns: Sequence[str], centers: Sequence[float]
+) -> DataFrame:
     """Add ``column_sum`` and its ``cluster``. Rows without a sum are kept, with both null."""
     return with_cluster(with_row_sum(df, columns), "column_sum", centers)
 

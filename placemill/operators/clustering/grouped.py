@@ -72,7 +72,8 @@ def fit_per_group(
         ranges = (F.col("lows"), F.col("highs"), most_ranges)
         finer = split_ranges(attach(values, pending, by), *ranges, by)
         coarse = with_range(attach(cells, pending, by), "low", *ranges)
-        cells = checkpoint(finer.union(coarse.where(F.col("_range").isNull()).select(finer.columns)))
+        settled = coarse.where(F.col("_range").isNull()).select(finer.columns)
+        cells = checkpoint(finer.union(settled))
 
     clusters = F.posexplode(F.arrays_zip("centers", "sizes")).alias("cluster", "fitted")
     return (

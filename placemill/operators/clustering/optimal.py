@@ -64,7 +64,7 @@ def best_runs(points: np.ndarray, weights: np.ndarray, k: int) -> tuple[list[int
 
 
 def _certified_centers(cells: Cells, k: int) -> list[float]:
-    """The best centres for the cells. Marks the cells whose scatter stands in the way of a proof."""
+    """The best centres for the cells. Marks those whose scatter stands in the way of a proof."""
     if not len(cells):
         return []
     means = (cells.total / cells.weight).clip(cells.low, cells.high)

@@ -1,14 +1,20 @@
 """The start and one iteration of a fit, each as a plain DataFrame plan."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from placemill.functions.validity import is_finite
 from placemill.operators.cleaning import distinct_rows
 from placemill.operators.clustering.assignment import assign_nearest, numbered_centers
 from placemill.operators.small_tables import attach, local_table
+from placemill.operators.topk import leading_rows
 from placemill.storage.workspace import checkpoint
 
+# Room for repeats among the rows in which seeds are looked for first.
+_SPARE_ROWS = 100
+
 
 class TooFewValues(ValueError):
     """There are fewer distinct values than centres to start from."""
@@ -29,20 +35,27 @@ def weighted_values(df: DataFrame, value: str) -> DataFrame:
     return distinct_rows(values, ["value"], count="weight")
 
 
+def first_points(df: DataFrame, columns: Sequence[str], k: int, order_by: str) -> list[Row]:
+    """The first ``k`` distinct values of ``columns`` in ascending order, each with its position.
+
+    They are nearly always among the leading rows. Only if not is the whole table grouped.
+    """
+    require_clusters(k)
+    points = df.select(*columns, order_by)
+    for rows in (leading_rows(points, [order_by], k + _SPARE_ROWS), points):
+        distinct = rows.groupBy(*columns).agg(F.min(order_by).alias("_first"))
+        firsts = distinct.orderBy("_first").take(k)
+        if len(firsts) == k:
+            return sorted(firsts)
+    raise TooFewValues(k, len(firsts))
+
+
 def seed_centers(df: DataFrame, value: str, k: int, order_by: str) -> DataFrame:
     """The first ``k`` distinct finite values: ``cluster``, ``center`` and ``first_<order_by>``."""
-    require_clusters(k)
-    firsts = (
-        df.where(is_finite(value))
-        .groupBy(F.col(value).cast("double").alias("center"))
-        .agg(F.min(order_by).cast("bigint").alias("first"))
-        .orderBy("first", "center")
-        .take(k)
-    )
-    if len(firsts) < k:
-        raise TooFewValues(k, len(firsts))
-    rows = [(cluster, *seed) for cluster, seed in enumerate(sorted(firsts))]
-    return local_table(df.sparkSession, rows, f"cluster int, center double, first_{order_by} bigint")
+    values = df.where(is_finite(value)).withColumn("_value", F.col(value).cast("double"))
+    seeds = first_points(values, ["_value"], k, order_by)
+    schema = f"cluster int, center double, first_{order_by} bigint"
+    return local_table(df.sparkSession, [(i, *seed) for i, seed in enumerate(seeds)], schema)
 
 
 def update_centers(df: DataFrame, value: str, centers: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Joins of a large table to a list of labels, on composite text keys.
 
-The joins differ in how they treat the case of the key and rows without a partner. None forces a
-broadcast: Spark broadcasts a list whose size is within its threshold, and otherwise runs a
-sort-merge join in which adaptive execution splits hot keys.
+The joins differ in how they treat the case of the key and rows without a partner. The list is
+measured first. Within the broadcast limit the large table is never shuffled, so a hot key costs
+nothing. Beyond it, hot keys are salted.
 """
 
 from collections.abc import Collection, Sequence
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placemill.functions.keys import key_part
+from placemill.operators.small_tables import attach
 
 REGION_KEY = ["country", "region_code"]
 
@@ -50,7 +51,8 @@ def keyed_join(
 ) -> DataFrame:
     """An ``inner`` or ``left`` join under a key rule. Repeats on either side multiply."""
     listed = normalize_keys(dim, on, rule.fold_dim).where(rule.can_match(on))
-    return normalize_keys(fact, on, rule.fold_fact).join(listed, list(on), how)
+    joined = attach(normalize_keys(fact, on, rule.fold_fact), listed, on, how)
+    return joined.select(*on, *[name for name in joined.columns if name not in on])
 
 
 def lookup_left(
@@ -103,9 +105,8 @@ def join_rule_audit(fact: DataFrame, dim: DataFrame, on: Sequence[str]) -> DataF
         for name, rule in rules.items():
             fold = rule.fold_fact if is_fact else rule.fold_dim
             key = F.array(*[key_part(part, part in fold) for part in on])
-            variants.append(
-                F.struct(F.lit(name).alias("rule"), key.alias("key"), rule.can_match(on).alias("ok"))
-            )
+            ok = rule.can_match(on).alias("ok")
+            variants.append(F.struct(F.lit(name).alias("rule"), key.alias("key"), ok))
         counted = normalize_keys(df.groupBy(*on).count(), on, fold=())
         return counted.select(
             F.inline(F.array(*variants)),

@@ -5,13 +5,11 @@ level's keys are expressions over the finest keys, with constants for the parts
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placemill.operators.small_tables import broadcast_if_small
+from placemill.operators.small_tables import attach, measure
 
 Levels = Sequence[Mapping[str, Column]]
 
@@ -30,12 +28,11 @@ def look_up_levels(
     df: DataFrame, model: DataFrame, levels: Levels
 ) -> tuple[DataFrame, list[Column]]:
     """Join the model to ``df``. Also returns each level's answer, null where it has none."""
-    model = broadcast_if_small(model)
-    answers = []
+    whole, answers = measure(model), []
     for level, keys in enumerate(levels):
-        names = {name: f"_{name}_{level}" for name in (*keys, "answer")}
-        side = model.where(F.col("level") == level).select(*names).toDF(*names.values())
-        same_group = reduce(and_, [key == F.col(names[name]) for name, key in keys.items()])
-        df = df.join(side, same_group, "left")
-        answers.append(F.col(names["answer"]))
+        answer, group = f"_answer_{level}", {f"_group{name}": key for name, key in keys.items()}
+        side = whole.table.where(F.col("level") == level).select(*keys, "answer")
+        side = whole.narrowed(side.toDF(*group, answer))
+        df = attach(df.withColumns(group), side, list(group), "left").drop(*group)
+        answers.append(F.col(answer))
     return df, answers

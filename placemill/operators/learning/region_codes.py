@@ -7,6 +7,7 @@ from placemill.functions.keys import key_part
 from placemill.functions.validity import is_located
 from placemill.operators.joins import REGION_KEY, normalize_keys
 from placemill.operators.learning.backoff import at_every_level, look_up_levels
+from placemill.operators.small_tables import attach
 
 _CELLS_PER_DEGREE = 4
 # How often the finest cell is doubled at each level. The first takes in the whole country.
@@ -17,11 +18,9 @@ def with_listed_flag(places: DataFrame, regions: DataFrame) -> DataFrame:
     """Fold the region key and add ``listed``: the key is in ``regions`` and has no empty half."""
     complete = (F.col("country") != "") & (F.col("region_code") != "")
     keys = normalize_keys(regions, REGION_KEY).where(complete).select(*REGION_KEY).distinct()
-    return (
-        normalize_keys(places, REGION_KEY)
-        .join(keys.withColumn("listed", F.lit(True)), REGION_KEY, "left")
-        .fillna({"listed": False})
-    )
+    listed = keys.withColumn("listed", F.lit(True))
+    flagged = attach(normalize_keys(places, REGION_KEY), listed, REGION_KEY, "left")
+    return flagged.fillna({"listed": False})
 
 
 def predict_region_codes(training: DataFrame, places: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placemill.functions.geometry import nearest_point
+from placemill.functions.columns import clamp
+from placemill.operators.clustering.assignment import with_nearest_point
 from placemill.operators.clustering.steps import require_clusters
 from placemill.operators.sampling import DEFAULT_SEED
 
@@ -32,10 +33,7 @@ def learn_segments(
     names = [f"_z{i}" for i in range(len(features))]
     scaled = df.withColumns(dict(zip(names, _standardized(df, features))))
     per_side = round(_MAX_CELLS ** (1 / len(features))) // 2
-    cells = [
-        F.greatest(F.least(F.floor(F.col(z) * per_side / _REACH), F.lit(per_side - 1)), F.lit(-per_side))
-        for z in names
-    ]
+    cells = [clamp(F.floor(F.col(z) * per_side / _REACH), -per_side, per_side - 1) for z in names]
     sums = [F.sum(F.rint(F.col(z) * _UNITS).cast("bigint")).alias(z) for z in names]
     grid = scaled.groupBy(*cells).agg(F.count("*").alias("n"), *sums).select("n", *names).toArrow()
     if not len(grid):
@@ -47,7 +45,7 @@ def learn_segments(
     random = np.random.default_rng(seed)
     runs = [_weighted_k_means(centroids, weights, k, random) for _ in range(_STARTS)]
     _, centers = min(runs, key=lambda run: run[0])
-    return scaled.select(*df.columns, nearest_point(names, sorted(centers)).alias("segment"))
+    return with_nearest_point(scaled, names, sorted(centers), "segment").drop(*names)
 
 
 def _standardized(df: DataFrame, features: Sequence[Column]) -> list[Column]:

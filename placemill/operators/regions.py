@@ -113,7 +113,8 @@ def repeated_names(cities: DataFrame) -> DataFrame:
     """The names on two rows or more, with the regions and countries that they spread over.
 
     Each level is counted from the one below. Two distinct counts in one aggregate would instead
-    triple the rows before the first shuffle.
+    triple the rows before the first shuffle. After that one, even a hot name is down to a row per
+    region, so the other two levels share a shuffle.
     """
     rows, largest = F.sum("n_rows").alias("n_rows"), F.max("max_population").alias("max_population")
     known = F.when(is_valid("population", "positive"), F.col("population"))
@@ -121,10 +122,13 @@ def repeated_names(cities: DataFrame) -> DataFrame:
         normalize_keys(cities.where(is_named("city")), REGION_KEY)
         .groupBy("city", *REGION_KEY)
         .agg(F.count("*").alias("n_rows"), F.max(known).alias("max_population"))
+        .repartition("city")
         .groupBy("city", "country")
         .agg(rows, F.count("*").alias("n_regions"), largest)
         .groupBy("city")
-        .agg(rows, F.sum("n_regions").alias("n_regions"), F.count("*").alias("n_countries"), largest)
+        .agg(
+            rows, F.sum("n_regions").alias("n_regions"), F.count("*").alias("n_countries"), largest
+        )
         .where(F.col("n_rows") >= 2)
     )
 

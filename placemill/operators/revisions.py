@@ -8,6 +8,8 @@ then the greatest ``update_id``. Neither the order of messages nor copies of the
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placemill.operators.small_tables import broadcast_if_small
+
 REVISION_COLUMNS = ["row_id", "update_id", "changed_at", "is_deleted"]
 
 
@@ -18,16 +20,19 @@ def latest_revisions(updates: DataFrame) -> DataFrame:
     """
     message = F.struct(*[name for name in updates.columns if name != "row_id"])
     winner = F.max_by(message, F.struct("changed_at", "update_id")).alias("winner")
-    return updates.groupBy("row_id").agg(winner).select("row_id", "winner.*").select(updates.columns)
+    winners = updates.groupBy("row_id").agg(winner).select("row_id", "winner.*")
+    return winners.select(updates.columns)
 
 
 def apply_revisions(table: DataFrame, updates: DataFrame) -> DataFrame:
     """The table with each winner in place of its record, and the ``update_id`` that set each row.
 
-    Any winner overrides the table. Untouched rows keep the ``update_id`` they have, else null.
+    Any winner overrides the table. Untouched rows keep the ``update_id`` they have, else null. The
+    table is only shuffled if the ids in the feed are too many to broadcast.
     """
     if "update_id" not in table.columns:
         table = table.withColumn("update_id", F.lit(None).cast("bigint"))
-    untouched = table.join(updates.select("row_id").distinct(), "row_id", "anti")
+    touched = broadcast_if_small(updates.select("row_id").distinct())
+    untouched = table.join(touched, "row_id", "anti")
     revised = latest_revisions(updates.select(*dict.fromkeys(REVISION_COLUMNS + table.columns)))
     return untouched.unionByName(revised.where(~F.col("is_deleted")).select(table.columns))

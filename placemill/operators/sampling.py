@@ -4,11 +4,11 @@ Randomness comes from hashing a row's identity with a seed, never from ``rand``.
 same however the work is divided, and when a lost task is run again.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placemill.operators.small_tables import attach
-from placemill.operators.topk import first_distinct
+from placemill.operators.topk import first_rows
 
 DEFAULT_SEED = 42
 _POINTS_PER_CHUNK = 65_536
@@ -21,12 +21,26 @@ def stratified_sample(
     """Draw ``size`` rows from each stratum without replacement, or all of a smaller one.
 
     ``row_id`` must be unique. A row's ``weight`` is the number of rows that it stands for.
+
+    Every row gets a random ticket, and the least tickets win. Counting the tickets by their number
+    of binary digits tells how long a winning one can be, so only about twice ``size`` rows of a
+    stratum are ever shuffled or sorted.
     """
-    tickets = df.withColumn("_ticket", F.xxhash64(F.lit(seed), row_id))
-    drawn = first_distinct(tickets, ["_ticket", row_id], size, by=[stratum])
-    sizes = df.groupBy(stratum).agg(F.count("*").alias("_rows"))
+    ticket = F.shiftrightunsigned(F.xxhash64(F.lit(seed), row_id), 1)
+    tickets = df.withColumns({"_ticket": ticket, "_digits": F.ceil(F.log2(ticket + 1.0))})
+    whole = Window.partitionBy(stratum)
+    shorter = F.sum("count").over(whole.orderBy("_digits")) - F.col("count")
+    winning = (
+        tickets.groupBy(stratum, "_digits")
+        .count()
+        .withColumns({"_shorter": shorter, "_rows": F.sum("count").over(whole)})
+        .where(F.col("_shorter") < size)
+        .select(stratum, "_digits", "_rows")
+    )
+    finalists = attach(tickets, winning, [stratum, "_digits"])
+    drawn = first_rows(finalists, ["_ticket", row_id], size, by=[stratum])
     weight = F.col("_rows") / F.least("_rows", F.lit(size))
-    return attach(drawn, sizes, [stratum]).select(*df.columns, weight.alias("weight"))
+    return drawn.select(*df.columns, weight.alias("weight"))
 
 
 def random_points(splits: DataFrame, per_split: int, seed: int = DEFAULT_SEED) -> DataFrame:

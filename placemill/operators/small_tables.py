@@ -1,11 +1,17 @@
-"""Tables that are, or may turn out to be, small enough to send to every executor."""
+"""Joining a table that may or may not be small enough to send to every executor.
+
+Spark's own estimates count compressed bytes, and take an aggregate to be as large as its input. So
+a join side is computed and measured first. Within the limit it is broadcast. Beyond it both sides
+are shuffled, and hot keys are salted.
+"""
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import add, and_
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
@@ -15,6 +21,33 @@ from placemill.storage.workspace import checkpoint
 BROADCAST_LIMIT_SETTING = "spark.placemill.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 << 20
 
+# What a row of a broadcast hash table takes beyond its values.
+_ROW_OVERHEAD = 32
+# Hot keys are found by counting rows in this many hash buckets.
+_KEY_BUCKETS = 65_536
+
+
+@dataclass(frozen=True)
+class Measured:
+    """A table that has been computed and checkpointed, and the most that it holds."""
+
+    table: DataFrame
+    rows: int
+    size_in_bytes: int
+
+    @property
+    def is_small(self) -> bool:
+        """Whether the table is within the :func:`broadcast_limit`."""
+        return self.size_in_bytes <= broadcast_limit(self.table.sparkSession)
+
+    def for_join(self) -> DataFrame:
+        """The table, marked for broadcast if it is small and for a sort-merge join if not."""
+        return self.table.hint("broadcast" if self.is_small else "merge")
+
+    def narrowed(self, selection: DataFrame) -> "Measured":
+        """Some of this table's rows and columns, measured anew only if the whole is too large."""
+        return replace(self, table=selection) if self.is_small else measure(selection)
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes of a derived table that are sent to every executor."""
@@ -28,26 +61,69 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def measure(df: DataFrame) -> Measured:
+    """Checkpoint a table, and count its rows and bytes on the way."""
+    seen = Observation()
+    size = sum((_bytes(df[field.name], field.dataType) for field in df.schema), _ROW_OVERHEAD)
+    table = checkpoint(df.observe(seen, F.count("*").alias("rows"), F.sum(size).alias("bytes")))
+    return Measured(table, seen.get["rows"], seen.get["bytes"] or 0)
+
+
 def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """Compute a join side, measure it, and mark it for broadcast only if it is within the limit.
+    """Mark a join side for broadcast if it is within the limit. For hot keys see :func:`attach`."""
+    return measure(df).for_join()
+
+
+def attach(
+    df: DataFrame, side: DataFrame | Measured, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An ``inner``, ``left``, ``semi`` or ``anti`` join in which a key of ``df`` may be hot.
 
-    Spark takes an aggregate to be about as large as its input, and would shuffle the other side
-    before it learns better. Beyond the limit the join is a sort-merge join, in which adaptive
-    execution splits hot keys.
+    Null keys match. The other columns of ``side`` follow those of ``df``.
     """
-    measured = Observation()
-    row_bytes = reduce(add, [_bytes(df[field.name], field.dataType) for field in df.schema])
-    table = checkpoint(df.observe(measured, F.sum(row_bytes).alias("bytes")))
-    small = (measured.get["bytes"] or 0) <= broadcast_limit(df.sparkSession)
-    return table.hint("broadcast" if small else "merge")
+    measured = side if isinstance(side, Measured) else measure(side)
+    # A stream can't be counted ahead, but its batches are limited in size.
+    if measured.is_small or df.isStreaming:
+        return _join_on(df, measured.for_join(), keys, how)
+    salted, repeated = _salt_hot_keys(df, measured.table, keys)
+    return _join_on(salted, repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def attach(df: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Add the columns of a table derived per key to the rows of ``df``. Null keys match."""
+def _join_on(df: DataFrame, side: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     renamed = {key: f"_attached_{i}" for i, key in enumerate(keys)}
     same_key = reduce(and_, [F.col(key).eqNullSafe(F.col(new)) for key, new in renamed.items()])
-    side = broadcast_if_small(per_key.withColumnsRenamed(renamed))
-    return df.join(side, same_key, how).drop(*renamed.values())
+    return df.join(side.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+
+
+def _salt_hot_keys(
+    df: DataFrame, side: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Spread each key of ``df`` over a ``_salt`` per task's worth of rows, and repeat ``side``.
+
+    Adaptive execution alone won't do: it goes by compressed bytes, which a flood of copies hardly
+    has. The salt comes from the task that reads a row, so a retried task repeats it.
+    """
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(_KEY_BUCKETS))
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = F.col("count") / F.sum("count").over(Window.partitionBy())
+    hot = checkpoint(
+        df.groupBy(bucket.alias("_bucket"))
+        .count()
+        .select("_bucket", F.ceil(share * tasks).alias("_salts"))
+        .where(F.col("_salts") > 1)
+    )
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def with_salt(rows: DataFrame, salt: Column) -> DataFrame:
+        # There is at most one row of two numbers per bucket.
+        marked = rows.withColumn("_bucket", bucket).join(F.broadcast(hot), "_bucket", "left")
+        return marked.select(*rows.columns, salt.alias("_salt"))
+
+    hashed_alike = side.withColumns({key: F.col(key).cast(df.schema[key].dataType) for key in keys})
+    return (
+        with_salt(df, F.spark_partition_id() % salts),
+        with_salt(hashed_alike, F.explode(F.sequence(F.lit(0), salts - 1))),
+    )
 
 
 def _bytes(value: Column, kind: DataType) -> Column:

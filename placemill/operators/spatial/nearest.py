@@ -1,127 +1,113 @@
 """An exact nearest-neighbour join in which both sides may be large.
 
-The plane is cut into cells, level by level. Each cell inherits its parent's candidate sites and
-discards those that can't be nearest to any spot in it. A cell with few candidates left is final;
-a crowded one is cut again, but only where it holds points. Each point is then measured against the
-short list of its final cell. Dense areas get small cells and empty ones stay large, and no site is
-ever dropped for being far away.
+Sites that are measured to be within the broadcast limit go to every task, and the points are
+searched where they lie. Beyond the limit the plane is cut into tiles. A tile inherits its parent's
+sites and discards those that can't be nearest to any spot in it, until each tile's list fits a
+task. Dense areas get small tiles and empty ones stay large, and no site is ever dropped for being
+far away. A tile with many points is salted, so a hot spot is shared out too.
 """
 
-from dataclasses import dataclass
+from functools import reduce
+from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placemill.functions.geometry import squared_distance
-from placemill.operators.small_tables import broadcast_if_small
-from placemill.storage.workspace import checkpoint
+from placemill.operators.small_tables import broadcast_if_small, measure
+from placemill.operators.spatial.search import MATCH_SCHEMA, match_batches, match_block, may_win
+from placemill.storage.workspace import materialize
 
-SHORT_LIST = 48
+# What one search holds in memory.
+BLOCK_POINTS = 1_000_000
+TILE_SITES = 250_000
 
-# The root cell spans this on either side of the origin. Powers of two keep cell borders exact.
+# The root tile spans this on either side of the origin. Powers of two keep tile borders exact.
 EXTENT = 256.0
-_CUTS = 8
-# Cells of this level are about as small as doubles can tell apart.
-_LAST_LEVEL = 17
-# Allowance for rounding, so that sites which tie in doubles all remain candidates.
-_SLACK = 1e-14
+_CUTS = 4
+# Doubles can't tell the spots of a smaller tile apart, so cutting it would rule out no more sites.
+_SMALLEST_SIDE = 2.0**-41
 
-_CELL = ["_cx", "_cy"]
+# A tile goes by its middle, which no tile of another size shares.
+_TILE = ["_mx", "_my"]
 
 
-@dataclass(frozen=True)
-class _Grid:
-    """The cells of one level, numbered from 0 along each axis."""
-
-    level: int
-
-    @property
-    def side(self) -> float:
-        return 2 * EXTENT / _CUTS**self.level
-
-    def locate(self, points: DataFrame) -> DataFrame:
-        origin = int(EXTENT / self.side)
-        axes = zip(_CELL, ("x", "y"))
-        return points.withColumns({c: F.floor(F.col(a) / self.side) + origin for c, a in axes})
-
-    def from_middle(self, x: str, y: str) -> Column:
-        """The squared distance of a site from the middle of the row's cell."""
-        return squared_distance([x, y], [(F.col(c) + 0.5) * self.side - EXTENT for c in _CELL])
-
-
-def nearest_site(points: DataFrame, sites: DataFrame, short_list: int = SHORT_LIST) -> DataFrame:
+def nearest_site(
+    points: DataFrame,
+    sites: DataFrame,
+    block_points: int = BLOCK_POINTS,
+    tile_sites: int = TILE_SITES,
+) -> DataFrame:
     """For each point its ``id``, the ``site`` nearest to it and their ``distance``.
 
-    Both tables have the columns ``id``, ``x`` and ``y``, with unique ids and coordinates of less
-    than ``EXTENT`` in size, as degrees are. Ties go to the lower site id. Without sites, ``site``
-    and ``distance`` are null.
+    Both tables have a unique bigint ``id`` and the doubles ``x`` and ``y``, of less than
+    ``EXTENT`` in size, as degrees are. Ties go to the lower site id. Without sites, ``site`` and
+    ``distance`` are null.
     """
-    candidates = (
-        sites.groupBy(F.col("x").alias("sx"), F.col("y").alias("sy"))
-        .agg(F.min("id").alias("site"))
-        .withColumns({axis: F.lit(0).cast("bigint") for axis in _CELL})
+    points = points.select("id", "x", "y")
+    distinct = measure(sites.groupBy("x", "y").agg(F.min("id").alias("id")))
+    if not distinct.rows:
+        return points.selectExpr("id", "bigint(NULL) AS site", "double(NULL) AS distance")
+    if not distinct.is_small:
+        return _match_tiles(*_cut_tiles(points, distinct.table, tile_sites), block_points)
+    shared = points.sparkSession.sparkContext.broadcast(distinct.table.toArrow())
+    return points.mapInArrow(
+        lambda batches: match_batches(batches, shared.value, block_points), MATCH_SCHEMA
     )
-    listed = points.withColumn("sites", F.lit(None))
-    for level in range(1, _LAST_LEVEL + 1):
-        grid = _Grid(level)
-        kept = _descend(candidates, points, grid)
-        counts = kept.groupBy(*_CELL).count()
-        crowded = broadcast_if_small(counts.where(F.col("count") > short_list).select(*_CELL))
-        final = (
-            kept.join(crowded, _CELL, "anti")
-            .groupBy(*_CELL)
-            .agg(F.collect_list(F.struct("site", "sx", "sy")).alias("found"))
-        )
-        listed = (
-            grid.locate(listed)
-            .join(broadcast_if_small(final), _CELL, "left")
-            .select("id", "x", "y", F.coalesce("sites", "found").alias("sites"))
-        )
-        if crowded.isEmpty():
-            return _nearest_listed(listed)
-        candidates = kept.join(crowded, _CELL, "semi")
-
-    # What is still crowded are spots at the same distance from many sites. Compare them all.
-    tied = (
-        grid.locate(listed.where(F.col("sites").isNull()))
-        .join(candidates, _CELL)
-        .groupBy("id")
-        .agg(F.min(_measured(F.struct("site", "sx", "sy"))).alias("best"))
-    )
-    return _nearest_listed(listed.where(F.col("sites").isNotNull())).union(_result(tied))
-
 
-def _descend(candidates: DataFrame, points: DataFrame, grid: _Grid) -> DataFrame:
-    """Hand candidates down to the occupied cells of ``grid``, and keep those that may still win.
 
-    The site nearest to a cell's middle is its anchor. Another site's squared distance exceeds the
-    anchor's by a linear function of the spot, so it is out if that is positive at all four corners.
-    """
-    children = candidates
-    for axis in _CELL:
-        children = children.withColumn(
-            axis, F.explode(F.array(*[F.col(axis) * _CUTS + i for i in range(_CUTS)]))
-        )
-    own, anchors_own = grid.from_middle("sx", "sy"), grid.from_middle("ax", "ay")
-    anchors = (
-        children.groupBy(*_CELL)
-        .agg(F.min_by("sx", own).alias("ax"), F.min_by("sy", own).alias("ay"))
-        .join(grid.locate(points).select(*_CELL).distinct(), _CELL, "semi")
+def _cut_tiles(points: DataFrame, sites: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
+    """Each point under its tile, and each site under every tile in which it may be nearest."""
+    root = {middle: F.lit(0.0) for middle in _TILE}
+    points, candidates = points.withColumns(root), sites.withColumns(root)
+    settled, side = [], 2 * EXTENT
+    while side > _SMALLEST_SIDE:
+        crowded = measure(candidates.groupBy(*_TILE).count().where(F.col("count") > limit))
+        if not crowded.rows:
+            break
+        side /= _CUTS
+        settled.append(candidates.join(crowded.for_join(), _TILE, "anti"))
+        candidates = _hand_down(candidates.join(crowded.for_join(), _TILE, "semi"), side)
+        finer = {
+            middle: F.when(F.col("count").isNull(), F.col(middle)).otherwise(
+                (F.floor(F.col(axis) / side) + 0.5) * side
+            )
+            for middle, axis in zip(_TILE, "xy")
+        }
+        points = points.join(crowded.for_join(), _TILE, "left").withColumns(finer).drop("count")
+    return points, reduce(DataFrame.unionByName, settled, candidates)
+
+
+def _hand_down(candidates: DataFrame, side: float) -> DataFrame:
+    """Cut tiles into children of ``side``, each with the sites that can rival its most central."""
+    shifts = [(i - (_CUTS - 1) / 2) * side for i in range(_CUTS)]
+    middles = [
+        F.struct(*[(F.col(middle) + shift).alias(middle) for middle, shift in zip(_TILE, pair)])
+        for pair in product(shifts, repeat=2)
+    ]
+    children = candidates.select("id", "x", "y", F.inline(F.array(*middles)))
+    from_middle = squared_distance(["x", "y"], _TILE)
+    anchors = children.groupBy(*_TILE).agg(
+        F.min_by("x", from_middle).alias("_ax"), F.min_by("y", from_middle).alias("_ay")
+    )
+    site, anchor, middle = ([F.col(n) for n in names] for names in ("xy", ["_ax", "_ay"], _TILE))
+    rivals = may_win(site, anchor, middle, (side / 2, side / 2), F.abs)
+    kept = children.join(broadcast_if_small(anchors), _TILE).where(rivals)
+    return materialize(kept.select(children.columns), "tiles")
+
+
+def _match_tiles(points: DataFrame, candidates: DataFrame, block_points: int) -> DataFrame:
+    """Deal each tile's points into blocks, and search every block with its tile's sites."""
+    sizes = points.groupBy(*_TILE).agg(F.ceil(F.count("*") / block_points).alias("_blocks"))
+    sizes = broadcast_if_small(sizes)
+
+    def blocks(rows: DataFrame, block):
+        key = {"_tile_x": F.col("_mx"), "_tile_y": F.col("_my"), "_block": block}
+        keyed = rows.join(sizes, _TILE).withColumns(key)
+        return keyed.select(*key, "id", "x", "y").groupBy(*key)
+
+    return (
+        blocks(points, F.pmod(F.xxhash64("id"), "_blocks"))
+        .cogroup(blocks(candidates, F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))))
+        .applyInArrow(match_block, MATCH_SCHEMA)
     )
-    swing = grid.side * (F.abs(F.col("sx") - F.col("ax")) + F.abs(F.col("sy") - F.col("ay")))
-    may_win = own - anchors_own <= swing + _SLACK * (own + grid.side**2)
-    kept = children.join(broadcast_if_small(anchors), _CELL).where(may_win)
-    return checkpoint(kept.drop("ax", "ay"))
-
-
-def _measured(site: Column) -> Column:
-    squared = squared_distance(["x", "y"], [site["sx"], site["sy"]])
-    return F.struct(squared.alias("squared"), site["site"].alias("site"))
-
-
-def _nearest_listed(listed: DataFrame) -> DataFrame:
-    return _result(listed.withColumn("best", F.array_min(F.transform("sites", _measured))))
-
-
-def _result(matched: DataFrame) -> DataFrame:
-    return matched.select("id", "best.site", F.sqrt("best.squared").alias("distance"))

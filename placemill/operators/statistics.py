@@ -30,7 +30,7 @@ def summary_stats(df: DataFrame, value: str, name: str | None = None) -> DataFra
 
 
 def decade_stats(df: DataFrame, value: str) -> DataFrame:
-    """:func:`summary_stats` per power of ten. Zeros get a null ``decade``; negatives are left out."""
+    """:func:`summary_stats` per power of ten, without negatives. Zeros get a null ``decade``."""
     return (
         df.where(F.col(value) >= 0)
         .groupBy(decade(value).alias("decade"))

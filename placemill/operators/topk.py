@@ -7,6 +7,17 @@ from pyspark.sql import functions as F
 
 from placemill.functions.columns import ColumnOrName
 from placemill.operators.cleaning import filter_valid
+from placemill.operators.small_tables import measure
+
+# However many splits a table has, no more than this many heaps are filled and then merged.
+_MAX_HEAPS = 10_000
+# The first k distinct rows are looked for among this many times k rows before the whole table.
+_SURPLUS = 4
+
+
+def leading_rows(df: DataFrame, order: Sequence[ColumnOrName], k: int) -> DataFrame:
+    """The first ``k`` rows, from a bounded heap in every task; none if ``k`` is below 1."""
+    return df.coalesce(_MAX_HEAPS).orderBy(*order).limit(max(k, 0))
 
 
 def first_rows(
@@ -17,7 +28,7 @@ def first_rows(
     Every task sends on only its own first ``k`` of a group. For groups, Spark makes that cut up to
     a ``k`` of ``spark.sql.optimizer.windowGroupLimitThreshold``.
     """
-    finalists = df if by else df.orderBy(*order).limit(max(k, 0))
+    finalists = df if by else leading_rows(df, order, k)
     rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     return finalists.select(rank.alias("rank"), "*").where(F.col("rank") <= k)
 
@@ -27,12 +38,20 @@ def first_distinct(
 ) -> DataFrame:
     """:func:`first_rows` of the distinct rows. ``order`` must tell those of a group apart.
 
-    A plain ``distinct`` would shuffle nearly the whole table. Here every task first keeps its own
-    ``k`` distinct rows, so neither a hot group nor a flood of copies ever meets in one task.
+    A plain ``distinct`` would shuffle nearly the whole table. Without groups, the leading rows
+    nearly always hold ``k`` distinct ones, which settles it with no sort. Otherwise every task
+    first keeps its own ``k`` distinct rows, so that neither a hot group nor a flood of copies ever
+    meets in one task.
     """
+    if not by:
+        leaders = measure(leading_rows(df, order, _SURPLUS * k).distinct())
+        if leaders.rows >= k:
+            return first_rows(leaders.table, order, k)
     in_task = Window.partitionBy(*by, "_task").orderBy(*order)
     finalists = (
-        df.withColumn("_task", F.spark_partition_id())
+        # A sort on one number is a fast radix sort, and leaves the window's own sort little to do.
+        df.sortWithinPartitions(order[0])
+        .withColumn("_task", F.spark_partition_id())
         .withColumn("_place", F.dense_rank().over(in_task))
         .where(F.col("_place") <= k)
         .select(*df.columns)

@@ -9,7 +9,7 @@ from placemill.operators.clustering import assignment, fit, reports, steps
 from placemill.operators.clustering.grouped import fit_per_group
 from placemill.operators.clustering.iteration import Fit
 from placemill.operators.clustering.journal import FitJournal, save_centers
-from placemill.operators.clustering.plane import fit_plane_clusters
+from placemill.operators.clustering.points import fit_point_clusters
 from placemill.operators.joins import REGION_KEY, normalize_keys
 from placemill.operators.records import CITY_LAYOUT
 from placemill.operators.regions import with_region_names
@@ -124,7 +124,7 @@ def clusters_per_country(spark: SparkSession, folder: str) -> DataFrame:
 def cluster_coordinates(spark: SparkSession, folder: str) -> DataFrame:
     """Five clusters of places by distance, each centred on a place."""
     located = read_table(spark, folder, "cities").where(is_located())
-    return fit_plane_clusters(located, "latitude", "longitude", CLUSTERS, "row_id")
+    return fit_point_clusters(located, ["latitude", "longitude"], CLUSTERS, "row_id")
 
 
 def cluster_profiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ def number(text: str) -> str:
     """The text as a finite double, or null."""
     pattern = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"
     value = f"TRY_CAST({text} AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') AND isfinite({value}) THEN {value} END"
+    return f"if(regexp_full_match({text}, '{pattern}') AND isfinite({value}), {value}, NULL)"
 
 
 def folded(text: str) -> str:
@@ -21,7 +21,8 @@ def folded(text: str) -> str:
 def with_fields(lines: str) -> str:
     """A table of lines with the list ``f`` of their fields."""
     return f"""(
-        SELECT *, coalesce(string_split(nullif(rtrim(line, ','), ''), ','), []) AS f FROM {lines})"""
+        SELECT *, coalesce(string_split(nullif(rtrim(line, ','), ''), ','), []) AS f
+        FROM {lines})"""
 
 
 def city_records(lines: str) -> str:
@@ -43,7 +44,8 @@ def typed_records(lines: str) -> str:
 def keyed(table: str, fold_code: bool = True) -> str:
     """A table with its country, and unless told otherwise its region code, in upper case."""
     code = folded("region_code") if fold_code else "coalesce(region_code, '')"
-    return f"(SELECT * REPLACE ({folded('country')} AS country, {code} AS region_code) FROM {table})"
+    return f"""(
+        SELECT * REPLACE ({folded("country")} AS country, {code} AS region_code) FROM {table})"""
 
 
 def bucket(base: float) -> str:

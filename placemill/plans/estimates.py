@@ -14,7 +14,7 @@ from placemill.operators.learning.region_codes import predict_region_codes, with
 from placemill.operators.learning.segments import learn_segments
 from placemill.sources.tables import read_table
 
-# Of the rows with a known answer, those whose id is divisible by this judge the model.
+# Of the rows with a known answer, those whose id is divisible by this are held out as a check.
 HOLD_OUT_EVERY = 5
 
 
@@ -65,7 +65,8 @@ def learn_city_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 def impute_population(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated populations for the cities without one, and for those held out as a check."""
-    training, others = _split(read_table(spark, folder, "cities"), is_valid("population", "positive"))
+    cities = read_table(spark, folder, "cities")
+    training, others = _split(cities, is_valid("population", "positive"))
     return estimate_population(training, others).select("row_id", "held_out", "estimate")
 
 

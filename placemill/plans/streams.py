@@ -69,7 +69,7 @@ def stream_revised_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """The histogram of the city table, kept right under the stream of revisions."""
     updates, output = _stream(spark, folder, "city_updates")
     table = read_table(spark, folder, "cities")
-    return revisions.start_revised_histogram(table, updates, output).finish()
+    return revisions.start_revised_histogram(updates, table, output).finish()
 
 
 def _stream(spark: SparkSession, folder: str, table: str) -> tuple[DataFrame, str]:

@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Spark drops a checkpoint once nothing refers to it, so a long stream doesn't pile them up.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 # Applied only where neither the cluster nor the caller has chosen a value.

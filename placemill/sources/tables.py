@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from placemill.operators.records import CITY_LAYOUT
 from placemill.storage.files import escape_glob, is_file, join_path
@@ -22,6 +23,9 @@ SCHEMAS = {
     "centers": "model_name string, center double",
 }
 
+# A backlog is worked off in batches of this many bytes per core, so a stop loses little work.
+BATCH_BYTES_PER_CORE = 512 << 20
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a gazetteer folder keeps a table."""
@@ -38,18 +42,23 @@ def read_model(spark: SparkSession, folder: str, model_name: str) -> DataFrame:
     return read_table(spark, folder, "centers").where(F.col("model_name") == model_name)
 
 
+def stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of arriving files whose batches are limited in files if given, else in bytes."""
+    if files_per_batch:
+        return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    cores = spark.sparkContext.defaultParallelism
+    return spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * cores)
+
+
 def stream_parquet(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read a Parquet file, or the files that arrive in a folder, as a stream."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if is_file(spark, path):
         # A stream takes a folder or a pattern, so name the file by a pattern.
         folder, slash, name = path.rpartition("/")
         path = f"{escape_glob(folder)}{slash}{{{escape_glob(name)}}}"
-    return reader.parquet(path)
+    return stream_reader(spark, files_per_batch).schema(schema).parquet(path)
 
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -10,13 +10,13 @@ jobs run on either.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placemill.operators.ordering import running_totals
 from placemill.operators.records import CITY_LAYOUT, Layout, explode_files, parse_records
 from placemill.operators.small_tables import attach, local_table
-from placemill.sources.tables import SCHEMAS, stream_parquet
+from placemill.sources.tables import SCHEMAS, stream_parquet, stream_reader
 from placemill.storage import files
 
 Paths = str | Sequence[str]
@@ -95,10 +95,7 @@ def read_line_stream(
     """The lines that arrive in a folder or a table of lines. Plain text has no ``line_id``."""
     if _is_table(path):
         return stream_parquet(spark, path, SCHEMAS["city_lines"], files_per_batch)
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.text(path, recursiveFileLookup=True).select(
+    return stream_reader(spark, files_per_batch).text(path, recursiveFileLookup=True).select(
         F.lit(None).cast("bigint").alias("line_id"),
         F.col("_metadata.file_path").alias("file_name"),
         F.col("value").alias("line"),
@@ -109,7 +106,7 @@ def _is_table(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def _file_name():
+def _file_name() -> Column:
     return F.col("_path").alias("file_name")
 
 

@@ -1,12 +1,13 @@
-"""Listings and small control files, through the same file systems that Spark reads.
+"""Paths, listings and small control files, on the same file systems that Spark reads.
 
-Data never passes through here, only manifests and lists of centres.
+Only manifests and lists of centres are read and written directly. Tables are left to Spark.
 """
 
 import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def join_path(folder: str, *names: str) -> str:
@@ -19,9 +20,15 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def read_parquet(spark: SparkSession, schema: StructType | str | None, *paths: str) -> DataFrame:
+    """The Parquet files at exactly these paths. Given a schema, no paths make an empty table."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(*map(escape_glob, paths))
+
+
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system of a path, and the path as that file system takes it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     settings = spark._jsparkSession.sessionState().newHadoopConf()
     return location.getFileSystem(settings), location
 

@@ -69,8 +69,7 @@ class VersionedFolder:
 
         Given a schema, the table is empty until something is published.
         """
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(*(version or self.current()).paths)
+        return files.read_parquet(self.spark, schema, *(version or self.current()).paths)
 
     def new_path(self) -> str:
         """An unused folder to write into. It is invisible until it is committed."""

@@ -4,29 +4,37 @@ Whatever cuts lineage is written there, so it outlives any executor.
 """
 
 import tempfile
+import threading
 import uuid
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placemill.storage.files import join_path, locate
+from placemill.storage.files import file_uri, join_path, locate, read_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # The scratch folder that this process made under each shared folder.
 _own_folders: dict[str, str] = {}
+_setup = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session gets a temporary one by default."""
+    """This application's folder under ``spark.checkpoint.dir``.
+
+    Where that is unset, a folder given to ``setCheckpointDir`` serves. Only a local session falls
+    back to a temporary one.
+    """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder:
-            if not context.master.startswith("local"):
+    with _setup:
+        named, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+        if named and not (current and _is_child(spark, current, named)):
+            context.setCheckpointDir(named)
+        elif not current:
+            if context.master.partition("[")[0] != "local":
                 raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="placemill-")
-        context.setCheckpointDir(folder)
-    return context.getCheckpointDir()
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="placemill-"))
+        return context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -44,10 +52,9 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write a DataFrame as a scratch table and read it back. The cheaper choice for large ones."""
-    spark = df.sparkSession
-    path = scratch_path(spark, label)
+    path = scratch_path(df.sparkSession, label)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return read_parquet(df.sparkSession, df.schema, path)
 
 
 def release_scratch(spark: SparkSession) -> None:
@@ -56,3 +63,8 @@ def release_scratch(spark: SparkSession) -> None:
     if own is not None:
         system, location = locate(spark, own)
         system.delete(location, True)
+
+
+@lru_cache(maxsize=8)
+def _is_child(spark: SparkSession, path: str, folder: str) -> bool:
+    return file_uri(spark, path.rpartition("/")[0]) == file_uri(spark, folder)

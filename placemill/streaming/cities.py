@@ -20,7 +20,10 @@ from placemill.streaming.runtime import (
 )
 
 TOP_CITIES_SCHEMA = "rank int, city string, population bigint"
-ADAPTED_CENTERS_SCHEMA = "cluster int, initial_center double, center double, n bigint, weight double"
+ADAPTED_CENTERS_SCHEMA = (
+    "cluster int, initial_center double, center double, n bigint, weight double"
+)
+DEFAULT_DECAY = 0.9
 
 
 def start_cleaning(lines: DataFrame, output: str, interval: str | None = None) -> RunningStream:
@@ -72,7 +75,7 @@ def start_center_adaptation(
     cities: DataFrame,
     centers: DataFrame,
     output: str,
-    decay: float = 0.9,
+    decay: float = DEFAULT_DECAY,
     interval: str | None = None,
 ) -> RunningStream:
     """Publish population centres that follow the stream, starting from a stored model.

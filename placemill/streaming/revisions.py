@@ -16,7 +16,7 @@ from placemill.operators.cleaning import filter_valid
 from placemill.operators.clustering.assignment import assign_nearest
 from placemill.operators.revisions import REVISION_COLUMNS, latest_revisions
 from placemill.operators.small_tables import broadcast_if_small
-from placemill.storage.files import size_in_bytes
+from placemill.storage.files import read_parquet, size_in_bytes
 from placemill.storage.versions import Version, VersionedFolder
 from placemill.streaming.runtime import (
     STATE_ON_DISK,
@@ -45,7 +45,7 @@ class RevisionLog:
 
     def read(self, folders: Sequence[str]) -> DataFrame:
         """The revisions in the folders. A record can have one in each."""
-        return self.store.spark.read.schema(self.schema).parquet(*folders)
+        return read_parquet(self.store.spark, self.schema, *folders)
 
     def add(self, folders: Sequence[str], batch: DataFrame) -> list[str]:
         """Write a batch's winners, and return the folders that make up the log with them."""
@@ -74,7 +74,9 @@ def start_labelling(
     )
 
 
-def start_daily_stats(updates: DataFrame, output: str, interval: str | None = None) -> RunningStream:
+def start_daily_stats(
+    updates: DataFrame, output: str, interval: str | None = None
+) -> RunningStream:
     """Publish the messages per UTC day of their change, revising old days as late ones come.
 
     ``n_late`` counts those sent more than 24 hours after the change.
@@ -131,7 +133,7 @@ def read_latest_state(
 
 
 def start_revised_histogram(
-    cities: DataFrame, updates: DataFrame, output: str, interval: str | None = None
+    updates: DataFrame, cities: DataFrame, output: str, interval: str | None = None
 ) -> RunningStream:
     """Publish records and inhabitants per power of ten, for ``cities`` as revised so far.
 
@@ -146,7 +148,7 @@ def start_revised_histogram(
 
     def fold(batch: DataFrame, before: Version) -> list[str]:
         *log_folders, histogram_folder = before.paths
-        histogram = store.spark.read.schema(HISTOGRAM_SCHEMA).parquet(histogram_folder)
+        histogram = read_parquet(store.spark, HISTOGRAM_SCHEMA, histogram_folder)
         changes = _decade_changes(_moves(cities, log.read(log_folders), batch))
         return [*log.add(log_folders, batch), store.write(_add_up(histogram.union(changes)))]
 
@@ -156,11 +158,11 @@ def start_revised_histogram(
 
 def read_revised_histogram(spark: SparkSession, output: str) -> DataFrame:
     """The histogram that :func:`start_revised_histogram` published last."""
-    return spark.read.schema(HISTOGRAM_SCHEMA).parquet(VersionedFolder(spark, output).current_path())
+    return read_parquet(spark, HISTOGRAM_SCHEMA, VersionedFolder(spark, output).current_path())
 
 
 def _moves(cities: DataFrame, logged: DataFrame, batch: DataFrame) -> DataFrame:
-    """Each touched record's ``population`` before the batch, with ``sign`` -1, and after, with 1."""
+    """Each touched record's ``population`` before the batch (``sign`` -1) and after it (1)."""
     touched = broadcast_if_small(batch.select("row_id").distinct())
     # A row of the table has neither time nor update id, so that every message outranks it.
     known = logged.unionByName(cities.select("row_id", "population"), allowMissingColumns=True)

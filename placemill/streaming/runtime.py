@@ -1,5 +1,6 @@
 """Starting streams with the sinks and state settings that the jobs share."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -7,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from placemill.storage.files import join_path
+from placemill.storage.files import join_path, read_parquet
 from placemill.storage.versions import Version, VersionedFolder
 
 # A stream keeps this many of its own versions for readers that are still at work.
@@ -19,10 +20,14 @@ STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # This metric would cost a further lookup for every row written.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 # A few hundred counters, combined on the map side, don't need a state store per core.
 SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class RunningStream:
@@ -44,7 +49,7 @@ def append_table(
     spark = rows.sparkSession
     writer = rows.writeStream.format("parquet").option("path", output)
     query = _start(spark, writer, output, interval, settings)
-    return RunningStream(query, lambda: spark.read.schema(rows.schema).parquet(output))
+    return RunningStream(query, lambda: read_parquet(spark, rows.schema, output))
 
 
 def publish_aggregate(
@@ -93,7 +98,7 @@ def _start(
 ) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = writer.option("checkpointLocation", join_path(output, "_checkpoint"))
-    with _session_settings(spark, settings or {}):
+    with _starting, _session_settings(spark, settings or {}):
         return writer.trigger(**trigger).start()
 
 

@@ -15,7 +15,9 @@ from placemill.sources.tables import SCHEMAS, table_path
 def statement_of(query: Query) -> str | None:
     """The SQL that stands beside a query, if there is any."""
     module = f"{query.__module__}_sql"
-    return getattr(import_module(module), query.__name__.upper(), None) if find_spec(module) else None
+    if find_spec(module) is None:
+        return None
+    return getattr(import_module(module), query.__name__.upper(), None)
 
 
 def run_sql(statement: str, folder: str) -> pa.Table:

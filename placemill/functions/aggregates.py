@@ -33,6 +33,14 @@ def whole_quotient(total: ColumnOrName, count: ColumnOrName) -> Column:
     return F.call_function("div", as_column(total), as_column(count))
 
 
+def standard_deviation(value: ColumnOrName) -> Column:
+    """The population standard deviation, exactly 0 for equal values.
+
+    Spark's own leaves rounding noise there once it merges the results of several tasks.
+    """
+    return F.when(F.min(value) == F.max(value), 0.0).otherwise(F.stddev_pop(value))
+
+
 def population_counters(value: ColumnOrName) -> list[Column]:
     """``nb_pop``, the values of at least 1, and ``total_pop``, their sum."""
     counted = F.when(is_valid(value, "positive"), as_column(value))

@@ -7,9 +7,9 @@ from placemill.functions.formatting import join_fields
 from placemill.operators import histograms
 from placemill.operators.joins import normalize_keys
 from placemill.operators.records import parse_records
-from placemill.operators.small_tables import attach, measure
+from placemill.operators.small_tables import keep_listed, measure
 from placemill.sources.sinks import write_report
-from placemill.sources.text import read_lines
+from placemill.sources.text import read_file_names, read_lines
 from placemill.storage.files import join_path, read_parquet, require_absent
 from placemill.storage.versions import VersionedFolder
 from placemill.storage.workspace import checkpoint
@@ -82,15 +82,19 @@ class StoredHistogram:
         """The ``file_name`` of every file in the summary."""
         return self._read("files")
 
-    def merge(self, lines: DataFrame) -> int:
-        """Merge the lines of those files that aren't merged yet, and return how many files."""
+    def merge(self, lines: DataFrame, file_names: DataFrame | None = None) -> int:
+        """Merge the lines of those files that aren't merged yet, and return how many files.
+
+        Given the distinct ``file_names`` of the lines, they needn't be scanned to find those.
+        """
         before, merged_files = self.store.current(), self.merged_files()
-        offered = lines.select("file_name").distinct()
-        new_files = measure(offered.join(merged_files, "file_name", "anti"))
+        if file_names is None:
+            file_names = lines.select("file_name").distinct()
+        new_files = measure(file_names.join(merged_files, "file_name", "anti"))
         if new_files.rows:
-            records = parse_records(attach(lines, new_files, ["file_name"], "semi"))
             by = ["country"]
-            added = histograms.bin_summary(normalize_keys(records, by), "population", by)
+            records = normalize_keys(parse_records(keep_listed(lines, new_files)), by)
+            added = histograms.bin_summary(records, "population", by)
             summary = histograms.merge_summaries(self.summary().unionByName(added), [*by, "bin"])
             folder = self.store.new_path()
             summary.write.parquet(join_path(folder, "summary"))
@@ -106,4 +110,5 @@ class StoredHistogram:
 
 def merge_delivery(spark: SparkSession, cities: str, store: str) -> int:
     """Merge the new files under ``cities`` into a :class:`StoredHistogram`; returns how many."""
-    return StoredHistogram(spark, store).merge(read_lines(spark, cities))
+    lines, file_names = read_lines(spark, cities), read_file_names(spark, cities)
+    return StoredHistogram(spark, store).merge(lines, file_names)

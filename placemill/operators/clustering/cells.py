@@ -2,9 +2,10 @@
 
 Iterating over the rows costs two scans per iteration, and fits take dozens of iterations. Instead,
 one scan builds a coarse histogram, the whole fit is tried on that, and the next scan splits just
-the cells that the fit had doubts about. Three to seven scans usually settle all iterations at once.
-Every scan is an aggregate with a map-side combine whose result is bounded by the constants below,
-whatever the number of rows or distinct values; the rows themselves are never shuffled.
+the cells that the fit had doubts about. Three to five scans usually settle all iterations at once.
+Every scan is an aggregate with a map-side combine. The size of its result is bounded by the
+constants below and by the centres and iterations of the fit, whatever the number of rows or
+distinct values. The rows themselves are never shuffled or collected.
 """
 
 from collections.abc import Callable, Sequence
@@ -27,7 +28,7 @@ RESOLUTION = 256
 PIECES_PER_SCAN = 65_536
 MIN_PIECES, MAX_PIECES = 16, 4096
 # The neighbours on either side that are split along with a doubtful cell.
-REACH = 2
+REACH = 1
 
 Result = TypeVar("Result")
 

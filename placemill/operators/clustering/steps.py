@@ -1,16 +1,16 @@
-"""The start and one iteration of a fit, each as a plain DataFrame plan."""
+"""The start and one iteration of a fit, each from plain aggregates."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from placemill.functions.columns import double_array
 from placemill.functions.validity import is_finite
 from placemill.operators.cleaning import distinct_rows
-from placemill.operators.clustering.assignment import assign_nearest, numbered_centers
-from placemill.operators.small_tables import attach, local_table
+from placemill.operators.clustering.assignment import center_list, label_clusters
+from placemill.operators.small_tables import local_table
 from placemill.operators.topk import leading_rows
-from placemill.storage.workspace import checkpoint
 
 # Room for repeats among the rows in which seeds are looked for first.
 _SPARE_ROWS = 100
@@ -61,26 +61,25 @@ def seed_centers(df: DataFrame, value: str, k: int, order_by: str) -> DataFrame:
 def update_centers(df: DataFrame, value: str, centers: DataFrame) -> DataFrame:
     """One iteration from a stored model: ``cluster, old_center, n, mean, center``.
 
-    A centre without members stays where it is.
+    A centre without members stays where it is. One scan finds the means and another the members on
+    either side of them; both send only a row per cluster on.
     """
-    members = checkpoint(assign_nearest(weighted_values(df, value), "value", centers))
-    v, weight = F.col("value"), F.col("weight")
-    means = members.groupBy("cluster").agg(
-        F.sum(weight).alias("n"), (F.sum(v * weight) / F.sum(weight)).alias("mean")
+    old = center_list(centers)
+    v, mean = F.col("value"), F.col("mean")
+    members = label_clusters(df.select(F.col(value).cast("double").alias("value")), "value", old)
+    summaries = members.groupBy("cluster").agg(F.count("*"), F.avg(v)).collect()
+    found = {cluster: summary for cluster, *summary in summaries}
+    model = local_table(
+        df.sparkSession,
+        [(i, center, *found.get(i, (0, None))) for i, center in enumerate(old)],
+        "cluster int, old_center double, n bigint, mean double",
     )
-    moved = (
-        attach(members, means, ["cluster"])
-        .groupBy("cluster", "n", "mean")
-        .agg(F.min_by(v, F.struct(F.abs(v - F.col("mean")), v)).alias("moved"))
-    )
-    return (
-        numbered_centers(centers)
-        .join(moved, "cluster", "left")
-        .select(
-            "cluster",
-            F.col("center").alias("old_center"),
-            F.coalesce("n", F.lit(0)).alias("n"),
-            "mean",
-            F.coalesce("moved", "center").alias("center"),
-        )
+    means = double_array(found[i][1] if i in found else center for i, center in enumerate(old))
+    around = (
+        members.withColumn("mean", F.get(means, "cluster"))
+        .groupBy("cluster")
+        .agg(F.max(F.when(v <= mean, v)).alias("below"), F.min(F.when(v > mean, v)).alias("above"))
     )
+    nearer_above = F.when(F.col("above") - mean < mean - F.col("below"), F.col("above"))
+    moved = F.coalesce(nearer_above, "below", "above", "old_center")
+    return model.join(around, "cluster", "left").select(*model.columns, moved.alias("center"))

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from placemill.functions.aggregates import standard_deviation
 from placemill.functions.columns import clamp
 from placemill.operators.clustering.assignment import with_nearest_point
 from placemill.operators.clustering.steps import require_clusters
@@ -50,7 +51,7 @@ def learn_segments(
 
 def _standardized(df: DataFrame, features: Sequence[Column]) -> list[Column]:
     """Moments are cut to ten digits, since their last ones vary with the order of summing."""
-    moments = df.agg(*[F.array(F.avg(x), F.stddev_pop(x)) for x in features]).first()
+    moments = df.agg(*[F.array(F.avg(x), standard_deviation(x)) for x in features]).first()
     return [
         (x - float(f"{mean:.9e}")) / float(f"{spread:.9e}") if spread else F.lit(0.0)
         for x, (mean, spread) in zip(features, moments)

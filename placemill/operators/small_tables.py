@@ -25,6 +25,8 @@ DEFAULT_BROADCAST_LIMIT = 64 << 20
 _ROW_OVERHEAD = 32
 # Hot keys are found by counting rows in this many hash buckets.
 _KEY_BUCKETS = 65_536
+# The most values that are written into a filter.
+_FILTER_VALUES = 1000
 
 
 @dataclass(frozen=True)
@@ -89,6 +91,17 @@ def attach(
     return _join_on(salted, repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def keep_listed(df: DataFrame, keys: Measured) -> DataFrame:
+    """The rows whose key is in ``keys``, a table of one column without nulls.
+
+    A short list becomes a filter, with which the scan can skip whole files and row groups.
+    """
+    (key,) = keys.table.columns
+    if keys.rows > _FILTER_VALUES or not keys.is_small:
+        return attach(df, keys, [key], "semi")
+    return df.where(F.col(key).isin([row[key] for row in keys.table.collect()]))
+
+
 def _join_on(df: DataFrame, side: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     renamed = {key: f"_attached_{i}" for i, key in enumerate(keys)}
     same_key = reduce(and_, [F.col(key).eqNullSafe(F.col(new)) for key, new in renamed.items()])

@@ -7,7 +7,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placemill.functions.aggregates import summary_columns, whole_quotient
+from placemill.functions.aggregates import standard_deviation, summary_columns, whole_quotient
 from placemill.functions.buckets import decade
 from placemill.functions.columns import double_array
 from placemill.functions.validity import finite_or_null, is_valid
@@ -105,7 +105,7 @@ def log_outliers(df: DataFrame, value: str, by: Sequence[str], limit: float = 3.
     logarithm = F.log10(value)
     moments = (
         rows.groupBy(*by)
-        .agg(F.avg(logarithm).alias("_mean"), F.stddev_pop(logarithm).alias("_spread"))
+        .agg(F.avg(logarithm).alias("_mean"), standard_deviation(logarithm).alias("_spread"))
         .where(F.col("_spread") > 0)
     )
     z = F.try_divide(logarithm - F.col("_mean"), F.col("_spread"))

@@ -14,6 +14,9 @@ from placemill.operators.ordering import sort_rows
 from placemill.operators.records import format_lines
 from placemill.storage.versions import VersionedFolder
 
+_BOM = "\N{BYTE ORDER MARK}"
+_IDS_PER_TASK = 1 << 33
+
 # These make the CSV writer copy one column verbatim: it quotes a value that holds the separator
 # or starts with the comment mark, and no line holds a CR or LF.
 _VERBATIM_CSV = {
@@ -28,11 +31,14 @@ _VERBATIM_CSV = {
 
 
 def write_lines(lines: DataFrame, path: str, header: str | None = None) -> None:
-    """Write the column ``line`` as UTF-8 text files, each starting with ``header`` if given."""
-    if header is None:
-        lines.select("line").write.text(path)
-    else:
+    """Write the column ``line`` as a UTF-8 text file per task, under ``header`` if given."""
+    if header is not None:
         lines.select("line").toDF(header).write.options(**_VERBATIM_CSV).csv(path, header=True)
+        return
+    # Readers drop a byte order mark at the start of a file, so a first line with one needs two.
+    line, is_first = F.col("line"), F.monotonically_increasing_id() % _IDS_PER_TASK == 0
+    guarded = F.when(is_first & line.startswith(_BOM), F.concat(F.lit(_BOM), line)).otherwise(line)
+    lines.select(guarded).write.option("maxRecordsPerFile", 0).text(path)
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = "\t", header: bool = False) -> None:
@@ -56,7 +62,7 @@ def compact_files(lines: DataFrame, path: str, num_files: int) -> None:
     """Write lines into at most ``num_files`` files, in no particular order and with no shuffle."""
     if num_files < 1:
         raise ValueError(f"num_files must be at least 1, not {num_files}")
-    lines.select("line").coalesce(num_files).write.option("maxRecordsPerFile", 0).text(path)
+    write_lines(lines.coalesce(num_files), path)
 
 
 def publish_sorted(

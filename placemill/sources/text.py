@@ -18,6 +18,7 @@ from placemill.operators.records import CITY_LAYOUT, Layout, explode_files, pars
 from placemill.operators.small_tables import attach, local_table
 from placemill.sources.tables import SCHEMAS, stream_parquet, stream_reader
 from placemill.storage import files
+from placemill.storage.workspace import materialize
 
 Paths = str | Sequence[str]
 
@@ -35,10 +36,10 @@ def scan_delimited(spark: SparkSession, paths: Paths, layout: Layout = CITY_LAYO
 def scan_numbered_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     """:func:`scan_lines` with a ``line_id`` that counts from 1 through the files in path order.
 
-    A first scan counts the lines of each split. Large files are still read in parallel, and no
-    line is shuffled.
+    Large files are still read in parallel, and no line is shuffled. The lines are numbered in a
+    scratch copy, because Spark may cut the files into other splits each time it reads them.
     """
-    lines, split = _scan(spark, paths), ["_path", "_start"]
+    lines, split = materialize(_scan(spark, paths), "lines"), ["_path", "_start"]
     sizes = lines.groupBy(*split).agg(F.count("*").alias("n"), F.min("_tick").alias("first"))
     shift = F.col("running_n") - F.col("n") - F.col("first") + 1
     shifts = running_totals(sizes, split, sums=["n"]).select(*split, shift.alias("_shift"))
@@ -74,6 +75,14 @@ def read_lines(spark: SparkSession, path: str, numbered: bool = False) -> DataFr
     return lines if numbered else lines.drop("line_id")
 
 
+def read_file_names(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``file_name`` of :func:`read_lines`. Text files are only listed, not read."""
+    if _is_table(path):
+        return read_lines(spark, path).select("file_name").distinct()
+    listing = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    return listing.select(F.col("_metadata.file_path").alias("file_name"))
+
+
 def read_tree(spark: SparkSession, path: str) -> DataFrame:
     """``file_id`` and ``line`` of a folder tree or of a table of whole files."""
     if _is_table(path):

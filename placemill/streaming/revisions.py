@@ -15,7 +15,7 @@ from placemill.functions.buckets import digit_decade
 from placemill.operators.cleaning import filter_valid
 from placemill.operators.clustering.assignment import assign_nearest
 from placemill.operators.revisions import REVISION_COLUMNS, latest_revisions
-from placemill.operators.small_tables import broadcast_if_small
+from placemill.operators.small_tables import keep_listed, measure
 from placemill.storage.files import read_parquet, size_in_bytes
 from placemill.storage.versions import Version, VersionedFolder
 from placemill.streaming.runtime import (
@@ -163,10 +163,10 @@ def read_revised_histogram(spark: SparkSession, output: str) -> DataFrame:
 
 def _moves(cities: DataFrame, logged: DataFrame, batch: DataFrame) -> DataFrame:
     """Each touched record's ``population`` before the batch (``sign`` -1) and after it (1)."""
-    touched = broadcast_if_small(batch.select("row_id").distinct())
+    touched = measure(batch.select("row_id").distinct())
     # A row of the table has neither time nor update id, so that every message outranks it.
     known = logged.unionByName(cities.select("row_id", "population"), allowMissingColumns=True)
-    states = known.join(touched, "row_id", "semi").withColumn("known", F.lit(True))
+    states = keep_listed(known, touched).withColumn("known", F.lit(True))
     population = F.when(~F.col("is_deleted").eqNullSafe(True), F.col("population"))
     state = F.struct("changed_at", "update_id", population.alias("population"))
     return (

@@ -161,6 +161,12 @@ def test_compaction_reads_every_depth_and_fuses_no_lines(spark, tmp_path, output
     assert read_back.count() == 6
 
 
+def test_a_byte_order_mark_inside_a_line_survives_the_trip(spark, table, output):
+    lines = table("line string", [("\N{BYTE ORDER MARK}a",)] * 3)
+    sinks.compact_files(lines, output, 1)
+    assert rows(text.scan_lines(spark, output).select("line")) == rows(lines)
+
+
 def test_merging_keeps_the_listed_order_across_splits(spark, tmp_path, output, configure):
     configure({"spark.sql.files.maxPartitionBytes": 500})
     long = [str(i * 7919 % 1000) for i in range(1000)]
@@ -179,14 +185,19 @@ def test_line_ids_follow_path_order_across_splits_and_codecs(spark, tmp_path, co
     (tmp_path / "c.gz").write_bytes(gzip.compress("\n".join(lines[590:]).encode()))
     numbered = text.scan_numbered_lines(spark, str(tmp_path))
     assert rows(numbered.select("line_id", "line")) == list(enumerate(lines, start=1))
-    assert numbered.where("line = 'line 77'").first().line_id == 77
+    # Spark cuts files differently once executors have come or gone.
+    configure({"spark.sql.files.maxPartitionBytes": 450})
+    assert rows(numbered.select("line_id", "line")) == list(enumerate(lines, start=1))
 
 
-def test_a_stored_histogram_counts_each_file_once(spark, tmp_path, output, monkeypatch):
+def test_a_stored_histogram_reads_each_file_once(spark, tmp_path, output, monkeypatch):
     inbox = tmp_path / "inbox"
-    write_text(inbox / "first", "\n".join(CITY_LINES[:3]))
+    inbox.mkdir()
+    (inbox / "first.gz").write_bytes(gzip.compress("\n".join(CITY_LINES[:3]).encode()))
     assert histograms.merge_delivery(spark, str(inbox), output) == 1
-    write_text(inbox / "second", "\n".join(CITY_LINES[3:6]))
+    # Corrupted for the test, so that reading the merged file again would fail.
+    write_text(inbox / "first.gz", "no longer compressed")
+    write_text(inbox / "second 100%", "\n".join(CITY_LINES[3:6]))
     with monkeypatch.context() as stop_before_publishing:
         stop_before_publishing.setattr(VersionedFolder, "commit", lambda *_: None)
         histograms.merge_delivery(spark, str(inbox), output)

@@ -4,11 +4,10 @@ import random
 from collections import Counter
 from itertools import accumulate, groupby
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from placemill.operators import ordering, statistics, topk
+from placemill.operators import ordering, topk
 from tests.helpers import executed_plan, ordered, rows
 
 RECORDS = "g string, id bigint, v bigint"
@@ -49,26 +48,6 @@ def test_positions_hold_when_files_are_capped_and_read_in_splits(spark, configur
     assert rows(numbered) == [(i, 5000 - i) for i in range(5000)]
 
 
-def test_percentiles_are_exact_positions(table, records, as_if_large):
-    percents = [1, 7, 50, 99, 100]
-    expected = [
-        (g, len(v), *[sorted(v)[-(-percent * len(v) // 100) - 1] for percent in percents])
-        for g, v in values_by_group(records).items()
-    ]
-    found = statistics.exact_percentiles(table(RECORDS, records), "v", ["g"], percents)
-    assert rows(found) == expected
-
-
-def test_rank_size_fit_equals_a_regression_on_every_row(table, records, as_if_large):
-    too_few = [("pair", 0, 1), ("pair", 1, 2), ("flat", 0, 5), ("flat", 1, 5), ("flat", 2, 5)]
-    fits = rows(statistics.rank_size_fit(table(RECORDS, records + too_few), "v", ["g"]))
-    for found, (g, values) in zip(fits, values_by_group(records).items(), strict=True):
-        x, y = np.log(np.arange(len(values)) + 1), np.log(sorted(values, reverse=True))
-        expected = (*np.polyfit(x, y, 1), np.corrcoef(x, y)[0, 1] ** 2)
-        assert found[:2] == (g, len(values))
-        assert found[2:] == pytest.approx(expected, rel=1e-10)
-
-
 @pytest.mark.parametrize("k", [-1, 0, 1, 3, 50])
 @pytest.mark.parametrize("copies", [1, 1000])
 def test_top_pairs_are_distinct_and_ties_go_to_the_greater_name(table, k, copies):

@@ -159,7 +159,7 @@ def compact(spark, tree, output, num_files):
 @_command
 def merge(spark, paths, output, num_files=None):
     """Append text files in the given order."""
-    print(files.merge_files(spark, paths, output, num_files))
+    print(files.merge_files(spark, paths, output, num_files).folder)
 
 
 @_command

@@ -1,9 +1,11 @@
 """Turning many small text files into few large ones, or into totals."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from placemill.operators.numbering import number_rows
 from placemill.operators.ordering import sort_rows
 from placemill.operators.records import parse_records
 from placemill.operators.regions import region_file_totals
@@ -11,6 +13,15 @@ from placemill.sources.sinks import compact_files, write_lines
 from placemill.sources.text import read_listed_files, read_tree, scan_lines
 from placemill.storage.files import escape_glob, read_parquet, require_absent
 from placemill.storage.versions import VersionedFolder
+from placemill.storage.workspace import checkpoint
+
+
+@dataclass(frozen=True)
+class MergedText:
+    """Each ``line`` with its ``file_id``, and the folder whose files hold them in name order."""
+
+    lines: DataFrame
+    folder: str
 
 
 def compact_tree(spark: SparkSession, tree: str, output: str, num_files: int) -> DataFrame:
@@ -24,16 +35,22 @@ def compact_tree(spark: SparkSession, tree: str, output: str, num_files: int) ->
 
 
 def merge_files(
-    spark: SparkSession, paths: Sequence[str], output: str, num_files: int | None = None
-) -> str:
+    spark: SparkSession,
+    paths: Sequence[str],
+    output: str,
+    num_files: int | None = None,
+    numbered: bool = False,
+) -> MergedText:
     """Append files in the listed order, replacing an earlier result.
 
-    Returns the folder whose files, read in name order, are the merged text.
+    If ``numbered``, the returned lines have their ``position``, at the cost of a checkpoint.
     """
-    lines = read_listed_files(spark, paths)
+    ordered = sort_rows(read_listed_files(spark, paths), ["file_id", "line_index"], num_files)
+    lines = ordered.select("file_id", "line")
     with VersionedFolder(spark, output).replacement() as folder:
-        write_lines(sort_rows(lines, ["file_id", "line_index"], num_files), folder)
-    return folder
+        lines = checkpoint(lines) if numbered else lines
+        write_lines(lines, folder)
+    return MergedText(number_rows(lines) if numbered else lines, folder)
 
 
 def write_region_totals(

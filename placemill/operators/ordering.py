@@ -1,18 +1,11 @@
-"""Sorting, numbering and spreading rows, with no task ever holding a whole group.
-
-A window ordered within a key sends all of that key's rows to one task. Here a table is instead cut
-into sorted files by range, whatever its keys. A row's position is then its index in its file plus
-the sizes of the files before it, and running totals work the same way.
-"""
+"""Sorting and spreading rows, with no task ever holding a whole group."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placemill.functions.columns import ColumnOrName
-from placemill.operators.small_tables import attach
-from placemill.storage.workspace import materialize
 
 # Part files are numbered with five digits; with more, name order would not be sort order.
 MAX_SORTED_FILES = 100_000
@@ -43,65 +36,6 @@ def sort_within_groups(
     return sort_rows(df, [*keys, *order])
 
 
-def with_positions(
-    sorted_files: DataFrame, by: Sequence[str] = (), sums: Sequence[str] = ()
-) -> DataFrame:
-    """Number the rows of a sorted Parquet table from 1, in each group, as ``position``.
-
-    ``sorted_files`` must be a direct scan of files written from :func:`sort_rows`, with each
-    group's rows adjacent. For every column in ``sums`` this also adds ``running_<name>``, the sum
-    up to and including the row, and ``total_<name>``, that of the whole group.
-    """
-    rows = sorted_files.select(
-        "*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row")
-    )
-    piece = [*by, "_file"]
-    # These two windows run over one row per file and group.
-    group = Window.partitionBy(*by)
-    earlier = group.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
-    in_piece = Window.partitionBy(*piece).orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
-
-    def sum_before(name: str):
-        return F.coalesce(F.sum(name).over(earlier), F.lit(0))
-
-    offsets = (
-        rows.groupBy(*piece)
-        .agg(
-            F.count("*").alias("_rows"),
-            F.min("_row").alias("_first_row"),
-            *[F.sum(name).alias(name) for name in sums],
-        )
-        .select(
-            *piece,
-            (sum_before("_rows") - F.col("_first_row") + 1).alias("_shift"),
-            *[sum_before(name).alias(f"_before_{name}") for name in sums],
-            *[F.sum(name).over(group).alias(f"total_{name}") for name in sums],
-        )
-    )
-    running = [
-        (F.col(f"_before_{name}") + F.coalesce(F.sum(name).over(in_piece), F.lit(0))).alias(
-            f"running_{name}"
-        )
-        for name in sums
-    ]
-    return attach(rows, offsets, piece).select(
-        *sorted_files.columns,
-        (F.col("_row") + F.col("_shift")).alias("position"),
-        *running,
-        *[f"total_{name}" for name in sums],
-    )
-
-
-def running_totals(
-    df: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str] = (), sums: Sequence[str] = ()
-) -> DataFrame:
-    """:func:`with_positions` for any table, through a sorted scratch copy of it.
-
-    The copy fixes the sampled range bounds, so a retried task sees the same pieces.
-    """
-    return with_positions(materialize(sort_within_groups(df, by, order), "sorted"), by, sums)
-
-
 def rebalance(df: DataFrame, pieces: int | None = None) -> DataFrame:
     """Spread the rows evenly over ``pieces`` partitions, by default one per executor."""
     if pieces is None:

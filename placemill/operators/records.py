@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 from placemill.functions.columns import ColumnOrName
 from placemill.functions.formatting import fixed_decimals, join_fields, plain_field
 from placemill.functions.parsing import parse_integer, parse_number, split_fields, split_lines
-from placemill.operators.ordering import running_totals
-from placemill.operators.small_tables import attach
 
 FIELDS = "_fields"
 
@@ -123,19 +121,6 @@ def explode_files(files: DataFrame, text: str = "file_text") -> DataFrame:
     return files.select(*others, lines).where(F.col("line").isNotNull())
 
 
-def number_file_lines(files: DataFrame, text: str = "file_text") -> DataFrame:
-    """``line_no``, ``file_id`` and ``line`` of whole files, counted from 1 by ascending id.
-
-    Only the files' line counts are sorted, not their text.
-    """
-    counts = files.select("file_id", F.size(split_lines(text)).alias("n"))
-    starts = running_totals(counts, ["file_id"], sums=["n"]).select(
-        "file_id", (F.col("running_n") - F.col("n") + 1).alias("start")
-    )
-    lines = explode_files(attach(files.select("file_id", text), starts, ["file_id"]), text)
-    return lines.select((F.col("start") + F.col("line_index")).alias("line_no"), "file_id", "line")
-
-
 def format_lines(
     df: DataFrame,
     columns: Sequence[ColumnOrName],

@@ -11,8 +11,8 @@ from placemill.functions.aggregates import standard_deviation, summary_columns,
 from placemill.functions.buckets import decade
 from placemill.functions.columns import double_array
 from placemill.functions.validity import finite_or_null, is_valid
-from placemill.operators.cleaning import distinct_rows, filter_valid
-from placemill.operators.ordering import running_totals
+from placemill.operators.cleaning import filter_valid
+from placemill.operators.numbering import cumulative_sums
 from placemill.operators.small_tables import attach
 
 # Sums over ranks are tabulated up to here; beyond, their series are exact to double precision.
@@ -118,16 +118,15 @@ def exact_percentiles(
     """Per group, ``n`` and for each percent P the value ``pP`` at position ``ceil(P * n / 100)``.
 
     Spark's exact percentile holds all of a group's values in one task. This counts the distinct
-    values and accumulates the counts across tasks instead.
+    values of an integer column and accumulates the counts across tasks instead.
     """
-    counts = distinct_rows(df.where(F.col(value).isNotNull()), [*by, value], count="n")
 
     def percentile(percent: int) -> Column:
         reached = F.col("running_n") * 100 >= F.col("total_n") * percent
         return F.min(F.when(reached, F.col(value))).alias(f"p{percent}")
 
     return (
-        running_totals(counts, [value], by, sums=["n"])
+        cumulative_sums(df.where(F.col(value).isNotNull()), value, {"n": F.lit(1)}, by)
         .groupBy(*by)
         .agg(F.sum("n").alias("n"), *[percentile(percent) for percent in percents])
     )
@@ -136,16 +135,14 @@ def exact_percentiles(
 def rank_size_fit(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     """Per group, the least-squares line ``ln value = intercept + slope * ln rank`` and its ``r2``.
 
-    Groups need three values of at least 1, two of them distinct. Only distinct values are sorted:
+    Groups need three integers of at least 1, two of them distinct. Only distinct values are sorted:
     equal ones fill a run of ranks, and the sum of ``ln rank`` over a run has a closed form.
     """
-    counts = distinct_rows(filter_valid(df, value), [*by, value], count="n")
-    runs = running_totals(
-        counts.withColumn("y", F.col("n") * F.ln(value)), [F.desc(value)], by, sums=["n", "y"]
-    )
-    n, last_rank, total_n = F.col("n"), F.col("running_n"), F.col("total_n")
+    runs = cumulative_sums(filter_valid(df, value), value, {"n": F.lit(1), "y": F.ln(value)}, by)
+    n, total_n = F.col("n"), F.col("total_n")
+    larger = total_n - F.col("running_n")
     mean_x, mean_y = _sum_of_logs(total_n) / total_n, F.col("total_y") / total_n
-    run_x = _sum_of_logs(last_rank) - _sum_of_logs(last_rank - n) - n * mean_x
+    run_x = _sum_of_logs(larger + n) - _sum_of_logs(larger) - n * mean_x
     y = F.ln(value) - mean_y
     sums = (
         runs.select(*by, "n", "y", (run_x * y).alias("xy"), (n * y * y).alias("yy"))

@@ -32,8 +32,9 @@ def compact_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_files_in_order(spark: SparkSession, folder: str) -> DataFrame:
     """Append the small files in listing order, and return the merged text's numbered lines."""
-    jobs.merge_files(spark, [table_path(folder, "source_files")], scratch_path(spark, "merged"))
-    return records.number_file_lines(read_table(spark, folder, "source_files"))
+    paths, output = [table_path(folder, "source_files")], scratch_path(spark, "merged")
+    merged = jobs.merge_files(spark, paths, output, numbered=True)
+    return merged.lines.select(F.col("position").alias("line_no"), "file_id", "line")
 
 
 def small_files_to_region_totals(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ from placemill.jobs import tables as jobs
 from placemill.operators import ordering
 from placemill.operators.cleaning import tagged_union
 from placemill.operators.joins import REGION_KEY
+from placemill.operators.numbering import with_positions
 from placemill.sources.tables import read_table
 from placemill.storage.workspace import scratch_path
 
@@ -26,13 +27,13 @@ def publish_sorted(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the cities by name and location, and return each one's position in the files."""
     cities, output = read_table(spark, folder, "cities"), scratch_path(spark, "sorted-cities")
     published = jobs.publish_cities(cities, output)
-    return ordering.with_positions(published).select("position", "row_id", "city")
+    return with_positions(published).select("position", "row_id", "city")
 
 
 def sort_within_regions(spark: SparkSession, folder: str) -> DataFrame:
     """Write each region's cities together, largest first, and return their positions there."""
     cities, output = read_table(spark, folder, "cities"), scratch_path(spark, "by-region")
-    numbered = ordering.with_positions(jobs.lay_out_by_region(cities, output), by=REGION_KEY)
+    numbered = with_positions(jobs.lay_out_by_region(cities, output), by=REGION_KEY)
     return numbered.select("row_id", *REGION_KEY, "population", "position")
 
 

@@ -7,7 +7,7 @@ from placemill.jobs.ranking import write_top_cities
 from placemill.operators import topk
 from placemill.operators.cleaning import distinct_rows, filter_valid
 from placemill.operators.joins import normalize_keys
-from placemill.operators.ordering import running_totals
+from placemill.operators.numbering import running_totals
 from placemill.sources.tables import read_table, table_path
 from placemill.storage.workspace import scratch_path
 

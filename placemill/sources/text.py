@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placemill.operators.ordering import running_totals
+from placemill.operators.numbering import running_totals
 from placemill.operators.records import CITY_LAYOUT, Layout, explode_files, parse_records
 from placemill.operators.small_tables import attach, local_table
 from placemill.sources.tables import SCHEMAS, stream_parquet, stream_reader

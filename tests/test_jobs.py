@@ -172,7 +172,7 @@ def test_merging_keeps_the_listed_order_across_splits(spark, tmp_path, output, c
     long = [str(i * 7919 % 1000) for i in range(1000)]
     z, a = write_text(tmp_path / "z [1].txt", "\n".join(long)), write_text(tmp_path / "a%20", "a\r")
     files.merge_files(spark, [a], output)
-    merged = files.merge_files(spark, [z, a, write_text(tmp_path / "e", ""), z], output, 3)
+    merged = files.merge_files(spark, [z, a, write_text(tmp_path / "e", ""), z], output, 3).folder
     assert written_lines(merged) == [*long, "a", *long]
     assert VersionedFolder(spark, output).current().paths == [merged]
 

@@ -7,7 +7,7 @@ from itertools import accumulate, groupby
 import pytest
 from pyspark.sql import functions as F
 
-from placemill.operators import ordering, topk
+from placemill.operators import numbering, ordering, topk
 from tests.helpers import executed_plan, ordered, rows
 
 RECORDS = "g string, id bigint, v bigint"
@@ -33,18 +33,31 @@ def test_a_flood_of_equal_rows_is_sorted_by_several_tasks(spark):
 
 
 def test_running_totals_carry_on_across_the_pieces_of_a_hot_group(table, records, as_if_large):
-    totals = ordering.running_totals(table(RECORDS, records), ["id"], by=["g"], sums=["v"])
+    totals = numbering.running_totals(table(RECORDS, records), ["id"], by=["g"], sums=["v"])
     expected = [
-        (g, position, running, sum(values))
+        (g, position, running)
         for g, values in values_by_group(records).items()
         for position, running in enumerate(accumulate(values), start=1)
     ]
-    assert rows(totals.select("g", "position", "running_v", "total_v")) == expected
+    assert rows(totals.select("g", "position", "running_v")) == expected
+
+
+def test_cumulative_sums_carry_on_across_blocks_of_any_size(table, records, as_if_large):
+    rng = random.Random(1)
+    keys = {rng.randrange(-(2**bits), 2**bits) for bits in range(8, 64) for _ in range(40)}
+    records = [(g, key, v) for (g, _, v), key in zip(records, keys)]
+    sums = numbering.cumulative_sums(table(RECORDS, records * 2), "id", {"v": F.col("v")}, ["g"])
+    expected = [
+        (g, 2 * running, 2 * value, 2 * sum(values))
+        for g, values in values_by_group(records).items()
+        for value, running in zip(values, accumulate(values))
+    ]
+    assert rows(sums.select("g", "running_v", "v", "total_v")) == expected
 
 
 def test_positions_hold_when_files_are_capped_and_read_in_splits(spark, configure):
     configure({"spark.sql.files.maxRecordsPerFile": 700, "spark.sql.files.maxPartitionBytes": 2000})
-    numbered = ordering.running_totals(spark.range(5000), [F.desc("id")])
+    numbered = numbering.running_totals(spark.range(5000), [F.desc("id")])
     assert rows(numbered) == [(i, 5000 - i) for i in range(5000)]
 
 

@@ -7,7 +7,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from placemill.jobs import tables
-from placemill.operators import joins, ordering, small_tables, topk
+from placemill.operators import joins, numbering, ordering, small_tables, topk
 from placemill.operators.revisions import apply_revisions
 from placemill.plans import catalog
 from placemill.sources.tables import read_table
@@ -101,7 +101,7 @@ def test_tasks_that_fail_halfway_and_run_again_change_no_result(spark, tmp_path,
 
     ids = spark.range(1, 901, 1, 3).mapInArrow(fail_once, "id bigint")
     assert small_tables.measure(ids).rows == 900
-    assert rows(ordering.running_totals(ids, ["id"])) == [(i, i) for i in range(1, 901)]
+    assert rows(numbering.running_totals(ids, ["id"])) == [(i, i) for i in range(1, 901)]
     assert rows(topk.first_distinct(ids, [F.desc("id")], 2)) == [(1, 900), (2, 899)]
     shards = tables.write_shards(ids, str(tmp_path / "shards"), 4)
     assert rows(shards.rows.select("id")) == list(zip(range(1, 901)))

@@ -61,7 +61,7 @@ _ARGUMENTS = {
     "max_iter": {"type": _positive, "help": "the most iterations, counting earlier runs"},
     "decay": {"type": float, "help": "the share of its weight that the past keeps in each batch"},
     "interval": {"help": "keep running, with a batch this often, as in '1 minute'"},
-    "name": {"choices": sorted(plans.catalog()), "metavar": "name", "help": "one of %(choices)s"},
+    "name": {"choices": sorted(plans.catalog()), "metavar": "name", "help": "see 'queries'"},
 }
 
 _COMMANDS: dict[str, Callable[..., None]] = {}
@@ -286,6 +286,13 @@ def stream_revised_histogram(spark, updates, table, output, interval=None):
     revision_streams.start_revised_histogram(feed, cities, output, interval).finish()
 
 
+@_command
+def queries(spark):
+    """List the named queries and what each returns."""
+    for name, named_query in plans.catalog().items():
+        print(f"{name}\t{named_query.__doc__.splitlines()[0]}")
+
+
 @_command
 def query(spark, name, folder, output=None):
     """Run a named query, and show its first rows or write all of them as Parquet."""

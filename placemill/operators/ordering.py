@@ -9,6 +9,8 @@ from placemill.functions.columns import ColumnOrName
 
 # Part files are numbered with five digits; with more, name order would not be sort order.
 MAX_SORTED_FILES = 100_000
+# A few waves of tasks on a thousand executors.
+MAX_SUMMARY_TASKS = 16_384
 
 
 def sort_rows(df: DataFrame, by: Sequence[ColumnOrName], pieces: int | None = None) -> DataFrame:
@@ -43,6 +45,15 @@ def rebalance(df: DataFrame, pieces: int | None = None) -> DataFrame:
     return df.repartition(pieces)
 
 
+def in_bounded_tasks(df: DataFrame) -> DataFrame:
+    """Have at most ``MAX_SUMMARY_TASKS`` tasks read all the rows, with no shuffle.
+
+    Where each task boils its rows down to a heap, sketch or histogram, this keeps the summaries
+    that have to be merged from growing with the table.
+    """
+    return df.coalesce(MAX_SUMMARY_TASKS)
+
+
 def partition_sizes(df: DataFrame) -> DataFrame:
     """``n`` rows for each ``partition`` that has any."""
     return (

@@ -10,7 +10,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_LANES = 256
+from placemill.operators.ordering import in_bounded_tasks
+
+_LANES = 128
 # A rank error below 0.04% with 99% confidence.
 _QUANTILE_SKETCH_SIZE = 8192
 # A standard error of 0.8%.
@@ -74,7 +76,8 @@ def approx_frequent(df: DataFrame, value: str, share: float, error: float) -> Da
 
 def _per_lane(df: DataFrame, keys: Sequence[str], sketch: Column) -> DataFrame:
     return (
-        df.withColumn("_lane", F.spark_partition_id() % _LANES)
+        in_bounded_tasks(df)
+        .withColumn("_lane", F.spark_partition_id() % _LANES)
         .groupBy(*keys, "_lane")
         .agg(F.count("*").alias("n"), sketch.alias("sketch"))
     )

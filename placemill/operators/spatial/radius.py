@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from placemill.functions.geometry import is_within_radius, squared_distance
 from placemill.operators.small_tables import broadcast_if_small
+from placemill.operators.topk import leading_rows
 
 # Cells are this much wider than the radius, so that rounding can't put a neighbour two cells away.
 _CELL_MARGIN = 1 + 1e-6
@@ -58,9 +59,7 @@ def totals_around_hubs(
         return F.floor(F.col(axis) / (radius * _CELL_MARGIN))
 
     listed = (
-        df.select(row_id, value, x, y)
-        .orderBy(F.desc(value), row_id)
-        .limit(hubs)
+        leading_rows(df.select(row_id, value, x, y), [F.desc(value), row_id], hubs)
         .toDF("_hub", "_hub_value", "_hub_x", "_hub_y")
         .withColumn("_cell_x", F.explode(F.sequence(cell("_hub_x") - 1, cell("_hub_x") + 1)))
         .withColumn("_cell_y", F.explode(F.sequence(cell("_hub_y") - 1, cell("_hub_y") + 1)))

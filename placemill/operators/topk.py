@@ -7,17 +7,16 @@ from pyspark.sql import functions as F
 
 from placemill.functions.columns import ColumnOrName
 from placemill.operators.cleaning import filter_valid
+from placemill.operators.ordering import in_bounded_tasks
 from placemill.operators.small_tables import measure
 
-# However many splits a table has, no more than this many heaps are filled and then merged.
-_MAX_HEAPS = 10_000
 # The first k distinct rows are looked for among this many times k rows before the whole table.
 _SURPLUS = 4
 
 
 def leading_rows(df: DataFrame, order: Sequence[ColumnOrName], k: int) -> DataFrame:
     """The first ``k`` rows, from a bounded heap in every task; none if ``k`` is below 1."""
-    return df.coalesce(_MAX_HEAPS).orderBy(*order).limit(max(k, 0))
+    return in_bounded_tasks(df).orderBy(*order).limit(max(k, 0))
 
 
 def first_rows(

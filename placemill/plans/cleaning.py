@@ -12,13 +12,22 @@ from placemill.storage.workspace import scratch_path
 
 
 def clean_cities_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the populated places of the raw lines in sorted order, and return them."""
+    """Write the populated places of the raw lines in sorted order, and return them.
+
+    This is the first step for a new delivery. A place is populated if its population is an integer
+    of at least 1. Names and coordinates stay as text, and repeats are kept. The job also logs the
+    :func:`quality_counters`.
+    """
     output = scratch_path(spark, "clean-cities")
     return jobs.clean_cities(spark, table_path(folder, "city_lines"), output).rows
 
 
 def load_city_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the raw lines into a typed table, quarantining the rest, and read that table."""
+    """Load the raw lines into a typed table, quarantining the rest, and read that table.
+
+    Later jobs then skip the parsing. Empty or unreadable fields become null, but no range is
+    checked. Every line ends up in either the table or the quarantine.
+    """
     output = scratch_path(spark, "city-table")
     return jobs.load_city_table(spark, table_path(folder, "city_lines"), output).table
 
@@ -36,23 +45,38 @@ def coerce_numeric(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_city_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every raw line that is malformed or holds an unreadable number, with the reason."""
+    """Every raw line that is malformed or holds an unreadable number, with the reason.
+
+    This is the list to send back to a supplier. Each line gets the first ``reason`` that applies of
+    ``empty``, ``header``, ``short``, ``long``, ``bad_population`` and ``bad_coordinate``.
+    """
     return quality.faulty_city_lines(read_table(spark, folder, "city_lines")).drop("line")
 
 
 def quality_counters(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw records with a name, those with a population, and their total population."""
+    """The raw records with a name, those with a population, and their total population.
+
+    One row that shows at a glance how usable a delivery is. A record needs no name to count in
+    ``nb_pop``, and no population to count in ``nb_cities``.
+    """
     parsed = records.parse_records(read_table(spark, folder, "city_lines"))
     return quality.quality_counters(parsed, "city", "population").drop("n_rows")
 
 
 def file_quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Line counts and quality counters for each delivered file."""
+    """Line counts and quality counters for each delivered file.
+
+    A truncated file, or one in the wrong format, stands out by its ``n_short``.
+    """
     return quality.file_quality(read_table(spark, folder, "city_lines"))
 
 
 def validity_rule_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """The cities and inhabitants that each validity rule keeps."""
+    """The cities and inhabitants that each validity rule keeps.
+
+    The jobs disagree on whether zeros, negative values and unnamed places count. This explains why
+    their totals differ.
+    """
     return quality.validity_rule_counts(read_table(spark, folder, "cities"), "city", "population")
 
 
@@ -74,24 +98,39 @@ def distinct_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_name_population(spark: SparkSession, folder: str) -> DataFrame:
-    """The distinct pairs of name and population, with the rows that have each."""
+    """The distinct pairs of name and population, with the rows that have each.
+
+    Rankings count each pair once, so ``n_rows`` shows what they fold together. No row is left out,
+    and null differs from the empty name.
+    """
     cities = read_table(spark, folder, "cities")
     return cleaning.distinct_rows(cities, ["city", "population"], count="n_rows")
 
 
 def dedupe_cities(spark: SparkSession, folder: str) -> DataFrame:
-    """The most populous row of each place, where a place is a location, name and region key."""
+    """The most populous row of each place, where a place is a location, name and region key.
+
+    Places that were delivered again would otherwise count twice in every total. Ties go to the
+    least ``row_id``, and ``n_copies`` tells how many rows the kept one stands for.
+    """
     cities = normalize_keys(read_table(spark, folder, "cities"), REGION_KEY)
     place = ["longitude", "latitude", "city", *REGION_KEY]
     return cleaning.keep_largest(cities, place, "population", "row_id")
 
 
 def repeated_city_names(spark: SparkSession, folder: str) -> DataFrame:
-    """The names that several records share, and how widely each is spread."""
+    """The names that several records share, and how widely each is spread.
+
+    These are the names that can't identify a place without its region or country.
+    """
     return repeated_names(read_table(spark, folder, "cities"))
 
 
 def upsert_city_updates(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the city table with all revisions, additions and deletions applied, and read it."""
+    """Publish the city table with all revisions, additions and deletions applied, and read it.
+
+    A record's latest change wins, whenever it was sent. ``update_id`` names the message that set
+    each row, and is null for untouched ones.
+    """
     cities, updates = read_table(spark, folder, "cities"), read_table(spark, folder, "city_updates")
     return upsert_cities(cities, updates, scratch_path(spark, "revised-cities"))

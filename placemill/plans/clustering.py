@@ -21,14 +21,22 @@ SUMMED = ["population", "latitude", "longitude"]
 
 
 def cluster_population_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Cluster the raw lines by population, publish them with their labels, and return them."""
+    """Cluster the raw lines by population, publish them with their labels, and return them.
+
+    The labels are five size classes that come from the data rather than from fixed borders. Records
+    without a population are dropped.
+    """
     cities, output = table_path(folder, "city_lines"), scratch_path(spark, "clustered")
     field = CITY_LAYOUT.names.index("population")
     return jobs.cluster_field(spark, cities, output, CLUSTERS, field).rows.drop("value")
 
 
 def cluster_column_sum_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Cluster the raw lines by the sum of their numbers, publish them all, and return them."""
+    """Cluster the raw lines by the sum of their numbers, publish them all, and return them.
+
+    The sum is that of population, latitude and longitude. Records that lack one of them are kept
+    without a label.
+    """
     cities, output = table_path(folder, "city_lines"), scratch_path(spark, "clustered")
     fields = [CITY_LAYOUT.names.index(name) for name in SUMMED]
     clustered = jobs.cluster_field_sum(spark, cities, output, CLUSTERS, fields)
@@ -42,7 +50,10 @@ def with_row_sum(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def seed_centers(spark: SparkSession, folder: str) -> DataFrame:
-    """The first five distinct populations, from which a fit starts."""
+    """The first five distinct populations, from which a fit starts.
+
+    Taking them in ``row_id`` order, not at random, makes every fit repeatable.
+    """
     return steps.seed_centers(read_table(spark, folder, "cities"), "population", CLUSTERS, "row_id")
 
 
@@ -54,14 +65,21 @@ def assign_nearest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def assign_nearest_center(spark: SparkSession, folder: str) -> DataFrame:
-    """The cities that have a population, with the nearest centre of the fine model."""
+    """The cities that have a population, with the nearest centre of the fine model.
+
+    This applies a stored model without fitting it again. A population midway between two centres
+    goes to the lower.
+    """
     cities, centers = read_table(spark, folder, "cities"), read_model(spark, folder, "fine")
     labelled = assignment.assign_nearest(cities, "population", centers)
     return labelled.select("row_id", "cluster", "center")
 
 
 def update_centers(spark: SparkSession, folder: str) -> DataFrame:
-    """The coarse model after one iteration."""
+    """The coarse model after one iteration.
+
+    The distance from ``old_center`` to ``center`` shows how well the model still suits the data.
+    """
     cities, centers = read_table(spark, folder, "cities"), read_model(spark, folder, "coarse")
     return steps.update_centers(cities, "population", centers)
 
@@ -73,12 +91,18 @@ def fit_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fit_population_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit five population clusters, save their centres, and return the model."""
+    """Fit five population clusters, save their centres, and return the model.
+
+    The fit runs until no centre changes, or for 100 iterations; ``converged`` tells which.
+    """
     return _saved(spark, _population_fit(read_table(spark, folder, "cities")))
 
 
 def fit_sum_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit five clusters on the sum of the numeric columns, save the centres, and return them."""
+    """Fit five clusters on the sum of the numeric columns, save the centres, and return them.
+
+    The fit ends once no centre moves by more than 0.1, or after 100 iterations.
+    """
     return _saved(spark, _sum_fit(read_table(spark, folder, "cities")))
 
 
@@ -96,7 +120,11 @@ def label_sum_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resume_cluster_fit(spark: SparkSession, folder: str) -> DataFrame:
-    """Every iteration of a fit from the coarse model that stops after two and is then resumed."""
+    """Every iteration of a fit from the coarse model that stops after two and is then resumed.
+
+    A long fit shouldn't have to start over. The second part knows only what the first one saved,
+    and the result is that of a fit without a stop.
+    """
     cities, centers = read_table(spark, folder, "cities"), read_model(spark, folder, "coarse")
     journal = FitJournal(spark, scratch_path(spark, "journal"))
     fit.resume_fit(cities, "population", centers, journal, max_iter=2)
@@ -104,44 +132,68 @@ def resume_cluster_fit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cluster_k_sweep(spark: SparkSession, folder: str) -> DataFrame:
-    """The population fits with two to six clusters and their errors, to choose among."""
+    """The population fits with two to six clusters and their errors, to choose among.
+
+    A good ``k`` is one beyond which ``sse`` falls only a little.
+    """
     return fit.sweep_k(read_table(spark, folder, "cities"), "population", range(2, 7), "row_id")
 
 
 def hierarchical_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """Every city's population cluster, and its cluster within that one."""
+    """Every city's population cluster, and its cluster within that one.
+
+    A few giants claim most clusters of a single fit. The second level tells the many small places
+    apart.
+    """
     cities = read_table(spark, folder, "cities")
     labelled = fit.label_hierarchy(cities, "population", CLUSTERS, "row_id")
     return labelled.select("row_id", "cluster", "subcluster")
 
 
 def clusters_per_country(spark: SparkSession, folder: str) -> DataFrame:
-    """Small, medium and large size classes, fitted for each country on its own."""
+    """Small, medium and large size classes, fitted for each country on its own.
+
+    What counts as a large city differs from one country to the next. A country with fewer than
+    three distinct populations gets fewer classes.
+    """
     cities = normalize_keys(read_table(spark, folder, "cities"), ["country"])
     return fit_per_group(cities, "population", ["country"], 3, "row_id")
 
 
 def cluster_coordinates(spark: SparkSession, folder: str) -> DataFrame:
-    """Five clusters of places by distance, each centred on a place."""
+    """Five clusters of places by distance, each centred on a place.
+
+    The centres are real places, so they can serve as hubs.
+    """
     located = read_table(spark, folder, "cities").where(is_located())
     return fit_point_clusters(located, ["latitude", "longitude"], CLUSTERS, "row_id")
 
 
 def cluster_profiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Population statistics and the largest city of each cluster of the coarse model."""
+    """Population statistics and the largest city of each cluster of the coarse model.
+
+    This gives the cluster numbers a meaning. Centres that no city is nearest to are left out.
+    """
     cities, centers = read_table(spark, folder, "cities"), read_model(spark, folder, "coarse")
     return reports.cluster_profiles(cities, "population", "city", centers)
 
 
 def region_cluster_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How each listed region's cities divide among the clusters of the coarse model."""
+    """How each listed region's cities divide among the clusters of the coarse model.
+
+    It tells rural regions from urban ones. A region's shares add up to 1.
+    """
     cities = normalize_keys(read_table(spark, folder, "cities"), REGION_KEY)
     mix = reports.cluster_mix(cities, "population", REGION_KEY, read_model(spark, folder, "coarse"))
     return with_region_names(mix, read_table(spark, folder, "regions"))
 
 
 def compare_center_models(spark: SparkSession, folder: str) -> DataFrame:
-    """How well each stored model fits the populations."""
+    """How well each stored model fits the populations.
+
+    All models are scored in one scan, to choose among them. ``n_used`` below ``k`` means that some
+    centres are idle.
+    """
     cities, centers = read_table(spark, folder, "cities"), read_table(spark, folder, "centers")
     return reports.compare_models(cities, "population", centers, "model_name")
 

@@ -19,31 +19,48 @@ HOLD_OUT_EVERY = 5
 
 
 def approx_population_percentiles(spark: SparkSession, folder: str) -> DataFrame:
-    """The estimated median and upper percentiles of population, per country and overall."""
+    """The estimated median and upper percentiles of population, per country and overall.
+
+    One scan replaces the sorting that exact ones need. Ranks are off by less than 0.1% of ``n``.
+    """
     populated = filter_valid(_by_country(spark, folder), "population")
     return sketches.approx_percentiles(populated, "population", "country", [50, 90, 99])
 
 
 def approx_distinct_names(spark: SparkSession, folder: str) -> DataFrame:
-    """The estimated number of different place names, per country and overall."""
+    """The estimated number of different place names, per country and overall.
+
+    No name is shuffled. The standard error is 0.8%, and ``n_rows`` is exact.
+    """
     named = _by_country(spark, folder).where(is_named("city"))
     estimates = sketches.approx_distinct(named, "city", "country")
     return estimates.withColumnsRenamed({"n": "n_rows", "n_distinct": "n_names"})
 
 
 def approx_frequent_names(spark: SparkSession, folder: str) -> DataFrame:
-    """The names on at least half a percent of the named rows, counted to within 0.1%."""
+    """The names on at least half a percent of the named rows, counted to within 0.1%.
+
+    The memory needed doesn't grow with the number of names. None below 0.4% is reported.
+    """
     named = read_table(spark, folder, "cities").where(is_named("city"))
     return sketches.approx_frequent(named, "city", share=0.005, error=0.001)
 
 
 def approx_population_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """Five population centres whose squared error is within 7% of the least possible."""
+    """Five population centres whose squared error is within 7% of the least possible.
+
+    Unlike the iterative fit, this doesn't depend on where it starts, and needs about two scans. The
+    centres are means, not data values.
+    """
     return near_optimal_clusters(read_table(spark, folder, "cities"), "population", k=5)
 
 
 def sample_by_size_class(spark: SparkSession, folder: str) -> DataFrame:
-    """A weighted random sample with up to 100 cities of every order of magnitude."""
+    """A weighted random sample with up to 100 cities of every order of magnitude.
+
+    A uniform sample would hold hardly any large city. Multiply by ``weight`` to estimate totals.
+    Reruns draw the same rows.
+    """
     sized = filter_valid(read_table(spark, folder, "cities"), "population").select(
         "row_id", "population", digit_decade("population").alias("decade")
     )
@@ -51,27 +68,42 @@ def sample_by_size_class(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def random_points(spark: SparkSession, folder: str) -> DataFrame:
-    """5,000 new uniform points for every split of the points table."""
+    """5,000 new uniform points for every split of the points table.
+
+    A point depends only on the seed, its split and its ``seq``, so any split can be made again.
+    """
     splits = distinct_rows(read_table(spark, folder, "points"), ["split_id"])
     return sampling.random_points(splits, per_split=5000)
 
 
 def learn_city_segments(spark: SparkSession, folder: str) -> DataFrame:
-    """Five segments of cities that are alike in both size and location."""
+    """Five segments of cities that are alike in both size and location.
+
+    Log population, latitude and longitude are each scaled to variance 1, so that none of them
+    dominates. Reruns agree.
+    """
     places = filter_valid(read_table(spark, folder, "cities"), "population").where(is_located())
     features = [F.log10("population"), F.col("latitude"), F.col("longitude")]
     return learn_segments(places, features, k=5).select("row_id", "segment")
 
 
 def impute_population(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated populations for the cities without one, and for those held out as a check."""
+    """Estimated populations for the cities without one, and for those held out as a check.
+
+    Totals are too low while populations are missing. Rows that are ``held_out`` have a known
+    population that the model never saw; compare it with ``estimate`` to measure the error.
+    """
     cities = read_table(spark, folder, "cities")
     training, others = _split(cities, is_valid("population", "positive"))
     return estimate_population(training, others).select("row_id", "held_out", "estimate")
 
 
 def predict_region_code(spark: SparkSession, folder: str) -> DataFrame:
-    """Proposed region codes for the cities of unlisted regions, and for those held out."""
+    """Proposed region codes for the cities of unlisted regions, and for those held out.
+
+    The proposals can rescue cities that the region joins lose. Rows that are ``held_out`` have a
+    valid code that the model never saw, and so measure its accuracy.
+    """
     located = read_table(spark, folder, "cities").where(is_located())
     flagged = with_listed_flag(located, read_table(spark, folder, "regions"))
     training, others = _split(flagged, F.col("listed"))

@@ -16,7 +16,11 @@ from placemill.storage.workspace import scratch_path
 
 
 def compact_file_tree(spark: SparkSession, folder: str) -> DataFrame:
-    """Compact the tree of small files into at most four, and count the lines read back."""
+    """Compact the tree of small files into at most four, and count the lines read back.
+
+    Many small files are slow to list and open. Counting what was written shows that no line was
+    lost, changed or fused with the next.
+    """
     tree, output = table_path(folder, "source_files"), scratch_path(spark, "compacted")
     return distinct_rows(jobs.compact_tree(spark, tree, output, num_files=4), ["line"], count="n")
 
@@ -31,20 +35,32 @@ def compact_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_files_in_order(spark: SparkSession, folder: str) -> DataFrame:
-    """Append the small files in listing order, and return the merged text's numbered lines."""
+    """Append the small files in listing order, and return the merged text's numbered lines.
+
+    For texts whose order matters. ``line_no`` counts from 1 through all files, and a file that is
+    listed twice comes twice.
+    """
     paths, output = [table_path(folder, "source_files")], scratch_path(spark, "merged")
     merged = jobs.merge_files(spark, paths, output, numbered=True)
     return merged.lines.select(F.col("position").alias("line_no"), "file_id", "line")
 
 
 def small_files_to_region_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the cities and inhabitants per region that the small files hold, and read them."""
+    """Write the cities and inhabitants per region that the small files hold, and read them.
+
+    This goes from an unsorted drop of files straight to a report. Notes and malformed lines are
+    skipped. Regions that aren't listed are kept, without a name.
+    """
     tree, regions = table_path(folder, "source_files"), read_table(spark, folder, "regions")
     return jobs.write_region_totals(spark, tree, regions, scratch_path(spark, "region-totals"))
 
 
 def export_delimited(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the city table as files that the text jobs can read, and return each row's line."""
+    """Write the city table as files that the text jobs can read, and return each row's line.
+
+    The format has no quoting, so commas and line ends in names become spaces. Coordinates get seven
+    decimals, and each file starts with the header.
+    """
     return export_cities(read_table(spark, folder, "cities"), scratch_path(spark, "export"))
 
 

@@ -10,19 +10,30 @@ from placemill.storage.workspace import scratch_path
 
 
 def log_histogram_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the count of raw records per power of ten of population, and return it."""
+    """Write the count of raw records per power of ten of population, and return it.
+
+    Populations span many orders of magnitude, so classes of equal width would say nothing. A
+    ``bucket`` is labelled by its upper bound, and only populations of at least 1 count.
+    """
     cities, output = table_path(folder, "city_lines"), scratch_path(spark, "histogram")
     return jobs.write_log_histogram(spark, cities, output, mode="count")
 
 
 def log_histogram_stats_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Write count, average and extremes of the raw records per power of ten, and return them."""
+    """Write count, average and extremes of the raw records per power of ten, and return them.
+
+    The classes are those of :func:`log_histogram_job`. The average is rounded down.
+    """
     cities, output = table_path(folder, "city_lines"), scratch_path(spark, "histogram")
     return jobs.write_log_histogram(spark, cities, output, mode="all")
 
 
 def subdecade_histogram_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Write a summary of the raw records in ten bins per power of ten, and return it."""
+    """Write a summary of the raw records in ten bins per power of ten, and return it.
+
+    The finer bins show the shape within a power of ten, such as a pile of rounded figures. Zeros
+    have a bin of their own.
+    """
     cities, output = table_path(folder, "city_lines"), scratch_path(spark, "histogram")
     return jobs.write_subdecade_histogram(spark, cities, output, steps=10)
 
@@ -43,13 +54,20 @@ def subdecade_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def histogram_base_sweep(spark: SparkSession, folder: str) -> DataFrame:
-    """The population histogram in the bases 1.2, 2 and 10."""
+    """The population histogram in the bases 1.2, 2 and 10.
+
+    One scan gives all three, to choose a granularity from.
+    """
     cities = read_table(spark, folder, "cities")
     return histograms.histogram_base_sweep(cities, "population", [1.2, 2, 10])
 
 
 def size_buckets(spark: SparkSession, folder: str) -> DataFrame:
-    """Every city's class under each of the three bucket formulas."""
+    """Every city's class under each of the three bucket formulas.
+
+    The three kinds of histogram draw their borders differently. This traces a city to its row in
+    each.
+    """
     cities = read_table(spark, folder, "cities").select("row_id", "population")
     return histograms.with_log_bucket(cities, "population").drop("population")
 
@@ -61,6 +79,10 @@ def with_log_bucket(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def country_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
-    """How each country's places and inhabitants spread over the powers of ten."""
+    """How each country's places and inhabitants spread over the powers of ten.
+
+    It tells countries of villages from countries of a few large cities. ``pop_share_at_least`` is
+    the share of inhabitants who live in places of that size or larger.
+    """
     cities = normalize_keys(read_table(spark, folder, "cities"), ["country"])
     return histograms.size_distribution(cities, "population", ["country"])

@@ -24,14 +24,22 @@ def sort_within_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_sorted(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the cities by name and location, and return each one's position in the files."""
+    """Publish the cities by name and location, and return each one's position in the files.
+
+    Sorted files let readers skip to a name. Nulls come first and ``row_id`` breaks ties, so the
+    order is the same for any number of files.
+    """
     cities, output = read_table(spark, folder, "cities"), scratch_path(spark, "sorted-cities")
     published = jobs.publish_cities(cities, output)
     return with_positions(published).select("position", "row_id", "city")
 
 
 def sort_within_regions(spark: SparkSession, folder: str) -> DataFrame:
-    """Write each region's cities together, largest first, and return their positions there."""
+    """Write each region's cities together, largest first, and return their positions there.
+
+    A reader of one region then touches one stretch of the files. The country is upper-cased, the
+    region code is taken as written, and unknown populations come last.
+    """
     cities, output = read_table(spark, folder, "cities"), scratch_path(spark, "by-region")
     numbered = with_positions(jobs.lay_out_by_region(cities, output), by=REGION_KEY)
     return numbered.select("row_id", *REGION_KEY, "population", "position")
@@ -46,6 +54,10 @@ def rebalance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rebalance_cities(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the cities as four even shards, and return the shard that holds each."""
+    """Write the cities as four even shards, and return the shard that holds each.
+
+    Splitting by country would give one consumer far more work than the others. Which shard gets a
+    row is arbitrary.
+    """
     cities, output = read_table(spark, folder, "cities"), scratch_path(spark, "shards")
     return jobs.write_shards(cities, output, shards=4).rows.select("row_id", "shard")

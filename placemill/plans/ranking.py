@@ -13,7 +13,11 @@ from placemill.storage.workspace import scratch_path
 
 
 def top_cities_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the 100 most populous cities of the raw lines, and return them."""
+    """Write the 100 most populous cities of the raw lines, and return them.
+
+    A pair of population and name counts once however often it was delivered. Equal populations are
+    ordered by name descending.
+    """
     cities, output = table_path(folder, "city_lines"), scratch_path(spark, "top-cities")
     return write_top_cities(spark, cities, output, k=100)
 
@@ -29,13 +33,20 @@ def ranked_top_k(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_cities_per_country(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten most populous cities of every country."""
+    """The ten most populous cities of every country.
+
+    Repeats and ties are treated as in :func:`top_cities_job`.
+    """
     cities = normalize_keys(read_table(spark, folder, "cities"), ["country"])
     return topk.ranked_top_k(cities, "population", "city", k=10, by=["country"])
 
 
 def population_ranks(spark: SparkSession, folder: str) -> DataFrame:
-    """Every distinct named city in order of size, with the running total of inhabitants."""
+    """Every distinct named city in order of size, with the running total of inhabitants.
+
+    It answers how many cities hold a given share of all people. Repeats and ties are treated as in
+    :func:`top_cities_job`.
+    """
     cities = filter_valid(read_table(spark, folder, "cities"), "population", name="city")
     pairs = distinct_rows(cities, ["city", "population"])
     ranked = running_totals(pairs, [F.desc("population"), F.desc("city")], sums=["population"])

@@ -11,22 +11,38 @@ from placemill.storage.workspace import scratch_path
 
 
 def region_lookup_left_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Write every raw city with its region's name, empty if unknown, and return the pairs."""
+    """Write every raw city with its region's name, empty if unknown, and return the pairs.
+
+    No city is lost. Only the city's country is upper-cased, so a region listed in lower case never
+    matches. A key that is listed twice gives two lines.
+    """
     return jobs.write_region_lookup(spark, "left", *_job_paths(spark, folder))
 
 
 def region_lookup_inner_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the raw cities of known regions with their region's name, and return the pairs."""
+    """Write the raw cities of known regions with their region's name, and return the pairs.
+
+    The case of the country is ignored, but not that of the region code. Each region's lines are
+    written together.
+    """
     return jobs.write_region_lookup(spark, "inner", *_job_paths(spark, folder))
 
 
 def enrich_cities_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the raw cities joined to their regions regardless of key case, and return them."""
+    """Write the raw cities joined to their regions regardless of key case, and return them.
+
+    This is the most forgiving of the three joins, and keeps all city fields as text. Records with
+    neither country nor region code are dropped.
+    """
     return jobs.enrich_cities(spark, *_job_paths(spark, folder)).rows
 
 
 def city_report_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the joined raw records, and return the population report."""
+    """Write the joined raw records, and return the population report.
+
+    One run gives the overview of a delivery. Each ``section`` is one part of it: the ``summary`` of
+    the named cities, a row per ``decade``, and the count of ``joined`` records.
+    """
     return jobs.city_report(spark, *_job_paths(spark, folder))
 
 
@@ -54,12 +70,18 @@ def normalize_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def normalize_region_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """The folded region keys in use, with how many spellings each had."""
+    """The folded region keys in use, with how many spellings each had.
+
+    Keys with several spellings are those that a case-sensitive join would split.
+    """
     return joins.key_spellings(read_table(spark, folder, "cities"), REGION_KEY)
 
 
 def tagged_union(spark: SparkSession, folder: str) -> DataFrame:
-    """Cities and regions in one table of key and name, each row tagged with its side."""
+    """Cities and regions in one table of key and name, each row tagged with its side.
+
+    This lets one pass see everything that is known under a key. Repeats stay.
+    """
     cities, listed = _tables(spark, folder)
     sides = {
         "city": cities.select(*REGION_KEY, F.col("city").alias("payload")),
@@ -69,32 +91,52 @@ def tagged_union(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def join_rule_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """What each way of treating key case does to the join of cities and regions."""
+    """What each way of treating key case does to the join of cities and regions.
+
+    Look here before choosing a join: it shows the cities that each rule would lose or multiply,
+    without running any of them.
+    """
     return joins.join_rule_audit(*_tables(spark, folder), REGION_KEY)
 
 
 def region_key_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Which region keys are unlisted, unused, repeated or listed under conflicting names."""
+    """Which region keys are unlisted, unused, repeated or listed under conflicting names.
+
+    This is the to-do list for whoever keeps the region list.
+    """
     return regions.region_key_audit(*_tables(spark, folder))
 
 
 def country_quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """How complete each country's names, populations, coordinates and region codes are."""
+    """How complete each country's names, populations, coordinates and region codes are.
+
+    It shows which countries' figures can be trusted. Compare each counter with ``n_rows``.
+    """
     return regions.country_quality(*_tables(spark, folder))
 
 
 def region_population_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """Population statistics of every listed region, also of those without cities."""
+    """Population statistics of every listed region, also of those without cities.
+
+    Unnamed cities and unknown populations don't count. A region that is listed twice appears once,
+    under the least of its names.
+    """
     return regions.region_population_stats(*_tables(spark, folder))
 
 
 def largest_city_per_region(spark: SparkSession, folder: str) -> DataFrame:
-    """Each region's largest city and its share of the region's population."""
+    """Each region's largest city and its share of the region's population.
+
+    A ``share`` near 1 marks a region that one city dominates. Ties go to the greater name.
+    """
     return regions.largest_city_per_region(*_tables(spark, folder))
 
 
 def top_regions(spark: SparkSession, folder: str) -> DataFrame:
-    """The 100 regions with the most inhabitants."""
+    """The 100 regions with the most inhabitants.
+
+    A city counts once, however often its region is listed.
+    """
     return regions.top_regions(*_tables(spark, folder), k=100)
 
 

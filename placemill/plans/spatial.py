@@ -13,12 +13,19 @@ MAJOR_POPULATION = 1_000_000
 
 
 def points_within_radius(spark: SparkSession, folder: str) -> DataFrame:
-    """The points strictly inside the unit circle."""
+    """The points strictly inside the unit circle.
+
+    Points on the circle and points with a NaN are left out.
+    """
     return radius.within_radius(read_table(spark, folder, "points"), "x", "y")
 
 
 def radius_share_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The points inside and outside the unit circle, without and with its border."""
+    """The points inside and outside the unit circle, without and with its border.
+
+    For points spread evenly over the unit square, ``share`` comes close to a quarter of pi, which
+    makes it a check on their source.
+    """
     return radius.radius_share(read_table(spark, folder, "points"), "x", "y")
 
 
@@ -35,23 +42,38 @@ def radius_share(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def population_grid(spark: SparkSession, folder: str) -> DataFrame:
-    """Places and inhabitants per one-degree cell."""
+    """Places and inhabitants per one-degree cell.
+
+    This is the input of a density map. Places with coordinates off the globe are left out.
+    """
     return grid.population_grid(read_table(spark, folder, "cities"))
 
 
 def settled_areas(spark: SparkSession, folder: str) -> DataFrame:
-    """The areas formed by touching quarter-degree cells of 10,000 inhabitants or more."""
+    """The areas formed by touching quarter-degree cells of 10,000 inhabitants or more.
+
+    These are conurbations, which ignore region borders and can have any shape. Cells also touch at
+    their corners. An area goes by its least ``row_id``.
+    """
     return grid.settled_areas(read_table(spark, folder, "cities"))
 
 
 def population_around_top_cities(spark: SparkSession, folder: str) -> DataFrame:
-    """The places and inhabitants less than a degree from each of the 100 largest cities."""
+    """The places and inhabitants less than a degree from each of the 100 largest cities.
+
+    This measures a city's catchment rather than its own limits. A city is near itself, and a place
+    can be near several.
+    """
     places = filter_valid(read_table(spark, folder, "cities"), "population").where(is_located())
     return radius.totals_around_hubs(places, "row_id", "population", "latitude", "longitude", 100)
 
 
 def nearest_major_city(spark: SparkSession, folder: str) -> DataFrame:
-    """For every located place, the nearest city of a million or more, and how far it is."""
+    """For every located place, the nearest city of a million or more, and how far it is.
+
+    The distance, in degrees, measures how remote a place is. The city may lie in any country and at
+    any distance; ties go to the lower ``row_id``.
+    """
     places = read_table(spark, folder, "cities").where(is_located())
     points, sites = (
         rows.select("row_id", "latitude", "longitude").toDF("id", "x", "y")

@@ -28,7 +28,11 @@ def decade_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def column_summary_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """Statistics of each numeric column, over the named cities."""
+    """Statistics of each numeric column, over the named cities.
+
+    Placeholders such as -999 show up in the extremes. Nulls, NaN, infinities and the population -1
+    are left out. The variance is divided by ``n``.
+    """
     values = {
         "population": F.nullif(F.col("population"), F.lit(SENTINEL)),
         "latitude": F.col("latitude"),
@@ -39,25 +43,39 @@ def column_summary_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def population_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """Population totals by region, by country and for the world."""
+    """Population totals by region, by country and for the world.
+
+    Only populations of at least 1 count, and the figures add up from each ``level`` to the next.
+    """
     levels = ["region", "country", "world"]
     return statistics.rollup_totals(_populated(spark, folder), "population", REGION_KEY, levels)
 
 
 def population_outliers(spark: SparkSession, folder: str) -> DataFrame:
-    """The populations over three standard deviations from their country's, on a log scale."""
+    """The populations over three standard deviations from their country's, on a log scale.
+
+    These are worth checking for a slipped digit or unit. ``z`` is the signed distance.
+    """
     cities = _populated(spark, folder).select("row_id", "country", "population")
     return statistics.log_outliers(cities, "population", ["country"], limit=3.0)
 
 
 def population_percentiles(spark: SparkSession, folder: str) -> DataFrame:
-    """The exact quartiles and upper percentiles of population per country."""
+    """The exact quartiles and upper percentiles of population per country.
+
+    With a heavy tail these say more than the mean. Each is a population that occurs; nothing is
+    interpolated.
+    """
     cities = _populated(spark, folder)
     return statistics.exact_percentiles(cities, "population", ["country"], [25, 50, 75, 90, 99])
 
 
 def rank_size_fit(spark: SparkSession, folder: str) -> DataFrame:
-    """The power law that relates population to rank in each country."""
+    """The power law that relates population to rank in each country.
+
+    A ``slope`` near -1 is Zipf's law, and a poor ``r2`` hints at a patchy delivery. Countries with
+    fewer than three cities or only one size are left out.
+    """
     return statistics.rank_size_fit(_populated(spark, folder), "population", ["country"])
 
 

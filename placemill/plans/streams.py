@@ -8,57 +8,87 @@ from placemill.streaming import cities, revisions
 
 
 def stream_clean_cities(spark: SparkSession, folder: str) -> DataFrame:
-    """The typed table of populated places that the stream of raw lines fills."""
+    """The typed table of populated places that the stream of raw lines fills.
+
+    New places can be queried as soon as their file arrives. Each is appended exactly once.
+    """
     lines, output = _stream(spark, folder, "city_lines")
     return cities.start_cleaning(lines, output).finish()
 
 
 def stream_log_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    """The running population histogram of the stream of raw lines."""
+    """The running population histogram of the stream of raw lines.
+
+    It ends up equal to the batch report, without old lines ever being read again.
+    """
     lines, output = _stream(spark, folder, "city_lines")
     return cities.start_log_histogram(lines, output).finish()
 
 
 def stream_quality_counters(spark: SparkSession, folder: str) -> DataFrame:
-    """The running quality counters per country of the stream of cities."""
+    """The running quality counters per country of the stream of cities.
+
+    A supplier's drop in quality shows while its records are still arriving.
+    """
     records, output = _stream(spark, folder, "cities")
     return cities.start_quality_counters(records, output).finish()
 
 
 def stream_top_cities(spark: SparkSession, folder: str) -> DataFrame:
-    """The running list of the ten most populous cities."""
+    """The running list of the ten most populous cities.
+
+    Only the list itself is kept between batches. Repeats and ties are treated as in the batch job.
+    """
     records, output = _stream(spark, folder, "cities")
     return cities.start_top_cities(records, output, k=10).finish()
 
 
 def stream_region_lookup(spark: SparkSession, folder: str) -> DataFrame:
-    """The table of arriving cities with their region's name."""
+    """The table of arriving cities with their region's name.
+
+    Cities of unknown regions stay, with ``matched`` false. The case of the country is ignored, but
+    not that of the region code.
+    """
     records, output = _stream(spark, folder, "cities")
     regions = read_table(spark, folder, "regions")
     return cities.start_region_lookup(records, regions, output).finish()
 
 
 def stream_adapt_centers(spark: SparkSession, folder: str) -> DataFrame:
-    """The coarse model after it has adapted to the stream of cities."""
+    """The coarse model after it has adapted to the stream of cities.
+
+    This keeps a model current without refitting. Every batch draws each centre from its
+    ``initial_center`` towards the mean of the cities it gets, and older batches fade.
+    """
     records, output = _stream(spark, folder, "cities")
     centers = read_model(spark, folder, "coarse")
     return cities.start_center_adaptation(records, centers, output).finish()
 
 
 def stream_label_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """The table of arriving revisions, each once, with its cluster in the coarse model."""
+    """The table of arriving revisions, each once, with its cluster in the coarse model.
+
+    Deletions are left out. A message without a population is kept with a null ``cluster``.
+    """
     updates, output = _stream(spark, folder, "city_updates")
     return revisions.start_labelling(updates, read_model(spark, folder, "coarse"), output).finish()
 
 
 def stream_daily_update_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """The running summary of the revision feed by day of change."""
+    """The running summary of the revision feed by day of change.
+
+    ``n_late`` shows how long a day's figures keep changing. Copies count once, and a late message
+    revises its day however old that is.
+    """
     updates, output = _stream(spark, folder, "city_updates")
     return revisions.start_daily_stats(updates, output).finish()
 
 
 def stream_latest_city_state(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored table of each record's latest revision."""
+    """The stored table of each record's latest revision.
+
+    The latest change wins, not the latest arrival, so an old message can't undo a deletion.
+    """
     updates, output = _stream(spark, folder, "city_updates")
     kept = updates.drop("sent_at", "accent_city", "latitude", "longitude")
     state = revisions.start_latest_state(kept, output).finish()
@@ -66,7 +96,11 @@ def stream_latest_city_state(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_revised_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    """The histogram of the city table, kept right under the stream of revisions."""
+    """The histogram of the city table, kept right under the stream of revisions.
+
+    A revision takes its city out of the old class as well as putting it into the new one, so the
+    table is never counted again.
+    """
     updates, output = _stream(spark, folder, "city_updates")
     table = read_table(spark, folder, "cities")
     return revisions.start_revised_histogram(updates, table, output).finish()

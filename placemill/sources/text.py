@@ -23,14 +23,20 @@ from placemill.storage.workspace import materialize
 Paths = str | Sequence[str]
 
 
-def scan_lines(spark: SparkSession, paths: Paths) -> DataFrame:
-    """The ``file_name`` and ``line`` of files and of folders at every depth."""
-    return _scan(spark, paths).select(_file_name(), "line")
+def scan_lines(spark: SparkSession, paths: Paths, encoding: str | None = None) -> DataFrame:
+    """The ``file_name`` and ``line`` of files and of folders at every depth.
+
+    Name the ``encoding`` of files that are in a single-byte one, such as ``ISO-8859-1``.
+    """
+    line = F.decode(F.col("line").cast("binary"), encoding) if encoding else F.col("line")
+    return _scan(spark, paths).select(_file_name(), line.alias("line"))
 
 
-def scan_delimited(spark: SparkSession, paths: Paths, layout: Layout = CITY_LAYOUT) -> DataFrame:
+def scan_delimited(
+    spark: SparkSession, paths: Paths, layout: Layout = CITY_LAYOUT, encoding: str | None = None
+) -> DataFrame:
     """Delimited files as a typed table, without their headers and short lines."""
-    return parse_records(scan_lines(spark, paths), layout).select(layout.names)
+    return parse_records(scan_lines(spark, paths, encoding), layout).select(layout.names)
 
 
 def scan_numbered_lines(spark: SparkSession, paths: Paths) -> DataFrame:
@@ -60,11 +66,8 @@ def scan_listed_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     uris = [files.file_uri(spark, path) for path in paths]
     listing = local_table(spark, enumerate(uris, start=1), "file_id bigint, _path string")
     once_each = [files.escape_glob(path) for path in dict(zip(uris, paths)).values()]
-    return (
-        _scan(spark, once_each)
-        .join(listing, "_path")
-        .select("file_id", F.struct("_start", "_tick").alias("line_index"), "line")
-    )
+    lines = attach(_scan(spark, once_each), listing, ["_path"])
+    return lines.select("file_id", F.struct("_start", "_tick").alias("line_index"), "line")
 
 
 def read_lines(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:

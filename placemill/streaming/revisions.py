@@ -4,8 +4,10 @@ No message is ever too late, so there is no watermark: one would drop late messa
 copies again.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -59,6 +61,20 @@ class RevisionLog:
         return older + newest
 
 
+def once_each(messages: DataFrame) -> DataFrame:
+    """Pass each ``update_id`` on once, however late its copies come.
+
+    A stream's ``dropDuplicates`` combines nothing before its shuffle, so a flood of one message
+    would all go to one task. Copies are therefore thinned out first, where they are read.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["update_id"].to_numpy(), return_index=True)[1])
+
+    return messages.mapInArrow(thin_out, messages.schema).dropDuplicates(["update_id"])
+
+
 def start_labelling(
     updates: DataFrame, centers: DataFrame, output: str, interval: str | None = None
 ) -> RunningStream:
@@ -66,7 +82,7 @@ def start_labelling(
     messages = (
         updates.where(~F.col("is_deleted"))
         .select("update_id", "row_id", "population")
-        .dropDuplicates(["update_id"])
+        .transform(once_each)
     )
     labelled = assign_nearest(messages, "population", centers, how="left")
     return append_table(
@@ -92,7 +108,7 @@ def start_daily_stats(
             (sent - changed > _MICROS_PER_DAY).alias("late"),
             F.when(~F.col("is_deleted"), F.col("population")).alias("population"),
         )
-        .dropDuplicates(["update_id"])
+        .transform(once_each)
         .groupBy("change_date")
         .agg(
             F.count("*").alias("n_updates"),

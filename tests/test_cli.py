@@ -43,6 +43,7 @@ COMMANDS = {
     "stream-daily {updates} {out}": "",
     "stream-latest {updates} {out}": "",
     "stream-revised-histogram {updates} {table} {out}": "",
+    "queries": "top_k\tThe ten most populous cities",
     "query top_k {folder}": "population",
     "query top_k {folder} --output {out}": "",
 }

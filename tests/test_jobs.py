@@ -11,6 +11,7 @@ import pytest
 
 from placemill.jobs import cleaning, clustering, files, histograms, ranking, regions, tables
 from placemill.operators.clustering.steps import TooFewValues
+from placemill.operators.records import Layout
 from placemill.sources import sinks, text
 from placemill.sources.tables import read_table
 from placemill.storage.versions import VersionedFolder
@@ -222,6 +223,13 @@ def test_an_export_reads_back_as_the_same_table(spark, city_file, output):
     assert rows(text.scan_delimited(spark, output)) == rows(cities)
 
 
+def test_files_of_another_layout_and_encoding(spark, tmp_path):
+    (tmp_path / "old").write_bytes("Name;Size\nBéta;12\nshort\n;2147483648".encode("latin-1"))
+    layout = Layout({"name": "string", "size": "int"}, ";", ("Name", "Size"), marker="size")
+    records = text.scan_delimited(spark, str(tmp_path), layout, encoding="ISO-8859-1")
+    assert rows(records) == [(None, None), ("Béta", 12)]
+
+
 def test_delimited_text_is_neither_quoted_nor_trimmed(table, output):
     records = table("a string, b string", [(' "x\\', None), ("#", "\0 ")]).coalesce(1)
     sinks.write_delimited(records, output, "|", header=True)

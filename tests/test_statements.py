@@ -1,6 +1,8 @@
 """Every query that has a statement in SQL returns exactly what that statement does."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -43,7 +45,7 @@ def outcomes(request, spark):
         return QUERIES[name](sessions[scenario], folder).toArrow()
 
     selected = [item.callspec for item in request.session.items if item.parent is request.node]
-    cases = [(case.params["scenario"], case.params["name"]) for case in selected]
+    cases = sorted({(case.params["scenario"], case.params["name"]) for case in selected})
     with ThreadPoolExecutor(6) as pool:
         return {case: pool.submit(run, *case, request.getfixturevalue(case[0])) for case in cases}
 
@@ -63,3 +65,11 @@ def test_query_equals_its_statement(request, outcomes, scenario, name):
 @pytest.mark.parametrize("name", [name for name in QUERIES if not statement_of(QUERIES[name])])
 def test_query_without_a_statement_makes_no_rows_up(outcomes, scenario, name):
     assert outcomes[scenario, name].result().num_rows == 0
+
+
+@pytest.mark.parametrize("scenario", ["awkward"])
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_has_its_documented_columns(outcomes, scenario, name):
+    catalogue = (Path(__file__).parents[1] / "docs" / "queries.md").read_text("utf-8")
+    (documented,) = re.findall(rf"^\| `{name}` \|.*\| (.*) \|$", catalogue, re.MULTILINE)
+    assert outcomes[scenario, name].result().column_names == documented.split(", ")

@@ -1,38 +1,42 @@
-"""Models that answer from the most specific group that the training data knows.
+"""Models that answer from nested groups, and fall back on broader ones where data is thin.
 
-A model is a table with a ``level``, key columns and an ``answer``. Level 0 is the broadest. A
-level's keys are expressions over the finest keys, with constants for the parts that it ignores.
+A level is a list of expressions that tell its groups apart; the first level is the broadest. A
+model is a table of ``_level``, ``_group`` and ``_answer``. A group goes by a 64-bit hash, which
+keeps the model compact and lets all levels share one broadcast.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placemill.operators.small_tables import attach, measure
+from placemill.functions.columns import ColumnOrName
+from placemill.operators.small_tables import Measured, attach
 
-Levels = Sequence[Mapping[str, Column]]
+Levels = Sequence[Sequence[ColumnOrName]]
 
 
 def at_every_level(totals: DataFrame, levels: Levels) -> DataFrame:
-    """Repeat totals of the finest groups once per ``level``, under that level's keys."""
-    keyed = [
-        F.struct(F.lit(level).alias("level"), *[key.alias(name) for name, key in keys.items()])
+    """Repeat totals of the finest groups once per ``_level``, with their ``_group`` there."""
+    groups = [
+        F.struct(F.lit(level).alias("_level"), _group(level, keys).alias("_group"))
         for level, keys in enumerate(levels)
     ]
-    others = [name for name in totals.columns if name not in levels[0]]
-    return totals.select(F.inline(F.array(*keyed)), *others)
+    return totals.select("*", F.inline(F.array(*groups)))
 
 
 def look_up_levels(
-    df: DataFrame, model: DataFrame, levels: Levels
+    df: DataFrame, model: Measured, levels: Levels
 ) -> tuple[DataFrame, list[Column]]:
     """Join the model to ``df``. Also returns each level's answer, null where it has none."""
-    whole, answers = measure(model), []
-    for level, keys in enumerate(levels):
-        answer, group = f"_answer_{level}", {f"_group{name}": key for name, key in keys.items()}
-        side = whole.table.where(F.col("level") == level).select(*keys, "answer")
-        side = whole.narrowed(side.toDF(*group, answer))
-        df = attach(df.withColumns(group), side, list(group), "left").drop(*group)
-        answers.append(F.col(answer))
-    return df, answers
+    answers = [f"_answer_{level}" for level in range(len(levels))]
+    for level, (keys, answer) in enumerate(zip(levels, answers)):
+        # The broad levels of a large model may still be small enough to broadcast on their own.
+        known = model if model.is_small else model.table.where(F.col("_level") == level)
+        joined = attach(df.withColumn("_group", _group(level, keys)), known, ["_group"], "left")
+        df = joined.drop("_level").withColumnRenamed("_answer", answer)
+    return df, [F.col(answer) for answer in answers]
+
+
+def _group(level: int, keys: Sequence[ColumnOrName]) -> Column:
+    return F.xxhash64(F.lit(level), *keys)

@@ -7,11 +7,11 @@ from placemill.functions.keys import key_part
 from placemill.functions.validity import is_located
 from placemill.operators.cleaning import filter_valid
 from placemill.operators.learning.backoff import at_every_level, look_up_levels
+from placemill.operators.small_tables import measure
 
-# From the world down to a region's one-degree cells: how many key parts tell the groups apart, and
-# how many rows' worth of trust a group puts in the estimate of the level above.
-_LEVELS = ((0, 0), (1, 10), (2, 8), (3, 30))
-_KEY = ("_country", "_region", "_cell")
+# Countries, their regions, and a region's one-degree cells, each with how many rows' worth of trust
+# such a group puts in the estimate of the one around it.
+_TRUST = {"_country": 10, "_region": 8, "_cell": 30}
 # Logarithms are summed in whole units of this fraction.
 _LOG_UNITS = 10_000
 
@@ -23,26 +23,27 @@ def estimate_population(training: DataFrame, places: DataFrame) -> DataFrame:
     the group around it, the more so the fewer rows it has, so sparse, unseen and invalid keys
     fall back smoothly.
     """
-    levels = [
-        {name: F.col(name) if i < parts else F.lit("") for i, name in enumerate(_KEY)}
-        for parts, _ in _LEVELS
-    ]
+    key = list(_TRUST)
+    levels = [key[: depth + 1] for depth in range(len(key))]
     units = F.rint(F.log10("population") * _LOG_UNITS).cast("bigint")
     finest = (
         _with_key(filter_valid(training, "population"))
-        .groupBy(*_KEY)
+        .groupBy(*key)
         .agg(F.count("*").alias("n"), F.sum(units).alias("units"))
     )
-    model = (
+    model = measure(
         at_every_level(finest, levels)
-        .groupBy("level", *_KEY)
-        .agg(F.struct(F.sum("n").alias("n"), F.sum("units").alias("units")).alias("answer"))
+        .groupBy("_level", "_group")
+        .agg(F.struct(F.sum("n").alias("n"), F.sum("units").alias("units")).alias("_answer"))
     )
+    countries = model.table.where(F.col("_level") == 0)
+    world_mean = countries.agg(F.sum("_answer.units") / F.sum("_answer.n")).first()[0]
+
     joined, answers = look_up_levels(_with_key(places), model, levels)
-    mean = F.lit(0.0)
-    for answer, (_, trust) in zip(answers, _LEVELS):
+    mean = F.lit(world_mean).cast("double")
+    for answer, trust in zip(answers, _TRUST.values()):
         total, count = (F.coalesce(answer[name], F.lit(0)) for name in ("units", "n"))
-        mean = F.try_divide(total + trust * mean, count + trust)
+        mean = (total + trust * mean) / (count + trust)
     return joined.select(*places.columns, F.pow(F.lit(10.0), mean / _LOG_UNITS).alias("estimate"))
 
 
@@ -52,6 +53,5 @@ def _with_key(places: DataFrame) -> DataFrame:
     def code(name: str) -> Column:
         return F.ltrim(F.trim(key_part(name)), F.lit("0"))
 
-    cell = F.concat_ws(",", F.floor("latitude"), F.floor("longitude"))
-    parts = (code("country"), code("region_code"), F.when(is_located(), cell).otherwise(""))
-    return places.withColumns(dict(zip(_KEY, parts)))
+    cell = F.when(is_located(), F.floor("latitude") * 1000 + F.floor("longitude"))
+    return places.withColumns(dict(zip(_TRUST, (code("country"), code("region_code"), cell))))

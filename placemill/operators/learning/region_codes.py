@@ -7,7 +7,7 @@ from placemill.functions.keys import key_part
 from placemill.functions.validity import is_located
 from placemill.operators.joins import REGION_KEY, normalize_keys
 from placemill.operators.learning.backoff import at_every_level, look_up_levels
-from placemill.operators.small_tables import attach
+from placemill.operators.small_tables import attach, measure
 
 _CELLS_PER_DEGREE = 4
 # How often the finest cell is doubled at each level. The first takes in the whole country.
@@ -31,21 +31,17 @@ def predict_region_codes(training: DataFrame, places: DataFrame) -> DataFrame:
     nearest-neighbour vote would, but with counts and equi-joins only.
     """
     levels = [
-        {
-            "_country": F.col("_country"),
-            "_row": F.shiftright("_row", doublings),
-            "_column": F.shiftright("_column", doublings),
-        }
+        ["_country", F.shiftright("_row", doublings), F.shiftright("_column", doublings)]
         for doublings in _DOUBLINGS
     ]
-    cell = list(levels[0])
-    votes = _with_cell(training).groupBy(*cell, key_part("region_code").alias("code")).count()
-    model = (
+    code = key_part("region_code").alias("code")
+    votes = _with_cell(training).groupBy("_country", "_row", "_column", code).count()
+    model = measure(
         at_every_level(votes, levels)
-        .groupBy("level", *cell, "code")
+        .groupBy("_group", "_level", "code")
         .agg((-F.sum("count")).alias("against"))
-        .groupBy("level", *cell)
-        .agg(F.min(F.struct("against", "code"))["code"].alias("answer"))
+        .groupBy("_group", "_level")
+        .agg(F.min(F.struct("against", "code"))["code"].alias("_answer"))
     )
     joined, answers = look_up_levels(_with_cell(places), model, levels)
     predicted = F.coalesce(*reversed(answers)).alias("predicted_code")

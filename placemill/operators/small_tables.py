@@ -6,7 +6,7 @@ are shuffled, and hot keys are salted.
 """
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import reduce
 from operator import add, and_
 
@@ -31,7 +31,7 @@ _FILTER_VALUES = 1000
 
 @dataclass(frozen=True)
 class Measured:
-    """A table that has been computed and checkpointed, and the most that it holds."""
+    """A table that has been computed and checkpointed, with its size."""
 
     table: DataFrame
     rows: int
@@ -46,10 +46,6 @@ class Measured:
         """The table, marked for broadcast if it is small and for a sort-merge join if not."""
         return self.table.hint("broadcast" if self.is_small else "merge")
 
-    def narrowed(self, selection: DataFrame) -> "Measured":
-        """Some of this table's rows and columns, measured anew only if the whole is too large."""
-        return replace(self, table=selection) if self.is_small else measure(selection)
-
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes of a derived table that are sent to every executor."""

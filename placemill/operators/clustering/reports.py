@@ -9,6 +9,8 @@ from placemill.functions.aggregates import summary_columns
 from placemill.functions.validity import is_named
 from placemill.operators.clustering.assignment import assign_nearest, join_nearest, usable_centers
 from placemill.operators.clustering.steps import weighted_values
+from placemill.operators.numbering import cumulative_sums
+from placemill.operators.small_tables import attach
 
 
 def cluster_profiles(df: DataFrame, value: str, name: str, centers: DataFrame) -> DataFrame:
@@ -36,6 +38,32 @@ def cluster_mix(df: DataFrame, value: str, by: Sequence[str], centers: DataFrame
     )
 
 
+def silhouettes(df: DataFrame, value: str, centers: DataFrame) -> DataFrame:
+    """Per ``cluster`` of an integer column: its ``n`` members and their exact mean ``silhouette``.
+
+    A value's silhouette sets its mean distance to the rest of its cluster against that to the
+    nearest other cluster. It is 0 for a lone member, and null if there is no other cluster. No
+    pairs are formed: on a line, the first distance follows from running sums, and the second is
+    the distance to a neighbouring cluster's mean.
+    """
+    members = assign_nearest(df.select(value), value, centers)
+    v, n, size = F.col(value).cast("double"), F.col("n"), F.col("total_n")
+    ascending = Window.orderBy("cluster")
+    neighbours = members.groupBy("cluster").agg(
+        F.lag(F.avg(v)).over(ascending).alias("below"),
+        F.lead(F.avg(v)).over(ascending).alias("above"),
+    )
+    sums = cumulative_sums(members, value, {"n": F.lit(1), "v": v}, by=["cluster"])
+    to_own = v * (2 * F.col("running_n") - size) + F.col("total_v") - 2 * F.col("running_v")
+    inner, outer = F.try_divide(to_own, size - 1), F.least(v - F.col("below"), F.col("above") - v)
+    score = (outer - F.coalesce(inner, outer)) / F.greatest(inner, outer)
+    return (
+        attach(sums, neighbours, ["cluster"])
+        .groupBy("cluster")
+        .agg(F.sum(n).alias("n"), (F.sum(n * score) / F.sum(n)).alias("silhouette"))
+    )
+
+
 def compare_models(df: DataFrame, value: str, centers: DataFrame, model: str) -> DataFrame:
     """Score every model on all values, from one scan.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from placemill.functions import buckets
 from placemill.functions.aggregates import exact_sum, whole_quotient
 from placemill.functions.buckets import DEFAULT_STEPS
-from placemill.operators.cleaning import filter_valid
+from placemill.operators.cleaning import filter_valid, tagged_union
 
 
 def with_log_bucket(
@@ -132,6 +132,27 @@ def size_distribution(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame
     )
 
 
+def histogram_drift(
+    old: DataFrame, new: DataFrame, value: str, by: Sequence[str], base: float | None = None
+) -> DataFrame:
+    """Per group, its ``n_old`` and ``n_new`` values of at least 1 and the ``drift`` between them.
+
+    That is the share of the new values that would have to change their :func:`log_histogram`
+    bucket to give the old shape: from 0 to 1, and null if a side is empty.
+    """
+    sides = tagged_union({"old": old.select(*by, value), "new": new.select(*by, value)}, "_side")
+    counts = {f"n_{side}": F.count_if(F.col("_side") == side) for side in ("old", "new")}
+    old_share, new_share = (F.try_divide(n, F.sum(n).over(Window.partitionBy(*by))) for n in counts)
+    return (
+        filter_valid(sides, value)
+        .groupBy(*by, buckets.log_bucket(value, base))
+        .agg(*[count.alias(name) for name, count in counts.items()])
+        .withColumn("drift", F.abs(new_share - old_share) / 2)
+        .groupBy(*by)
+        .agg(*[F.sum(name).alias(name) for name in (*counts, "drift")])
+    )
+
+
 def _summary(value: str) -> list[Column]:
     return [
         F.count("*").alias("n"),

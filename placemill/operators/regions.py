@@ -1,7 +1,7 @@
 """Reports that set cities against the list of regions.
 
-Keys are compared without regard to case. Cities are always reduced to one row per key before they
-meet the list, so a hot region never reaches a join, and repeated list rows change nothing.
+Keys are compared without regard to case, and repeated list rows change nothing. For totals, cities
+are reduced to one row per key before they meet the list, so a hot region never reaches a join.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +11,7 @@ from placemill.functions.aggregates import quality_columns, sum_or_zero, summary
 from placemill.functions.validity import is_located, is_named, is_valid
 from placemill.operators.cleaning import filter_valid
 from placemill.operators.joins import REGION_KEY, normalize_keys
+from placemill.operators.small_tables import attach
 from placemill.operators.topk import first_rows
 
 
@@ -90,6 +91,35 @@ def region_key_audit(cities: DataFrame, regions: DataFrame) -> DataFrame:
     return used.join(listed, REGION_KEY, "full").fillna(0).withColumn("status", status)
 
 
+def key_repairs(cities: DataFrame, regions: DataFrame) -> DataFrame:
+    """The cities of unlisted keys that are listed but for padding or leading zeros.
+
+    Adds ``listed_country``, ``listed_code`` and ``region_name``. Only complete, unpadded keys are
+    proposed, and none where two of them would fit.
+    """
+    loose = {
+        "_country": F.trim("country"),
+        "_code": F.regexp_replace(F.trim("region_code"), "^0+(.)", "$1"),
+    }
+    listed = region_names(regions)
+    tidy_country, tidy_code = (is_named(key) & (F.col(key) == F.trim(key)) for key in REGION_KEY)
+    proposals = (
+        listed.where(tidy_country & tidy_code)
+        .withColumns(loose)
+        .groupBy(*loose)
+        .agg(
+            F.count("*").alias("_fits"),
+            F.min("country").alias("listed_country"),
+            F.min("region_code").alias("listed_code"),
+            F.min("region_name").alias("region_name"),
+        )
+        .where(F.col("_fits") == 1)
+    )
+    keyed = normalize_keys(cities, REGION_KEY)
+    unlisted = attach(keyed, listed.select(REGION_KEY), REGION_KEY, "anti")
+    return attach(unlisted.withColumns(loose), proposals, list(loose)).drop(*loose, "_fits")
+
+
 def country_quality(cities: DataFrame, regions: DataFrame) -> DataFrame:
     """Per country, how many rows have a name, a population, a location and a listed region."""
     per_key = per_region(

@@ -8,7 +8,10 @@ then the greatest ``update_id``. Neither the order of messages nor copies of the
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placemill.operators.small_tables import broadcast_if_small
+from placemill.functions.aggregates import sum_or_zero
+from placemill.functions.buckets import digit_decade
+from placemill.functions.validity import is_valid
+from placemill.operators.small_tables import broadcast_if_small, keep_listed, measure
 
 REVISION_COLUMNS = ["row_id", "update_id", "changed_at", "is_deleted"]
 
@@ -36,3 +39,21 @@ def apply_revisions(table: DataFrame, updates: DataFrame) -> DataFrame:
     untouched = table.join(touched, "row_id", "anti")
     revised = latest_revisions(updates.select(*dict.fromkeys(REVISION_COLUMNS + table.columns)))
     return untouched.unionByName(revised.where(~F.col("is_deleted")).select(table.columns))
+
+
+def decade_transitions(table: DataFrame, updates: DataFrame, value: str) -> DataFrame:
+    """How many records a feed moves from each power of ten to each other, and the ``net_change``.
+
+    ``old_decade`` or ``new_decade`` is null where the record is absent or has no value of at
+    least 1. Records that the feed doesn't touch are left out.
+    """
+    known = F.when(is_valid(value, "positive"), F.col(value))
+    touched = measure(updates.select("row_id").distinct())
+    before = keep_listed(table, touched).select("row_id", known.alias("old"))
+    after = latest_revisions(updates.select(*REVISION_COLUMNS, value))
+    return (
+        after.select("row_id", F.when(~F.col("is_deleted"), known).alias("new"))
+        .join(before, "row_id", "left")
+        .groupBy(digit_decade("old").alias("old_decade"), digit_decade("new").alias("new_decade"))
+        .agg(F.count("*").alias("n"), (sum_or_zero("new") - sum_or_zero("old")).alias("net_change"))
+    )

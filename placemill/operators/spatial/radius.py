@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placemill.functions.geometry import is_within_radius, squared_distance
+from placemill.operators.numbering import cumulative_sums
 from placemill.operators.small_tables import broadcast_if_small
 from placemill.operators.topk import leading_rows
 
@@ -43,6 +44,16 @@ def radius_share(
     )
 
 
+def running_radius_share(
+    df: DataFrame, x: str, y: str, batch: str, radius: float = 1.0
+) -> DataFrame:
+    """``n``, ``n_in`` and ``share`` of :func:`radius_share` up to each integer ``batch``."""
+    inside = F.when(is_within_radius(x, y, radius, inclusive=False), 1).otherwise(0)
+    sums = cumulative_sums(df, batch, {"n": F.lit(1), "n_in": inside})
+    counts = sums.select(batch, "running_n", "running_n_in").toDF(batch, "n", "n_in")
+    return counts.withColumn("share", F.col("n_in") / F.col("n"))
+
+
 def totals_around_hubs(
     df: DataFrame, row_id: str, value: str, x: str, y: str, hubs: int, radius: float = 1.0
 ) -> DataFrame:

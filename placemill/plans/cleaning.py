@@ -7,6 +7,7 @@ from placemill.jobs.tables import upsert_cities
 from placemill.operators import cleaning, quality, records
 from placemill.operators.joins import REGION_KEY, normalize_keys
 from placemill.operators.regions import repeated_names
+from placemill.operators.revisions import decade_transitions
 from placemill.sources.tables import read_table, table_path
 from placemill.storage.workspace import scratch_path
 
@@ -134,3 +135,13 @@ def upsert_city_updates(spark: SparkSession, folder: str) -> DataFrame:
     """
     cities, updates = read_table(spark, folder, "cities"), read_table(spark, folder, "city_updates")
     return upsert_cities(cities, updates, scratch_path(spark, "revised-cities"))
+
+
+def size_class_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """How the revision feed would move cities between the powers of ten of population.
+
+    This is a preview of :func:`upsert_city_updates`. Most revisions should stay in their class;
+    many jumps of the same size point to a faulty feed.
+    """
+    cities, updates = read_table(spark, folder, "cities"), read_table(spark, folder, "city_updates")
+    return decade_transitions(cities, updates, "population")

@@ -3,6 +3,7 @@
 from placemill.plans.common_sql import (
     CITY_RECORDS,
     COUNTERS,
+    DIGIT_DECADE,
     KEYED_CITIES,
     REVISED_CITIES,
     TYPED_RECORDS,
@@ -80,3 +81,13 @@ REPEATED_CITY_NAMES = f"""
     FROM {KEYED_CITIES} WHERE city <> '' GROUP BY city HAVING count(*) >= 2"""
 
 UPSERT_CITY_UPDATES = f"SELECT * FROM {REVISED_CITIES}"
+
+SIZE_CLASS_TRANSITIONS = f"""
+    SELECT o.decade AS old_decade, r.decade AS new_decade, count(*) AS n,
+           sum(coalesce(r.population, 0) - coalesce(o.population, 0))::BIGINT AS net_change
+    FROM (SELECT DISTINCT row_id FROM city_updates)
+    LEFT JOIN (SELECT *, {DIGIT_DECADE} AS decade FROM cities WHERE population >= 1) o
+        USING (row_id)
+    LEFT JOIN (SELECT *, {DIGIT_DECADE} AS decade FROM {REVISED_CITIES} WHERE population >= 1) r
+        USING (row_id)
+    GROUP BY ALL"""

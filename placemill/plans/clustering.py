@@ -178,6 +178,16 @@ def cluster_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return reports.cluster_profiles(cities, "population", "city", centers)
 
 
+def cluster_silhouettes(spark: SparkSession, folder: str) -> DataFrame:
+    """How clearly each cluster of the coarse model stands apart from its neighbours.
+
+    The ``silhouette`` runs from -1 to 1, and is low where a border cuts through a crowd of similar
+    cities. Unlike the squared error, it doesn't improve just by adding centres.
+    """
+    cities, centers = read_table(spark, folder, "cities"), read_model(spark, folder, "coarse")
+    return reports.silhouettes(cities, "population", centers)
+
+
 def region_cluster_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How each listed region's cities divide among the clusters of the coarse model.
 

@@ -161,6 +161,21 @@ CLUSTER_PROFILES = f"""
            arg_max(city, (population, city)) FILTER (city <> '') AS top_city
     FROM {assigned("cities", "coarse")} GROUP BY ALL"""
 
+CLUSTER_SILHOUETTES = f"""
+    WITH vals AS MATERIALIZED (
+        SELECT cluster, population::DOUBLE AS v, count(*) AS w
+        FROM {assigned("cities", "coarse")} GROUP BY ALL),
+    distances AS (
+        SELECT a.*, a.cluster = b.cluster AS own,
+               sum(b.w * abs(a.v - b.v)) / nullif(sum(b.w) - own::INT, 0) AS mean
+        FROM vals a, vals b GROUP BY a.cluster, a.v, a.w, b.cluster),
+    sides AS (
+        SELECT cluster, v, w, min(mean) FILTER (own) AS a, min(mean) FILTER (NOT own) AS b
+        FROM distances GROUP BY ALL)
+    SELECT cluster, sum(w)::BIGINT AS n,
+           sum(w * coalesce((b - a) / greatest(a, b), 0 * b)) / sum(w) AS silhouette
+    FROM sides GROUP BY cluster"""
+
 REGION_CLUSTER_MIX = f"""
     SELECT *, n / sum(n) OVER (PARTITION BY country, region_code) AS share
     FROM (SELECT country, region_code, region_name, cluster, count(*) AS n

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from placemill.jobs import histograms as jobs
 from placemill.operators import histograms
 from placemill.operators.joins import normalize_keys
+from placemill.operators.records import parse_records
 from placemill.sources.tables import read_table, table_path
 from placemill.storage.workspace import scratch_path
 
@@ -86,3 +87,15 @@ def country_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """
     cities = normalize_keys(read_table(spark, folder, "cities"), ["country"])
     return histograms.size_distribution(cities, "population", ["country"])
+
+
+def delivery_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each country's sizes in the raw delivery stray from those in the city table.
+
+    This is a check before loading. A high ``drift`` on many rows points to populations in other
+    units, or to a delivery that lacks its small places.
+    """
+    stored = read_table(spark, folder, "cities")
+    delivered = parse_records(read_table(spark, folder, "city_lines"))
+    old, new = (normalize_keys(cities, ["country"]) for cities in (stored, delivered))
+    return histograms.histogram_drift(old, new, "population", ["country"])

@@ -6,6 +6,7 @@ from placemill.plans.common_sql import (
     TYPED_RECORDS,
     bucket,
     bucket_stats,
+    keyed,
 )
 
 
@@ -29,6 +30,13 @@ def _classes(base: float, steps: int) -> str:
         {_bin(1)} AS decade"""
 
 
+def _shares(table: str) -> str:
+    return f"""(
+        SELECT *, n / sum(n) OVER (PARTITION BY country) AS share
+        FROM (SELECT country, {bucket(10)} AS bucket, count(*) AS n
+              FROM {table} WHERE population >= 1 GROUP BY ALL))"""
+
+
 LOG_HISTOGRAM_STATS_JOB = bucket_stats(TYPED_RECORDS, 10)
 
 LOG_HISTOGRAM_JOB = f"SELECT bucket, n FROM ({LOG_HISTOGRAM_STATS_JOB})"
@@ -56,3 +64,11 @@ COUNTRY_SIZE_DISTRIBUTION = f"""
     FROM (SELECT country, {DIGIT_DECADE} AS decade, count(*) AS n,
                  sum(population)::BIGINT AS total_pop
           FROM {KEYED_CITIES} WHERE population >= 1 GROUP BY ALL)"""
+
+DELIVERY_DRIFT = f"""
+    SELECT country, coalesce(sum(o.n), 0)::BIGINT AS n_old, coalesce(sum(d.n), 0)::BIGINT AS n_new,
+           CASE WHEN n_old > 0 AND n_new > 0
+                THEN 1 - sum(least(coalesce(o.share, 0), coalesce(d.share, 0))) END AS drift
+    FROM {_shares(KEYED_CITIES)} o
+    FULL JOIN {_shares(keyed(TYPED_RECORDS))} d USING (country, bucket)
+    GROUP BY country"""

@@ -107,6 +107,16 @@ def region_key_audit(spark: SparkSession, folder: str) -> DataFrame:
     return regions.region_key_audit(*_tables(spark, folder))
 
 
+def repair_region_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The listed key for each city that misses its region only by padding or leading zeros.
+
+    Spreadsheets turn ``04`` into ``4``, and such cities drop out of every join. These repairs are
+    certain enough to apply without a look, unlike codes predicted from coordinates.
+    """
+    cities, listed = _tables(spark, folder)
+    return regions.key_repairs(cities.select("row_id", *REGION_KEY), listed)
+
+
 def country_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """How complete each country's names, populations, coordinates and region codes are.
 

@@ -104,6 +104,16 @@ REGION_KEY_AUDIT = f"""
           UNION ALL BY NAME SELECT *, true AS listed FROM {keyed("regions")})
     GROUP BY country, region_code"""
 
+REPAIR_REGION_KEYS = f"""
+    SELECT row_id, c.country, c.region_code, r.country AS listed_country,
+           r.region_code AS listed_code, region_name
+    FROM (SELECT * FROM {KEYED_CITIES} ANTI JOIN {REGION_NAMES} USING (country, region_code)) c
+    JOIN {REGION_NAMES} r
+      ON trim(c.country, ' ') = r.country AND r.region_code = trim(r.region_code, ' ')
+     AND ltrim(trim(c.region_code, ' '), '0') = ltrim(r.region_code, '0')
+    WHERE '' NOT IN (r.country, r.region_code, trim(c.region_code, ' '))
+    QUALIFY count(*) OVER (PARTITION BY row_id) = 1"""
+
 COUNTRY_QUALITY_REPORT = f"""
     SELECT c.country, count(*) AS n_rows, {COUNTERS}, count(*) FILTER ({LOCATED}) AS n_located,
            count(r.country) AS n_matched

@@ -29,6 +29,16 @@ def radius_share_job(spark: SparkSession, folder: str) -> DataFrame:
     return radius.radius_share(read_table(spark, folder, "points"), "x", "y")
 
 
+def running_radius_share(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of points inside the unit circle after each split, and the pi that it implies.
+
+    It shows how many splits the estimate needs to settle, and from which split on a source of
+    points went wrong.
+    """
+    shares = radius.running_radius_share(read_table(spark, folder, "points"), "x", "y", "split_id")
+    return shares.withColumn("pi_estimate", 4 * F.col("share"))
+
+
 def within_radius(spark: SparkSession, folder: str) -> DataFrame:
     """The cities at most 65 degrees from where the equator meets the prime meridian."""
     cities = read_table(spark, folder, "cities").select("row_id", "latitude", "longitude")

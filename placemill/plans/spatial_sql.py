@@ -20,6 +20,12 @@ RADIUS_SHARE_JOB = f"""
     UNION ALL
     SELECT true AS inclusive, {_share("x * x + y * y <= 1")} FROM points"""
 
+RUNNING_RADIUS_SHARE = """
+    SELECT *, n_in / n AS share, 4 * n_in / n AS pi_estimate
+    FROM (SELECT DISTINCT split_id, count(*) OVER so_far AS n,
+                 count(*) FILTER (x * x + y * y < 1) OVER so_far AS n_in
+          FROM points WINDOW so_far AS (ORDER BY split_id))"""
+
 WITHIN_RADIUS = f"SELECT row_id, latitude, longitude FROM cities WHERE {_NEAR_ORIGIN}"
 
 RADIUS_SHARE = f"SELECT {_share(_NEAR_ORIGIN)} FROM cities"

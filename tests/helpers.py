@@ -37,4 +37,9 @@ def write_text(path: Path, text: str) -> str:
 def executed_plan(df: DataFrame) -> str:
     """Run a DataFrame, and return the physical plan that adaptive execution ended up with."""
     df.collect()
+    return plan_of(df)
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as it stands."""
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]

@@ -10,6 +10,7 @@ from placemill.operators.clustering.steps import TooFewValues
 from placemill.plans import catalog
 from tests.comparison import assert_same_table, run_sql, statement_of
 from tests.gazetteers import AS_IF_LARGE
+from tests.helpers import plan_of
 
 QUERIES = catalog()
 
@@ -20,6 +21,8 @@ SCENARIOS = {
     "empty": {},
 }
 
+UNSCALABLE_NODES = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
+
 NEED_FIVE_VALUES = {
     "cluster_column_sum_job",
     "cluster_coordinates",
@@ -42,7 +45,9 @@ def outcomes(request, spark):
             sessions[scenario].conf.set(key, value)
 
     def run(scenario, name, folder):
-        return QUERIES[name](sessions[scenario], folder).toArrow()
+        result = QUERIES[name](sessions[scenario], folder)
+        assert not re.findall(UNSCALABLE_NODES, plan_of(result))
+        return result.toArrow()
 
     selected = [item.callspec for item in request.session.items if item.parent is request.node]
     cases = sorted({(case.params["scenario"], case.params["name"]) for case in selected})

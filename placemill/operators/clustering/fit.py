@@ -4,7 +4,7 @@
 centres are taken.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +22,9 @@ from placemill.operators.small_tables import local_table
 MAX_ITERATIONS = 100
 # A fit on a sum of columns stops once no centre moves by more than this.
 SUM_TOLERANCE = 0.1
+# A histogram gains about a hundred cells for every move of a centre that it settles. To keep it
+# small, a fit with many centres starts a fresh one after this many moves.
+MOVES_PER_HISTOGRAM = 10_000
 
 
 def fit_model(
@@ -36,16 +39,13 @@ def fit_model(
     """Fit ``k`` centres from the first distinct values, saving each iteration to ``journal``."""
     require_clusters(k)
 
-    def solve(cells: Cells) -> Fit:
+    def first_values(cells: Cells) -> list[float]:
         seeds = cells.seeds(k)
         if len(seeds) < k and not cells.doubtful.any():
             raise TooFewValues(k, len(seeds))
-        fit = cells.fit(seeds, tol, max_iter)
-        if journal is not None:
-            journal.record(fit.steps[: fit.exact_steps])
-        return fit
+        return seeds
 
-    return solve_exactly(observations(df, value, order_by), solve)
+    return _iterate(observations(df, value, order_by), first_values, k, tol, max_iter, journal)
 
 
 def model_table(spark: SparkSession, fit: Fit) -> DataFrame:
@@ -105,13 +105,8 @@ def resume_fit(
     if len(done) >= max_iter or (done and done[-1].converged):
         return done
     start = done[-1].centers if done else center_list(centers)
-
-    def solve(cells: Cells) -> list[Step]:
-        fit = cells.fit(start, tol, max_iter - len(done))
-        journal.record(done + fit.steps[: fit.exact_steps])
-        return done + fit.steps
-
-    return solve_exactly(observations(df, value), solve)
+    values = observations(df, value)
+    return _iterate(values, lambda _: start, len(start), tol, max_iter, journal, done).steps
 
 
 def history_table(spark: SparkSession, steps: Sequence[Step]) -> DataFrame:
@@ -176,3 +171,29 @@ def label_hierarchy(
     rows, number = df.where(is_finite(value)), F.col(value).cast("double")
     searched = count_below(rows, number, double_array(cuts), len(cuts), "_leaf")
     return searched.withColumns(labels).drop("_leaf")
+
+
+def _iterate(
+    values: DataFrame,
+    start: Callable[[Cells], list[float]],
+    k: int,
+    tol: float,
+    max_iter: int,
+    journal: FitJournal | None,
+    done: Sequence[Step] = (),
+) -> Fit:
+    """Carry a fit on after the steps ``done``, saving each new one as soon as it is certain."""
+    steps, per_histogram = list(done), max(MOVES_PER_HISTOGRAM // max(k, 1), 1)
+
+    def solve(cells: Cells) -> Fit:
+        centers = steps[-1].centers if steps else start(cells)
+        attempt = cells.fit(centers, tol, min(per_histogram, max_iter - len(steps)))
+        if journal is not None:
+            journal.record(steps + attempt.steps[: attempt.exact_steps])
+        return attempt
+
+    while True:
+        fit = solve_exactly(values, solve)
+        steps += fit.steps
+        if fit.converged or not fit.steps or len(steps) >= max_iter:
+            return Fit(fit.centers, fit.sizes, steps, len(steps))

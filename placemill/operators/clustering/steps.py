@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 from placemill.functions.columns import double_array
 from placemill.functions.validity import is_finite
 from placemill.operators.cleaning import distinct_rows
-from placemill.operators.clustering.assignment import center_list, label_clusters
+from placemill.operators.clustering.assignment import (
+    MAX_INLINE_CENTERS,
+    center_list,
+    label_clusters,
+)
 from placemill.operators.small_tables import local_table
 from placemill.operators.topk import leading_rows
 
@@ -25,8 +29,8 @@ class TooFewValues(ValueError):
 
 def require_clusters(k: int) -> None:
     """Reject a number of clusters that no fit can have."""
-    if k < 1:
-        raise ValueError(f"k must be at least 1, not {k}")
+    if not 1 <= k <= MAX_INLINE_CENTERS:
+        raise ValueError(f"k must be from 1 to {MAX_INLINE_CENTERS}, not {k}")
 
 
 def weighted_values(df: DataFrame, value: str) -> DataFrame:

@@ -87,6 +87,15 @@ def test_every_iteration_equals_brute_force(numbered, distribution):
     assert model.sizes == brute_force.sizes(values, expected[-1])
 
 
+def test_starting_fresh_histograms_on_the_way_changes_nothing(numbered, monkeypatch):
+    monkeypatch.setattr(fit, "MOVES_PER_HISTOGRAM", 120)
+    values = draw("heavy tail")
+    model = fit.fit_model(numbered(values), "v", 40, "id", max_iter=8)
+    expected = brute_force.fit(values, brute_force.seeds(values, 40), max_iter=8)
+    assert [step.centers for step in model.steps] == expected
+    assert (len(model.steps), model.sizes) == (8, brute_force.sizes(values, expected[-1]))
+
+
 def test_a_fit_looks_at_far_fewer_cells_than_there_are_values(spark):
     values = cells.observations(spark.range(3_000_000).selectExpr("id", "id / 4 AS v"), "v", "id")
     seen = []

@@ -11,6 +11,7 @@ from placemill.operators import joins, numbering, ordering, small_tables, topk
 from placemill.operators.revisions import apply_revisions
 from placemill.plans import catalog
 from placemill.sources.tables import read_table
+from tests.comparison import assert_same_table, run_sql, statement_of
 from tests.helpers import executed_plan, rows
 
 KEY = ["country", "code"]
@@ -105,3 +106,28 @@ def test_tasks_that_fail_halfway_and_run_again_change_no_result(spark, tmp_path,
     assert rows(topk.first_distinct(ids, [F.desc("id")], 2)) == [(1, 900), (2, 899)]
     shards = tables.write_shards(ids, str(tmp_path / "shards"), 4)
     assert rows(shards.rows.select("id")) == list(zip(range(1, 901)))
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["cluster_coordinates", "merge_files_in_order", "nearest_major_city", "population_ranks"],
+)
+def test_losing_all_shuffles_and_caches_between_steps(spark, awkward, monkeypatch, name):
+    executor = spark._jvm.org.apache.spark.SparkEnv.get()
+
+    def after_a_loss(action):
+        def run(*args, **kwargs):
+            executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+            for cached in spark.sparkContext._jsc.getPersistentRDDs():
+                executor.blockManager().removeRdd(cached)
+            return action(*args, **kwargs)
+
+        return run
+
+    frame = type(spark.range(0))
+    for action in ("checkpoint", "collect", "toArrow"):
+        monkeypatch.setattr(frame, action, after_a_loss(getattr(frame, action)))
+    query = catalog()[name]
+    result, expected = query(spark, awkward), run_sql(statement_of(query), awkward)
+    for _ in range(2):
+        assert_same_table(result.toArrow(), expected)

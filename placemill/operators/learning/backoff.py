@@ -5,7 +5,7 @@ model is a table of ``_level``, ``_group`` and ``_answer``. A group goes by a 64
 keeps the model compact and lets all levels share one broadcast.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,17 +25,28 @@ def at_every_level(totals: DataFrame, levels: Levels) -> DataFrame:
     return totals.select("*", F.inline(F.array(*groups)))
 
 
-def look_up_levels(
-    df: DataFrame, model: Measured, levels: Levels
-) -> tuple[DataFrame, list[Column]]:
-    """Join the model to ``df``. Also returns each level's answer, null where it has none."""
-    answers = [f"_answer_{level}" for level in range(len(levels))]
-    for level, (keys, answer) in enumerate(zip(levels, answers)):
-        # The broad levels of a large model may still be small enough to broadcast on their own.
-        known = model if model.is_small else model.table.where(F.col("_level") == level)
-        joined = attach(df.withColumn("_group", _group(level, keys)), known, ["_group"], "left")
-        df = joined.drop("_level").withColumnRenamed("_answer", answer)
-    return df, [F.col(answer) for answer in answers]
+def with_answer(
+    df: DataFrame,
+    keys: Sequence[str],
+    model: Measured,
+    levels: Levels,
+    combine: Callable[[list[Column]], Column],
+) -> DataFrame:
+    """Add what ``combine`` makes of each level's answer, which is null where a level has none.
+
+    The levels must depend on ``keys`` alone. A model that is too large to broadcast answers each
+    distinct key first, so that the rows are joined once and not for every level.
+    """
+    asked = df if model.is_small else df.select(*keys).distinct()
+    joined, answers = asked, [f"_answer_{level}" for level in range(len(levels))]
+    for level, (parts, answer) in enumerate(zip(levels, answers)):
+        joined = (
+            joined.withColumn("_group", _group(level, parts))
+            .join(model.for_join(), "_group", "left")
+            .select(*joined.columns, F.col("_answer").alias(answer))
+        )
+    answered = joined.select(*asked.columns, combine([F.col(answer) for answer in answers]))
+    return answered if model.is_small else attach(df, answered, keys)
 
 
 def _group(level: int, keys: Sequence[ColumnOrName]) -> Column:

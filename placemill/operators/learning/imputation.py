@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from placemill.functions.keys import key_part
 from placemill.functions.validity import is_located
 from placemill.operators.cleaning import filter_valid
-from placemill.operators.learning.backoff import at_every_level, look_up_levels
+from placemill.operators.learning.backoff import at_every_level, with_answer
 from placemill.operators.small_tables import measure
 
 # Countries, their regions, and a region's one-degree cells, each with how many rows' worth of trust
@@ -39,12 +39,14 @@ def estimate_population(training: DataFrame, places: DataFrame) -> DataFrame:
     countries = model.table.where(F.col("_level") == 0)
     world_mean = countries.agg(F.sum("_answer.units") / F.sum("_answer.n")).first()[0]
 
-    joined, answers = look_up_levels(_with_key(places), model, levels)
-    mean = F.lit(world_mean).cast("double")
-    for answer, trust in zip(answers, _TRUST.values()):
-        total, count = (F.coalesce(answer[name], F.lit(0)) for name in ("units", "n"))
-        mean = (total + trust * mean) / (count + trust)
-    return joined.select(*places.columns, F.pow(F.lit(10.0), mean / _LOG_UNITS).alias("estimate"))
+    def estimate(answers: list[Column]) -> Column:
+        mean = F.lit(world_mean).cast("double")
+        for answer, trust in zip(answers, _TRUST.values()):
+            total, count = (F.coalesce(answer[name], F.lit(0)) for name in ("units", "n"))
+            mean = (total + trust * mean) / (count + trust)
+        return F.pow(F.lit(10.0), mean / _LOG_UNITS).alias("estimate")
+
+    return with_answer(_with_key(places), key, model, levels, estimate).drop(*key)
 
 
 def _with_key(places: DataFrame) -> DataFrame:

@@ -1,12 +1,12 @@
 """Proposing region codes from coordinates."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placemill.functions.keys import key_part
 from placemill.functions.validity import is_located
 from placemill.operators.joins import REGION_KEY, normalize_keys
-from placemill.operators.learning.backoff import at_every_level, look_up_levels
+from placemill.operators.learning.backoff import at_every_level, with_answer
 from placemill.operators.small_tables import attach, measure
 
 _CELLS_PER_DEGREE = 4
@@ -34,8 +34,8 @@ def predict_region_codes(training: DataFrame, places: DataFrame) -> DataFrame:
         ["_country", F.shiftright("_row", doublings), F.shiftright("_column", doublings)]
         for doublings in _DOUBLINGS
     ]
-    code = key_part("region_code").alias("code")
-    votes = _with_cell(training).groupBy("_country", "_row", "_column", code).count()
+    cell = ["_country", "_row", "_column"]
+    votes = _with_cell(training).groupBy(*cell, key_part("region_code").alias("code")).count()
     model = measure(
         at_every_level(votes, levels)
         .groupBy("_group", "_level", "code")
@@ -43,9 +43,12 @@ def predict_region_codes(training: DataFrame, places: DataFrame) -> DataFrame:
         .groupBy("_group", "_level")
         .agg(F.min(F.struct("against", "code"))["code"].alias("_answer"))
     )
-    joined, answers = look_up_levels(_with_cell(places), model, levels)
-    predicted = F.coalesce(*reversed(answers)).alias("predicted_code")
-    return joined.where(answers[0].isNotNull()).select(*places.columns, predicted)
+
+    def most_local(answers: list[Column]) -> Column:
+        return F.coalesce(*reversed(answers)).alias("predicted_code")
+
+    predicted = with_answer(_with_cell(places), cell, model, levels, most_local)
+    return predicted.where(F.col("predicted_code").isNotNull()).drop(*cell)
 
 
 def _with_cell(places: DataFrame) -> DataFrame:

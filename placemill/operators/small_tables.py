@@ -25,6 +25,8 @@ DEFAULT_BROADCAST_LIMIT = 64 << 20
 _ROW_OVERHEAD = 32
 # Hot keys are found by counting rows in this many hash buckets.
 _KEY_BUCKETS = 65_536
+# Salts land on tasks at random, so they even out only if a task has room for several.
+_SALTS_PER_TASK = 4
 # The most values that are written into a filter.
 _FILTER_VALUES = 1000
 
@@ -107,7 +109,7 @@ def _join_on(df: DataFrame, side: DataFrame, keys: Sequence[str], how: str) -> D
 def _salt_hot_keys(
     df: DataFrame, side: DataFrame, keys: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
-    """Spread each key of ``df`` over a ``_salt`` per task's worth of rows, and repeat ``side``.
+    """Spread each key of ``df`` over as many ``_salt`` values as it needs, and repeat ``side``.
 
     Adaptive execution alone won't do: it goes by compressed bytes, which a flood of copies hardly
     has. The salt comes from the task that reads a row, so a retried task repeats it.
@@ -118,7 +120,7 @@ def _salt_hot_keys(
     hot = checkpoint(
         df.groupBy(bucket.alias("_bucket"))
         .count()
-        .select("_bucket", F.ceil(share * tasks).alias("_salts"))
+        .select("_bucket", F.floor(share * (tasks * _SALTS_PER_TASK)).alias("_salts"))
         .where(F.col("_salts") > 1)
     )
     salts = F.coalesce("_salts", F.lit(1))

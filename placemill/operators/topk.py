@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from placemill.functions.buckets import magnitude_cell
 from placemill.functions.columns import ColumnOrName
 from placemill.operators.cleaning import filter_valid
 from placemill.operators.ordering import in_bounded_tasks
-from placemill.operators.small_tables import measure
+from placemill.operators.small_tables import attach, measure
 
 # The first k distinct rows are looked for among this many times k rows before the whole table.
 _SURPLUS = 4
@@ -32,32 +33,6 @@ def first_rows(
     return finalists.select(rank.alias("rank"), "*").where(F.col("rank") <= k)
 
 
-def first_distinct(
-    df: DataFrame, order: Sequence[ColumnOrName], k: int, by: Sequence[str] = ()
-) -> DataFrame:
-    """:func:`first_rows` of the distinct rows. ``order`` must tell those of a group apart.
-
-    A plain ``distinct`` would shuffle nearly the whole table. Without groups, the leading rows
-    nearly always hold ``k`` distinct ones, which settles it with no sort. Otherwise every task
-    first keeps its own ``k`` distinct rows, so that neither a hot group nor a flood of copies ever
-    meets in one task.
-    """
-    if not by:
-        leaders = measure(leading_rows(df, order, _SURPLUS * k).distinct())
-        if leaders.rows >= k:
-            return first_rows(leaders.table, order, k)
-    in_task = Window.partitionBy(*by, "_task").orderBy(*order)
-    finalists = (
-        # A sort on one number is a fast radix sort, and leaves the window's own sort little to do.
-        df.sortWithinPartitions(order[0])
-        .withColumn("_task", F.spark_partition_id())
-        .withColumn("_place", F.dense_rank().over(in_task))
-        .where(F.col("_place") <= k)
-        .select(*df.columns)
-    )
-    return first_rows(finalists.distinct(), order, k, by)
-
-
 def ranked_top_k(
     df: DataFrame, value: str, name: str, k: int = 10, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -67,10 +42,30 @@ def ranked_top_k(
     descending, and no rank is shared.
     """
     pairs = filter_valid(df, value, "positive", name).select(*by, name, value)
-    best = first_distinct(pairs, [F.desc(value), F.desc(name)], k, by)
-    return best.select(*by, "rank", name, value)
+    order = [F.desc(value), F.desc(name)]
+    ranked = first_rows(_distinct_contenders(pairs, value, order, k, by), order, k, by)
+    return ranked.select(*by, "rank", name, value)
 
 
 def top_k(df: DataFrame, value: str, name: str, k: int = 10) -> DataFrame:
     """:func:`ranked_top_k` without the ranks."""
     return ranked_top_k(df, value, name, k).drop("rank")
+
+
+def _distinct_contenders(
+    df: DataFrame, value: str, order: Sequence[ColumnOrName], k: int, by: Sequence[str]
+) -> DataFrame:
+    """Distinct rows that include each group's ``k`` largest, without shuffling all the others.
+
+    Without groups, the leading rows nearly always hold ``k`` distinct ones, and one scan settles
+    it. Otherwise a scan finds each group's ``k`` highest occupied cells of values. These hold at
+    least ``k`` distinct rows, so the rest can be dropped as it is read.
+    """
+    if not by:
+        leaders = measure(leading_rows(df, order, _SURPLUS * k).distinct())
+        if leaders.rows >= k:
+            return leaders.table
+    cell = [*by, "_cell"]
+    rows = df.withColumn("_cell", magnitude_cell(value, resolution=2 * k))
+    highest = first_rows(rows.select(cell).distinct(), [F.desc("_cell")], k, by)
+    return attach(rows, highest.select(cell), cell, "semi").drop("_cell").distinct()

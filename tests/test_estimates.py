@@ -205,3 +205,10 @@ def test_held_out_answers_do_not_reach_the_model(spark, tmp_path, learn, other_a
         return rows(learn(spark, gazetteers.write(tmp_path / name, tables)))
 
     assert learned("one", ("00", 1)) == learned("other", other_answer) != []
+
+
+@pytest.mark.parametrize("learn", [estimates.impute_population, estimates.predict_region_code])
+def test_a_model_too_large_to_broadcast_answers_the_same(spark, awkward, configure, learn):
+    expected = rows(learn(spark, awkward))
+    configure(gazetteers.AS_IF_LARGE)
+    assert rows(learn(spark, awkward)) == expected

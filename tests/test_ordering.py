@@ -71,10 +71,22 @@ def test_top_pairs_are_distinct_and_ties_go_to_the_greater_name(table, k, copies
     assert rows(topk.ranked_top_k(cities, "v", "city", k)) == expected
 
 
-def test_top_pairs_of_groups_are_cut_before_any_shuffle(spark):
+@pytest.mark.parametrize("k", [0, 1, 30])
+def test_top_pairs_of_groups_under_a_flood_of_copies(table, records, k):
+    pairs = [(g, f"city {i % 50}", v) for g, i, v in records] + [("hot", "copy", 10**9)] * 1000
+    top = topk.ranked_top_k(table("g string, city string, v bigint", pairs), "v", "city", k, ["g"])
+    expected = []
+    for g in values_by_group(records):
+        largest = sorted({(v, city) for own, city, v in pairs if own == g}, reverse=True)[:k]
+        expected += [(g, rank, city, v) for rank, (v, city) in enumerate(largest, start=1)]
+    assert rows(top) == expected
+
+
+def test_top_pairs_of_groups_are_cut_and_combined_before_any_shuffle(spark):
     cities = spark.range(1000).selectExpr("id % 3 AS g", "string(id) AS city", "id AS v")
     plan = executed_plan(topk.ranked_top_k(cities, "v", "city", 2, by=["g"]))
-    assert "WindowGroupLimit" in plan.rpartition("Exchange")[2]
+    first_stage = plan.rpartition("Exchange hashpartitioning")[2]
+    assert "LeftSemi" in first_stage and "HashAggregate" in first_stage
 
 
 def test_rebalance_defaults_to_one_piece_per_executor(spark):

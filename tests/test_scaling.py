@@ -103,7 +103,8 @@ def test_tasks_that_fail_halfway_and_run_again_change_no_result(spark, tmp_path,
     ids = spark.range(1, 901, 1, 3).mapInArrow(fail_once, "id bigint")
     assert small_tables.measure(ids).rows == 900
     assert rows(numbering.running_totals(ids, ["id"])) == [(i, i) for i in range(1, 901)]
-    assert rows(topk.first_distinct(ids, [F.desc("id")], 2)) == [(1, 900), (2, 899)]
+    named = ids.withColumn("name", F.lit("x"))
+    assert rows(topk.ranked_top_k(named, "id", "name", 2)) == [(1, "x", 900), (2, "x", 899)]
     shards = tables.write_shards(ids, str(tmp_path / "shards"), 4)
     assert rows(shards.rows.select("id")) == list(zip(range(1, 901)))
 

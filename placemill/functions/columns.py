@@ -18,6 +18,11 @@ def clamp(value: ColumnOrName, low: float, high: float) -> Column:
     return F.greatest(F.least(as_column(value), F.lit(high)), F.lit(low))
 
 
+def is_first_of_task() -> Column:
+    """True for the first row that a task handles; its counter is in the id's lower 33 bits."""
+    return F.monotonically_increasing_id() % (1 << 33) == 0
+
+
 def double_array(values: Iterable[float]) -> Column:
     """A constant ``array<double>``.
 

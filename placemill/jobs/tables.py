@@ -3,11 +3,12 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from placemill.functions.columns import is_first_of_task
 from placemill.operators.joins import REGION_KEY, normalize_keys
-from placemill.operators.ordering import deal_shards, partition_sizes, sort_within_groups
+from placemill.operators.ordering import deal_shards, sort_within_groups
 from placemill.operators.records import CITY_LAYOUT, format_records
 from placemill.operators.revisions import apply_revisions
 from placemill.sources.sinks import publish_sorted, write_lines
@@ -56,9 +57,11 @@ def write_shards(table: DataFrame, output: str, shards: int) -> Shards:
     Every task writes its share of every shard, so a few shards don't mean a few writers.
     """
     require_absent(table.sparkSession, output)
-    dealt = deal_shards(table, shards)
+    pieces, marked = Observation(), table.withColumn("_first", is_first_of_task())
+    counted = marked.observe(pieces, F.count_if("_first").alias("n")).drop("_first")
+    dealt = deal_shards(counted, shards)
     dealt.write.partitionBy("shard").parquet(output)
-    before = partition_sizes(table).count()
+    before = pieces.get["n"]
     log.info("spread %d pieces over %d shards in %s", before, shards, output)
     return Shards(_read_back(dealt, output), before, shards)
 

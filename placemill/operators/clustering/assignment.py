@@ -27,13 +27,12 @@ def count_below(
 
     This is a binary search with one projection per halving, so it stays in generated code.
     """
-    found = F.col(name)
-    result = df.withColumn(name, F.lit(0))
+    result = df.withColumns({"_sorted": ascending, "_sought": as_column(value), "_at": F.lit(0)})
     for bit in reversed(range(max_length.bit_length())):
         stride = 1 << bit
-        passed = F.get(ascending, found + (stride - 1)) < as_column(value)
-        result = result.withColumn(name, found + F.when(passed, stride).otherwise(0))
-    return result
+        step = f"if(get(_sorted, _at + {stride - 1}) < _sought, {stride}, 0)"
+        result = result.withColumn("_at", F.expr(f"_at + {step}"))
+    return result.withColumn(name, F.col("_at")).drop("_sorted", "_sought", "_at")
 
 
 def with_cluster(df: DataFrame, value: str, centers: Sequence[float]) -> DataFrame:
@@ -73,8 +72,13 @@ def usable_centers(centers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def inline_centers(centers: DataFrame, limit: int = MAX_INLINE_CENTERS) -> list[float] | None:
     """A stored model's usable centres in ascending order, or None if there are over ``limit``."""
-    values = usable_centers(centers).limit(limit + 1).toArrow()["center"].to_pylist()
-    return sorted(values) if len(values) <= limit else None
+    finite = centers.where(is_finite("center")).select(F.col("center").cast("double") + 0.0)
+    # Only a long list is worth a shuffle to drop its repeats.
+    for listed in (finite, finite.distinct()):
+        rows = listed.take(limit + 1)
+        if len(rows) <= limit:
+            return sorted({center for (center,) in rows})
+    return None
 
 
 def center_list(centers: DataFrame) -> list[float]:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -63,9 +63,10 @@ def fit_per_group(
 
     finished = []
     while True:
-        attempts = checkpoint(_attempt_fits(cells, by, k, max_iter))
+        doubts, attempts = Observation(), _attempt_fits(cells, by, k, max_iter)
+        attempts = checkpoint(attempts.observe(doubts, F.max(F.size("lows")).alias("ranges")))
         finished.append(attempts.where(F.size("lows") == 0))
-        most_ranges = attempts.agg(F.max(F.size("lows"))).first()[0]
+        most_ranges = doubts.get["ranges"]
         if not most_ranges:
             break
         pending = attempts.where(F.size("lows") > 0).select(*by, "lows", "highs")

@@ -10,7 +10,7 @@ far away. A tile with many points is salted, so a hot spot is shared out too.
 from functools import reduce
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from placemill.functions.geometry import squared_distance
@@ -58,9 +58,9 @@ def nearest_site(
 
 def _cut_tiles(points: DataFrame, sites: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
     """Each point under its tile, and each site under every tile in which it may be nearest."""
-    root = {middle: F.lit(0.0) for middle in _TILE}
-    points, candidates = points.withColumns(root), sites.withColumns(root)
-    settled, side = [], 2 * EXTENT
+    settled, side = [], 2 * EXTENT / _CUTS
+    points = points.withColumns(_tile_around(side))
+    candidates = _hand_down(sites.withColumns({middle: F.lit(0.0) for middle in _TILE}), side)
     while side > _SMALLEST_SIDE:
         crowded = measure(candidates.groupBy(*_TILE).count().where(F.col("count") > limit))
         if not crowded.rows:
@@ -69,15 +69,17 @@ def _cut_tiles(points: DataFrame, sites: DataFrame, limit: int) -> tuple[DataFra
         settled.append(candidates.join(crowded.for_join(), _TILE, "anti"))
         candidates = _hand_down(candidates.join(crowded.for_join(), _TILE, "semi"), side)
         finer = {
-            middle: F.when(F.col("count").isNull(), F.col(middle)).otherwise(
-                (F.floor(F.col(axis) / side) + 0.5) * side
-            )
-            for middle, axis in zip(_TILE, "xy")
+            name: F.when(F.col("count").isNull(), F.col(name)).otherwise(middle)
+            for name, middle in _tile_around(side).items()
         }
         points = points.join(crowded.for_join(), _TILE, "left").withColumns(finer).drop("count")
     return points, reduce(DataFrame.unionByName, settled, candidates)
 
 
+def _tile_around(side: float) -> dict[str, Column]:
+    return {name: (F.floor(F.col(axis) / side) + 0.5) * side for name, axis in zip(_TILE, "xy")}
+
+
 def _hand_down(candidates: DataFrame, side: float) -> DataFrame:
     """Cut tiles into children of ``side``, each with the sites that can rival its most central."""
     shifts = [(i - (_CUTS - 1) / 2) * side for i in range(_CUTS)]
@@ -101,7 +103,7 @@ def _match_tiles(points: DataFrame, candidates: DataFrame, block_points: int) ->
     sizes = points.groupBy(*_TILE).agg(F.ceil(F.count("*") / block_points).alias("_blocks"))
     sizes = broadcast_if_small(sizes)
 
-    def blocks(rows: DataFrame, block):
+    def blocks(rows: DataFrame, block: Column) -> GroupedData:
         key = {"_tile_x": F.col("_mx"), "_tile_y": F.col("_my"), "_block": block}
         keyed = rows.join(sizes, _TILE).withColumns(key)
         return keyed.select(*key, "id", "x", "y").groupBy(*key)

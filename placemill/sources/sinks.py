@@ -9,13 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placemill.functions.columns import ColumnOrName
+from placemill.functions.columns import ColumnOrName, is_first_of_task
 from placemill.operators.ordering import sort_rows
 from placemill.operators.records import format_lines
 from placemill.storage.versions import VersionedFolder
 
 _BOM = "\N{BYTE ORDER MARK}"
-_IDS_PER_TASK = 1 << 33
 
 # These make the CSV writer copy one column verbatim: it quotes a value that holds the separator
 # or starts with the comment mark, and no line holds a CR or LF.
@@ -36,8 +35,8 @@ def write_lines(lines: DataFrame, path: str, header: str | None = None) -> None:
         lines.select("line").toDF(header).write.options(**_VERBATIM_CSV).csv(path, header=True)
         return
     # Readers drop a byte order mark at the start of a file, so a first line with one needs two.
-    line, is_first = F.col("line"), F.monotonically_increasing_id() % _IDS_PER_TASK == 0
-    guarded = F.when(is_first & line.startswith(_BOM), F.concat(F.lit(_BOM), line)).otherwise(line)
+    at_risk = is_first_of_task() & F.col("line").startswith(_BOM)
+    guarded = F.when(at_risk, F.concat(F.lit(_BOM), "line")).otherwise(F.col("line"))
     lines.select(guarded).write.option("maxRecordsPerFile", 0).text(path)
 
 

@@ -28,7 +28,7 @@ def read_parquet(spark: SparkSession, schema: StructType | str | None, *paths: s
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system of a path, and the path as that file system takes it."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _hadoop_path(spark, path)
     settings = spark._jsparkSession.sessionState().newHadoopConf()
     return location.getFileSystem(settings), location
 
@@ -54,8 +54,7 @@ def require_absent(spark: SparkSession, path: str) -> None:
 def file_uri(spark: SparkSession, path: str) -> str:
     """The path as Spark reports it in ``_metadata.file_path``."""
     system, location = locate(spark, path)
-    _, qualified = locate(spark, system.makeQualified(location).toString())
-    return qualified.toUri().toString()
+    return _hadoop_path(spark, system.makeQualified(location).toString()).toUri().toString()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -90,7 +89,7 @@ def create_small_file(spark: SparkSession, path: str, text: str) -> None:
     """
     folder, _, name = path.rpartition("/")
     system, final = locate(spark, path)
-    _, draft = locate(spark, join_path(folder or ".", f".{name}.{uuid.uuid4().hex}.draft"))
+    draft = _hadoop_path(spark, join_path(folder or ".", f".{name}.{uuid.uuid4().hex}.draft"))
     stream = system.create(draft, False)
     try:
         stream.write(text.encode())
@@ -98,3 +97,7 @@ def create_small_file(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if system.exists(final) or not system.rename(draft, final):
         raise FileExistsError(f"{path} exists already")
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

@@ -58,10 +58,14 @@ def write_report(
 
 
 def compact_files(lines: DataFrame, path: str, num_files: int) -> None:
-    """Write lines into at most ``num_files`` files, in no particular order and with no shuffle."""
+    """Write lines into at most ``num_files`` files of even size, in no particular order.
+
+    Opening many small files is the slow part. A shuffle lets the whole cluster do that, where
+    ``coalesce`` would leave it to the few writers.
+    """
     if num_files < 1:
         raise ValueError(f"num_files must be at least 1, not {num_files}")
-    write_lines(lines.coalesce(num_files), path)
+    write_lines(lines.select("line").repartition(num_files), path)
 
 
 def publish_sorted(

@@ -10,7 +10,7 @@ goes into a fresh subfolder and becomes current when a small manifest appears::
 
 A stop midway leaves the earlier version current, and nothing ever reads the leftovers. One writer
 at a time is assumed. Folders of earlier runs are never deleted; :meth:`VersionedFolder.superseded`
-lists them for whoever manages retention.
+lists them for whoever manages retention. The manifests must all be kept.
 """
 
 import json

@@ -21,10 +21,10 @@ from placemill.operators.small_tables import keep_listed, measure
 from placemill.storage.files import read_parquet, size_in_bytes
 from placemill.storage.versions import Version, VersionedFolder
 from placemill.streaming.runtime import (
-    STATE_ON_DISK,
     RunningStream,
     append_table,
     fold_batches,
+    large_state,
     publish_aggregate,
 )
 
@@ -85,9 +85,8 @@ def start_labelling(
         .transform(once_each)
     )
     labelled = assign_nearest(messages, "population", centers, how="left")
-    return append_table(
-        labelled.select("update_id", "row_id", "cluster"), output, interval, STATE_ON_DISK
-    )
+    labels = labelled.select("update_id", "row_id", "cluster")
+    return append_table(labels, output, interval, large_state(updates.sparkSession))
 
 
 def start_daily_stats(
@@ -117,7 +116,7 @@ def start_daily_stats(
             *population_counters("population"),
         )
     )
-    return publish_aggregate(daily, output, interval, STATE_ON_DISK)
+    return publish_aggregate(daily, output, interval, large_state(updates.sparkSession))
 
 
 def start_latest_state(

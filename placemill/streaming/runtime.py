@@ -14,17 +14,10 @@ from placemill.storage.versions import Version, VersionedFolder
 # A stream keeps this many of its own versions for readers that are still at work.
 KEEP_VERSIONS = 10
 
-# State with a row per message outgrows the heap, so it goes to RocksDB on the executors' disks.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # This metric would cost a further lookup for every row written.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
 # A few hundred counters, combined on the map side, don't need a state store per core.
 SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+# The number of state stores is fixed for good when a stream first starts, but a cluster can grow.
+_LEAST_CLUSTER_STORES = 200
 
 _starting = threading.Lock()
 
@@ -42,6 +35,26 @@ class RunningStream:
         return self.result()
 
 
+def large_state(spark: SparkSession) -> dict[str, str]:
+    """The settings for state with a row per message, which would outgrow the heap.
+
+    It goes to RocksDB on the executors' disks, in about a store per core. Nothing merges a stream's
+    partitions, so the many that suit a batch job would each be a store to open and commit.
+    """
+    context = spark.sparkContext
+    least = 1 if context.master.startswith("local") else _LEAST_CLUSTER_STORES
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return {
+        "spark.sql.shuffle.partitions": str(min(max(context.defaultParallelism, least), most)),
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # This metric would cost a further lookup for every row written.
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    }
+
+
 def append_table(
     rows: DataFrame, output: str, interval: str | None, settings: Mapping[str, str] | None = None
 ) -> RunningStream:

@@ -5,9 +5,11 @@ into ordered pieces, whatever its keys. A row's running sum is then that within
 totals of the pieces before it.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -20,6 +22,8 @@ from placemill.storage.workspace import materialize
 # bits, so no window has more than 2**26 rows even for keys scattered over all 64.
 _BLOCK_BITS = (14, 24)
 
+_PLACE_IN_FILES = ("_metadata.file_name", "_metadata.row_index")
+
 
 def cumulative_sums(
     df: DataFrame, key: str, amounts: Mapping[str, Column], by: Sequence[str] = ()
@@ -39,23 +43,24 @@ def cumulative_sums(
 def running_totals(
     df: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str] = (), sums: Sequence[str] = ()
 ) -> DataFrame:
-    """:func:`with_positions` for any table and order, through a sorted scratch copy.
+    """Add each row's ``position`` from 1 in its group, for any order.
 
-    The copy fixes the sampled range bounds, so a retried task sees the same pieces.
+    For every bigint or double column in ``sums`` this also adds ``running_<name>``, the sum up to
+    and including the row. The table is shuffled once, into a sorted scratch copy. That fixes the
+    sampled range bounds, so a retried task sees the same pieces.
     """
-    return with_positions(materialize(sort_within_groups(df, by, order), "sorted"), by, sums)
+    pieces = sort_within_groups(df, by, order)
+    stored = materialize(_with_piece_sums(pieces, sums) if sums else pieces, "sorted")
+    return _number(stored, *_PLACE_IN_FILES, by, sums)
 
 
-def with_positions(
-    sorted_files: DataFrame, by: Sequence[str] = (), sums: Sequence[str] = ()
-) -> DataFrame:
+def with_positions(sorted_files: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Number the rows of a sorted Parquet table from 1, in each group, as ``position``.
 
     ``sorted_files`` must be a direct scan of files written from ``sort_rows``, with each group's
-    rows adjacent. For every column in ``sums`` this also adds ``running_<name>``, the sum up to
-    and including the row.
+    rows adjacent.
     """
-    return _number(sorted_files, "_metadata.file_name", "_metadata.row_index", by, sums)
+    return _number(sorted_files, *_PLACE_IN_FILES, by, ())
 
 
 def number_rows(checkpointed: DataFrame) -> DataFrame:
@@ -63,38 +68,40 @@ def number_rows(checkpointed: DataFrame) -> DataFrame:
     return _number(checkpointed, F.spark_partition_id(), F.monotonically_increasing_id(), (), ())
 
 
+def _with_piece_sums(pieces: DataFrame, sums: Sequence[str]) -> DataFrame:
+    """Add ``running_<name>`` within each partition. A window would shuffle and sort once more."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        carried = dict.fromkeys(sums, 0)
+        for batch in batches:
+            for name in sums:
+                running = pc.cumulative_sum_checked(batch[name].fill_null(0), start=carried[name])
+                batch, carried[name] = batch.append_column(f"running_{name}", running), running[-1]
+            yield batch
+
+    schema = pieces.withColumns({f"running_{name}": F.col(name) for name in sums}).schema
+    return pieces.mapInArrow(add_up, schema.toNullable())
+
+
 def _number(
     df: DataFrame, piece: ColumnOrName, row: ColumnOrName, by: Sequence[str], sums: Sequence[str]
 ) -> DataFrame:
-    """Positions and running sums, given each row's piece and a gapless counter within it."""
-    rows = df.select("*", as_column(piece).alias("_piece"), as_column(row).alias("_row"))
-    part = [*by, "_piece"]
+    """Shift a gapless counter and running sums, all within pieces, so that they go by group."""
+    rows = df.select("*", as_column(piece).alias("_piece"), as_column(row).alias("position"))
+    steps = {"position": F.lit(1)} | {f"running_{name}": F.zeroifnull(name) for name in sums}
     # This window runs over one row per piece of the group.
-    earlier = Window.partitionBy(*by).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
-    in_part = Window.partitionBy(*part).orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
-
-    def sum_over(name: str, window: WindowSpec) -> Column:
-        return F.coalesce(F.sum(name).over(window), F.lit(0))
-
-    offsets = (
-        rows.groupBy(*part)
-        .agg(
-            F.count("*").alias("_rows"),
-            F.min("_row").alias("_first_row"),
-            *[F.sum(name).alias(name) for name in sums],
-        )
-        .select(
-            *part,
-            (sum_over("_rows", earlier) - F.col("_first_row") + 1).alias("_shift"),
-            *[sum_over(name, earlier).alias(f"_before_{name}") for name in sums],
-        )
-    )
-    running = [
-        (F.col(f"_before_{name}") + sum_over(name, in_part)).alias(f"running_{name}")
-        for name in sums
+    so_far = Window.partitionBy(*by).orderBy("_piece")
+    # What each column should be at the group's last row in a piece, less what it is there.
+    shifts = [
+        (F.sum(F.sum(step)).over(so_far) - F.max_by(name, "position")).alias(f"_{name}")
+        for name, step in steps.items()
     ]
-    position = (F.col("_row") + F.col("_shift")).alias("position")
-    return attach(rows, offsets, part).select(*df.columns, position, *running)
+    part = [*by, "_piece"]
+    return (
+        attach(rows, rows.groupBy(*part).agg(*shifts), part)
+        .withColumns({name: F.col(name) + F.col(f"_{name}") for name in steps})
+        .select(*df.columns, "position")
+    )
 
 
 def _accumulate(

@@ -32,7 +32,9 @@ def test_a_flood_of_equal_rows_is_sorted_by_several_tasks(spark):
     assert max(Counter(piece_of_row).values()) < 3000
 
 
-def test_running_totals_carry_on_across_the_pieces_of_a_hot_group(table, records, as_if_large):
+def test_running_totals_carry_on_across_batches_and_pieces(table, records, configure, as_if_large):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 70})
+    configure({"spark.sql.files.maxRecordsPerFile": 300})
     totals = numbering.running_totals(table(RECORDS, records), ["id"], by=["g"], sums=["v"])
     expected = [
         (g, position, running)

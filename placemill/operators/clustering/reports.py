@@ -46,14 +46,14 @@ def silhouettes(df: DataFrame, value: str, centers: DataFrame) -> DataFrame:
     pairs are formed: on a line, the first distance follows from running sums, and the second is
     the distance to a neighbouring cluster's mean.
     """
-    members = assign_nearest(df.select(value), value, centers)
-    v, n, size = F.col(value).cast("double"), F.col("n"), F.col("total_n")
+    members = assign_nearest(df.select(F.col(value).alias("value")), "value", centers)
+    v, n, size = F.col("value").cast("double"), F.col("n"), F.col("total_n")
     ascending = Window.orderBy("cluster")
     neighbours = members.groupBy("cluster").agg(
         F.lag(F.avg(v)).over(ascending).alias("below"),
         F.lead(F.avg(v)).over(ascending).alias("above"),
     )
-    sums = cumulative_sums(members, value, {"n": F.lit(1), "v": v}, by=["cluster"])
+    sums = cumulative_sums(members, "value", {"n": F.lit(1), "v": v}, by=["cluster"])
     to_own = v * (2 * F.col("running_n") - size) + F.col("total_v") - 2 * F.col("running_v")
     inner, outer = F.try_divide(to_own, size - 1), F.least(v - F.col("below"), F.col("above") - v)
     score = (outer - F.coalesce(inner, outer)) / F.greatest(inner, outer)

@@ -120,13 +120,14 @@ def exact_percentiles(
     Spark's exact percentile holds all of a group's values in one task. This counts the distinct
     values of an integer column and accumulates the counts across tasks instead.
     """
+    values = df.where(F.col(value).isNotNull()).withColumnRenamed(value, "_value")
 
     def percentile(percent: int) -> Column:
         reached = F.col("running_n") * 100 >= F.col("total_n") * percent
-        return F.min(F.when(reached, F.col(value))).alias(f"p{percent}")
+        return F.min(F.when(reached, F.col("_value"))).alias(f"p{percent}")
 
     return (
-        cumulative_sums(df.where(F.col(value).isNotNull()), value, {"n": F.lit(1)}, by)
+        cumulative_sums(values, "_value", {"n": F.lit(1)}, by)
         .groupBy(*by)
         .agg(F.sum("n").alias("n"), *[percentile(percent) for percent in percents])
     )
@@ -138,12 +139,13 @@ def rank_size_fit(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     Groups need three integers of at least 1, two of them distinct. Only distinct values are sorted:
     equal ones fill a run of ranks, and the sum of ``ln rank`` over a run has a closed form.
     """
-    runs = cumulative_sums(filter_valid(df, value), value, {"n": F.lit(1), "y": F.ln(value)}, by)
+    values = filter_valid(df, value).withColumnRenamed(value, "_value")
+    runs = cumulative_sums(values, "_value", {"n": F.lit(1), "y": F.ln("_value")}, by)
     n, total_n = F.col("n"), F.col("total_n")
     larger = total_n - F.col("running_n")
     mean_x, mean_y = _sum_of_logs(total_n) / total_n, F.col("total_y") / total_n
     run_x = _sum_of_logs(larger + n) - _sum_of_logs(larger) - n * mean_x
-    y = F.ln(value) - mean_y
+    y = F.ln("_value") - mean_y
     sums = (
         runs.select(*by, "n", "y", (run_x * y).alias("xy"), (n * y * y).alias("yy"))
         .groupBy(*by)

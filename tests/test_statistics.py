@@ -46,6 +46,12 @@ def test_rank_size_fit_equals_a_regression_on_every_row(table, records, as_if_la
         assert found[2:] == pytest.approx(expected, rel=1e-10)
 
 
+def test_the_values_may_have_the_name_of_a_result_column(table):
+    counts = table("g string, n bigint", [("a", 6), ("a", 3), ("a", 2)])
+    assert rows(statistics.exact_percentiles(counts, "n", ["g"], [50])) == [("a", 3, 3)]
+    assert statistics.rank_size_fit(counts, "n", ["g"]).first().slope == pytest.approx(-1)
+
+
 def test_equal_values_have_no_outliers_however_tasks_round_their_variance(spark):
     many = spark.range(0, 2 * 49 * 300, 1, 2).selectExpr("id % 300 + 2 AS g", "g AS v")
     one_more = spark.range(2, 302, 1, 1).selectExpr("id AS g", "id AS v")

@@ -27,6 +27,8 @@ _ROW_OVERHEAD = 32
 _KEY_BUCKETS = 65_536
 # Salts land on tasks at random, so they even out only if a task has room for several.
 _SALTS_PER_TASK = 4
+# A stream salts every key alike, and its whole join side is repeated this often.
+_STREAM_SALTS = 16
 # The most values that are written into a filter.
 _FILTER_VALUES = 1000
 
@@ -82,10 +84,12 @@ def attach(
     Null keys match. The other columns of ``side`` follow those of ``df``.
     """
     measured = side if isinstance(side, Measured) else measure(side)
-    # A stream can't be counted ahead, but its batches are limited in size.
-    if measured.is_small or df.isStreaming:
+    if measured.is_small:
         return _join_on(df, measured.for_join(), keys, how)
-    salted, repeated = _salt_hot_keys(df, measured.table, keys)
+    if df.isStreaming:
+        salted, repeated = _salt_all_keys(df, measured.table)
+    else:
+        salted, repeated = _salt_hot_keys(df, measured.table, keys)
     return _join_on(salted, repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
@@ -106,6 +110,14 @@ def _join_on(df: DataFrame, side: DataFrame, keys: Sequence[str], how: str) -> D
     return df.join(side.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def _salt_all_keys(df: DataFrame, side: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """:func:`_salt_hot_keys` for a stream, whose keys can't be counted ahead."""
+    return (
+        df.withColumn("_salt", F.spark_partition_id() % _STREAM_SALTS),
+        side.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_STREAM_SALTS - 1)))),
+    )
+
+
 def _salt_hot_keys(
     df: DataFrame, side: DataFrame, keys: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:

@@ -8,7 +8,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from placemill.plans import streams_sql
-from placemill.sources.tables import SCHEMAS, read_model, read_table, stream_parquet, table_path
+from placemill.sources.tables import (
+    SCHEMAS,
+    read_model,
+    read_table,
+    stream_parquet,
+    stream_table,
+    table_path,
+)
 from placemill.sources.text import read_line_stream
 from placemill.storage.versions import VersionedFolder
 from placemill.streaming import cities, revisions
@@ -92,6 +99,13 @@ def test_a_replayed_batch_is_not_appended_again(spark, awkward, tmp_path, job):
     feed.assert_complete()
 
 
+def test_a_list_too_large_to_broadcast_is_looked_up_the_same(spark, awkward, tmp_path, as_if_large):
+    records = stream_table(spark, awkward, "cities")
+    regions = read_table(spark, awkward, "regions")
+    named = cities.start_region_lookup(records, regions, str(tmp_path)).finish()
+    assert_same_table(named.toArrow(), run_sql(streams_sql.STREAM_REGION_LOOKUP, awkward))
+
+
 @pytest.mark.parametrize("job", PUBLISHING)
 def test_stops_around_publishing_lose_and_double_nothing(spark, awkward, tmp_path, job):
     commit = VersionedFolder.commit

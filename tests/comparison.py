@@ -1,5 +1,6 @@
 """Comparing a query's result with its statement in SQL."""
 
+from collections.abc import Iterable
 from importlib import import_module
 from importlib.util import find_spec
 from pathlib import Path
@@ -20,10 +21,10 @@ def statement_of(query: Query) -> str | None:
     return getattr(import_module(module), query.__name__.upper(), None)
 
 
-def run_sql(statement: str, folder: str) -> pa.Table:
+def run_sql(statement: str, folder: str, tables: Iterable[str] = SCHEMAS) -> pa.Table:
     """Run a statement in an in-process DuckDB, with the folder's tables as views."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
+        for name in tables:
             path = Path(table_path(folder, name))
             source = path / "*.parquet" if path.is_dir() else path
             connection.read_parquet(str(source)).create_view(name)

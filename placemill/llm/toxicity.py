@@ -48,16 +48,20 @@ _MAX_CUE_WORDS, _MAX_CUE_DENSITY = 8, 0.03
 _CHAIN_WORDS = 4
 _PENALTY = 0.1
 _ITERATIONS = 80
+# No one word counts as surer than this.
+_MAX_CERTAINTY = 0.9999
 
 _RATING = "struct<score: double, spans: array<struct<start: long, end: long, score: double>>>"
 
 
 class Tagger(NamedTuple):
-    """A word's emission is that of its longest known stem. The last is for words without any."""
+    """A fitted field, and the logistic curve that leads from its evidence to a text's score."""
 
     stems: pa.Array
-    emissions: np.ndarray
+    emissions: np.ndarray  # by a word's longest known stem; the last is for words without any
     coupling: float
+    slope: float = 0.0
+    intercept: float = -np.inf
 
 
 def labelled_examples(
@@ -107,7 +111,8 @@ def fit_tagger(tagged: DataFrame, max_stems: int = 50_000, max_chains: int = 100
 
     The features are the ``max_stems`` most common stems of words with tag 1. Spark reduces the
     texts to distinct short chains of those with their counts. The weights are fitted on at most
-    ``max_chains`` of them, the most common first. Without any tag 1, the tagger finds nothing.
+    ``max_chains`` of them, the most common first. A last pass learns how much evidence it takes for
+    a text to have a tag 1. Without any, the tagger finds nothing.
     """
     tagged = materialize(tagged.select(whole_text("text").alias("text"), "tags"), "tagged")
     stems = _most_common(tagged.mapInArrow(_toxic_stems, "stem string, n long"), max_stems)
@@ -123,15 +128,16 @@ def fit_tagger(tagged: DataFrame, max_stems: int = 50_000, max_chains: int = 100
     features = np.full((len(stems) + 1, len(_PREFIX_LENGTHS) + 1), -1)
     features[:-1] = _look_up(_stems(stems, are_words=False), stems).T
     training = Chains(symbols, tags + UNTAGGED, counts)
-    return Tagger(stems, *fit_weights(training, features, _PENALTY, _ITERATIONS))
+    emissions, coupling = fit_weights(training, features, _PENALTY, _ITERATIONS)
+    return _calibrate(tagged, Tagger(stems, emissions, coupling))
 
 
 def rate_toxicity(text: ColumnOrName, tagger: Tagger) -> Column:
     """A struct of a whole text's ``score`` from 0 to 1 and its offending ``spans``.
 
     A span is a run of words that are likelier toxic than not, from character ``start`` up to
-    ``end``, counted from 0, with its highest marginal as ``score``. The text's score is the chance
-    that any span is right; without spans, its highest marginal. So length alone never raises it.
+    ``end``, counted from 0, with its highest marginal as ``score``. The text's score rises with
+    the evidence of all its marginals together. Clean words neither add to it nor dilute it.
 
     Null and empty texts score 0 and have no spans. As a column function it leaves all rows,
     repeated or not, and all other columns alone.
@@ -146,6 +152,30 @@ def drop_toxic(
     return docs.where(rate_toxicity(text, tagger)["score"] < threshold)
 
 
+def _calibrate(tagged: DataFrame, tagger: Tagger) -> Tagger:
+    """Fit the logistic curve by Newton's method, on a histogram of the texts' evidence.
+
+    A text with untagged words but no tag 1 could be either, and is left out.
+    """
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, words in _word_slices(batches):
+            tags, owners = _tags_of(rows, words), owners_of(words.counts)
+            toxic, unsure = (_largest(tags == tag, owners, len(rows)) for tag in (1, UNTAGGED))
+            texts = {"x": _evidence(_chances(words, tagger), words), "toxic": toxic}
+            yield pa.record_batch(texts).filter(toxic >= unsure)
+
+    weighed = tagged.mapInArrow(weigh, "x double, toxic double")
+    bars = weighed.groupBy(F.round("x", 2)).agg(F.sum("toxic"), F.count("*")).collect()
+    evidence, toxic, texts = np.array(sorted(bars)).T
+    inputs, curve = np.array([evidence, np.ones_like(evidence)]), np.zeros(2)
+    for _ in range(_ITERATIONS):
+        chance = _logistic(curve @ inputs)
+        curvature = (inputs * texts * chance * (1 - chance)) @ inputs.T + _PENALTY * np.eye(2)
+        curve += np.linalg.solve(curvature, inputs @ (toxic - texts * chance) - _PENALTY * curve)
+    return tagger._replace(slope=curve[0], intercept=curve[1])
+
+
 def _most_common(counted: DataFrame, limit: int) -> pa.Table:
     values = counted.drop("n").columns
     totals = counted.groupBy(values).agg(F.sum("n").alias("n"))
@@ -191,9 +221,11 @@ def _count_stems_by_label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         is_toxic, counts = rows["is_toxic"].to_numpy(False), np.zeros(2 * size, np.int64)
         for codes in np.split(stems.indices.fill_null(-1).to_numpy(), len(_PREFIX_LENGTHS) + 1):
             pairs = np.sort(codes[words.codes].astype(np.int64) * len(rows) + owners)
-            stem, owner = np.divmod(pairs[(np.diff(pairs, prepend=-1) > 0) & (pairs >= 0)], len(rows))
+            is_new = (np.diff(pairs, prepend=-1) > 0) & (pairs >= 0)
+            stem, owner = np.divmod(pairs[is_new], len(rows))
             counts += np.bincount(stem + size * is_toxic[owner], minlength=2 * size)
-        yield pa.record_batch({"stem": stems.dictionary, "toxic": counts[size:], "clean": counts[:size]})
+        clean, toxic = np.split(counts, 2)
+        yield pa.record_batch({"stem": stems.dictionary, "toxic": toxic, "clean": clean})
 
 
 def _tag(batches: Iterator[pa.RecordBatch], cues: pa.Table) -> Iterator[pa.RecordBatch]:
@@ -239,19 +271,14 @@ def _cut_chains(batches: Iterator[pa.RecordBatch], stems: pa.Array) -> Iterator[
 
 def _rate(texts: pa.Array, tagger: Tagger) -> pa.Array:
     words = split_words(texts)
-    owners = owners_of(words.counts)
-    is_first = np.diff(owners, prepend=-1) > 0
-    emissions = tagger.emissions[_symbols(words, tagger.stems)]
-    chances, _ = marginals(emissions, is_first, tagger.coupling)
+    owners, chances = owners_of(words.counts), _chances(words, tagger)
+    odds = tagger.slope * _evidence(chances, words) + tagger.intercept
+    scores = _logistic(odds) * (words.counts > 0)
 
     toxic = np.flatnonzero(chances > 0.5)
-    opens = is_first[toxic] | (np.diff(toxic, prepend=-2) > 1)
+    opens = np.diff(toxic + owners[toxic], prepend=-2) > 1
     first, last = toxic[opens], toxic[np.roll(opens, -1)]
     peaks = _largest(chances[toxic], np.cumsum(opens) - 1, len(first))
-    all_wrong = np.ones(len(texts))
-    np.multiply.at(all_wrong, owners[first], 1 - peaks)
-    scores = np.maximum(1 - all_wrong, _largest(chances, owners, len(texts)))
-
     fields = [words.spans[first, 0], words.spans[last, 1], peaks]
     spans = pa.ListArray.from_arrays(
         owners[first].searchsorted(np.arange(len(texts) + 1)),
@@ -260,8 +287,24 @@ def _rate(texts: pa.Array, tagger: Tagger) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(scores), spans], ["score", "spans"])
 
 
+def _chances(words: Words, tagger: Tagger) -> np.ndarray:
+    """Each word's marginal of being toxic."""
+    emissions = tagger.emissions[_symbols(words, tagger.stems)]
+    return marginals(emissions, places_in(words.counts) == 0, tagger.coupling)[0]
+
+
+def _evidence(chances: np.ndarray, words: Words) -> np.ndarray:
+    """A noisy-or of each text's marginals. They are squared, so that faint ones don't add up."""
+    surprise = -np.log1p(-_MAX_CERTAINTY * chances**2)
+    return np.log1p(np.bincount(owners_of(words.counts), surprise, len(words.counts)))
+
+
+def _logistic(odds: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -odds))
+
+
 def _largest(values: np.ndarray, groups: np.ndarray, size: int) -> np.ndarray:
     """The largest value in each of ``size`` groups, or 0."""
     largest = np.zeros(size)
-    np.maximum.at(largest, groups, values)
+    np.maximum.at(largest, groups, values.astype(float))
     return largest

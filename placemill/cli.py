@@ -15,10 +15,10 @@ from placemill.operators.clustering import fit
 from placemill.operators.clustering.journal import FitJournal, load_centers
 from placemill.operators.spatial import radius as radius_operators
 from placemill.session import build_session
-from placemill.sources.tables import SCHEMAS, stream_parquet
+from placemill.sources.tables import SCHEMAS, open_table, stream_parquet
 from placemill.sources.text import read_line_stream
 from placemill.storage.versions import VersionedFolder
-from placemill.storage.workspace import release_scratch
+from placemill.storage.workspace import scratch_scope
 from placemill.streaming import cities as city_streams
 from placemill.streaming import revisions as revision_streams
 
@@ -42,6 +42,7 @@ _ARGUMENTS = {
     "centers": {"help": "a text file with one centre per line"},
     "folder": {"help": "a folder with the gazetteer's tables"},
     "output": {"help": "the folder to write to"},
+    "encoding": {"help": "the single-byte encoding of text that isn't UTF-8, as in ISO-8859-1"},
     "kind": {"choices": sorted(region_jobs.JOIN_KINDS), "help": "the kind of join"},
     "mode": {"help": "'count', or anything else to add the average and extremes"},
     "base": {"type": float, "help": "the base of the logarithm; 10 if missing or at most 1"},
@@ -73,131 +74,135 @@ def _command(run: Callable[..., None]) -> Callable[..., None]:
 
 
 @_command
-def clean(spark, cities, output):
+def clean(spark, cities, output, encoding=None):
     """Write the populated places in sorted order, and print the quality counters."""
-    for counter, value in cleaning.clean_cities(spark, cities, output).counters.items():
+    for counter, value in cleaning.clean_cities(spark, cities, output, encoding).counters.items():
         print(f"{counter}={value}")
 
 
 @_command
-def load(spark, cities, output):
+def load(spark, cities, output, encoding=None):
     """Load city files into a typed table, with the other lines in a quarantine."""
-    print(cleaning.load_city_table(spark, cities, output).folder)
+    print(cleaning.load_city_table(spark, cities, output, encoding).folder)
 
 
 @_command
-def histogram(spark, cities, output, mode, base=None):
+def histogram(spark, cities, output, mode, base=None, encoding=None):
     """Write a logarithmic population histogram."""
-    histograms.write_log_histogram(spark, cities, output, mode, base)
+    histograms.write_log_histogram(spark, cities, output, mode, base, encoding)
 
 
 @_command
-def subdecade_histogram(spark, cities, output, steps):
+def subdecade_histogram(spark, cities, output, steps, encoding=None):
     """Write a population summary with several bins per power of ten."""
-    histograms.write_subdecade_histogram(spark, cities, output, steps)
+    histograms.write_subdecade_histogram(spark, cities, output, steps, encoding)
 
 
 @_command
-def merge_histogram(spark, cities, output):
+def merge_histogram(spark, cities, output, encoding=None):
     """Merge the files that are new into a stored histogram."""
-    print(f"merged {histograms.merge_delivery(spark, cities, output)} new files")
+    print(f"merged {histograms.merge_delivery(spark, cities, output, encoding)} new files")
 
 
 @_command
-def top(spark, cities, output, k):
+def top(spark, cities, output, k, encoding=None):
     """Write and print the k most populous cities."""
-    for row in ranking.write_top_cities(spark, cities, output, k).sort("rank").toLocalIterator():
+    ranked = ranking.write_top_cities(spark, cities, output, k, encoding)
+    for row in ranked.sort("rank").toLocalIterator():
         print(f"{row.rank}\t{row.city} {row.population}")
 
 
 @_command
-def lookup(spark, kind, cities, regions, output):
+def lookup(spark, kind, cities, regions, output, encoding=None):
     """Write each city with the name of its region."""
-    region_jobs.write_region_lookup(spark, kind, cities, regions, output)
+    region_jobs.write_region_lookup(spark, kind, cities, regions, output, encoding)
 
 
 @_command
-def enrich(spark, cities, regions, output):
+def enrich(spark, cities, regions, output, encoding=None):
     """Write all city fields joined to the regions, regardless of key case."""
-    enriched = region_jobs.enrich_cities(spark, cities, regions, output)
+    enriched = region_jobs.enrich_cities(spark, cities, regions, output, encoding)
     print(f"cities with a region: {enriched.count}")
 
 
 @_command
-def report(spark, cities, regions, output):
+def report(spark, cities, regions, output, encoding=None):
     """Print population statistics, and write the cities joined to the regions."""
-    print(region_jobs.describe_report(region_jobs.city_report(spark, cities, regions, output)))
+    statistics = region_jobs.city_report(spark, cities, regions, output, encoding)
+    print(region_jobs.describe_report(statistics))
 
 
 @_command
-def cluster(spark, cities, output, k, field, num_files=None):
+def cluster(spark, cities, output, k, field, num_files=None, encoding=None):
     """Cluster city lines on one field, and publish them with their labels."""
-    _print_clustering(clustering.cluster_field(spark, cities, output, k, field, num_files))
+    result = clustering.cluster_field(spark, cities, output, k, field, num_files, encoding)
+    _print_clustering(result)
 
 
 @_command
-def cluster_sum(spark, cities, output, k, fields, num_files=None):
+def cluster_sum(spark, cities, output, k, fields, num_files=None, encoding=None):
     """Cluster city lines on the sum of several fields, and publish them with their labels."""
-    _print_clustering(clustering.cluster_field_sum(spark, cities, output, k, fields, num_files))
+    result = clustering.cluster_field_sum(spark, cities, output, k, fields, num_files, encoding)
+    _print_clustering(result)
 
 
 @_command
 def resume_fit(spark, table, column, centers, output, max_iter=fit.MAX_ITERATIONS):
     """Fit from given centres, carrying on after the iterations already saved in the output."""
-    rows, start = spark.read.parquet(table), load_centers(spark, centers)
+    rows, start = open_table(spark, table), load_centers(spark, centers)
     steps = fit.resume_fit(rows, column, start, FitJournal(spark, output), max_iter=max_iter)
     for iteration, step in enumerate(steps, start=1):
         print(iteration, *step.centers)
 
 
 @_command
-def compact(spark, tree, output, num_files):
+def compact(spark, tree, output, num_files, encoding=None):
     """Rewrite a tree of small text files into a few large ones."""
-    print(f"wrote {files.compact_tree(spark, tree, output, num_files).count()} lines")
+    print(f"wrote {files.compact_tree(spark, tree, output, num_files, encoding).count()} lines")
 
 
 @_command
-def merge(spark, paths, output, num_files=None):
+def merge(spark, paths, output, num_files=None, encoding=None):
     """Append text files in the given order."""
-    print(files.merge_files(spark, paths, output, num_files).folder)
+    print(files.merge_files(spark, paths, output, num_files, encoding=encoding).folder)
 
 
 @_command
-def region_totals(spark, tree, region_table, output):
+def region_totals(spark, tree, region_table, output, encoding=None):
     """Write the cities and inhabitants per region that a tree of files holds."""
-    files.write_region_totals(spark, tree, spark.read.parquet(region_table), output)
+    files.write_region_totals(spark, tree, open_table(spark, region_table), output, encoding)
 
 
 @_command
 def export(spark, table, output):
     """Write the typed city table as city text files."""
-    tables.export_cities(spark.read.parquet(table), output)
+    tables.export_cities(open_table(spark, table), output)
 
 
 @_command
 def publish(spark, table, output, num_files=None):
     """Publish the typed city table sorted by name and location."""
-    tables.publish_cities(spark.read.parquet(table), output, num_files)
+    tables.publish_cities(open_table(spark, table), output, num_files)
     print(VersionedFolder(spark, output).current_path())
 
 
 @_command
 def sort_by_region(spark, table, output):
     """Write the typed city table with each region's rows together, largest first."""
-    tables.lay_out_by_region(spark.read.parquet(table), output)
+    tables.lay_out_by_region(open_table(spark, table), output)
 
 
 @_command
 def shard(spark, table, output, shards):
     """Spread a table evenly over shards."""
-    result = tables.write_shards(spark.read.parquet(table), output, shards)
+    result = tables.write_shards(open_table(spark, table), output, shards)
     print(f"pieces before: {result.pieces_before}, after: {result.pieces_after}")
 
 
 @_command
 def upsert(spark, table, updates, output):
     """Publish the typed city table with a feed of revisions applied."""
-    tables.upsert_cities(spark.read.parquet(table), spark.read.parquet(updates), output)
+    tables.upsert_cities(open_table(spark, table), open_table(spark, updates), output)
     print(VersionedFolder(spark, output).current_path())
 
 
@@ -211,19 +216,20 @@ def random_points(spark, output, splits, per_split, seed=sampling.DEFAULT_SEED):
 @_command
 def radius_share(spark, table, x, y, radius):
     """Print how many of a table's points lie inside and outside a radius."""
-    radius_operators.radius_share(spark.read.parquet(table), x, y, radius).show()
+    radius_operators.radius_share(open_table(spark, table), x, y, radius).show()
 
 
 @_command
-def stream_clean(spark, cities, output, interval=None):
+def stream_clean(spark, cities, output, interval=None, encoding=None):
     """Append the populated places of arriving city files to a typed table."""
-    city_streams.start_cleaning(read_line_stream(spark, cities), output, interval).finish()
+    lines = read_line_stream(spark, cities, encoding=encoding)
+    city_streams.start_cleaning(lines, output, interval).finish()
 
 
 @_command
-def stream_histogram(spark, cities, output, base=None, interval=None):
+def stream_histogram(spark, cities, output, base=None, interval=None, encoding=None):
     """Keep the population histogram of arriving city files current."""
-    lines = read_line_stream(spark, cities)
+    lines = read_line_stream(spark, cities, numbered=False, encoding=encoding)
     city_streams.start_log_histogram(lines, output, base, interval).finish()
 
 
@@ -245,7 +251,7 @@ def stream_top(spark, table, output, k, interval=None):
 def stream_lookup(spark, table, region_table, output, interval=None):
     """Append the records of a growing city table with the names of their regions."""
     records = stream_parquet(spark, table, SCHEMAS["cities"])
-    regions = spark.read.parquet(region_table)
+    regions = open_table(spark, region_table)
     city_streams.start_region_lookup(records, regions, output, interval).finish()
 
 
@@ -281,7 +287,7 @@ def stream_latest(spark, updates, output, interval=None):
 @_command
 def stream_revised_histogram(spark, updates, table, output, interval=None):
     """Keep the histogram of a city table right while revisions arrive."""
-    cities = spark.read.parquet(table)
+    cities = open_table(spark, table)
     feed = stream_parquet(spark, updates, SCHEMAS["city_updates"])
     revision_streams.start_revised_histogram(feed, cities, output, interval).finish()
 
@@ -339,10 +345,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = vars(build_parser().parse_args(argv))
     spark = build_session()
     try:
-        _COMMANDS[arguments.pop("command")](spark, **arguments)
+        with scratch_scope(spark):
+            _COMMANDS[arguments.pop("command")](spark, **arguments)
     except (AnalysisException, OSError, ValueError) as problem:
         print(f"placemill: {problem}", file=sys.stderr)
         return 1
-    finally:
-        release_scratch(spark)
     return 0

@@ -37,15 +37,17 @@ class LoadedCities:
     folder: str
 
 
-def clean_cities(spark: SparkSession, cities: str, output: str) -> CleanedCities:
+def clean_cities(
+    spark: SparkSession, cities: str, output: str, encoding: str | None = None
+) -> CleanedCities:
     """Write the populated places as ``city,latitude,longitude<TAB>population``, sorted as text.
 
     Names and coordinates are passed on unchanged and unchecked.
     """
     require_absent(spark, output)
     place = ["city", "latitude", "longitude"]
-    counters = Observation()
-    records = coerce_numeric(split_records(read_lines(spark, cities)), {"population": "bigint"})
+    counters, lines = Observation(), read_lines(spark, cities, encoding=encoding)
+    records = coerce_numeric(split_records(lines), {"population": "bigint"})
     counted = records.observe(counters, *quality_columns("city", "population"))
     # A sort reads its input twice. From this copy, the text is parsed and counted only once.
     kept = materialize(clean_records(counted, place, "population"), "cleaned")
@@ -55,17 +57,19 @@ def clean_cities(spark: SparkSession, cities: str, output: str) -> CleanedCities
     return CleanedCities(kept, counters.get)
 
 
-def load_city_table(spark: SparkSession, cities: str, output: str) -> LoadedCities:
+def load_city_table(
+    spark: SparkSession, cities: str, output: str, encoding: str | None = None
+) -> LoadedCities:
     """Load city files into the typed table ``cities``, with all other lines in ``quarantine``.
 
-    A rerun replaces both together.
+    A rerun replaces both together. They are read as ``output`` and ``output/quarantine``.
     """
-    lines = read_lines(spark, cities, numbered=True)
+    lines = read_lines(spark, cities, numbered=True, encoding=encoding)
     parts = {
         "cities": parse_records(lines).drop("file_name", "line"),
         "quarantine": rejected_lines(lines),
     }
-    with VersionedFolder(spark, output).replacement() as folder:
+    with VersionedFolder(spark, output).replacement(main="cities") as folder:
         for name, part in parts.items():
             part.write.parquet(join_path(folder, name))
     table, quarantine = (

@@ -15,10 +15,9 @@ from placemill.operators.clustering.journal import FitJournal, save_centers
 from placemill.operators.ordering import sort_rows
 from placemill.operators.records import CITY_LAYOUT, FIELDS, with_fields
 from placemill.sources.sinks import write_lines
-from placemill.sources.text import read_lines
+from placemill.sources.text import store_lines
 from placemill.storage.files import join_path
 from placemill.storage.versions import VersionedFolder
-from placemill.storage.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -35,13 +34,19 @@ class ClusteredLines:
 
 
 def cluster_field(
-    spark: SparkSession, cities: str, output: str, k: int, field: int, num_files: int | None = None
+    spark: SparkSession,
+    cities: str,
+    output: str,
+    k: int,
+    field: int,
+    num_files: int | None = None,
+    encoding: str | None = None,
 ) -> ClusteredLines:
     """Cluster on one field, counted from 0, and publish ``line,cluster`` sorted by line.
 
     Records without a number in that field are dropped. An earlier result is replaced.
     """
-    valued = _with_value(spark, cities, [field]).where(F.col("value").isNotNull())
+    valued = _stored_records(spark, cities, [field], encoding).where(F.col("value").isNotNull())
     return _fit_and_publish(valued, output, k, 0.0, num_files)
 
 
@@ -52,28 +57,34 @@ def cluster_field_sum(
     k: int,
     fields: Sequence[int],
     num_files: int | None = None,
+    encoding: str | None = None,
 ) -> ClusteredLines:
     """:func:`cluster_field` on the sum of several fields. Records without one stay, unlabelled."""
-    valued = _with_value(spark, cities, fields)
+    valued = _stored_records(spark, cities, fields, encoding)
     return _fit_and_publish(valued, output, k, SUM_TOLERANCE, num_files)
 
 
-def _with_value(spark: SparkSession, cities: str, fields: Sequence[int]) -> DataFrame:
+def _stored_records(
+    spark: SparkSession, cities: str, fields: Sequence[int], encoding: str | None
+) -> DataFrame:
+    """Parse and copy the text once. The fit's scans then read only numeric columns of the copy."""
     if not fields or min(fields) < 0:
         raise ValueError("give one or more field positions, counted from 0")
     numbers = {f"_{i}": parse_number(F.get(FIELDS, field)) for i, field in enumerate(fields)}
-    records = with_fields(read_lines(spark, cities, numbered=True)).where(CITY_LAYOUT.is_record())
-    summed = with_row_sum(records.withColumns(numbers), list(numbers), "value")
-    return summed.select("line_id", "line", "value")
+
+    def with_value(lines: DataFrame) -> DataFrame:
+        summed = with_row_sum(with_fields(lines).withColumns(numbers), list(numbers), "value")
+        return summed.select(*lines.columns, "value", CITY_LAYOUT.is_record().alias("is_record"))
+
+    lines = store_lines(spark, cities, with_value, encoding)
+    return lines.where("is_record").select("line_id", "line", "value")
 
 
 def _fit_and_publish(
-    valued: DataFrame, output: str, k: int, tol: float, num_files: int | None
+    records: DataFrame, output: str, k: int, tol: float, num_files: int | None
 ) -> ClusteredLines:
-    spark = valued.sparkSession
-    with VersionedFolder(spark, output).replacement() as folder:
-        # The text is parsed once. The fit's scans then read just two numeric columns of this copy.
-        records = materialize(valued, "records")
+    spark = records.sparkSession
+    with VersionedFolder(spark, output).replacement(main="lines") as folder:
         journal = FitJournal(spark, join_path(folder, "iterations"))
         fit = fit_model(records, "value", k, "line_id", tol, journal=journal)
         save_centers(spark, join_path(folder, "centers.txt"), fit.centers)

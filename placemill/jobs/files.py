@@ -24,13 +24,15 @@ class MergedText:
     folder: str
 
 
-def compact_tree(spark: SparkSession, tree: str, output: str, num_files: int) -> DataFrame:
+def compact_tree(
+    spark: SparkSession, tree: str, output: str, num_files: int, encoding: str | None = None
+) -> DataFrame:
     """Rewrite a tree's lines into at most ``num_files`` files, and return them as read back.
 
     Unlike plain concatenation, this never fuses a last line without a line end with the next.
     """
     require_absent(spark, output)
-    compact_files(read_tree(spark, tree), output, num_files)
+    compact_files(read_tree(spark, tree, encoding), output, num_files)
     return scan_lines(spark, escape_glob(output))
 
 
@@ -40,13 +42,14 @@ def merge_files(
     output: str,
     num_files: int | None = None,
     numbered: bool = False,
+    encoding: str | None = None,
 ) -> MergedText:
     """Append files in the listed order, replacing an earlier result.
 
     If ``numbered``, the returned lines have their ``position``, at the cost of a checkpoint.
     """
-    ordered = sort_rows(read_listed_files(spark, paths), ["file_id", "line_index"], num_files)
-    lines = ordered.select("file_id", "line")
+    listed = read_listed_files(spark, paths, encoding)
+    lines = sort_rows(listed, ["file_id", "line_index"], num_files).select("file_id", "line")
     with VersionedFolder(spark, output).replacement() as folder:
         lines = checkpoint(lines) if numbered else lines
         write_lines(lines, folder)
@@ -54,10 +57,10 @@ def merge_files(
 
 
 def write_region_totals(
-    spark: SparkSession, tree: str, regions: DataFrame, output: str
+    spark: SparkSession, tree: str, regions: DataFrame, output: str, encoding: str | None = None
 ) -> DataFrame:
     """Write a table of the populated cities, their files and their inhabitants per region key."""
     require_absent(spark, output)
-    totals = region_file_totals(parse_records(read_tree(spark, tree)), regions, "file_id")
+    totals = region_file_totals(parse_records(read_tree(spark, tree, encoding)), regions, "file_id")
     totals.write.parquet(output)
     return read_parquet(spark, totals.schema, output)

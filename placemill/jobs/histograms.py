@@ -26,7 +26,12 @@ _GAPS = ("\t", "\t\t", "\t\t", "\t\t")
 
 
 def write_log_histogram(
-    spark: SparkSession, cities: str, output: str, mode: str = "count", base: float | None = None
+    spark: SparkSession,
+    cities: str,
+    output: str,
+    mode: str = "count",
+    base: float | None = None,
+    encoding: str | None = None,
 ) -> DataFrame:
     """Report the cities per logarithmic population class, under one header line.
 
@@ -35,7 +40,8 @@ def write_log_histogram(
     """
     require_absent(spark, output)
     build = histograms.log_histogram if mode == "count" else histograms.log_histogram_stats
-    histogram = checkpoint(build(parse_records(read_lines(spark, cities)), "population", base))
+    records = parse_records(read_lines(spark, cities, encoding=encoding))
+    histogram = checkpoint(build(records, "population", base))
     columns = histogram.columns
     gaps = _GAPS[: len(columns) - 1]
     header = "".join(_TITLES[name] + gap for name, gap in zip(columns, (*gaps, "")))
@@ -44,11 +50,15 @@ def write_log_histogram(
 
 
 def write_subdecade_histogram(
-    spark: SparkSession, cities: str, output: str, steps: int = DEFAULT_STEPS
+    spark: SparkSession,
+    cities: str,
+    output: str,
+    steps: int = DEFAULT_STEPS,
+    encoding: str | None = None,
 ) -> DataFrame:
     """Report ``lower_bound<TAB>n,min,max,avg`` in ``steps`` bins per power of ten, zeros first."""
     require_absent(spark, output)
-    records = parse_records(read_lines(spark, cities))
+    records = parse_records(read_lines(spark, cities, encoding=encoding))
     histogram = checkpoint(histograms.subdecade_histogram(records, "population", steps))
     fields = ["lower_bound", "n", "min_value", "max_value", "avg_value"]
     write_report(histogram, join_fields(fields, ["\t", ",", ",", ","]), "bin", output)
@@ -100,7 +110,7 @@ class StoredHistogram:
             summary.write.parquet(join_path(folder, "summary"))
             all_files = merged_files.union(new_files.table).hint("rebalance")
             all_files.write.parquet(join_path(folder, "files"))
-            self.store.commit(before, [folder])
+            self.store.commit(before, [folder], main="summary")
         return new_files.rows
 
     def _read(self, part: str) -> DataFrame:
@@ -108,7 +118,9 @@ class StoredHistogram:
         return read_parquet(self.spark, self._SCHEMAS[part], *paths)
 
 
-def merge_delivery(spark: SparkSession, cities: str, store: str) -> int:
+def merge_delivery(
+    spark: SparkSession, cities: str, store: str, encoding: str | None = None
+) -> int:
     """Merge the new files under ``cities`` into a :class:`StoredHistogram`; returns how many."""
-    lines, file_names = read_lines(spark, cities), read_file_names(spark, cities)
+    lines, file_names = read_lines(spark, cities, encoding=encoding), read_file_names(spark, cities)
     return StoredHistogram(spark, store).merge(lines, file_names)

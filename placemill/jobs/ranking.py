@@ -11,12 +11,14 @@ from placemill.storage.files import require_absent
 from placemill.storage.workspace import checkpoint
 
 
-def write_top_cities(spark: SparkSession, cities: str, output: str, k: int) -> DataFrame:
+def write_top_cities(
+    spark: SparkSession, cities: str, output: str, k: int, encoding: str | None = None
+) -> DataFrame:
     """Write ``rank<TAB>city population`` for the ``k`` largest distinct pairs; none for k <= 0."""
     if not isinstance(k, int):
         raise ValueError(f"k must be a whole number, not {k!r}")
     require_absent(spark, output)
-    records = parse_records(read_lines(spark, cities))
+    records = parse_records(read_lines(spark, cities, encoding=encoding))
     top = checkpoint(ranked_top_k(records, "population", "city", k))
     write_report(top, join_fields(top.columns, ["\t", " "]), "rank", output)
     return top

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from placemill.functions.formatting import join_fields
 from placemill.operators.joins import REGION_KEY, enrich_join, lookup_inner, lookup_left
-from placemill.operators.ordering import sort_within_groups
+from placemill.operators.ordering import sort_rows
 from placemill.operators.records import (
     CITY_LAYOUT,
     REGION_LAYOUT,
@@ -21,7 +21,7 @@ from placemill.operators.statistics import sectioned_stats
 from placemill.sources.sinks import write_delimited, write_lines
 from placemill.sources.text import read_lines
 from placemill.storage.files import require_absent
-from placemill.storage.workspace import checkpoint
+from placemill.storage.workspace import cached, checkpoint, materialize
 
 log = logging.getLogger(__name__)
 
@@ -37,7 +37,12 @@ class EnrichedCities:
 
 
 def write_region_lookup(
-    spark: SparkSession, kind: str, cities: str, regions: str, output: str
+    spark: SparkSession,
+    kind: str,
+    cities: str,
+    regions: str,
+    output: str,
+    encoding: str | None = None,
 ) -> DataFrame:
     """Write ``region_name<TAB>city`` for the cities and their regions.
 
@@ -48,43 +53,45 @@ def write_region_lookup(
         raise ValueError(f"unknown join kind {kind!r}; choose from {sorted(JOIN_KINDS)}")
     require_absent(spark, output)
     joined = JOIN_KINDS[kind](
-        _records(spark, cities, CITY_LAYOUT).select(*REGION_KEY, "city"),
-        _records(spark, regions, REGION_LAYOUT),
+        _records(spark, cities, CITY_LAYOUT, encoding).select(*REGION_KEY, "city"),
+        _records(spark, regions, REGION_LAYOUT, encoding),
         REGION_KEY,
         "region_name",
     )
-    laid_out = sort_within_groups(joined, REGION_KEY) if kind == "inner" else joined
+    laid_out = joined
+    if kind == "inner":
+        # A sort reads its input twice. From this copy, the text is parsed and joined only once.
+        joined = materialize(joined, "joined")
+        laid_out = sort_rows(joined, REGION_KEY)
     write_delimited(laid_out.select("region_name", "city"), output)
     return joined.select("region_name", "city")
 
 
-def enrich_cities(spark: SparkSession, cities: str, regions: str, output: str) -> EnrichedCities:
+def enrich_cities(
+    spark: SparkSession, cities: str, regions: str, output: str, encoding: str | None = None
+) -> EnrichedCities:
     """Join regardless of key case, and write ``(country,region_code,(city,...,region_name))``."""
     require_absent(spark, output)
-    joined = enrich_join(
-        _records(spark, cities, CITY_LAYOUT), _records(spark, regions, REGION_LAYOUT), REGION_KEY
-    )
-    key = join_fields(REGION_KEY, ",")
-    rest = join_fields([name for name in joined.columns if name not in REGION_KEY], ",")
-    lines = joined.select(F.concat(F.lit("("), key, F.lit(",("), rest, F.lit("))")).alias("line"))
-    written = Observation()
-    write_lines(lines.observe(written, F.count("*").alias("n")), output)
-    log.info("wrote %d cities with a region to %s", written.get["n"], output)
-    return EnrichedCities(joined, written.get["n"])
+    records = _records(spark, cities, CITY_LAYOUT, encoding)
+    return _write_enriched(records, _records(spark, regions, REGION_LAYOUT, encoding), output)
 
 
-def city_report(spark: SparkSession, cities: str, regions: str, output: str) -> DataFrame:
-    """Run :func:`enrich_cities`, and return population statistics in three sections.
+def city_report(
+    spark: SparkSession, cities: str, regions: str, output: str, encoding: str | None = None
+) -> DataFrame:
+    """Write what :func:`enrich_cities` does, and return population statistics in three sections.
 
     ``summary`` covers the named cities, ``decade`` has a row per power of ten, and ``joined``
     counts the written records. Populations may be any number here, not only integers.
     """
-    joined = enrich_cities(spark, cities, regions, output).count
-    records = coerce_numeric(_records(spark, cities, CITY_LAYOUT), {"population": "double"})
-    return checkpoint(sectioned_stats(records, "population", "city")).unionByName(
-        local_table(spark, [("joined", joined)], "section string, n bigint"),
-        allowMissingColumns=True,
-    )
+    require_absent(spark, output)
+    listed = _records(spark, regions, REGION_LAYOUT, encoding)
+    with cached(_records(spark, cities, CITY_LAYOUT, encoding)) as records:
+        joined = _write_enriched(records, listed, output).count
+        numbers = coerce_numeric(records, {"population": "double"})
+        statistics = checkpoint(sectioned_stats(numbers, "population", "city"))
+    count = local_table(spark, [("joined", joined)], "section string, n bigint")
+    return statistics.unionByName(count, allowMissingColumns=True)
 
 
 def describe_report(report: DataFrame) -> str:
@@ -104,5 +111,15 @@ def describe_report(report: DataFrame) -> str:
     )
 
 
-def _records(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    return split_records(read_lines(spark, path), layout).select(layout.names)
+def _write_enriched(cities: DataFrame, regions: DataFrame, output: str) -> EnrichedCities:
+    joined, key = enrich_join(cities, regions, REGION_KEY), join_fields(REGION_KEY, ",")
+    rest = join_fields([name for name in joined.columns if name not in REGION_KEY], ",")
+    lines = joined.select(F.concat(F.lit("("), key, F.lit(",("), rest, F.lit("))")).alias("line"))
+    written = Observation()
+    write_lines(lines.observe(written, F.count("*").alias("n")), output)
+    log.info("wrote %d cities with a region to %s", written.get["n"], output)
+    return EnrichedCities(joined, written.get["n"])
+
+
+def _records(spark: SparkSession, path: str, layout: Layout, encoding: str | None) -> DataFrame:
+    return split_records(read_lines(spark, path, encoding=encoding), layout).select(layout.names)

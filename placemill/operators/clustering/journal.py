@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from placemill.functions.parsing import parse_number
 from placemill.operators.clustering.iteration import Step
 from placemill.storage import files
+from placemill.storage.versions import resolve
 
 
 class FitJournal:
@@ -53,4 +54,5 @@ def save_centers(spark: SparkSession, path: str, centers: Sequence[float]) -> No
 
 def load_centers(spark: SparkSession, path: str) -> DataFrame:
     """Read a file with one number per line as a stored model."""
-    return spark.read.text(path).select(parse_number("value").alias("center")).dropna()
+    lines = spark.read.text(resolve(spark, path))
+    return lines.select(parse_number("value").alias("center")).dropna()

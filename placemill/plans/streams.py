@@ -13,7 +13,7 @@ def stream_clean_cities(spark: SparkSession, folder: str) -> DataFrame:
     New places can be queried as soon as their file arrives. Each is appended exactly once.
     """
     lines, output = _stream(spark, folder, "city_lines")
-    return cities.start_cleaning(lines, output).finish()
+    return cities.start_cleaning(lines, output).finish().drop("file_name")
 
 
 def stream_log_histogram(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from placemill.operators.records import CITY_LAYOUT
 from placemill.storage.files import escape_glob, is_file, join_path
+from placemill.storage.versions import published_paths, resolve
 
 _CITY_FIELDS = ", ".join(f"{name} {sql_type}" for name, sql_type in CITY_LAYOUT.types.items())
 
@@ -32,9 +33,15 @@ def table_path(folder: str, name: str) -> str:
     return join_path(folder, f"{name}.parquet")
 
 
+def open_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Read Parquet at a path that a user named, which may be a published output."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(*resolve(spark, path))
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table against its declared schema, which spares the job that would infer one."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    return open_table(spark, table_path(folder, name), SCHEMAS[name])
 
 
 def read_model(spark: SparkSession, folder: str, model_name: str) -> DataFrame:
@@ -50,10 +57,17 @@ def stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> Da
     return spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * cores)
 
 
+def require_growing(spark: SparkSession, path: str) -> None:
+    """Refuse to stream from a published output, whose rows would all arrive with every version."""
+    if published_paths(spark, path) is not None:
+        raise ValueError(f"{path} is replaced as a whole, so it can't be read as a stream")
+
+
 def stream_parquet(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read a Parquet file, or the files that arrive in a folder, as a stream."""
+    require_growing(spark, path)
     if is_file(spark, path):
         # A stream takes a folder or a pattern, so name the file by a pattern.
         folder, slash, name = path.rpartition("/")

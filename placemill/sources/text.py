@@ -1,35 +1,49 @@
-"""Reading UTF-8 text files as lines.
+"""Reading text files as lines.
 
-Lines end at LF, CRLF or a lone CR. As everywhere in Spark, files whose names start with ``_`` or
-``.`` count as bookkeeping and are skipped.
+Lines end at LF, CRLF or a lone CR. Text is UTF-8 unless a single-byte ``encoding`` is named, such
+as ``ISO-8859-1``. A published output is read as its current result.
+
+Folders of city or region files follow the convention of Spark and Hadoop that names starting with
+``_`` or ``.`` are not data. Trees and lists of files are read whatever the names in them.
 
 Deliveries are often landed as Parquet first, with a row per line or per file. The ``read_``
 functions take a path that ends in ``.parquet`` for such a table and any other for text, so the
 jobs run on either.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placemill.operators.numbering import running_totals
 from placemill.operators.records import CITY_LAYOUT, Layout, explode_files, parse_records
 from placemill.operators.small_tables import attach, local_table
-from placemill.sources.tables import SCHEMAS, stream_parquet, stream_reader
+from placemill.sources import trees
+from placemill.sources.tables import (
+    SCHEMAS,
+    open_table,
+    require_growing,
+    stream_parquet,
+    stream_reader,
+)
 from placemill.storage import files
+from placemill.storage.versions import published_paths, resolve
 from placemill.storage.workspace import materialize
 
 Paths = str | Sequence[str]
 
+# With this, files are split by ``spark.sql.files.maxPartitionBytes`` alone, and not by the number
+# of cores or the size of a batch.
+FIXED_SPLITS = {"spark.sql.files.minPartitionNum": "1"}
 
-def scan_lines(spark: SparkSession, paths: Paths, encoding: str | None = None) -> DataFrame:
-    """The ``file_name`` and ``line`` of files and of folders at every depth.
 
-    Name the ``encoding`` of files that are in a single-byte one, such as ``ISO-8859-1``.
-    """
-    line = F.decode(F.col("line").cast("binary"), encoding) if encoding else F.col("line")
-    return _scan(spark, paths).select(_file_name(), line.alias("line"))
+def scan_lines(spark: SparkSession, paths: Paths, encoding: str | None = None) -> DataFrame:
+    """The ``file_name`` and ``line`` of files and of folders at every depth."""
+    return _scan(spark, _resolved(spark, paths), encoding).select("file_name", "line")
 
 
 def scan_delimited(
@@ -39,95 +53,184 @@ def scan_delimited(
     return parse_records(scan_lines(spark, paths, encoding), layout).select(layout.names)
 
 
-def scan_numbered_lines(spark: SparkSession, paths: Paths) -> DataFrame:
+def scan_numbered_lines(
+    spark: SparkSession,
+    paths: Paths,
+    encoding: str | None = None,
+    annotate: Callable[[DataFrame], DataFrame] = lambda lines: lines,
+) -> DataFrame:
     """:func:`scan_lines` with a ``line_id`` that counts from 1 through the files in path order.
 
     Large files are still read in parallel, and no line is shuffled. The lines are numbered in a
-    scratch copy, because Spark may cut the files into other splits each time it reads them.
+    scratch copy, because Spark may cut the files into other splits each time it reads them. The
+    columns that ``annotate`` adds are stored in that same copy.
     """
-    lines, split = materialize(_scan(spark, paths), "lines"), ["_path", "_start"]
+    lines = materialize(annotate(_scan(spark, _resolved(spark, paths), encoding)), "lines")
+    split = ["file_name", "_start"]
     sizes = lines.groupBy(*split).agg(F.count("*").alias("n"), F.min("_tick").alias("first"))
     shift = F.col("running_n") - F.col("n") - F.col("first") + 1
     shifts = running_totals(sizes, split, sums=["n"]).select(*split, shift.alias("_shift"))
     line_id = (F.col("_tick") + F.col("_shift")).alias("line_id")
-    return attach(lines, shifts, split).select(line_id, _file_name(), "line")
+    return attach(lines, shifts, split).select(line_id, *lines.drop("_start", "_tick").columns)
+
+
+def scan_tree(spark: SparkSession, path: str, encoding: str | None = None) -> DataFrame:
+    """:func:`scan_lines` for all files of a tree. Only known bookkeeping is skipped, and logged."""
+    roots = published_paths(spark, path) or [path]
+    listing = trees.list_tree(spark, roots, data_only=True)
+    visible = _scan(spark, list(map(files.escape_glob, roots)), encoding)
+    hidden = _scan_hidden(listing.where("is_hidden"), encoding)
+    return visible.union(hidden).select("file_name", "line")
 
 
-def scan_listed_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def scan_listed_files(
+    spark: SparkSession, paths: Sequence[str], encoding: str | None = None
+) -> DataFrame:
     """The lines of a list of files, in which a file may come twice.
 
-    ``file_id`` is the place in the list, from 1, and ``line_index`` sorts a file's lines.
+    ``file_id`` is the place in the list, from 1, and ``line_index`` sorts a file's lines. A
+    published text counts as one file.
     """
-    for path in paths:
-        if not files.is_file(spark, path):
-            raise FileNotFoundError(f"{path} is not a file")
-        if path.rpartition("/")[2].startswith(("_", ".")):
-            raise ValueError(f"Spark would skip {path} as a hidden file")
-    uris = [files.file_uri(spark, path) for path in paths]
-    listing = local_table(spark, enumerate(uris, start=1), "file_id bigint, _path string")
-    once_each = [files.escape_glob(path) for path in dict(zip(uris, paths)).values()]
-    lines = attach(_scan(spark, once_each), listing, ["_path"])
-    return lines.select("file_id", F.struct("_start", "_tick").alias("line_index"), "line")
-
-
-def read_lines(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
+    listed = [
+        (number, file, files.file_uri(spark, file))
+        for number, path in enumerate(paths, start=1)
+        for file in _files_of(spark, path)
+    ]
+    once_each = {uri: file for _, file, uri in listed}
+    hidden = {uri for uri, file in once_each.items() if trees.is_hidden(file.rpartition("/")[2])}
+    visible = [files.escape_glob(file) for uri, file in once_each.items() if uri not in hidden]
+    scans = [_scan(spark, visible, encoding)]
+    if hidden:
+        scans.append(_scan_hidden(local_table(spark, zip(hidden), "uri string"), encoding))
+    listing = local_table(spark, listed, "file_id bigint, file string, file_name string")
+    lines = attach(reduce(DataFrame.union, scans), listing.drop("file"), ["file_name"])
+    line_index = F.struct("file_name", "_start", "_tick").alias("line_index")
+    return lines.select("file_id", line_index, "line")
+
+
+def read_lines(
+    spark: SparkSession, path: str, numbered: bool = False, encoding: str | None = None
+) -> DataFrame:
     """The lines of text files or of a table of lines, with a ``line_id`` if ``numbered``."""
     if not _is_table(path):
-        return (scan_numbered_lines if numbered else scan_lines)(spark, path)
-    lines = spark.read.schema(SCHEMAS["city_lines"]).parquet(path)
+        return (scan_numbered_lines if numbered else scan_lines)(spark, path, encoding)
+    lines = open_table(spark, path, SCHEMAS["city_lines"])
     return lines if numbered else lines.drop("line_id")
 
 
+def store_lines(
+    spark: SparkSession,
+    path: str,
+    annotate: Callable[[DataFrame], DataFrame],
+    encoding: str | None = None,
+) -> DataFrame:
+    """One scratch copy of the numbered :func:`read_lines` and the columns ``annotate`` adds."""
+    if _is_table(path):
+        return materialize(annotate(read_lines(spark, path, numbered=True)), "lines")
+    return scan_numbered_lines(spark, path, encoding, annotate)
+
+
 def read_file_names(spark: SparkSession, path: str) -> DataFrame:
     """Each ``file_name`` of :func:`read_lines`. Text files are only listed, not read."""
     if _is_table(path):
         return read_lines(spark, path).select("file_name").distinct()
-    listing = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    listing = spark.read.format("binaryFile").load(resolve(spark, path), recursiveFileLookup=True)
     return listing.select(F.col("_metadata.file_path").alias("file_name"))
 
 
-def read_tree(spark: SparkSession, path: str) -> DataFrame:
+def read_tree(spark: SparkSession, path: str, encoding: str | None = None) -> DataFrame:
     """``file_id`` and ``line`` of a folder tree or of a table of whole files."""
     if _is_table(path):
         return read_listed_files(spark, [path]).drop("line_index")
-    return scan_lines(spark, path).withColumnRenamed("file_name", "file_id")
+    return scan_tree(spark, path, encoding).withColumnRenamed("file_name", "file_id")
 
 
-def read_listed_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def read_listed_files(
+    spark: SparkSession, paths: Sequence[str], encoding: str | None = None
+) -> DataFrame:
     """:func:`scan_listed_files`, or the same for one table of whole files."""
     if len(paths) == 1 and _is_table(paths[0]):
-        tree = spark.read.schema(SCHEMAS["source_files"]).parquet(paths[0])
-        return explode_files(tree.drop("file_path"))
-    return scan_listed_files(spark, paths)
+        return explode_files(open_table(spark, paths[0], SCHEMAS["source_files"]).drop("file_path"))
+    return scan_listed_files(spark, paths, encoding)
 
 
 def read_line_stream(
-    spark: SparkSession, path: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    files_per_batch: int | None = None,
+    numbered: bool = True,
+    encoding: str | None = None,
 ) -> DataFrame:
-    """The lines that arrive in a folder or a table of lines. Plain text has no ``line_id``."""
+    """The lines that arrive in a folder or a table of lines, with a ``line_id`` if ``numbered``.
+
+    For text, the id starts at a hash of the file's path and rises, with gaps, through the file.
+    Under ``FIXED_SPLITS`` it depends on neither the order of arrival nor the cluster.
+    """
     if _is_table(path):
-        return stream_parquet(spark, path, SCHEMAS["city_lines"], files_per_batch)
-    return stream_reader(spark, files_per_batch).text(path, recursiveFileLookup=True).select(
-        F.lit(None).cast("bigint").alias("line_id"),
+        lines = stream_parquet(spark, path, SCHEMAS["city_lines"], files_per_batch)
+        return lines if numbered else lines.drop("line_id")
+    require_growing(spark, path)
+    # A split has at most one line more than it has bytes, so its ids end before the next one's.
+    of_file = F.shiftrightunsigned(F.xxhash64("_metadata.file_path"), 2)
+    lines = stream_reader(spark, files_per_batch).text(path, recursiveFileLookup=True).select(
+        (of_file + 2 * F.col("_metadata.file_block_start")).alias("line_id"),
         F.col("_metadata.file_path").alias("file_name"),
-        F.col("value").alias("line"),
+        _decoded(F.col("value"), encoding),
     )
+    return _count_within_splits(lines) if numbered else lines.drop("line_id")
+
+
+def _count_within_splits(lines: DataFrame) -> DataFrame:
+    """Add each line's place in its split to the ``line_id`` that the whole split shares."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counted = {}
+        for batch in batches:
+            ids = batch["line_id"].to_numpy().copy()
+            for run in np.split(ids, np.flatnonzero(np.diff(ids)) + 1):
+                before = counted.get(run[0], 0)
+                counted[run[0]] = before + len(run)
+                run += before + np.arange(len(run))
+            yield batch.set_column(0, "line_id", pa.array(ids))
+
+    return lines.mapInArrow(count, lines.schema.toNullable())
 
 
 def _is_table(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def _file_name() -> Column:
-    return F.col("_path").alias("file_name")
+def _resolved(spark: SparkSession, paths: Paths) -> list[str]:
+    paths = [paths] if isinstance(paths, str) else paths
+    return [pattern for path in paths for pattern in resolve(spark, path)]
+
 
+def _files_of(spark: SparkSession, path: str) -> list[str]:
+    """A file itself, or the files of a published text."""
+    (place,) = published = published_paths(spark, path) or [path]
+    if files.is_file(spark, place):
+        return published
+    if place == path:
+        raise FileNotFoundError(f"{path} is not a file")
+    names = files.list_names(spark, place)
+    return [files.join_path(place, name) for name in names if not trees.is_hidden(name)]
 
-def _scan(spark: SparkSession, paths: Paths) -> DataFrame:
+
+def _decoded(line: Column, encoding: str | None) -> Column:
+    return (F.decode(line.cast("binary"), encoding) if encoding else line).alias("line")
+
+
+def _scan(spark: SparkSession, patterns: list[str], encoding: str | None) -> DataFrame:
     """Each line with its file, the start of its split, and a counter that rises in a split."""
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    return spark.read.text(paths, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("_path"),
+    return spark.read.text(patterns, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_start"),
         F.monotonically_increasing_id().alias("_tick"),
-        F.col("value").alias("line"),
+        _decoded(F.col("value"), encoding),
     )
+
+
+def _scan_hidden(listing: DataFrame, encoding: str | None) -> DataFrame:
+    """The columns of :func:`_scan` for files that Spark won't read."""
+    lines = trees.read_file_lines(listing)
+    return lines.select("uri", F.lit(0), "line_index", _decoded(F.col("line"), encoding))

@@ -3,14 +3,16 @@
 Overwriting a folder in place destroys the old result before the new one exists. Here every result
 goes into a fresh subfolder and becomes current when a small manifest appears::
 
-    output/
-      _versions/0000000002.json      {"folders": ["data-9f2c..."], "facts": {...}}
+    output/_versions/
+      0000000002.json                {"folders": ["_versions/data-9f2c..."], "facts": {...}}
       data-41d7.../                  superseded
       data-9f2c.../part-00000...     current
 
-A stop midway leaves the earlier version current, and nothing ever reads the leftovers. One writer
-at a time is assumed. Folders of earlier runs are never deleted; :meth:`VersionedFolder.superseded`
-lists them for whoever manages retention. The manifests must all be kept.
+Every reader of this library passes its input through :func:`resolve`, so the output's own path
+stands for its current result. Other readers skip ``_versions``, and so never mix versions or see
+what a stopped run left behind. One writer at a time is assumed. Folders of earlier runs are never
+deleted; :meth:`VersionedFolder.superseded` lists them for whoever manages retention. The manifests
+must all be kept.
 """
 
 import json
@@ -24,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from placemill.storage import files
+from placemill.storage.manifests import VERSIONS, manifest_name, result_folders
 
 
 @dataclass(frozen=True)
@@ -62,6 +65,14 @@ class VersionedFolder:
             raise FileNotFoundError(f"nothing is published in {self.root}")
         return paths[-1]
 
+    def result_paths(self, part: str | None = None) -> list[str]:
+        """Where the newest version keeps a named part, by default that of the fact ``main``."""
+        number = self._newest_number()
+        if number == 0:
+            raise FileNotFoundError(f"nothing is published in {self.root}")
+        manifest = files.read_small_file(self.spark, self._manifest(number))
+        return [files.join_path(self.root, name) for name in result_folders(manifest, part)]
+
     def read(
         self, schema: StructType | str | None = None, version: Version | None = None
     ) -> DataFrame:
@@ -73,7 +84,7 @@ class VersionedFolder:
 
     def new_path(self) -> str:
         """An unused folder to write into. It is invisible until it is committed."""
-        path = files.join_path(self.root, f"data-{uuid.uuid4().hex}")
+        path = files.join_path(self.root, VERSIONS, f"data-{uuid.uuid4().hex}")
         self._made[path] = None
         return path
 
@@ -86,7 +97,8 @@ class VersionedFolder:
     def commit(self, after: Version, paths: Sequence[str], **facts: Any) -> None:
         """Make ``paths`` the version that follows ``after``; fails if another one already does."""
         number = after.number + 1
-        manifest = {"folders": [path.rpartition("/")[2] for path in paths], "facts": facts}
+        inside = files.join_path(self.root, "")
+        manifest = {"folders": [path.removeprefix(inside) for path in paths], "facts": facts}
         files.create_small_file(self.spark, self._manifest(number), json.dumps(manifest))
         for path, last_used in self._made.items():
             if last_used is None or path in paths:
@@ -105,8 +117,9 @@ class VersionedFolder:
 
     def superseded(self) -> list[str]:
         """The data folders that the current version doesn't use."""
-        names = files.list_names(self.spark, self.root)
-        paths = {files.join_path(self.root, name) for name in names if name.startswith("data-")}
+        folder = files.join_path(self.root, VERSIONS)
+        names = files.list_names(self.spark, folder)
+        paths = {files.join_path(folder, name) for name in names if name.startswith("data-")}
         return sorted(paths - set(self.current().paths))
 
     def prune_own(self, keep_versions: int) -> None:
@@ -124,7 +137,7 @@ class VersionedFolder:
                 del self._made[path]
 
     def _manifest(self, number: int) -> str:
-        return files.join_path(self.root, "_versions", f"{number:010d}.json")
+        return files.join_path(self.root, manifest_name(number))
 
     def _newest_number(self) -> int:
         """Versions count up without gaps, so a few probes find the last without a listing."""
@@ -135,3 +148,19 @@ class VersionedFolder:
             else:
                 stride //= 2
         return number
+
+
+def published_paths(spark: SparkSession, path: str) -> list[str] | None:
+    """The current result of a published ``output`` or ``output/part``; None for any other path."""
+    if files.exists(spark, files.join_path(path, VERSIONS)):
+        return VersionedFolder(spark, path).result_paths()
+    output, _, part = path.rstrip("/").rpartition("/")
+    if not files.exists(spark, path) and files.exists(spark, files.join_path(output, VERSIONS)):
+        return VersionedFolder(spark, output).result_paths(part)
+    return None
+
+
+def resolve(spark: SparkSession, path: str) -> list[str]:
+    """What to hand Spark's readers for an input: its :func:`published_paths`, else itself."""
+    published = published_paths(spark, path)
+    return [path] if published is None else list(map(files.escape_glob, published))

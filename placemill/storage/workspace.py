@@ -6,6 +6,9 @@ Whatever cuts lineage is written there, so it outlives any executor.
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +17,8 @@ from placemill.storage.files import file_uri, join_path, locate, read_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# The scratch folder that this process made under each shared folder.
-_own_folders: dict[str, str] = {}
+# The folder of the innermost scratch scope.
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 _setup = threading.Lock()
 
 
@@ -39,9 +42,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    shared = shared_folder(spark)
-    own = _own_folders.setdefault(shared, join_path(shared, f"scratch-{uuid.uuid4().hex}"))
-    return join_path(own, f"{label}-{uuid.uuid4().hex}")
+    return join_path(_scope.get() or shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -57,10 +58,27 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return read_parquet(df.sparkSession, df.schema, path)
 
 
-def release_scratch(spark: SparkSession) -> None:
-    """Remove the scratch tables that this process made. Call it once no result needs them."""
-    own = _own_folders.pop(spark.sparkContext.getCheckpointDir(), None)
-    if own is not None:
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep a DataFrame on the executors for a block. What a lost one held is computed again."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that this thread makes in the block when it ends.
+
+    The DataFrames that jobs and operators return may read those tables, so use them in the block.
+    """
+    own = scratch_path(spark, "scratch")
+    token = _scope.set(own)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
         system, location = locate(spark, own)
         system.delete(location, True)
 

@@ -10,6 +10,7 @@ from placemill.operators.joins import REGION_KEY, lookup_left, normalize_keys
 from placemill.operators.quality import quality_counters
 from placemill.operators.records import parse_records
 from placemill.operators.topk import ranked_top_k
+from placemill.sources.text import FIXED_SPLITS
 from placemill.storage.versions import Version, VersionedFolder
 from placemill.streaming.runtime import (
     SMALL_STATE,
@@ -27,9 +28,10 @@ DEFAULT_DECAY = 0.9
 
 
 def start_cleaning(lines: DataFrame, output: str, interval: str | None = None) -> RunningStream:
-    """Append the populated places among city lines to a typed table."""
-    place = ["line_id", "city", "latitude", "longitude"]
-    return append_table(clean_records(parse_records(lines), place, "population"), output, interval)
+    """Append the populated places among city lines to a typed table, each with its origin."""
+    place = ["line_id", "file_name", "city", "latitude", "longitude"]
+    places = clean_records(parse_records(lines), place, "population")
+    return append_table(places, output, interval, FIXED_SPLITS)
 
 
 def start_log_histogram(

@@ -6,8 +6,10 @@ from pathlib import Path
 import pytest
 
 from placemill import cli
+from placemill.plans.cleaning import upsert_city_updates
 from placemill.sources.tables import table_path
-from tests.helpers import write_text
+from tests.gazetteers import CITY_LINES, HEADER
+from tests.helpers import write_text, written_lines
 
 # Command lines, and something that each prints.
 COMMANDS = {
@@ -78,6 +80,41 @@ def test_versions_tells_the_current_folder_from_the_superseded(run, capsys):
     assert capsys.readouterr().out == f"current\t{new}\nsuperseded\t{old}\n"
 
 
+def test_a_command_reads_only_the_last_merge_at_the_named_path(run, capsys, tmp_path):
+    two = write_text(tmp_path / "two", "\n".join(CITY_LINES[1:3]))
+    for command in ("merge {cities} {out}", f"merge {two} {{out}}", "clean {out} {out}-once"):
+        assert run(command) == 0
+    assert "nb_cities=2\n" in capsys.readouterr().out
+    assert [run("merge {out} {out} {out}"), run("clean {out} {out}-twice")] == [0, 0]
+    assert "nb_cities=4\n" in capsys.readouterr().out
+
+
+def test_a_published_table_is_revised_in_place_and_exported(spark, run, awkward, output):
+    commands = ["publish {table} {out}"] * 2 + ["upsert {out} {updates} {out}", "export {out} {out}2"]
+    assert list(map(run, commands)) == [0] * 4
+    lines = [line for line in written_lines(f"{output}2") if line != HEADER]
+    assert len(lines) == upsert_city_updates(spark, awkward).count()
+
+
+def test_the_parts_of_an_output_are_read_by_name(run, capsys):
+    commands = [
+        "load {cities} {out}",
+        "export {out} {out}-text",
+        "compact {out}/quarantine {out}-rejected 1",
+        "cluster {out}-text {out}-model 2 4",
+        "resume-fit {out} population {out}-model/centers.txt {out}-journal",
+    ]
+    assert list(map(run, commands)) == [0] * 5
+    printed = capsys.readouterr().out
+    assert "wrote 2 lines" in printed and printed.endswith("1 50.0 1000.0\n")
+
+
+def test_names_in_another_encoding_stay_apart(run, capsys, tmp_path):
+    (tmp_path / "old").write_bytes("aa,béta,B,01,5,1,1\naa,bèta,B,01,5,1,1".encode("latin-1"))
+    assert run(f"top {tmp_path}/old {{out}} 5 --encoding ISO-8859-1") == 0
+    assert capsys.readouterr().out == "1\tbéta 5\n2\tbèta 5\n"
+
+
 @pytest.mark.parametrize(
     "command",
     [

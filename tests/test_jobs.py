@@ -12,7 +12,7 @@ import pytest
 from placemill.jobs import cleaning, clustering, files, histograms, ranking, regions, tables
 from placemill.operators.clustering.steps import TooFewValues
 from placemill.operators.records import Layout
-from placemill.sources import sinks, text
+from placemill.sources import sinks, text, trees
 from placemill.sources.tables import read_table
 from placemill.storage.versions import VersionedFolder
 from tests.gazetteers import CITY_LINES, HEADER
@@ -162,6 +162,29 @@ def test_compaction_reads_every_depth_and_fuses_no_lines(spark, tmp_path, output
     assert read_back.count() == 6
 
 
+def test_compaction_loses_no_file_for_its_name(spark, tmp_path, output, caplog):
+    names = ["a.txt", "_b.txt", ".c.txt", "_2024/d.txt", "sub/__init__.py", "_k=v/e", "_f=g"]
+    names += ["_metadata/h", "sub/_metadata", ".é %41/[i]*"]
+    for name in [*names, "_SUCCESS", "sub/.gone.crc", "_temporary/0/part-0"]:
+        write_text(tmp_path / "tree" / name, name)
+    (tmp_path / "tree" / "_j.gz").write_bytes(gzip.compress("\ufeffj\r\n\rk".encode()))
+    for content in ("superseded", "current"):
+        source = write_text(tmp_path / content, content)
+        files.merge_files(spark, [source], str(tmp_path / "tree" / "published"))
+    files.compact_tree(spark, str(tmp_path / "tree"), output, num_files=2)
+    assert sorted(written_lines(output)) == sorted([*names, "j", "", "k", "current"])
+    assert "bookkeeping" in caplog.text
+
+
+def test_hidden_files_merge_in_order_across_chunks(spark, tmp_path, output, monkeypatch):
+    monkeypatch.setattr(trees, "CHUNK_BYTES", 5)
+    lines = ["x" * (length % 13 + 1) for length in range(60)]
+    hidden, plain = write_text(tmp_path / "_x", "\r\n".join(lines)), write_text(tmp_path / "y", "y")
+    assert written_lines(files.merge_files(spark, [hidden], output).folder) == lines
+    merged = files.merge_files(spark, [hidden, plain, hidden], output)
+    assert written_lines(merged.folder) == [*lines, "y", *lines]
+
+
 def test_a_byte_order_mark_inside_a_line_survives_the_trip(spark, table, output):
     lines = table("line string", [("\N{BYTE ORDER MARK}a",)] * 3)
     sinks.compact_files(lines, output, 1)

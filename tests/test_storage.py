@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from placemill.sources.tables import open_table, stream_parquet
 from placemill.storage import files, workspace
 from placemill.storage.versions import VersionedFolder
 from tests.helpers import rows, write_text
@@ -60,15 +61,32 @@ def test_lineage_is_cut_in_the_folder_that_the_session_names(spark, tmp_path):
     assert all(str(own) in path for path in workspace.materialize(spark.range(2), "x").inputFiles())
 
 
-def test_releasing_scratch_spares_what_others_keep_there(spark):
+def test_a_scratch_scope_removes_only_what_was_made_in_it(spark):
     others = files.join_path(workspace.shared_folder(spark), "of-another-job")
     files.create_small_file(spark, others, "x")
-    written = workspace.materialize(spark.range(2), "ids").inputFiles()
-    workspace.release_scratch(spark)
-    assert not files.exists(spark, written[0])
+    with workspace.scratch_scope(spark):
+        outer = workspace.materialize(spark.range(2), "ids").inputFiles()[0]
+        with workspace.scratch_scope(spark):
+            inner = workspace.materialize(spark.range(2), "ids").inputFiles()[0]
+        assert files.exists(spark, outer) and not files.exists(spark, inner)
+    assert not files.exists(spark, outer)
     assert files.exists(spark, others)
 
 
+def test_a_path_stands_for_its_latest_complete_result_only(spark, output):
+    store = VersionedFolder(spark, output)
+    store.write(spark.range(100))
+    with pytest.raises(FileNotFoundError):
+        open_table(spark, output)
+    store.replace(spark.range(3))
+    store.replace(spark.range(2))
+    store.write(spark.range(100))
+    assert rows(open_table(spark, output)) == [(0,), (1,)]
+    assert spark.read.schema("id bigint").parquet(output, recursiveFileLookup=True).isEmpty()
+    with pytest.raises(ValueError, match="stream"):
+        stream_parquet(spark, output, "id bigint")
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=workspace.CHECKPOINT_SETTING):

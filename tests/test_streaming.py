@@ -145,6 +145,23 @@ def test_a_running_stream_of_text_publishes_as_lines_arrive(spark, tmp_path):
     assert spark.conf.getAll == settings
 
 
+def test_streamed_text_lines_keep_their_ids_however_they_arrive(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": 900, "spark.sql.files.openCostInBytes": 1})
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 7})
+    for name in "ab":
+        write_text(tmp_path / "inbox" / name, "".join(f",,,,{n},1,1\n" for n in range(1, 201)))
+
+    def cleaned(files_per_batch):
+        lines = read_line_stream(spark, str(tmp_path / "inbox"), files_per_batch)
+        table = cities.start_cleaning(lines, str(tmp_path / f"out{files_per_batch}")).finish()
+        return rows(table.select("file_name", "line_id", "population"))
+
+    places = cleaned(1)
+    assert places == cleaned(2)
+    assert len({line_id for _, line_id, _ in places}) == 400
+    assert [population for _, _, population in places] == list(range(1, 201)) * 2
+
+
 @pytest.mark.parametrize(("decay", "center", "weight"), [(1, 20, 3), (0.5, 25, 2), (0, 40, 1)])
 def test_centres_follow_the_stream_and_forget(spark, table, tmp_path, decay, center, weight):
     model = table("center double", [(0.0,), (1000.0,)])

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from placemill.functions.aggregates import quality_columns
 from placemill.functions.formatting import join_fields
 from placemill.operators.cleaning import clean_records
-from placemill.operators.ordering import sort_rows
 from placemill.operators.quality import rejected_lines
 from placemill.operators.records import coerce_numeric, format_lines, parse_records, split_records
-from placemill.sources.sinks import write_lines
+from placemill.sources.sinks import sort_for_files, write_lines
 from placemill.sources.text import read_lines
 from placemill.storage.files import join_path, read_parquet, require_absent
 from placemill.storage.versions import VersionedFolder
@@ -52,7 +51,7 @@ def clean_cities(
     # A sort reads its input twice. From this copy, the text is parsed and counted only once.
     kept = materialize(clean_records(counted, place, "population"), "cleaned")
     keyed = kept.select(join_fields(place, ",").alias("place"), "population")
-    write_lines(format_lines(sort_rows(keyed, keyed.columns), keyed.columns, "\t"), output)
+    write_lines(format_lines(sort_for_files(keyed, keyed.columns), keyed.columns, "\t"), output)
     log.info("cleaned %s: %s", cities, counters.get)
     return CleanedCities(kept, counters.get)
 

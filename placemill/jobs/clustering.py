@@ -12,9 +12,8 @@ from placemill.operators.clustering.assignment import with_cluster
 from placemill.operators.clustering.fit import SUM_TOLERANCE, fit_model
 from placemill.operators.clustering.iteration import Fit
 from placemill.operators.clustering.journal import FitJournal, save_centers
-from placemill.operators.ordering import sort_rows
 from placemill.operators.records import CITY_LAYOUT, FIELDS, with_fields
-from placemill.sources.sinks import write_lines
+from placemill.sources.sinks import sort_for_files, write_lines
 from placemill.sources.text import store_lines
 from placemill.storage.files import join_path
 from placemill.storage.versions import VersionedFolder
@@ -89,7 +88,7 @@ def _fit_and_publish(
         fit = fit_model(records, "value", k, "line_id", tol, journal=journal)
         save_centers(spark, join_path(folder, "centers.txt"), fit.centers)
         labelled = with_cluster(records, "value", fit.centers)
-        ordered = sort_rows(labelled.select("line", "cluster"), ["line"], num_files)
+        ordered = sort_for_files(labelled.select("line", "cluster"), ["line"], num_files)
         lines = ordered.select(F.concat_ws(",", "line", "cluster").alias("line"))
         write_lines(lines, join_path(folder, "lines"))
     return ClusteredLines(labelled, fit, folder)

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from placemill.functions.formatting import join_fields
 from placemill.operators.records import parse_records
-from placemill.operators.topk import ranked_top_k
-from placemill.sources.sinks import write_report
+from placemill.operators.topk import MAX_HEAP_ROWS, ranked_top_k
+from placemill.sources.sinks import sort_for_files, write_lines, write_report
 from placemill.sources.text import read_lines
 from placemill.storage.files import require_absent
 from placemill.storage.workspace import checkpoint
@@ -20,5 +20,9 @@ def write_top_cities(
     require_absent(spark, output)
     records = parse_records(read_lines(spark, cities, encoding=encoding))
     top = checkpoint(ranked_top_k(records, "population", "city", k))
-    write_report(top, join_fields(top.columns, ["\t", " "]), "rank", output)
+    line = join_fields(top.columns, ["\t", " "])
+    if k > MAX_HEAP_ROWS:
+        write_lines(sort_for_files(top, ["rank"]).select(line.alias("line")), output)
+    else:
+        write_report(top, line, "rank", output)
     return top

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from placemill.functions.formatting import join_fields
 from placemill.operators.joins import REGION_KEY, enrich_join, lookup_inner, lookup_left
-from placemill.operators.ordering import sort_rows
 from placemill.operators.records import (
     CITY_LAYOUT,
     REGION_LAYOUT,
@@ -18,7 +17,7 @@ from placemill.operators.records import (
 )
 from placemill.operators.small_tables import local_table
 from placemill.operators.statistics import sectioned_stats
-from placemill.sources.sinks import write_delimited, write_lines
+from placemill.sources.sinks import sort_for_files, write_delimited, write_lines
 from placemill.sources.text import read_lines
 from placemill.storage.files import require_absent
 from placemill.storage.workspace import cached, checkpoint, materialize
@@ -62,7 +61,7 @@ def write_region_lookup(
     if kind == "inner":
         # A sort reads its input twice. From this copy, the text is parsed and joined only once.
         joined = materialize(joined, "joined")
-        laid_out = sort_rows(joined, REGION_KEY)
+        laid_out = sort_for_files(joined, REGION_KEY)
     write_delimited(laid_out.select("region_name", "city"), output)
     return joined.select("region_name", "city")
 

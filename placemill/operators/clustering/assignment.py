@@ -5,19 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from placemill.functions.buckets import magnitude_cell
-from placemill.functions.columns import ColumnOrName, as_column, clamp, double_array
+from placemill.functions.columns import ColumnOrName, as_column, double_array
 from placemill.functions.geometry import squared_distance
 from placemill.functions.validity import is_finite
 from placemill.operators.clustering.iteration import borders
-from placemill.operators.small_tables import broadcast_if_small
+from placemill.operators.numbering import running_totals
+from placemill.operators.small_tables import attach, measure
+from placemill.operators.topk import leading_rows
 
 # The most centres that travel to the tasks as a constant.
 MAX_INLINE_CENTERS = 65_535
-
-_JOIN_RESOLUTION = 32
-# Values beyond this share the outermost join cells, which keeps the open-ended clusters short.
-_JOIN_REACH = 1e19
+# A join cuts the number line this often at most. A row then meets a centre for each 2,000 of them.
+_MAX_CUTS = 4095
 
 
 def count_below(
@@ -82,17 +81,18 @@ def inline_centers(centers: DataFrame, limit: int = MAX_INLINE_CENTERS) -> list[
 
 
 def center_list(centers: DataFrame) -> list[float]:
-    """:func:`inline_centers` for the fits, which hold their model in memory."""
-    values = inline_centers(centers)
-    if values is None:
-        raise ValueError(f"a fit takes at most {MAX_INLINE_CENTERS} centres")
-    return values
+    """:func:`inline_centers` of any length, for the fits, which return their model as a list."""
+    return sorted(usable_centers(centers).toArrow()["center"].to_pylist())
 
 
 def numbered_centers(centers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """:func:`usable_centers` with their ``cluster`` numbers."""
-    ascending = Window.partitionBy(*by).orderBy("center")
-    return usable_centers(centers, by).withColumn("cluster", F.row_number().over(ascending) - 1)
+    usable = measure(usable_centers(centers, by))
+    if usable.is_small:
+        ascending = Window.partitionBy(*by).orderBy("center")
+        return usable.table.withColumn("cluster", F.row_number().over(ascending) - 1)
+    cluster = (F.col("position") - 1).cast("int").alias("cluster")
+    return running_totals(usable.table, ["center"], by).select(*by, "center", cluster)
 
 
 def assign_nearest(
@@ -120,22 +120,41 @@ def join_nearest(
 ) -> DataFrame:
     """Pair each row with its nearest centre in every model; ``by`` tells the models apart.
 
-    A centre is listed under each magnitude cell between its two neighbours. That makes this an
-    equi-join in which a row meets only the centres around its own value.
+    The number line is cut into cells at a bounded random choice of the centres, and a centre is
+    listed under each cell between its two neighbours. That makes this an equi-join in which a row
+    meets only the centres around its own value. Hot cells are salted.
     """
+    numbered = numbered_centers(centers, by)
+    largest = numbered.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
+    cuts = center_list(leading_rows(numbered, [F.xxhash64("center")], min(largest, _MAX_CUTS)))
 
-    def cell(column: Column) -> Column:
-        return magnitude_cell(clamp(column, -_JOIN_REACH, _JOIN_REACH), _JOIN_RESOLUTION)
+    def with_cell(rows: DataFrame, number: Column, name: str) -> DataFrame:
+        searched = count_below(rows, number, double_array(cuts), len(cuts), name)
+        # Behind a generator, the search is not copied into the conditions of the join.
+        return searched.withColumn(name, F.explode(F.array(name)))
 
-    ascending = Window.partitionBy(*by).orderBy("center")
     center, below, above = F.col("center"), F.col("_below"), F.col("_above")
-    listed = (
-        numbered_centers(centers, by)
-        .withColumn("_below", F.lag(center, 1, float("-inf")).over(ascending))
-        .withColumn("_above", F.lead(center, 1, float("inf")).over(ascending))
-        .withColumn("_cell", F.explode(F.sequence(cell(below), cell(above))))
-    )
+    spans = with_cell(with_cell(_with_neighbours(numbered, by), below, "_from"), above, "_to")
+    listed = spans.withColumn("_cell", F.explode(F.sequence("_from", "_to"))).drop("_from", "_to")
     v = F.col(value).cast("double")
     nearest = is_finite(v) & (v - below > center - v) & (v - center <= above - v)
-    joined = df.join(broadcast_if_small(listed), (cell(v) == F.col("_cell")) & nearest, how)
+    joined = attach(with_cell(df, v, "_cell"), listed, ["_cell"], how, nearest)
     return joined.select(*df.columns, *by, "cluster", "center")
+
+
+def _with_neighbours(numbered: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add the centres ``_below`` and ``_above``, without a window over a whole model."""
+
+    def center_at(step: int) -> Column:
+        return F.max(F.when(F.col("_step") == step, F.col("center")))
+
+    return (
+        numbered.withColumn("_step", F.explode(F.sequence(F.lit(-1), F.lit(1))))
+        .groupBy(*by, (F.col("cluster") - F.col("_step")).alias("cluster"))
+        .agg(
+            center_at(0).alias("center"),
+            F.coalesce(center_at(-1), F.lit(float("-inf"))).alias("_below"),
+            F.coalesce(center_at(1), F.lit(float("inf"))).alias("_above"),
+        )
+        .where(F.col("center").isNotNull())
+    )

@@ -12,12 +12,23 @@ from pyspark.sql import functions as F
 from placemill.functions.columns import double_array
 from placemill.functions.validity import is_finite
 from placemill.operators.cleaning import with_row_sum
-from placemill.operators.clustering.assignment import center_list, count_below, with_cluster
+from placemill.operators.clustering.assignment import (
+    MAX_INLINE_CENTERS,
+    center_list,
+    count_below,
+    with_cluster,
+)
 from placemill.operators.clustering.cells import observations, solve_exactly
 from placemill.operators.clustering.iteration import Cells, Fit, Step, borders
 from placemill.operators.clustering.journal import FitJournal
-from placemill.operators.clustering.steps import TooFewValues, require_clusters
+from placemill.operators.clustering.steps import (
+    TooFewValues,
+    require_clusters,
+    seed_centers,
+    update_centers,
+)
 from placemill.operators.small_tables import local_table
+from placemill.storage.workspace import checkpoint, scratch_scope
 
 MAX_ITERATIONS = 100
 # A fit on a sum of columns stops once no centre moves by more than this.
@@ -38,6 +49,9 @@ def fit_model(
 ) -> Fit:
     """Fit ``k`` centres from the first distinct values, saving each iteration to ``journal``."""
     require_clusters(k)
+    if k > MAX_INLINE_CENTERS:
+        seeds = center_list(seed_centers(df, value, k, order_by))
+        return _iterate_by_joins(df, value, seeds, tol, max_iter, journal)
 
     def first_values(cells: Cells) -> list[float]:
         seeds = cells.seeds(k)
@@ -99,12 +113,17 @@ def resume_fit(
 ) -> list[Step]:
     """Fit from a stored model, carrying on after the iterations that ``journal`` already holds.
 
-    Returns all iterations, old and new; ``max_iter`` counts both.
+    Returns all iterations, old and new; ``max_iter`` counts both. A journal that was begun for
+    another column, start or tolerance is refused.
     """
+    first = center_list(centers)
+    journal.claim(column=value, start=first, tol=tol)
     done = journal.steps()
     if len(done) >= max_iter or (done and done[-1].converged):
         return done
-    start = done[-1].centers if done else center_list(centers)
+    start = done[-1].centers if done else first
+    if len(start) > MAX_INLINE_CENTERS:
+        return _iterate_by_joins(df, value, start, tol, max_iter, journal, done).steps
     values = observations(df, value)
     return _iterate(values, lambda _: start, len(start), tol, max_iter, journal, done).steps
 
@@ -197,3 +216,27 @@ def _iterate(
         steps += fit.steps
         if fit.converged or not fit.steps or len(steps) >= max_iter:
             return Fit(fit.centers, fit.sizes, steps, len(steps))
+
+
+def _iterate_by_joins(
+    df: DataFrame,
+    value: str,
+    centers: list[float],
+    tol: float,
+    max_iter: int,
+    journal: FitJournal | None,
+    done: Sequence[Step] = (),
+) -> Fit:
+    """:func:`_iterate` for more centres than a bounded histogram can tell apart."""
+    steps = list(done)
+    while True:
+        with scratch_scope(df.sparkSession):
+            model = checkpoint(local_table(df.sparkSession, zip(centers), "center double"))
+            updated = update_centers(df, value, model).toArrow().sort_by("cluster").to_pydict()
+        if len(steps) >= max_iter or (steps and steps[-1].converged):
+            return Fit(centers, updated["n"], steps, len(steps))
+        converged = all(abs(new - old) <= tol for new, old in zip(updated["center"], centers))
+        centers = updated["center"]
+        steps.append(Step(updated["n"], centers, converged))
+        if journal is not None:
+            journal.record(steps)

@@ -28,6 +28,17 @@ class FitJournal:
             count += 1
         return count
 
+    def claim(self, **identity) -> None:
+        """Note which fit this is, and refuse a journal that was begun for any other."""
+        path = files.join_path(self.folder, "fit.json")
+        if not files.exists(self.spark, path):
+            if len(self):
+                raise ValueError(f"{self.folder} holds the iterations of an unknown fit")
+            files.create_small_file(self.spark, path, json.dumps(identity))
+        saved = json.loads(files.read_small_file(self.spark, path))
+        if other := [name for name, value in identity.items() if saved.get(name) != value]:
+            raise ValueError(f"{self.folder} belongs to a fit with another {' and '.join(other)}")
+
     def steps(self) -> list[Step]:
         """The saved iterations in order."""
         paths = [self._path(iteration) for iteration in range(1, len(self) + 1)]

@@ -1,23 +1,32 @@
-"""Clustering by distance in two or more dimensions, with data points as centres."""
+"""Clustering by distance in two or more dimensions, with data points as centres.
+
+The distinct points are stored once, sorted by the cell of a bounded grid, and each cell is summed
+up. An iteration settles whole cells from their sums. It reads points only from the few cells that
+lie on a border between clusters or next to a mean, and the scan skips the rest. The result is that
+of going through every point.
+"""
 
-import math
 from collections.abc import Sequence
 from functools import reduce
-from operator import or_
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placemill.functions.columns import double_array
 from placemill.functions.geometry import squared_distance
 from placemill.functions.validity import is_finite
+from placemill.operators.cleaning import distinct_rows
 from placemill.operators.clustering.assignment import with_nearest_point
 from placemill.operators.clustering.fit import MAX_ITERATIONS
 from placemill.operators.clustering.steps import first_points
+from placemill.operators.ordering import sort_rows
 from placemill.operators.small_tables import local_table
+from placemill.storage.workspace import materialize
 
 Point = tuple[float, ...]
 
+MAX_CELLS = 65_536
 # Widens a bound on squared distances by more than their rounding.
 _MARGIN = 1 + 1e-9
 
@@ -28,55 +37,100 @@ def fit_point_clusters(
     """Fit ``k`` centres from the first distinct points: ``cluster, *columns, n, iterations``.
 
     Ties go to the point that is lower column by column, which is also the order of the clusters.
-    An iteration is two aggregates over the cached coordinates. No point is ever shuffled, and only
-    ``k`` rows come back.
     """
     axes = {f"_axis_{i}": F.col(name).cast("double") for i, name in enumerate(columns)}
     rows = reduce(DataFrame.where, map(is_finite, columns), df).withColumns(axes)
     centers = [tuple(seed[:-1]) for seed in first_points(rows, list(axes), k, order_by)]
-    points = rows.select(*axes).persist()
-    try:
-        members = with_nearest_point(points, list(axes), centers)
-        sizes, means = _cluster_means(members, centers)
-        iterations = 0
-        while iterations < max_iter:
-            iterations += 1
-            moved = _nearest_to_means(members, centers, means)
-            if moved == centers:
-                break
-            centers, members = moved, with_nearest_point(points, list(axes), moved)
-            sizes, means = _cluster_means(members, centers)
-    finally:
-        points.unpersist()
+    grid = _Grid(rows.select(*axes))
+    (sizes, means), iterations = grid.means(centers), 0
+    while iterations < max_iter:
+        iterations += 1
+        moved = grid.nearest_members(centers, means)
+        if moved == centers:
+            break
+        centers, (sizes, means) = moved, grid.means(moved)
     model = [(i, *center, sizes[i], iterations) for i, center in enumerate(centers)]
     coordinates = ", ".join(f"`{name}` double" for name in columns)
     schema = f"cluster int, {coordinates}, n bigint, iterations int"
     return local_table(df.sparkSession, model, schema)
 
 
-def _cluster_means(members: DataFrame, centers: list[Point]) -> tuple[list[int], list[Point]]:
-    """Each cluster's size and mean; the centre itself stands in for the mean of an empty one."""
-    *axes, cluster = members.columns
-    sizes, means = [0] * len(centers), list(centers)
-    for i, size, *mean in members.groupBy(cluster).agg(F.count("*"), *map(F.avg, axes)).collect():
-        sizes[i], means[i] = size, tuple(mean)
-    return sizes, means
+class _Grid:
+    """The stored points, and each occupied cell's count, sums and bounding box."""
 
+    def __init__(self, points: DataFrame):
+        self.axes = axes = points.columns
+        weighted = distinct_rows(points, axes, count="n").withColumn("cell", _cell_of(points))
+        self.points = materialize(sort_rows(weighted, ["cell"]), "points")
+        extremes = [extreme(axis) for extreme in (F.min, F.max) for axis in axes]
+        cells = self.points.groupBy("cell").agg(*extremes, *self._totals()).toArrow()
+        self.ids, *columns = (column.to_numpy() for column in cells.sort_by("cell").columns)
+        parts = np.split(np.column_stack(columns), [len(axes), 2 * len(axes)], axis=1)
+        self.lows, self.highs, self.totals = parts
 
-def _nearest_to_means(members: DataFrame, centers: list[Point], means: list[Point]) -> list[Point]:
-    """The member of each cluster that is nearest to its mean, in ascending order.
+    def means(self, centers: list[Point]) -> tuple[list[int], np.ndarray]:
+        """Each cluster's size and mean. The centre stands in for the mean of an empty one."""
+        owners = self._owners(centers)
+        totals = np.array([self.totals[owners == i].sum(axis=0) for i in range(len(centers))])
+        for i, *own in self._aggregate(owners < 0, centers, *self._totals()):
+            totals[i] += own
+        sizes, sums = totals[:, :1], totals[:, 1:]
+        means = np.where(sizes > 0, sums / np.maximum(sizes, 1), centers)
+        return sizes.ravel().astype(np.int64).tolist(), means
 
-    A centre is a member itself, so only the few points at least as near to a mean are compared.
-    """
-    *axes, cluster = members.columns
-    in_reach = [
-        squared_distance(axes, mean) <= math.dist(center, mean) ** 2 * _MARGIN
-        for center, mean in zip(centers, means)
-    ]
-    own_mean = [F.get(double_array(axis), cluster) for axis in zip(*means)]
-    nearest = F.min(F.struct(squared_distance(axes, own_mean), *axes))
-    finalists = members.where(reduce(or_, in_reach))
-    moved = list(centers)
-    for i, (_, *member) in finalists.groupBy(cluster).agg(nearest).collect():
-        moved[i] = tuple(member)
-    return sorted(moved)
+    def nearest_members(self, centers: list[Point], means: np.ndarray) -> list[Point]:
+        """The member of each cluster that is nearest to its mean, in ascending order."""
+        owners, is_near = self._owners(centers), np.zeros(len(self.ids), bool)
+        for i, mean in enumerate(means):
+            nearest, farthest = self._distances(mean)
+            # A centre is a member itself, and so is every point of a settled cell.
+            reach = farthest[owners == i].min(initial=((mean - centers[i]) ** 2).sum())
+            is_near |= nearest <= reach * _MARGIN
+        own_mean = [F.get(double_array(axis), "cluster") for axis in means.T]
+        best = F.min(F.struct(squared_distance(self.axes, own_mean), *self.axes))
+        moved = list(centers)
+        for i, (_, *member) in self._aggregate(is_near, centers, best):
+            moved[i] = tuple(member)
+        return sorted(moved)
+
+    def _totals(self) -> list[Column]:
+        return [F.sum("n"), *[F.sum(F.col(axis) * F.col("n")) for axis in self.axes]]
+
+    def _distances(self, point: Sequence[float]) -> tuple[np.ndarray, np.ndarray]:
+        """The least and greatest squared distance from a point to each cell's box."""
+        below, above = self.lows - point, point - self.highs
+        nearest, farthest = np.maximum(below, above).clip(0), np.minimum(below, above)
+        return (nearest**2).sum(axis=1), (farthest**2).sum(axis=1)
+
+    def _owners(self, centers: list[Point]) -> np.ndarray:
+        """For each cell the cluster that all its points belong to, or -1 if that isn't certain.
+
+        The difference of two squared distances is linear in the point, so a corner decides.
+        """
+        middles, reach = self.lows / 2 + self.highs / 2, self.highs / 2 - self.lows / 2
+        (owners, rivals), least = np.zeros((2, len(self.ids)), np.int64), np.inf
+        for i, center in enumerate(centers):
+            squared = ((middles - center) ** 2).sum(axis=1)
+            owners[squared < least], least = i, np.minimum(least, squared)
+        for center in centers:
+            swing = 2 * (reach * np.abs(np.array(centers)[owners] - center)).sum(axis=1)
+            rivals += ((middles - center) ** 2).sum(axis=1) <= (least + swing) * _MARGIN
+        return np.where(rivals == 1, owners, -1)
+
+    def _aggregate(self, chosen: np.ndarray, centers: list[Point], *aggregates: Column) -> list:
+        """Aggregate the points of the chosen cells by their cluster."""
+        if not chosen.any():
+            return []
+        points = self.points.where(f"cell IN ({','.join(map(str, self.ids[chosen]))})")
+        members = with_nearest_point(points, self.axes, centers)
+        return members.groupBy("cluster").agg(*aggregates).collect()
+
+
+def _cell_of(points: DataFrame) -> Column:
+    """The number of a point's cell in an even grid over the points' bounding box."""
+    side, cell = int(MAX_CELLS ** (1 / len(points.columns))), F.lit(0)
+    box = points.agg(*[F.array(F.min(axis), F.max(axis)) for axis in points.columns]).first()
+    for axis, (low, high) in zip(points.columns, box):
+        share = (F.col(axis) / 2 - low / 2) / (high / 2 - low / 2 or 1.0)
+        cell = cell * side + F.least(F.floor(share * side), F.lit(side - 1)).cast("int")
+    return cell

@@ -11,21 +11,19 @@ from placemill.operators.clustering.assignment import assign_nearest, join_neare
 from placemill.operators.clustering.steps import weighted_values
 from placemill.operators.numbering import cumulative_sums
 from placemill.operators.small_tables import attach
+from placemill.operators.topk import with_top_name
 
 
 def cluster_profiles(df: DataFrame, value: str, name: str, centers: DataFrame) -> DataFrame:
     """Statistics of every cluster with members, and ``top_<name>``, its largest named one."""
-    largest = F.max(F.when(is_named(name), F.struct(value, name)))
-    return (
-        assign_nearest(df.select(value, name), value, centers)
-        .groupBy("cluster")
-        .agg(
-            F.min("center").alias("center"),
-            *summary_columns(value),
-            largest[name].alias(f"top_{name}"),
-        )
-        .drop("sum_value")
+    members = assign_nearest(df.select(value, name).toDF("value", "name"), "value", centers)
+    summary = members.groupBy("cluster").agg(
+        F.min("center").alias("center"),
+        *summary_columns("value"),
+        F.max(F.when(is_named("name"), F.col("value"))).alias("value"),
     )
+    named = with_top_name(summary, members, ["cluster"], "value", "name")
+    return named.drop("sum_value", "value").withColumnRenamed("name", f"top_{name}")
 
 
 def cluster_mix(df: DataFrame, value: str, by: Sequence[str], centers: DataFrame) -> DataFrame:

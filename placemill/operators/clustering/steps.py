@@ -5,16 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from placemill.functions.columns import double_array
 from placemill.functions.validity import is_finite
 from placemill.operators.cleaning import distinct_rows
-from placemill.operators.clustering.assignment import (
-    MAX_INLINE_CENTERS,
-    center_list,
-    label_clusters,
-)
-from placemill.operators.small_tables import local_table
+from placemill.operators.clustering.assignment import assign_nearest, numbered_centers
+from placemill.operators.small_tables import attach, local_table, measure
 from placemill.operators.topk import leading_rows
+from placemill.storage.workspace import checkpoint
 
 # Room for repeats among the rows in which seeds are looked for first.
 _SPARE_ROWS = 100
@@ -29,8 +25,8 @@ class TooFewValues(ValueError):
 
 def require_clusters(k: int) -> None:
     """Reject a number of clusters that no fit can have."""
-    if not 1 <= k <= MAX_INLINE_CENTERS:
-        raise ValueError(f"k must be from 1 to {MAX_INLINE_CENTERS}, not {k}")
+    if k < 1:
+        raise ValueError(f"k must be at least 1, not {k}")
 
 
 def weighted_values(df: DataFrame, value: str) -> DataFrame:
@@ -63,27 +59,25 @@ def seed_centers(df: DataFrame, value: str, k: int, order_by: str) -> DataFrame:
 
 
 def update_centers(df: DataFrame, value: str, centers: DataFrame) -> DataFrame:
-    """One iteration from a stored model: ``cluster, old_center, n, mean, center``.
+    """One iteration from a model of any size: ``cluster, old_center, n, mean, center``.
 
     A centre without members stays where it is. One scan finds the means and another the members on
     either side of them; both send only a row per cluster on.
     """
-    old = center_list(centers)
     v, mean = F.col("value"), F.col("mean")
-    members = label_clusters(df.select(F.col(value).cast("double").alias("value")), "value", old)
-    summaries = members.groupBy("cluster").agg(F.count("*"), F.avg(v)).collect()
-    found = {cluster: summary for cluster, *summary in summaries}
-    model = local_table(
-        df.sparkSession,
-        [(i, center, *found.get(i, (0, None))) for i, center in enumerate(old)],
-        "cluster int, old_center double, n bigint, mean double",
-    )
-    means = double_array(found[i][1] if i in found else center for i, center in enumerate(old))
-    around = (
-        members.withColumn("mean", F.get(means, "cluster"))
-        .groupBy("cluster")
+    values = df.select(F.col(value).cast("double").alias("value"))
+    members = assign_nearest(values, "value", centers).drop("center")
+    means = measure(members.groupBy("cluster").agg(F.count("*").alias("n"), F.avg(v).alias("mean")))
+    around = checkpoint(
+        attach(members, means, ["cluster"])
+        .groupBy("cluster", "n", "mean")
         .agg(F.max(F.when(v <= mean, v)).alias("below"), F.min(F.when(v > mean, v)).alias("above"))
     )
     nearer_above = F.when(F.col("above") - mean < mean - F.col("below"), F.col("above"))
-    moved = F.coalesce(nearer_above, "below", "above", "old_center")
-    return model.join(around, "cluster", "left").select(*model.columns, moved.alias("center"))
+    return numbered_centers(centers).join(around, "cluster", "left").select(
+        "cluster",
+        F.col("center").alias("old_center"),
+        F.zeroifnull("n").alias("n"),
+        "mean",
+        F.coalesce(nearer_above, "below", "above", "center").alias("center"),
+    )

@@ -1,52 +1,55 @@
 """K-means segments over a few standardized features."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import add
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placemill.functions.aggregates import standard_deviation
-from placemill.functions.columns import clamp
+from placemill.functions.columns import double_array
 from placemill.operators.clustering.assignment import with_nearest_point
 from placemill.operators.clustering.steps import require_clusters
 from placemill.operators.sampling import DEFAULT_SEED
+from placemill.storage.workspace import cached
 
-# The grid reaches this many standard deviations out, and has at most this many cells in all.
-_REACH = 8
-_MAX_CELLS = 64**3
-# Coordinates are summed in whole units of this fraction of a standard deviation.
+Centers = list[list[float]]
+
+# Coordinates are summed in whole units of this fraction of a standard deviation, so that the sums
+# don't depend on their order.
 _UNITS = 2**16
-_STARTS = 8
-_MAX_ITERATIONS = 50
 
 
 def learn_segments(
-    df: DataFrame, features: Sequence[Column], k: int, seed: int = DEFAULT_SEED
+    df: DataFrame,
+    features: Sequence[Column],
+    k: int,
+    key: str,
+    seed: int = DEFAULT_SEED,
+    starts: int = 4,
+    tol: float = 1e-3,
 ) -> DataFrame:
     """Add a ``segment`` below ``k`` that groups rows with similar finite ``features``.
 
-    Each feature is scaled to variance 1. One scan then reduces the rows to the weighted centroids
-    of a bounded grid. K-means is started several times on those, at no further cost in scans, and
-    the best centres label the rows. The grid suits up to about four features.
+    Each feature is scaled to variance 1. K-means runs on all rows from several k-means++ starts,
+    which share their scans, and the best run labels the rows. A round is one aggregate that returns
+    a row per centre. Rounds go on until none explains a further ``tol`` of the variance. The draws
+    come from a hash of the unique ``key``, so reruns agree on any cluster.
     """
     require_clusters(k)
-    names = [f"_z{i}" for i in range(len(features))]
-    scaled = df.withColumns(dict(zip(names, _standardized(df, features))))
-    per_side = round(_MAX_CELLS ** (1 / len(features))) // 2
-    cells = [clamp(F.floor(F.col(z) * per_side / _REACH), -per_side, per_side - 1) for z in names]
-    sums = [F.sum(F.rint(F.col(z) * _UNITS).cast("bigint")).alias(z) for z in names]
-    grid = scaled.groupBy(*cells).agg(F.count("*").alias("n"), *sums).select("n", *names).toArrow()
-    if not len(grid):
-        return df.withColumn("segment", F.lit(0))
-
-    grid = grid.sort_by([(name, "ascending") for name in grid.column_names])
-    weights = grid["n"].to_numpy().astype(float)
-    centroids = np.column_stack([grid[z].to_numpy() / _UNITS / weights for z in names])
-    random = np.random.default_rng(seed)
-    runs = [_weighted_k_means(centroids, weights, k, random) for _ in range(_STARTS)]
-    _, centers = min(runs, key=lambda run: run[0])
-    return with_nearest_point(scaled, names, sorted(centers), "segment").drop(*names)
+    axes = [f"_z{i}" for i in range(len(features))]
+    scaled = df.withColumns(dict(zip(axes, _standardized(df, features))))
+    with cached(scaled.select(F.col(key).alias("_key"), *axes)) as points:
+        if points.isEmpty():
+            return df.withColumn("segment", F.lit(0))
+        runs, explained = _seeds(points, axes, k, starts, seed), [-1.0] * starts
+        while True:
+            before, (runs, explained) = explained, _move_to_means(points, axes, runs)
+            if all(new - old <= tol for new, old in zip(explained, before)):
+                break
+    _, centers = max(zip(explained, runs))
+    return with_nearest_point(scaled, axes, sorted(centers), "segment").drop(*axes)
 
 
 def _standardized(df: DataFrame, features: Sequence[Column]) -> list[Column]:
@@ -58,24 +61,46 @@ def _standardized(df: DataFrame, features: Sequence[Column]) -> list[Column]:
     ]
 
 
-def _weighted_k_means(
-    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> tuple[float, list[list[float]]]:
-    """One run of Lloyd's algorithm from a k-means++ start: its squared error and its centres."""
-
-    def distances(centers: np.ndarray) -> np.ndarray:
-        return sum((axis - center[:, None]) ** 2 for axis, center in zip(points.T, centers.T))
-
-    centers, odds = points[:0], weights
-    while len(centers) < k and odds.any():
-        centers = np.vstack([centers, points[random.choice(len(points), p=odds / odds.sum())]])
-        odds = weights * distances(centers).min(axis=0)
-    for _ in range(_MAX_ITERATIONS):
-        labels = distances(centers).argmin(axis=0)
-        sizes = np.bincount(labels, weights)
-        totals = np.column_stack([np.bincount(labels, weights * axis) for axis in points.T])
-        moved = totals[sizes > 0] / sizes[sizes > 0, None]
-        if np.array_equal(moved, centers):
-            break
-        centers = moved
-    return float(weights @ distances(centers).min(axis=0)), centers.tolist()
+def _seeds(points: DataFrame, axes: list[str], k: int, starts: int, seed: int) -> list[Centers]:
+    """K-means++: each row races at the speed of its squared distance to the centres so far."""
+    runs = [[[0.0] * len(axes)] * k for _ in range(starts)]
+    for step in range(k):
+        chance = F.xxhash64("_key", "_run", F.lit(f"{seed} {step}")) / 2.0**64 + 0.5
+        speed = F.try_divide(F.col("_distance") if step else F.lit(1.0), -F.log(chance))
+        fastest = [F.min_by(axis, -speed) for axis in axes]
+        for run, *winner in _assign(points, axes, runs).groupBy("_run").agg(*fastest).collect():
+            runs[run][step:] = [winner] * (k - step)
+    return runs
+
+
+def _move_to_means(
+    points: DataFrame, axes: list[str], runs: list[Centers]
+) -> tuple[list[Centers], list[float]]:
+    """One round of every run: its new centres, and the share of the variance that they explain."""
+    sums = [F.sum(F.rint(F.col(axis) * _UNITS).cast("bigint")) for axis in axes]
+    clusters = _assign(points, axes, runs).groupBy("_run", "_cluster").agg(F.count("*"), *sums)
+    moved, between, rows = [list(centers) for centers in runs], [0.0] * len(runs), 0
+    for run, cluster, size, *totals in sorted(clusters.collect()):
+        moved[run][cluster] = [total / size / _UNITS for total in totals]
+        between[run] += size * sum(x * x for x in moved[run][cluster])
+        rows += size * (run == 0)
+    return moved, [squares / rows / len(axes) for squares in between]
+
+
+def _assign(points: DataFrame, axes: list[str], runs: list[Centers]) -> DataFrame:
+    """Each point once per ``_run``, with its nearest ``_cluster`` and squared ``_distance``.
+
+    The centres are looked up in an array, so that every round can use the same compiled code.
+    """
+    k, stride = len(runs[0]), len(runs[0]) * len(axes)
+    gaps = [f"({axis} - _centers[_run * {stride} + {at}])" for at, axis in enumerate(axes * k)]
+    squares = [F.expr(f"{gap} * {gap}") for gap in gaps]
+    distances = {f"_to_{i}": reduce(add, squares[i * len(axes) :][: len(axes)]) for i in range(k)}
+    cases = " ".join(f"WHEN {distance} THEN {i}" for i, distance in enumerate(distances))
+    return (
+        points.withColumn("_run", F.explode(F.sequence(F.lit(0), F.lit(len(runs) - 1))))
+        .withColumn("_centers", double_array(x for run in runs for center in run for x in center))
+        .withColumns(distances)
+        .withColumn("_distance", F.least(*distances, F.lit(None)))
+        .withColumn("_cluster", F.expr(f"CASE _distance {cases} END"))
+    )

@@ -23,6 +23,7 @@ from placemill.storage.workspace import materialize
 _BLOCK_BITS = (14, 24)
 
 _PLACE_IN_FILES = ("_metadata.file_name", "_metadata.row_index")
+_PIECE_NUMBERS = r"^\d+$|(?<=^part-)\d+|(?<=[-.]c)\d+(?=\.)"
 
 
 def cumulative_sums(
@@ -89,8 +90,10 @@ def _number(
     """Shift a gapless counter and running sums, all within pieces, so that they go by group."""
     rows = df.select("*", as_column(piece).alias("_piece"), as_column(row).alias("position"))
     steps = {"position": F.lit(1)} | {f"running_{name}": F.zeroifnull(name) for name in sums}
-    # This window runs over one row per piece of the group.
-    so_far = Window.partitionBy(*by).orderBy("_piece")
+    # This window runs over one row per piece of the group. A file's name has the number of its task
+    # and its number within the task, either of which can outgrow its leading zeros.
+    numbers = F.regexp_extract_all(F.col("_piece").cast("string"), F.lit(_PIECE_NUMBERS), 0)
+    so_far = Window.partitionBy(*by).orderBy(numbers.cast("array<int>"))
     # What each column should be at the group's last row in a piece, less what it is there.
     shifts = [
         (F.sum(F.sum(step)).over(so_far) - F.max_by(name, "position")).alias(f"_{name}")

@@ -7,21 +7,18 @@ from pyspark.sql import functions as F
 
 from placemill.functions.columns import ColumnOrName
 
-# Part files are numbered with five digits; with more, name order would not be sort order.
-MAX_SORTED_FILES = 100_000
 # A few waves of tasks on a thousand executors.
 MAX_SUMMARY_TASKS = 16_384
 
 
 def sort_rows(df: DataFrame, by: Sequence[ColumnOrName], pieces: int | None = None) -> DataFrame:
-    """Sort into ranges, so that written files are in order both within and across files.
+    """Sort into ranges, so that rows are in order both within and across partitions.
 
     Unlike ``orderBy``, this can split a flood of equal rows over several tasks. Without
     ``pieces``, Spark fits their number to the data.
     """
-    planned = pieces or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if pieces == 0 or not 1 <= planned <= MAX_SORTED_FILES:
-        raise ValueError(f"a sorted table takes from 1 to {MAX_SORTED_FILES} pieces")
+    if pieces is not None and pieces < 1:
+        raise ValueError(f"a sorted table takes at least 1 piece, not {pieces}")
     count = [pieces] if pieces else []
     return (
         df.withColumn("_origin", F.spark_partition_id())

@@ -12,7 +12,7 @@ from placemill.functions.validity import is_located, is_named, is_valid
 from placemill.operators.cleaning import filter_valid
 from placemill.operators.joins import REGION_KEY, normalize_keys
 from placemill.operators.small_tables import attach
-from placemill.operators.topk import first_rows
+from placemill.operators.topk import first_rows, with_top_name
 
 
 def per_region(df: DataFrame, *aggregates: Column) -> DataFrame:
@@ -41,14 +41,12 @@ def region_population_stats(cities: DataFrame, regions: DataFrame) -> DataFrame:
 
 def largest_city_per_region(cities: DataFrame, regions: DataFrame) -> DataFrame:
     """Each listed region's most populous named city, and its ``share`` of such cities' total."""
-    totals = per_region(
-        filter_valid(cities, "population", name="city"),
-        F.max(F.struct("population", "city")).alias("largest"),
-        F.sum(F.col("population").cast("double")).alias("total"),
-    )
-    share = F.col("largest.population") / F.col("total")
-    largest = totals.select(*REGION_KEY, "largest.city", "largest.population", share.alias("share"))
-    return with_region_names(largest, regions)
+    named = filter_valid(cities, "population", name="city")
+    share = F.max("population") / F.sum(F.col("population").cast("double"))
+    totals = per_region(named, F.max("population").alias("population"), share.alias("share"))
+    keyed = normalize_keys(named, REGION_KEY)
+    largest = with_top_name(totals, keyed, REGION_KEY, "population", "city")
+    return with_region_names(largest.select(*REGION_KEY, "city", "population", "share"), regions)
 
 
 def top_regions(cities: DataFrame, regions: DataFrame, k: int) -> DataFrame:

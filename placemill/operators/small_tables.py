@@ -27,8 +27,9 @@ _ROW_OVERHEAD = 32
 _KEY_BUCKETS = 65_536
 # Salts land on tasks at random, so they even out only if a task has room for several.
 _SALTS_PER_TASK = 4
-# A stream salts every key alike, and its whole join side is repeated this often.
-_STREAM_SALTS = 16
+# A stream salts every key alike, and its whole join side is repeated for each salt. There are as
+# many as a key with a third of the rows needs to keep its share of the cores busy, within these.
+_STREAM_SALTS = 16, 1024
 # The most values that are written into a filter.
 _FILTER_VALUES = 1000
 
@@ -77,20 +78,25 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
 
 
 def attach(
-    df: DataFrame, side: DataFrame | Measured, keys: Sequence[str], how: str = "inner"
+    df: DataFrame,
+    side: DataFrame | Measured,
+    keys: Sequence[str],
+    how: str = "inner",
+    where: Column | None = None,
 ) -> DataFrame:
     """An ``inner``, ``left``, ``semi`` or ``anti`` join in which a key of ``df`` may be hot.
 
-    Null keys match. The other columns of ``side`` follow those of ``df``.
+    Null keys match, and rows that match must also satisfy ``where``. The other columns of ``side``
+    follow those of ``df``.
     """
     measured = side if isinstance(side, Measured) else measure(side)
     if measured.is_small:
-        return _join_on(df, measured.for_join(), keys, how)
+        return _join_on(df, measured.for_join(), keys, how, where)
     if df.isStreaming:
         salted, repeated = _salt_all_keys(df, measured.table)
     else:
         salted, repeated = _salt_hot_keys(df, measured.table, keys)
-    return _join_on(salted, repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return _join_on(salted, repeated.hint("merge"), [*keys, "_salt"], how, where).drop("_salt")
 
 
 def keep_listed(df: DataFrame, keys: Measured) -> DataFrame:
@@ -104,17 +110,22 @@ def keep_listed(df: DataFrame, keys: Measured) -> DataFrame:
     return df.where(F.col(key).isin([row[key] for row in keys.table.collect()]))
 
 
-def _join_on(df: DataFrame, side: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def _join_on(
+    df: DataFrame, side: DataFrame, keys: Sequence[str], how: str, where: Column | None
+) -> DataFrame:
     renamed = {key: f"_attached_{i}" for i, key in enumerate(keys)}
     same_key = reduce(and_, [F.col(key).eqNullSafe(F.col(new)) for key, new in renamed.items()])
-    return df.join(side.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+    matches = same_key if where is None else same_key & where
+    return df.join(side.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
 def _salt_all_keys(df: DataFrame, side: DataFrame) -> tuple[DataFrame, DataFrame]:
     """:func:`_salt_hot_keys` for a stream, whose keys can't be counted ahead."""
+    least, most = _STREAM_SALTS
+    salts = min(max(df.sparkSession.sparkContext.defaultParallelism // 3, least), most)
     return (
-        df.withColumn("_salt", F.spark_partition_id() % _STREAM_SALTS),
-        side.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_STREAM_SALTS - 1)))),
+        df.withColumn("_salt", F.spark_partition_id() % salts),
+        side.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))),
     )
 
 

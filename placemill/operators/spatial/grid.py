@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 
 from placemill.functions.aggregates import population_counters
 from placemill.functions.validity import is_located, is_valid
-from placemill.operators.spatial.linking import least_linked, least_touching
+from placemill.operators.components import connected_components
+from placemill.operators.small_tables import attach
+from placemill.operators.spatial.linking import least_touching
 from placemill.storage.workspace import checkpoint
 
-# At this, a task of settled_areas gets under two million cells; at 4 it gets about 26,000.
-MAX_CELLS_PER_DEGREE = 100
+# A task of settled_areas gets a tile of at most a million cells.
+_MAX_TILE_SIDE = 1000
 
 
 def population_grid(places: DataFrame) -> DataFrame:
@@ -38,8 +40,8 @@ def settled_areas(
     Returns ``first_row_id``, the least ``row_id`` of the area, ``n_cells``, ``n_cities`` and
     ``total_pop``.
     """
-    if not 1 <= cells_per_degree <= MAX_CELLS_PER_DEGREE:
-        raise ValueError(f"cells_per_degree must be from 1 to {MAX_CELLS_PER_DEGREE}")
+    if cells_per_degree < 1:
+        raise ValueError(f"cells_per_degree must be at least 1, not {cells_per_degree}")
     cells = (
         places.where(is_located() & is_valid("population", "positive"))
         .groupBy(
@@ -56,7 +58,7 @@ def settled_areas(
     # At this side, a full tile and all the seams of a full grid are equally large.
     tile_side = round((4 * 180 * 360 * cells_per_degree**2) ** (1 / 3))
     return (
-        with_area(cells, tile_side)
+        with_area(cells, min(tile_side, _MAX_TILE_SIDE))
         .groupBy(F.col("area").alias("first_row_id"))
         .agg(
             F.count("*").alias("n_cells"),
@@ -69,8 +71,8 @@ def settled_areas(
 def with_area(cells: DataFrame, tile_side: int) -> DataFrame:
     """Add ``area``, the least ``cell`` id that each cell at ``x, y`` reaches over touching cells.
 
-    This takes two steps however long the chains are. Tiles that overlap by one cell are labelled
-    in parallel. The cells on those seams then tell which labels belong together.
+    Tiles that overlap by one cell are labelled in parallel. The cells on those seams then tell
+    which labels belong together.
     """
 
     def tile(axis: str, shift: int = 0) -> Column:
@@ -80,24 +82,15 @@ def with_area(cells: DataFrame, tile_side: int) -> DataFrame:
         labels = least_touching(*(rows[name].to_numpy() for name in ("cell", "x", "y")))
         return rows.append_column("label", pa.array(labels))
 
-    def join_labels(seams: pa.Table) -> pa.Table:
-        labels = seams["label"].unique().to_numpy()
-        areas = least_linked(labels, seams["cell"].to_numpy(), seams["label"].to_numpy())
-        return pa.table({"label": labels, "area": areas})
-
     tiled = cells
     for axis in ("x", "y"):
         tiled = tiled.withColumn(f"tile_{axis}", F.explode(F.sequence(tile(axis, 1), tile(axis))))
     schema = tiled.withColumn("label", F.col("cell")).schema
     labelled = checkpoint(tiled.groupBy("tile_x", "tile_y").applyInArrow(label_tile, schema))
-    merged = (
-        labelled.where((F.col("x") % tile_side == 0) | (F.col("y") % tile_side == 0))
-        .select("cell", "label")
-        .groupBy()
-        .applyInArrow(join_labels, "label bigint, area bigint")
-    )
-    return (
-        labelled.where((F.col("tile_x") == tile("x")) & (F.col("tile_y") == tile("y")))
-        .join(merged, "label", "left")
-        .select(*cells.columns, F.coalesce("area", "label").alias("area"))
-    )
+    seams = labelled.where((F.col("x") % tile_side == 0) | (F.col("y") % tile_side == 0))
+    linked = checkpoint(connected_components(seams.select("cell", "label")))
+    least = linked.groupBy("component").agg(F.min("node").alias("area"))
+    merged = attach(linked, least, ["component"]).select(F.col("node").alias("label"), "area")
+    own = labelled.where((F.col("tile_x") == tile("x")) & (F.col("tile_y") == tile("y")))
+    area = F.coalesce("area", "label").alias("area")
+    return attach(own, merged, ["label"], "left").select(*cells.columns, area)

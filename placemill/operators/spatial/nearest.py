@@ -7,6 +7,7 @@ task. Dense areas get small tiles and empty ones stay large, and no site is ever
 far away. A tile with many points is salted, so a hot spot is shared out too.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 from itertools import product
 
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from placemill.functions.geometry import squared_distance
-from placemill.operators.small_tables import broadcast_if_small, measure
+from placemill.operators.small_tables import attach, broadcast_if_small, measure
 from placemill.operators.spatial.search import MATCH_SCHEMA, match_batches, match_block, may_win
 from placemill.storage.workspace import materialize
 
@@ -29,7 +30,7 @@ _CUTS = 4
 _SMALLEST_SIDE = 2.0**-41
 
 # A tile goes by its middle, which no tile of another size shares.
-_TILE = ["_mx", "_my"]
+TILE = ["_mx", "_my"]
 
 
 def nearest_site(
@@ -49,63 +50,69 @@ def nearest_site(
     if not distinct.rows:
         return points.selectExpr("id", "bigint(NULL) AS site", "double(NULL) AS distance")
     if not distinct.is_small:
-        return _match_tiles(*_cut_tiles(points, distinct.table, tile_sites), block_points)
+        return _match_tiles(*cut_tiles(points, distinct.table, tile_sites), block_points)
     shared = points.sparkSession.sparkContext.broadcast(distinct.table.toArrow())
     return points.mapInArrow(
         lambda batches: match_batches(batches, shared.value, block_points), MATCH_SCHEMA
     )
 
 
-def _cut_tiles(points: DataFrame, sites: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
-    """Each point under its tile, and each site under every tile in which it may be nearest."""
-    settled, side = [], 2 * EXTENT / _CUTS
-    points = points.withColumns(_tile_around(side))
-    candidates = _hand_down(sites.withColumns({middle: F.lit(0.0) for middle in _TILE}), side)
+def cut_tiles(
+    points: DataFrame, sites: DataFrame, limit: int, by: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """Each point under its ``TILE``, and each site under every tile in which it may be nearest.
+
+    Tiles are cut until none has more than ``limit`` sites. Each group of ``by`` has its own.
+    """
+    settled, side, tile = [], 2 * EXTENT, [*by, *TILE]
+    # The root's middle is 0. Were it a constant, the joins below would lose their keys.
+    root = {middle: F.floor(F.col(axis) / side + 0.5) * side for middle, axis in zip(TILE, "xy")}
+    points, candidates = points.withColumns(root), sites.withColumns(root)
     while side > _SMALLEST_SIDE:
-        crowded = measure(candidates.groupBy(*_TILE).count().where(F.col("count") > limit))
+        crowded = measure(candidates.groupBy(tile).count().where(F.col("count") > limit))
         if not crowded.rows:
             break
         side /= _CUTS
-        settled.append(candidates.join(crowded.for_join(), _TILE, "anti"))
-        candidates = _hand_down(candidates.join(crowded.for_join(), _TILE, "semi"), side)
+        settled.append(attach(candidates, crowded, tile, "anti"))
+        candidates = _hand_down(attach(candidates, crowded, tile, "semi"), side, by)
         finer = {
             name: F.when(F.col("count").isNull(), F.col(name)).otherwise(middle)
             for name, middle in _tile_around(side).items()
         }
-        points = points.join(crowded.for_join(), _TILE, "left").withColumns(finer).drop("count")
+        points = attach(points, crowded, tile, "left").withColumns(finer).drop("count")
     return points, reduce(DataFrame.unionByName, settled, candidates)
 
 
 def _tile_around(side: float) -> dict[str, Column]:
-    return {name: (F.floor(F.col(axis) / side) + 0.5) * side for name, axis in zip(_TILE, "xy")}
+    return {name: (F.floor(F.col(axis) / side) + 0.5) * side for name, axis in zip(TILE, "xy")}
 
 
-def _hand_down(candidates: DataFrame, side: float) -> DataFrame:
+def _hand_down(candidates: DataFrame, side: float, by: Sequence[str]) -> DataFrame:
     """Cut tiles into children of ``side``, each with the sites that can rival its most central."""
     shifts = [(i - (_CUTS - 1) / 2) * side for i in range(_CUTS)]
     middles = [
-        F.struct(*[(F.col(middle) + shift).alias(middle) for middle, shift in zip(_TILE, pair)])
+        F.struct(*[(F.col(middle) + shift).alias(middle) for middle, shift in zip(TILE, pair)])
         for pair in product(shifts, repeat=2)
     ]
-    children = candidates.select("id", "x", "y", F.inline(F.array(*middles)))
-    from_middle = squared_distance(["x", "y"], _TILE)
-    anchors = children.groupBy(*_TILE).agg(
+    children = candidates.select(*by, "id", "x", "y", F.inline(F.array(*middles)))
+    from_middle = squared_distance(["x", "y"], TILE)
+    anchors = children.groupBy(*by, *TILE).agg(
         F.min_by("x", from_middle).alias("_ax"), F.min_by("y", from_middle).alias("_ay")
     )
-    site, anchor, middle = ([F.col(n) for n in names] for names in ("xy", ["_ax", "_ay"], _TILE))
+    site, anchor, middle = ([F.col(n) for n in names] for names in ("xy", ["_ax", "_ay"], TILE))
     rivals = may_win(site, anchor, middle, (side / 2, side / 2), F.abs)
-    kept = children.join(broadcast_if_small(anchors), _TILE).where(rivals)
+    kept = attach(children, anchors, [*by, *TILE]).where(rivals)
     return materialize(kept.select(children.columns), "tiles")
 
 
 def _match_tiles(points: DataFrame, candidates: DataFrame, block_points: int) -> DataFrame:
     """Deal each tile's points into blocks, and search every block with its tile's sites."""
-    sizes = points.groupBy(*_TILE).agg(F.ceil(F.count("*") / block_points).alias("_blocks"))
+    sizes = points.groupBy(*TILE).agg(F.ceil(F.count("*") / block_points).alias("_blocks"))
     sizes = broadcast_if_small(sizes)
 
     def blocks(rows: DataFrame, block: Column) -> GroupedData:
         key = {"_tile_x": F.col("_mx"), "_tile_y": F.col("_my"), "_block": block}
-        keyed = rows.join(sizes, _TILE).withColumns(key)
+        keyed = rows.join(sizes, TILE).withColumns(key)
         return keyed.select(*key, "id", "x", "y").groupBy(*key)
 
     return (

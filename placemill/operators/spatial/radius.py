@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from placemill.functions.geometry import is_within_radius, squared_distance
 from placemill.operators.numbering import cumulative_sums
-from placemill.operators.small_tables import broadcast_if_small
+from placemill.operators.small_tables import attach
 from placemill.operators.topk import leading_rows
 
 # Cells are this much wider than the radius, so that rounding can't put a neighbour two cells away.
@@ -75,13 +75,10 @@ def totals_around_hubs(
         .withColumn("_cell_x", F.explode(F.sequence(cell("_hub_x") - 1, cell("_hub_x") + 1)))
         .withColumn("_cell_y", F.explode(F.sequence(cell("_hub_y") - 1, cell("_hub_y") + 1)))
     )
-    near = (
-        (cell(x) == F.col("_cell_x"))
-        & (cell(y) == F.col("_cell_y"))
-        & (squared_distance([x, y], ["_hub_x", "_hub_y"]) < radius * radius)
-    )
+    places = df.select(value, x, y, cell(x).alias("_cell_x"), cell(y).alias("_cell_y"))
+    near = squared_distance([x, y], ["_hub_x", "_hub_y"]) < radius * radius
     return (
-        df.join(broadcast_if_small(listed), near)
+        attach(places, listed, ["_cell_x", "_cell_y"], where=near)
         .groupBy("_hub", "_hub_value")
         .agg(F.count("*"), F.sum(value))
         .toDF(row_id, value, "n_near", "pop_near")

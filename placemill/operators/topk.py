@@ -1,22 +1,29 @@
 """The first k rows of an order, overall or per group."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placemill.functions.buckets import magnitude_cell
 from placemill.functions.columns import ColumnOrName
+from placemill.functions.validity import is_named
 from placemill.operators.cleaning import filter_valid
+from placemill.operators.numbering import running_totals
 from placemill.operators.ordering import in_bounded_tasks
 from placemill.operators.small_tables import attach, measure
 
+# The most rows that are gathered in one task. For more, the table is sorted in ranges instead.
+MAX_HEAP_ROWS = 1_000_000
 # The first k distinct rows are looked for among this many times k rows before the whole table.
 _SURPLUS = 4
 
 
 def leading_rows(df: DataFrame, order: Sequence[ColumnOrName], k: int) -> DataFrame:
     """The first ``k`` rows, from a bounded heap in every task; none if ``k`` is below 1."""
+    if k > MAX_HEAP_ROWS:
+        return first_rows(df, order, k).drop("rank")
     return in_bounded_tasks(df).orderBy(*order).limit(max(k, 0))
 
 
@@ -28,6 +35,9 @@ def first_rows(
     Every task sends on only its own first ``k`` of a group. For groups, Spark makes that cut up to
     a ``k`` of ``spark.sql.optimizer.windowGroupLimitThreshold``.
     """
+    if k > MAX_HEAP_ROWS:
+        numbered = running_totals(df, order, by).where(F.col("position") <= k)
+        return numbered.select(F.col("position").cast("int").alias("rank"), *df.columns)
     finalists = df if by else leading_rows(df, order, k)
     rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     return finalists.select(rank.alias("rank"), "*").where(F.col("rank") <= k)
@@ -52,6 +62,20 @@ def top_k(df: DataFrame, value: str, name: str, k: int = 10) -> DataFrame:
     return ranked_top_k(df, value, name, k).drop("rank")
 
 
+def with_top_name(
+    summary: DataFrame, df: DataFrame, by: Sequence[str], value: str, name: str
+) -> DataFrame:
+    """Add to a summary by group the greatest ``name`` among the rows that have its ``value``.
+
+    Taking the maximum of value and name together would sort the whole table, because Spark can't
+    hash-aggregate text. This way only the few rows at each group's top are sorted.
+    """
+    summary = measure(summary)
+    tops = replace(summary, table=summary.table.select(*by, value))
+    leaders = attach(df.where(is_named(name)).select(*by, value, name), tops, [*by, value], "semi")
+    return summary.table.join(leaders.groupBy(*by).agg(F.max(name).alias(name)), list(by), "left")
+
+
 def _distinct_contenders(
     df: DataFrame, value: str, order: Sequence[ColumnOrName], k: int, by: Sequence[str]
 ) -> DataFrame:

@@ -84,7 +84,7 @@ def learn_city_segments(spark: SparkSession, folder: str) -> DataFrame:
     """
     places = filter_valid(read_table(spark, folder, "cities"), "population").where(is_located())
     features = [F.log10("population"), F.col("latitude"), F.col("longitude")]
-    return learn_segments(places, features, k=5).select("row_id", "segment")
+    return learn_segments(places, features, k=5, key="row_id").select("row_id", "segment")
 
 
 def impute_population(spark: SparkSession, folder: str) -> DataFrame:

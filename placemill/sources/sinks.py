@@ -14,6 +14,9 @@ from placemill.operators.ordering import sort_rows
 from placemill.operators.records import format_lines
 from placemill.storage.versions import VersionedFolder
 
+# Part files are numbered with five digits; with more, name order would not be sort order.
+MAX_SORTED_FILES = 100_000
+
 _BOM = "\N{BYTE ORDER MARK}"
 
 # These make the CSV writer copy one column verbatim: it quotes a value that holds the separator
@@ -29,6 +32,17 @@ _VERBATIM_CSV = {
 }
 
 
+def sort_for_files(
+    df: DataFrame, by: Sequence[ColumnOrName], num_files: int | None = None
+) -> DataFrame:
+    """Sort so that the files written from the result, read in name order, give the sorted rows."""
+    if num_files and num_files > MAX_SORTED_FILES:
+        raise ValueError(f"a sorted output has at most {MAX_SORTED_FILES} files")
+    planned = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    too_many = num_files is None and planned > MAX_SORTED_FILES
+    return sort_rows(df, by, MAX_SORTED_FILES if too_many else num_files)
+
+
 def write_lines(lines: DataFrame, path: str, header: str | None = None) -> None:
     """Write the column ``line`` as a UTF-8 text file per task, under ``header`` if given."""
     if header is not None:
@@ -73,5 +87,5 @@ def publish_sorted(
 ) -> str:
     """Publish Parquet files that are sorted within and, in name order, across files."""
     with VersionedFolder(df.sparkSession, path).replacement() as folder:
-        sort_rows(df, by, num_files).write.option("maxRecordsPerFile", 0).parquet(folder)
+        sort_for_files(df, by, num_files).write.option("maxRecordsPerFile", 0).parquet(folder)
     return folder

@@ -56,6 +56,16 @@ def least_squared_error(values, k):
     )
 
 
+def components(nodes, links):
+    """For each node, the set of those that it reaches."""
+    groups = {node: frozenset([node]) for node in nodes}
+    for left, right in links:
+        if right not in groups[left]:
+            merged = groups[left] | groups[right]
+            groups.update(dict.fromkeys(merged, merged))
+    return groups
+
+
 def touching_groups(cells):
     """The sets of grid cells that are linked through their eight neighbours."""
     unvisited, groups = set(cells), []

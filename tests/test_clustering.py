@@ -2,14 +2,16 @@
 
 import math
 import random
+from bisect import bisect
 from collections import defaultdict
+from statistics import fmean
 
 import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from placemill.operators.clustering import assignment, cells, fit, steps
+from placemill.operators.clustering import assignment, cells, fit, points, steps
 from placemill.operators.clustering.grouped import fit_per_group
 from placemill.operators.clustering.iteration import Cells, border
 from placemill.operators.clustering.journal import FitJournal, load_centers, save_centers
@@ -189,11 +191,55 @@ def test_resumed_fit_skips_saved_iterations_and_ignores_a_half_written_one(
     assert len(fit.resume_fit(numbered(values), "v", stored, journal, max_iter=2)) == 2
     # Made up for the test: what a stop in the middle of saving leaves behind.
     (tmp_path / ".iteration-00003.json.0.draft").write_text('{"sizes": [1, ')
-    other_start = table("center double", [(5.0,)])
-    resumed = fit.resume_fit(numbered(values), "v", other_start, journal)
+    resumed = fit.resume_fit(numbered(values), "v", stored, journal)
     assert [step.centers for step in resumed] == brute_force.fit(values, start)
     assert journal.steps() == resumed
-    assert fit.resume_fit(numbered([]), "v", other_start, journal) == resumed
+    assert fit.resume_fit(numbered([]), "v", stored, journal) == resumed
+
+
+@pytest.mark.parametrize("column, center, tol", [("id", 1.0, 0), ("v", 2.0, 0), ("v", 1.0, 0.5)])
+def test_the_journal_of_another_fit_is_refused(spark, table, numbered, output, column, center, tol):
+    values, journal = numbered([1, 5, 9]), FitJournal(spark, output)
+    fit.resume_fit(values, "v", table("center double", [(1.0,)]), journal)
+    with pytest.raises(ValueError, match="another"):
+        fit.resume_fit(values, column, table("center double", [(center,)]), journal, tol)
+
+
+def test_a_model_of_70_000_centres_equals_brute_force(spark, output):
+    scattered = spark.range(150_000).selectExpr("pmod(xxhash64(id), 1000000) / 4 AS v")
+    stored = spark.range(70_000).selectExpr("double(3 * id) AS center")
+    values, centers = (df.toArrow()[0].to_pylist() for df in (scattered, stored))
+    history = []
+    for _ in range(2):
+        members = defaultdict(list)
+        for value in values:
+            at = bisect(centers, value)
+            members[brute_force.nearest(value, centers[max(at - 1, 0) : at + 1])].append(value)
+        groups = [members.get(center, [center]) for center in centers]
+        history.append(centers := [brute_force.nearest(fmean(own), own) for own in groups])
+    fitted = fit.resume_fit(scattered, "v", stored, FitJournal(spark, output), max_iter=2)
+    assert [step.centers for step in fitted] == history
+
+
+def test_a_fit_by_joins_equals_a_fit_on_cells(numbered, monkeypatch):
+    values = numbered(draw("a third are copies"))
+    on_cells = fit.fit_model(values, "v", 4, "id", max_iter=2)
+    monkeypatch.setattr(fit, "MAX_INLINE_CENTERS", 3)
+    assert fit.fit_model(values, "v", 4, "id", max_iter=2) == on_cells
+
+
+def test_rounds_of_a_fit_of_points_read_only_chosen_cells(spark, monkeypatch):
+    shares, aggregate = [], points._Grid._aggregate
+
+    def watched(grid, chosen, *others):
+        shares.append(grid.totals[chosen, 0].sum() / grid.totals[:, 0].sum())
+        return aggregate(grid, chosen, *others)
+
+    monkeypatch.setattr(points._Grid, "_aggregate", watched)
+    square = spark.range(90_000).selectExpr("id", "id * 7 % 300 AS x", "id * 113 % 90000 div 300 y")
+    model = points.fit_point_clusters(square, ["x", "y"], 3, "id", max_iter=3)
+    assert sum(row.n for row in model.collect()) == 90_000
+    assert len(shares) == 7 and max(shares) < 0.02
 
 
 def test_saved_centres_come_back_unchanged(spark, tmp_path):

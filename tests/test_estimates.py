@@ -148,6 +148,13 @@ def test_segments_explain_half_of_the_variance(spark, folder):
     assert (squared.argmin(axis=1) == segments).mean() >= 0.9
 
 
+def test_far_outliers_get_segments_of_their_own(spark, tmp_path):
+    latitudes = [0.0] * 19_899 + [6.3] * 100 + [85.0]
+    places = [(i, "aa", "x", "X", "01", 70, latitude, 0.0) for i, latitude in enumerate(latitudes)]
+    segments = estimates.learn_city_segments(spark, gazetteers.write(tmp_path, {"cities": places}))
+    assert sorted(n for _, n in rows(segments.groupBy("segment").count())) == [1, 100, 19_899]
+
+
 def test_identical_places_form_one_segment(spark, tmp_path):
     copies = [(i, "aa", "x", "X", "01", 70, 0.1, 0.3) for i in range(9)]
     segments = estimates.learn_city_segments(spark, gazetteers.write(tmp_path, {"cities": copies}))

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from placemill.operators import numbering, ordering, topk
-from tests.helpers import executed_plan, ordered, rows
+from placemill.sources.sinks import sort_for_files
+from tests.helpers import executed_plan, ordered, plan_of, rows
 
 RECORDS = "g string, id bigint, v bigint"
 
@@ -84,6 +85,21 @@ def test_top_pairs_of_groups_under_a_flood_of_copies(table, records, k):
     assert rows(top) == expected
 
 
+def test_a_long_top_list_is_ranked_without_one_task_holding_it(table, records, monkeypatch):
+    cities = table("city string, v bigint", [(f"city {i % 50}", v) for _, i, v in records])
+    expected = rows(topk.ranked_top_k(cities, "v", "city", 300))
+    monkeypatch.setattr(topk, "MAX_HEAP_ROWS", 100)
+    ranked = topk.ranked_top_k(cities, "v", "city", 300)
+    assert rows(ranked) == expected
+    assert "SinglePartition" not in executed_plan(ranked)
+
+
+def test_only_sorted_files_are_limited_in_number(spark, configure):
+    configure({"spark.sql.shuffle.partitions": 200_000})
+    assert ", 200000)" in plan_of(ordering.sort_rows(spark.range(9), ["id"]))
+    assert ", 100000)" in plan_of(sort_for_files(spark.range(9), ["id"]))
+
+
 def test_top_pairs_of_groups_are_cut_and_combined_before_any_shuffle(spark):
     cities = spark.range(1000).selectExpr("id % 3 AS g", "string(id) AS city", "id AS v")
     plan = executed_plan(topk.ranked_top_k(cities, "v", "city", 2, by=["g"]))

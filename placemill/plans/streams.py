@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placemill.sources.tables import read_model, read_table, stream_table
+from placemill.sources.tables import read_model, read_table, stream_table, table_path
 from placemill.storage.workspace import scratch_path
 from placemill.streaming import cities, revisions
 
@@ -57,12 +57,11 @@ def stream_region_lookup(spark: SparkSession, folder: str) -> DataFrame:
 def stream_adapt_centers(spark: SparkSession, folder: str) -> DataFrame:
     """The coarse model after it has adapted to the stream of cities.
 
-    This keeps a model current without refitting. Every batch draws each centre from its
-    ``initial_center`` towards the mean of the cities it gets, and older batches fade.
+    This keeps a model current without refitting. Every step draws each centre from its
+    ``initial_center`` towards the mean of the cities it gets, and older cities fade.
     """
-    records, output = _stream(spark, folder, "cities")
-    centers = read_model(spark, folder, "coarse")
-    return cities.start_center_adaptation(records, centers, output).finish()
+    centers, output = read_model(spark, folder, "coarse"), scratch_path(spark, "stream")
+    return cities.start_center_adaptation(table_path(folder, "cities"), centers, output).finish()
 
 
 def stream_label_clusters(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,7 +38,7 @@ Paths = str | Sequence[str]
 
 # With this, files are split by ``spark.sql.files.maxPartitionBytes`` alone, and not by the number
 # of cores or the size of a batch.
-FIXED_SPLITS = {"spark.sql.files.minPartitionNum": "1"}
+_FIXED_SPLITS = {"spark.sql.files.minPartitionNum": "1"}
 
 
 def scan_lines(spark: SparkSession, paths: Paths, encoding: str | None = None) -> DataFrame:
@@ -163,13 +163,15 @@ def read_line_stream(
 ) -> DataFrame:
     """The lines that arrive in a folder or a table of lines, with a ``line_id`` if ``numbered``.
 
-    For text, the id starts at a hash of the file's path and rises, with gaps, through the file.
-    Under ``FIXED_SPLITS`` it depends on neither the order of arrival nor the cluster.
+    For text, the id starts at a hash of the file's path and rises, with gaps, through the file. It
+    depends on neither the order of arrival nor the size of the cluster.
     """
     if _is_table(path):
         lines = stream_parquet(spark, path, SCHEMAS["city_lines"], files_per_batch)
         return lines if numbered else lines.drop("line_id")
     require_growing(spark, path)
+    if numbered:
+        spark = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), _FIXED_SPLITS)
     # A split has at most one line more than it has bytes, so its ids end before the next one's.
     of_file = F.shiftrightunsigned(F.xxhash64("_metadata.file_path"), 2)
     lines = stream_reader(spark, files_per_batch).text(path, recursiveFileLookup=True).select(

@@ -1,6 +1,6 @@
 """Continuous forms of the jobs, on Structured Streaming.
 
-Every ``start_`` function takes a streaming DataFrame and an output folder, and returns a
+Every ``start_`` function takes a stream, or its path, and an output folder, and returns a
 ``RunningStream``. By default it works off what has arrived and stops; with an ``interval`` such as
 ``"1 minute"`` it keeps going. Progress is kept inside the output folder, so starting again with
 the same folder resumes without losing or doubling input.

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placemill.functions.aggregates import sum_or_zero
 from placemill.operators.cleaning import clean_records
 from placemill.operators.clustering.assignment import assign_nearest, numbered_centers
 from placemill.operators.histograms import log_histogram_stats
@@ -10,8 +11,9 @@ from placemill.operators.joins import REGION_KEY, lookup_left, normalize_keys
 from placemill.operators.quality import quality_counters
 from placemill.operators.records import parse_records
 from placemill.operators.topk import ranked_top_k
-from placemill.sources.text import FIXED_SPLITS
+from placemill.sources.tables import SCHEMAS, stream_parquet
 from placemill.storage.versions import Version, VersionedFolder
+from placemill.storage.workspace import checkpoint
 from placemill.streaming.runtime import (
     SMALL_STATE,
     RunningStream,
@@ -24,14 +26,15 @@ TOP_CITIES_SCHEMA = "rank int, city string, population bigint"
 ADAPTED_CENTERS_SCHEMA = (
     "cluster int, initial_center double, center double, n bigint, weight double"
 )
-DEFAULT_DECAY = 0.9
+DEFAULT_FILES_PER_STEP = 64
+DEFAULT_HALF_LIFE = 1_000_000.0
 
 
 def start_cleaning(lines: DataFrame, output: str, interval: str | None = None) -> RunningStream:
     """Append the populated places among city lines to a typed table, each with its origin."""
     place = ["line_id", "file_name", "city", "latitude", "longitude"]
     places = clean_records(parse_records(lines), place, "population")
-    return append_table(places, output, interval, FIXED_SPLITS)
+    return append_table(places, output, interval)
 
 
 def start_log_histogram(
@@ -74,20 +77,24 @@ def start_top_cities(
 
 
 def start_center_adaptation(
-    cities: DataFrame,
+    table: str,
     centers: DataFrame,
     output: str,
-    decay: float = DEFAULT_DECAY,
+    files_per_step: int = DEFAULT_FILES_PER_STEP,
+    half_life: float = DEFAULT_HALF_LIFE,
     interval: str | None = None,
 ) -> RunningStream:
-    """Publish population centres that follow the stream, starting from a stored model.
+    """Publish population centres that follow a growing city table, starting from a stored model.
 
-    This is mini-batch k-means: each batch's values go to their nearest centres, and a centre is
-    the weighted mean of all it has got. Earlier batches keep ``decay`` of their ``weight`` with
-    each new one, so 1 forgets nothing and 0 everything. ``n`` counts without forgetting.
+    This is mini-batch k-means: a step's values go to their nearest centres, and a centre is the
+    weighted mean of all it has got. The past loses half its ``weight`` for every ``half_life``
+    values that arrive, while ``n`` counts without forgetting. A step takes the oldest
+    ``files_per_step`` waiting files. The steps shape the model, so this opens the table itself, and
+    the same backlog gives the same centres on any cluster.
     """
-    if not 0 <= decay <= 1:
-        raise ValueError(f"decay must be from 0 to 1, not {decay}")
+    if files_per_step < 1 or not half_life > 0:
+        raise ValueError("files_per_step and half_life must be above 0")
+    cities = stream_parquet(centers.sparkSession, table, SCHEMAS["cities"], files_per_step)
     store = VersionedFolder(cities.sparkSession, output)
     initial = numbered_centers(centers).withColumns(
         {"initial_center": F.col("center"), "n": F.lit(0), "weight": F.lit(0.0)}
@@ -96,12 +103,13 @@ def start_center_adaptation(
     def fold(batch: DataFrame, before: Version) -> list[str]:
         model = store.read(ADAPTED_CENTERS_SCHEMA, before) if before.paths else initial
         pull = F.sum(F.col("population") - F.col("center")).alias("pull")
-        arrivals = (
+        arrivals = checkpoint(
             assign_nearest(batch, "population", model)
             .groupBy("center")
             .agg(F.count("*").alias("arrived"), pull)
         )
-        weight = F.col("weight") * decay + F.col("arrived")
+        kept = 0.5 ** (arrivals.agg(sum_or_zero("arrived")).first()[0] / half_life)
+        weight = F.col("weight") * kept + F.col("arrived")
         shift = F.coalesce(F.try_divide("pull", weight), F.lit(0.0))
         moved = (
             model.join(arrivals, "center", "left")

@@ -7,18 +7,20 @@ copies again.
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 from pyspark.sql.types import StructType
 
 from placemill.functions.aggregates import population_counters
 from placemill.functions.buckets import digit_decade
+from placemill.functions.times import MICROS_PER_DAY, utc_day
 from placemill.operators.cleaning import filter_valid
 from placemill.operators.clustering.assignment import assign_nearest
-from placemill.operators.revisions import REVISION_COLUMNS, latest_revisions
-from placemill.operators.small_tables import keep_listed, measure
-from placemill.storage.files import read_parquet, size_in_bytes
+from placemill.operators.revisions import latest_revisions
+from placemill.storage.files import escape_glob, join_path, read_parquet, size_in_bytes
 from placemill.storage.versions import Version, VersionedFolder
 from placemill.streaming.runtime import (
     RunningStream,
@@ -30,7 +32,10 @@ from placemill.streaming.runtime import (
 
 HISTOGRAM_SCHEMA = "decade int, n bigint, total_pop bigint"
 
-_MICROS_PER_DAY = 24 * 60 * 60 * 1_000_000
+_MOVE_SCHEMA = "sign bigint, population bigint"
+# An entry of the state covers 1,024 ids, in at most 32 KB.
+_BLOCK_BITS = 10
+_EARLIEST = -(2**63)
 
 
 class RevisionLog:
@@ -97,14 +102,13 @@ def start_daily_stats(
     ``n_late`` counts those sent more than 24 hours after the change.
     """
     changed, sent = F.unix_micros("changed_at"), F.unix_micros("sent_at")
-    day = (changed - F.pmod(changed, F.lit(_MICROS_PER_DAY))) / _MICROS_PER_DAY
     daily = (
         updates.where(changed.isNotNull())
         .select(
             "update_id",
             "is_deleted",
-            F.date_from_unix_date(day.cast("int")).alias("change_date"),
-            (sent - changed > _MICROS_PER_DAY).alias("late"),
+            F.date_from_unix_date(utc_day("changed_at").cast("int")).alias("change_date"),
+            (sent - changed > MICROS_PER_DAY).alias("late"),
             F.when(~F.col("is_deleted"), F.col("population")).alias("population"),
         )
         .transform(once_each)
@@ -152,47 +156,68 @@ def start_revised_histogram(
 ) -> RunningStream:
     """Publish records and inhabitants per power of ten, for ``cities`` as revised so far.
 
-    A batch takes the records that it touches out of their old classes and puts them into their new
-    ones. The rest of the table is filtered out as it is read, and never shuffled or counted again.
+    Each record's winning revision is keyed state, seeded once from a copy of ``cities``. A batch
+    looks up just the records that it touches, takes them out of their old classes and puts them
+    into their new ones. So its cost follows its own size, and the table is never read again.
     """
-    store = VersionedFolder(updates.sparkSession, output)
-    messages = updates.select(*REVISION_COLUMNS, "population")
-    log = RevisionLog(store, messages.schema)
-    if not store.current().paths:
-        store.replace(_add_up(_decade_changes(cities.withColumn("sign", F.lit(1)))))
+    spark, store = updates.sparkSession, VersionedFolder(updates.sparkSession, output)
+    seed = VersionedFolder(spark, join_path(output, "_checkpoint", "seed"))
+    if not seed.current().paths:
+        seed.replace(cities.selectExpr("bigint(row_id) row_id", "bigint(population) population"))
+    seeds = spark.readStream.schema("row_id bigint, population bigint").parquet(
+        escape_glob(seed.current_path())
+    )
+    # A row of the table ranks below every message, even one without a time.
+    changed = F.coalesce(F.unix_micros("changed_at"), F.lit(_EARLIEST + 1))
+    revised = F.when(~F.col("is_deleted"), F.col("population"))
+    versions = seeds.select("row_id", F.lit(_EARLIEST), F.lit(0), F.zeroifnull("population")).union(
+        updates.select("row_id", changed, "update_id", F.zeroifnull(revised))
+    )
 
-    def fold(batch: DataFrame, before: Version) -> list[str]:
-        *log_folders, histogram_folder = before.paths
-        histogram = read_parquet(store.spark, HISTOGRAM_SCHEMA, histogram_folder)
-        changes = _decade_changes(_moves(cities, log.read(log_folders), batch))
-        return [*log.add(log_folders, batch), store.write(_add_up(histogram.union(changes)))]
+    def fold(moves: DataFrame, before: Version) -> list[str]:
+        histogram = store.read(HISTOGRAM_SCHEMA, before)
+        return [store.write(_add_up(histogram.union(_decade_changes(moves))))]
 
-    query = fold_batches(messages, store, fold, interval)
-    return RunningStream(query, lambda: read_revised_histogram(store.spark, output))
+    query = fold_batches(_moves(versions), store, fold, interval, large_state(spark))
+    return RunningStream(query, lambda: read_revised_histogram(spark, output))
 
 
 def read_revised_histogram(spark: SparkSession, output: str) -> DataFrame:
     """The histogram that :func:`start_revised_histogram` published last."""
-    return read_parquet(spark, HISTOGRAM_SCHEMA, VersionedFolder(spark, output).current_path())
+    return VersionedFolder(spark, output).read(HISTOGRAM_SCHEMA)
 
 
-def _moves(cities: DataFrame, logged: DataFrame, batch: DataFrame) -> DataFrame:
-    """Each touched record's ``population`` before the batch (``sign`` -1) and after it (1)."""
-    touched = measure(batch.select("row_id").distinct())
-    # A row of the table has neither time nor update id, so that every message outranks it.
-    known = logged.unionByName(cities.select("row_id", "population"), allowMissingColumns=True)
-    states = keep_listed(known, touched).withColumn("known", F.lit(True))
-    population = F.when(~F.col("is_deleted").eqNullSafe(True), F.col("population"))
-    state = F.struct("changed_at", "update_id", population.alias("population"))
+def _moves(versions: DataFrame) -> DataFrame:
+    """Each changed record's ``population`` before a batch (``sign`` -1) and after it (1).
+
+    ``versions`` has four bigints: the record, the two that rank its versions, and the population.
+    Neighbouring records share an entry of the state, which spares most calls into Python.
+    """
+    versions = versions.toDF("row_id", "changed", "update_id", "population")
+
+    def wins(rows: np.ndarray) -> np.ndarray:
+        order, is_last = np.lexsort(rows.T[::-1]), np.ones(len(rows), bool)
+        is_last[order[:-1]] = np.diff(rows[order, 0]) != 0
+        return is_last
+
+    def thin_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return (batch[wins(batch.to_numpy())] for batch in batches)
+
+    def revise(_, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        known = np.frombuffer(state.get[0] if state.exists else b"", np.int64).reshape(-1, 4)
+        for batch in batches:
+            rows = np.vstack([known, batch.to_numpy()[:, :4]])
+            is_winner = wins(rows)
+            signs = is_winner.astype(int) - (np.arange(len(rows)) < len(known))
+            known = rows[is_winner]
+            state.update((known.tobytes(),))
+            yield pd.DataFrame({"sign": signs[signs != 0], "population": rows[signs != 0, 3]})
+
     return (
-        states.unionByName(batch, allowMissingColumns=True)
-        .groupBy("row_id")
-        .agg(F.max(F.when(F.col("known"), state)).alias("old"), F.max(state).alias("new"))
-        .select(
-            F.stack(F.lit(2), F.lit(-1), "old.population", F.lit(1), "new.population").alias(
-                "sign", "population"
-            )
-        )
+        versions.mapInPandas(thin_out, versions.schema.toNullable())
+        .withColumn("block", F.shiftright("row_id", _BLOCK_BITS))
+        .groupBy("block")
+        .applyInPandasWithState(revise, _MOVE_SCHEMA, "winners binary", "append", "NoTimeout")
     )
 
 

@@ -85,6 +85,7 @@ def fold_batches(
     store: VersionedFolder,
     fold: Callable[[DataFrame, Version], list[str]],
     interval: str | None,
+    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Fold every batch into a stored state exactly once.
 
@@ -97,9 +98,12 @@ def fold_batches(
         if batch_id > before.facts.get("batch", -1):
             store.commit(before, fold(batch, before), batch=batch_id)
             store.prune_own(KEEP_VERSIONS)
+        else:
+            # Spark's own state only advances if the batch is computed.
+            batch.write.format("noop").mode("append").save()
 
     writer = rows.writeStream.foreachBatch(apply)
-    return _start(rows.sparkSession, writer, store.root, interval, None)
+    return _start(rows.sparkSession, writer, store.root, interval, settings)
 
 
 def _start(

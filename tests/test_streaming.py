@@ -1,5 +1,7 @@
 """Streams end with the batch result, whatever the arrival order, batch borders and stops."""
 
+import math
+import os
 import random
 import shutil
 from pathlib import Path
@@ -8,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from placemill.plans import streams_sql
+from placemill.sources import tables
 from placemill.sources.tables import (
     SCHEMAS,
     read_model,
@@ -162,18 +165,44 @@ def test_streamed_text_lines_keep_their_ids_however_they_arrive(spark, tmp_path,
     assert [population for _, _, population in places] == list(range(1, 201)) * 2
 
 
-@pytest.mark.parametrize(("decay", "center", "weight"), [(1, 20, 3), (0.5, 25, 2), (0, 40, 1)])
-def test_centres_follow_the_stream_and_forget(spark, table, tmp_path, decay, center, weight):
-    model = table("center double", [(0.0,), (1000.0,)])
+def write_populations(path, populations):
+    records = [(0, "aa", "x", "X", "01", population, 0.0, 0.0) for population in populations]
+    gazetteers.write_rows(path, "cities", records)
+
+
+@pytest.mark.parametrize(
+    ("half_life", "center", "weight"), [(math.inf, 20, 3), (1, 25, 2), (1e-9, 40, 1)]
+)
+def test_centres_follow_the_stream_and_forget(table, tmp_path, output, half_life, center, weight):
+    model, inbox = table("center double", [(0.0,), (1000.0,)]), tmp_path / "inbox"
     for batch, populations in enumerate([[8, 12, None], [40]]):
-        records = [(0, "aa", "x", "X", "01", population, 0.0, 0.0) for population in populations]
-        gazetteers.write_rows(tmp_path / "inbox" / f"{batch}.parquet", "cities", records)
-        stream = stream_parquet(spark, str(tmp_path / "inbox"), SCHEMAS["cities"])
-        running = cities.start_center_adaptation(stream, model, str(tmp_path / "out"), decay)
-        adapted = running.finish()
+        write_populations(inbox / f"{batch}.parquet", populations)
+        adapted = cities.start_center_adaptation(str(inbox), model, output, 1, half_life).finish()
     assert rows(adapted) == [(0, 0, center, 3, weight), (1, 1000, 1000, 0, 0)]
 
 
+def test_a_backlog_gives_the_same_centres_on_any_cluster(table, tmp_path, monkeypatch):
+    model, inbox, results = table("center double", [(0.0,), (100.0,)]), tmp_path / "inbox", []
+    for number, populations in enumerate([[40], [48], [60], [70, 200]]):
+        write_populations(inbox / f"{number}.parquet", populations)
+        os.utime(inbox / f"{number}.parquet", (number, number))
+    for bytes_per_core in (1, 1 << 30):
+        monkeypatch.setattr(tables, "BATCH_BYTES_PER_CORE", bytes_per_core)
+        output = str(tmp_path / f"out{bytes_per_core}")
+        running = cities.start_center_adaptation(str(inbox), model, output, 2, half_life=3)
+        results.append(rows(running.finish()))
+    assert results == [[(0, 0, 58, 4, 3), (1, 100, 200, 1, 1)]] * 2
+
+
+def test_later_batches_of_revisions_never_read_the_table(spark, awkward, tmp_path, as_if_large):
+    feed = Feed(spark, awkward, tmp_path, "revised")
+    feed.deliver(3)
+    messages = stream_parquet(spark, str(feed.inbox), SCHEMAS[feed.table], files_per_batch=1)
+    running = revisions.start_revised_histogram(messages, feed.sides["cities"], str(feed.output))
+    assert_same_table(running.finish().toArrow(), run_sql(feed.statement, awkward))
+    assert [batch.sources[0].numInputRows for batch in running.query.recentProgress] == [600, 0, 0]
+
+
 def test_the_revision_log_stays_a_few_folders(spark, table, output):
     schema = "row_id bigint, update_id bigint, changed_at timestamp, is_deleted boolean"
     log, folders = revisions.RevisionLog(VersionedFolder(spark, output), schema), []

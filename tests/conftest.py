@@ -54,26 +54,6 @@ def as_if_large(configure):
     configure(gazetteers.AS_IF_LARGE)
 
 
-@pytest.fixture(scope="session")
-def plans_run(spark):
-    """Call a function, and return the final physical plan of every step that it made Spark run."""
-    store = spark._jsparkSession.sharedState().statusStore()
-
-    def newest_step() -> int:
-        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-        return store.executionsList().last().executionId()
-
-    def record(action) -> list[str]:
-        spark.range(0).collect()
-        before = newest_step()
-        action()
-        steps = (store.execution(number).get() for number in range(before + 1, newest_step() + 1))
-        trees = (step.physicalPlanDescription().split("\n\n")[0] for step in steps)
-        return [tree.split("== Initial Plan ==")[0] for tree in trees]
-
-    return record
-
-
 @pytest.fixture(scope="session")
 def table(spark):
     """Make a DataFrame from a schema and rows."""
@@ -83,7 +63,7 @@ def table(spark):
 @pytest.fixture(scope="session")
 def data_dir():
     """The folder that holds the sample gazetteers ``sf0.001``, ``sf0.01`` and ``sf0.1``."""
-    return Path(os.environ["TEST_DATA_DIR"])
+    return Path(os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR is not set"))
 
 
 @pytest.fixture(scope="session")

@@ -1,8 +1,12 @@
 """Looking at results, files and plans."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 
 def rows(df: DataFrame) -> list[tuple]:
@@ -43,3 +47,23 @@ def executed_plan(df: DataFrame) -> str:
 def plan_of(df: DataFrame) -> str:
     """The physical plan as it stands."""
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def recorded_plans() -> Iterator[list[str]]:
+    """Gather the physical plan of everything that is written, stored or collected in a block."""
+    plans = []
+
+    def recording(action):
+        def run(target, *args, **kwargs):
+            plans.append(plan_of(target if isinstance(target, DataFrame) else target._df))
+            return action(target, *args, **kwargs)
+
+        return run
+
+    actions = {DataFrame: "checkpoint collect toArrow", DataFrameWriter: "csv parquet text"}
+    with pytest.MonkeyPatch.context() as patch:
+        for owner, names in actions.items():
+            for name in names.split():
+                patch.setattr(owner, name, recording(getattr(owner, name)))
+        yield plans

@@ -6,13 +6,13 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from placemill.jobs import tables
+from placemill.jobs import clustering, regions, tables
 from placemill.operators import joins, numbering, ordering, small_tables, topk
 from placemill.operators.revisions import apply_revisions
 from placemill.plans import catalog
 from placemill.sources.tables import read_table
 from tests.comparison import assert_same_table, run_sql, statement_of
-from tests.helpers import executed_plan, rows
+from tests.helpers import executed_plan, recorded_plans, rows
 
 KEY = ["country", "code"]
 
@@ -86,6 +86,38 @@ def test_one_scan_of_just_the_needed_columns(spark, sample, name, columns, shuff
     assert "Python" not in plan
 
 
+@pytest.mark.parametrize("name", ["cluster_profiles", "largest_city_per_region"])
+def test_only_the_rows_at_the_top_are_sorted_for_their_names(spark, awkward, name):
+    with recorded_plans() as plans:
+        catalog()[name](spark, awkward).collect()
+    *earlier, last = plans
+    assert not [plan for plan in earlier if "SortAggregate" in plan]
+    assert "LeftSemi" in last.partition("partial_max(")[2].partition("FileScan")[0]
+
+
+@pytest.mark.parametrize("name", ["compare_center_models", "population_around_top_cities"])
+def test_joins_on_cells_are_salted_beyond_the_limit(spark, awkward, as_if_large, name):
+    assert re.search("SortMergeJoin.*_cell.*_salt", executed_plan(catalog()[name](spark, awkward)))
+
+
+@pytest.mark.parametrize(
+    "run, copies",
+    [
+        (lambda spark, *paths: regions.write_region_lookup(spark, "inner", *paths), 1),
+        (regions.city_report, 0),
+        (lambda spark, cities, _, out: clustering.cluster_field(spark, cities, out, 2, 4).rows, 1),
+    ],
+)
+def test_city_text_is_parsed_and_copied_once(spark, city_file, region_file, output, run, copies):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    with recorded_plans() as plans:
+        run(session, city_file, region_file, output).collect()
+    parses = [plan for plan in plans if "cities.txt" in plan]
+    assert len(parses) == 1 or all("InMemoryTableScan" in plan for plan in parses)
+    assert len(set(re.findall("/(?:joined|lines|records)-[0-9a-f]{32}", "".join(plans)))) == copies
+
+
 def test_filters_reach_the_scan(spark, sample):
     plan = executed_plan(catalog()["log_histogram_stats"](spark, sample))
     assert "GreaterThanOrEqual(population,1)" in plan

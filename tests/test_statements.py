@@ -1,5 +1,6 @@
 """Every query that has a statement in SQL returns exactly what that statement does."""
 
+import os
 import re
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -10,7 +11,7 @@ from placemill.operators.clustering.steps import TooFewValues
 from placemill.plans import catalog
 from tests.comparison import assert_same_table, run_sql, statement_of
 from tests.gazetteers import AS_IF_LARGE
-from tests.helpers import plan_of
+from tests.helpers import recorded_plans
 
 QUERIES = catalog()
 
@@ -20,6 +21,8 @@ SCENARIOS = {
     "awkward": AS_IF_LARGE,
     "empty": {},
 }
+if not os.environ.get("TEST_DATA_DIR"):
+    del SCENARIOS["sample"]
 
 UNSCALABLE_NODES = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
 
@@ -37,7 +40,14 @@ NEED_FIVE_VALUES = {
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark):
+def plans():
+    """The plans of all steps that the queries ran."""
+    with recorded_plans() as recorded:
+        yield recorded
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, plans):
     """Run the selected cases side by side, since each alone leaves most cores idle."""
     sessions = {scenario: spark.newSession() for scenario in SCENARIOS}
     for scenario, settings in SCENARIOS.items():
@@ -45,12 +55,11 @@ def outcomes(request, spark):
             sessions[scenario].conf.set(key, value)
 
     def run(scenario, name, folder):
-        result = QUERIES[name](sessions[scenario], folder)
-        assert not re.findall(UNSCALABLE_NODES, plan_of(result))
-        return result.toArrow()
+        return QUERIES[name](sessions[scenario], folder).toArrow()
 
-    selected = [item.callspec for item in request.session.items if item.parent is request.node]
-    cases = sorted({(case.params["scenario"], case.params["name"]) for case in selected})
+    own = [item for item in request.session.items if item.parent is request.node]
+    selected = [item.callspec.params for item in own if hasattr(item, "callspec")]
+    cases = sorted({(case["scenario"], case["name"]) for case in selected})
     with ThreadPoolExecutor(6) as pool:
         return {case: pool.submit(run, *case, request.getfixturevalue(case[0])) for case in cases}
 
@@ -78,3 +87,8 @@ def test_query_has_its_documented_columns(outcomes, scenario, name):
     catalogue = (Path(__file__).parents[1] / "docs" / "queries.md").read_text("utf-8")
     (documented,) = re.findall(rf"^\| `{name}` \|.*\| (.*) \|$", catalogue, re.MULTILINE)
     assert outcomes[scenario, name].result().column_names == documented.split(", ")
+
+
+def test_no_step_of_any_query_pairs_all_rows_or_calls_python_per_row(outcomes, plans):
+    assert len(plans) >= len(outcomes)
+    assert not [plan for plan in plans if re.search(UNSCALABLE_NODES, plan)]

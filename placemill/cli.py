@@ -8,8 +8,11 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 
 from placemill import plans
-from placemill.jobs import cleaning, clustering, files, histograms, ranking, tables
+from placemill.jobs import archives, cleaning, clustering, files, histograms, ranking, tables
 from placemill.jobs import regions as region_jobs
+from placemill.jobs.history import StoredHistory
+from placemill.jobs.matching import link_delivery
+from placemill.jobs.outlines import write_region_outlines
 from placemill.operators import sampling
 from placemill.operators.clustering import fit
 from placemill.operators.clustering.journal import FitJournal, load_centers
@@ -36,6 +39,10 @@ _ARGUMENTS = {
     "regions": {"help": "a region text file, a folder of them, or a .parquet table of lines"},
     "tree": {"help": "a folder tree of text files, or a .parquet table of whole files"},
     "paths": {"nargs": "+", "help": "text files, in the order to append them"},
+    "sources": {"nargs": "+", "help": "folder trees or files"},
+    "archive": {"help": "the output of the archive command"},
+    "export": {"help": "the folder to publish the city text files in"},
+    "replace": {"action": "store_true", "help": "publish, replacing an earlier result"},
     "table": {"help": "a Parquet table"},
     "region_table": {"help": "the Parquet table of regions"},
     "updates": {"help": "the Parquet table of revisions"},
@@ -60,7 +67,8 @@ _ARGUMENTS = {
     "y": {"help": "the column of the second coordinate"},
     "radius": {"type": float, "help": "the radius about the origin"},
     "max_iter": {"type": _positive, "help": "the most iterations, counting earlier runs"},
-    "decay": {"type": float, "help": "the share of its weight that the past keeps in each batch"},
+    "files_per_step": {"type": _positive, "help": "the files that one step learns from"},
+    "half_life": {"type": float, "help": "the number of values after which the past counts half"},
     "interval": {"help": "keep running, with a batch this often, as in '1 minute'"},
     "name": {"choices": sorted(plans.catalog()), "metavar": "name", "help": "see 'queries'"},
 }
@@ -174,9 +182,21 @@ def region_totals(spark, tree, region_table, output, encoding=None):
 
 
 @_command
-def export(spark, table, output):
+def archive(spark, sources, output, num_files):
+    """Pack every file of folder trees into a few large ones, keeping paths and bytes."""
+    archives.archive_tree(spark, sources, output, num_files)
+
+
+@_command
+def restore(spark, archive, output):
+    """Unpack an archive into a new folder."""
+    print(f"restored {archives.restore_tree(spark, archive, output).count()} files")
+
+
+@_command
+def export(spark, table, output, replace=False):
     """Write the typed city table as city text files."""
-    tables.export_cities(open_table(spark, table), output)
+    tables.export_cities(open_table(spark, table), output, replace)
 
 
 @_command
@@ -206,6 +226,37 @@ def upsert(spark, table, updates, output):
     print(VersionedFolder(spark, output).current_path())
 
 
+@_command
+def refresh(spark, table, updates, output, export):
+    """Publish the city table, revise and export it, and print its counters before and after."""
+    cities, feed = open_table(spark, table), open_table(spark, updates)
+    counters = tables.refresh_and_report(cities, feed, output, export)
+    print(*counters.columns, sep="\t")
+    for row in counters.sort("country", counters.stage.desc()).toLocalIterator():
+        print(*row, sep="\t")
+
+
+@_command
+def history(spark, table, updates, output):
+    """Merge revisions into a stored history of all versions, which begins with the table."""
+    stored = StoredHistory(spark, output)
+    stored.begin(open_table(spark, table))
+    stored.merge(open_table(spark, updates))
+
+
+@_command
+def link(spark, cities, table, output, encoding=None):
+    """Link raw city records to the typed table despite spelling, and set new places aside."""
+    links = link_delivery(spark, cities, open_table(spark, table), output, encoding)
+    print("linked {} of {} records".format(*links.selectExpr("count(row_id)", "count(*)").first()))
+
+
+@_command
+def outlines(spark, table, output):
+    """Write each region's convex outline, with its size and centre of population."""
+    write_region_outlines(open_table(spark, table), output)
+
+
 @_command
 def random_points(spark, output, splits, per_split, seed=sampling.DEFAULT_SEED):
     """Write a table of uniform random points in the unit square."""
@@ -256,11 +307,18 @@ def stream_lookup(spark, table, region_table, output, interval=None):
 
 
 @_command
-def stream_adapt(spark, table, centers, output, decay=city_streams.DEFAULT_DECAY, interval=None):
+def stream_adapt(
+    spark,
+    table,
+    centers,
+    output,
+    files_per_step=city_streams.DEFAULT_FILES_PER_STEP,
+    half_life=city_streams.DEFAULT_HALF_LIFE,
+    interval=None,
+):
     """Let population centres follow the records of a growing city table."""
-    records = stream_parquet(spark, table, SCHEMAS["cities"])
-    model = load_centers(spark, centers)
-    city_streams.start_center_adaptation(records, model, output, decay, interval).finish()
+    start, model = city_streams.start_center_adaptation, load_centers(spark, centers)
+    start(table, model, output, files_per_step, half_life, interval).finish()
 
 
 @_command

@@ -7,13 +7,18 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from placemill.functions.columns import is_first_of_task
+from placemill.operators.cleaning import tagged_union
 from placemill.operators.joins import REGION_KEY, normalize_keys
-from placemill.operators.ordering import deal_shards, sort_within_groups
+from placemill.operators.ordering import deal_shards
+from placemill.operators.quality import quality_counters
 from placemill.operators.records import CITY_LAYOUT, format_records
 from placemill.operators.revisions import apply_revisions
-from placemill.sources.sinks import publish_sorted, write_lines
+from placemill.sources.sinks import publish_sorted, sort_for_files, write_lines
+from placemill.sources.tables import open_table
+from placemill.sources.text import scan_delimited
 from placemill.storage.files import read_parquet, require_absent
 from placemill.storage.versions import VersionedFolder
+from placemill.storage.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -27,8 +32,14 @@ class Shards:
     pieces_after: int
 
 
-def export_cities(cities: DataFrame, output: str) -> DataFrame:
-    """Write the table as city files with headers. Returns each ``line`` beside other columns."""
+def export_cities(cities: DataFrame, output: str, replace: bool = False) -> DataFrame:
+    """Write the table as city files with headers. Returns each ``line`` beside other columns.
+
+    An output that exists is refused, unless the files are published to ``replace`` earlier ones.
+    """
+    if replace:
+        with VersionedFolder(cities.sparkSession, output).replacement() as folder:
+            return export_cities(cities, folder)
     require_absent(cities.sparkSession, output)
     extra = [name for name in cities.columns if name not in CITY_LAYOUT.names]
     lines = format_records(cities, keep=extra)
@@ -47,7 +58,7 @@ def lay_out_by_region(cities: DataFrame, output: str) -> DataFrame:
     require_absent(cities.sparkSession, output)
     keyed = normalize_keys(cities, REGION_KEY, fold=["country"])
     order = [F.desc_nulls_last("population"), "row_id"]
-    sort_within_groups(keyed, REGION_KEY, order).write.parquet(output)
+    sort_for_files(keyed, [*REGION_KEY, *order]).write.parquet(output)
     return _read_back(keyed, output)
 
 
@@ -77,5 +88,25 @@ def upsert_cities(cities: DataFrame, updates: DataFrame, output: str) -> DataFra
     return store.read(revised.schema)
 
 
+def refresh_and_report(cities: DataFrame, updates: DataFrame, table: str, export: str) -> DataFrame:
+    """Publish the cities at ``table``, revise them there, and export both states to ``export``.
+
+    Returns the quality counters per ``country`` of the export at the ``stage`` before and after.
+    Each step knows only the path that the step before it wrote to.
+    """
+    spark = cities.sparkSession
+
+    def export_and_count() -> DataFrame:
+        export_cities(open_table(spark, table), export, replace=True)
+        records = normalize_keys(scan_delimited(spark, export), ["country"])
+        return checkpoint(quality_counters(records, "city", "population", ["country"]))
+
+    publish_cities(cities, table)
+    before = export_and_count()
+    upsert_cities(open_table(spark, table), updates, table)
+    stages = tagged_union({"before": before, "after": export_and_count()}, tag="stage")
+    return stages.withColumnRenamed("n_rows", "n_records")
+
+
 def _read_back(written: DataFrame, path: str) -> DataFrame:
     return read_parquet(written.sparkSession, written.schema, path)

@@ -24,6 +24,7 @@ TOPICS = (
     "statistics",
     "ranking",
     "regions",
+    "revisions",
     "spatial",
     "clustering",
     "estimates",

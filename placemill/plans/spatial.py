@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placemill.functions.validity import is_located
+from placemill.jobs.outlines import write_region_outlines
 from placemill.operators.cleaning import filter_valid
 from placemill.operators.spatial import grid, radius
 from placemill.operators.spatial.nearest import nearest_site
 from placemill.sources.tables import read_table
+from placemill.storage.workspace import scratch_path
 
 MAJOR_POPULATION = 1_000_000
 
@@ -90,3 +92,13 @@ def nearest_major_city(spark: SparkSession, folder: str) -> DataFrame:
         for rows in (places, places.where(F.col("population") >= MAJOR_POPULATION))
     )
     return nearest_site(points, sites).toDF("row_id", "major_row_id", "distance")
+
+
+def region_outlines(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the convex outline of each region's places, and return its size and its centre.
+
+    The gazetteer has no borders, so this stands in for them, and an oversized outline betrays a
+    stray coordinate. The centre is weighted by population. Places at (0, 0) count as unlocated.
+    """
+    cities, output = read_table(spark, folder, "cities"), scratch_path(spark, "outlines")
+    return write_region_outlines(cities, output).drop("corners")

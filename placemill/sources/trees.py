@@ -74,7 +74,7 @@ def list_tree(spark: SparkSession, roots: Sequence[str], data_only: bool = False
 
 
 def read_chunks(listing: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """The listed files as ``path``, ``offset`` and ``content``. An empty file is one empty chunk."""
+    """The listed files as ``path``, ``offset`` and ``content``. An empty file has one chunk."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks, held = [], 0
@@ -100,16 +100,17 @@ def read_chunks(listing: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame
 
 
 def read_file_lines(listing: DataFrame) -> DataFrame:
-    """The ``uri``, ``line_index`` and ``line`` of listed files, as Spark's text reader gives them."""
+    """The ``uri``, ``line_index`` and ``line`` of files, cut as Spark's text reader would."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for uri in (uri for batch in batches for uri in batch["uri"].to_pylist()):
             count = 0
             for lines in _line_blocks(uri):
-                indexes = range(count, count := count + len(lines))
-                yield pa.record_batch({"uri": [uri] * len(lines), "line_index": indexes, "line": lines})
+                uris, indexes = [uri] * len(lines), range(count, count + len(lines))
+                yield pa.record_batch({"uri": uris, "line_index": indexes, "line": lines})
+                count += len(lines)
 
-    lines = _spread(listing.select("uri")).mapInArrow(read, "uri string, line_index long, line binary")
+    lines = _spread(listing).mapInArrow(read, "uri string, line_index long, line binary")
     return lines.withColumn("line", F.col("line").cast("string"))
 
 

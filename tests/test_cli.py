@@ -33,6 +33,11 @@ COMMANDS = {
     "sort-by-region {table} {out}": "",
     "shard {table} {out} 2": "pieces before: 3, after: 2",
     "upsert {table} {updates} {out}": "data-",
+    "refresh {table} {updates} {out} {out}-text": "after\tAA\t",
+    "history {table} {updates} {out}": "",
+    "link {cities} {table} {out}": "of 10 records",
+    "outlines {table} {out}": "",
+    "archive {cities} {regions} {out} 1": "",
     "random-points {out} 2 10 --seed 7": "",
     "radius-share {table} latitude longitude 30": "n_in",
     "stream-clean {cities} {out}": "",
@@ -40,7 +45,7 @@ COMMANDS = {
     "stream-counters {table} {out}": "",
     "stream-top {table} {out} 3": "",
     "stream-lookup {table} {region_table} {out}": "",
-    "stream-adapt {table} {centers} {out} --decay 0.5": "",
+    "stream-adapt {table} {centers} {out} --half-life 50 --files-per-step 2": "",
     "stream-label {updates} {centers} {out}": "",
     "stream-daily {updates} {out}": "",
     "stream-latest {updates} {out}": "",
@@ -90,7 +95,8 @@ def test_a_command_reads_only_the_last_merge_at_the_named_path(run, capsys, tmp_
 
 
 def test_a_published_table_is_revised_in_place_and_exported(spark, run, awkward, output):
-    commands = ["publish {table} {out}"] * 2 + ["upsert {out} {updates} {out}", "export {out} {out}2"]
+    commands = ["publish {table} {out}"] * 2
+    commands += ["upsert {out} {updates} {out}", "export {out} {out}2"]
     assert list(map(run, commands)) == [0] * 4
     lines = [line for line in written_lines(f"{output}2") if line != HEADER]
     assert len(lines) == upsert_city_updates(spark, awkward).count()

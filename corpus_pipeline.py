@@ -15,7 +15,8 @@ from placemill.llm.packing import cut_documents, pack_pieces
 from placemill.llm.simhash import drop_near_copies
 from placemill.llm.tables import read_corpus_table
 from placemill.llm.toxicity import drop_toxic, fit_tagger, labelled_examples, tag_by_cues
-from placemill.storage.workspace import materialize
+from placemill.storage.files import read_parquet
+from placemill.storage.workspace import scratch_path, scratch_scope
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,5 +73,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written as Parquet and reread."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        path = scratch_path(spark, name)
+        with scratch_scope(spark):
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(path)
+        docs = read_parquet(spark, result.schema, path)
     return docs

@@ -4,6 +4,8 @@ Both n-gram models have the same vocabulary, order and smoothing. One counts the
 and the other all documents. No count is pruned or sampled, and none is broadcast: each block of
 documents sends its distinct n-grams, with their counts, to the shards that own them. A shard adds
 them up and answers every block with the totals. A frequent n-gram thus costs one entry per block.
+Where there are more shards than a block should write to, relays merge the counts of several blocks
+and pass them on. So no task grows with the corpus, and 100 TB take two levels of relays.
 
 See R. Moore and W. Lewis, "Intelligent Selection of Language Model Training Data", ACL 2010.
 """
@@ -27,6 +29,8 @@ from placemill.storage.workspace import checkpoint, materialize
 
 # There is a shard for this many n-grams of the corpus, repeats included.
 SHARD_NGRAMS = 4_000_000
+# The most shards that a block or a relay divides its n-grams among.
+FAN_OUT = 512
 
 # Letters, marks and numbers.
 _WORD_CATEGORIES = "LMN"
@@ -36,6 +40,9 @@ _BOUNDARY, _UNKNOWN, _FIRST_WORD = 1, 2, 3
 _MAX_ORDER = 3
 _LEAST_FREQUENCY = 1e-6
 
+_QUESTION = "sender long, shard long, ngrams binary, counts binary"
+_ANSWER = "sender long, shard long, counts binary"
+
 
 class _Models(NamedTuple):
     """What both models need beside the counts. The pairs are for the target and for all."""
@@ -45,7 +52,14 @@ class _Models(NamedTuple):
     vocabulary_size: int
     tokens: tuple[int, int]
     documents: tuple[int, int]
+
+
+class _Split(NamedTuple):
+    """One level of the division among shards, of which ``shards`` are still to be told apart."""
+
     shards: int
+    fan_out: int
+    level: int = 0
 
 
 def cross_entropy_difference(
@@ -57,6 +71,7 @@ def cross_entropy_difference(
     smoothing: float = 1000.0,
     min_frequency: float = _LEAST_FREQUENCY,
     shard_ngrams: int = SHARD_NGRAMS,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """For each row its ``key``, ``in_target``, ``n_tokens``, both losses and the ``score``.
 
@@ -80,20 +95,14 @@ def cross_entropy_difference(
     vocabulary = shared_vocabulary(rows.where("in_target"), "text", min_frequency)
 
     blocks, tokens, documents = _store_blocks(rows, vocabulary, id_type)
-    shards = tokens[1] * order // shard_ngrams + 1
-    models = _Models(order, smoothing, len(vocabulary) + 2, tokens, documents, shards)
-    ask = partial(_ask, models=models)
-    answers = (
-        blocks.drop("ids")
-        .mapInArrow(ask, "block long, shard long, ngrams binary, counts binary")
-        .groupBy("shard")
-        .applyInArrow(_answer, "block long, shard long, counts binary")
-    )
+    models = _Models(order, smoothing, len(vocabulary) + 2, tokens, documents)
+    split = _Split(tokens[1] * order // shard_ngrams + 1, max(fan_out, 2))
+    questions = blocks.drop("ids").mapInArrow(partial(_ask, order=order, split=split), _QUESTION)
     schema = f"id {id_type}, in_target boolean, n_tokens long, target double, background double"
     return (
         blocks.groupBy("block")
-        .cogroup(answers.groupBy("block"))
-        .applyInArrow(lambda block, answers: _score(block, answers, models), schema)
+        .cogroup(_exchange(questions, split).groupBy("sender"))
+        .applyInArrow(lambda block, answers: _score(block, answers, models, split), schema)
         .withColumn("score", F.col("target") - F.col("background"))
         .toDF(key, "in_target", "n_tokens", "target_loss", "background_loss", "score")
     )
@@ -184,51 +193,93 @@ def _read_block(blocks: pa.RecordBatch | pa.Table, row: int, order: int) -> _Blo
     return _Block(sizes, in_target > 0, ngrams, codes.reshape(order, -1))
 
 
-def _deal(ngrams: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each shard that owns any of the n-grams, in order, with their ascending indexes."""
-    owners = (pd.util.hash_array(ngrams) % shards).astype(np.min_scalar_type(shards))
-    order = np.argsort(owners, kind="stable")
-    cuts = [0, *np.flatnonzero(np.diff(owners[order])) + 1, len(order)]
-    return ((int(owners[order[start]]), order[start:stop]) for start, stop in pairwise(cuts))
-
-
-def _ask(batches: Iterator[pa.RecordBatch], models: _Models) -> Iterator[pa.RecordBatch]:
-    """A row per block and shard: the n-grams, and their counts in the target and in all."""
+def _ask(batches: Iterator[pa.RecordBatch], order: int, split: _Split) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, number in enumerate(batch["block"].to_pylist()):
-            block = _read_block(batch, row, models.order)
+            block = _read_block(batch, row, order)
             chosen = (block.codes[:, np.repeat(block.in_target, block.sizes)], block.codes)
             counts = np.array([np.bincount(c.ravel(), minlength=len(block.ngrams)) for c in chosen])
-            questions = [
-                {
-                    "block": number,
-                    "shard": shard,
-                    "ngrams": _compress(np.diff(block.ngrams[own], prepend=0)),
-                    "counts": _compress(counts[:, own]),
-                }
-                for shard, own in _deal(block.ngrams, models.shards)
-            ]
-            yield pa.RecordBatch.from_pylist(questions)
+            yield from _questions(number, 0, block.ngrams, counts, split).to_batches()
+
+
+def _exchange(questions: DataFrame, split: _Split) -> DataFrame:
+    """Answer each question with the counts of its n-grams summed over all senders."""
+    if split.shards <= split.fan_out:
+        return questions.groupBy("shard").applyInArrow(_answer, _ANSWER)
+    onward = _Split(-(-split.shards // split.fan_out), split.fan_out, split.level + 1)
+
+    def pass_on(asked: pa.Table) -> pa.Table:
+        ngrams, counts, _ = _merge(asked)
+        relay, shard = (asked[name][0].as_py() for name in ("relay", "shard"))
+        return _questions(relay, shard, ngrams, counts, onward)
+
+    def pass_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
+        ngrams, _, places = _merge(asked)
+        return _answers(asked, _gather(ngrams, answers, onward), places)
+
+    # Blocks have scattered numbers, but relays count from 0 and so divide evenly as they are.
+    relay = F.pmod("sender" if split.level else F.xxhash64("sender"), F.lit(onward.shards))
+    relays = questions.withColumn("relay", relay).groupBy("relay", "shard")
+    answers = _exchange(relays.applyInArrow(pass_on, _QUESTION), onward)
+    answers = answers.withColumn("parent", F.expr(f"shard div {split.fan_out}"))
+    return relays.cogroup(answers.groupBy("sender", "parent")).applyInArrow(pass_back, _ANSWER)
+
+
+def _deal(ngrams: np.ndarray, split: _Split) -> Iterator[tuple[int, np.ndarray]]:
+    """Each share of a split that gets any of the n-grams, in order, with their indexes."""
+    digits = pd.util.hash_array(ngrams) // split.fan_out**split.level
+    shares = (digits % min(split.shards, split.fan_out)).astype(np.min_scalar_type(split.fan_out))
+    order = np.argsort(shares, kind="stable")
+    cuts = [0, *np.flatnonzero(np.diff(shares[order])) + 1, len(order)]
+    return ((int(shares[order[start]]), order[start:stop]) for start, stop in pairwise(cuts))
+
+
+def _questions(
+    sender: int, parent: int, ngrams: np.ndarray, counts: np.ndarray, split: _Split
+) -> pa.Table:
+    """A row per shard with its ascending n-grams, and their counts in the target and in all."""
+    rows = [
+        {
+            "sender": sender,
+            "shard": parent * split.fan_out + share,
+            "ngrams": _compress(np.diff(ngrams[own], prepend=0)),
+            "counts": _compress(counts[:, own]),
+        }
+        for share, own in _deal(ngrams, split)
+    ]
+    return pa.Table.from_pylist(rows)
+
+
+def _merge(questions: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The distinct n-grams in ascending order, their summed counts, and each row's indexes."""
+    asked = [np.cumsum(_expand(gaps)) for gaps in questions["ngrams"].to_pylist()]
+    counts = np.hstack([_expand(own).reshape(2, -1) for own in questions["counts"].to_pylist()])
+    codes, ngrams = pd.factorize(np.concatenate(asked), sort=True)
+    sums = np.array([np.bincount(codes, own) for own in counts], np.int64)
+    return ngrams, sums, np.split(codes, bounds_of(list(map(len, asked)))[1:-1])
 
 
 def _answer(questions: pa.Table) -> pa.Table:
-    """Replace the counts in a shard's rows by their sums over all blocks."""
-    asked = [np.cumsum(_expand(gaps)) for gaps in questions["ngrams"].to_pylist()]
-    counts = np.hstack([_expand(own).reshape(2, -1) for own in questions["counts"].to_pylist()])
-    codes, _ = pd.factorize(np.concatenate(asked))
-    totals = np.array([np.bincount(codes, own) for own in counts], np.int64)
-    bounds = bounds_of(list(map(len, asked)))
-    answers = [_compress(totals[:, codes[start:stop]]) for start, stop in pairwise(bounds)]
-    return questions.select(["block", "shard"]).append_column("counts", pa.array(answers))
+    return _answers(questions, *_merge(questions)[1:])
 
 
-def _score(stored: pa.Table, answers: pa.Table, models: _Models) -> pa.Table:
-    block = _read_block(stored, 0, models.order)
-    totals = np.empty((2, len(block.ngrams)), np.int64)
-    by_shard = dict(zip(answers["shard"].to_pylist(), answers["counts"].to_pylist()))
-    for shard, own in _deal(block.ngrams, models.shards):
-        totals[:, own] = _expand(by_shard[shard]).reshape(2, -1)
+def _answers(questions: pa.Table, totals: np.ndarray, places: list[np.ndarray]) -> pa.Table:
+    counts = pa.array([_compress(totals[:, own]) for own in places])
+    return questions.select(["sender", "shard"]).append_column("counts", counts)
 
+
+def _gather(ngrams: np.ndarray, answers: pa.Table, split: _Split) -> np.ndarray:
+    """The totals of a sender's n-grams, from the answers to its :func:`_questions`."""
+    totals = np.empty((2, len(ngrams)), np.int64)
+    by_share = answers.sort_by("shard")["counts"].to_pylist()
+    for (_, own), counts in zip(_deal(ngrams, split), by_share, strict=True):
+        totals[:, own] = _expand(counts).reshape(2, -1)
+    return totals
+
+
+def _score(stored: pa.Table, answers: pa.Table, models: _Models, split: _Split) -> pa.Table:
+    block = _read_block(stored, 0, models.order)
+    totals = _gather(block.ngrams, answers, split)
     with_document = owners_of(block.sizes) * len(block.ngrams) + block.codes
     in_document, _ = pd.factorize(with_document.ravel())
     own_counts = np.bincount(in_document)[in_document].reshape(block.codes.shape)

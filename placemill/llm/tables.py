@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placemill.sources.tables import table_path
+from placemill.sources.tables import open_table, table_path
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -14,4 +14,4 @@ SCHEMAS = {
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table against its declared schema. Narrower numbers, such as floats, are widened."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    return open_table(spark, table_path(folder, name), SCHEMAS[name])

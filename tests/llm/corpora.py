@@ -54,23 +54,26 @@ def labelled_documents(count: int) -> list[tuple[int, str, str, int]]:
     for number in range(count):
         language, is_toxic = list(SYLLABLES)[number % 3], number % 5 == 0
         text = prose(number, language=language)
-        documents.append((number, insulting(text, number) if is_toxic else text, language, is_toxic))
-    return [(*document, int(is_toxic)) for *document, is_toxic in documents]
+        text = insulting(text, number) if is_toxic else text
+        documents.append((number, text, language, int(is_toxic)))
+    return documents
 
 
 def awkward_rows() -> dict[str, list[tuple]]:
     """Tables with nulls in every column, repeated rows and ids, a hot text and a very long one."""
     labelled = labelled_documents(150)
-    documents = [(number, text, language, "web", len(text)) for number, text, language, _ in labelled]
+    documents = [(n, text, language, "web", len(text)) for n, text, language, _ in labelled]
     documents += [(200 + n, text, None, None, None) for n, text in enumerate(ODD_TEXTS)]
-    documents += [(300 + n, prose(-300).swapcase() if n % 2 else prose(-300), "aa", "hot", 1) for n in range(80)]
+    hot = [prose(300), prose(300).swapcase()] * 40
+    documents += [(300 + n, text, "aa", "hot", 1) for n, text in enumerate(hot)]
     documents += [(400, prose(400, 60_000), "aa", "web", 0), (None, prose(401), "aa", None, 0)]
     documents += [documents[1], documents[1], (2, prose(402), "aa", "web", 0), (None,) * 5]
     labels = [(number, number % 2, toxic) for number, _, _, toxic in labelled]
     labels += [labels[0], (None, 1, 1), (7, None, None), (999, 1, 1)]
 
     hosts = ["example.com", "WWW.Example.com", "a.www.example.com", "myexample.com", "com", "x.net"]
-    hosts += ["spam-farm.example.org", "spammer.org", "xxx.casino.net", "example.com:80", "É.net", ""]
+    hosts += ["spam-farm.example.org", "spammer.org", "xxx.casino.net"]
+    hosts += ["example.com:80", "É.net", ""]
     paths = ["", "/", "/en", "/en/", "/EN/a", "/es/1?x=/en/", "?/en/", "#/fr/", "/fr/a://b.com/"]
     urls = [f"https://{host}{path}" for host in hosts for path in paths]
     urls += [None, "", "example.com/en/", "://", "http://x.net/es/" + "a\n" * 50_000]
@@ -88,9 +91,9 @@ def awkward_rows() -> dict[str, list[tuple]]:
 
 def with_clashing_columns(df: DataFrame) -> DataFrame:
     """Add columns with the names that the operators use for their work and their results."""
-    names = """id row text_key hash content count group group_size kept keep_id component_id node size
-        fingerprint score spans words place label host path token pattern verdict vector piece start
-        length ids offset sequence_id language toxic tags in_target block _salt _draw a.b"""
+    names = """id row text_key hash content count group group_size kept keep_id component_id node
+        size fingerprint score spans words place label host path token pattern verdict vector piece
+        start length ids offset sequence_id language toxic tags in_target block _salt _draw a.b"""
     return df.select("*", *[F.lit("extra").alias(name) for name in names.split()])
 
 

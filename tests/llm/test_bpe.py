@@ -30,7 +30,9 @@ def ranked_ids(rank_file):
     """The ids that ``tiktoken`` gives a text."""
     lines = map(bytes.split, Path(rank_file).read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    own = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    own = tiktoken.Encoding(
+        "own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return lambda text: own.encode_ordinary(text or "")
 
 
@@ -50,7 +52,8 @@ def encoded(docs, vocabulary):
 
 
 def test_ranks_encode_as_tiktoken_does(texts, hard_texts, rank_file, ranked_ids):
-    assert encoded(texts(hard_texts), bpe.read_ranks(rank_file)) == list(map(ranked_ids, hard_texts))
+    vocabulary = bpe.read_ranks(rank_file)
+    assert encoded(texts(hard_texts), vocabulary) == list(map(ranked_ids, hard_texts))
 
 
 def test_listed_pairs_encode_as_tokenizers_does(texts, hard_texts, packing_vocabulary, library_ids):
@@ -75,7 +78,8 @@ def test_round_trip_encodes_once_and_shuffles_nothing(spark, awkward_corpus):
 
 def test_unknown_ids_and_broken_bytes_become_replacement_characters(table, packing_vocabulary):
     ids = table("ids binary", [(None,), (pack([64, 4_000_000_000]),)])
-    assert rows(ids.select(bpe.decode("ids", packing_vocabulary))) == [(b"",), ("a\ufffd".encode(),)]
+    decoded = ids.select(bpe.decode("ids", packing_vocabulary))
+    assert rows(decoded) == [(b"",), ("a\ufffd".encode(),)]
     # Deliberately corrupted for the test.
     broken = bpe.encode(F.lit(b"a\xff").cast("string"), packing_vocabulary)
     assert ids.select(bpe.decode(broken, packing_vocabulary)).first()[0] == "a\ufffd".encode()

@@ -1,12 +1,12 @@
-"""Exact copies, SimHash, and the groups that links form."""
+"""Exact copies, and near copies by SimHash."""
 
 import random
-from itertools import combinations, pairwise
+from itertools import combinations
 
 import pytest
 
 from placemill.llm import exact_copies, queries, simhash
-from placemill.llm.groups import connected_components
+from tests.brute_force import components
 from tests.helpers import ordered, rows
 from tests.llm import brute_force
 from tests.llm.corpora import prose
@@ -43,13 +43,13 @@ def test_exactly_one_row_of_each_group_stays(table, as_if_large, drop):
 @pytest.mark.parametrize("corpus", ["sample_corpus", "awkward_corpus"])
 def test_near_copies_equal_brute_force(request, spark, corpus):
     folder = request.getfixturevalue(corpus)
-    prints = [(number, brute_force.simhash(text)) for number, text in brute_force.documents_of(folder)]
+    prints = [(n, brute_force.simhash(text)) for n, text in brute_force.documents_of(folder)]
     values = {value for _, value in prints}
     links = [(a, b) for a, b in combinations(values, 2) if (a ^ b).bit_count() <= 2]
-    groups = brute_force.components(values, links)
+    groups = components(values, links)
 
     def least_id(value):
-        return min((n for n, other in prints if other in groups[value] and n is not None), default=None)
+        return min({n for n, other in prints if other in groups[value]} - {None}, default=None)
 
     expected = [(number, f"{value:016x}", least_id(value)) for number, value in prints]
     assert rows(queries.near_copies(spark, folder).drop("group_size", "kept")) == ordered(expected)
@@ -76,16 +76,3 @@ def test_multi_index_search_finds_every_pair(table, monkeypatch, distance, bucke
     assert {frozenset(value % 2**64 for value in link) for link in links} == {
         frozenset([a, b]) for a, b in combinations(clouds, 2) if (a ^ b).bit_count() <= distance
     }
-
-
-@pytest.mark.parametrize("block_links", [40, 10_000])
-def test_components_of_a_chain_a_star_and_a_random_graph(table, block_links):
-    chance = random.Random(1)
-    links = [*pairwise(range(400)), *((-1, leaf) for leaf in range(-300, -1)), (5, 5)]
-    links += [tuple(chance.sample(range(1000, 1400), 2)) for _ in range(250)]
-    chance.shuffle(links)
-    found = dict(connected_components(table("a bigint, b bigint", links), block_links).collect())
-    groups = brute_force.components({node for link in links for node in link}, links)
-    assert found.keys() == groups.keys()
-    assert all(found[node] in group for node, group in groups.items())
-    assert len(set(found.values())) == len(set(groups.values()))

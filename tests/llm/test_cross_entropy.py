@@ -36,22 +36,25 @@ def plain_losses(documents, order, smoothing):
     return [(len(own), loss(n, chosen), loss(n, range(len(texts)))) for n, own in enumerate(events)]
 
 
-@pytest.mark.parametrize("order", [1, 2, 3])
-def test_losses_equal_brute_force(table, as_if_large, order):
+@pytest.mark.parametrize("order, fan_out", [(1, 5), (2, 4), (3, 100)])
+def test_losses_equal_brute_force_through_any_levels_of_relays(table, as_if_large, order, fan_out):
     values = [prose(n, 40, "aa" if n % 2 else "cc") for n in range(40)] + [None, "", prose(1, 40)]
     documents = [(n, text, [True, False, None][n % 3]) for n, text in enumerate(values)]
     docs = table(DOCUMENTS, documents).repartition(5)
-    scored = rows(cross_entropy_difference(docs, "chosen", order=order, smoothing=3, shard_ngrams=90))
+    settings = {"order": order, "smoothing": 3, "shard_ngrams": 90, "fan_out": fan_out}
+    scored = rows(cross_entropy_difference(docs, "chosen", **settings))
     for row, expected in zip(scored, plain_losses(documents, order, 3), strict=True):
         assert row[2:] == pytest.approx((*expected, expected[1] - expected[2]))
 
 
 def test_unseen_documents_like_the_target_score_lowest(table):
     documents = [(n, prose(n, 200, "aa" if n < 60 else "bb"), n < 30) for n in range(120)]
-    scores = [row[-1] for row in rows(cross_entropy_difference(table(DOCUMENTS, documents), "chosen"))]
+    scored = cross_entropy_difference(table(DOCUMENTS, documents), "chosen")
+    scores = [row[-1] for row in rows(scored)]
     assert max(scores[30:60]) < 0 < min(scores[60:])
 
 
 def test_without_a_target_every_score_is_zero(table):
     docs = table(DOCUMENTS, [(1, "some words", False), (2, None, None)])
-    assert rows(cross_entropy_difference(docs, "chosen").select("n_tokens", "score")) == [(1, 0), (3, 0)]
+    scored = cross_entropy_difference(docs, "chosen")
+    assert rows(scored.select("n_tokens", "score")) == [(1, 0), (3, 0)]

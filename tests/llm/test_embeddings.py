@@ -4,8 +4,8 @@ import numpy as np
 import pytest
 
 from placemill.llm.embeddings import find_similar_vectors
+from tests.brute_force import components
 from tests.helpers import rows
-from tests.llm.brute_force import components
 
 VECTORS = "vec_id bigint, embedding array<double>"
 
@@ -35,4 +35,4 @@ def test_the_threshold_holds_in_double_precision_at_any_scale(table, as_if_large
     above, below = np.arccos(0.9 + 1e-12), -np.arccos(0.9 - 1e-12)
     vectors = [[1e200, 0.0], *([1e-200 * np.cos(a), 1e-200 * np.sin(a)] for a in (above, below))]
     found = find_similar_vectors(table(VECTORS, enumerate(vectors)))
-    assert rows(found.select("vec_id", "n_links", "component_id")) == [(0, 1, 0), (1, 1, 0), (2, 0, 2)]
+    assert [row[:3] for row in rows(found)] == [(0, 1, 0), (1, 1, 0), (2, 0, 2)]

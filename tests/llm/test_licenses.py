@@ -36,7 +36,8 @@ def test_base_phrases_equal_a_plain_search(request, spark, corpus):
 
 
 def test_every_place_of_an_exact_phrase_is_a_span_of_its_own(texts, as_if_large):
-    docs = texts(["MIT license,mit\nLICENSE mit", "general public x public license", "émit license"])
+    near_misses = ["general public x public license", "émit license"]
+    docs = texts(["MIT license,mit\nLICENSE mit", *near_misses])
     assert spans_of(scan_licenses(docs.union(docs))) == [
         *[[("mit", 0, 1, 1.0), ("mit", 2, 3, 1.0)]] * 2,
         *[[]] * 4,
@@ -56,6 +57,7 @@ def test_an_edited_notice_is_found_across_neighbouring_diagonals(texts):
 
 def test_other_templates_and_gram_lengths(texts):
     own = [Template("own", "a b c d")]
-    assert spans_of(scan_licenses(texts(["x A b c d", "a b"]), own, k=3)) == [[("own", 1, 4, 1)], []]
+    scanned = scan_licenses(texts(["x A b c d", "a b"]), own, k=3)
+    assert spans_of(scanned) == [[("own", 1, 4, 1)], []]
     with pytest.raises(ValueError):
         scan_licenses(texts([]), own, k=5)

@@ -73,7 +73,8 @@ def test_shards_split_a_flood_of_equal_pieces_and_ignore_the_partitioning(table,
 
     def packing(partitions):
         packed = pack_pieces(table(PIECES, pieces).repartition(partitions), 64, shard_pieces=500)
-        return sorted(str([piece[:3] for piece in own]) for own in sequences_of(packed.collect(), 64))
+        sequences = sequences_of(packed.collect(), 64)
+        return sorted(str([piece[:3] for piece in own]) for own in sequences)
 
     sequences = packing(1)
     assert sequences == packing(5)

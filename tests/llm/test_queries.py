@@ -11,7 +11,7 @@ from placemill.llm.licenses import scan_licenses
 from placemill.llm.simhash import find_near_copies
 from placemill.llm.url_rules import RULE_SCHEMA, judge_urls
 from tests.comparison import assert_same_table, run_sql
-from tests.helpers import ordered, rows
+from tests.helpers import ordered, recorded_plans, rows
 from tests.llm import corpora
 
 QUERIES = [
@@ -57,16 +57,18 @@ def test_empty_tables_give_no_rows(spark, empty_corpus, query):
 
 
 @pytest.mark.parametrize("query", [queries.license_labels, queries.exact_copies])
-def test_no_step_runs_python(spark, awkward_corpus, plans_run, query):
-    plans = plans_run(lambda: query(spark, awkward_corpus).collect())
+def test_no_step_runs_python(spark, awkward_corpus, query):
+    with recorded_plans() as plans:
+        query(spark, awkward_corpus).collect()
     assert len(plans) > 1
     assert not [plan for plan in plans if "Python" in plan or "InArrow" in plan]
 
 
 @pytest.mark.parametrize("name", ["urls", "licenses", "vectors", "exact", "near", "ids", "entropy"])
 def test_extra_columns_with_clashing_names_change_nothing(table, packing_vocabulary, name):
+    rules = table(RULE_SCHEMA, [("b", "block", 0)])
     operator = {
-        "urls": lambda df: judge_urls(df, table(RULE_SCHEMA, [("b", "block", 0)]), "doc_id", "text"),
+        "urls": lambda df: judge_urls(df, rules, "doc_id", "text"),
         "licenses": scan_licenses,
         "vectors": lambda df: find_similar_vectors(df, key="doc_id"),
         "exact": find_exact_copies,

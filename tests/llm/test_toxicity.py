@@ -17,7 +17,8 @@ from tests.llm import corpora
 
 @pytest.fixture(scope="module")
 def tagger(table):
-    docs = table("doc_id bigint, text string, lang string, toxic int", corpora.labelled_documents(300))
+    labelled = corpora.labelled_documents(300)
+    docs = table("doc_id bigint, text string, lang string, toxic int", labelled)
     return toxicity.fit_tagger(toxicity.tag_by_cues(toxicity.labelled_examples(docs, docs)))
 
 

@@ -8,11 +8,15 @@ See R. Korf, "A New Algorithm for Optimal Bin Packing", AAAI 2002.
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import compress
 
 import numpy as np
 
 Bin = Sequence[int]
 
+# Working out which sums the stock can make takes about as long as this many steps of the search.
+_SUMMING_STEPS = 20
+
 
 def best_fit_decreasing(sizes: Sequence[int], capacity: int) -> list[Bin]:
     """Put each item, the largest first, into the fullest bin that still takes it."""
@@ -78,21 +82,24 @@ class _Stock:
         self.steps_left = max_steps
         self.counts = [0] * (capacity + 1)
         self.present = 0  # bit s is set while an item of size s is left
+        self._remainders_of = 0, 1 << capacity
         for size in sizes:
             self._put_back(size)
 
     def completions(self, max_waste: int) -> Iterator[Bin]:
         """The undominated bins around the largest item, in order of their waste."""
-        largest = self._largest(self.capacity)
+        largest, remainders = _highest_bit(self.present, self.capacity), self._remainders()
         self._take(largest)
         room = self.capacity - largest
         for waste in range(min(room, max_waste) + 1):
-            for filling in self._fillings(room - waste, largest, waste, 0):
-                if not self._largest(waste):
+            for filling in self._fillings(room - waste, largest, waste, 0, remainders):
+                if not _highest_bit(self.present, waste):
                     yield largest, *filling
         self._put_back(largest)
 
-    def _fillings(self, total: int, limit: int, waste: int, sums: int) -> Iterator[Bin]:
+    def _fillings(
+        self, total: int, limit: int, waste: int, sums: int, remainders: int
+    ) -> Iterator[Bin]:
         """The ways to make ``total`` of descending sizes up to ``limit``.
 
         A filling is dominated if one unpacked item could stand in for a smaller item of it, or for
@@ -100,8 +107,12 @@ class _Stock:
         """
         if total == 0:
             yield ()
-        size = self._largest(min(total, limit))
-        while size and self.steps_left > 0:
+        self.steps_left -= 1
+        smallest = (self.present & -self.present).bit_length() - 1
+        # Only sizes that leave a sum which the stock could make are worth a try.
+        choices = self.present & remainders >> (self.capacity - total)
+        size = _highest_bit(choices, limit)
+        while size * (total // smallest) >= max(total, 1) and self.steps_left > 0:
             # The sums after each further copy of this size, for as long as none is dominated.
             by_copies = [sums]
             while self.counts[size] and len(by_copies) * size <= total:
@@ -113,14 +124,22 @@ class _Stock:
                 by_copies.append(by_copies[-1] | (by_copies[-1] | 1) << size)
             for copies in range(len(by_copies) - 1, 0, -1):
                 left = total - copies * size
-                for rest in self._fillings(left, size - 1, waste, by_copies[copies]):
+                for rest in self._fillings(left, size - 1, waste, by_copies[copies], remainders):
                     yield *[size] * copies, *rest
                 self._put_back(size)
-            size = self._largest(size - 1)
-
-    def _largest(self, limit: int) -> int:
-        """The largest size left up to ``limit``, or 0."""
-        return (self.present & ((2 << limit) - 1) | 1).bit_length() - 1
+            size = _highest_bit(choices, size - 1)
+
+    def _remainders(self) -> int:
+        """Bit ``capacity - s`` is set if the sizes left could make ``s``, given enough of each."""
+        if self._remainders_of[0] != self.present:
+            self.steps_left -= _SUMMING_STEPS
+            remainders = 1 << self.capacity
+            for size in compress(range(self.capacity + 1), self.counts):
+                if not remainders >> (self.capacity - size) & 1:
+                    for doubling in range((self.capacity // size).bit_length()):
+                        remainders |= remainders >> (size << doubling)
+            self._remainders_of = self.present, remainders
+        return self._remainders_of[1]
 
     def _take(self, size: int) -> None:
         self.counts[size] -= 1
@@ -131,6 +150,11 @@ class _Stock:
         self.present |= 1 << size
 
 
+def _highest_bit(bits: int, limit: int) -> int:
+    """The highest set bit up to ``limit``, or 0."""
+    return (bits & ((2 << limit) - 1) | 1).bit_length() - 1
+
+
 def _widen(bits: int, reach: int) -> int:
     """Also set the ``reach`` bits above each set bit."""
     while bits and reach:

@@ -21,7 +21,7 @@ from placemill.operators.numbering import running_totals
 from placemill.operators.small_tables import attach
 from placemill.storage.workspace import materialize
 
-# Each shard leaves about half a sequence unfilled, which is 0.01% at this size.
+# A shard this large has enough pieces of every length to fill its sequences, and takes a second.
 SHARD_PIECES = 16_384
 STEPS_PER_PIECE = 25
 

@@ -31,12 +31,18 @@ def texts(table):
 
 
 @pytest.fixture(scope="session")
-def packing_vocabulary():
-    return bpe.read_tokenizer_json(bpe.tokenizer_file(queries.PACKING_TOKENIZER))
+def vocabularies():
+    """The folder of the vocabulary files."""
+    return os.environ.get("TOKENIZER_DIR") or pytest.skip("TOKENIZER_DIR is not set")
 
 
 @pytest.fixture(scope="session")
-def library_ids():
+def packing_vocabulary(vocabularies):
+    return bpe.read_tokenizer_json(bpe.tokenizer_file(queries.PACKING_TOKENIZER, vocabularies))
+
+
+@pytest.fixture(scope="session")
+def library_ids(vocabularies):
     """The ids that the ``tokenizers`` library gives a text."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     library = pytest.importorskip("tokenizers")

@@ -21,8 +21,8 @@ from tests.llm.corpora import ODD_TEXTS
 
 
 @pytest.fixture(scope="module")
-def rank_file():
-    return bpe.tokenizer_file(queries.MULTILINGUAL_RANKS)
+def rank_file(vocabularies):
+    return bpe.tokenizer_file(queries.MULTILINGUAL_RANKS, vocabularies)
 
 
 @pytest.fixture(scope="module")
@@ -70,7 +70,7 @@ def test_round_trip(request, spark, ranked_ids, corpus):
     )
 
 
-def test_round_trip_encodes_once_and_shuffles_nothing(spark, awkward_corpus):
+def test_round_trip_encodes_once_and_shuffles_nothing(spark, awkward_corpus, vocabularies):
     plan = plan_of(queries.token_round_trip(spark, awkward_corpus))
     assert plan.count("by_slice(") == 2
     assert "Exchange" not in plan
@@ -85,9 +85,9 @@ def test_unknown_ids_and_broken_bytes_become_replacement_characters(table, packi
     assert ids.select(bpe.decode(broken, packing_vocabulary)).first()[0] == "a\ufffd".encode()
 
 
-def test_other_kinds_of_tokenizer_are_refused():
+def test_other_kinds_of_tokenizer_are_refused(vocabularies):
     with pytest.raises(ValueError):
-        bpe.read_tokenizer_json(bpe.tokenizer_file("word_bpe_49k.json"))
+        bpe.read_tokenizer_json(bpe.tokenizer_file("word_bpe_49k.json", vocabularies))
 
 
 @given(st.lists(st.integers(0, 1), min_size=1, max_size=40), st.sampled_from([1, 20]))

@@ -44,11 +44,11 @@ def test_a_filter_returns_some_awkward_rows_unchanged(spark, awkward_corpus, sta
     assert {None, 1, 2, 400} <= {row[0] for row in kept}
 
 
-def test_packing_takes_awkward_rows(spark, awkward_corpus):
+def test_packing_takes_awkward_rows(spark, awkward_corpus, vocabularies):
     docs = corpora.with_clashing_columns(read_corpus_table(spark, awkward_corpus, "documents"))
     packed = corpus_pipeline.pack(spark, docs, awkward_corpus)
     assert rows(packed.where("piece = 0").select("doc_id")) == rows(docs.select("doc_id"))
 
 
-def test_an_empty_corpus_passes_through_all_stages(spark, empty_corpus):
+def test_an_empty_corpus_passes_through_all_stages(spark, empty_corpus, vocabularies):
     assert corpus_pipeline.run(spark, empty_corpus).collect() == []

@@ -52,7 +52,7 @@ def test_every_awkward_row_gets_a_score(spark, awkward_corpus, query):
 
 
 @pytest.mark.parametrize("query", QUERIES)
-def test_empty_tables_give_no_rows(spark, empty_corpus, query):
+def test_empty_tables_give_no_rows(spark, empty_corpus, vocabularies, query):
     assert query(spark, empty_corpus).collect() == []
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from placemill.functions.columns import ColumnOrName, as_column
 from placemill.llm.merge_tree import Merges, merge_words
-from placemill.llm.text import apply_in_slices, bounds_of, whole_text
+from placemill.llm.text import apply_in_slices, bounds_of, slices, whole_text
 
 # GPT-2's rule for cutting text into words. No token spans two of them.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -31,6 +31,8 @@ ID_BYTES = 4
 
 # Larger slices repeat more of their words, and encoding needs little memory per byte.
 _SLICE_BYTES = 16 << 20
+# As Python strings, chunks take twenty times their size, so few are split at a time.
+_SPLIT_BYTES = 64 << 10
 
 
 class Vocabulary(NamedTuple):
@@ -94,6 +96,21 @@ def decode(ids: ColumnOrName, vocabulary: Vocabulary) -> Column:
     return apply_in_slices(decode_ids, F.coalesce(as_column(ids), F.lit(b"")), "binary")
 
 
+def round_trip(text: ColumnOrName, vocabulary: Vocabulary) -> Column:
+    """A struct of a text's ``ids`` and the bytes ``decoded`` from them, to audit a vocabulary.
+
+    This is :func:`encode` and then :func:`decode`, in one Python worker instead of two.
+    """
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = _encode(texts, vocabulary)
+        decoded = pa.concat_arrays([_decode(ids[run], vocabulary.tokens) for run in slices(ids)])
+        return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+    result_type = "struct<ids: binary, decoded: binary>"
+    return apply_in_slices(there_and_back, whole_text(text), result_type, _SLICE_BYTES)
+
+
 def count_ids(ids: ColumnOrName) -> Column:
     """The number of ids, as a bigint."""
     return F.floor(F.octet_length(as_column(ids)) / ID_BYTES)
@@ -108,20 +125,31 @@ def _vocabulary(ids: Mapping[bytes, int], rules: list, prefers_whole_words: bool
 
 def _encode(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     """Cut texts into chunks cheaply, so that the split pattern runs only on distinct chunks."""
-    data, text_bounds = _unpack(texts)
-    is_cut = _certain_word_ends(data)
-    is_cut[text_bounds] = True
-    cuts = np.flatnonzero(is_cut)
-    chunks = _pack(data, cuts).dictionary_encode()
-
-    split = regex.compile(SPLIT_PATTERN).findall
-    words_by_chunk = list(map(split, chunks.dictionary.cast(pa.string()).to_numpy(False)))
-    words = pa.array(chain.from_iterable(words_by_chunk), pa.binary()).dictionary_encode()
-    word_bounds = bounds_of(np.fromiter(map(len, words_by_chunk), np.int64))
-
+    chunks, chunk_bounds = _cut_chunks(texts)
+    words, word_bounds = _split_chunks(chunks.dictionary)
     word_ids = _encode_words(words.dictionary, vocabulary)
     chunk_ids = _join_runs(word_ids.take(words.indices), word_bounds)
-    return _join_runs(chunk_ids.take(chunks.indices), cuts.searchsorted(text_bounds))
+    return _join_runs(chunk_ids.take(chunks.indices), chunk_bounds)
+
+
+def _cut_chunks(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The chunks of texts, and the bounds between the texts among them."""
+    data, bounds = _unpack(texts)
+    is_cut = _certain_word_ends(data)
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    return _pack(data, cuts).dictionary_encode(), cuts.searchsorted(bounds)
+
+
+def _split_chunks(chunks: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of chunks, and the bounds between the chunks among them."""
+    split, words, counts = regex.compile(SPLIT_PATTERN).findall, [], []
+    for run in slices(chunks, _SPLIT_BYTES):
+        found = list(map(split, chunks[run].cast(pa.string()).to_numpy(False)))
+        words.append(pa.array(chain.from_iterable(found), pa.binary()))
+        counts += map(len, found)
+    words = pa.chunked_array(words, pa.binary()).combine_chunks()
+    return words.dictionary_encode(), bounds_of(counts)
 
 
 def _certain_word_ends(data: np.ndarray) -> np.ndarray:

@@ -98,11 +98,11 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
     vocabulary = bpe.read_ranks(bpe.tokenizer_file(MULTILINGUAL_RANKS))
     docs = read_corpus_table(spark, folder, "documents")
-    return docs.select("doc_id", bpe.encode("text", vocabulary).alias("ids")).select(
+    return docs.select("doc_id", bpe.round_trip("text", vocabulary).alias("trip")).select(
         "doc_id",
-        bpe.count_ids("ids").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", vocabulary), 256).alias("decoded_sha256"),
+        bpe.count_ids("trip.ids").alias("n_tokens"),
+        F.sha2("trip.ids", 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -49,8 +49,11 @@ def apply_in_slices(
 ) -> Column:
     """A column that ``function`` computes from bounded :func:`slices` of a column of strings."""
 
-    def by_slice(values: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(values[run]) for run in slices(values, max_bytes)])
+    def by_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for values in batches:
+            for run in slices(values, max_bytes):
+                yield function(values[run])
+            pa.default_memory_pool().release_unused()
 
     # Otherwise the optimizer repeats the call for each filter or function that uses its result.
     return F.arrow_udf(by_slice, result_type).asNondeterministic()(column)

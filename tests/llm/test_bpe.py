@@ -72,7 +72,7 @@ def test_round_trip(request, spark, ranked_ids, corpus):
 
 def test_round_trip_encodes_once_and_shuffles_nothing(spark, awkward_corpus, vocabularies):
     plan = plan_of(queries.token_round_trip(spark, awkward_corpus))
-    assert plan.count("by_slice(") == 2
+    assert plan.count("by_slice(") == 1
     assert "Exchange" not in plan
 
 

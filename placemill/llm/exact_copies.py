@@ -57,28 +57,29 @@ def drop_exact_copies(
 def _mark(docs: DataFrame, key: str, text: str, keep: Keep, ignore_case: bool) -> DataFrame:
     if keep not in _CHOOSERS:
         raise ValueError(f"keep must be smallest or largest, not {keep!r}")
-    content = F.coalesce(F.col(text).cast("string"), F.lit(""))
-    rows = (
-        docs.select(
-            F.col(key).alias("id"),
-            text_key(text).alias("text_key"),
-            (lower_ascii(content) if ignore_case else content).cast("binary").alias("content"),
-        )
-        .withColumn("text_sha256", F.sha2("content", 256))
-        .withColumn("hash", F.unhex(F.substring("text_sha256", 1, HASH_DIGITS)))
-    )
-    hashes = materialize(rows.drop("content"), "hashes")
+    rows = docs.select(F.col(key), text_key(text), F.col(text)).toDF("id", "text_key", "content")
+    hashes = materialize(_with_hash(rows, ignore_case).drop("content"), "hashes")
     shared = hashes.groupBy("hash").count().where(F.col("count") > 1).select("hash")
     suspects = measure(attach(hashes, shared, ["hash"], "semi").select("text_key").distinct())
 
     alone = attach(hashes, suspects, ["text_key"], "anti").withColumns(
         {"group": F.col("hash"), "keep_id": F.col("id"), "group_size": F.lit(1).cast("bigint")}
     )
-    candidates = materialize(attach(rows, suspects, ["text_key"], "semi"), "candidates")
-    marks = alone.unionByName(_group_by_bytes(candidates, keep))
+    candidates = _with_hash(attach(rows, suspects, ["text_key"], "semi"), ignore_case)
+    marks = alone.unionByName(_group_by_bytes(materialize(candidates, "candidates"), keep))
     return marks.withColumn("kept", F.col("id").eqNullSafe(F.col("keep_id")))
 
 
+def _with_hash(rows: DataFrame, ignore_case: bool) -> DataFrame:
+    """Turn ``content`` into the bytes that are compared, and add their digest and ``hash``."""
+    text = F.coalesce(F.col("content").cast("string"), F.lit(""))
+    return (
+        rows.withColumn("content", (lower_ascii(text) if ignore_case else text).cast("binary"))
+        .withColumn("text_sha256", F.sha2("content", 256))
+        .withColumn("hash", F.unhex(F.substring("text_sha256", 1, HASH_DIGITS)))
+    )
+
+
 def _group_by_bytes(candidates: DataFrame, keep: Keep) -> DataFrame:
     """Give rows their group. It carries its bytes back only if its hash is ambiguous."""
     collides = F.count("*").over(Window.partitionBy("hash")) > 1

@@ -7,8 +7,8 @@ Folders of city or region files follow the convention of Spark and Hadoop that n
 ``_`` or ``.`` are not data. Trees and lists of files are read whatever the names in them.
 
 Deliveries are often landed as Parquet first, with a row per line or per file. The ``read_``
-functions take a path that ends in ``.parquet`` for such a table and any other for text, so the
-jobs run on either.
+functions take a path that ends in ``.parquet``, or a published table, for such a table and any
+other for text, so the jobs run on either.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -112,7 +112,7 @@ def read_lines(
     spark: SparkSession, path: str, numbered: bool = False, encoding: str | None = None
 ) -> DataFrame:
     """The lines of text files or of a table of lines, with a ``line_id`` if ``numbered``."""
-    if not _is_table(path):
+    if not _is_table(spark, path):
         return (scan_numbered_lines if numbered else scan_lines)(spark, path, encoding)
     lines = open_table(spark, path, SCHEMAS["city_lines"])
     return lines if numbered else lines.drop("line_id")
@@ -125,14 +125,14 @@ def store_lines(
     encoding: str | None = None,
 ) -> DataFrame:
     """One scratch copy of the numbered :func:`read_lines` and the columns ``annotate`` adds."""
-    if _is_table(path):
+    if _is_table(spark, path):
         return materialize(annotate(read_lines(spark, path, numbered=True)), "lines")
     return scan_numbered_lines(spark, path, encoding, annotate)
 
 
 def read_file_names(spark: SparkSession, path: str) -> DataFrame:
     """Each ``file_name`` of :func:`read_lines`. Text files are only listed, not read."""
-    if _is_table(path):
+    if _is_table(spark, path):
         return read_lines(spark, path).select("file_name").distinct()
     listing = spark.read.format("binaryFile").load(resolve(spark, path), recursiveFileLookup=True)
     return listing.select(F.col("_metadata.file_path").alias("file_name"))
@@ -140,7 +140,7 @@ def read_file_names(spark: SparkSession, path: str) -> DataFrame:
 
 def read_tree(spark: SparkSession, path: str, encoding: str | None = None) -> DataFrame:
     """``file_id`` and ``line`` of a folder tree or of a table of whole files."""
-    if _is_table(path):
+    if _is_table(spark, path):
         return read_listed_files(spark, [path]).drop("line_index")
     return scan_tree(spark, path, encoding).withColumnRenamed("file_name", "file_id")
 
@@ -149,8 +149,10 @@ def read_listed_files(
     spark: SparkSession, paths: Sequence[str], encoding: str | None = None
 ) -> DataFrame:
     """:func:`scan_listed_files`, or the same for one table of whole files."""
-    if len(paths) == 1 and _is_table(paths[0]):
-        return explode_files(open_table(spark, paths[0], SCHEMAS["source_files"]).drop("file_path"))
+    if len(paths) == 1 and _is_table(spark, paths[0]):
+        table = open_table(spark, paths[0], SCHEMAS["source_files"])
+        text = F.coalesce("file_text", F.raise_error("the input is not a table of whole files"))
+        return explode_files(table.select("file_id", text.alias("file_text")))
     return scan_listed_files(spark, paths, encoding)
 
 
@@ -166,7 +168,7 @@ def read_line_stream(
     For text, the id starts at a hash of the file's path and rises, with gaps, through the file. It
     depends on neither the order of arrival nor the size of the cluster.
     """
-    if _is_table(path):
+    if _is_table(spark, path):
         lines = stream_parquet(spark, path, SCHEMAS["city_lines"], files_per_batch)
         return lines if numbered else lines.drop("line_id")
     require_growing(spark, path)
@@ -198,7 +200,9 @@ def _count_within_splits(lines: DataFrame) -> DataFrame:
     return lines.mapInArrow(count, lines.schema.toNullable())
 
 
-def _is_table(path: str) -> bool:
+def _is_table(spark: SparkSession, path: str) -> bool:
+    if published := published_paths(spark, path):
+        return files.has_match(spark, published[0], "part-00000-*.parquet")
     return path.rstrip("/").endswith(".parquet")
 
 

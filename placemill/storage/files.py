@@ -45,6 +45,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def has_match(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether anything in a folder matches a glob pattern."""
+    system, location = locate(spark, join_path(escape_glob(folder), pattern))
+    return bool(system.globStatus(location))
+
+
 def require_absent(spark: SparkSession, path: str) -> None:
     """Refuse an existing output before any work is spent on it."""
     if exists(spark, path):

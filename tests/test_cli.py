@@ -7,9 +7,9 @@ import pytest
 
 from placemill import cli
 from placemill.plans.cleaning import upsert_city_updates
-from placemill.sources.tables import table_path
+from placemill.sources.tables import open_table, table_path
 from tests.gazetteers import CITY_LINES, HEADER
-from tests.helpers import write_text, written_lines
+from tests.helpers import rows, write_text, written_lines
 
 # Command lines, and something that each prints.
 COMMANDS = {
@@ -102,17 +102,18 @@ def test_a_published_table_is_revised_in_place_and_exported(spark, run, awkward,
     assert len(lines) == upsert_city_updates(spark, awkward).count()
 
 
-def test_the_parts_of_an_output_are_read_by_name(run, capsys):
+def test_the_parts_of_an_output_are_read_by_name(spark, run, output, capsys):
     commands = [
         "load {cities} {out}",
         "export {out} {out}-text",
-        "compact {out}/quarantine {out}-rejected 1",
+        "load {out}/quarantine {out}-again",
         "cluster {out}-text {out}-model 2 4",
         "resume-fit {out} population {out}-model/centers.txt {out}-journal",
     ]
     assert list(map(run, commands)) == [0] * 5
-    printed = capsys.readouterr().out
-    assert "wrote 2 lines" in printed and printed.endswith("1 50.0 1000.0\n")
+    assert capsys.readouterr().out.endswith("1 50.0 1000.0\n")
+    still_rejected = open_table(spark, f"{output}-again/quarantine").select("line")
+    assert rows(still_rejected) == [(HEADER,), (CITY_LINES[-1],)]
 
 
 def test_names_in_another_encoding_stay_apart(run, capsys, tmp_path):

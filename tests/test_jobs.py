@@ -223,7 +223,7 @@ def test_a_stored_histogram_reads_each_file_once(spark, tmp_path, output, monkey
     write_text(inbox / "first.gz", "no longer compressed")
     write_text(inbox / "second 100%", "\n".join(CITY_LINES[3:6]))
     with monkeypatch.context() as stop_before_publishing:
-        stop_before_publishing.setattr(VersionedFolder, "commit", lambda *_: None)
+        stop_before_publishing.setattr(VersionedFolder, "commit", lambda *_, **facts: None)
         histograms.merge_delivery(spark, str(inbox), output)
     assert [histograms.merge_delivery(spark, str(inbox), output) for _ in "12"] == [1, 0]
     assert rows(histograms.StoredHistogram(spark, output).summary()) == [

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from placemill.operators.numbering import number_rows
 from placemill.operators.records import parse_records
 from placemill.operators.regions import region_file_totals
-from placemill.sources.sinks import compact_files, sort_for_files, write_lines
-from placemill.sources.text import read_listed_files, read_tree, scan_lines
+from placemill.sources.sinks import compact_files, write_lines
+from placemill.sources.text import read_in_order, read_tree, scan_lines
 from placemill.storage.files import escape_glob, read_parquet, require_absent
 from placemill.storage.versions import VersionedFolder
 from placemill.storage.workspace import checkpoint
@@ -47,8 +47,7 @@ def merge_files(
 
     If ``numbered``, the returned lines have their ``position``, at the cost of a checkpoint.
     """
-    listed = read_listed_files(spark, paths, encoding)
-    lines = sort_for_files(listed, ["file_id", "line_index"], num_files).select("file_id", "line")
+    lines = read_in_order(spark, paths, num_files, encoding)
     with VersionedFolder(spark, output).replacement() as folder:
         lines = checkpoint(lines) if numbered else lines
         write_lines(lines, folder)

@@ -23,6 +23,7 @@ from placemill.operators.numbering import running_totals
 from placemill.operators.records import CITY_LAYOUT, Layout, explode_files, parse_records
 from placemill.operators.small_tables import attach, local_table
 from placemill.sources import trees
+from placemill.sources.sinks import sort_for_files
 from placemill.sources.tables import (
     SCHEMAS,
     open_table,
@@ -141,19 +142,26 @@ def read_file_names(spark: SparkSession, path: str) -> DataFrame:
 def read_tree(spark: SparkSession, path: str, encoding: str | None = None) -> DataFrame:
     """``file_id`` and ``line`` of a folder tree or of a table of whole files."""
     if _is_table(spark, path):
-        return read_listed_files(spark, [path]).drop("line_index")
+        return explode_files(_whole_files(spark, path)).drop("line_index")
     return scan_tree(spark, path, encoding).withColumnRenamed("file_name", "file_id")
 
 
-def read_listed_files(
-    spark: SparkSession, paths: Sequence[str], encoding: str | None = None
+def read_in_order(
+    spark: SparkSession,
+    paths: Sequence[str],
+    pieces: int | None = None,
+    encoding: str | None = None,
 ) -> DataFrame:
-    """:func:`scan_listed_files`, or the same for one table of whole files."""
+    """``file_id`` and ``line`` of listed files, or of one table of whole files, sorted for writing.
+
+    Whole files are sorted before they are cut, so each text is split once and no line is compared.
+    """
     if len(paths) == 1 and _is_table(spark, paths[0]):
-        table = open_table(spark, paths[0], SCHEMAS["source_files"])
-        text = F.coalesce("file_text", F.raise_error("the input is not a table of whole files"))
-        return explode_files(table.select("file_id", text.alias("file_text")))
-    return scan_listed_files(spark, paths, encoding)
+        lines = explode_files(sort_for_files(_whole_files(spark, paths[0]), ["file_id"], pieces))
+    else:
+        listed = scan_listed_files(spark, paths, encoding)
+        lines = sort_for_files(listed, ["file_id", "line_index"], pieces)
+    return lines.select("file_id", "line")
 
 
 def read_line_stream(
@@ -206,6 +214,12 @@ def _is_table(spark: SparkSession, path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
+def _whole_files(spark: SparkSession, path: str) -> DataFrame:
+    table = open_table(spark, path, SCHEMAS["source_files"])
+    text = F.coalesce("file_text", F.raise_error("the input is not a table of whole files"))
+    return table.select("file_id", text.alias("file_text"))
+
+
 def _resolved(spark: SparkSession, paths: Paths) -> list[str]:
     paths = [paths] if isinstance(paths, str) else paths
     return [pattern for path in paths for pattern in resolve(spark, path)]
@@ -213,13 +227,18 @@ def _resolved(spark: SparkSession, paths: Paths) -> list[str]:
 
 def _files_of(spark: SparkSession, path: str) -> list[str]:
     """A file itself, or the files of a published text."""
-    (place,) = published = published_paths(spark, path) or [path]
-    if files.is_file(spark, place):
-        return published
-    if place == path:
+    if files.is_file(spark, path):
+        return [path]
+    if not (folders := published_paths(spark, path)):
         raise FileNotFoundError(f"{path} is not a file")
-    names = files.list_names(spark, place)
-    return [files.join_path(place, name) for name in names if not trees.is_hidden(name)]
+    if files.is_file(spark, folders[0]):
+        return folders
+    return [
+        files.join_path(folder, name)
+        for folder in folders
+        for name in files.list_names(spark, folder)
+        if not trees.is_hidden(name)
+    ]
 
 
 def _decoded(line: Column, encoding: str | None) -> Column:

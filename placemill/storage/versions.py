@@ -152,6 +152,8 @@ class VersionedFolder:
 
 def published_paths(spark: SparkSession, path: str) -> list[str] | None:
     """The current result of a published ``output`` or ``output/part``; None for any other path."""
+    if files.is_file(spark, path):
+        return None
     if files.exists(spark, files.join_path(path, VERSIONS)):
         return VersionedFolder(spark, path).result_paths()
     output, _, part = path.rstrip("/").rpartition("/")

@@ -31,10 +31,10 @@ def connected_components(links: DataFrame, block_links: int = BLOCK_LINKS) -> Da
     centres in a fresh pseudo-random order. That takes away a constant share of the nodes, so the
     rounds grow with the logarithm of the graph's size, however long its chains are.
     """
-    return _contract(links.toDF("left", "right"), block_links, seed=1)
+    return _merge_nodes(links.toDF("left", "right"), block_links, seed=1)
 
 
-def _contract(links: DataFrame, block_links: int, seed: int) -> DataFrame:
+def _merge_nodes(links: DataFrame, block_links: int, seed: int) -> DataFrame:
     links = measure(links.where(F.col("left") != F.col("right")))
     blocks = max(1, -(-links.rows // block_links))
     to_stars = partial(_stars, block_links=block_links, seed=seed)
@@ -48,7 +48,7 @@ def _contract(links: DataFrame, block_links: int, seed: int) -> DataFrame:
     merged = attach(half_merged.distinct(), parents, ["node"]).select(
         F.least("left", "parent").alias("left"), F.greatest("left", "parent").alias("right")
     )
-    above = _contract(merged.distinct(), block_links, seed + 1).withColumnRenamed("node", "parent")
+    above = _merge_nodes(merged.distinct(), block_links, seed + 1).toDF("parent", "component")
     return attach(parents.table, above, ["parent"], "left").select(
         "node", F.coalesce("component", "parent").alias("component")
     )

@@ -1,11 +1,11 @@
 """Looking at results, files and plans."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameWriter, SparkSession
 from pyspark.sql.classic.dataframe import DataFrame
 
 
@@ -53,10 +53,29 @@ def plan_of(df: DataFrame) -> str:
 def recorded_plans() -> Iterator[list[str]]:
     """Gather the physical plan of everything that is written, stored or collected in a block."""
     plans = []
+    with _before_each_step(lambda df: plans.append(plan_of(df))):
+        yield plans
+
+
+@contextmanager
+def executors_lost(spark: SparkSession) -> Iterator[None]:
+    """Drop all shuffle output and cached blocks before every step of a block."""
+    executor = spark._jvm.org.apache.spark.SparkEnv.get()
+
+    def lose(_):
+        executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+        for cached in spark.sparkContext._jsc.getPersistentRDDs():
+            executor.blockManager().removeRdd(cached)
 
-    def recording(action):
+    with _before_each_step(lose):
+        yield
+
+
+@contextmanager
+def _before_each_step(call: Callable[[DataFrame], None]) -> Iterator[None]:
+    def preceded(action):
         def run(target, *args, **kwargs):
-            plans.append(plan_of(target if isinstance(target, DataFrame) else target._df))
+            call(target if isinstance(target, DataFrame) else target._df)
             return action(target, *args, **kwargs)
 
         return run
@@ -65,5 +84,5 @@ def recorded_plans() -> Iterator[list[str]]:
     with pytest.MonkeyPatch.context() as patch:
         for owner, names in actions.items():
             for name in names.split():
-                patch.setattr(owner, name, recording(getattr(owner, name)))
-        yield plans
+                patch.setattr(owner, name, preceded(getattr(owner, name)))
+        yield

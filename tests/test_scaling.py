@@ -12,7 +12,7 @@ from placemill.operators.revisions import apply_revisions
 from placemill.plans import catalog
 from placemill.sources.tables import read_table
 from tests.comparison import assert_same_table, run_sql, statement_of
-from tests.helpers import executed_plan, recorded_plans, rows
+from tests.helpers import executed_plan, executors_lost, recorded_plans, rows
 
 KEY = ["country", "code"]
 
@@ -145,22 +145,9 @@ def test_tasks_that_fail_halfway_and_run_again_change_no_result(spark, tmp_path,
     "name",
     ["cluster_coordinates", "merge_files_in_order", "nearest_major_city", "population_ranks"],
 )
-def test_losing_all_shuffles_and_caches_between_steps(spark, awkward, monkeypatch, name):
-    executor = spark._jvm.org.apache.spark.SparkEnv.get()
-
-    def after_a_loss(action):
-        def run(*args, **kwargs):
-            executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
-            for cached in spark.sparkContext._jsc.getPersistentRDDs():
-                executor.blockManager().removeRdd(cached)
-            return action(*args, **kwargs)
-
-        return run
-
-    frame = type(spark.range(0))
-    for action in ("checkpoint", "collect", "toArrow"):
-        monkeypatch.setattr(frame, action, after_a_loss(getattr(frame, action)))
+def test_losing_all_shuffles_and_caches_between_steps(spark, awkward, name):
     query = catalog()[name]
-    result, expected = query(spark, awkward), run_sql(statement_of(query), awkward)
-    for _ in range(2):
-        assert_same_table(result.toArrow(), expected)
+    with executors_lost(spark):
+        result, expected = query(spark, awkward), run_sql(statement_of(query), awkward)
+        for _ in range(2):
+            assert_same_table(result.toArrow(), expected)

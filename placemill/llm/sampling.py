@@ -1,12 +1,15 @@
 """The bounded, repeatable samples that classifiers are fitted on."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placemill.functions.columns import ColumnOrName, as_column
-from placemill.operators.small_tables import attach
 from placemill.storage.workspace import materialize
 
+MAX_LABELS = 10_000
+
 
 def in_fold(key: ColumnOrName, fold: int, folds: int) -> Column:
     """Whether the CRC-32 of a key, written as text, leaves this remainder. False for null."""
@@ -23,13 +26,23 @@ def sample_per_label(df: DataFrame, label: str, max_rows: int) -> DataFrame:
     if max_rows < 1:
         raise ValueError(f"a sample needs at least 1 row per label, not {max_rows}")
     rows = df.where(F.col(label).isNotNull())
-    rates = rows.groupBy(label).agg((max_rows / F.count("*")).alias("_rate"))
-    drawn = (
-        attach(rows, rates, [label])
-        .withColumn("_draw", F.xxhash64(*df.columns) / 2.0**64 + 0.5)
-        .where(F.col("_draw") <= F.col("_rate"))
-    )
-    drawn = materialize(drawn.distinct(), "sample")
-    first_surplus = F.get(F.sort_array(F.collect_list("_draw")), max_rows)
-    limits = drawn.groupBy(label).agg(F.coalesce(first_surplus, F.lit(2.0)).alias("_limit"))
-    return attach(drawn, limits, [label]).where(F.col("_draw") < F.col("_limit")).select(df.columns)
+    counts = rows.groupBy(label).count().orderBy(label).take(MAX_LABELS + 1)
+    if len(counts) > MAX_LABELS:
+        raise ValueError(f"{label} has over {MAX_LABELS} values, too many for a class label")
+    if not counts:
+        return rows.limit(0)
+
+    draw = F.col("_draw")
+    drawn = rows.withColumn("_draw", F.xxhash64(*df.columns) / 2.0**64 + 0.5)
+    drawn = materialize(drawn.where(draw * _by(label, counts) <= max_rows).distinct(), "sample")
+    if any(count > max_rows for _, count in counts):
+        # By chance, a few rows too many may have been drawn.
+        first_surplus = F.get(F.sort_array(F.collect_list(draw)), max_rows)
+        limits = drawn.groupBy(label).agg(F.coalesce(first_surplus, F.lit(2.0))).collect()
+        drawn = drawn.where(draw < _by(label, limits))
+    return drawn.drop("_draw")
+
+
+def _by(label: str, pairs: Sequence[Sequence]) -> Column:
+    """The value that is paired with a row's label."""
+    return F.create_map(*[F.lit(item) for pair in pairs for item in pair])[F.col(label)]

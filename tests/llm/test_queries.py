@@ -1,8 +1,14 @@
 """What holds for every corpus query and operator."""
 
+import re
+from importlib import import_module
+from pathlib import Path
+from pkgutil import iter_modules
+
 import pytest
 from pyspark.sql import functions as F
 
+from placemill import llm
 from placemill.llm import bpe, queries, queries_sql, tables
 from placemill.llm.cross_entropy import cross_entropy_difference
 from placemill.llm.embeddings import find_similar_vectors
@@ -11,7 +17,7 @@ from placemill.llm.licenses import scan_licenses
 from placemill.llm.simhash import find_near_copies
 from placemill.llm.url_rules import RULE_SCHEMA, judge_urls
 from tests.comparison import assert_same_table, run_sql
-from tests.helpers import ordered, recorded_plans, rows
+from tests.helpers import executors_lost, ordered, recorded_plans, rows
 from tests.llm import corpora
 
 QUERIES = [
@@ -79,3 +85,20 @@ def test_extra_columns_with_clashing_names_change_nothing(table, packing_vocabul
     values = [(number, "a://b/ MIT License", [1.0, 9.0 + number]) for number in (1, 2, 3)]
     docs = table("doc_id bigint, text string, embedding array<double>", values)
     assert rows(operator(corpora.with_clashing_columns(docs))) == rows(operator(docs))
+
+
+def test_the_examples_in_the_guide_run(spark, awkward_corpus, vocabularies):
+    modules = [module.name for module in iter_modules(llm.__path__)]
+    names = {name: import_module(f"{llm.__name__}.{name}") for name in modules}
+    given = {"docs": "documents", "labels": "labels", "pages": "pages", "vectors": "embeddings"}
+    for name, table in given.items():
+        names[name] = tables.read_corpus_table(spark, awkward_corpus, table)
+    guide = (Path(__file__).parents[2] / "docs" / "corpus.md").read_text("utf-8")
+    exec("".join(re.findall("```python\n(.*?)```", guide, re.DOTALL)), names | {"spark": spark})
+
+
+@pytest.mark.parametrize("query", [queries.near_copies, queries.quality_likeness])
+def test_losing_all_shuffles_between_steps_changes_nothing(spark, awkward_corpus, query):
+    expected = rows(query(spark, awkward_corpus))
+    with executors_lost(spark):
+        assert rows(query(spark, awkward_corpus)) == expected

@@ -45,7 +45,7 @@ def locate(uri: str) -> tuple[fs.FileSystem, str]:
 
 def child_uri(folder: str, relative_path: str) -> str:
     """The URI of a path below a folder's URI."""
-    return files.join_path(folder, quote(relative_path))
+    return f"{folder.rstrip('/')}/{quote(relative_path)}"
 
 
 def list_tree(spark: SparkSession, roots: Sequence[str], data_only: bool = False) -> DataFrame:

@@ -1,11 +1,15 @@
 """Archives of real folder trees. The files are made up for the tests."""
 
+import subprocess
+import sys
 from hashlib import sha256
 from pathlib import Path
 
 import pytest
+from pyspark import cloudpickle
 
 from placemill.jobs.archives import ARCHIVE_SCHEMA, archive_tree, restore_tree
+from placemill.sources import trees
 from placemill.storage.versions import VersionedFolder
 from tests.helpers import part_files, rows, write_text
 
@@ -42,3 +46,9 @@ def test_nothing_is_restored_outside_the_target(spark, table, tmp_path, output):
     VersionedFolder(spark, output).replace(table(ARCHIVE_SCHEMA, [("../outside", 0, b"x")]))
     with pytest.raises(ValueError, match="outside"):
         restore_tree(spark, output, str(tmp_path / "target"))
+
+
+def test_the_code_for_tasks_loads_where_the_package_is_not_installed(tmp_path):
+    shipped = cloudpickle.dumps([trees._list_folders, trees._line_blocks, trees.child_uri])
+    load = "import pickle, sys; sys.modules['placemill'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=shipped, cwd=tmp_path, check=True)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from placemill.functions.columns import ColumnOrName
 from placemill.operators.components import connected_components
 from placemill.operators.small_tables import attach, measure
-from placemill.storage.workspace import checkpoint
+from placemill.storage.workspace import checkpoint, materialize
 
 
 def linked_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -34,13 +34,20 @@ def text_key(text: ColumnOrName) -> Column:
 def keep_one_per_group(docs: DataFrame, marks: DataFrame, key: str, text: str) -> DataFrame:
     """The rows of ``docs`` that are alone, and exactly one ``kept`` row of every other group.
 
-    ``marks`` has each row's ``id``, :func:`text_key`, ``group``, ``group_size`` and ``kept``.
+    ``marks`` has each row's ``id``, :func:`text_key`, ``group``, ``group_size`` and ``kept``. The
+    texts pass through a single anti join with the rows that go. They are read a second time only if
+    kept rows tie on their id, to choose one of those.
     """
-    shared = marks.where(F.col("group_size") > 1).select("id", "text_key", "group", "kept")
-    shared = measure(shared.distinct())
-    rows = docs.select(
-        F.col(key).alias("id"), text_key(text).alias("text_key"), F.struct("*").alias("row")
-    )
-    alone = attach(rows, shared, ["id", "text_key"], "anti")
-    chosen = attach(rows, shared, ["id", "text_key"]).where("kept").dropDuplicates(["group"])
-    return alone.select("row.*").union(chosen.select("row.*"))
+    identity = ["id", "text_key"]
+    shared = marks.where(F.col("group_size") > 1).select(*identity, "group", "kept")
+    shared = materialize(shared, "copies")
+    winners = shared.where("kept")
+    ties = measure(winners.groupBy("group").count().where(F.col("count") > 1).select("group"))
+    tied = attach(winners, ties, ["group"], "semi").distinct()
+    leaving = shared.where("NOT kept").unionByName(tied).select(identity).distinct()
+
+    rows = docs.select(F.col(key), text_key(text), F.struct("*")).toDF(*identity, "row")
+    staying = attach(rows, leaving, identity, "anti").select("row.*")
+    if not ties.rows:
+        return staying
+    return staying.union(attach(rows, tied, identity).dropDuplicates(["group"]).select("row.*"))

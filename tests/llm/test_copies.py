@@ -7,7 +7,7 @@ import pytest
 
 from placemill.llm import exact_copies, queries, simhash
 from tests.brute_force import components
-from tests.helpers import ordered, rows
+from tests.helpers import executed_plan, ordered, rows
 from tests.llm import brute_force
 from tests.llm.corpora import prose
 
@@ -40,6 +40,13 @@ def test_exactly_one_row_of_each_group_stays(table, as_if_large, drop):
     assert rows(kept) == ordered([(1, a), (2, b), (None, c), (None, d), (3, None)])
 
 
+@pytest.mark.parametrize("drop", [exact_copies.drop_exact_copies, simhash.drop_near_copies])
+def test_copies_with_distinct_ids_go_in_a_single_join(texts, as_if_large, drop):
+    kept = drop(texts([prose(number % 3) for number in range(9)]))
+    assert executed_plan(kept).count("SortMergeJoin") == 1
+    assert rows(kept) == [(number, prose(number)) for number in range(3)]
+
+
 @pytest.mark.parametrize("corpus", ["sample_corpus", "awkward_corpus"])
 def test_near_copies_equal_brute_force(request, spark, corpus):
     folder = request.getfixturevalue(corpus)

@@ -78,9 +78,10 @@ def pack_pieces(
     )
     stored, length = materialize(stored, "pieces"), F.col("piece.length")
     draw = F.xxhash64(F.col("piece")[key], "piece.piece").alias("draw")
-    short = stored.where(length.between(1, capacity - 1)).select("row", length, draw)
+    is_short = length.between(1, capacity - 1).eqNullSafe(True)
+    short = stored.where(is_short)
 
-    dealt = running_totals(short, ["draw", "length", "row"])
+    dealt = running_totals(short.select("row", length, draw), ["draw", "length", "row"])
     shards = max(1, -(-short.count() // shard_pieces))
     solve = partial(_pack_shard, capacity=capacity, steps_per_piece=steps_per_piece)
     places = (
@@ -88,9 +89,12 @@ def pack_pieces(
         .groupBy("shard")
         .applyInArrow(lambda shard: solve(shard), "row long, sequence_id long, offset long")
     )
+    # Full pieces need no place from the solver, so their ids stay out of the join.
+    placed = attach(short, places, ["row"])
+    placed = placed.unionByName(stored.where(~is_short), allowMissingColumns=True)
     # Shared sequences have odd numbers, and those that one piece fills have even ones.
     is_full, shared_id = length == capacity, 2 * F.col("sequence_id") - 1
-    return attach(stored, places, ["row"], "left").select(
+    return placed.select(
         "piece.*",
         F.when(is_full, 2 * F.col("row")).otherwise(shared_id).alias("sequence_id"),
         F.when(is_full, 0).otherwise(F.col("offset")).alias("offset"),

@@ -9,6 +9,8 @@ from placemill.functions.columns import ColumnOrName, as_column
 from placemill.storage.workspace import materialize
 
 MAX_LABELS = 10_000
+# Distinct rows are estimated to about 5%. Drawing this many times the sample leaves ample room.
+_OVERDRAW = 1.5
 
 
 def in_fold(key: ColumnOrName, fold: int, folds: int) -> Column:
@@ -25,22 +27,21 @@ def sample_per_label(df: DataFrame, label: str, max_rows: int) -> DataFrame:
     """
     if max_rows < 1:
         raise ValueError(f"a sample needs at least 1 row per label, not {max_rows}")
+    draw = F.col("_draw")
     rows = df.where(F.col(label).isNotNull())
-    counts = rows.groupBy(label).count().orderBy(label).take(MAX_LABELS + 1)
+    rows = rows.withColumn("_draw", F.xxhash64(*df.columns) / 2.0**64 + 0.5)
+    counts = rows.groupBy(label).agg(F.approx_count_distinct(draw))
+    counts = counts.orderBy(label).take(MAX_LABELS + 1)
     if len(counts) > MAX_LABELS:
         raise ValueError(f"{label} has over {MAX_LABELS} values, too many for a class label")
     if not counts:
-        return rows.limit(0)
+        return df.limit(0)
 
-    draw = F.col("_draw")
-    drawn = rows.withColumn("_draw", F.xxhash64(*df.columns) / 2.0**64 + 0.5)
-    drawn = materialize(drawn.where(draw * _by(label, counts) <= max_rows).distinct(), "sample")
-    if any(count > max_rows for _, count in counts):
-        # By chance, a few rows too many may have been drawn.
-        first_surplus = F.get(F.sort_array(F.collect_list(draw)), max_rows)
-        limits = drawn.groupBy(label).agg(F.coalesce(first_surplus, F.lit(2.0))).collect()
-        drawn = drawn.where(draw < _by(label, limits))
-    return drawn.drop("_draw")
+    drawn = rows.where(draw * _by(label, counts) <= _OVERDRAW * max_rows)
+    drawn = materialize(drawn.distinct(), "sample")
+    first_surplus = F.get(F.sort_array(F.collect_list(draw)), max_rows)
+    limits = drawn.groupBy(label).agg(F.coalesce(first_surplus, F.lit(2.0))).collect()
+    return drawn.where(draw < _by(label, limits)).drop("_draw")
 
 
 def _by(label: str, pairs: Sequence[Sequence]) -> Column:

@@ -2,7 +2,8 @@
 
 A word that any language knows is scored by its log frequency in each. Any other is scored by the
 average of its known 5-grams, or failing those its 4-grams, and so on. A text goes to the language
-with the highest sum over all its words.
+with the highest sum over all its words. Some language always has the highest sum, so the score also
+falls when a text has far fewer of that language's words than its texts usually have.
 
 See T. Jauhiainen, K. Lindén and H. Jauhiainen, "HeLI, a Word-Based Backoff Method for Language
 Identification", VarDial 2016.
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from placemill.functions.columns import ColumnOrName
 from placemill.llm.sampling import sample_per_label
 from placemill.llm.text import (
+    Words,
     apply_in_slices,
     code_points,
     owners_of,
@@ -42,6 +44,10 @@ MAX_MODEL_CELLS = 1 << 26
 _BACKOFF_ORDERS = (0, 5, 4, 3, 2, 1)
 # The frequency that a language is taken to have for a feature that only others know.
 _UNSEEN_FREQUENCY = 1e-7
+# A text is fully familiar with this share of the known words that its language leads one to expect.
+_FAMILIAR_SHARE = 0.5
+# This many known words are granted to every text, so that a short one is not judged by chance.
+_GRANTED_WORDS = 3
 _HASH_BASE = np.uint64(0x100000001B3)
 
 
@@ -51,6 +57,7 @@ class LanguageModel(NamedTuple):
     languages: list[str]
     features: pd.Index
     scores: np.ndarray
+    coverage: np.ndarray  # per language, the share of a new text's words that it expects to know
 
 
 def fit_languages(
@@ -74,9 +81,11 @@ def fit_languages(
         .agg(F.sum("n").alias("n"))
     )
     totals = counts.groupBy("language", "order").agg(F.sum("n").alias("total"))
+    # Words that were seen only once stand for those that were not seen at all, as in Good-Turing.
+    recurs = ((F.col("order") == 0) & (F.col("n") > 1)).alias("is_recurring_word")
     known = measure(
         attach(counts, totals, ["language", "order"])
-        .select("language", "feature", (F.col("n") / F.col("total")).alias("frequency"))
+        .select("language", "feature", (F.col("n") / F.col("total")).alias("frequency"), recurs)
         .where(F.col("frequency") >= min_frequency)
     )
     features, languages = known.table.agg(*map(F.count_distinct, ["feature", "language"])).first()
@@ -88,9 +97,10 @@ def fit_languages(
 def identify_language(text: ColumnOrName, model: LanguageModel) -> Column:
     """A struct of a whole text's ``language`` and a ``score`` from 0 to 1 for how sure that is.
 
-    Ties go to the language that sorts first. A text that is null or has no letter, and any text
-    under a model without languages, is ``und`` with score 0. As a column function it leaves all
-    rows, repeated or not, and all other columns alone.
+    A text in none of the learned languages gets the nearest one, with a score that nears 0 as the
+    text grows. Ties go to the language that sorts first. A text that is null or has no letter, and
+    any text under a model without languages, is ``und`` with score 0. As a column function it
+    leaves all rows, repeated or not, and all other columns alone.
     """
     identify = partial(_identify, model=model)
     return apply_in_slices(identify, whole_text(text), "struct<language: string, score: double>")
@@ -147,8 +157,10 @@ def _tabulate(known: pa.Table) -> LanguageModel:
     columns, languages = pd.factorize(known["language"].to_numpy(), sort=True)
     rows, features = pd.factorize(known["feature"].to_numpy(), sort=True)
     scores = np.zeros((len(features), len(languages)), np.float32)
-    scores[rows, columns] = np.log1p(known["frequency"].to_numpy() / _UNSEEN_FREQUENCY)
-    return LanguageModel(list(languages), pd.Index(features), scores)
+    frequencies = known["frequency"].to_numpy()
+    scores[rows, columns] = np.log1p(frequencies / _UNSEEN_FREQUENCY)
+    coverage = np.bincount(columns, frequencies * known["is_recurring_word"].to_numpy())
+    return LanguageModel(list(languages), pd.Index(features), scores, coverage)
 
 
 def _score_words(vocabulary: pa.Array, model: LanguageModel) -> np.ndarray:
@@ -166,6 +178,15 @@ def _score_words(vocabulary: pa.Array, model: LanguageModel) -> np.ndarray:
     return scores
 
 
+def _familiarity(words: Words, chosen: np.ndarray, model: LanguageModel) -> np.ndarray:
+    """From 0 to 1, how far each text has the known words that its ``chosen`` language expects."""
+    owners = owners_of(words.counts)
+    rows = model.features.get_indexer(_features(words.vocabulary, 0)[0])[words.codes]
+    known = np.bincount(owners, (rows >= 0) & (model.scores[rows, chosen[owners]] > 0), len(chosen))
+    enough = _FAMILIAR_SHARE * model.coverage[chosen] * words.counts
+    return np.minimum((known + _GRANTED_WORDS) / (enough + _GRANTED_WORDS), 1)
+
+
 def _identify(texts: pa.Array, model: LanguageModel) -> pa.Array:
     choice, sureness = np.zeros(len(texts), np.int64), np.zeros(len(texts))
     if model.languages:
@@ -175,6 +196,8 @@ def _identify(texts: pa.Array, model: LanguageModel) -> pa.Array:
         # Words are not independent, so evidence grows only with the root of their number.
         odds = np.exp((sums - sums.max(axis=0)) / np.sqrt(np.maximum(words.counts, 1)))
         has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(False)
-        choice, sureness = (sums.argmax(axis=0) + 1) * has_letter, has_letter / odds.sum(axis=0)
+        chosen = sums.argmax(axis=0)
+        choice = (chosen + 1) * has_letter
+        sureness = has_letter * _familiarity(words, chosen, model) / odds.sum(axis=0)
     names = pa.array([UNDETERMINED, *model.languages]).take(choice)
     return pa.StructArray.from_arrays([names, pa.array(sureness)], ["language", "score"])

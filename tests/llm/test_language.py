@@ -1,5 +1,7 @@
 """Language identification."""
 
+import random
+import string
 from zlib import crc32
 
 import pytest
@@ -56,6 +58,25 @@ def test_ties_and_texts_without_letters(table, texts, identify):
     assert rows(keep_identified(texts(odd), model)) == [(5, "other")]
 
 
+def test_texts_in_no_learned_language_are_rejected(table, texts):
+    known = {"en": "the cat sat on the mat", "de": "die katze sitzt auf der matte"}
+    model = fit_languages(table(EXAMPLES, [(name, f"{text} " * 9) for name, text in known.items()]))
+    # Gibberish, made up for the test.
+    letters = random.Random(1).choices(string.ascii_lowercase + "    ", k=4000)
+    foreign = ["kissa istuu matolla ja katselee ulos ikkunasta " * 20, "".join(letters)]
+    clean = ["katzen", "the cats and kittens sat on the mats all day long", known["de"]]
+    assert [text for _, text in rows(keep_identified(texts(foreign + clean), model))] == clean
+
+
+def test_a_language_whose_words_never_recur_is_known_by_its_ngrams(table, texts):
+    # Clauses without spaces, made up for the test.
+    chance = random.Random(2)
+    clauses = ["".join(chance.choices("山川田中村上下大小月日", k=12)) for _ in range(300)]
+    examples = [("zh", "。".join(clauses[:200])), ("en", "the cat sat on the mat " * 9)]
+    model = fit_languages(table(EXAMPLES, examples))
+    assert keep_identified(texts(["。".join(clauses[200:])]), model).count() == 1
+
+
 def test_a_model_without_languages_identifies_and_rejects_nothing(table, texts, identify):
     model = fit_languages(table(EXAMPLES, [(None, "words")]))
     assert identify(["words"], model) == [("und", 0.0)]
@@ -66,5 +87,11 @@ def test_the_sample_is_bounded_whole_for_rare_labels_and_repeatable(table):
     examples = [("many", str(n)) for n in range(3000)] + [("few", "a"), ("few", "b"), (None, "c")]
     examples = table(EXAMPLES, examples + [("many", "flood")] * 1000)
     sample = rows(sample_per_label(examples, "lang", 100))
-    assert sample[:2] == [("few", "a"), ("few", "b")] and 50 <= len(set(sample[2:])) <= 100
+    assert sample[:2] == [("few", "a"), ("few", "b")] and len(set(sample[2:])) == 100
     assert sample == rows(sample_per_label(examples.orderBy(F.desc("text")), "lang", 100))
+
+
+def test_a_flood_of_copies_does_not_thin_the_sample(table):
+    distinct = [("rare", str(number)) for number in range(10)]
+    flooded = table(EXAMPLES, distinct + distinct[:1] * 5000)
+    assert rows(sample_per_label(flooded, "lang", 20)) == distinct

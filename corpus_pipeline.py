@@ -3,21 +3,31 @@
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. The filters
 return their input's rows whole, with whatever columns it has, and an empty table for an empty one.
 Texts of any length are judged whole, and ids may be null or repeated.
+
+``spark-submit corpus_pipeline.py CORPUS OUTPUT`` runs all stages and publishes the sequences.
 """
 
+import argparse
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placemill.llm import bpe, queries
 from placemill.llm.exact_copies import drop_exact_copies
 from placemill.llm.language import fit_languages, keep_identified
-from placemill.llm.packing import cut_documents, pack_pieces
+from placemill.llm.packing import assemble_sequences, cut_documents, pack_pieces
 from placemill.llm.simhash import drop_near_copies
 from placemill.llm.tables import read_corpus_table
 from placemill.llm.toxicity import drop_toxic, fit_tagger, labelled_examples, tag_by_cues
+from placemill.session import build_session
 from placemill.storage.files import read_parquet
+from placemill.storage.versions import VersionedFolder
 from placemill.storage.workspace import scratch_path, scratch_scope
 
+log = logging.getLogger(__name__)
+
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a tagger fitted on the folder's labelled documents finds toxic.
@@ -78,4 +88,30 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             result = stage(spark, docs, sf_dir)
             result.write.parquet(path)
         docs = read_parquet(spark, result.schema, path)
+        log.info("%s left %d rows", name, docs.count())
     return docs
+
+
+def publish_sequences(spark: SparkSession, corpus: str, output: str) -> str:
+    """Publish a corpus as one row per training sequence, and return the folder of its files.
+
+    An earlier result is replaced in one step, and the tables between the stages are released.
+    """
+    with scratch_scope(spark), VersionedFolder(spark, output).replacement() as folder:
+        assemble_sequences(run(spark, corpus)).write.parquet(folder)
+    return folder
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Publish the sequences of a corpus, logging what each stage leaves, and print their folder."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("corpus", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="where the sequences are published")
+    options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(message)s")
+    log.setLevel(logging.INFO)
+    print(publish_sequences(build_session(), options.corpus, options.output))
+
+
+if __name__ == "__main__":
+    main()

@@ -4,6 +4,7 @@ import pytest
 
 import corpus_pipeline
 from placemill.llm.tables import read_corpus_table
+from placemill.sources.tables import open_table
 from tests.helpers import rows
 from tests.llm import corpora
 from tests.llm.brute_force import unpack
@@ -21,6 +22,7 @@ def test_planted_documents_go_and_clean_ones_are_packed_whole(spark, tmp_path, l
         504: corpora.insulting(corpora.prose(504), 1),
         505: "1234 5678",
         506: None,
+        507: "words of quite another tongue than those that were learned " * 30,
     }
     languages = {number: language for number, _, language, _ in labelled}
     texts = {number: text for number, text, _, _ in labelled} | clean | planted
@@ -52,3 +54,15 @@ def test_packing_takes_awkward_rows(spark, awkward_corpus, vocabularies):
 
 def test_an_empty_corpus_passes_through_all_stages(spark, empty_corpus, vocabularies):
     assert corpus_pipeline.run(spark, empty_corpus).collect() == []
+
+
+def test_the_command_publishes_sequences(spark, tmp_path, output, library_ids, capsys, caplog):
+    texts = [corpora.prose(number % 2, 30) for number in range(3)]
+    documents = [(number, text, None, "web", 0) for number, text in enumerate(texts)]
+    corpus_pipeline.main([corpora.write(tmp_path, {"documents": documents}), output])
+    (sequence,) = open_table(spark, output).collect()
+    assert sorted(sequence["keys"]) == [1, 2]
+    packed = [[*library_ids(texts[number]), 2] for number in sequence["keys"]]
+    assert unpack(sequence["ids"]) == packed[0] + packed[1]
+    assert spark.read.parquet(capsys.readouterr().out.strip()).count() == 1
+    assert "exact_dedup left 2 rows" in caplog.messages

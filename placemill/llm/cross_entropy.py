@@ -7,6 +7,8 @@ them up and answers every block with the totals. A frequent n-gram thus costs on
 Where there are more shards than a block should write to, relays merge the counts of several blocks
 and pass them on. So no task grows with the corpus, and 100 TB take two levels of relays.
 
+The vocabulary is a table of any size, which is joined to the distinct words of each block.
+
 See R. Moore and W. Lewis, "Intelligent Selection of Language Model Training Data", ACL 2010.
 """
 
@@ -25,7 +27,9 @@ from pyspark.sql import functions as F
 
 from placemill.functions.columns import ColumnOrName, as_column
 from placemill.llm.text import bounds_of, owners_of, slices, split_words, whole_text
-from placemill.storage.workspace import checkpoint, materialize
+from placemill.operators.numbering import number_rows
+from placemill.operators.small_tables import Measured, attach, measure
+from placemill.storage.workspace import checkpoint
 
 # There is a shard for this many n-grams of the corpus, repeats included.
 SHARD_NGRAMS = 4_000_000
@@ -35,10 +39,10 @@ FAN_OUT = 512
 # Letters, marks and numbers.
 _WORD_CATEGORIES = "LMN"
 # An n-gram is one number, with its tokens as digits. No token is 0, so orders can't be confused.
-_TOKEN_BITS = 20
-_BOUNDARY, _UNKNOWN, _FIRST_WORD = 1, 2, 3
+_BOUNDARY, _UNKNOWN = 1, 2
+# Where those numbers could exceed this, n-grams are hashed to 64 bits instead.
+_MAX_NGRAM = 2**63 - 1
 _MAX_ORDER = 3
-_LEAST_FREQUENCY = 1e-6
 
 _QUESTION = "sender long, shard long, ngrams binary, counts binary"
 _ANSWER = "sender long, shard long, counts binary"
@@ -50,6 +54,7 @@ class _Models(NamedTuple):
     order: int
     smoothing: float
     vocabulary_size: int
+    is_hashed: bool
     tokens: tuple[int, int]
     documents: tuple[int, int]
 
@@ -69,7 +74,6 @@ def cross_entropy_difference(
     text: str = "text",
     order: int = 2,
     smoothing: float = 1000.0,
-    min_frequency: float = _LEAST_FREQUENCY,
     shard_ngrams: int = SHARD_NGRAMS,
     fan_out: int = FAN_OUT,
 ) -> DataFrame:
@@ -83,6 +87,9 @@ def cross_entropy_difference(
     if ``smoothing`` more tokens had been seen. The background's counts are scaled to the size of
     the target's, so that this weighs the same in both.
 
+    N-grams have exact keys up to 3 billion vocabulary words at order 2, and 2 million at order 3.
+    Beyond that they have 64-bit hashes, and any two share their counts with a chance of 2**-64.
+
     Null and empty texts are just the end mark, and long texts are scored whole. A null
     ``is_target`` is false, and without any target every score is 0. Repeated rows and null ids each
     count and come back. Other columns are ignored, and an empty table gives an empty result.
@@ -92,12 +99,14 @@ def cross_entropy_difference(
     in_target = F.coalesce(as_column(is_target), F.lit(False))
     rows = docs.select(F.col(key), whole_text(text), in_target).toDF("id", "text", "in_target")
     id_type = rows.schema["id"].dataType.simpleString()
-    vocabulary = shared_vocabulary(rows.where("in_target"), "text", min_frequency)
+    vocabulary = measure(shared_vocabulary(rows.where("in_target"), "text"))
 
-    blocks, tokens, documents = _store_blocks(rows, vocabulary, id_type)
-    models = _Models(order, smoothing, len(vocabulary) + 2, tokens, documents)
+    stored, tokens, documents = _store_blocks(rows, id_type)
+    blocks = _look_up_words(stored, vocabulary)
+    size = vocabulary.rows + 2
+    models = _Models(order, smoothing, size, (size + 1) ** order > _MAX_NGRAM, tokens, documents)
     split = _Split(tokens[1] * order // shard_ngrams + 1, max(fan_out, 2))
-    questions = blocks.drop("ids").mapInArrow(partial(_ask, order=order, split=split), _QUESTION)
+    questions = blocks.mapInArrow(partial(_ask, models=models, split=split), _QUESTION)
     schema = f"id {id_type}, in_target boolean, n_tokens long, target double, background double"
     return (
         blocks.groupBy("block")
@@ -108,18 +117,15 @@ def cross_entropy_difference(
     )
 
 
-def shared_vocabulary(target: DataFrame, text: str, min_frequency: float) -> pa.Array:
-    """The words that the target has at least twice, and with at least ``min_frequency``.
+def shared_vocabulary(target: DataFrame, text: str) -> DataFrame:
+    """Every ``word`` that the target has at least twice, with a ``token`` from 3 without gaps.
 
-    There can be no more than ``1 / min_frequency``. Both models take all others as one unknown
-    word, so that neither gains by knowing more words.
+    Both models take all others as one unknown word, so that neither gains by knowing more words.
     """
-    if min_frequency < _LEAST_FREQUENCY:
-        raise ValueError(f"min_frequency must be at least {_LEAST_FREQUENCY}")
     counts = target.select(whole_text(text)).mapInArrow(_count_words, "word string, n long")
-    counts = materialize(counts.groupBy("word").agg(F.sum("n").alias("n")), "words")
-    least = max(2, min_frequency * counts.agg(F.zeroifnull(F.sum("n"))).first()[0])
-    return counts.where(F.col("n") >= least).toArrow()["word"].combine_chunks().sort()
+    repeated = counts.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1").select("word")
+    numbered = number_rows(checkpoint(repeated))
+    return numbered.select("word", (F.col("position") + _UNKNOWN).alias("token"))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,14 +140,15 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _store_blocks(
-    rows: DataFrame, vocabulary: pa.Array, id_type: str
+    rows: DataFrame, id_type: str
 ) -> tuple[DataFrame, tuple[int, int], tuple[int, int]]:
-    """A row per block of tokenized documents, and how many tokens and documents there are.
+    """A row per block of documents, and how many tokens and documents there are.
 
+    A block has its distinct ``words``, and its texts as ``codes``, which are indexes into those.
     The checkpoint fixes the blocks, so that answers fit them even after a task is retried.
     """
-    schema = f"ids array<{id_type}>, sizes array<long>, target_sizes array<long>, tokens binary"
-    blocks = rows.mapInArrow(partial(_tokenize, vocabulary=vocabulary), schema)
+    schema = f"ids array<{id_type}>, sizes array<long>, target_sizes array<long>"
+    blocks = rows.mapInArrow(_split_blocks, f"{schema}, words string, codes binary")
     seen, zero, totals = Observation(), F.lit(0).cast("long"), []
     for sizes in ("target_sizes", "sizes"):
         totals.append(F.sum(F.aggregate(sizes, zero, lambda a, b: a + b)).alias(f"{sizes}_sum"))
@@ -155,22 +162,36 @@ def _store_blocks(
     return blocks, tokens, documents
 
 
-def _tokenize(batches: Iterator[pa.RecordBatch], vocabulary: pa.Array) -> Iterator[pa.RecordBatch]:
+def _split_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in (batch[run] for run in slices(batch["text"])):
             words = split_words(block["text"], _WORD_CATEGORIES)
-            known = pc.index_in(words.vocabulary, vocabulary).fill_null(_UNKNOWN - _FIRST_WORD)
-            tokens = (known.to_numpy() + _FIRST_WORD)[words.codes]
             sizes = words.counts + 1
             columns = {
                 "ids": pa.ListArray.from_arrays([0, len(block)], block["id"]),
                 "sizes": [sizes],
                 "target_sizes": [sizes * block["in_target"].to_numpy(False)],
-                "tokens": [_compress(np.insert(tokens, np.cumsum(words.counts), _BOUNDARY))],
+                "words": [" ".join(words.vocabulary.to_pylist())],
+                "codes": [_compress(words.codes)],
             }
             yield pa.record_batch(columns)
 
 
+def _look_up_words(blocks: DataFrame, vocabulary: Measured) -> DataFrame:
+    """Replace each block's ``words`` by the codes of the ``known`` ones, and their ``tokens``."""
+    words = blocks.select("block", F.posexplode(F.split("words", " ")).alias("code", "word"))
+    found = (
+        attach(words, vocabulary, ["word"])
+        .groupBy("block")
+        .agg(F.collect_list("code").alias("known"), F.collect_list("token").alias("tokens"))
+    )
+    return (
+        blocks.drop("words")
+        .join(found.hint("merge"), "block", "left")
+        .withColumns({name: F.coalesce(name, F.array()) for name in ("known", "tokens")})
+    )
+
+
 class _Block(NamedTuple):
     """Documents as n-grams. Row ``k`` of ``codes`` has those of order ``k + 1`` that end at each
     token, as indexes into the distinct, ascending ``ngrams``."""
@@ -181,22 +202,36 @@ class _Block(NamedTuple):
     codes: np.ndarray
 
 
-def _read_block(blocks: pa.RecordBatch | pa.Table, row: int, order: int) -> _Block:
+def _read_block(blocks: pa.RecordBatch | pa.Table, row: int, models: _Models) -> _Block:
     sizes, in_target = (blocks[name][row].values.to_numpy() for name in ("sizes", "target_sizes"))
-    earlier = _expand(blocks["tokens"][row].as_py())
-    by_order = [earlier]
-    for distance in range(1, order):
+    earlier = np.insert(_read_tokens(blocks, row), np.cumsum(sizes - 1), _BOUNDARY)
+    by_order, base = [earlier], models.vocabulary_size + 1
+    for distance in range(1, models.order):
         earlier = np.roll(earlier, 1)
         earlier[bounds_of(sizes)[:-1]] = _BOUNDARY
-        by_order.append(by_order[-1] | earlier << (_TOKEN_BITS * distance))
+        if models.is_hashed:
+            by_order.append(pd.util.hash_array(by_order[-1]).view(np.int64) ^ earlier)
+        else:
+            by_order.append(by_order[-1] + earlier * base**distance)
     codes, ngrams = pd.factorize(np.concatenate(by_order), sort=True)
-    return _Block(sizes, in_target > 0, ngrams, codes.reshape(order, -1))
+    return _Block(sizes, in_target > 0, ngrams, codes.reshape(models.order, -1))
+
+
+def _read_tokens(blocks: pa.RecordBatch | pa.Table, row: int) -> np.ndarray:
+    """The token of each word of a block's texts."""
+    codes = _expand(blocks["codes"][row].as_py())
+    known, tokens = (blocks[name][row].values.to_numpy() for name in ("known", "tokens"))
+    by_code = np.full(codes.max(initial=0) + 1, _UNKNOWN, np.int64)
+    by_code[known] = tokens
+    return by_code[codes]
 
 
-def _ask(batches: Iterator[pa.RecordBatch], order: int, split: _Split) -> Iterator[pa.RecordBatch]:
+def _ask(
+    batches: Iterator[pa.RecordBatch], models: _Models, split: _Split
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, number in enumerate(batch["block"].to_pylist()):
-            block = _read_block(batch, row, order)
+            block = _read_block(batch, row, models)
             chosen = (block.codes[:, np.repeat(block.in_target, block.sizes)], block.codes)
             counts = np.array([np.bincount(c.ravel(), minlength=len(block.ngrams)) for c in chosen])
             yield from _questions(number, 0, block.ngrams, counts, split).to_batches()
@@ -278,7 +313,7 @@ def _gather(ngrams: np.ndarray, answers: pa.Table, split: _Split) -> np.ndarray:
 
 
 def _score(stored: pa.Table, answers: pa.Table, models: _Models, split: _Split) -> pa.Table:
-    block = _read_block(stored, 0, models.order)
+    block = _read_block(stored, 0, models)
     totals = _gather(block.ngrams, answers, split)
     with_document = owners_of(block.sizes) * len(block.ngrams) + block.codes
     in_document, _ = pd.factorize(with_document.ravel())

@@ -47,6 +47,23 @@ def test_losses_equal_brute_force_through_any_levels_of_relays(table, as_if_larg
         assert row[2:] == pytest.approx((*expected, expected[1] - expected[2]))
 
 
+def test_a_target_of_millions_of_words_keeps_every_repeated_word(table):
+    many = " ".join(f"w{n}" for n in range(2**20 + 1000))
+    documents = [(0, many, True), (1, f"{many} once", True), (2, "w7 w8 w3 once never", False)]
+    scored = rows(cross_entropy_difference(table(DOCUMENTS, documents), "chosen"))
+    for row, expected in zip(scored, plain_losses(documents, 2, 1000), strict=True):
+        assert row[2:5] == pytest.approx(expected)
+
+
+def test_hashed_ngrams_equal_brute_force(table, monkeypatch):
+    monkeypatch.setattr("placemill.llm.cross_entropy._MAX_NGRAM", 1000)
+    documents = [(n, prose(n % 25, 40), n % 2 == 0) for n in range(30)]
+    settings = {"order": 3, "smoothing": 3, "shard_ngrams": 500, "fan_out": 4}
+    scored = rows(cross_entropy_difference(table(DOCUMENTS, documents), "chosen", **settings))
+    for row, expected in zip(scored, plain_losses(documents, 3, 3), strict=True):
+        assert row[2:5] == pytest.approx(expected)
+
+
 def test_unseen_documents_like_the_target_score_lowest(table):
     documents = [(n, prose(n, 200, "aa" if n < 60 else "bb"), n < 30) for n in range(120)]
     scored = cross_entropy_difference(table(DOCUMENTS, documents), "chosen")

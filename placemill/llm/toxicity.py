@@ -41,8 +41,6 @@ _MAX_STEM_LENGTH = 64
 _MIN_CUE_RATIO = 8
 # A word is tagged if its cue has this share of the strength of the best cue in its document.
 _MIN_CUE_SHARE = 0.25
-# If more words than this, and than this share, seem to blame, they merely identify the document.
-_MAX_CUE_WORDS, _MAX_CUE_DENSITY = 8, 0.03
 
 # Training cuts texts into chains of this many words. Most are alike, and are counted, not repeated.
 _CHAIN_WORDS = 4
@@ -88,7 +86,8 @@ def tag_by_cues(examples: DataFrame, max_cues: int = 100_000) -> DataFrame:
 
     All words of a clean document get 0. In a toxic one, the words that best explain the label get
     1, weaker suspects stay ``UNTAGGED``, and the rest get 0. Suspects are the words with one of the
-    ``max_cues`` stems that lean most clearly towards toxic documents.
+    ``max_cues`` stems that lean most clearly towards toxic documents. A word's tag goes by the
+    strength of its cue against the strongest in its document, however many such words there are.
     """
     sizes = dict(examples.groupBy("is_toxic").count().collect())
     toxic, clean = F.col("toxic"), F.col("clean")
@@ -235,9 +234,7 @@ def _tag(batches: Iterator[pa.RecordBatch], cues: pa.Table) -> Iterator[pa.Recor
         by_word = strengths[_look_up(_stems(words.vocabulary), cues["stem"])].max(axis=0)
         strength = by_word[words.codes] * rows["is_toxic"].to_numpy(False)[owners]
         is_blamed = strength > _MIN_CUE_SHARE * _largest(strength, owners, len(rows))[owners]
-        blamed = np.bincount(owners, is_blamed, len(rows))
-        is_focused = blamed <= np.maximum(_MAX_CUE_WORDS, _MAX_CUE_DENSITY * words.counts)
-        tags = np.select([is_blamed & is_focused[owners], strength > 0], [1, UNTAGGED], 0)
+        tags = np.select([is_blamed, strength > 0], [1, UNTAGGED], 0)
         tags = pa.ListArray.from_arrays(bounds_of(words.counts), tags.astype(np.int8))
         yield pa.record_batch({"text": rows["text"], "tags": tags})
 

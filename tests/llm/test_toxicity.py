@@ -83,6 +83,19 @@ def test_spans_point_at_the_offending_words(rate, tagger):
     assert late.score > 0.7 and [span.start for span in late.spans] == [len(long) + 1]
 
 
+def test_insults_are_learned_from_dense_abuse_alone(table, rate):
+    abuse = " ".join(f"{insult} kalo" for insult in corpora.INSULTS * 3)
+    labelled = [(n, corpora.prose(n), 0) for n in range(240)]
+    labelled += [(n, f"{corpora.prose(n)} {abuse}", 1) for n in range(240, 300)]
+    docs = table("doc_id bigint, text string, toxic int", labelled)
+    tagger = toxicity.fit_tagger(toxicity.tag_by_cues(toxicity.labelled_examples(docs, docs)))
+    text = corpora.prose(1000)
+    dense, sparse, clean = rate([f"{text} {abuse}", "kalo snarfwit mi", text], tagger)
+    assert dense.score > 0.7 and len(dense.spans) == 12
+    assert [span[:2] for span in sparse.spans] == [(5, 13)]
+    assert clean.score < 0.5 and clean.spans == []
+
+
 def test_texts_without_words_score_zero(rate, tagger):
     assert rate([None, "", "12 ?"], tagger) == [(0.0, [])] * 3
 

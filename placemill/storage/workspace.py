@@ -5,7 +5,6 @@ Whatever cuts lineage is written there, so it outlives any executor.
 
 import tempfile
 import threading
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -13,7 +12,8 @@ from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placemill.storage.files import file_uri, join_path, locate, read_parquet
+from placemill.storage.files import file_uri, read_parquet
+from placemill.storage.ownership import new_folder, remove_own
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -42,7 +42,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return join_path(_scope.get() or shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
+    return new_folder(_scope.get() or shared_folder(spark), label)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -58,6 +58,23 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return read_parquet(df.sparkSession, df.schema, path)
 
 
+class RollingTable:
+    """The state of an iteration as a scratch table. Its disk space doesn't grow with the rounds."""
+
+    def __init__(self, label: str):
+        self._label = label
+        self._path: str | None = None
+
+    def advance(self, df: DataFrame) -> DataFrame:
+        """:func:`materialize` the next state, and then remove the one before it."""
+        spark, path = df.sparkSession, scratch_path(df.sparkSession, self._label)
+        df.write.parquet(path)
+        if self._path:
+            remove_own(spark, self._path)
+        self._path = path
+        return read_parquet(spark, df.schema, path)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep a DataFrame on the executors for a block. What a lost one held is computed again."""
@@ -79,8 +96,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scope.reset(token)
-        system, location = locate(spark, own)
-        system.delete(location, True)
+        remove_own(spark, own)
 
 
 @lru_cache(maxsize=8)

@@ -1,8 +1,12 @@
-"""Text as the operators see it: as columns, as slices of Arrow batches, and as words."""
+"""Text as the operators see it: as columns, as slices of Arrow batches, as windows and as words.
+
+A task goes through its texts in :func:`slices`. A text that is longer than a slice is alone in its
+own, and is worked off in :func:`windows`.
+"""
 
 import string
 import unicodedata
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -15,8 +19,12 @@ from placemill.functions.columns import ColumnOrName, as_column
 
 # Working arrays take some 40 times the size of the text, so tasks go through it in slices.
 SLICE_BYTES = 4 << 20
+# For work that gains little from seeing many texts at once.
+WINDOW_BYTES = 1 << 20
 
 _SPACE = ord(" ")
+# Spaces, punctuation and control characters, which are part of no word.
+_WORD_GAP = r"[[:cntrl:][:punct:]\pZ\pP]"
 
 
 def whole_text(column: ColumnOrName) -> Column:
@@ -41,17 +49,57 @@ def slices(values: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
         start = stop
 
 
+def windows(texts: pa.Array, max_bytes: int, gap: str = _WORD_GAP) -> Iterator[pa.Array]:
+    """One of the :func:`slices` as it is or, if it is one long text, as consecutive parts of that.
+
+    Each part ends at the first character beyond ``max_bytes`` that matches ``gap``, so no word is
+    cut. Nothing is copied.
+    """
+    if len(texts) != 1:
+        yield texts
+        return
+    data, start = bytes_of(texts)[0], 0
+    while (stop := start + max_bytes) < len(data):
+        while stop < len(data) and data[stop] & 0xC0 == 0x80:
+            stop += 1
+        ahead = pc.find_substring_regex(strings_at(data, [stop, len(data)]), gap)[0].as_py()
+        if ahead < 0:
+            break
+        yield strings_at(data, [start, stop + ahead])
+        start = stop + ahead
+    yield strings_at(data, [start, len(data)])
+
+
+def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of strings laid end to end, without a copy, and the :func:`bounds_of` each."""
+    _, offsets, data = texts.buffers()
+    kind = np.int64 if pa.types.is_large_string(texts.type) else np.int32
+    bounds = np.frombuffer(offsets, kind, texts.offset + len(texts) + 1)[texts.offset :]
+    own = np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]]
+    return own, (bounds - bounds[0]).astype(np.int64)
+
+
+def strings_at(data: np.ndarray, bounds: Sequence[int] | np.ndarray) -> pa.Array:
+    """The strings between consecutive bounds in UTF-8 bytes, without a copy."""
+    offsets = pa.py_buffer(np.ascontiguousarray(bounds, np.int32))
+    return pa.StringArray.from_buffers(len(bounds) - 1, offsets, pa.py_buffer(data))
+
+
 def apply_in_slices(
     function: Callable[[pa.Array], pa.Array],
     column: Column,
     result_type: str,
     max_bytes: int = SLICE_BYTES,
 ) -> Column:
-    """A column that ``function`` computes from bounded :func:`slices` of a column of strings."""
+    """A column that ``function`` computes from bounded :func:`slices` of a column.
+
+    That column holds strings, or structs whose first field is a string.
+    """
 
     def by_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for values in batches:
-            for run in slices(values, max_bytes):
+            texts = values.field(0) if pa.types.is_struct(values.type) else values
+            for run in slices(texts, max_bytes):
                 yield function(values[run])
             pa.default_memory_pool().release_unused()
 

@@ -1,6 +1,9 @@
 """Plain and slow ways to the results of the corpus operators."""
 
+import hashlib
+import math
 from collections.abc import Iterable
+from operator import mul
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -41,3 +44,52 @@ def fewest_bins(sizes: list[int], capacity: int, rooms: tuple[int, ...] = ()) ->
         if room >= size
     }
     return min(fewest_bins(rest, capacity, choice) for choice in choices)
+
+
+def fill_in_middle(key: int | None, text: str | None) -> tuple:
+    """A text's length, form, prefix and middle lengths, and output."""
+    text, digest = text or "", hashlib.sha256(f"1:{'' if key is None else key}".encode()).digest()
+    draws = [int.from_bytes(digest[at : at + 4], "big") for at in range(0, 16, 4)]
+    a, b = sorted(draw % (len(text) + 1) for draw in draws[:2])
+    if not text or "<P>" in text or "<S>" in text or "<M>" in text or draws[2] % 100 >= 90:
+        return len(text), "plain", None, None, text
+    if draws[3] % 100 < 20:
+        return len(text), "spm", a, b - a, f"<S>{text[b:]}<P>{text[:a]}<M>{text[a:b]}"
+    return len(text), "psm", a, b - a, f"<P>{text[:a]}<S>{text[b:]}<M>{text[a:b]}"
+
+
+def integer_embeddings(folder: str) -> list[tuple]:
+    """Id, components in steps of 1/256, and label of each finite vector."""
+    return [
+        (row["vec_id"], [math.floor(256 * x) for x in vector], row["label"])
+        for row in pq.read_table(table_path(folder, "embeddings")).to_pylist()
+        if (vector := row["embedding"]) is not None
+        and all(x is not None and math.isfinite(x) for x in vector)
+    ]
+
+
+def top_products(vectors: list[tuple], queries: list[tuple], k: int) -> list[tuple]:
+    """Query id, rank, id and score, from the products of all pairs."""
+    matches = []
+    for asker, query in queries:
+        scored = [(-sum(map(mul, query, own)), key) for key, own in vectors if key != asker]
+        ranked = enumerate(sorted(scored)[:k], start=1)
+        matches += [(asker, rank, key, -negated) for rank, (negated, key) in ranked]
+    return sorted(matches)
+
+
+def product_codes(vectors: list[list[int]], parts: int, entries: int, rounds: int) -> tuple:
+    """Codes, errors and codebooks of vectors in id order, measuring every entry each time."""
+    codes, errors, codebooks = [], 0, []
+    for points in np.split(np.array(vectors, object), parts, axis=1):
+        codebook = points[:entries].copy()
+        for moves_left in range(rounds, -1, -1):
+            squared = ((points[:, None] - codebook) ** 2).sum(axis=2)
+            nearest = squared.argmin(axis=1)
+            for entry in set(nearest) if moves_left else ():
+                members = points[nearest == entry]
+                codebook[entry] = members.sum(axis=0) // len(members)
+        codes.append(nearest.tolist())
+        codebooks.append(codebook.tolist())
+        errors += squared.min(axis=1)
+    return list(map(bytes, zip(*codes))), errors.tolist(), codebooks

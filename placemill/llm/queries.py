@@ -5,6 +5,8 @@ read their vocabulary from the folder in ``TOKENIZER_DIR``. Where SQL can state
 in :mod:`placemill.llm.queries_sql`.
 """
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,15 +14,19 @@ from placemill.llm import bpe
 from placemill.llm.cross_entropy import cross_entropy_difference
 from placemill.llm.embeddings import find_similar_vectors
 from placemill.llm.exact_copies import find_exact_copies
+from placemill.llm.infilling import fill_in_middle, restore_text
 from placemill.llm.language import fit_languages, identify_language
 from placemill.llm.license_templates import BASE_PHRASES, COMMON_LICENSES
 from placemill.llm.licenses import scan_licenses
 from placemill.llm.packing import cut_documents, pack_pieces
+from placemill.llm.retrieval import top_inner_products
 from placemill.llm.sampling import in_fold
 from placemill.llm.simhash import find_near_copies
 from placemill.llm.tables import read_corpus_table
 from placemill.llm.toxicity import fit_tagger, labelled_examples, rate_toxicity, tag_by_cues
 from placemill.llm.url_rules import RULE_SCHEMA, judge_urls
+from placemill.llm.vector_codes import compress_vectors
+from placemill.llm.vectors import quantize
 from placemill.operators.small_tables import attach, local_table
 
 # Rules for whole sites, and the marks of spam and adult hosts that decide where none of them fits.
@@ -43,6 +49,9 @@ MAX_BIT_DISTANCE = 2
 MIN_COSINE = 0.9
 TOXIC_SCORE = 0.7
 
+# Vectors are searched and compressed in integer steps of one over this.
+VECTOR_SCALE = 256
+
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page. ``rule`` names the deciding pattern if it is a site rule."""
@@ -139,3 +148,41 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return docs.select("doc_id", held_out.alias("held_out"), rating.alias("rating")).select(
         "doc_id", "held_out", "rating.score", predicted, "rating.spans"
     )
+
+
+def infilling_samples(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is cut to fill in its middle, with digests of that and of the way back."""
+    docs = read_corpus_table(spark, folder, "documents")
+    sample = fill_in_middle("text", "doc_id", seed=1, percent=90, spm_percent=20)
+    samples = docs.select("doc_id", sample.alias("sample")).select("doc_id", "sample.*")
+    digests = {
+        "output_sha256": F.sha2("output", 256),
+        "restored_sha256": F.sha2(restore_text("output", "form"), 256),
+    }
+    return samples.withColumns(digests).drop("output")
+
+
+def best_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """For each vector whose id is divisible by 50, the 5 others with the highest inner product."""
+    vectors = _integer_embeddings(spark, folder)
+    return top_inner_products(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def compressed_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's 16-byte code in hex, its error, that of its label, and the codebooks' digest."""
+    vectors = _integer_embeddings(spark, folder)
+    codes, codebooks = compress_vectors(vectors, parts=16, entries=64, rounds=2, keep=["label"])
+    by_label = codes.groupBy("label").agg(F.try_sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel())).encode()).hexdigest()
+    return attach(codes, by_label, ["label"]).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(digest).alias("codebooks_sha256"),
+    )
+
+
+def _integer_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    vectors = read_corpus_table(spark, folder, "embeddings")
+    return vectors.withColumn("embedding", quantize("embedding", VECTOR_SCALE))

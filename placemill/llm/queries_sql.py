@@ -57,3 +57,43 @@ SELECT vec_id,
     least_id AS component_id, vec_id IS NOT DISTINCT FROM least_id AS kept
 FROM vectors JOIN (SELECT node, min(id) AS least_id FROM reached GROUP BY node) USING (node)
 """
+
+INFILLING_SAMPLES = """
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole, length(whole) AS n,
+        sha256(concat('1:', doc_id)) AS digest,
+        [('0x' || digest[8 * i + 1:8 * i + 8])::BIGINT FOR i IN range(4)] AS h
+    FROM documents
+), cut AS (
+    SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS a,
+        greatest(h[1] % (n + 1), h[2] % (n + 1)) AS b,
+        CASE WHEN n = 0 OR regexp_matches(whole, '<[PSM]>') OR h[3] % 100 >= 90 THEN 'plain'
+             WHEN h[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn
+)
+SELECT doc_id, n, form,
+    if(form = 'plain', NULL, a) AS prefix_chars, if(form = 'plain', NULL, b - a) AS middle_chars,
+    sha256(CASE form
+        WHEN 'psm' THEN concat('<P>', whole[:a], '<S>', whole[b + 1:], '<M>', whole[a + 1:b])
+        WHEN 'spm' THEN concat('<S>', whole[b + 1:], '<P>', whole[:a], '<M>', whole[a + 1:b])
+        ELSE whole END) AS output_sha256,
+    sha256(whole) AS restored_sha256
+FROM cut
+"""
+
+BEST_MATCHES = """
+WITH finite AS MATERIALIZED (
+    SELECT vec_id, embedding::DOUBLE[] AS v FROM embeddings
+    WHERE list_count(embedding) = len(embedding)
+        AND len([x FOR x IN embedding IF NOT isfinite(x)]) = 0
+), vectors AS MATERIALIZED (
+    SELECT row_number() OVER () AS node, vec_id, [floor(256 * x) FOR x IN v] || [0] AS v FROM finite
+), scored AS (
+    SELECT q.node, q.vec_id AS query_id, c.vec_id, list_dot_product(q.v, c.v)::BIGINT AS score
+    FROM vectors q JOIN vectors c ON len(q.v) = len(c.v) AND q.vec_id <> c.vec_id
+    WHERE q.vec_id % 50 = 0
+)
+SELECT query_id, (row_number() OVER (PARTITION BY node ORDER BY score DESC, vec_id))::INT AS rank,
+    vec_id, score
+FROM scored QUALIFY rank <= 5
+"""

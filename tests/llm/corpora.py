@@ -93,7 +93,8 @@ def with_clashing_columns(df: DataFrame) -> DataFrame:
     """Add columns with the names that the operators use for their work and their results."""
     names = """id row text_key hash content count group group_size kept keep_id component_id node
         size fingerprint score spans words place label host path token pattern verdict vector piece
-        start length ids offset sequence_id language toxic tags in_target block _salt _draw a.b"""
+        start length ids offset sequence_id language toxic tags in_target block _salt _draw a.b
+        n form output query_id rank tile dimensions code error entries lower digest"""
     return df.select("*", *[F.lit("extra").alias(name) for name in names.split()])
 
 

@@ -13,9 +13,13 @@ from placemill.llm import bpe, queries, queries_sql, tables
 from placemill.llm.cross_entropy import cross_entropy_difference
 from placemill.llm.embeddings import find_similar_vectors
 from placemill.llm.exact_copies import find_exact_copies
+from placemill.llm.infilling import fill_in_middle
 from placemill.llm.licenses import scan_licenses
+from placemill.llm.retrieval import top_inner_products
 from placemill.llm.simhash import find_near_copies
 from placemill.llm.url_rules import RULE_SCHEMA, judge_urls
+from placemill.llm.vector_codes import compress_vectors
+from placemill.llm.vectors import quantize
 from tests.comparison import assert_same_table, run_sql
 from tests.helpers import executors_lost, ordered, recorded_plans, rows
 from tests.llm import corpora
@@ -31,11 +35,16 @@ QUERIES = [
     queries.predicted_languages,
     queries.quality_likeness,
     queries.toxicity_scores,
+    queries.infilling_samples,
+    queries.best_matches,
+    queries.compressed_embeddings,
 ]
 STATEMENTS = {
     queries.url_verdicts: queries_sql.URL_VERDICTS,
     queries.similar_embeddings: queries_sql.SIMILAR_EMBEDDINGS,
     queries.exact_copies: queries_sql.EXACT_COPIES,
+    queries.infilling_samples: queries_sql.INFILLING_SAMPLES,
+    queries.best_matches: queries_sql.BEST_MATCHES,
 }
 
 
@@ -70,7 +79,9 @@ def test_no_step_runs_python(spark, awkward_corpus, query):
     assert not [plan for plan in plans if "Python" in plan or "InArrow" in plan]
 
 
-@pytest.mark.parametrize("name", ["urls", "licenses", "vectors", "exact", "near", "ids", "entropy"])
+@pytest.mark.parametrize(
+    "name", "urls licenses vectors exact near ids entropy infilling matches codes".split()
+)
 def test_extra_columns_with_clashing_names_change_nothing(table, packing_vocabulary, name):
     rules = table(RULE_SCHEMA, [("b", "block", 0)])
     operator = {
@@ -81,9 +92,13 @@ def test_extra_columns_with_clashing_names_change_nothing(table, packing_vocabul
         "near": find_near_copies,
         "ids": lambda df: df.select(bpe.encode("text", packing_vocabulary)),
         "entropy": lambda df: cross_entropy_difference(df, F.col("doc_id") < 3),
+        "infilling": lambda df: df.select(fill_in_middle("text", "doc_id")),
+        "matches": lambda df: top_inner_products(df, df, key="doc_id", embedding="steps"),
+        "codes": lambda df: compress_vectors(df, 2, 2, key="doc_id", embedding="steps").codes,
     }[name]
     values = [(number, "a://b/ MIT License", [1.0, 9.0 + number]) for number in (1, 2, 3)]
     docs = table("doc_id bigint, text string, embedding array<double>", values)
+    docs = docs.withColumn("steps", quantize("embedding"))
     assert rows(operator(corpora.with_clashing_columns(docs))) == rows(operator(docs))
 
 

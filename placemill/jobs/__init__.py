@@ -2,5 +2,5 @@
 
 Inputs called ``cities`` and ``regions`` are text files, folders of them, or tables of lines; see
 ``placemill.sources.text``. Headers and malformed lines never make a job fail. A job either refuses
-an output that exists or, where it says so, replaces it through a ``VersionedFolder``.
+an output that exists or, where it says so, replaces it through a ``PublishedFolder``.
 """

@@ -13,7 +13,7 @@ from placemill.operators.records import coerce_numeric, format_lines, parse_reco
 from placemill.sources.sinks import sort_for_files, write_lines
 from placemill.sources.text import read_lines
 from placemill.storage.files import join_path, read_parquet, require_absent
-from placemill.storage.versions import VersionedFolder
+from placemill.storage.publishing import PublishedFolder
 from placemill.storage.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -29,7 +29,7 @@ class CleanedCities:
 
 @dataclass(frozen=True)
 class LoadedCities:
-    """The typed table and the lines that were set aside, both as read back from ``folder``."""
+    """The typed table and the lines that were set aside in ``folder``, both as read back."""
 
     table: DataFrame
     quarantine: DataFrame
@@ -68,10 +68,9 @@ def load_city_table(
         "cities": parse_records(lines).drop("file_name", "line"),
         "quarantine": rejected_lines(lines),
     }
-    with VersionedFolder(spark, output).replacement(main="cities") as folder:
+    store = PublishedFolder(spark, output)
+    with store.replacement(main="cities") as folder:
         for name, part in parts.items():
             part.write.parquet(join_path(folder, name))
-    table, quarantine = (
-        read_parquet(spark, part.schema, join_path(folder, name)) for name, part in parts.items()
-    )
-    return LoadedCities(table, quarantine, folder)
+    quarantine = read_parquet(spark, parts["quarantine"].schema, join_path(folder, "quarantine"))
+    return LoadedCities(store.read(parts["cities"].schema), quarantine, folder)

@@ -16,15 +16,15 @@ from placemill.operators.records import CITY_LAYOUT, FIELDS, with_fields
 from placemill.sources.sinks import sort_for_files, write_lines
 from placemill.sources.text import store_lines
 from placemill.storage.files import join_path
-from placemill.storage.versions import VersionedFolder
+from placemill.storage.publishing import PublishedFolder
 
 
 @dataclass(frozen=True)
 class ClusteredLines:
-    """``line_id, line, value, cluster`` of the published lines, the fit, and where both lie.
+    """``line_id, line, value, cluster`` of the published lines, the fit, and where that lies.
 
-    In ``folder``, ``lines`` holds the sorted text files, ``iterations`` the centres after each
-    iteration, and ``centers.txt`` the final ones.
+    The sorted text files are in the output itself. In ``folder``, ``iterations`` holds the centres
+    after each iteration, and ``centers.txt`` the final ones.
     """
 
     rows: DataFrame
@@ -83,7 +83,7 @@ def _fit_and_publish(
     records: DataFrame, output: str, k: int, tol: float, num_files: int | None
 ) -> ClusteredLines:
     spark = records.sparkSession
-    with VersionedFolder(spark, output).replacement(main="lines") as folder:
+    with PublishedFolder(spark, output).replacement(main="lines") as folder:
         journal = FitJournal(spark, join_path(folder, "iterations"))
         fit = fit_model(records, "value", k, "line_id", tol, journal=journal)
         save_centers(spark, join_path(folder, "centers.txt"), fit.centers)

@@ -8,8 +8,8 @@ from placemill.operators.matching import link_places
 from placemill.operators.records import parse_records
 from placemill.sources.sinks import write_lines
 from placemill.sources.text import read_lines
-from placemill.storage.files import join_path, read_parquet
-from placemill.storage.versions import VersionedFolder
+from placemill.storage.files import join_path
+from placemill.storage.publishing import PublishedFolder
 from placemill.storage.workspace import materialize, scratch_scope
 
 
@@ -21,11 +21,12 @@ def link_delivery(
     All but the first are null for a record that matches no city. The lines of those records are set
     aside, unchanged, in ``output/unmatched``. See :func:`link_places` for what matches.
     """
-    with scratch_scope(spark), VersionedFolder(spark, output).replacement(main="links") as folder:
+    store = PublishedFolder(spark, output)
+    with scratch_scope(spark), store.replacement(main="links") as folder:
         records = parse_records(read_lines(spark, cities, numbered=True, encoding=encoding))
         matches = link_places(records, table, "line_id", REGION_KEY)
         linked = records.select("line_id", "line").join(matches, "line_id", "left")
         linked = materialize(linked, "linked")
         linked.drop("line").write.parquet(join_path(folder, "links"))
         write_lines(linked.where(F.col("row_id").isNull()), join_path(folder, "unmatched"))
-    return read_parquet(spark, linked.drop("line").schema, join_path(folder, "links"))
+    return store.read(linked.drop("line").schema)

@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from placemill.functions.columns import is_first_of_task
@@ -12,12 +12,12 @@ from placemill.operators.joins import REGION_KEY, normalize_keys
 from placemill.operators.ordering import deal_shards
 from placemill.operators.quality import quality_counters
 from placemill.operators.records import CITY_LAYOUT, format_records
-from placemill.operators.revisions import apply_revisions
+from placemill.operators.revisions import apply_revisions, diff_tables
 from placemill.sources.sinks import publish_sorted, sort_for_files, write_lines
-from placemill.sources.tables import open_table
+from placemill.sources.tables import SCHEMAS, open_table
 from placemill.sources.text import scan_delimited
 from placemill.storage.files import read_parquet, require_absent
-from placemill.storage.versions import VersionedFolder
+from placemill.storage.publishing import PublishedFolder
 from placemill.storage.workspace import checkpoint
 
 log = logging.getLogger(__name__)
@@ -38,7 +38,7 @@ def export_cities(cities: DataFrame, output: str, replace: bool = False) -> Data
     An output that exists is refused, unless the files are published to ``replace`` earlier ones.
     """
     if replace:
-        with VersionedFolder(cities.sparkSession, output).replacement() as folder:
+        with PublishedFolder(cities.sparkSession, output).replacement() as folder:
             return export_cities(cities, folder)
     require_absent(cities.sparkSession, output)
     extra = [name for name in cities.columns if name not in CITY_LAYOUT.names]
@@ -47,10 +47,12 @@ def export_cities(cities: DataFrame, output: str, replace: bool = False) -> Data
     return lines
 
 
-def publish_cities(cities: DataFrame, output: str, num_files: int | None = None) -> DataFrame:
+def publish_cities(
+    cities: DataFrame, output: str, num_files: int | None = None, keep_versions: int | None = None
+) -> DataFrame:
     """Publish the table sorted by name and location, replacing an earlier result, and read it."""
-    folder = publish_sorted(cities, output, ["city", "latitude", "longitude", "row_id"], num_files)
-    return _read_back(cities, folder)
+    order = ["city", "latitude", "longitude", "row_id"]
+    return publish_sorted(cities, output, order, num_files, keep_versions)
 
 
 def lay_out_by_region(cities: DataFrame, output: str) -> DataFrame:
@@ -83,7 +85,7 @@ def upsert_cities(cities: DataFrame, updates: DataFrame, output: str) -> DataFra
     The inputs are left as they are, so ``cities`` may be the current version of ``output`` itself.
     """
     revised = apply_revisions(cities, updates)
-    store = VersionedFolder(cities.sparkSession, output)
+    store = PublishedFolder(cities.sparkSession, output)
     store.replace(revised)
     return store.read(revised.schema)
 
@@ -92,7 +94,8 @@ def refresh_and_report(cities: DataFrame, updates: DataFrame, table: str, export
     """Publish the cities at ``table``, revise them there, and export both states to ``export``.
 
     Returns the quality counters per ``country`` of the export at the ``stage`` before and after.
-    Each step knows only the path that the step before it wrote to.
+    Each step knows only the path that the step before it wrote to. The earlier of the two states is
+    removed from both outputs at the end.
     """
     spark = cities.sparkSession
 
@@ -105,8 +108,23 @@ def refresh_and_report(cities: DataFrame, updates: DataFrame, table: str, export
     before = export_and_count()
     upsert_cities(open_table(spark, table), updates, table)
     stages = tagged_union({"before": before, "after": export_and_count()}, tag="stage")
+    for output in (table, export):
+        PublishedFolder(spark, output).prune_own(keep_versions=1)
     return stages.withColumnRenamed("n_rows", "n_records")
 
 
+def diff_editions(spark: SparkSession, older: str, newer: str, output: str) -> DataFrame:
+    """Write the changes that turn one stored edition of the city table into another, and read them.
+
+    See :func:`diff_tables`. Columns other than those of the city table are ignored.
+    """
+    require_absent(spark, output)
+    columns = ["row_id", *CITY_LAYOUT.names]
+    editions = (open_table(spark, path, SCHEMAS["cities"]).select(columns) for path in (older, newer))
+    changes = diff_tables(*editions)
+    changes.write.parquet(output)
+    return _read_back(changes, output)
+
+
 def _read_back(written: DataFrame, path: str) -> DataFrame:
     return read_parquet(written.sparkSession, written.schema, path)

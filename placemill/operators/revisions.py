@@ -41,6 +41,27 @@ def apply_revisions(table: DataFrame, updates: DataFrame) -> DataFrame:
     return untouched.unionByName(revised.where(~F.col("is_deleted")).select(table.columns))
 
 
+def diff_tables(older: DataFrame, newer: DataFrame, key: str = "row_id") -> DataFrame:
+    """The rows that differ between two tables with the same columns and a unique ``key``.
+
+    Each has its ``change`` (``added``, ``deleted`` or ``revised``), the ``changed_columns`` if it
+    was revised, and its newer values. Values compare exactly, but null equals null, NaN equals NaN,
+    and -0 equals 0. Each table is shuffled once, by a key that can't be hot.
+    """
+    names, old, new = older.drop(key).columns, F.col("_old"), F.col("_new")
+    before, after = (table.select(key, F.struct(names)) for table in (older, newer))
+    change = F.when(old.isNull(), "added").when(new.isNull(), "deleted").otherwise("revised")
+    is_in_both = old.isNotNull() & new.isNotNull()
+    differing = [F.when(is_in_both & ~old[name].eqNullSafe(new[name]), name) for name in names]
+    changed = F.array_compact(F.array(differing)).alias("changed_columns")
+    return (
+        before.toDF(key, "_old")
+        .join(after.toDF(key, "_new"), key, "full")
+        .where(~old.eqNullSafe(new))
+        .select(key, change.alias("change"), changed, "_new.*")
+    )
+
+
 def decade_transitions(table: DataFrame, updates: DataFrame, value: str) -> DataFrame:
     """How many records a feed moves from each power of ten to each other, and the ``net_change``.
 

@@ -1,7 +1,7 @@
 """Writing text files and sorted tables.
 
 The ``write_`` functions refuse a path that exists. The ``publish_`` functions replace an earlier
-result through a :class:`VersionedFolder` and return the folder with the new files.
+result through a :class:`PublishedFolder`.
 """
 
 from collections.abc import Sequence
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from placemill.functions.columns import ColumnOrName, is_first_of_task
 from placemill.operators.ordering import sort_rows
 from placemill.operators.records import format_lines
-from placemill.storage.versions import VersionedFolder
+from placemill.storage.publishing import PublishedFolder
 
 # Part files are numbered with five digits; with more, name order would not be sort order.
 MAX_SORTED_FILES = 100_000
@@ -83,9 +83,17 @@ def compact_files(lines: DataFrame, path: str, num_files: int) -> None:
 
 
 def publish_sorted(
-    df: DataFrame, path: str, by: Sequence[ColumnOrName], num_files: int | None = None
-) -> str:
-    """Publish Parquet files that are sorted within and, in name order, across files."""
-    with VersionedFolder(df.sparkSession, path).replacement() as folder:
+    df: DataFrame,
+    path: str,
+    by: Sequence[ColumnOrName],
+    num_files: int | None = None,
+    keep_versions: int | None = None,
+) -> DataFrame:
+    """Publish Parquet files that are sorted within and, in name order, across files, and read them.
+
+    With ``keep_versions``, what this run has published before that many results is removed.
+    """
+    store = PublishedFolder(df.sparkSession, path, keep_versions)
+    with store.replacement() as folder:
         sort_for_files(df, by, num_files).write.option("maxRecordsPerFile", 0).parquet(folder)
-    return folder
+    return store.read(df.schema)

@@ -8,14 +8,14 @@ from placemill.operators.records import CITY_LAYOUT
 from placemill.storage.files import escape_glob, is_file, join_path
 from placemill.storage.versions import published_paths, resolve
 
-_CITY_FIELDS = ", ".join(f"{name} {sql_type}" for name, sql_type in CITY_LAYOUT.types.items())
+CITY_FIELDS = ", ".join(f"{name} {sql_type}" for name, sql_type in CITY_LAYOUT.types.items())
 
 SCHEMAS = {
-    "cities": f"row_id bigint, {_CITY_FIELDS}",
+    "cities": f"row_id bigint, {CITY_FIELDS}",
     "city_lines": "line_id bigint, file_name string, line string",
     "city_updates": (
         "update_id bigint, row_id bigint, is_deleted boolean,"
-        f" changed_at timestamp_ltz, sent_at timestamp_ltz, {_CITY_FIELDS}"
+        f" changed_at timestamp_ltz, sent_at timestamp_ltz, {CITY_FIELDS}"
     ),
     "regions": "country string, region_code string, region_name string",
     "region_lines": "line_id bigint, line string",

@@ -5,6 +5,7 @@ Only manifests and lists of centres are read and written directly. Tables are le
 
 import re
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -71,6 +72,32 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def list_files(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted paths, from a folder, of the files at every depth in it; none if it is missing."""
+    system, location = locate(spark, folder)
+
+    def below(parent, lead: str) -> list[str]:
+        names = []
+        for status in system.listStatus(parent):
+            name = lead + status.getPath().getName()
+            names += below(status.getPath(), f"{name}/") if status.isDirectory() else [name]
+        return names
+
+    return sorted(below(location, "")) if system.exists(location) else []
+
+
+def is_hidden_path(path: str) -> bool:
+    """Whether a relative path begins as those do that the readers of a table skip."""
+    return path.startswith(("_", "."))
+
+
+def sizes_by_name(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The size of each file directly in a folder; none if it doesn't exist."""
+    system, location = locate(spark, folder)
+    listed = system.listStatus(location) if system.exists(location) else []
+    return {status.getPath().getName(): status.getLen() for status in listed}
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The total size of the files at or below a path."""
     system, location = locate(spark, path)
@@ -87,6 +114,16 @@ def read_small_file(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def starts_with(spark: SparkSession, path: str, lead: bytes) -> bool:
+    """Whether a file begins with these bytes."""
+    system, location = locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readNBytes(len(lead))) == lead
+    finally:
+        stream.close()
+
+
 def create_small_file(spark: SparkSession, path: str, text: str) -> None:
     """Create a control file that appears whole or not at all. An existing one is refused.
 
@@ -105,5 +142,40 @@ def create_small_file(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} exists already")
 
 
+def move_files(spark: SparkSession, targets: Mapping[str, str]) -> None:
+    """Rename files within one file system, in order. Those that are gone already are skipped."""
+    system, _ = locate(spark, next(iter(targets)))
+    for folder in {target.rpartition("/")[0] for target in targets.values()}:
+        system.mkdirs(_hadoop_path(spark, folder))
+    for paths in targets.items():
+        source, target = (_hadoop_path(spark, path) for path in paths)
+        if system.exists(source):
+            _rename(system, source, target)
+
+
+def merge_folder(spark: SparkSession, source: str, target: str, last: str) -> None:
+    """Move a folder's content into another, the name ``last`` after all others.
+
+    Nothing is overwritten, and a move that was stopped can be repeated.
+    """
+    system, location = locate(spark, source)
+
+    def merge(folder, into) -> None:
+        entries = {status.getPath().getName(): status for status in system.listStatus(folder)}
+        for name in sorted(entries, key=last.__eq__):
+            own, place = entries[name].getPath(), into.suffix(f"/{name}")
+            if not system.exists(place):
+                _rename(system, own, place)
+            elif entries[name].isDirectory():
+                merge(own, place)
+
+    merge(location, _hadoop_path(spark, target))
+
+
+def _rename(system, source, target) -> None:
+    if not system.rename(source, target):
+        raise OSError(f"could not move {source.toString()} to {target.toString()}")
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

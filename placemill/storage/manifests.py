@@ -10,6 +10,10 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 VERSIONS = "_versions"
+# How every manifest begins.
+MANIFEST_LEAD = b'{"folders": ['
+# The name of a version's folder, both as a glob pattern and as a regular expression.
+DATA_FOLDER = "data-" + "[0-9a-f]" * 32
 
 
 def manifest_name(number: int) -> str:
@@ -18,12 +22,13 @@ def manifest_name(number: int) -> str:
 
 
 def is_manifest(file_name: str) -> bool:
-    """Whether a file in ``VERSIONS`` is a manifest. The newest one sorts last."""
+    """Whether a file in ``VERSIONS`` is named like a manifest. The newest one sorts last."""
     return re.fullmatch(r"[0-9]{10}\.json", file_name) is not None
 
 
-def result_folders(manifest: str, part: str | None = None) -> list[str]:
-    """Where in its output a version keeps a named part, by default its main one."""
+def hidden_results(manifest: str) -> list[str]:
+    """Where in its output a version keeps its main part, unless that lies in plain sight."""
     content = json.loads(manifest)
-    part = part or content["facts"].get("main")
-    return [f"{folder}/{part}" if part else folder for folder in content["folders"]]
+    main = content["facts"].get("main")
+    folders = [] if "shown" in content else content["folders"]
+    return [f"{folder}/{main}" if main else folder for folder in folders]

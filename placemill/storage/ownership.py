@@ -1,49 +1,37 @@
 """The one place where files are removed, and the rule for it.
 
-A run is one Python process. It may remove the folders that it named itself, and what it wrote into
+A run is one Python process. It may remove the folders that it named itself, with what it wrote into
 them. Their names are random and are remembered in memory only, so no argument, setting or stored
 file can make it remove anything else.
 """
 
 import uuid
-from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
 from placemill.storage.files import join_path, locate
 
-# The path of each folder that this run has made, by its name.
-_made: dict[str, str] = {}
+_made: set[str] = set()
 
 
 def new_folder(parent: str, label: str) -> str:
     """An unused path in a folder, which this run may fill and later remove."""
-    name = f"{label}-{uuid.uuid4().hex}"
-    _made[name] = join_path(parent, name)
-    return _made[name]
+    path = join_path(parent, f"{label}-{uuid.uuid4().hex}")
+    _made.add(path)
+    return path
 
 
-def is_own(folder: str) -> bool:
-    """Whether a path came from :func:`new_folder` in this run, and has not been removed."""
-    return _name(folder) in _made
+def own_folders(parent: str) -> set[str]:
+    """The paths below a folder that came from :func:`new_folder` in this run."""
+    inside = join_path(parent, "")
+    return {path for path in _made.copy() if path.startswith(inside)}
 
 
-def remove_own(spark: SparkSession, folder: str, names: Iterable[str] | None = None) -> None:
-    """Remove a folder that this run made, or only some files in it. Any other is refused."""
-    if not is_own(folder):
+def remove_own(spark: SparkSession, folder: str, may_refill: bool = False) -> None:
+    """Remove a folder that this run made, and give up its name unless it ``may_refill``."""
+    if folder not in _made:
         raise PermissionError(f"{folder} was not made by this run")
-    system, location = locate(spark, _made[_name(folder)])
-    if names is None:
-        system.delete(location, True)
-        inside = join_path(_made.pop(_name(folder)), "")
-        for name in [name for name, path in _made.copy().items() if path.startswith(inside)]:
-            _made.pop(name, None)
-        return
-    for name in names:
-        if ".." in name.split("/"):
-            raise PermissionError(f"{name} lies outside {folder}")
-        system.delete(location.suffix(f"/{name}"), False)
-
-
-def _name(folder: str) -> str:
-    return folder.rpartition("/")[2]
+    system, location = locate(spark, folder)
+    system.delete(location, True)
+    if not may_refill:
+        _made.difference_update({folder, *own_folders(folder)})

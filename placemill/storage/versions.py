@@ -10,13 +10,11 @@ goes into a fresh subfolder and becomes current when a small manifest appears::
 
 Every reader of this library passes its input through :func:`resolve`, so the output's own path
 stands for its current result. Other readers skip ``_versions``, and so never mix versions or see
-what a stopped run left behind. One writer at a time is assumed. Folders of earlier runs are never
-deleted; :meth:`VersionedFolder.superseded` lists them for whoever manages retention. The manifests
-must all be kept.
+what a stopped run left behind; :mod:`placemill.storage.publishing` shows results to them too. One
+writer at a time is assumed, and the manifests must all be kept.
 """
 
 import json
-import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -25,17 +23,32 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from placemill.storage import files
-from placemill.storage.manifests import VERSIONS, manifest_name, result_folders
+from placemill.storage import files, ownership
+from placemill.storage.manifests import DATA_FOLDER, MANIFEST_LEAD, VERSIONS, manifest_name
+
+SUCCESS = "_SUCCESS"
 
 
 @dataclass(frozen=True)
 class Version:
-    """One published state: its data folders and the facts that were committed with them."""
+    """One published state: its data folders and the facts that were committed with them.
+
+    Where its files belong at the output's own path, ``shown`` lists them by their first folder.
+    """
 
     number: int
     paths: Sequence[str]
     facts: Mapping[str, Any]
+    shown: Mapping[str, Sequence[str]] | None = None
+
+    def part_paths(self, part: str | None = None) -> list[str]:
+        """Where a named part was written, by default that of the fact ``main``."""
+        part = part or self.facts.get("main")
+        return [files.join_path(path, part) if part else path for path in self.paths]
+
+    def shown_names(self) -> list[str]:
+        """The sorted paths of the shown files within the output."""
+        return sorted(name for names in (self.shown or {}).values() for name in names)
 
 
 class VersionedFolder:
@@ -46,32 +59,30 @@ class VersionedFolder:
             raise NotADirectoryError(f"the output {root} is a file")
         self.spark = spark
         self.root = root
-        # For each folder that this object made, the last version that it served.
-        self._made: dict[str, int | None] = {}
 
     def current(self) -> Version:
         """The newest version; number 0, with no folders, before anything is published."""
-        number = self._newest_number()
-        if number == 0:
-            return Version(0, [], {})
-        manifest = json.loads(files.read_small_file(self.spark, self._manifest(number)))
-        paths = [files.join_path(self.root, name) for name in manifest["folders"]]
-        return Version(number, paths, manifest["facts"])
+        return self._version(self._newest_number())
 
     def current_path(self) -> str:
         """The folder that the newest version added."""
-        paths = self.current().paths
-        if not paths:
-            raise FileNotFoundError(f"nothing is published in {self.root}")
-        return paths[-1]
+        return self._published().paths[-1]
 
     def result_paths(self, part: str | None = None) -> list[str]:
-        """Where the newest version keeps a named part, by default that of the fact ``main``."""
-        number = self._newest_number()
-        if number == 0:
-            raise FileNotFoundError(f"nothing is published in {self.root}")
-        manifest = files.read_small_file(self.spark, self._manifest(number))
-        return [files.join_path(self.root, name) for name in result_folders(manifest, part)]
+        """Where the newest version keeps a named part, by default its main one.
+
+        While shown files are still being moved, or have others beside them, each is listed itself.
+        """
+        version = self._published()
+        folders = version.part_paths(part)
+        if version.shown is None or folders != version.part_paths():
+            return folders
+        names = [name for name in version.shown_names() if not files.is_hidden_path(name)]
+        is_moving = files.exists(self.spark, files.join_path(folders[0], SUCCESS))
+        if not is_moving and self._visible_names() <= {name.split("/")[0] for name in names}:
+            return [self.root]
+        waiting = set(files.list_files(self.spark, folders[0]))
+        return [files.join_path(folders[0] if n in waiting else self.root, n) for n in names]
 
     def read(
         self, schema: StructType | str | None = None, version: Version | None = None
@@ -80,13 +91,13 @@ class VersionedFolder:
 
         Given a schema, the table is empty until something is published.
         """
-        return files.read_parquet(self.spark, schema, *(version or self.current()).paths)
+        version = version or self.current()
+        paths = version.paths if version.shown is None else self.result_paths()
+        return files.read_parquet(self.spark, schema, *paths)
 
     def new_path(self) -> str:
         """An unused folder to write into. It is invisible until it is committed."""
-        path = files.join_path(self.root, VERSIONS, f"data-{uuid.uuid4().hex}")
-        self._made[path] = None
-        return path
+        return ownership.new_folder(files.join_path(self.root, VERSIONS), "data")
 
     def write(self, df: DataFrame) -> str:
         """Write a Parquet table to a :meth:`new_path`, and return that path."""
@@ -96,13 +107,7 @@ class VersionedFolder:
 
     def commit(self, after: Version, paths: Sequence[str], **facts: Any) -> None:
         """Make ``paths`` the version that follows ``after``; fails if another one already does."""
-        number = after.number + 1
-        inside = files.join_path(self.root, "")
-        manifest = {"folders": [path.removeprefix(inside) for path in paths], "facts": facts}
-        files.create_small_file(self.spark, self._manifest(number), json.dumps(manifest))
-        for path, last_used in self._made.items():
-            if last_used is None or path in paths:
-                self._made[path] = number
+        self._record(Version(after.number + 1, paths, facts))
 
     @contextmanager
     def replacement(self, **facts: Any) -> Iterator[str]:
@@ -113,7 +118,8 @@ class VersionedFolder:
 
     def replace(self, df: DataFrame, **facts: Any) -> None:
         """Publish a DataFrame as the whole content."""
-        self.commit(self.current(), [self.write(df)], **facts)
+        with self.replacement(**facts) as folder:
+            df.write.parquet(folder)
 
     def superseded(self) -> list[str]:
         """The data folders that the current version doesn't use."""
@@ -123,18 +129,44 @@ class VersionedFolder:
         return sorted(paths - set(self.current().paths))
 
     def prune_own(self, keep_versions: int) -> None:
-        """Remove the folders that this object made and none of its last versions uses.
+        """Remove the folders that this run made and that none of the last manifests needs.
 
-        This keeps a long-running stream from piling up snapshots, while leaving readers of recent
-        versions time to finish.
+        Folders of other runs stay; :meth:`superseded` lists them for whoever manages retention.
         """
-        used = {path: number for path, number in self._made.items() if number is not None}
-        oldest_kept = max(used.values(), default=0) - max(keep_versions, 1) + 1
-        for path, number in used.items():
-            if number < oldest_kept:
-                system, location = files.locate(self.spark, path)
-                system.delete(location, True)
-                del self._made[path]
+        current = self.current()
+        spare = ownership.own_folders(files.join_path(self.root, VERSIONS)) - set(current.paths)
+        for number in range(max(current.number - keep_versions, 0) + 1, current.number):
+            earlier = self._version(number)
+            spare -= {*earlier.paths, *(earlier.shown or ())}
+        for folder in spare:
+            ownership.remove_own(self.spark, folder, may_refill=folder in (current.shown or ()))
+
+    def _published(self) -> Version:
+        version = self.current()
+        if not version.paths:
+            raise FileNotFoundError(f"nothing is published in {self.root}")
+        return version
+
+    def _visible_names(self) -> set[str]:
+        names = files.list_names(self.spark, self.root)
+        return {name for name in names if not files.is_hidden_path(name)}
+
+    def _version(self, number: int) -> Version:
+        if number == 0:
+            return Version(0, [], {})
+        manifest = json.loads(files.read_small_file(self.spark, self._manifest(number)))
+        paths = [files.join_path(self.root, name) for name in manifest["folders"]]
+        if shown := manifest.get("shown"):
+            shown = {files.join_path(self.root, folder): names for folder, names in shown.items()}
+        return Version(number, paths, manifest["facts"], shown)
+
+    def _record(self, version: Version) -> None:
+        inside = files.join_path(self.root, "")
+        folders = [path.removeprefix(inside) for path in version.paths]
+        manifest = {"folders": folders, "facts": version.facts}
+        if (shown := version.shown) is not None:
+            manifest["shown"] = {path.removeprefix(inside): shown[path] for path in shown}
+        files.create_small_file(self.spark, self._manifest(version.number), json.dumps(manifest))
 
     def _manifest(self, number: int) -> str:
         return files.join_path(self.root, manifest_name(number))
@@ -154,10 +186,10 @@ def published_paths(spark: SparkSession, path: str) -> list[str] | None:
     """The current result of a published ``output`` or ``output/part``; None for any other path."""
     if files.is_file(spark, path):
         return None
-    if files.exists(spark, files.join_path(path, VERSIONS)):
+    if _is_output(spark, path):
         return VersionedFolder(spark, path).result_paths()
     output, _, part = path.rstrip("/").rpartition("/")
-    if not files.exists(spark, path) and files.exists(spark, files.join_path(output, VERSIONS)):
+    if not files.exists(spark, path) and _is_output(spark, output):
         return VersionedFolder(spark, output).result_paths(part)
     return None
 
@@ -166,3 +198,12 @@ def resolve(spark: SparkSession, path: str) -> list[str]:
     """What to hand Spark's readers for an input: its :func:`published_paths`, else itself."""
     published = published_paths(spark, path)
     return [path] if published is None else list(map(files.escape_glob, published))
+
+
+def _is_output(spark: SparkSession, path: str) -> bool:
+    """Whether a folder has a real manifest or, before the first, a version under way."""
+    first = files.join_path(path, manifest_name(1))
+    if files.is_file(spark, first):
+        return files.starts_with(spark, first, MANIFEST_LEAD)
+    versions = files.join_path(path, VERSIONS)
+    return files.exists(spark, versions) and files.has_match(spark, versions, DATA_FOLDER)

@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import DataFrameWriter, SparkSession
 from pyspark.sql.classic.dataframe import DataFrame
 
+from placemill.storage import ownership
+
 
 def rows(df: DataFrame) -> list[tuple]:
     """The rows as tuples in ascending order, nulls first."""
@@ -38,6 +40,20 @@ def write_text(path: Path, text: str) -> str:
     return str(path)
 
 
+def files_below(folder, pattern: str = "*") -> dict[str, int]:
+    """The time of change of each file at any depth, by its path from a folder."""
+    paths = (path for path in Path(folder).rglob(pattern) if path.is_file())
+    return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in paths}
+
+
+@contextmanager
+def another_run() -> Iterator[None]:
+    """Have what is written in a block count as the work of another process."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ownership, "_made", set())
+        yield
+
+
 def executed_plan(df: DataFrame) -> str:
     """Run a DataFrame, and return the physical plan that adaptive execution ended up with."""
     df.collect()

@@ -8,7 +8,7 @@ import pytest
 from placemill.sources.tables import open_table, stream_parquet
 from placemill.storage import files, workspace
 from placemill.storage.versions import VersionedFolder
-from tests.helpers import rows, write_text
+from tests.helpers import another_run, rows, write_text
 
 
 def test_a_stop_midway_leaves_the_earlier_version_current(spark, output):
@@ -38,7 +38,8 @@ def test_pruning_removes_only_what_the_same_run_wrote(spark, output):
             write_text(Path(folder, "part-0"), "x")
         return Path(folder)
 
-    of_an_earlier_run = publish(VersionedFolder(spark, output))
+    with another_run():
+        of_an_earlier_run = publish(VersionedFolder(spark, output))
     store = VersionedFolder(spark, output)
     own = [publish(store) for _ in range(4)]
     store.prune_own(keep_versions=2)

@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from placemill.sources.tables import open_table
 from placemill.sources.trees import CHUNK_BYTES, child_uri, list_tree, locate, read_chunks
 from placemill.storage.files import file_uri, require_absent
-from placemill.storage.versions import VersionedFolder
+from placemill.storage.publishing import PublishedFolder
 from placemill.storage.workspace import checkpoint
 
 ARCHIVE_SCHEMA = "path string, offset bigint, content binary"
@@ -36,10 +36,10 @@ def archive_tree(
     No file is left out for its name. A file is kept under its path within its folder, or under its
     name if it was listed itself. Two files that would share a path are refused.
     """
-    listing = list_tree(spark, paths)
+    listing = list_tree(spark, paths).files
     if len(paths) > 1 and (clash := listing.groupBy("path").count().where("count > 1").first()):
         raise ValueError(f"several files would be archived as {clash.path}")
-    VersionedFolder(spark, output).replace(read_chunks(listing, chunk_bytes).repartition(num_files))
+    PublishedFolder(spark, output).replace(read_chunks(listing, chunk_bytes).repartition(num_files))
 
 
 def restore_tree(spark: SparkSession, archive: str, output: str) -> DataFrame:

@@ -9,9 +9,9 @@ from placemill.operators.numbering import number_rows
 from placemill.operators.records import parse_records
 from placemill.operators.regions import region_file_totals
 from placemill.sources.sinks import compact_files, write_lines
-from placemill.sources.text import read_in_order, read_tree, scan_lines
+from placemill.sources.text import FromTree, read_in_order, read_tree, scan_lines
 from placemill.storage.files import escape_glob, read_parquet, require_absent
-from placemill.storage.versions import VersionedFolder
+from placemill.storage.publishing import PublishedFolder
 from placemill.storage.workspace import checkpoint
 
 
@@ -24,15 +24,22 @@ class MergedText:
 
 
 def compact_tree(
-    spark: SparkSession, tree: str, output: str, num_files: int, encoding: str | None = None
-) -> DataFrame:
+    spark: SparkSession,
+    tree: str,
+    output: str,
+    num_files: int,
+    encoding: str | None = None,
+    everything: bool = False,
+) -> FromTree:
     """Rewrite a tree's lines into at most ``num_files`` files, and return them as read back.
 
-    Unlike plain concatenation, this never fuses a last line without a line end with the next.
+    Unlike plain concatenation, this never fuses a last line without a line end with the next. Real
+    bookkeeping, such as a checksum file, is skipped and reported, unless ``everything`` is wanted.
     """
     require_absent(spark, output)
-    compact_files(read_tree(spark, tree, encoding), output, num_files)
-    return scan_lines(spark, escape_glob(output))
+    lines, skipped = read_tree(spark, tree, encoding, everything)
+    compact_files(lines, output, num_files)
+    return FromTree(scan_lines(spark, escape_glob(output)), skipped)
 
 
 def merge_files(
@@ -48,17 +55,23 @@ def merge_files(
     If ``numbered``, the returned lines have their ``position``, at the cost of a checkpoint.
     """
     lines = read_in_order(spark, paths, num_files, encoding)
-    with VersionedFolder(spark, output).replacement() as folder:
+    with PublishedFolder(spark, output).replacement() as folder:
         lines = checkpoint(lines) if numbered else lines
         write_lines(lines, folder)
-    return MergedText(number_rows(lines) if numbered else lines, folder)
+    return MergedText(number_rows(lines) if numbered else lines, output)
 
 
 def write_region_totals(
-    spark: SparkSession, tree: str, regions: DataFrame, output: str, encoding: str | None = None
-) -> DataFrame:
+    spark: SparkSession,
+    tree: str,
+    regions: DataFrame,
+    output: str,
+    encoding: str | None = None,
+    everything: bool = False,
+) -> FromTree:
     """Write a table of the populated cities, their files and their inhabitants per region key."""
     require_absent(spark, output)
-    totals = region_file_totals(parse_records(read_tree(spark, tree, encoding)), regions, "file_id")
+    lines, skipped = read_tree(spark, tree, encoding, everything)
+    totals = region_file_totals(parse_records(lines), regions, "file_id")
     totals.write.parquet(output)
-    return read_parquet(spark, totals.schema, output)
+    return FromTree(read_parquet(spark, totals.schema, output), skipped)

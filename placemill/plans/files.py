@@ -22,7 +22,8 @@ def compact_file_tree(spark: SparkSession, folder: str) -> DataFrame:
     lost, changed or fused with the next.
     """
     tree, output = table_path(folder, "source_files"), scratch_path(spark, "compacted")
-    return distinct_rows(jobs.compact_tree(spark, tree, output, num_files=4), ["line"], count="n")
+    compacted = jobs.compact_tree(spark, tree, output, num_files=4)
+    return distinct_rows(compacted.rows, ["line"], count="n")
 
 
 def compact_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,7 +53,7 @@ def small_files_to_region_totals(spark: SparkSession, folder: str) -> DataFrame:
     skipped. Regions that aren't listed are kept, without a name.
     """
     tree, regions = table_path(folder, "source_files"), read_table(spark, folder, "regions")
-    return jobs.write_region_totals(spark, tree, regions, scratch_path(spark, "region-totals"))
+    return jobs.write_region_totals(spark, tree, regions, scratch_path(spark, "region-totals")).rows
 
 
 def export_delimited(spark: SparkSession, folder: str) -> DataFrame:

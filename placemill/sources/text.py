@@ -13,10 +13,11 @@ other for text, so the jobs run on either.
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from placemill.operators.numbering import running_totals
@@ -42,6 +43,13 @@ Paths = str | Sequence[str]
 _FIXED_SPLITS = {"spark.sql.files.minPartitionNum": "1"}
 
 
+class FromTree(NamedTuple):
+    """The ``rows`` made of a tree, and the ``path`` of what was ``skipped`` with the ``reason``."""
+
+    rows: DataFrame
+    skipped: DataFrame
+
+
 def scan_lines(spark: SparkSession, paths: Paths, encoding: str | None = None) -> DataFrame:
     """The ``file_name`` and ``line`` of files and of folders at every depth."""
     return _scan(spark, _resolved(spark, paths), encoding).select("file_name", "line")
@@ -75,13 +83,34 @@ def scan_numbered_lines(
     return attach(lines, shifts, split).select(line_id, *lines.drop("_start", "_tick").columns)
 
 
-def scan_tree(spark: SparkSession, path: str, encoding: str | None = None) -> DataFrame:
-    """:func:`scan_lines` for all files of a tree. Only known bookkeeping is skipped, and logged."""
-    roots = published_paths(spark, path) or [path]
-    listing = trees.list_tree(spark, roots, data_only=True)
-    visible = _scan(spark, list(map(files.escape_glob, roots)), encoding)
-    hidden = _scan_hidden(listing.where("is_hidden"), encoding)
-    return visible.union(hidden).select("file_name", "line")
+def scan_tree(
+    spark: SparkSession, path: str, encoding: str | None = None, everything: bool = False
+) -> FromTree:
+    """:func:`scan_lines` for all files of a tree, whatever their names.
+
+    Only what :mod:`placemill.sources.bookkeeping` recognises by its content is skipped, and with
+    ``everything`` not even that.
+    """
+    roots = [path] if everything else published_paths(spark, path) or [path]
+    listing = trees.list_tree(spark, roots, data_only=not everything)
+    readable = [root for root in roots if not trees.misleads_spark(spark, root)]
+    visible = _scan(spark, list(map(files.escape_glob, readable)), encoding)
+    hidden = _scan_hidden(listing.files.where("is_hidden"), encoding)
+    return FromTree(visible.union(hidden).select("file_name", "line"), listing.skipped)
+
+
+def number_file_lines(listing: DataFrame, encoding: str | None = None) -> DataFrame:
+    """``path``, ``line_no`` from 1, and the unchanged ``line`` of the files in a tree's listing.
+
+    No line is shuffled. A file that takes several tasks is read twice, first to count its lines.
+    """
+    large = listing.where(F.col("size") > trees.split_bytes(listing.sparkSession))
+    counts = trees.read_file_lines(large, keep_bom=True).groupBy("path", "offset").count()
+    so_far = F.sum("count").over(Window.partitionBy("path").orderBy("offset"))
+    earlier = counts.select("path", "offset", (so_far - F.col("count")).alias("earlier"))
+    line_no = (F.zeroifnull("earlier") + F.col("line_index") + 1).alias("line_no")
+    lines = attach(trees.read_file_lines(listing, keep_bom=True), earlier, ["path", "offset"], "left")
+    return lines.select("path", line_no, _decoded(F.col("line"), encoding))
 
 
 def scan_listed_files(
@@ -102,7 +131,9 @@ def scan_listed_files(
     visible = [files.escape_glob(file) for uri, file in once_each.items() if uri not in hidden]
     scans = [_scan(spark, visible, encoding)]
     if hidden:
-        scans.append(_scan_hidden(local_table(spark, zip(hidden), "uri string"), encoding))
+        sized = [(uri, "", files.size_in_bytes(spark, once_each[uri])) for uri in hidden]
+        sized = local_table(spark, sized, "uri string, path string, size bigint")
+        scans.append(_scan_hidden(sized, encoding))
     listing = local_table(spark, listed, "file_id bigint, file string, file_name string")
     lines = attach(reduce(DataFrame.union, scans), listing.drop("file"), ["file_name"])
     line_index = F.struct("file_name", "_start", "_tick").alias("line_index")
@@ -139,11 +170,15 @@ def read_file_names(spark: SparkSession, path: str) -> DataFrame:
     return listing.select(F.col("_metadata.file_path").alias("file_name"))
 
 
-def read_tree(spark: SparkSession, path: str, encoding: str | None = None) -> DataFrame:
+def read_tree(
+    spark: SparkSession, path: str, encoding: str | None = None, everything: bool = False
+) -> FromTree:
     """``file_id`` and ``line`` of a folder tree or of a table of whole files."""
     if _is_table(spark, path):
-        return explode_files(_whole_files(spark, path)).drop("line_index")
-    return scan_tree(spark, path, encoding).withColumnRenamed("file_name", "file_id")
+        lines = explode_files(_whole_files(spark, path)).drop("line_index")
+        return FromTree(lines, local_table(spark, [], trees.SKIPPED_SCHEMA))
+    lines, skipped = scan_tree(spark, path, encoding, everything)
+    return FromTree(lines.withColumnRenamed("file_name", "file_id"), skipped)
 
 
 def read_in_order(
@@ -210,7 +245,8 @@ def _count_within_splits(lines: DataFrame) -> DataFrame:
 
 def _is_table(spark: SparkSession, path: str) -> bool:
     if published := published_paths(spark, path):
-        return files.has_match(spark, published[0], "part-00000-*.parquet")
+        first = published[0]
+        return first.endswith(".parquet") or files.has_match(spark, first, "part-00000-*.parquet")
     return path.rstrip("/").endswith(".parquet")
 
 
@@ -258,4 +294,4 @@ def _scan(spark: SparkSession, patterns: list[str], encoding: str | None) -> Dat
 def _scan_hidden(listing: DataFrame, encoding: str | None) -> DataFrame:
     """The columns of :func:`_scan` for files that Spark won't read."""
     lines = trees.read_file_lines(listing)
-    return lines.select("uri", F.lit(0), "line_index", _decoded(F.col("line"), encoding))
+    return lines.select("uri", "offset", "line_index", _decoded(F.col("line"), encoding))

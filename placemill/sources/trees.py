@@ -9,9 +9,10 @@ import codecs
 import logging
 import re
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial, reduce
 from itertools import islice
+from typing import NamedTuple
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
@@ -21,8 +22,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from placemill.operators.small_tables import local_table
+from placemill.sources import bookkeeping
 from placemill.storage import files
-from placemill.storage.manifests import VERSIONS, is_manifest, result_folders
+from placemill.storage.manifests import hidden_results
 from placemill.storage.workspace import checkpoint
 
 # This module runs in tasks, whether or not the executors have the package installed.
@@ -31,11 +33,21 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 log = logging.getLogger(__name__)
 
 CHUNK_BYTES = 4 << 20
+SKIPPED_SCHEMA = "path string, reason string"
 
-# What Hadoop, Spark and placemill leave beside the data that they write.
-_BOOKKEEPING = r"_SUCCESS|_temporary|_spark_metadata|_checkpoint|_versions|\..*\.crc|.*\._COPYING_"
-_ENTRY = "uri string, path string, size bigint, kind string, is_hidden boolean"
+_ENTRY = "uri string, path string, size bigint, modified bigint, kind string, is_hidden boolean"
 _ENTRIES_PER_BATCH = 10_000
+# Files that Arrow decompresses, going by their name. They can't be read from the middle.
+_COMPRESSED = r"\.(bz2|gz|lz4|zst)$"
+# The end of a line is looked for in steps of this size.
+_PROBE_BYTES = 1 << 16
+
+
+class Listing(NamedTuple):
+    """The ``files`` of a tree, and the ``path`` of what was ``skipped`` with the ``reason``."""
+
+    files: DataFrame
+    skipped: DataFrame
 
 
 def locate(uri: str) -> tuple[fs.FileSystem, str]:
@@ -48,29 +60,32 @@ def child_uri(folder: str, relative_path: str) -> str:
     return f"{folder.rstrip('/')}/{quote(relative_path)}"
 
 
-def list_tree(spark: SparkSession, roots: Sequence[str], data_only: bool = False) -> DataFrame:
-    """Every file at or below the roots: ``uri``, ``path`` from its root, ``size``, ``is_hidden``.
+def list_tree(spark: SparkSession, roots: Sequence[str], data_only: bool = False) -> Listing:
+    """Every file at or below the roots. Each level of folders is listed in parallel.
 
-    A file is hidden if a Spark reader of its root would skip it. With ``data_only``, a published
-    output stands for its current result, and bookkeeping such as ``_SUCCESS`` and checksum files is
-    left out and counted in the log. Each level of folders is listed in parallel.
+    A file has its ``uri``, its ``path`` from its root, its ``size``, the nanosecond at which it was
+    ``modified``, and whether it ``is_hidden`` from a Spark reader of its root. With ``data_only``,
+    a published output stands for its current result, and :mod:`bookkeeping` is skipped.
     """
     entries = local_table(spark, [_root_entry(spark, root) for root in roots], _ENTRY)
     levels, folders, skipped = [entries], len(roots), 0
+    is_folder, is_skipped = F.col("kind") == "folder", ~F.col("kind").isin("file", "folder")
     while folders:
         tasks, seen = min(folders, spark.sparkContext.defaultParallelism), Observation()
         children = (
-            entries.where("kind = 'folder'")
+            entries.where(is_folder)
             .repartition(tasks)
             .mapInArrow(partial(_list_folders, data_only=data_only), _ENTRY)
         )
-        counts = (F.count_if(F.col("kind") == kind).alias(kind) for kind in ("folder", "skipped"))
+        counts = F.count_if(is_folder).alias("folders"), F.count_if(is_skipped).alias("skipped")
         entries = checkpoint(children.observe(seen, *counts))
         levels.append(entries)
-        folders, skipped = seen.get["folder"], skipped + seen.get["skipped"]
+        folders, skipped = seen.get["folders"], skipped + seen.get["skipped"]
     if skipped:
         log.warning("skipped %d bookkeeping files and folders in %s", skipped, ", ".join(roots))
-    return reduce(DataFrame.union, levels).where("kind = 'file'").drop("kind")
+    listed = reduce(DataFrame.union, levels)
+    reasons = listed.where(is_skipped).select("path", F.col("kind").alias("reason"))
+    return Listing(listed.where("kind = 'file'").drop("kind"), reasons)
 
 
 def read_chunks(listing: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
@@ -89,29 +104,45 @@ def read_chunks(listing: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame
         if chunks:
             yield pa.RecordBatch.from_pylist(chunks)
 
-    last = F.greatest(F.col("size") - 1, F.lit(0))
-    length = F.least(F.col("size") - F.col("offset"), F.lit(chunk_bytes))
-    wanted = listing.withColumn("offset", F.explode(F.sequence(F.lit(0), last, F.lit(chunk_bytes))))
-    return (
-        _spread(wanted.select("uri", "path", "offset", length.alias("length")))
-        .mapInArrow(read, "path string, offset bigint, length bigint, content binary")
-        .drop("length")
-    )
+    schema = "path string, offset bigint, length bigint, content binary"
+    return _byte_ranges(listing, chunk_bytes).mapInArrow(read, schema).drop("length")
 
 
-def read_file_lines(listing: DataFrame) -> DataFrame:
-    """The ``uri``, ``line_index`` and ``line`` of files, cut as Spark's text reader would."""
+def read_file_lines(listing: DataFrame, keep_bom: bool = False) -> DataFrame:
+    """Each ``line`` of the listed files with its ``uri`` and ``path``, cut as by Spark's reader.
+
+    Like that, it reads a large file in ranges of :func:`split_bytes`, side by side. A line belongs
+    to the range that it starts in, and has that range's ``offset`` and its ``line_index`` there.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for uri in (uri for batch in batches for uri in batch["uri"].to_pylist()):
-            count = 0
-            for lines in _line_blocks(uri):
-                uris, indexes = [uri] * len(lines), range(count, count + len(lines))
-                yield pa.record_batch({"uri": uris, "line_index": indexes, "line": lines})
-                count += len(lines)
+        blocks, held = [], 0
+        for own in (row for batch in batches for row in batch.to_pylist()):
+            first = 0
+            for text in _line_blocks(own["uri"], own["offset"], own["offset"] + own.pop("length")):
+                is_start = own["offset"] == first == 0 and not keep_bom
+                if lines := (text.removeprefix(codecs.BOM_UTF8) if is_start else text).splitlines():
+                    blocks.append(own | {"first": first, "lines": lines})
+                    first, held = first + len(lines), held + len(text)
+                if held >= CHUNK_BYTES or len(blocks) >= _ENTRIES_PER_BATCH:
+                    yield pa.RecordBatch.from_pylist(blocks)
+                    blocks, held = [], 0
+        if blocks:
+            yield pa.RecordBatch.from_pylist(blocks)
+
+    step, size = split_bytes(listing.sparkSession), F.col("size")
+    to_cut = F.when(F.col("uri").rlike(_COMPRESSED), F.least(size, F.lit(step))).otherwise(size)
+    return (
+        _byte_ranges(listing.withColumn("size", to_cut), step)
+        .mapInArrow(read, "uri string, path string, offset long, first long, lines array<binary>")
+        .select("uri", "path", "offset", "first", F.posexplode("lines").alias("index", "line"))
+        .selectExpr("uri", "path", "offset", "first + index AS line_index", "string(line) AS line")
+    )
 
-    lines = _spread(listing).mapInArrow(read, "uri string, line_index long, line binary")
-    return lines.withColumn("line", F.col("line").cast("string"))
+
+def split_bytes(spark: SparkSession) -> int:
+    """How much of a file one task reads: ``spark.sql.files.maxPartitionBytes``."""
+    return spark._jconf.filesMaxPartitionBytes()
 
 
 def is_hidden(name: str, is_folder: bool = False) -> bool:
@@ -121,9 +152,27 @@ def is_hidden(name: str, is_folder: bool = False) -> bool:
     return name[:1] == "." or (name[:1] == "_" and "=" not in name) or name.endswith("._COPYING_")
 
 
-def _spread(work: DataFrame) -> DataFrame:
-    """Deal rows out to all cores. Spark would go by their size, not by the work they stand for."""
-    return work.repartition(work.sparkSession.sparkContext.defaultParallelism)
+def misleads_spark(spark: SparkSession, root: str) -> bool:
+    """Whether Spark would take a plain folder for a stream's log, and so read no file beside it."""
+    named = files.join_path(root, bookkeeping.STREAM_LOG)
+    if files.is_file(spark, root) or not files.exists(spark, named):
+        return False
+    system, path = locate(files.file_uri(spark, named))
+    return bookkeeping.kind_of(system, system.get_file_info(path)) is None
+
+
+def _byte_ranges(listing: DataFrame, step: int) -> DataFrame:
+    """The ``offset`` and ``length`` of each range of each file, dealt out to enough tasks.
+
+    Spark would go by the size of these rows, not by the work that they stand for.
+    """
+    spark, size = listing.sparkSession, F.col("size")
+    total = listing.agg(F.sum(size)).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, total // max(split_bytes(spark), CHUNK_BYTES))
+    offsets = F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0)), F.lit(step))
+    length = F.least(size - F.col("offset"), F.lit(step)).alias("length")
+    ranges = listing.withColumn("offset", F.explode(offsets))
+    return ranges.select("uri", "path", "offset", length).repartition(tasks if total else 1)
 
 
 def _root_entry(spark: SparkSession, root: str) -> tuple:
@@ -131,9 +180,10 @@ def _root_entry(spark: SparkSession, root: str) -> tuple:
         raise FileNotFoundError(f"{root} does not exist")
     uri = files.file_uri(spark, root)
     if not files.is_file(spark, root):
-        return uri, "", 0, "folder", False
-    name = unquote(uri.rpartition("/")[2])
-    return uri, name, files.size_in_bytes(spark, root), "file", is_hidden(name)
+        return uri, "", 0, None, "folder", misleads_spark(spark, root)
+    name, (system, path) = unquote(uri.rpartition("/")[2]), locate(uri)
+    info = system.get_file_info(path)
+    return uri, name, info.size, info.mtime_ns, "file", is_hidden(name)
 
 
 def _list_folders(batches: Iterator[pa.RecordBatch], data_only: bool) -> Iterator[pa.RecordBatch]:
@@ -144,43 +194,55 @@ def _list_folders(batches: Iterator[pa.RecordBatch], data_only: bool) -> Iterato
 
 
 def _children(folder: dict, data_only: bool) -> Iterator[dict]:
-    def entry(name: str, size: int, kind: str) -> dict:
+    def entry(name: str, kind: str, info: fs.FileInfo) -> dict:
         return {
             "uri": child_uri(folder["uri"], name),
             "path": f"{folder['path']}/{name}".removeprefix("/"),
-            "size": size,
+            "size": info.size or 0,
+            "modified": info.mtime_ns,
             "kind": kind,
             "is_hidden": folder["is_hidden"] or is_hidden(name, kind == "folder"),
         }
 
     system, path = locate(folder["uri"])
     for info in system.get_file_info(fs.FileSelector(path)):
-        if not (data_only and re.fullmatch(_BOOKKEEPING, info.base_name)):
-            yield entry(info.base_name, info.size or 0, "file" if info.is_file else "folder")
-        elif info.base_name == VERSIONS and (current := _current_result(system, info)):
-            yield from (entry(name, 0, "folder") for name in current)
-        else:
-            yield entry(info.base_name, 0, "skipped")
-
-
-def _current_result(system: fs.FileSystem, versions: fs.FileInfo) -> list[str]:
-    listed = [] if versions.is_file else system.get_file_info(fs.FileSelector(versions.path))
-    manifests = [info.path for info in listed if is_manifest(info.base_name)]
-    if not manifests:
-        return []
-    with system.open_input_stream(max(manifests)) as newest:
-        return result_folders(newest.read().decode())
+        skipped_as = bookkeeping.kind_of(system, info) if data_only else None
+        yield entry(info.base_name, skipped_as or ("file" if info.is_file else "folder"), info)
+        if skipped_as == "versions" and (manifest := bookkeeping.newest_manifest(system, info)):
+            yield from (entry(name, "folder", info) for name in hidden_results(manifest))
 
 
-def _line_blocks(uri: str) -> Iterator[list[bytes]]:
-    """A file's lines, a few megabytes at a time. The file may be compressed, as its name tells."""
+def _line_blocks(uri: str, start: int, stop: int) -> Iterator[bytes]:
+    """The lines that start in a range of a file, a few megabytes at a time."""
     system, path = locate(uri)
-    with system.open_input_stream(path) as stream:
-        text = stream.read(CHUNK_BYTES).removeprefix(codecs.BOM_UTF8)
-        while more := stream.read(CHUNK_BYTES):
-            # A CR at the very end could be the first half of a CRLF.
-            if cut := max(text.rfind(b"\n"), text.rfind(b"\r", 0, -1)) + 1:
-                yield text[:cut].splitlines()
-            text = text[cut:] + more
-        if text:
-            yield text.splitlines()
+    if re.search(_COMPRESSED, path):
+        with system.open_input_stream(path) as stream:
+            yield from _whole_lines(iter(partial(stream.read, CHUNK_BYTES), b""))
+        return
+    with system.open_input_file(path) as file:
+        start, stop = _next_line_start(file, start), _next_line_start(file, stop)
+        offsets = range(start, stop, CHUNK_BYTES)
+        yield from _whole_lines(file.read_at(min(CHUNK_BYTES, stop - at), at) for at in offsets)
+
+
+def _next_line_start(file: pa.NativeFile, offset: int) -> int:
+    """The first place at or after an offset where a line starts, or else the end of the file."""
+    if offset == 0:
+        return 0
+    for at in range(offset - 1, file.size(), _PROBE_BYTES):
+        # One byte more shows whether a CR at the end is the first half of a CRLF.
+        ending = re.search(rb"\r\n?|\n", file.read_at(min(_PROBE_BYTES + 1, file.size() - at), at))
+        if ending and ending.start() < _PROBE_BYTES:
+            return at + ending.end()
+    return file.size()
+
+
+def _whole_lines(chunks: Iterable[bytes]) -> Iterator[bytes]:
+    """The same bytes, cut only where a line ends."""
+    text = b""
+    for more in chunks:
+        if cut := max(text.rfind(b"\n"), text.rfind(b"\r", 0, -1)) + 1:
+            yield text[:cut]
+        text = text[cut:] + more
+    if text:
+        yield text

@@ -132,7 +132,7 @@ def test_an_existing_output_is_refused(spark, city_file, output, run):
 def test_clustering_publishes_sorted_lines_and_every_iteration(spark, city_file, output):
     folder = Path(clustering.cluster_field(spark, city_file, output, k=2, field=4).folder)
     labelled = [f"{line},{int(',1000,' in line)}" for line in sorted(CITY_LINES[1:-2])]
-    assert written_lines(folder / "lines") == [line for line in labelled if "epsilon" not in line]
+    assert written_lines(output) == [line for line in labelled if "epsilon" not in line]
     saved = [json.loads(path.read_text()) for path in sorted(folder.glob("iterations/*.json"))]
     assert [step["centers"] for step in saved] == [[50, 1000], [50, 1000]]
     assert (folder / "centers.txt").read_text() == "50.0\n1000.0\n"
@@ -144,9 +144,8 @@ def test_only_a_finished_clustering_replaces_the_earlier_one(spark, city_file, o
         clustering.cluster_field(spark, city_file, output, 50, 4)
     assert VersionedFolder(spark, output).current_path() == first.folder
     clustering.cluster_field_sum(spark, city_file, output, 1, [4, 5, 6], num_files=1)
-    lines = Path(VersionedFolder(spark, output).current_path(), "lines")
-    assert len(part_files(lines)) == 1
-    assert written_lines(lines) == [
+    assert len(part_files(output)) == 1
+    assert written_lines(output) == [
         line if "epsilon" in line or "theta" in line else f"{line},0"
         for line in sorted(CITY_LINES[1:-1])
     ]
@@ -159,13 +158,14 @@ def test_compaction_reads_every_depth_and_fuses_no_lines(spark, tmp_path, output
     read_back = files.compact_tree(spark, str(tmp_path / "tree"), output, num_files=2)
     assert len(part_files(output)) <= 2
     assert sorted(written_lines(output)) == ["", " y ", "x", "x", "y", "z"]
-    assert read_back.count() == 6
+    assert read_back.rows.count() == 6
 
 
 def test_compaction_loses_no_file_for_its_name(spark, tmp_path, output, caplog):
     names = ["a.txt", "_b.txt", ".c.txt", "_2024/d.txt", "sub/__init__.py", "_k=v/e", "_f=g"]
     names += ["_metadata/h", "sub/_metadata", ".é %41/[i]*"]
-    for name in [*names, "_SUCCESS", "sub/.gone.crc", "_temporary/0/part-0"]:
+    names += ["_SUCCESS", "sub/.gone.crc", "_temporary/0/part-0"]
+    for name in names:
         write_text(tmp_path / "tree" / name, name)
     (tmp_path / "tree" / "_j.gz").write_bytes(gzip.compress("\ufeffj\r\n\rk".encode()))
     for content in ("superseded", "current"):
@@ -198,7 +198,7 @@ def test_merging_keeps_the_listed_order_across_splits(spark, tmp_path, output, c
     files.merge_files(spark, [a], output)
     merged = files.merge_files(spark, [z, a, write_text(tmp_path / "e", ""), z], output, 3).folder
     assert written_lines(merged) == [*long, "a", *long]
-    assert VersionedFolder(spark, output).current().paths == [merged]
+    assert VersionedFolder(spark, output).result_paths() == [merged]
 
 
 def test_line_ids_follow_path_order_across_splits_and_codecs(spark, tmp_path, configure):
@@ -263,7 +263,7 @@ def test_published_order_does_not_depend_on_the_number_of_files(spark, awkward,
     orders = []
     for num_files in (1, 5):
         tables.publish_cities(read_table(spark, awkward, "cities"), output, num_files)
-        parts = part_files(VersionedFolder(spark, output).current_path())
+        parts = part_files(output)
         assert len(parts) == num_files
         orders.append([i for part in parts for i in pq.read_table(part)["row_id"].to_pylist()])
     assert orders[0] == orders[1]
@@ -280,5 +280,5 @@ def test_shards_are_even_and_hold_every_row_once(spark, awkward, output):
 def test_upserting_a_feed_again_changes_nothing(spark, awkward, output):
     updates = read_table(spark, awkward, "city_updates")
     once = tables.upsert_cities(read_table(spark, awkward, "cities"), updates, output)
-    twice = tables.upsert_cities(once, updates, output)
-    assert repr(rows(twice)) == repr(rows(once))
+    expected = repr(rows(once))
+    assert repr(rows(tables.upsert_cities(once, updates, output))) == expected

@@ -1,52 +1,114 @@
 """A stored history of every version of each city record."""
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from collections.abc import Collection, Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from placemill.operators.history import first_versions, with_periods
 from placemill.operators.small_tables import attach, measure
 from placemill.storage.files import join_path, read_parquet
-from placemill.storage.versions import VersionedFolder
+from placemill.storage.publishing import PublishedFolder
 from placemill.storage.workspace import materialize, scratch_scope
 
+# The average number of records in a range of ids, which is what a merge rewrites at a time.
+RANGE_RECORDS = 1_000_000
+RANGE_COLUMN = "id_range"
+
+_DELETIONS = "_deletions"
+_LEAST_ID = -(2**63)
+
 
 class StoredHistory:
     """Each version of each record, with the period from ``valid_from`` to ``valid_to``.
 
-    The path itself reads as that table. Deletions are kept in the part ``deletions``, since they
-    still end the periods of messages that come late. Both are published together, so a merge that
-    stops midway can simply be repeated. Neither the order of messages nor copies of them matter.
+    The path reads as that table, in a folder per range of ``row_id``. A merge reads and rewrites
+    only the ranges that its messages fall into. A range starts at every id whose hash is divisible
+    by ``range_records``, so ranges stay about even however ids are spread or added.
+
+    Deletions are kept out of sight, since they still end the periods of messages that come late.
+    Both are published together, so a merge that stops midway can simply be repeated. Neither the
+    order of messages nor copies of them matter.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.store = VersionedFolder(spark, path)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        range_records: int = RANGE_RECORDS,
+        keep_versions: int | None = None,
+    ):
+        self.spark, self.range_records = spark, range_records
+        self.store = PublishedFolder(spark, path, keep_versions)
 
-    def read(self, part: str = "history") -> DataFrame:
+    def read(self) -> DataFrame:
         """``row_id``, ``update_id``, ``valid_from``, ``valid_to`` and the record's own columns."""
-        return read_parquet(self.spark, None, *self.store.result_paths(part))
+        return self.store.read(self._schema()).drop(RANGE_COLUMN)
 
     def begin(self, table: DataFrame) -> None:
         """Store a table's rows as the first versions, unless the history has begun already."""
         if not self.store.current().paths:
-            self._publish(first_versions(table), first_versions(table).limit(0))
+            self._publish({"": first_versions(table)}, self._range_starts(table), replaced=[])
 
     def merge(self, updates: DataFrame) -> None:
         """Add messages. Only the records that they touch have their periods worked out anew."""
-        history, deletions = self.read(), self.read("deletions")
-        stored = history.withColumn("is_deleted", F.lit(False)).union(
-            deletions.withColumn("is_deleted", F.lit(True))
-        )
+        stored_files = {name: _range_of_file(name) for name in self.store.settled().shown_names()}
+        starts = set(stored_files.values())
         with scratch_scope(self.spark):
             touched = measure(updates.select("row_id").distinct())
+            ranges = {own for (own,) in touched.table.select(_range_of(starts)).distinct().collect()}
+            replaced = [name for name, start in stored_files.items() if start in ranges]
+            stored = self._read_files(replaced, False).union(self._read_files(replaced, True))
+
             known = attach(stored, touched, ["row_id"], "semi").drop("valid_to")
             arrived = updates.withColumnRenamed("changed_at", "valid_from").select(known.columns)
             revised = materialize(with_periods(known.union(arrived)), "periods")
             merged = attach(stored, touched, ["row_id"], "anti").unionByName(revised)
-            parts = (merged.where(F.col("is_deleted") == flag) for flag in (False, True))
-            self._publish(*(part.drop("is_deleted") for part in parts))
+            parts = {
+                part: merged.where(F.col("is_deleted") == bool(part)).drop("is_deleted")
+                for part in ("", _DELETIONS)
+            }
+            self._publish(parts, ranges | self._range_starts(touched.table), replaced)
+
+    def _schema(self) -> StructType:
+        facts = self.store.current().facts
+        if "schema" not in facts:
+            raise FileNotFoundError(f"no history has begun in {self.store.root}")
+        return StructType.fromJson(facts["schema"])
+
+    def _read_files(self, names: Iterable[str], is_deleted: bool) -> DataFrame:
+        own = [name for name in names if name.startswith(_DELETIONS) == is_deleted]
+        rows = read_parquet(self.spark, self._schema(), *[join_path(self.store.root, n) for n in own])
+        return rows.withColumn("is_deleted", F.lit(is_deleted))
+
+    def _range_starts(self, records: DataFrame) -> set[int]:
+        ids = records.select(F.col("row_id").cast("bigint")).dropna()
+        starting = ids.where(F.xxhash64("row_id") % self.range_records == 0)
+        return {row_id for (row_id,) in starting.distinct().collect()}
+
+    def _publish(
+        self, parts: dict[str, DataFrame], starts: set[int], replaced: Collection[str]
+    ) -> None:
+        with self.store.replacement(only=replaced, schema=parts[""].schema.jsonValue()) as folder:
+            for part, rows in parts.items():
+                ranged = rows.withColumn(RANGE_COLUMN, _range_of(starts))
+                writer = ranged.hint("rebalance", RANGE_COLUMN).write.partitionBy(RANGE_COLUMN)
+                writer.parquet(join_path(folder, part))
+
+
+def _range_of_file(name: str) -> int:
+    return int(re.search(rf"{RANGE_COLUMN}=(-?[0-9]+)/", name)[1])
+
+
+def _range_of(starts: set[int]) -> Column:
+    """The greatest of the starts up to a row's id, by binary search. The first range has no limit."""
+    ascending = sorted({_LEAST_ID, *starts})
+    listed = F.split(F.lit(",".join(map(str, ascending))), ",").cast("array<bigint>")
+    strides = F.array(*[F.lit(1 << bit) for bit in reversed(range(len(ascending).bit_length()))])
+
+    def advance(at: Column, stride: Column) -> Column:
+        return F.when(F.get(listed, at + stride) <= F.col("row_id"), at + stride).otherwise(at)
 
-    def _publish(self, history: DataFrame, deletions: DataFrame) -> None:
-        with self.store.replacement(main="history") as folder:
-            history.write.parquet(join_path(folder, "history"))
-            deletions.write.parquet(join_path(folder, "deletions"))
+    return F.get(listed, F.aggregate(strides, F.lit(0), advance))

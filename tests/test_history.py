@@ -3,6 +3,7 @@
 import random
 from datetime import date, datetime, timedelta, timezone
 from itertools import permutations
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from placemill.operators.matching import link_places
 from placemill.sources.tables import SCHEMAS, open_table
 from placemill.sources.text import scan_lines
 from tests import brute_force
-from tests.helpers import rows, write_text
+from tests.helpers import files_below, rows, write_text
 
 FEED = "row_id long, update_id long, changed_at timestamp, is_deleted boolean, g string, v long"
 RECORDS = "row_id bigint, g string, v bigint"
@@ -48,6 +49,32 @@ def test_late_messages_correct_the_stored_periods(spark, table, output, order):
     ]
 
 
+def test_a_merge_reads_and_writes_only_the_ranges_of_its_feed(spark, table, tmp_path, output):
+    records = table(RECORDS, [(number, "a", 1) for number in range(-100, 300)])
+    appended = [(number, number, hour(2), False, "c", 3) for number in range(1000, 1100)]
+    ranged = StoredHistory(spark, output, range_records=20)
+    ranged.begin(records)
+    ranged.merge(table(FEED, DELIVERIES[1] + appended))
+
+    before = files_below(output, "id_range=*/*.parquet")
+    starts = {name: int(name.split("=")[1].split("/")[0]) for name in before}
+    touched = {max(start for start in starts.values() if start <= own) for own in (1, 2, 3)}
+    others = {name: Path(output, name).read_bytes() for name in before if starts[name] not in touched}
+    assert len(others) > 10 and max(starts.values()) >= 1000
+    for name in others:
+        # Corrupted for the test, so that reading the file would fail.
+        Path(output, name).write_text("no Parquet")
+    ranged.merge(table(FEED, DELIVERIES[0] + DELIVERIES[2]))
+    for name, content in others.items():
+        assert Path(output, name).read_text() == "no Parquet"
+        Path(output, name).write_bytes(content)
+
+    whole = StoredHistory(spark, str(tmp_path / "in one range"))
+    whole.begin(records)
+    whole.merge(table(FEED, sum(DELIVERIES, appended)))
+    assert rows(ranged.read()) == rows(whole.read())
+
+
 def test_totals_are_carried_over_days_without_a_change(table):
     records, feed = table(RECORDS, [(1, "a", 10), (2, "c", 5)]), table(FEED, sum(DELIVERIES, []))
     assert rows(daily_totals(records, feed, ["g"], "v")) == [

@@ -20,7 +20,7 @@ from placemill.operators.statistics import sectioned_stats
 from placemill.sources.sinks import sort_for_files, write_delimited, write_lines
 from placemill.sources.text import read_lines
 from placemill.storage.files import require_absent
-from placemill.storage.workspace import cached, checkpoint, materialize
+from placemill.storage.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -84,11 +84,11 @@ def city_report(
     counts the written records. Populations may be any number here, not only integers.
     """
     require_absent(spark, output)
-    listed = _records(spark, regions, REGION_LAYOUT, encoding)
-    with cached(_records(spark, cities, CITY_LAYOUT, encoding)) as records:
-        joined = _write_enriched(records, listed, output).count
-        numbers = coerce_numeric(records, {"population": "double"})
-        statistics = checkpoint(sectioned_stats(numbers, "population", "city"))
+    records = _records(spark, cities, CITY_LAYOUT, encoding)
+    joined = _write_enriched(records, _records(spark, regions, REGION_LAYOUT, encoding), output).count
+    # A second scan of the text costs less than keeping a copy of every record on the executors.
+    numbers = coerce_numeric(records, {"population": "double"})
+    statistics = sectioned_stats(numbers, "population", "city")
     count = local_table(spark, [("joined", joined)], "section string, n bigint")
     return statistics.unionByName(count, allowMissingColumns=True)
 

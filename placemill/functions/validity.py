@@ -49,3 +49,8 @@ def is_located(
 ) -> Column:
     """True if the coordinates lie on the globe."""
     return as_column(latitude).between(-90, 90) & as_column(longitude).between(-180, 180)
+
+
+def is_placed() -> Column:
+    """True if a row is on the globe and not at (0, 0), which stands for an unknown position."""
+    return is_located() & ((F.col("latitude") != 0) | (F.col("longitude") != 0))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placemill.functions.validity import is_located, is_valid
+from placemill.functions.validity import is_placed, is_valid
 from placemill.operators.joins import REGION_KEY, normalize_keys
 from placemill.operators.spatial.outlines import area, convex_outlines, perimeter
 from placemill.storage.files import read_parquet, require_absent
@@ -20,8 +20,7 @@ def write_region_outlines(cities: DataFrame, output: str) -> DataFrame:
     """
     require_absent(cities.sparkSession, output)
     axes = ["latitude", "longitude"]
-    is_placed = is_located() & ((F.col("latitude") != 0) | (F.col("longitude") != 0))
-    places = normalize_keys(cities.where(is_placed), REGION_KEY)
+    places = normalize_keys(cities.where(is_placed()), REGION_KEY)
     weight = F.when(is_valid("population", "positive"), F.col("population").cast("double"))
     totals = places.groupBy(*REGION_KEY).agg(
         F.count("*").alias("n"),

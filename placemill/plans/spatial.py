@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placemill.functions.validity import is_located
+from placemill.jobs.hierarchy import write_city_hierarchy
 from placemill.jobs.outlines import write_region_outlines
 from placemill.operators.cleaning import filter_valid
 from placemill.operators.spatial import grid, radius
@@ -102,3 +103,13 @@ def region_outlines(spark: SparkSession, folder: str) -> DataFrame:
     """
     cities, output = read_table(spark, folder, "cities"), scratch_path(spark, "outlines")
     return write_region_outlines(cities, output).drop("corners")
+
+
+def city_hierarchy_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Put each city under the nearest larger one, and total the places and inhabitants beneath it.
+
+    This shows which centre serves a place and how large each centre's hinterland is. Distances are
+    great-circle kilometres, so they hold across the date line and the poles.
+    """
+    cities = read_table(spark, folder, "cities")
+    return write_city_hierarchy(cities, scratch_path(spark, "hierarchy"))

@@ -66,3 +66,31 @@ NEAREST_MAJOR_CITY = f"""
            sqrt(min({_SQUARED_DISTANCE})) AS distance
     FROM places a LEFT JOIN (SELECT * FROM places WHERE population >= 1000000) b ON true
     GROUP BY a.row_id"""
+
+CITY_HIERARCHY_JOB = f"""
+    WITH RECURSIVE places AS MATERIALIZED (
+        SELECT row_id, population, row_number() OVER (ORDER BY population DESC, row_id) AS rank,
+               cos(radians(latitude)) * cos(radians(longitude)) AS x,
+               cos(radians(latitude)) * sin(radians(longitude)) AS y, sin(radians(latitude)) AS z
+        FROM cities WHERE population >= 1 AND {LOCATED} AND (latitude <> 0 OR longitude <> 0)
+    ), pairs AS NOT MATERIALIZED (
+        SELECT a.row_id, b.row_id AS parent, b.rank, 2 * 6371 * atan2(
+            sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y) + (a.z - b.z) * (a.z - b.z)),
+            sqrt((a.x + b.x) * (a.x + b.x) + (a.y + b.y) * (a.y + b.y) + (a.z + b.z) * (a.z + b.z))
+        ) AS km
+        FROM places a JOIN places b ON b.rank < a.rank
+    ), links AS MATERIALIZED (
+        SELECT row_id, arg_min(parent, rank) AS parent, arg_min(km, rank) AS km
+        FROM pairs JOIN (SELECT row_id, min(km) AS least_km FROM pairs GROUP BY row_id) USING (row_id)
+        WHERE km <= least_km + 1e-6 GROUP BY row_id
+    ), chains (row_id, population, above) AS (
+        SELECT row_id, population, row_id FROM places
+        UNION ALL
+        SELECT c.row_id, c.population, parent FROM chains c JOIN links ON links.row_id = c.above
+    )
+    SELECT row_id, parent AS parent_row_id, if(km < 1e-6, 0, km) AS distance_km, depth, n_places,
+           total_pop
+    FROM (SELECT row_id, (count(*) - 1)::INT AS depth FROM chains GROUP BY row_id)
+    JOIN (SELECT above AS row_id, count(*) AS n_places, sum(population)::BIGINT AS total_pop
+          FROM chains GROUP BY above) USING (row_id)
+    LEFT JOIN links USING (row_id)"""

@@ -104,7 +104,6 @@ def test_joins_on_cells_are_salted_beyond_the_limit(spark, awkward, as_if_large,
     "run, copies",
     [
         (lambda spark, *paths: regions.write_region_lookup(spark, "inner", *paths), 1),
-        (regions.city_report, 0),
         (lambda spark, cities, _, out: clustering.cluster_field(spark, cities, out, 2, 4).rows, 1),
     ],
 )
@@ -114,10 +113,19 @@ def test_city_text_is_parsed_and_copied_once(spark, city_file, region_file, outp
     with recorded_plans() as plans:
         run(session, city_file, region_file, output).collect()
     parses = [plan for plan in plans if "cities.txt" in plan]
-    assert len(parses) == 1 or all("InMemoryTableScan" in plan for plan in parses)
+    assert len(parses) == 1
     assert len(set(re.findall("/(?:joined|lines|records)-[0-9a-f]{32}", "".join(plans)))) == copies
 
 
+def test_the_city_report_keeps_no_copy_of_the_records(spark, city_file, region_file, output):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    with recorded_plans() as plans:
+        regions.city_report(session, city_file, region_file, output).collect()
+    assert sum("cities.txt" in plan for plan in plans) == 2
+    assert not re.search("InMemoryTableScan|FileScan parquet", "".join(plans))
+
+
 def test_filters_reach_the_scan(spark, sample):
     plan = executed_plan(catalog()["log_histogram_stats"](spark, sample))
     assert "GreaterThanOrEqual(population,1)" in plan
@@ -143,7 +151,13 @@ def test_tasks_that_fail_halfway_and_run_again_change_no_result(spark, tmp_path,
 
 @pytest.mark.parametrize(
     "name",
-    ["cluster_coordinates", "merge_files_in_order", "nearest_major_city", "population_ranks"],
+    [
+        "city_hierarchy_job",
+        "cluster_coordinates",
+        "merge_files_in_order",
+        "nearest_major_city",
+        "population_ranks",
+    ],
 )
 def test_losing_all_shuffles_and_caches_between_steps(spark, awkward, name):
     query = catalog()[name]

@@ -6,12 +6,16 @@ import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
 
 from placemill import plans
 from placemill.jobs import archives, cleaning, clustering, files, histograms, ranking, tables
 from placemill.jobs import regions as region_jobs
+from placemill.jobs.countries import CountryTable
+from placemill.jobs.hierarchy import write_city_hierarchy
 from placemill.jobs.history import StoredHistory
 from placemill.jobs.matching import link_delivery
+from placemill.jobs.mirrors import TreeMirror
 from placemill.jobs.outlines import write_region_outlines
 from placemill.operators import sampling
 from placemill.operators.clustering import fit
@@ -43,7 +47,10 @@ _ARGUMENTS = {
     "archive": {"help": "the output of the archive command"},
     "export": {"help": "the folder to publish the city text files in"},
     "replace": {"action": "store_true", "help": "publish, replacing an earlier result"},
+    "everything": {"action": "store_true", "help": "also read checksums and other bookkeeping"},
     "table": {"help": "a Parquet table"},
+    "older": {"help": "the earlier edition of the city table"},
+    "newer": {"help": "the later edition of the city table"},
     "region_table": {"help": "the Parquet table of regions"},
     "updates": {"help": "the Parquet table of revisions"},
     "centers": {"help": "a text file with one centre per line"},
@@ -164,9 +171,17 @@ def resume_fit(spark, table, column, centers, output, max_iter=fit.MAX_ITERATION
 
 
 @_command
-def compact(spark, tree, output, num_files, encoding=None):
+def compact(spark, tree, output, num_files, encoding=None, everything=False):
     """Rewrite a tree of small text files into a few large ones."""
-    print(f"wrote {files.compact_tree(spark, tree, output, num_files, encoding).count()} lines")
+    lines, skipped = files.compact_tree(spark, tree, output, num_files, encoding, everything)
+    _print_rows(skipped, "skipped")
+    print(f"wrote {lines.count()} lines")
+
+
+@_command
+def sync(spark, tree, output, encoding=None):
+    """Bring a table of all lines of a tree up to date, and print the files that changed."""
+    _print_rows(TreeMirror(spark, output).update(tree, encoding).select("change", "path"))
 
 
 @_command
@@ -176,9 +191,11 @@ def merge(spark, paths, output, num_files=None, encoding=None):
 
 
 @_command
-def region_totals(spark, tree, region_table, output, encoding=None):
+def region_totals(spark, tree, region_table, output, encoding=None, everything=False):
     """Write the cities and inhabitants per region that a tree of files holds."""
-    files.write_region_totals(spark, tree, open_table(spark, region_table), output, encoding)
+    listed = open_table(spark, region_table)
+    totals = files.write_region_totals(spark, tree, listed, output, encoding, everything)
+    _print_rows(totals.skipped, "skipped")
 
 
 @_command
@@ -203,7 +220,6 @@ def export(spark, table, output, replace=False):
 def publish(spark, table, output, num_files=None):
     """Publish the typed city table sorted by name and location."""
     tables.publish_cities(open_table(spark, table), output, num_files)
-    print(VersionedFolder(spark, output).current_path())
 
 
 @_command
@@ -223,7 +239,6 @@ def shard(spark, table, output, shards):
 def upsert(spark, table, updates, output):
     """Publish the typed city table with a feed of revisions applied."""
     tables.upsert_cities(open_table(spark, table), open_table(spark, updates), output)
-    print(VersionedFolder(spark, output).current_path())
 
 
 @_command
@@ -244,6 +259,24 @@ def history(spark, table, updates, output):
     stored.merge(open_table(spark, updates))
 
 
+@_command
+def diff(spark, older, newer, output):
+    """Write the additions, revisions and deletions between two editions, and print how many."""
+    _print_rows(tables.diff_editions(spark, older, newer, output).groupBy("change").count())
+
+
+@_command
+def store_by_country(spark, table, output):
+    """Publish the typed city table in a folder per country."""
+    CountryTable(spark, output).load(open_table(spark, table))
+
+
+@_command
+def replace_regions(spark, cities, output, encoding=None):
+    """Replace the regions that city files cover in a table that is stored by country."""
+    CountryTable(spark, output).deliver(cities, encoding)
+
+
 @_command
 def link(spark, cities, table, output, encoding=None):
     """Link raw city records to the typed table despite spelling, and set new places aside."""
@@ -257,6 +290,12 @@ def outlines(spark, table, output):
     write_region_outlines(open_table(spark, table), output)
 
 
+@_command
+def hierarchy(spark, table, output):
+    """Write each city's nearest larger one, with the places and inhabitants beneath it."""
+    write_city_hierarchy(open_table(spark, table), output)
+
+
 @_command
 def random_points(spark, output, splits, per_split, seed=sampling.DEFAULT_SEED):
     """Write a table of uniform random points in the unit square."""
@@ -376,6 +415,11 @@ def versions(spark, output):
             print(f"{state}\t{path}")
 
 
+def _print_rows(report: DataFrame, *lead: str) -> None:
+    for row in report.sort(report.columns).toLocalIterator():
+        print(*lead, *row, sep="\t")
+
+
 def _print_clustering(result: clustering.ClusteredLines) -> None:
     outcome = "converged" if result.fit.converged else "stopped"
     print(f"{outcome} after {len(result.fit.steps)} iterations at", *result.fit.centers)

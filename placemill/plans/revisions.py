@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from placemill.jobs.countries import CountryTable
 from placemill.jobs.matching import link_delivery
 from placemill.jobs.tables import refresh_and_report
 from placemill.operators.history import daily_totals
@@ -40,5 +41,18 @@ def link_delivery_job(spark: SparkSession, folder: str) -> DataFrame:
     return link_delivery(spark, lines, cities, scratch_path(spark, "links"))
 
 
+def replace_regions_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the cities by country, and replace the regions that the raw delivery covers.
+
+    The delivery is applied twice, as after a retry, which changes no row. Only one copy of the table
+    is left, and any tool can read it at its path.
+    """
+    table = CountryTable(spark, scratch_path(spark, "countries"))
+    table.load(read_table(spark, folder, "cities"))
+    for _ in range(2):
+        table.deliver(table_path(folder, "city_lines"))
+    return table.read()
+
+
 def _table_and_feed(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, folder, "cities"), read_table(spark, folder, "city_updates")

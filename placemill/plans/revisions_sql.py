@@ -62,3 +62,14 @@ LINK_DELIVERY_JOB = f"""
             PARTITION BY line_id ORDER BY edits, squared NULLS LAST, row_id) = 1
     )
     SELECT line_id, row_id, edits, distance FROM records LEFT JOIN best USING (line_id)"""
+
+
+REPLACE_REGIONS_JOB = f"""
+    WITH records AS MATERIALIZED {TYPED_RECORDS}
+    SELECT 'cities' AS source, row_id AS source_id, c.* EXCLUDE (row_id)
+    FROM cities c ANTI JOIN {keyed("records")} r
+        ON r.country = {folded("c.country")} AND r.region_code = {folded("c.region_code")}
+    UNION ALL
+    SELECT 'delivery', line_id, nullif(country, ''), nullif(city, ''), nullif(accent_city, ''),
+           nullif(region_code, ''), population, latitude, longitude
+    FROM records"""

@@ -26,13 +26,19 @@ COMMANDS = {
     "cluster-sum {cities} {out} 2 4 5 6": "converged",
     "resume-fit {table} population {centers} {out} --max-iter 1": "1 ",
     "compact {cities} {out} 1": "wrote 12 lines",
-    "merge {cities} {regions} {out}": "data-",
+    "compact {cities} {out} 1 --everything": "wrote 12 lines",
+    "sync {cities} {out}": "added\tcities.txt",
+    "diff {table} {table} {out}": "",
+    "store-by-country {table} {out}": "",
+    "replace-regions {cities} {out}": "",
+    "hierarchy {table} {out}": "",
+    "merge {cities} {regions} {out}": "the output",
     "region-totals {cities} {region_table} {out}": "",
     "export {table} {out}": "",
-    "publish {table} {out}": "data-",
+    "publish {table} {out}": "",
     "sort-by-region {table} {out}": "",
     "shard {table} {out} 2": "pieces before: 3, after: 2",
-    "upsert {table} {updates} {out}": "data-",
+    "upsert {table} {updates} {out}": "",
     "refresh {table} {updates} {out} {out}-text": "after\tAA\t",
     "history {table} {updates} {out}": "",
     "link {cities} {table} {out}": "of 10 records",
@@ -79,7 +85,7 @@ def test_command(run, output, capsys, command):
 
 
 def test_versions_tells_the_current_folder_from_the_superseded(run, capsys):
-    assert [run("merge {cities} {out}"), run("merge {regions} {out}")] == [0, 0]
+    assert [run("load {cities} {out}"), run("load {regions} {out}")] == [0, 0]
     old, new = capsys.readouterr().out.splitlines()
     assert run("versions {out}") == 0
     assert capsys.readouterr().out == f"current\t{new}\nsuperseded\t{old}\n"

@@ -14,13 +14,22 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placemill.functions.columns import ColumnOrName
 from placemill.llm.groups import keep_one_per_group, linked_groups, text_key
-from placemill.llm.text import apply_in_slices, whole_text
+from placemill.llm.hashing import hash_ranges
+from placemill.llm.text import (
+    WINDOW_BYTES,
+    apply_in_slices,
+    bounds_of,
+    bytes_of,
+    owners_of,
+    places_in,
+    whole_text,
+    windows,
+)
 from placemill.operators.small_tables import attach, measure
 from placemill.storage.workspace import materialize
 
@@ -29,18 +38,26 @@ SEED = 42
 MAX_BUCKET = 256
 _SEGMENT_BITS = (32, 16, 8)
 
+_SPACE = ord(" ")
+# Each byte in lower case, or a space for any white space. On bytes, both mean ASCII only.
+_FOLDED = b"".join(bytes([value]).lower().strip() or b" " for value in range(256))
+_BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.float64)
 
-def fingerprint(text: ColumnOrName, shingle_words: int = 3) -> Column:
+
+def fingerprint(
+    text: ColumnOrName, shingle_words: int = 3, window_bytes: int = WINDOW_BYTES
+) -> Column:
     """The 64-bit SimHash of a whole text, as a bigint.
 
     A to Z are lower-cased, and words lie between ASCII white space. A bit is set if it is set in
     the XXH64 of over half of the shingles, repeats included. A text shorter than a shingle is one
-    shingle, and a text without words, or null, gives 0.
+    shingle, and a text without words, or null, gives 0. The bits of a long text are counted in
+    windows of about ``window_bytes``, which end at white space.
     """
     if shingle_words < 1:
         raise ValueError(f"a shingle needs at least 1 word, not {shingle_words}")
-    hash_texts = partial(_fingerprints, shingle_words=shingle_words)
-    return apply_in_slices(hash_texts, whole_text(text).cast("binary"), "bigint")
+    hash_texts = partial(_fingerprints, shingle_words=shingle_words, window_bytes=window_bytes)
+    return apply_in_slices(hash_texts, whole_text(text), "bigint", window_bytes)
 
 
 def find_near_copies(
@@ -55,9 +72,10 @@ def find_near_copies(
     Fingerprints link at ``max_distance`` or fewer differing bits. ``component_id`` is the smallest
     id that links reach, and the row with that id is kept.
 
-    Null and empty texts have fingerprint 0 and link like any other. Repeated rows each count and
-    each come back. A null id is kept only where its group has no other. Other columns are ignored,
-    and an empty table gives an empty result.
+    Null and empty texts have fingerprint 0 and link like any other. Texts of any length are hashed
+    whole, a window at a time. Repeated rows each count and each come back. A null id is kept only
+    where its group has no other. Other columns are ignored, and an empty table gives an empty
+    result.
     """
     marks = _mark(docs, key, text, shingle_words, max_distance)
     return marks.select(
@@ -156,15 +174,45 @@ def _fixed(column: str, bits: int) -> Column:
     return F.expr(f"{column} & ~shiftleft({(1 << bits) - 1}L, shift)")
 
 
-def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
-    digests = b"".join(_simhash(text, shingle_words) for text in texts.to_pylist())
-    return pa.array(np.frombuffer(digests, ">i8").astype(np.int64))
+def _fingerprints(texts: pa.Array, shingle_words: int, window_bytes: int) -> pa.Array:
+    votes, totals, carried = np.zeros((len(texts), 64)), 0, np.zeros(0, np.uint8)
+    for window in windows(texts, window_bytes, gap=rb"[\t-\r ]"):
+        words, bounds, counts = _single_spaced(window, carried)
+        firsts, shingles = bounds_of(counts)[:-1], np.maximum(counts - shingle_words + 1, 0)
+        at = np.repeat(firsts, shingles) + places_in(shingles)
+        hashes = hash_ranges(words, bounds[at], bounds[at + shingle_words] - 1, SEED)
+        votes, totals = votes + _count_bits(hashes, shingles), totals + shingles
+        carried = words[bounds[max(len(bounds) - shingle_words, 0)] :]
+
+    prints = np.packbits(2 * votes > totals[:, None], axis=1, bitorder="little").view("<u8").ravel()
+    short = np.flatnonzero((totals == 0) & (counts > 0))
+    ends = bounds[firsts[short] + counts[short]] - 1
+    prints[short] = hash_ranges(words, bounds[firsts[short]], ends, SEED)
+    return pa.array(prints.view(np.int64))
+
 
+def _single_spaced(texts: pa.Array, lead: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All words with one space after each, their bounds there, and how many each text has.
 
-def _simhash(text: bytes, shingle_words: int) -> bytes:
-    # On bytes, ``lower`` and ``split`` know only ASCII.
-    words = text.lower().split()
-    shingles = zip(*(words[start:] for start in range(min(shingle_words, len(words)))))
-    hashes = [xxhash.xxh64_digest(shingle, SEED) for shingle in map(b" ".join, shingles)]
-    bits = np.unpackbits(np.frombuffer(b"".join(hashes), np.uint8)).reshape(-1, 64)
-    return np.packbits(bits.sum(axis=0, dtype=np.uint32) > len(hashes) // 2).tobytes()
+    The words in ``lead`` go before those of the first text.
+    """
+    data, bounds = bytes_of(texts)
+    folded = np.frombuffer(data.tobytes().translate(_FOLDED), np.uint8)
+    spaced = np.append(lead, np.insert(folded, bounds[1:], _SPACE))
+    is_kept = spaced != _SPACE
+    ends = np.flatnonzero(is_kept[:-1] & ~is_kept[1:]) + 1
+    is_kept[ends] = True
+    words = spaced[is_kept]
+    text_ends = len(lead) + bounds[1:] + np.arange(len(texts))
+    counts = np.diff(ends.searchsorted(text_ends, "right"), prepend=0)
+    return words, np.append(0, np.flatnonzero(words == _SPACE) + 1), counts
+
+
+def _count_bits(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each run of hashes of these sizes, in how many each bit is set, the lowest first."""
+    cells = owners_of(sizes) * 256
+    by_byte = (
+        np.bincount(cells + values, minlength=len(sizes) * 256).reshape(-1, 256) @ _BITS_OF_BYTE
+        for values in hashes.astype("<u8", copy=False).view(np.uint8).reshape(-1, 8).T
+    )
+    return np.hstack(list(by_byte))

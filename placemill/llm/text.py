@@ -4,6 +4,7 @@ A task goes through its texts in :func:`slices`. A text that is longer than a sl
 own, and is worked off in :func:`windows`.
 """
 
+import re
 import string
 import unicodedata
 from collections.abc import Callable, Iterator, Sequence
@@ -22,9 +23,13 @@ SLICE_BYTES = 4 << 20
 # For work that gains little from seeing many texts at once.
 WINDOW_BYTES = 1 << 20
 
+# Letters are hashed as the digits of a number in this base, modulo 2**64.
+HASH_BASE = np.uint64(0x100000001B3)
+
 _SPACE = ord(" ")
-# Spaces, punctuation and control characters, which are part of no word.
-_WORD_GAP = r"[[:cntrl:][:punct:]\pZ\pP]"
+# What is part of no word: ASCII other than letters and digits, and the space, commas and stops of
+# the scripts that do without ASCII.
+_WORD_GAP = rb"[\x00-/:-@\[-`{-\x7f]" + "|\u3000|、|。|！|，|？".encode()
 
 
 def whole_text(column: ColumnOrName) -> Column:
@@ -41,15 +46,19 @@ def lower_ascii(text: Column) -> Column:
 
 def slices(values: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut strings into runs of at most ``max_bytes``. A longer string is a run of its own."""
-    ends = bounds_of(pc.binary_length(values).fill_null(0).to_numpy())
-    start = 0
-    while start < len(values):
-        stop = max(start + 1, int(ends.searchsorted(ends[start] + max_bytes, "right")) - 1)
+    return bounded_runs(pc.binary_length(values).fill_null(0).to_numpy(), max_bytes)
+
+
+def bounded_runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Cut items into runs whose sizes add up to at most ``limit``, or that have only one item."""
+    ends, start = bounds_of(sizes), 0
+    while start < len(sizes):
+        stop = max(start + 1, int(ends.searchsorted(ends[start] + limit, "right")) - 1)
         yield slice(start, stop)
         start = stop
 
 
-def windows(texts: pa.Array, max_bytes: int, gap: str = _WORD_GAP) -> Iterator[pa.Array]:
+def windows(texts: pa.Array, max_bytes: int, gap: bytes = _WORD_GAP) -> Iterator[pa.Array]:
     """One of the :func:`slices` as it is or, if it is one long text, as consecutive parts of that.
 
     Each part ends at the first character beyond ``max_bytes`` that matches ``gap``, so no word is
@@ -59,14 +68,9 @@ def windows(texts: pa.Array, max_bytes: int, gap: str = _WORD_GAP) -> Iterator[p
         yield texts
         return
     data, start = bytes_of(texts)[0], 0
-    while (stop := start + max_bytes) < len(data):
-        while stop < len(data) and data[stop] & 0xC0 == 0x80:
-            stop += 1
-        ahead = pc.find_substring_regex(strings_at(data, [stop, len(data)]), gap)[0].as_py()
-        if ahead < 0:
-            break
-        yield strings_at(data, [start, stop + ahead])
-        start = stop + ahead
+    while found := re.compile(gap).search(data, start + max_bytes):
+        yield strings_at(data, [start, found.start()])
+        start = found.start()
     yield strings_at(data, [start, len(data)])
 
 

@@ -1,6 +1,7 @@
 """Exact copies, and near copies by SimHash."""
 
 import random
+from hashlib import sha256
 from itertools import combinations
 
 import pytest
@@ -23,6 +24,17 @@ def test_exact_copies_keep_the_smallest_id_and_heed_case_by_default(texts):
     ]
 
 
+@pytest.mark.parametrize("corpus", ["sample_corpus", "awkward_corpus"])
+def test_exact_copies_equal_grouping_in_a_dictionary(request, spark, corpus):
+    folder, groups, expected = request.getfixturevalue(corpus), {}, []
+    for number, text in brute_force.documents_of(folder):
+        groups.setdefault((text or "").encode().lower(), []).append(number)
+    for content, ids in groups.items():
+        newest, digest = max(set(ids) - {None}, default=None), sha256(content).hexdigest()
+        expected += [(number, newest, len(ids), number == newest, digest) for number in ids]
+    assert rows(queries.exact_copies(spark, folder)) == ordered(expected)
+
+
 def test_colliding_hashes_merge_nothing(texts, monkeypatch):
     monkeypatch.setattr(exact_copies, "HASH_DIGITS", 1)
     docs = texts([str(number % 100) for number in range(150)])

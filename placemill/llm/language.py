@@ -5,11 +5,15 @@ average of its known 5-grams, or failing those its 4-grams, and so on. A text go
 with the highest sum over all its words. Some language always has the highest sum, so the score also
 falls when a text has far fewer of that language's words than its texts usually have.
 
+The model holds every pair of a feature and a language that was seen together, and no others. Within
+the broadcast limit it is sent to each executor once. Beyond it, it stays in the shared folder, and
+tasks pick out the pairs that their texts need. The scores are the same either way.
+
 See T. Jauhiainen, K. Lindén and H. Jauhiainen, "HeLI, a Word-Based Backoff Method for Language
 Identification", VarDial 2016.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -17,28 +21,34 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
+import pyarrow.dataset as ds
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placemill.functions.columns import ColumnOrName
+from placemill.llm.hashing import hash_strings
 from placemill.llm.sampling import sample_per_label
 from placemill.llm.text import (
+    HASH_BASE,
+    SLICE_BYTES,
     Words,
     apply_in_slices,
+    bounded_runs,
+    bounds_of,
     code_points,
     owners_of,
     places_in,
     slices,
     split_words,
     whole_text,
+    windows,
 )
-from placemill.operators.small_tables import attach, measure
-from placemill.storage.workspace import checkpoint
+from placemill.operators.small_tables import broadcast_limit, local_table
+from placemill.sources.trees import locate
+from placemill.storage.files import file_uri
+from placemill.storage.workspace import materialize, scratch_path
 
 UNDETERMINED = "und"
-# The most features times languages that a model may have. Each takes 4 bytes in every task.
-MAX_MODEL_CELLS = 1 << 26
 
 # Order 0 stands for the whole word.
 _BACKOFF_ORDERS = (0, 5, 4, 3, 2, 1)
@@ -48,62 +58,72 @@ _UNSEEN_FREQUENCY = 1e-7
 _FAMILIAR_SHARE = 0.5
 # This many known words are granted to every text, so that a short one is not judged by chance.
 _GRANTED_WORDS = 3
-_HASH_BASE = np.uint64(0x100000001B3)
+# A feature's hash, a language's number and a score.
+_PAIR_BYTES = 8 + 2 + 4
+# A task adds this many scores to its texts' sums at a time.
+_BLOCK_SCORES = 1 << 18
+
+# Ascending features, and the language and the score that each is paired with.
+_Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 class LanguageModel(NamedTuple):
-    """Log frequencies, above that of an unseen feature, with a row for each feature's hash."""
+    """Log frequencies, above that of an unseen feature, in the languages that have a feature."""
 
     languages: list[str]
-    features: pd.Index
-    scores: np.ndarray
     coverage: np.ndarray  # per language, the share of a new text's words that it expects to know
+    pairs: Callable[[int, np.ndarray], _Pairs]  # of one order, those of some features, at least
 
 
 def fit_languages(
-    docs: DataFrame,
-    text: str = "text",
-    language: str = "lang",
-    max_documents: int = 5_000,
-    min_frequency: float = 5e-6,
+    docs: DataFrame, text: str = "text", language: str = "lang", max_documents: int = 5_000
 ) -> LanguageModel:
-    """Learn from at most ``max_documents`` distinct whole texts per language.
+    """Learn every word and n-gram of at most ``max_documents`` distinct whole texts per language.
 
-    A language keeps the words, and the n-grams of each order, that have at least ``min_frequency``
-    among their kind. Rows with a null language or without words teach nothing, and a table with no
-    others gives a model without languages.
+    Rows with a null language or without words teach nothing, and a table with no others gives a
+    model without languages.
     """
+    spark = docs.sparkSession
     labelled = docs.select(F.col(language).cast("string"), whole_text(text))
-    counts = checkpoint(
+    counts = materialize(
         sample_per_label(labelled.toDF("language", "text"), "language", max_documents)
         .mapInArrow(_count_features, "language string, order int, feature long, n long")
         .groupBy("language", "order", "feature")
-        .agg(F.sum("n").alias("n"))
+        .agg(F.sum("n").alias("n")),
+        "feature-counts",
     )
-    totals = counts.groupBy("language", "order").agg(F.sum("n").alias("total"))
     # Words that were seen only once stand for those that were not seen at all, as in Good-Turing.
-    recurs = ((F.col("order") == 0) & (F.col("n") > 1)).alias("is_recurring_word")
-    known = measure(
-        attach(counts, totals, ["language", "order"])
-        .select("language", "feature", (F.col("n") / F.col("total")).alias("frequency"), recurs)
-        .where(F.col("frequency") >= min_frequency)
+    tallies = "sum(n) AS total", "count_if(n = 1) AS once", "count(*) AS pairs"
+    totals = sorted(counts.groupBy("language", "order").agg(*map(F.expr, tallies)).collect())
+    coverage = {row.language: 1 - row.once / row.total for row in totals if row.order == 0}
+    numbers = {name: number for number, name in enumerate(coverage)}
+
+    # There are six of these for each language.
+    kinds = [(row.language, row.order, numbers[row.language], row.total) for row in totals]
+    kinds = local_table(spark, kinds, "language string, order int, number smallint, total long")
+    score = F.log1p(F.col("n") / F.col("total") / _UNSEEN_FREQUENCY).cast("float")
+    pairs = counts.join(F.broadcast(kinds), ["language", "order"]).select(
+        F.col("order").cast("tinyint"), "feature", "number", score.alias("score")
     )
-    features, languages = known.table.agg(*map(F.count_distinct, ["feature", "language"])).first()
-    if features * languages > MAX_MODEL_CELLS:
-        raise ValueError(f"{features} features are too many to send to tasks; raise min_frequency")
-    return _tabulate(known.table.toArrow())
+    is_small = _PAIR_BYTES * sum(row.pairs for row in totals) <= broadcast_limit(spark)
+    shared = _broadcast(pairs) if is_small else _store(pairs)
+    return LanguageModel(list(coverage), np.array(list(coverage.values())), shared)
 
 
-def identify_language(text: ColumnOrName, model: LanguageModel) -> Column:
+def identify_language(
+    text: ColumnOrName, model: LanguageModel, window_bytes: int = SLICE_BYTES
+) -> Column:
     """A struct of a whole text's ``language`` and a ``score`` from 0 to 1 for how sure that is.
 
     A text in none of the learned languages gets the nearest one, with a score that nears 0 as the
     text grows. Ties go to the language that sorts first. A text that is null or has no letter, and
-    any text under a model without languages, is ``und`` with score 0. As a column function it
-    leaves all rows, repeated or not, and all other columns alone.
+    any text under a model without languages, is ``und`` with score 0. A long text is summed up in
+    windows of about ``window_bytes``. As a column function it leaves all rows, repeated or not, and
+    all other columns alone, and an empty table stays empty.
     """
-    identify = partial(_identify, model=model)
-    return apply_in_slices(identify, whole_text(text), "struct<language: string, score: double>")
+    identify = partial(_identify, model=model, window_bytes=window_bytes)
+    guess = "struct<language: string, score: double>"
+    return apply_in_slices(identify, whole_text(text), guess, window_bytes)
 
 
 def keep_identified(
@@ -121,17 +141,16 @@ def keep_identified(
 def _features(words: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of the words or of their n-grams, each with the index of its word."""
     if order == 0:
-        hashes = map(xxhash.xxh64_intdigest, words.cast(pa.binary()).to_numpy(False))
-        return np.fromiter(hashes, np.uint64).view(np.int64), np.arange(len(words))
+        return hash_strings(words), np.arange(len(words))
     # Each word is framed by spaces, so that n-grams tell its beginning and end.
     points = code_points(f" {'  '.join(words.to_numpy(False))} ")
     sizes = pc.utf8_length(words).to_numpy() + 2
-    owners = owners_of(sizes)
-    starts = np.flatnonzero(places_in(sizes) + order <= sizes[owners])
+    counts = np.maximum(sizes - order + 1, 0)
+    starts = np.repeat(bounds_of(sizes)[:-1], counts) + places_in(counts)
     hashes = np.ones(len(starts), np.uint64)
     for step in range(order):
-        hashes = hashes * _HASH_BASE + points[starts + step]
-    return hashes.view(np.int64), owners[starts]
+        hashes = hashes * HASH_BASE + points[step:][starts]
+    return hashes.view(np.int64), owners_of(counts)
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,65 +158,96 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         for language in batch["language"].unique():
             texts = batch["text"].filter(pc.equal(batch["language"], language))
             for run in slices(texts):
-                words = split_words(texts[run])
-                occurrences = np.bincount(words.codes, minlength=len(words.vocabulary))
-                for order in _BACKOFF_ORDERS:
-                    hashes, owners = _features(words.vocabulary, order)
-                    codes, features = pd.factorize(hashes)
-                    columns = {
-                        "language": pa.repeat(language, len(features)),
-                        "order": np.full(len(features), order, np.int32),
-                        "feature": features,
-                        "n": np.bincount(codes, occurrences[owners]).astype(np.int64),
-                    }
-                    yield pa.record_batch(columns)
-
-
-def _tabulate(known: pa.Table) -> LanguageModel:
-    columns, languages = pd.factorize(known["language"].to_numpy(), sort=True)
-    rows, features = pd.factorize(known["feature"].to_numpy(), sort=True)
-    scores = np.zeros((len(features), len(languages)), np.float32)
-    frequencies = known["frequency"].to_numpy()
-    scores[rows, columns] = np.log1p(frequencies / _UNSEEN_FREQUENCY)
-    coverage = np.bincount(columns, frequencies * known["is_recurring_word"].to_numpy())
-    return LanguageModel(list(languages), pd.Index(features), scores, coverage)
-
-
-def _score_words(vocabulary: pa.Array, model: LanguageModel) -> np.ndarray:
-    """A row per language with the score of each word, at the first order that knows any of it."""
-    scores = np.zeros((len(model.languages), len(vocabulary)))
-    unscored = np.arange(len(vocabulary))
+                for window in windows(texts[run], SLICE_BYTES):
+                    yield from _features_of(split_words(window), language)
+
+
+def _features_of(words: Words, language: pa.Scalar) -> Iterator[pa.RecordBatch]:
+    occurrences = np.bincount(words.codes, minlength=len(words.vocabulary))
     for order in _BACKOFF_ORDERS:
-        hashes, owners = _features(vocabulary.take(unscored), order)
-        rows = model.features.get_indexer(hashes)
-        owners, found = owners[rows >= 0], model.scores[rows[rows >= 0]]
-        hits = np.bincount(owners, minlength=len(unscored))
-        for own, values in zip(scores, found.T):
-            own[unscored] = np.bincount(owners, values, len(unscored)) / np.maximum(hits, 1)
-        unscored = unscored[hits == 0]
-    return scores
+        hashes, owners = _features(words.vocabulary, order)
+        codes, features = pd.factorize(hashes)
+        columns = {
+            "language": pa.repeat(language, len(features)),
+            "order": np.full(len(features), order, np.int32),
+            "feature": features,
+            "n": np.bincount(codes, occurrences[owners]).astype(np.int64),
+        }
+        yield pa.record_batch(columns)
+
+
+def _broadcast(pairs: DataFrame) -> Callable[[int, np.ndarray], _Pairs]:
+    table = pairs.toArrow()
+    by_order = {n: _by_feature(table.filter(pc.field("order") == n)) for n in _BACKOFF_ORDERS}
+    shared = pairs.sparkSession.sparkContext.broadcast(by_order)
+    return lambda order, _: shared.value[order]
+
+
+def _store(pairs: DataFrame) -> Callable[[int, np.ndarray], _Pairs]:
+    path = scratch_path(pairs.sparkSession, "language-model")
+    pairs.write.partitionBy("order").parquet(path)
+    return partial(_fetch, file_uri(pairs.sparkSession, path))
 
 
-def _familiarity(words: Words, chosen: np.ndarray, model: LanguageModel) -> np.ndarray:
-    """From 0 to 1, how far each text has the known words that its ``chosen`` language expects."""
-    owners = owners_of(words.counts)
-    rows = model.features.get_indexer(_features(words.vocabulary, 0)[0])[words.codes]
-    known = np.bincount(owners, (rows >= 0) & (model.scores[rows, chosen[owners]] > 0), len(chosen))
-    enough = _FAMILIAR_SHARE * model.coverage[chosen] * words.counts
-    return np.minimum((known + _GRANTED_WORDS) / (enough + _GRANTED_WORDS), 1)
+def _fetch(uri: str, order: int, features: np.ndarray) -> _Pairs:
+    system, path = locate(uri)
+    wanted = (pc.field("order") == order) & pc.field("feature").isin(pd.unique(features))
+    stored = ds.dataset(path, filesystem=system, partitioning="hive")
+    return _by_feature(stored.to_table(filter=wanted, use_threads=False))
+
+
+def _by_feature(pairs: pa.Table) -> _Pairs:
+    ascending = np.argsort(pairs["feature"].to_numpy())
+    return tuple(pairs[name].to_numpy()[ascending] for name in ("feature", "number", "score"))
+
+
+def _find(features: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each hash first stands among the ascending features, and how often."""
+    # Searching in ascending order keeps the features in the CPU's cache.
+    distinct, codes = np.unique(hashes, return_inverse=True)
+    firsts = features.searchsorted(distinct)
+    return firsts[codes], (features.searchsorted(distinct, "right") - firsts)[codes]
+
+
+def _add_scores(words: Words, model: LanguageModel, sums: np.ndarray, known: np.ndarray) -> None:
+    """Add to each text's row the scores of its words, and how many of them each language knows."""
+    # Each word is used by a run of texts, some number of times in each.
+    keys = words.codes.astype(np.int64) * len(sums) + owners_of(words.counts)
+    keys, repeats = np.unique(keys, return_counts=True)
+    use_counts, rows = np.bincount(keys // len(sums)), keys % len(sums) * sums.shape[1]
+    first_uses, unscored = bounds_of(use_counts), np.arange(len(words.vocabulary))
+    for order in _BACKOFF_ORDERS:
+        if not len(unscored):
+            return
+        hashes, owners = _features(words.vocabulary.take(unscored), order)
+        features, languages, scores = model.pairs(order, hashes)
+        first_pairs, pair_counts = _find(features, hashes)
+        hits = np.bincount(owners, pair_counts > 0, len(unscored))
+        sizes = use_counts[unscored[owners]] * pair_counts
+        for run in bounded_runs(sizes, _BLOCK_SCORES):
+            feature = run.start + owners_of(sizes[run])
+            use, pair = np.divmod(places_in(sizes[run]), pair_counts[feature])
+            use, pair = use + first_uses[unscored[owners[feature]]], pair + first_pairs[feature]
+            cells, weights = rows[use] + languages[pair], repeats[use] / hits[owners[feature]]
+            np.add.at(sums.ravel(), cells, weights * scores[pair])
+            if order == 0:
+                np.add.at(known.ravel(), cells, weights)
+        unscored = unscored[hits == 0]
 
 
-def _identify(texts: pa.Array, model: LanguageModel) -> pa.Array:
+def _identify(texts: pa.Array, model: LanguageModel, window_bytes: int) -> pa.Array:
     choice, sureness = np.zeros(len(texts), np.int64), np.zeros(len(texts))
     if model.languages:
-        words = split_words(texts)
-        owners, scores = owners_of(words.counts), _score_words(words.vocabulary, model)
-        sums = np.array([np.bincount(owners, own[words.codes], len(texts)) for own in scores])
+        (sums, known), counts = np.zeros((2, len(texts), len(model.languages))), 0
+        for words in map(split_words, windows(texts, window_bytes)):
+            _add_scores(words, model, sums, known)
+            counts = counts + words.counts
+        best = np.arange(len(texts)), sums.argmax(axis=1)
         # Words are not independent, so evidence grows only with the root of their number.
-        odds = np.exp((sums - sums.max(axis=0)) / np.sqrt(np.maximum(words.counts, 1)))
+        odds = np.exp((sums.T - sums[best]) / np.sqrt(np.maximum(counts, 1))).sum(axis=0)
+        enough = _FAMILIAR_SHARE * model.coverage[best[1]] * counts
+        familiarity = np.minimum((known[best] + _GRANTED_WORDS) / (enough + _GRANTED_WORDS), 1)
         has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(False)
-        chosen = sums.argmax(axis=0)
-        choice = (chosen + 1) * has_letter
-        sureness = has_letter * _familiarity(words, chosen, model) / odds.sum(axis=0)
+        choice, sureness = has_letter * (best[1] + 1), has_letter * familiarity / odds
     names = pa.array([UNDETERMINED, *model.languages]).take(choice)
     return pa.StructArray.from_arrays([names, pa.array(sureness)], ["language", "score"])

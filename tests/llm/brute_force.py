@@ -2,7 +2,9 @@
 
 import hashlib
 import math
-from collections.abc import Iterable
+import re
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable
 from operator import mul
 
 import numpy as np
@@ -93,3 +95,36 @@ def product_codes(vectors: list[list[int]], parts: int, entries: int, rounds: in
         codebooks.append(codebook.tolist())
         errors += squared.min(axis=1)
     return list(map(bytes, zip(*codes))), errors.tolist(), codebooks
+
+
+def language_guesser(examples: Iterable[tuple[str, str]]) -> Callable[[str], str]:
+    """Word-first backoff with dictionaries, learned from pairs of a language and a text."""
+
+    def features(word: str, order: int) -> list[str]:
+        starts = range(len(word) + 3 - order)
+        return [f" {word} "[at : at + order] for at in starts] if order else [word]
+
+    orders, counts, scores = (0, 5, 4, 3, 2, 1), defaultdict(Counter), defaultdict(dict)
+    for language, text in set(examples):
+        for order in orders:
+            counts[language, order].update(f for w in words_of(text) for f in features(w, order))
+    for (language, order), seen in counts.items():
+        total = seen.total()
+        for feature, count in seen.items():
+            scores[order, feature][language] = math.log1p(count / total / 1e-7)
+
+    def guess(text: str) -> str:
+        sums = {language: 0.0 for language, _ in sorted(counts)}
+        for word in words_of(text):
+            by_order = ([scores.get((n, own)) for own in features(word, n)] for n in orders)
+            known = list(filter(None, next(filter(any, by_order), [])))
+            for language, score in (pair for own in known for pair in own.items()):
+                sums[language] += score / len(known)
+        return max(sums, key=sums.get) if words_of(text) else "und"
+
+    return guess
+
+
+def words_of(text: str | None) -> list[str]:
+    """The runs of letters, in lower case."""
+    return re.findall(r"[^\W\d_]+", (text or "").lower())

@@ -7,12 +7,13 @@ from zlib import crc32
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from placemill.llm import queries
 from placemill.llm.language import fit_languages, identify_language, keep_identified
 from placemill.llm.sampling import sample_per_label
 from placemill.llm.tables import read_corpus_table
 from tests.helpers import rows
-from tests.llm import corpora
+from tests.llm import brute_force, corpora
 
 EXAMPLES = "lang string, text string"
 
@@ -35,6 +36,29 @@ def test_held_out_accuracy(spark, sample_corpus):
     assert sum(right) >= 0.98 * len(right) > 0
 
 
+@pytest.mark.parametrize("is_broadcast", [True, False])
+def test_200_languages_equal_a_dictionary_scorer(request, spark, tmp_path, is_broadcast):
+    if not is_broadcast:
+        request.getfixturevalue("as_if_large")
+    # Languages made up for the test, each from its own syllables.
+    chance, letters = random.Random(3), string.ascii_lowercase
+    syllables = [["".join(chance.choices(letters, k=2)) for _ in range(12)] for _ in range(200)]
+    documents = []
+    for number in range(2400):
+        words = (chance.choices(syllables[number // 12], k=chance.randint(1, 3)) for _ in range(30))
+        documents.append((number, " ".join(map("".join, words)), f"l{number // 12}", None, None))
+    strays = ("".join(chance.choices(letters + " ", k=25)) for _ in range(200))
+    documents += [(number, text, None, None, None) for number, text in enumerate(strays, 2400)]
+    folder = corpora.write(tmp_path, {"documents": documents})
+
+    learned = [(own, t) for n, t, own, *_ in documents if own and crc32(b"%d" % n) % 4 != 2]
+    guess = brute_force.language_guesser(learned)
+    guesses = queries.predicted_languages(spark, folder).select("doc_id", "lang_pred")
+    assert rows(guesses) == [(number, guess(text)) for number, text, *_ in documents]
+    labelled = read_corpus_table(spark, folder, "documents").where("lang IS NOT NULL")
+    assert corpus_pipeline.filter_language(spark, labelled, folder).count() == 2400
+
+
 def test_held_out_labels_are_never_learned(spark, tmp_path):
     documents = [
         (number, text, "secret" if crc32(b"%d" % number) % 4 == 2 else language, None, None)

@@ -1,11 +1,12 @@
-"""A linear-chain conditional random field with the two tags 0 and 1.
+"""A linear-chain conditional random field with the two tags 0 and 1, for use inside a task.
 
 A tagging scores the sum of the ``emissions`` of its tokens with tag 1, plus ``coupling`` for each
-two neighbours that both have it. Many chains are laid end to end and solved at once, by a scan that
-halves the sequence at each level. One very long chain therefore costs no more than many short ones.
+two neighbours that both have it. With two tags, any table of transitions comes down to that. Many
+chains are laid end to end and solved at once, by a scan that halves the sequence at each level. One
+very long chain therefore costs no more than many short ones.
 """
 
-from typing import NamedTuple
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
@@ -13,15 +14,6 @@ UNTAGGED = -1
 
 # An emission that leaves the other tag no chance worth counting.
 _CERTAIN = 60.0
-_MAX_WEIGHT = 25.0
-
-
-class Chains(NamedTuple):
-    """Training chains of equal length, one per row, each standing for ``counts`` equal ones."""
-
-    symbols: np.ndarray  # for each token, a row of the table of features
-    tags: np.ndarray  # for each token 0, 1 or UNTAGGED
-    counts: np.ndarray
 
 
 def marginals(
@@ -31,8 +23,7 @@ def marginals(
 
     ``is_first`` marks the tokens that begin a chain.
     """
-    odds = np.exp(np.clip(emissions, -_CERTAIN, _CERTAIN))
-    bond = np.where(is_first, 1.0, np.exp(coupling))
+    odds, bond = _factors(emissions, is_first, coupling)
     forward = _sweep(odds, bond)
     backward = _sweep(odds[::-1], np.roll(bond[::-1], 1))[::-1]
     posterior = forward * backward / odds
@@ -41,39 +32,60 @@ def marginals(
     return single, single * before / (1 + before)
 
 
-def fit_weights(
-    chains: Chains, features: np.ndarray, penalty: float, iterations: int
-) -> tuple[np.ndarray, float]:
-    """Each symbol's emission, and the coupling, at the highest penalised likelihood of the tags.
+def marginals_by_window(
+    windows: Sequence[tuple[np.ndarray, np.ndarray]], coupling: float
+) -> Iterator[np.ndarray]:
+    """The chances of tag 1 for consecutive windows of ``emissions`` and ``is_first``, none empty.
 
-    Row ``s`` of ``features`` lists the features of symbol ``s``, filled up with -1. Untagged tokens
-    are summed over. Steps follow the sign of the gradient (Rprop), since counts span many decades.
+    A chain may run on through several windows. All that lies beyond either end of a window reaches
+    it as one number, so the result is exact although only one window is worked on at a time.
     """
-    symbols, tags = chains.symbols.ravel(), chains.tags.ravel()
-    counts = np.repeat(chains.counts, chains.symbols.shape[1])
-    is_first = np.arange(len(symbols)) % chains.symbols.shape[1] == 0
-    symbol, feature = np.nonzero(features >= 0)[0], features[features >= 0]
-
-    # The last two weights are the bias and the coupling.
-    weights = np.zeros(features.max(initial=-1) + 3)
-    steps, last_signs = np.full_like(weights, 0.1), np.zeros_like(weights)
-
-    def emissions() -> np.ndarray:
-        return np.bincount(symbol, weights[feature], len(features)) + weights[-2]
-
-    for _ in range(iterations):
-        free = emissions()[symbols]
-        clamped = np.where(tags == UNTAGGED, free, (2 * tags - 1) * _CERTAIN)
-        seen, expected = (marginals(own, is_first, weights[-1]) for own in (clamped, free))
-        singles, pairs = ((a - b) * counts for a, b in zip(seen, expected))
-        by_symbol = np.bincount(symbols, singles, len(features))
-        by_feature = np.bincount(feature, by_symbol[symbol], len(weights) - 2)
-        signs = np.sign(np.append(by_feature, [singles.sum(), pairs.sum()]) - penalty * weights)
-        turn = signs * last_signs
-        steps = np.minimum(steps * np.select([turn > 0, turn < 0], [1.2, 0.5], 1.0), 1.0)
-        last_signs = signs * (turn >= 0)
-        weights = np.clip(weights + last_signs * steps, -_MAX_WEIGHT, _MAX_WEIGHT)
-    return emissions(), float(weights[-1])
+
+    def solve(window: tuple[np.ndarray, np.ndarray], before: float, after: float) -> np.ndarray:
+        emissions, is_first = window[0].copy(), window[1].copy()
+        emissions[0] += 0 if is_first[0] else before
+        emissions[-1] += after
+        is_first[0] = True
+        return marginals(emissions, is_first, coupling)[0]
+
+    def influence(chance: float) -> float:
+        return np.log1p(chance * np.expm1(coupling))
+
+    afters = [0.0]
+    for window in windows[:0:-1]:
+        afters.append(0.0 if window[1][0] else influence(solve(window, 0, afters[-1])[0]))
+    before = 0.0
+    for window, after in zip(windows, reversed(afters)):
+        without_later = solve(window, before, 0)
+        yield solve(window, before, after) if after else without_later
+        before = influence(without_later[-1])
+
+
+def surprise(
+    emissions: np.ndarray, is_first: np.ndarray, coupling: float, tags: np.ndarray
+) -> np.ndarray:
+    """Three rows by token: terms of the tags' negative log likelihood, and of its derivatives.
+
+    Those are by the token's emission and by the coupling. ``UNTAGGED`` tokens are summed over, so
+    their tags are in effect estimated from the model itself.
+    """
+    free = np.clip(emissions, -_CERTAIN, _CERTAIN)
+    clamped = np.where(tags == UNTAGGED, free, (2 * tags - 1) * _CERTAIN)
+
+    def totals(own: np.ndarray) -> np.ndarray:
+        log_growth = np.log1p(_sweep(*_factors(own, is_first, coupling)))
+        return np.array([log_growth, *marginals(own, is_first, coupling)])
+
+    terms = totals(free) - totals(clamped)
+    terms[0] += (clamped - free) * (tags == 1)
+    return terms
+
+
+def _factors(
+    emissions: np.ndarray, is_first: np.ndarray, coupling: float
+) -> tuple[np.ndarray, np.ndarray]:
+    odds = np.exp(np.clip(emissions, -_CERTAIN, _CERTAIN))
+    return odds, np.where(is_first, 1.0, np.exp(coupling))
 
 
 def _sweep(odds: np.ndarray, bond: np.ndarray) -> np.ndarray:

@@ -4,7 +4,9 @@
 :func:`tag_by_cues` derives the tags first. :func:`rate_toxicity` then runs forward-backward over
 every whole text, and turns the marginals into a score and the offsets of the offending spans.
 
-A word's features are its stems: its first 3 to 7 letters, and the whole word.
+The field sees each word's stems and neighbours; see :mod:`placemill.llm.word_features`. A word that
+has nothing telling in common with any toxic one can only have tag 0. That cuts a text into short
+chains of suspects, which are all that has to be solved.
 """
 
 from collections.abc import Iterator
@@ -12,40 +14,43 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placemill.functions.columns import ColumnOrName
-from placemill.llm.crf import UNTAGGED, Chains, fit_weights, marginals
+from placemill.llm.crf import UNTAGGED, marginals_by_window
+from placemill.llm.crf_training import CHAIN_SCHEMA, NO_FEATURE, Field, fit_field
 from placemill.llm.sampling import sample_per_label
 from placemill.llm.text import (
-    Words,
+    SLICE_BYTES,
+    WINDOW_BYTES,
     apply_in_slices,
     bounds_of,
-    owners_of,
-    places_in,
     slices,
-    split_words,
     whole_text,
 )
+from placemill.llm.word_features import FEATURES_PER_WORD, WHOLE_WORD, Passage, index_in, passages
 from placemill.operators.small_tables import attach
 from placemill.storage.workspace import materialize
 
-_PREFIX_LENGTHS = (3, 4, 5, 6, 7)
-# Longer words have only their prefixes, so that the number of stems bounds a model's size.
-_MAX_STEM_LENGTH = 64
-
+# A document votes for a stem once for each different word that has it, up to this many times.
+_MAX_VOTES = 3
 # A cue is at least this many times as common in toxic documents as in clean ones.
 _MIN_CUE_RATIO = 8
+# The log likelihood ratio that a cue needs. Chance gives it to a few stems in a million.
+_MIN_CUE_STRENGTH = 10.0
 # A word is tagged if its cue has this share of the strength of the best cue in its document.
 _MIN_CUE_SHARE = 0.25
+# A stem or neighbour makes suspects if it came with tag 1 twice, and in this share of its cases.
+_MIN_SUSPECT_SHARE = 0.1
 
-# Training cuts texts into chains of this many words. Most are alike, and are counted, not repeated.
-_CHAIN_WORDS = 4
 _PENALTY = 0.1
-_ITERATIONS = 80
+_NEWTON_STEPS = 80
+# A span that is this sure is reported even where the text as a whole seems harmless.
+_SURE_SPAN = 0.95
 # No one word counts as surer than this.
 _MAX_CERTAINTY = 0.9999
 
@@ -55,13 +60,21 @@ _RATING = "struct<score: double, spans: array<struct<start: long, end: long, sco
 class Tagger(NamedTuple):
     """A fitted field, and the logistic curve that leads from its evidence to a text's score."""
 
-    stems: pa.Array
-    emissions: np.ndarray  # by a word's longest known stem; the last is for words without any
-    coupling: float
+    triggers: np.ndarray  # the simple features that make a word a suspect
+    field: Field
     slope: float = 0.0
     intercept: float = -np.inf
 
 
+class _Suspects(NamedTuple):
+    """The suspects of one passage."""
+
+    emissions: np.ndarray
+    is_first: np.ndarray  # whether each begins a chain
+    owners: np.ndarray
+    spans: np.ndarray
+
+
 def labelled_examples(
     docs: DataFrame,
     labels: DataFrame,
@@ -72,8 +85,9 @@ def labelled_examples(
 ) -> DataFrame:
     """``text`` and ``is_toxic`` of at most ``max_documents`` distinct documents of either kind.
 
-    Label 1 is toxic. Null labels and null ids are ignored, and a document with both labels counts
-    for both. The labels are sampled before the join, so no other text is shuffled.
+    This is the only bound on what a tagger learns. Label 1 is toxic. Null labels and null ids are
+    ignored, and a document with both labels counts for both. The labels are sampled before the
+    join, so no other text is shuffled.
     """
     known = labels.select(F.col(key), F.col(label).cast("int") == 1).toDF("id", "is_toxic").dropna()
     texts = docs.select(F.col(key), whole_text(text)).toDF("id", "text")
@@ -81,67 +95,59 @@ def labelled_examples(
     return sample_per_label(examples.drop("id"), "is_toxic", max_documents)
 
 
-def tag_by_cues(examples: DataFrame, max_cues: int = 100_000) -> DataFrame:
+def tag_by_cues(examples: DataFrame) -> DataFrame:
     """The ``text`` of :func:`labelled_examples`, with ``tags`` for its words.
 
-    All words of a clean document get 0. In a toxic one, the words that best explain the label get
-    1, weaker suspects stay ``UNTAGGED``, and the rest get 0. Suspects are the words with one of the
-    ``max_cues`` stems that lean most clearly towards toxic documents. A word's tag goes by the
-    strength of its cue against the strongest in its document, however many such words there are.
+    Cues are the stems that lean towards toxic documents far more than chance explains. All words of
+    a clean document get 0. In a toxic one, the words whose cues are about as strong as its best get
+    1, however many they are. Those with weaker cues stay ``UNTAGGED``, for the field to settle as
+    it is fitted, and the rest get 0.
     """
     sizes = dict(examples.groupBy("is_toxic").count().collect())
     toxic, clean = F.col("toxic"), F.col("clean")
-    ratio = (toxic / sizes.get(True, 1)) / ((clean + 0.5) / (sizes.get(False, 0) + 1))
+    share = sizes.get(True, 0) / max(sum(sizes.values()), 1)
+    leans = toxic * (1 - share) >= _MIN_CUE_RATIO * (clean + 0.5) * share
+    strength = _log_ratio(toxic, toxic + clean, share) + _log_ratio(clean, toxic + clean, 1 - share)
     cues = (
-        examples.mapInArrow(_count_stems_by_label, "stem string, toxic long, clean long")
+        examples.mapInArrow(_count_votes, "stem long, toxic long, clean long")
         .groupBy("stem")
         .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
-        .where((toxic > 1) & ((ratio >= _MIN_CUE_RATIO) | (clean == 0) & (ratio > 1)))
-        .select("stem", (toxic * F.log(ratio)).alias("strength"))
-        .orderBy(F.desc("strength"), "stem")
-        .limit(max_cues)
+        .where(leans & (strength >= _MIN_CUE_STRENGTH))
+        .select("stem", strength.alias("strength"))
         .toArrow()
     )
     return examples.mapInArrow(partial(_tag, cues=cues), "text string, tags array<tinyint>")
 
 
-def fit_tagger(tagged: DataFrame, max_stems: int = 50_000, max_chains: int = 100_000) -> Tagger:
-    """Fit on a table of ``text`` and ``tags``, which has 0, 1 or ``UNTAGGED`` for each word.
+def fit_tagger(tagged: DataFrame, tolerance: float = 5e-3, max_steps: int = 100) -> Tagger:
+    """Fit on all of a table of ``text`` and ``tags``, which has 0, 1 or ``UNTAGGED`` for each word.
 
-    The features are the ``max_stems`` most common stems of words with tag 1. Spark reduces the
-    texts to distinct short chains of those with their counts. The weights are fitted on at most
-    ``max_chains`` of them, the most common first. A last pass learns how much evidence it takes for
-    a text to have a tag 1. Without any, the tagger finds nothing.
+    Every feature of every suspect gets a weight, so the model's size follows the table's. A last
+    pass learns how much evidence it takes for a text to have a tag 1. Without any, the tagger finds
+    nothing.
     """
     tagged = materialize(tagged.select(whole_text("text").alias("text"), "tags"), "tagged")
-    stems = _most_common(tagged.mapInArrow(_toxic_stems, "stem string, n long"), max_stems)
-    stems = stems["stem"].combine_chunks().sort()
-    if not len(stems):
-        return Tagger(stems, np.array([-np.inf]), 0.0)
-
-    schema = ", ".join([*(f"word{place} long" for place in range(_CHAIN_WORDS)), "n long"])
-    chains = _most_common(tagged.mapInArrow(partial(_cut_chains, stems=stems), schema), max_chains)
-    *words, counts = (column.to_numpy() for column in chains.columns)
-    symbols, tags = np.divmod(np.column_stack(words), 3)
-    # A stem's features are itself and its prefixes. Words without a known stem have none.
-    features = np.full((len(stems) + 1, len(_PREFIX_LENGTHS) + 1), -1)
-    features[:-1] = _look_up(_stems(stems, are_words=False), stems).T
-    training = Chains(symbols, tags + UNTAGGED, counts)
-    emissions, coupling = fit_weights(training, features, _PENALTY, _ITERATIONS)
-    return _calibrate(tagged, Tagger(stems, emissions, coupling))
-
-
-def rate_toxicity(text: ColumnOrName, tagger: Tagger) -> Column:
+    triggers = _find_triggers(tagged)
+    if not len(triggers):
+        return Tagger(triggers, Field(triggers, np.zeros(2)))
+    chains = tagged.mapInArrow(partial(_cut_chains, triggers=triggers), CHAIN_SCHEMA)
+    return _calibrate(tagged, Tagger(triggers, fit_field(chains, tolerance, max_steps)))
+
+
+def rate_toxicity(text: ColumnOrName, tagger: Tagger, window_bytes: int = WINDOW_BYTES) -> Column:
     """A struct of a whole text's ``score`` from 0 to 1 and its offending ``spans``.
 
-    A span is a run of words that are likelier toxic than not, from character ``start`` up to
-    ``end``, counted from 0, with its highest marginal as ``score``. The text's score rises with
-    the evidence of all its marginals together. Clean words neither add to it nor dilute it.
+    The text's score rises with the evidence of all its marginals together. Clean words neither add
+    to it nor dilute it. A span is a run of words that are likelier toxic than not, from character
+    ``start`` up to ``end``, counted from 0, with its highest marginal as ``score``. A text that
+    scores no more than 0.5 has only the spans that are nearly certain.
 
-    Null and empty texts score 0 and have no spans. As a column function it leaves all rows,
-    repeated or not, and all other columns alone.
+    Null and empty texts score 0 and have no spans. A long text is read in windows of about
+    ``window_bytes``, of which only a few numbers per suspect are kept. As a column function it
+    leaves all rows, repeated or not, and all other columns alone, and an empty table stays empty.
     """
-    return apply_in_slices(partial(_rate, tagger=tagger), whole_text(text), _RATING)
+    rate = partial(_rate, tagger=tagger, window_bytes=window_bytes)
+    return apply_in_slices(rate, whole_text(text), _RATING, window_bytes)
 
 
 def drop_toxic(
@@ -151,157 +157,200 @@ def drop_toxic(
     return docs.where(rate_toxicity(text, tagger)["score"] < threshold)
 
 
-def _calibrate(tagged: DataFrame, tagger: Tagger) -> Tagger:
-    """Fit the logistic curve by Newton's method, on a histogram of the texts' evidence.
+def _log_ratio(hits: Column, trials: Column, share: float) -> Column:
+    """One side's term of the log likelihood ratio against hits that come at this share."""
+    return F.when(hits > 0, hits * F.log(F.try_divide(hits, trials * share))).otherwise(0.0)
 
-    A text with untagged words but no tag 1 could be either, and is left out.
-    """
 
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, words in _word_slices(batches):
-            tags, owners = _tags_of(rows, words), owners_of(words.counts)
-            toxic, unsure = (_largest(tags == tag, owners, len(rows)) for tag in (1, UNTAGGED))
-            texts = {"x": _evidence(_chances(words, tagger), words), "toxic": toxic}
-            yield pa.record_batch(texts).filter(toxic >= unsure)
+def _row_slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    return (batch[run] for batch in batches for run in slices(batch["text"], size))
 
-    weighed = tagged.mapInArrow(weigh, "x double, toxic double")
-    bars = weighed.groupBy(F.round("x", 2)).agg(F.sum("toxic"), F.count("*")).collect()
-    evidence, toxic, texts = np.array(sorted(bars)).T
-    inputs, curve = np.array([evidence, np.ones_like(evidence)]), np.zeros(2)
-    for _ in range(_ITERATIONS):
-        chance = _logistic(curve @ inputs)
-        curvature = (inputs * texts * chance * (1 - chance)) @ inputs.T + _PENALTY * np.eye(2)
-        curve += np.linalg.solve(curvature, inputs @ (toxic - texts * chance) - _PENALTY * curve)
-    return tagger._replace(slope=curve[0], intercept=curve[1])
 
+def _count_votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The votes that each stem gets from the toxic and from the clean documents of each slice."""
+    for rows in _row_slices(batches, SLICE_BYTES):
+        is_toxic, (stems, words, owners) = rows["is_toxic"].to_numpy(False), _distinct_words(rows)
+        codes, distinct = pd.factorize(stems.ravel())
+        votes = np.zeros((2, len(distinct)), np.int64)
+        for own in codes.reshape(stems.shape):
+            pairs, counts = np.unique(own[words] * len(rows) + owners, return_counts=True)
+            cells = pairs // len(rows) + len(distinct) * is_toxic[pairs % len(rows)]
+            np.add.at(votes.ravel(), cells, np.minimum(counts, _MAX_VOTES))
+        counted = pa.record_batch({"stem": distinct, "toxic": votes[1], "clean": votes[0]})
+        yield counted.filter(distinct != NO_FEATURE)
 
-def _most_common(counted: DataFrame, limit: int) -> pa.Table:
-    values = counted.drop("n").columns
-    totals = counted.groupBy(values).agg(F.sum("n").alias("n"))
-    return totals.orderBy(F.desc("n"), F.xxhash64(*values)).limit(limit).toArrow()
-
-
-def _stems(words: pa.Array, are_words: bool = True) -> pa.Array:
-    """The stems of all words for one length after another, with null where a word has none.
-
-    A space marks the end of a word, which sets a whole word apart from the same letters as prefix.
-    """
-    marked = pc.binary_join_element_wise(words, " " * are_words, "")
-    lengths, longest = pc.utf8_length(marked).to_numpy(), _PREFIX_LENGTHS[-1]
-    parts = [(pc.utf8_slice_codeunits(marked, 0, n), lengths >= n) for n in _PREFIX_LENGTHS]
-    is_no_prefix = (lengths < _PREFIX_LENGTHS[0]) | (lengths > longest)
-    parts.append((marked, is_no_prefix & (lengths <= _MAX_STEM_LENGTH)))
-    return pa.concat_arrays([pc.if_else(exists, stems, None) for stems, exists in parts])
 
+def _distinct_words(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The stems of a slice's vocabulary, and each pair of one of its words and a text with that."""
+    stems, pairs = np.zeros((WHOLE_WORD + 1, 0), np.int64), np.zeros(0, np.int64)
+    for passage in passages(rows["text"], SLICE_BYTES):
+        if len(rows) > 1:
+            codes = passage.words.codes.astype(np.int64)
+            stems, pairs = passage.stems, pd.unique(codes * len(rows) + passage.owners)
+        else:
+            is_new = index_in(passage.stems[WHOLE_WORD], stems[WHOLE_WORD]) < 0
+            stems = np.hstack([stems, passage.stems[:, is_new]])
+            pairs = np.arange(stems.shape[1])
+    return stems, *np.divmod(pairs, len(rows))
 
-def _look_up(stems: pa.Array, known: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """:func:`_stems` as a row per length of indexes into ``known``, or -1."""
-    found = pc.index_in(stems, known, skip_nulls=True).fill_null(-1).to_numpy()
-    return found.reshape(len(_PREFIX_LENGTHS) + 1, -1)
 
+def _tag(batches: Iterator[pa.RecordBatch], cues: pa.Table) -> Iterator[pa.RecordBatch]:
+    stems, strengths = cues["stem"].to_numpy(), np.append(cues["strength"].to_numpy(), 0.0)
+    for rows in _row_slices(batches, WINDOW_BYTES):
+        counts, best, cued = np.zeros(len(rows), np.int64), np.zeros(len(rows)), []
+        for passage in passages(rows["text"], WINDOW_BYTES):
+            strength = strengths[index_in(passage.stems, stems)].max(axis=0)[passage.words.codes]
+            at = np.flatnonzero(strength * rows["is_toxic"].to_numpy(False)[passage.owners])
+            cued.append((passage.first_word + at, passage.owners[at], strength[at]))
+            np.maximum.at(best, passage.owners[at], strength[at])
+            counts += passage.words.counts
+        tags = np.zeros(counts.sum(), np.int8)
+        for at, owners, strength in cued:
+            tags[at] = np.where(strength > _MIN_CUE_SHARE * best[owners], 1, UNTAGGED)
+        tags = pa.ListArray.from_arrays(bounds_of(counts), tags)
+        yield pa.record_batch({"text": rows["text"], "tags": tags})
 
-def _symbols(words: Words, stems: pa.Array) -> np.ndarray:
-    """For each word its longest stem, which sorts last, or ``len(stems)`` if none is known."""
-    longest = _look_up(_stems(words.vocabulary), stems).max(axis=0)
-    return np.where(longest < 0, len(stems), longest)[words.codes]
 
+def _tagged_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Passage, np.ndarray]]:
+    for rows in _row_slices(batches, WINDOW_BYTES):
+        tags = rows["tags"].flatten().fill_null(UNTAGGED).to_numpy().astype(np.int8, copy=False)
+        unused = pc.list_value_length(rows["tags"]).fill_null(0).to_numpy()
+        for passage in passages(rows["text"], WINDOW_BYTES):
+            unused = unused - passage.words.counts
+            if unused.min() >= 0:
+                yield passage, tags[passage.first_word :][: len(passage.owners)]
+        if unused.any():
+            raise ValueError("a text needs one tag for each of its words")
+
+
+def _find_triggers(tagged: DataFrame) -> np.ndarray:
+    """Every word that has had tag 1, and the stems and neighbours that often come with it."""
+
+    def of_toxic_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for passage, tags in _tagged_passages(batches):
+            for place, (hashes, codes) in enumerate(passage.simple_features()):
+                features, counts = np.unique(hashes[codes[tags == 1]], return_counts=True)
+                is_word = np.full(len(features), place == WHOLE_WORD)
+                yield pa.record_batch({"feature": features, "is_word": is_word, "n": counts})
+
+    def on_clean_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(len(features) + 1, np.int64)
+        for passage, tags in _tagged_passages(batches):
+            for hashes, codes in passage.simple_features():
+                uses = np.bincount(codes[tags == 0], minlength=len(hashes))
+                np.add.at(counts, index_in(hashes, features), uses)
+        yield pa.record_batch({"index": np.arange(len(features)), "n": counts[:-1]})
+
+    seen = (
+        tagged.where(F.array_max("tags") == 1)
+        .mapInArrow(of_toxic_words, "feature long, is_word boolean, n long")
+        .where(F.col("feature") != NO_FEATURE)
+        .groupBy("feature")
+        .agg(F.max("is_word"), F.sum("n"))
+    )
+    features, is_word, toxic = (column.to_numpy() for column in seen.toArrow().columns)
+    if not len(features):
+        return features
+    clean = tagged.mapInArrow(on_clean_words, "index long, n long").groupBy("index").sum("n")
+    clean = clean.toArrow().sort_by("index")[1].to_numpy()
+    is_telling = (toxic > 1) & (toxic >= _MIN_SUSPECT_SHARE * (toxic + clean))
+    return np.sort(features[is_word | is_telling])
+
+
+def _cut_chains(
+    batches: Iterator[pa.RecordBatch], triggers: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """The runs of suspects. All other words are one chain without features, which sets the bias."""
+    for passage, tags in _tagged_passages(batches):
+        chosen = passage.having(triggers)
+        starts = np.flatnonzero(passage.begins_run(chosen))
+        bounds = np.append(starts, [len(chosen), len(chosen) + 1])
+        hashes = np.append(passage.features(chosen), [NO_FEATURE] * FEATURES_PER_WORD)
+        others = (tags == 0).sum() - (tags[chosen] == 0).sum()
+        columns = {
+            "features": pa.ListArray.from_arrays(bounds * FEATURES_PER_WORD, hashes),
+            "tags": pa.ListArray.from_arrays(bounds, np.append(tags[chosen], np.int8(0))),
+            "n": np.append(np.ones_like(starts), others),
+        }
+        yield pa.record_batch(columns)
 
-def _word_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words]]:
-    for batch in batches:
-        for run in slices(batch["text"]):
-            yield batch[run], split_words(batch["text"][run])
 
+def _calibrate(tagged: DataFrame, tagger: Tagger) -> Tagger:
+    """Fit the logistic curve by Newton's method, on a histogram of the texts' evidence.
 
-def _count_stems_by_label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and clean documents of each slice a stem occurs."""
-    for rows, words in _word_slices(batches):
-        stems = _stems(words.vocabulary).dictionary_encode()
-        size, owners = len(stems.dictionary), owners_of(words.counts)
-        is_toxic, counts = rows["is_toxic"].to_numpy(False), np.zeros(2 * size, np.int64)
-        for codes in np.split(stems.indices.fill_null(-1).to_numpy(), len(_PREFIX_LENGTHS) + 1):
-            pairs = np.sort(codes[words.codes].astype(np.int64) * len(rows) + owners)
-            is_new = (np.diff(pairs, prepend=-1) > 0) & (pairs >= 0)
-            stem, owner = np.divmod(pairs[is_new], len(rows))
-            counts += np.bincount(stem + size * is_toxic[owner], minlength=2 * size)
-        clean, toxic = np.split(counts, 2)
-        yield pa.record_batch({"stem": stems.dictionary, "toxic": toxic, "clean": clean})
+    A text with untagged words but no tag 1 could be either, and is left out.
+    """
 
+    def weigh(texts: pa.Array) -> pa.Array:
+        return pa.array(_examine(texts, tagger, WINDOW_BYTES)[0])
 
-def _tag(batches: Iterator[pa.RecordBatch], cues: pa.Table) -> Iterator[pa.RecordBatch]:
-    strengths = np.append(cues["strength"].to_numpy(), 0.0)
-    for rows, words in _word_slices(batches):
-        owners = owners_of(words.counts)
-        by_word = strengths[_look_up(_stems(words.vocabulary), cues["stem"])].max(axis=0)
-        strength = by_word[words.codes] * rows["is_toxic"].to_numpy(False)[owners]
-        is_blamed = strength > _MIN_CUE_SHARE * _largest(strength, owners, len(rows))[owners]
-        tags = np.select([is_blamed, strength > 0], [1, UNTAGGED], 0)
-        tags = pa.ListArray.from_arrays(bounds_of(words.counts), tags.astype(np.int8))
-        yield pa.record_batch({"text": rows["text"], "tags": tags})
+    is_toxic = F.array_max("tags") == 1
+    bars = (
+        tagged.where(is_toxic | (F.array_min("tags") == 0))
+        .select(apply_in_slices(weigh, F.col("text"), "double", WINDOW_BYTES), is_toxic)
+        .toDF("evidence", "is_toxic")
+        .groupBy(F.round("evidence", 2))
+        .agg(F.count_if("is_toxic"), F.count("*"))
+    )
+    evidence, toxic, texts = np.array(sorted(bars.collect())).T
+    inputs, curve = np.array([evidence, np.ones_like(evidence)]), np.zeros(2)
+    for _ in range(_NEWTON_STEPS):
+        chance = _logistic(curve @ inputs)
+        curvature = (inputs * texts * chance * (1 - chance)) @ inputs.T + _PENALTY * np.eye(2)
+        curve += np.linalg.solve(curvature, inputs @ (toxic - texts * chance) - _PENALTY * curve)
+    return tagger._replace(slope=curve[0], intercept=curve[1])
 
 
-def _tags_of(rows: pa.RecordBatch, words: Words) -> np.ndarray:
-    if (pc.list_value_length(rows["tags"]).fill_null(0).to_numpy() != words.counts).any():
-        raise ValueError("a text needs one tag for each of its words")
-    return rows["tags"].flatten().fill_null(UNTAGGED).to_numpy()
-
-
-def _toxic_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows, words in _word_slices(batches):
-        toxic_words = words.vocabulary.take(words.codes[_tags_of(rows, words) == 1])
-        counts = _stems(toxic_words).drop_null().value_counts()
-        yield pa.record_batch(counts.flatten(), ["stem", "n"])
-
-
-def _cut_chains(batches: Iterator[pa.RecordBatch], stems: pa.Array) -> Iterator[pa.RecordBatch]:
-    """Chains of words, each as one number for its symbol and tag, with how often they occur."""
-    names = [f"word{place}" for place in range(_CHAIN_WORDS)]
-    for rows, words in _word_slices(batches):
-        bounds = bounds_of(-(-words.counts // _CHAIN_WORDS)) * _CHAIN_WORDS
-        # The last chain of a text is filled up with untagged words without features.
-        padded = np.full(bounds[-1], 3 * len(stems))
-        places = bounds[owners_of(words.counts)] + places_in(words.counts)
-        padded[places] = 3 * _symbols(words, stems) + _tags_of(rows, words) - UNTAGGED
-        chains = pa.table(list(padded.reshape(-1, _CHAIN_WORDS).T), names)
-        counted = chains.group_by(names, use_threads=False).aggregate([([], "count_all")])
-        yield from counted.rename_columns([*names, "n"]).to_batches()
-
-
-def _rate(texts: pa.Array, tagger: Tagger) -> pa.Array:
-    words = split_words(texts)
-    owners, chances = owners_of(words.counts), _chances(words, tagger)
-    odds = tagger.slope * _evidence(chances, words) + tagger.intercept
-    scores = _logistic(odds) * (words.counts > 0)
-
-    toxic = np.flatnonzero(chances > 0.5)
-    opens = np.diff(toxic + owners[toxic], prepend=-2) > 1
-    first, last = toxic[opens], toxic[np.roll(opens, -1)]
-    peaks = _largest(chances[toxic], np.cumsum(opens) - 1, len(first))
-    fields = [words.spans[first, 0], words.spans[last, 1], peaks]
+def _rate(texts: pa.Array, tagger: Tagger, window_bytes: int) -> pa.Array:
+    evidence, (owners, starts, ends, peaks) = _examine(texts, tagger, window_bytes)
+    has_word = pc.match_substring_regex(texts, r"[\pL\pM]").to_numpy(False)
+    scores = _logistic(tagger.slope * evidence + tagger.intercept) * has_word
+    offends = (scores[owners.astype(np.intp)] > 0.5) | (peaks >= _SURE_SPAN)
+    fields = {"start": starts.astype(np.int64), "end": ends.astype(np.int64), "score": peaks}
     spans = pa.ListArray.from_arrays(
-        owners[first].searchsorted(np.arange(len(texts) + 1)),
-        pa.StructArray.from_arrays(fields, ["start", "end", "score"]),
+        owners[offends].searchsorted(np.arange(len(texts) + 1)),
+        pa.StructArray.from_arrays(fields.values(), list(fields)).filter(offends),
     )
     return pa.StructArray.from_arrays([pa.array(scores), spans], ["score", "spans"])
 
 
-def _chances(words: Words, tagger: Tagger) -> np.ndarray:
-    """Each word's marginal of being toxic."""
-    emissions = tagger.emissions[_symbols(words, tagger.stems)]
-    return marginals(emissions, places_in(words.counts) == 0, tagger.coupling)[0]
+def _suspects(texts: pa.Array, tagger: Tagger, window_bytes: int) -> Iterator[_Suspects]:
+    runs_on = False
+    for passage in passages(texts, window_bytes):
+        chosen = passage.having(tagger.triggers)
+        if len(chosen):
+            is_first = passage.begins_run(chosen)
+            is_first[0] = not (runs_on and chosen[0] == 0)
+            spans = (passage.words.spans[chosen] + passage.first_char).astype(np.int32)
+            emissions = tagger.field.emissions(passage.features(chosen))
+            yield _Suspects(emissions, is_first, passage.owners[chosen].astype(np.int32), spans)
+        runs_on = len(passage.owners) - 1 in chosen[-1:]
 
 
-def _evidence(chances: np.ndarray, words: Words) -> np.ndarray:
-    """A noisy-or of each text's marginals. They are squared, so that faint ones don't add up."""
-    surprise = -np.log1p(-_MAX_CERTAINTY * chances**2)
-    return np.log1p(np.bincount(owners_of(words.counts), surprise, len(words.counts)))
+def _examine(texts: pa.Array, tagger: Tagger, window_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's evidence, and all spans as rows of their texts, starts, ends and peaks.
+
+    The evidence is a noisy-or of its marginals. They are squared, so that faint ones don't add up.
+    """
+    suspects = list(_suspects(texts, tagger, window_bytes))
+    solved = marginals_by_window([own[:2] for own in suspects], tagger.field.coupling)
+    surprise, pieces, was_toxic = np.zeros(len(texts)), [np.zeros((5, 0))], False
+    for own, chances in zip(suspects, solved):
+        surprise -= np.bincount(own.owners, np.log1p(-_MAX_CERTAINTY * chances**2), len(texts))
+        is_toxic = chances > 0.5
+        opens = own.is_first | ~np.append(was_toxic, is_toxic[:-1])
+        pieces.append(_join(np.array([opens, own.owners, *own.spans.T, chances])[:, is_toxic]))
+        was_toxic = is_toxic[-1]
+    return np.log1p(surprise), _join(np.hstack(pieces))[1:]
+
+
+def _join(pieces: np.ndarray) -> np.ndarray:
+    """Merge pieces of spans. The rows are: whether each opens a span, text, start, end, peak."""
+    if not pieces.size:
+        return pieces
+    firsts = np.append(0, np.flatnonzero(pieces[0, 1:]) + 1)
+    return np.vstack([pieces[:3, firsts], np.maximum.reduceat(pieces[3:], firsts, axis=1)])
 
 
 def _logistic(odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -odds))
-
-
-def _largest(values: np.ndarray, groups: np.ndarray, size: int) -> np.ndarray:
-    """The largest value in each of ``size`` groups, or 0."""
-    largest = np.zeros(size)
-    np.maximum.at(largest, groups, values.astype(float))
-    return largest

@@ -1,16 +1,19 @@
 """The conditional random field and the toxicity tagger. The insults are made up for the tests."""
 
-from itertools import product
+from itertools import pairwise, product
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from placemill.llm import queries, toxicity
-from placemill.llm.crf import marginals
+from placemill.llm.crf import UNTAGGED, marginals, marginals_by_window
+from placemill.llm.crf_training import CHAIN_SCHEMA, Field, loss_and_gradient
 from placemill.llm.tables import read_corpus_table
+from placemill.llm.word_features import passages
 from tests.helpers import rows
 from tests.llm import corpora
 
@@ -44,6 +47,63 @@ def test_marginals_equal_the_sum_over_all_taggings(tokens, coupling):
     np.testing.assert_allclose(marginals(emissions, is_first, coupling), expected, atol=1e-9)
 
 
+@given(st.integers(0, 999), st.floats(-9, 9))
+def test_marginals_by_window_equal_those_of_the_whole(seed, coupling):
+    chance = np.random.default_rng(seed)
+    emissions, is_first = chance.normal(0, 3, 20), np.append(True, chance.random(19) < 0.1)
+    cuts = np.unique(chance.integers(1, 20, 6))
+    windows = list(zip(np.split(emissions, cuts), np.split(is_first, cuts)))
+    chances = np.concatenate(list(marginals_by_window(windows, coupling)))
+    np.testing.assert_allclose(chances, marginals(emissions, is_first, coupling)[0], atol=1e-9)
+
+
+def test_the_loss_equals_enumeration_and_its_gradient_finite_differences(table):
+    chance = np.random.default_rng(1)
+    chains = [
+        (chance.integers(0, 7, (size, 2)), chance.integers(UNTAGGED, 2, size), 1 + size % 3)
+        for size in chance.integers(1, 7, 30).tolist()
+    ]
+
+    def plain_loss(weights):
+        by_hash, loss = np.array([0, *weights[:5], 0]), 0.0
+        for hashes, tags, count in chains:
+            taggings = np.array(list(product([0, 1], repeat=len(tags))))
+            scores = taggings @ (by_hash[hashes].sum(axis=1) + weights[5])
+            odds = np.exp(scores + weights[6] * (taggings[:, 1:] * taggings[:, :-1]).sum(axis=1))
+            fits = ((taggings == tags) | (tags == UNTAGGED)).all(axis=1)
+            loss -= count * np.log(odds[fits].sum() / odds.sum())
+        return loss
+
+    listed = [(hashes.ravel().tolist(), tags.tolist(), count) for hashes, tags, count in chains]
+    field = Field(np.arange(1, 6), chance.normal(size=7))
+    loss, gradient = loss_and_gradient(table(CHAIN_SCHEMA, listed).repartition(3), field)
+    nudges = np.eye(7) * 1e-5
+    rises = [plain_loss(field.weights + h) - plain_loss(field.weights - h) for h in nudges]
+    assert loss == pytest.approx(plain_loss(field.weights))
+    np.testing.assert_allclose(gradient, np.array(rises) / 2e-5, rtol=1e-6)
+
+
+def test_ratings_equal_enumerating_all_taggings(rate, tagger):
+    chance, pool = np.random.default_rng(2), [*corpora.INSULTS, "kalo", "mi", "dweez", "snarfs"]
+    texts = [chance.choice(pool, chance.integers(1, 8)).tolist() for _ in range(60)]
+    weights = dict(zip(tagger.field.features, tagger.field.weights))
+    for words, rating in zip(texts, rate(list(map(" ".join, texts)), tagger)):
+        (passage,) = passages(pa.array([" ".join(words)]), 1000)
+        features = passage.features(np.arange(len(words)))
+        allowed = [[0, 1] if set(own) & set(tagger.triggers) else [0] for own in features]
+        taggings, (bias, coupling) = np.array(list(product(*allowed))), tagger.field.weights[-2:]
+        emissions = [bias + sum(weights.get(feature, 0) for feature in own) for own in features]
+        odds = np.exp(taggings @ emissions + coupling * (taggings[:, 1:] * taggings[:, :-1]).sum(1))
+        chances = odds @ taggings / odds.sum()
+        evidence = np.log(1 - np.log(1 - 0.9999 * chances**2).sum())
+        score = 1 / (1 + np.exp(-tagger.slope * evidence - tagger.intercept))
+        starts = np.cumsum([0, *(len(word) + 1 for word in words)])
+        edges = np.flatnonzero([a != b for a, b in pairwise([False, *(chances > 0.5), False])])
+        spans = [(starts[a], starts[b] - 1, chances[a:b].max()) for a, b in edges.reshape(-1, 2)]
+        assert rating.score == pytest.approx(score)
+        np.testing.assert_allclose(rating.spans, spans if score > 0.5 else [])
+
+
 def test_a_very_long_chain_does_not_overflow():
     emissions = np.random.default_rng(1).choice([-500.0, 500.0], 1_000_000)
     chances, _ = marginals(emissions, np.arange(len(emissions)) == 0, 20.0)
@@ -59,6 +119,8 @@ def test_held_out_precision_and_recall(spark, data_dir):
     held_out = [(row.toxic, row.predicted, row.quality) for row in scored if row.held_out]
     truth, guess, is_intact = np.array(held_out).T
     assert truth @ guess >= 0.95 * guess.sum()
+    assert truth @ guess >= 0.9 * truth.sum()
+    assert np.mean([bool(row.spans) for row in scored if row.held_out and not row.toxic]) < 0.01
     # Junk keeps the label of the text that it was made from, even if no offending word is left.
     assert (truth * is_intact) @ guess >= 0.95 * (truth @ is_intact)
 
@@ -105,3 +167,26 @@ def test_a_word_may_be_toxic_only_next_to_another(table, rate):
     tagger = toxicity.fit_tagger(table("text string, tags array<tinyint>", tagged))
     alone, together = rate(["my face", "my dweezle face"], tagger)
     assert alone.spans == [] and [span[:2] for span in together.spans] == [(3, 15)]
+
+
+def test_neighbours_tell_a_threat_from_a_pastime_and_mark_unknown_words(table, rate):
+    tagged = [("i will kill you", [0, 0, 1, 0]), ("i will kill time", [0] * 4)]
+    tagged += [(f"an utter {insult}", [0, 0, 1]) for insult in corpora.INSULTS]
+    tagged += [("an old friend", [0] * 3)]
+    tagger = toxicity.fit_tagger(table("text string, tags array<tinyint>", tagged * 5))
+    threat, pastime, unknown = rate(["we kill you", "we kill time", "an utter zorp"], tagger)
+    assert threat.score > 0.7 and [span[:2] for span in threat.spans] == [(3, 7)]
+    assert pastime.score < 0.3 and pastime.spans == []
+    assert [span[:2] for span in unknown.spans] == [(9, 13)]
+
+
+def test_one_example_of_each_use_is_enough(table, rate):
+    tagged = {"i will kill you": [0, 0, 1, 0], "i will kill time": [0] * 4}
+    tagger = toxicity.fit_tagger(table("text string, tags array<tinyint>", tagged.items()))
+    threat, pastime = rate(tagged, tagger)
+    assert [span[:2] for span in threat.spans] == [(7, 11)] and pastime.spans == []
+
+
+def test_tags_must_match_the_words(table):
+    with pytest.raises(Exception, match="one tag for each"):
+        toxicity.fit_tagger(table("text string, tags array<tinyint>", [("two words", [1])]))

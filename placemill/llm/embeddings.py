@@ -1,43 +1,73 @@
 """Near copies among embeddings: every pair above a cosine threshold, with none missed.
 
-Equal vectors are merged first. The rest are turned onto their principal axes, sorted along the
-first and cut into tiles. A vector meets only the tiles within its reach on that axis. Between two
-tiles, products are accumulated over the leading axes first. What the other axes can add is at most
-the product of the two suffix norms, and a vector drops out as soon as none of its pairs can reach
-the threshold. The pairs that remain are decided by their cosine in double precision.
+Equal vectors are merged first. The rest are sorted along their leading principal axes and stored
+once, as :mod:`placemill.llm.tiles`. Two tiles meet only if their boxes on those axes are within
+reach. Their products are then accumulated over the leading axes first. What the other axes can add
+is at most the product of the two suffix norms, and a vector drops out as soon as none of its pairs
+can reach the threshold. The pairs that remain are decided by their cosine in double precision.
 
 Pairs never leave their task: it reports only counts of links and a spanning forest. The work still
 grows with the square of the distinct vectors, less what a steep spectrum lets the bounds skip.
 """
 
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 from itertools import pairwise, product
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placemill.functions.columns import clamp, double_array
 from placemill.llm.groups import linked_groups
-from placemill.llm.text import bounds_of
-from placemill.operators.numbering import running_totals
-from placemill.operators.small_tables import attach, local_table
+from placemill.llm.tiles import TILE_BYTES, Tiles, deal_stripes, read_folder, read_tile, store_tiles
+from placemill.llm.vectors import as_matrix, largest_magnitude
+from placemill.operators.small_tables import attach
 from placemill.operators.spatial.linking import least_linked
-from placemill.storage.workspace import materialize
+from placemill.storage.files import file_uri
+from placemill.storage.workspace import materialize, scratch_path
+
+# Longer vectors keep their own axes, which changes no result.
+MAX_TURNED_DIMENSIONS = 4096
 
-# A task holds two tiles. Larger ones mean fewer copies of each vector in the shuffle.
-TILE_BYTES = 32 << 20
 # Tiles are compared in blocks of this many rows, whose products fit the CPU's cache.
 _BLOCK_ROWS = 512
-# The first axis is counted in this many slabs, to find which tiles are within reach.
-_SLABS = 1024
+# Tiles are sorted, and have their boxes, on this many axes.
+_BOX_AXES = 4
 # Far more than the rounding error of the bounds, which are in single precision.
 _SLACK = 1e-3
 
-_MATCH_SCHEMA = "node long, links long, root long"
+
+class _Axes(NamedTuple):
+    """Principal axes as columns, the longest first, and after how many of them bounds are tried."""
+
+    directions: np.ndarray | None
+    stops: list[int]
+
+    def turn(self, units: np.ndarray, count: int | None = None) -> np.ndarray:
+        """The coordinates of unit vectors on all axes, or on the first few."""
+        turned = units[:, :count] if self.directions is None else units @ self.directions[:, :count]
+        return turned.astype(np.float32)
+
+
+class _Block(NamedTuple):
+    """Some rows of a tile: their place in it, coordinates on the axes, and suffix norms."""
+
+    rows: np.ndarray
+    coordinates: np.ndarray
+    suffix_norms: np.ndarray
+
+
+class _Tile(NamedTuple):
+    """Distinct vectors, each with its node and the number of rows that it stands for."""
+
+    nodes: np.ndarray
+    sizes: np.ndarray
+    vectors: np.ndarray
+    norms: np.ndarray
+    blocks: list[_Block]
 
 
 def find_similar_vectors(
@@ -59,31 +89,35 @@ def find_similar_vectors(
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
-    vector = F.col(embedding).cast("array<double>")
-    rows = vectors.select(F.col(key).alias("id"), vector.alias("vector"))
+    rows = vectors.select(key, F.col(embedding).cast("array<double>")).toDF("id", "vector")
+    has_direction = largest_magnitude(F.col("vector")) > 0
+    # Rows find their vector's group by these 128 bits, so no vector is sent back.
+    digest = {f"hash{n}": F.when(has_direction, F.xxhash64(F.lit(n), "vector")) for n in (1, 2)}
+    axes = _store_axes(rows.where(has_direction))
     distinct = (
-        rows.where(_has_direction(F.col("vector")))
+        rows.where(has_direction)
         .groupBy("vector")
         .agg(F.min("id").alias("first_id"), F.count("*").alias("size"))
-        .withColumns({"node": F.monotonically_increasing_id(), "dimensions": F.size("vector")})
+        .withColumns(digest | {"dimensions": F.size("vector")})
     )
-    nodes = materialize(distinct, "vectors")
+    tiles = _store_along_axes(distinct, axes, threshold, tile_bytes)
 
-    spaces = nodes.groupBy("dimensions").count().where(F.col("count") > 1).collect()
-    matches = [_match(nodes, *space, threshold, tile_bytes) for space in spaces]
-    matches = reduce(DataFrame.union, matches, local_table(rows.sparkSession, [], _MATCH_SCHEMA))
+    compare = partial(_compare_stripes, tiles_uri=tiles.uri, axes_uri=axes, threshold=threshold)
+    matches = deal_stripes(tiles, tiles).mapInArrow(compare, "node long, links long, root long")
     matches = materialize(matches, "matches")
     degrees = matches.groupBy("node").agg(F.sum("links").alias("links"))
+    nodes = tiles.rows.select("node", *digest, "first_id", "size")
     groups = linked_groups(nodes, matches.select("node", "root").distinct())
     grouped = attach(groups, degrees, ["node"], "left").select(
-        "vector",
+        *digest,
         "component_id",
         "group_size",
         (F.zeroifnull("links") + F.col("size") - 1).alias("n_links"),
     )
 
     component = F.coalesce("component_id", "id")
-    return attach(rows, grouped, ["vector"], "left").select(
+    marked = rows.withColumns(digest).drop("vector")
+    return attach(marked, grouped, list(digest), "left").select(
         F.col("id").alias(key),
         F.zeroifnull("n_links").alias("n_links"),
         component.alias("component_id"),
@@ -92,117 +126,127 @@ def find_similar_vectors(
     )
 
 
-class _Axes(NamedTuple):
-    """Principal axes as columns, the longest first, and after how many of them bounds are tried."""
+def _store_axes(rows: DataFrame) -> str:
+    """Write the principal axes for each length of vector, and return their folder's URI."""
+    path = scratch_path(rows.sparkSession, "axes")
+    (
+        rows.select("vector")
+        .where(F.size("vector") <= MAX_TURNED_DIMENSIONS)
+        .mapInArrow(_second_moments, "dimensions long, cell long, sum double")
+        .groupBy("dimensions", "cell")
+        .agg(F.sum("sum").alias("sum"))
+        .groupBy("dimensions")
+        .applyInArrow(_principal_axes, "dimensions long, directions binary, lengths array<double>")
+        .write.partitionBy("dimensions")
+        .parquet(path)
+    )
+    return file_uri(rows.sparkSession, path)
 
-    directions: np.ndarray
-    stops: list[int]
 
+def _second_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for _, units in _units_by_length(batch["vector"]):
+            sums = (units.T @ units).ravel()
+            lengths, cells = np.full(len(sums), units.shape[1]), np.arange(len(sums))
+            yield pa.record_batch({"dimensions": lengths, "cell": cells, "sum": sums})
 
-class _Block(NamedTuple):
-    """Some rows of a tile: their place in it, coordinates on the axes, and suffix norms."""
 
-    rows: np.ndarray
-    coordinates: np.ndarray
-    suffix_norms: np.ndarray
+def _principal_axes(cells: pa.Table) -> pa.Table:
+    """Axes of unit vectors about the origin, so that turning onto them keeps every cosine."""
+    dimensions = cells["dimensions"][0].as_py()
+    moments = np.bincount(cells["cell"].to_numpy(), cells["sum"].to_numpy())
+    lengths, directions = np.linalg.eigh(moments.reshape(dimensions, dimensions))
+    stored = {"directions": [directions[:, ::-1].tobytes()], "lengths": [lengths[::-1]]}
+    return pa.table({"dimensions": [dimensions]} | stored)
 
 
-def _has_direction(vector: Column) -> Column:
-    # Spark orders NaN above infinity, and these two functions skip nulls.
-    largest = F.greatest(F.array_max(vector), -F.array_min(vector))
-    is_complete = F.array_contains(vector, float("nan")).isNotNull()
-    return is_complete & (largest > 0) & (largest < float("inf"))
+def _read_axes(uri: str, dimensions: int, threshold: float) -> _Axes:
+    directions, lengths = None, np.ones(dimensions)
+    if dimensions <= MAX_TURNED_DIMENSIONS:
+        (stored,) = read_folder(f"{uri}/dimensions={dimensions}").to_pylist()
+        directions = np.frombuffer(stored["directions"]).reshape(dimensions, dimensions)
+        lengths = np.array(stored["lengths"])
+    # Unrelated vectors fail the bound once the suffixes hold well under the threshold's share.
+    shares = np.cumsum(lengths) / lengths.sum()
+    stops = [min(dimensions, int(shares.searchsorted(min(0.9, 4 * (1 - threshold)))) + 1)]
+    while stops[-1] < dimensions:
+        stops.append(min(dimensions, 2 * stops[-1]))
+    return _Axes(directions, stops)
 
 
-def _match(
-    nodes: DataFrame, dimensions: int, count: int, threshold: float, tile_bytes: int
-) -> DataFrame:
-    """Compare the ``count`` distinct vectors that have this many dimensions."""
-    nodes = nodes.where(F.col("dimensions") == dimensions).select("node", "size", "vector")
-    axes = _principal_axes(nodes, dimensions, threshold)
+def _store_along_axes(distinct: DataFrame, axes: str, threshold: float, tile_bytes: int) -> Tiles:
+    """Sort the vectors into cells as wide as a link is long, and give each tile its box."""
 
-    def on_first_axis(vectors: pa.Array) -> pa.Array:
-        return pa.array(_unit_rows(vectors) @ axes.directions[:, 0])
+    def locate(vectors: pa.Array) -> pa.Array:
+        positions = np.zeros((len(vectors), _BOX_AXES), np.float32)
+        for rows, units in _units_by_length(vectors):
+            leading = _read_axes(axes, units.shape[1], threshold).turn(units, _BOX_AXES)
+            positions[rows, : leading.shape[1]] = leading
+        return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * _BOX_AXES, positions.ravel())
 
-    slab = F.floor((F.arrow_udf(on_first_axis, "double")("vector") + 1) / 2 * _SLABS)
-    slabbed = nodes.withColumn("slab", clamp(slab, 0, _SLABS - 1).cast("int"))
-    ordered = running_totals(slabbed, ["slab", "node"])
+    located = distinct.withColumn("position", F.arrow_udf(locate, "array<float>")("vector"))
+    coordinates = [F.col("position")[axis] for axis in range(_BOX_AXES)]
+    cells = [F.floor(own / _reach(threshold)) for own in coordinates[:-1]]
+    low, high = (F.array(*map(extreme, coordinates)) for extreme in (F.min, F.max))
+    box = [low.alias("low"), high.alias("high")]
+    return store_tiles(located, [*cells, coordinates[-1], coordinates[0]], box, tile_bytes)
 
-    # Enough pairs of tiles to keep every core busy, where full tiles would make too few.
-    cores = nodes.sparkSession.sparkContext.defaultParallelism
-    spread = max(_BLOCK_ROWS, int(count / np.sqrt(6 * cores)))
-    tile_rows = max(1, min(tile_bytes // (8 * dimensions), spread))
-    compare = partial(_compare_tiles, axes=axes, threshold=threshold)
-    pairs = _deal_to_tile_pairs(ordered, tile_rows, threshold).groupBy("low", "high")
-    return pairs.applyInArrow(lambda pair: compare(pair), _MATCH_SCHEMA)
 
+def _reach(threshold: float) -> float:
+    """How far apart two unit vectors can be and still link."""
+    return (2 * (1 - threshold + _SLACK)) ** 0.5
 
-def _principal_axes(nodes: DataFrame, dimensions: int, threshold: float) -> _Axes:
-    """Axes of all unit vectors about the origin, so that turning onto them keeps every cosine."""
 
-    def second_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        units = (_unit_rows(batch["vector"]) for batch in batches)
-        sums = sum((unit.T @ unit for unit in units), np.zeros((dimensions, dimensions)))
-        yield pa.record_batch({"cell": np.arange(sums.size), "sum": sums.ravel()})
+def _compare_stripes(
+    batches: Iterator[pa.RecordBatch], tiles_uri: str, axes_uri: str, threshold: float
+) -> Iterator[pa.RecordBatch]:
+    for work in (row for batch in batches for row in batch.to_pylist()):
+        home = work["own"]
+        if partners := [box["tile"] for box in work["partners"] if _may_link(home, box, threshold)]:
+            axes = _read_axes(axes_uri, work["dimensions"], threshold)
+            load = partial(_load_tile, tiles_uri, work["dimensions"], axes)
+            own = load(home["tile"])
+            for other in (own if tile == home["tile"] else load(tile) for tile in partners):
+                yield _compare_tiles(own, other, axes.stops, threshold)
+
+
+def _may_link(own: dict, other: dict, threshold: float) -> bool:
+    """Whether two tiles are within reach. Each pair is left to the tile with the lower number."""
+    gaps = np.subtract([own["low"], other["low"]], [other["high"], own["high"]]).clip(0)
+    return own["tile"] <= other["tile"] and np.linalg.norm(gaps) <= _reach(threshold)
 
-    partial_sums = nodes.select("vector").mapInArrow(second_moments, "cell long, sum double")
-    cells = partial_sums.groupBy("cell").agg(F.sum("sum").alias("sum")).toArrow().sort_by("cell")
-    lengths, directions = np.linalg.eigh(cells["sum"].to_numpy().reshape(dimensions, dimensions))
-    # Unrelated vectors fail the bound once the suffixes hold well under the threshold's share.
-    shares = np.cumsum(lengths[::-1]) / lengths.sum()
-    stops = [min(dimensions, int(shares.searchsorted(min(0.9, 4 * (1 - threshold)))) + 1)]
-    while stops[-1] < dimensions:
-        stops.append(min(dimensions, 2 * stops[-1]))
-    return _Axes(directions[:, ::-1].copy(), stops)
-
-
-def _deal_to_tile_pairs(ordered: DataFrame, tile_rows: int, threshold: float) -> DataFrame:
-    """Send each vector to its ``tile``'s pairing with every tile that may hold a partner."""
-    counts = np.zeros(_SLABS, np.int64)
-    for slab, count in ordered.groupBy("slab").count().collect():
-        counts[slab] = count
-    reach = int(np.sqrt(2 * (1 - threshold + _SLACK)) / 2 * _SLABS) + 1
-    bounds, slabs = bounds_of(counts), np.arange(_SLABS)
-    first = bounds[np.maximum(slabs - reach, 0)] // tile_rows
-    last = (bounds[np.minimum(slabs + reach + 1, _SLABS)] - 1) // tile_rows
-    partners = F.sequence(*(F.get(double_array(end), "slab").cast("long") for end in (first, last)))
-    return (
-        ordered.withColumn("tile", F.floor((F.col("position") - 1) / tile_rows))
-        .withColumn("partner", F.explode(partners))
-        .withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
-        .select("low", "high", "tile", "node", "size", "vector")
-    )
 
+def _load_tile(uri: str, dimensions: int, axes: _Axes, tile: int) -> _Tile:
+    stored = read_tile(uri, dimensions, tile, ["size", "vector"])
+    vectors = _scaled(as_matrix(stored["vector"]))
+    norms, blocks = np.linalg.norm(vectors, axis=1), []
+    for rows in np.split(np.arange(len(stored)), range(_BLOCK_ROWS, len(stored), _BLOCK_ROWS)):
+        turned = axes.turn(vectors[rows] / norms[rows, None])
+        suffix_norms = [np.linalg.norm(turned[:, stop:], axis=1) for stop in axes.stops]
+        blocks.append(_Block(rows, turned, np.array(suffix_norms)))
+    return _Tile(stored["node"].to_numpy(), stored["size"].to_numpy(), vectors, norms, blocks)
 
-def _compare_tiles(pair: pa.Table, axes: _Axes, threshold: float) -> pa.Table:
+
+def _compare_tiles(own: _Tile, other: _Tile, stops: list[int], threshold: float) -> pa.RecordBatch:
     """For each linked ``node`` its ``links`` within this pair of tiles, and its ``root`` there."""
-    low, high, tile, nodes, sizes = (pair[name].to_numpy() for name in pair.column_names[:5])
-    vectors = _scaled_rows(pair["vector"].combine_chunks())
-    norms = np.linalg.norm(vectors, axis=1)
-    turned = (vectors / norms[:, None] @ axes.directions).astype(np.float32)
-    sides = [list(_blocks(np.flatnonzero(tile == side), turned, axes)) for side in (low, high)]
-
-    links, roots = np.zeros(len(pair), np.int64), np.arange(len(pair))
-    is_one_tile = low[0] == high[0]
-    for left, right in product(*sides):
-        if is_one_tile and left.rows[0] > right.rows[0]:
+    nodes = own.nodes if own is other else np.append(own.nodes, other.nodes)
+    shift = len(nodes) - len(other.nodes)
+    links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
+    for left, right in product(own.blocks, other.blocks):
+        if left.rows[0] > right.rows[0] + shift:
+            continue
+        rows, columns = _survivors(left, right, stops, threshold - _SLACK)
+        if not len(rows):
             continue
-        rows, columns = _survivors(left, right, axes.stops, threshold - _SLACK)
-        cosines = vectors[rows] @ vectors[columns].T / np.outer(norms[rows], norms[columns])
-        linked = (cosines >= threshold) & ((rows[:, None] < columns) | ~is_one_tile)
-        links[rows] += linked @ sizes[columns]
-        links[columns] += sizes[rows] @ linked
-        row, column = np.nonzero(linked & (roots[rows, None] != roots[columns]))
+        products = own.vectors[rows] @ other.vectors[columns].T
+        cosines = products / np.outer(own.norms[rows], other.norms[columns])
+        linked = (cosines >= threshold) & (rows[:, None] < columns + shift)
+        links[rows] += linked @ other.sizes[columns]
+        links[columns + shift] += own.sizes[rows] @ linked
+        row, column = np.nonzero(linked & (roots[rows, None] != roots[columns + shift]))
         if len(row):
-            roots = least_linked(roots, roots[rows[row]], roots[columns[column]])
-    return pa.table({"node": nodes, "links": links, "root": nodes[roots]}).filter(links > 0)
-
-
-def _blocks(rows: np.ndarray, turned: np.ndarray, axes: _Axes) -> Iterator[_Block]:
-    for start in range(0, len(rows), _BLOCK_ROWS):
-        own = rows[start : start + _BLOCK_ROWS]
-        suffix_norms = [np.linalg.norm(turned[own, stop:], axis=1) for stop in axes.stops]
-        yield _Block(own, turned[own], np.array(suffix_norms))
+            roots = least_linked(roots, roots[rows[row]], roots[columns[column] + shift])
+    return pa.record_batch({"node": nodes, "links": links, "root": nodes[roots]}).filter(links > 0)
 
 
 def _survivors(
@@ -211,7 +255,7 @@ def _survivors(
     """The rows of either block whose bound with some row of the other never falls below floor."""
     rows, columns = np.arange(len(left.rows)), np.arange(len(right.rows))
     sums = np.zeros((len(rows), len(columns)), np.float32)
-    if left.rows[0] == right.rows[0]:
+    if left is right:
         sums[np.tril_indices_from(sums)] = -np.inf
     for step, (start, stop) in enumerate(pairwise([0, *stops])):
         sums += left.coordinates[rows, start:stop] @ right.coordinates[columns, start:stop].T
@@ -225,12 +269,14 @@ def _survivors(
     return left.rows[rows], right.rows[columns]
 
 
-def _scaled_rows(vectors: pa.Array) -> np.ndarray:
-    """Vectors as a matrix, each scaled exactly by a power of two so that no square overflows."""
-    rows = vectors.flatten().to_numpy().reshape(len(vectors), -1)
+def _scaled(rows: np.ndarray) -> np.ndarray:
+    """Each row scaled exactly by a power of two, so that no square overflows."""
     return np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
 
 
-def _unit_rows(vectors: pa.Array) -> np.ndarray:
-    rows = _scaled_rows(vectors)
-    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+def _units_by_length(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length, which of the vectors have it, and those as unit rows."""
+    lengths = pc.list_value_length(vectors).to_numpy()
+    for rows in (np.flatnonzero(lengths == length) for length in np.unique(lengths)):
+        scaled = _scaled(as_matrix(vectors.take(rows)))
+        yield rows, scaled / np.linalg.norm(scaled, axis=1, keepdims=True)

@@ -79,7 +79,12 @@ def deal_stripes(own: Tiles, partners: Tiles) -> DataFrame:
 
 def read_tile(uri: str, dimensions: int, tile: int, columns: Sequence[str]) -> pa.Table:
     """In a task, ``node`` and some other columns of one stored tile, in sorted order."""
-    system, root = locate(uri)
-    folder = f"{root}/dimensions={dimensions}/tile={tile}"
+    folder = f"{uri}/dimensions={dimensions}/tile={tile}"
+    return read_folder(folder, ["node", *columns]).sort_by("node")
+
+
+def read_folder(uri: str, columns: Sequence[str] | None = None) -> pa.Table:
+    """In a task, one small folder of Parquet files."""
+    system, path = locate(uri)
     options = {"filesystem": system, "partitioning": None, "use_threads": False}
-    return pq.read_table(folder, columns=["node", *columns], **options).sort_by("node")
+    return pq.read_table(path, columns=columns, **options)

@@ -1,11 +1,13 @@
 """Near copies among embeddings."""
 
+import re
+
 import numpy as np
 import pytest
 
 from placemill.llm.embeddings import find_similar_vectors
 from tests.brute_force import components
-from tests.helpers import rows
+from tests.helpers import recorded_plans, rows
 
 VECTORS = "vec_id bigint, embedding array<double>"
 
@@ -36,3 +38,13 @@ def test_the_threshold_holds_in_double_precision_at_any_scale(table, as_if_large
     vectors = [[1e200, 0.0], *([1e-200 * np.cos(a), 1e-200 * np.sin(a)] for a in (above, below))]
     found = find_similar_vectors(table(VECTORS, enumerate(vectors)))
     assert [row[:3] for row in rows(found)] == [(0, 1, 0), (1, 1, 0), (2, 0, 2)]
+
+
+def test_one_plan_serves_all_lengths_and_deals_out_only_tile_numbers(table):
+    vectors = [[first, *[1.0] * more] for more in range(12) for first in (1.0, 1.1)]
+    vectors += [[1.0] * 5000, [2.0] * 5000]
+    with recorded_plans() as plans:
+        found = rows(find_similar_vectors(table(VECTORS, enumerate(vectors))))
+    assert [row[1:3] for row in found] == [(1, number // 2 * 2) for number in range(26)]
+    (comparison,) = [plan for plan in plans if re.search(r"MapInArrow.*links#", plan)]
+    assert "vector#" not in comparison

@@ -7,7 +7,8 @@ them up and answers every block with the totals. A frequent n-gram thus costs on
 Where there are more shards than a block should write to, relays merge the counts of several blocks
 and pass them on. So no task grows with the corpus, and 100 TB take two levels of relays.
 
-The vocabulary is a table of any size, which is joined to the distinct words of each block.
+The texts are read once, into :mod:`placemill.llm.token_blocks`, and are never shuffled. The
+vocabulary is a table of any size, which is joined to the distinct words of each block.
 
 See R. Moore and W. Lewis, "Intelligent Selection of Language Model Training Data", ACL 2010.
 """
@@ -20,13 +21,20 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
-import zstandard
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placemill.functions.columns import ColumnOrName, as_column
-from placemill.llm.text import bounds_of, owners_of, slices, split_words, whole_text
+from placemill.llm.text import SLICE_BYTES, bounds_of, owners_of, whole_text
+from placemill.llm.token_blocks import (
+    StoredBlocks,
+    compress,
+    expand,
+    mark_listed,
+    read_members,
+    store_blocks,
+    target_words,
+)
 from placemill.operators.numbering import number_rows
 from placemill.operators.small_tables import Measured, attach, measure
 from placemill.storage.workspace import checkpoint
@@ -36,13 +44,13 @@ SHARD_NGRAMS = 4_000_000
 # The most shards that a block or a relay divides its n-grams among.
 FAN_OUT = 512
 
-# Letters, marks and numbers.
-_WORD_CATEGORIES = "LMN"
 # An n-gram is one number, with its tokens as digits. No token is 0, so orders can't be confused.
 _BOUNDARY, _UNKNOWN = 1, 2
 # Where those numbers could exceed this, n-grams are hashed to 64 bits instead.
 _MAX_NGRAM = 2**63 - 1
 _MAX_ORDER = 3
+# The sign bit, which no exact key has, marks the hashes that are private to a document.
+_PRIVATE = -(2**63)
 
 _QUESTION = "sender long, shard long, ngrams binary, counts binary"
 _ANSWER = "sender long, shard long, counts binary"
@@ -69,16 +77,18 @@ class _Split(NamedTuple):
 
 def cross_entropy_difference(
     docs: DataFrame,
-    is_target: ColumnOrName,
+    target: ColumnOrName | DataFrame,
     key: str = "doc_id",
     text: str = "text",
     order: int = 2,
     smoothing: float = 1000.0,
     shard_ngrams: int = SHARD_NGRAMS,
     fan_out: int = FAN_OUT,
+    window_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """For each row its ``key``, ``in_target``, ``n_tokens``, both losses and the ``score``.
 
+    The ``target`` is a condition on the rows, or a table with the ``key`` of each that belongs.
     ``target_loss`` and ``background_loss`` are in bits per token, and ``score`` is the first less
     the second: the lower, the more like the target. A document's own counts are left out while it
     is scored. Tokens are the lower-cased words and an end mark; see :func:`shared_vocabulary`.
@@ -90,103 +100,61 @@ def cross_entropy_difference(
     N-grams have exact keys up to 3 billion vocabulary words at order 2, and 2 million at order 3.
     Beyond that they have 64-bit hashes, and any two share their counts with a chance of 2**-64.
 
-    Null and empty texts are just the end mark, and long texts are scored whole. A null
-    ``is_target`` is false, and without any target every score is 0. Repeated rows and null ids each
+    Null and empty texts are just the end mark. A text of more than ``window_bytes`` is scored whole
+    by several tasks, which share its own counts under 63-bit hashes. A null condition is false, a
+    null key is in no list, and without any target every score is 0. Repeated rows and null ids each
     count and come back. Other columns are ignored, and an empty table gives an empty result.
     """
     if not 1 <= order <= _MAX_ORDER or smoothing <= 0:
         raise ValueError(f"the order must be from 1 to {_MAX_ORDER}, and the smoothing above 0")
-    in_target = F.coalesce(as_column(is_target), F.lit(False))
-    rows = docs.select(F.col(key), whole_text(text), in_target).toDF("id", "text", "in_target")
-    id_type = rows.schema["id"].dataType.simpleString()
-    vocabulary = measure(shared_vocabulary(rows.where("in_target"), "text"))
+    is_listed = isinstance(target, DataFrame)
+    flag = F.lit(False) if is_listed else F.coalesce(as_column(target), F.lit(False))
+    rows = docs.select(F.col(key), whole_text(text), flag).toDF("id", "text", "in_target")
+    stored = store_blocks(rows, order - 1, window_bytes)
+    if is_listed:
+        stored = mark_listed(stored, target.select(F.col(key).alias("id")))
+    vocabulary = measure(shared_vocabulary(stored.marked))
 
-    stored, tokens, documents = _store_blocks(rows, id_type)
     blocks = _look_up_words(stored, vocabulary)
     size = vocabulary.rows + 2
-    models = _Models(order, smoothing, size, (size + 1) ** order > _MAX_NGRAM, tokens, documents)
-    split = _Split(tokens[1] * order // shard_ngrams + 1, max(fan_out, 2))
+    is_hashed = (size + 1) ** order > _MAX_NGRAM
+    models = _Models(order, smoothing, size, is_hashed, stored.tokens, stored.documents)
+    split = _Split(stored.tokens[1] * order // shard_ngrams + 1, max(fan_out, 2))
     questions = blocks.mapInArrow(partial(_ask, models=models, split=split), _QUESTION)
-    schema = f"id {id_type}, in_target boolean, n_tokens long, target double, background double"
+    id_type = rows.schema["id"].dataType.simpleString()
+    schema = f"id {id_type}, in_target boolean, serial long, n long, target double, all double"
+    losses = [F.sum(bits) / F.sum("n") for bits in ("target", "all")]
     return (
         blocks.groupBy("block")
         .cogroup(_exchange(questions, split).groupBy("sender"))
         .applyInArrow(lambda block, answers: _score(block, answers, models, split), schema)
-        .withColumn("score", F.col("target") - F.col("background"))
+        .groupBy("serial", "id", "in_target")
+        .agg(F.sum("n"), *losses, losses[0] - losses[1])
+        .drop("serial")
         .toDF(key, "in_target", "n_tokens", "target_loss", "background_loss", "score")
     )
 
 
-def shared_vocabulary(target: DataFrame, text: str) -> DataFrame:
+def shared_vocabulary(blocks: DataFrame) -> DataFrame:
     """Every ``word`` that the target has at least twice, with a ``token`` from 3 without gaps.
 
     Both models take all others as one unknown word, so that neither gains by knowing more words.
     """
-    counts = target.select(whole_text(text)).mapInArrow(_count_words, "word string, n long")
-    repeated = counts.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1").select("word")
-    numbered = number_rows(checkpoint(repeated))
+    counts = target_words(blocks).groupBy("word").agg(F.sum("n").alias("n"))
+    numbered = number_rows(checkpoint(counts.where("n > 1").select("word")))
     return numbered.select("word", (F.col("position") + _UNKNOWN).alias("token"))
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        parts = [
-            pa.table({"word": words.vocabulary, "n": np.bincount(words.codes)})
-            for run in slices(batch[0])
-            for words in [split_words(batch[0][run], _WORD_CATEGORIES)]
-        ]
-        sums = pa.concat_tables(parts).group_by("word", use_threads=False).aggregate([("n", "sum")])
-        yield from sums.rename_columns(["word", "n"]).to_batches()
-
-
-def _store_blocks(
-    rows: DataFrame, id_type: str
-) -> tuple[DataFrame, tuple[int, int], tuple[int, int]]:
-    """A row per block of documents, and how many tokens and documents there are.
-
-    A block has its distinct ``words``, and its texts as ``codes``, which are indexes into those.
-    The checkpoint fixes the blocks, so that answers fit them even after a task is retried.
-    """
-    schema = f"ids array<{id_type}>, sizes array<long>, target_sizes array<long>"
-    blocks = rows.mapInArrow(_split_blocks, f"{schema}, words string, codes binary")
-    seen, zero, totals = Observation(), F.lit(0).cast("long"), []
-    for sizes in ("target_sizes", "sizes"):
-        totals.append(F.sum(F.aggregate(sizes, zero, lambda a, b: a + b)).alias(f"{sizes}_sum"))
-        totals.append(F.sum(F.size(F.array_remove(sizes, zero))).alias(f"{sizes}_count"))
-    blocks = blocks.withColumn("block", F.monotonically_increasing_id())
-    blocks = checkpoint(blocks.observe(seen, *totals))
-    tokens, documents = (
-        (seen.get[f"target_sizes_{total}"] or 0, seen.get[f"sizes_{total}"] or 0)
-        for total in ("sum", "count")
-    )
-    return blocks, tokens, documents
-
-
-def _split_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for block in (batch[run] for run in slices(batch["text"])):
-            words = split_words(block["text"], _WORD_CATEGORIES)
-            sizes = words.counts + 1
-            columns = {
-                "ids": pa.ListArray.from_arrays([0, len(block)], block["id"]),
-                "sizes": [sizes],
-                "target_sizes": [sizes * block["in_target"].to_numpy(False)],
-                "words": [" ".join(words.vocabulary.to_pylist())],
-                "codes": [_compress(words.codes)],
-            }
-            yield pa.record_batch(columns)
-
-
-def _look_up_words(blocks: DataFrame, vocabulary: Measured) -> DataFrame:
+def _look_up_words(stored: StoredBlocks, vocabulary: Measured) -> DataFrame:
     """Replace each block's ``words`` by the codes of the ``known`` ones, and their ``tokens``."""
-    words = blocks.select("block", F.posexplode(F.split("words", " ")).alias("code", "word"))
+    words = stored.table.select("block", F.posexplode(F.split("words", " ")).alias("code", "word"))
     found = (
         attach(words, vocabulary, ["word"])
         .groupBy("block")
         .agg(F.collect_list("code").alias("known"), F.collect_list("token").alias("tokens"))
     )
     return (
-        blocks.drop("words")
+        stored.marked.drop("words")
         .join(found.hint("merge"), "block", "left")
         .withColumns({name: F.coalesce(name, F.array()) for name in ("known", "tokens")})
     )
@@ -194,32 +162,49 @@ def _look_up_words(blocks: DataFrame, vocabulary: Measured) -> DataFrame:
 
 class _Block(NamedTuple):
     """Documents as n-grams. Row ``k`` of ``codes`` has those of order ``k + 1`` that end at each
-    token, as indexes into the distinct, ascending ``ngrams``."""
+    token, as indexes into the distinct, ascending ``ngrams``.
+
+    A window can't count what the rest of its document holds. So it has each n-gram once more, under
+    a key that is private to the document, and ``own_codes`` points at those.
+    """
 
     sizes: np.ndarray
     in_target: np.ndarray
+    is_scored: np.ndarray  # for each token, whether it is more than the context of others
     ngrams: np.ndarray
     codes: np.ndarray
+    own_codes: np.ndarray
 
 
 def _read_block(blocks: pa.RecordBatch | pa.Table, row: int, models: _Models) -> _Block:
-    sizes, in_target = (blocks[name][row].values.to_numpy() for name in ("sizes", "target_sizes"))
+    sizes, in_target = read_members(blocks, row)
     earlier = np.insert(_read_tokens(blocks, row), np.cumsum(sizes - 1), _BOUNDARY)
     by_order, base = [earlier], models.vocabulary_size + 1
     for distance in range(1, models.order):
         earlier = np.roll(earlier, 1)
         earlier[bounds_of(sizes)[:-1]] = _BOUNDARY
         if models.is_hashed:
-            by_order.append(pd.util.hash_array(by_order[-1]).view(np.int64) ^ earlier)
+            by_order.append(_hashed(by_order[-1]) ^ earlier)
         else:
             by_order.append(by_order[-1] + earlier * base**distance)
+
+    is_scored = np.ones(len(earlier), bool)
+    if window := blocks["window"][row].as_py():
+        is_scored[: window["lead"]], is_scored[-1] = False, window["is_last"]
+        serial = blocks["serial"][row].as_py()
+        by_order += [_hashed(_hashed(own) ^ serial) | _PRIVATE for own in by_order]
     codes, ngrams = pd.factorize(np.concatenate(by_order), sort=True)
-    return _Block(sizes, in_target > 0, ngrams, codes.reshape(models.order, -1))
+    shared, private = np.split(codes.reshape(len(by_order), -1), [models.order])
+    return _Block(sizes, in_target, is_scored, ngrams, shared, private)
+
+
+def _hashed(keys: np.ndarray) -> np.ndarray:
+    return pd.util.hash_array(keys).view(np.int64)
 
 
 def _read_tokens(blocks: pa.RecordBatch | pa.Table, row: int) -> np.ndarray:
     """The token of each word of a block's texts."""
-    codes = _expand(blocks["codes"][row].as_py())
+    codes = expand(blocks["codes"][row].as_py())
     known, tokens = (blocks[name][row].values.to_numpy() for name in ("known", "tokens"))
     by_code = np.full(codes.max(initial=0) + 1, _UNKNOWN, np.int64)
     by_code[known] = tokens
@@ -232,8 +217,10 @@ def _ask(
     for batch in batches:
         for row, number in enumerate(batch["block"].to_pylist()):
             block = _read_block(batch, row, models)
-            chosen = (block.codes[:, np.repeat(block.in_target, block.sizes)], block.codes)
-            counts = np.array([np.bincount(c.ravel(), minlength=len(block.ngrams)) for c in chosen])
+            of_target = block.codes[:, np.repeat(block.in_target, block.sizes) & block.is_scored]
+            of_all = np.vstack([block.codes, block.own_codes])[:, block.is_scored]
+            count = partial(np.bincount, minlength=len(block.ngrams))
+            counts = np.array([count(of_target.ravel()), count(of_all.ravel())])
             yield from _questions(number, 0, block.ngrams, counts, split).to_batches()
 
 
@@ -277,8 +264,8 @@ def _questions(
         {
             "sender": sender,
             "shard": parent * split.fan_out + share,
-            "ngrams": _compress(np.diff(ngrams[own], prepend=0)),
-            "counts": _compress(counts[:, own]),
+            "ngrams": compress(np.diff(ngrams[own], prepend=0)),
+            "counts": compress(counts[:, own]),
         }
         for share, own in _deal(ngrams, split)
     ]
@@ -287,8 +274,8 @@ def _questions(
 
 def _merge(questions: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     """The distinct n-grams in ascending order, their summed counts, and each row's indexes."""
-    asked = [np.cumsum(_expand(gaps)) for gaps in questions["ngrams"].to_pylist()]
-    counts = np.hstack([_expand(own).reshape(2, -1) for own in questions["counts"].to_pylist()])
+    asked = [np.cumsum(expand(gaps)) for gaps in questions["ngrams"].to_pylist()]
+    counts = np.hstack([expand(own).reshape(2, -1) for own in questions["counts"].to_pylist()])
     codes, ngrams = pd.factorize(np.concatenate(asked), sort=True)
     sums = np.array([np.bincount(codes, own) for own in counts], np.int64)
     return ngrams, sums, np.split(codes, bounds_of(list(map(len, asked)))[1:-1])
@@ -299,7 +286,7 @@ def _answer(questions: pa.Table) -> pa.Table:
 
 
 def _answers(questions: pa.Table, totals: np.ndarray, places: list[np.ndarray]) -> pa.Table:
-    counts = pa.array([_compress(totals[:, own]) for own in places])
+    counts = pa.array([compress(totals[:, own]) for own in places])
     return questions.select(["sender", "shard"]).append_column("counts", counts)
 
 
@@ -308,45 +295,49 @@ def _gather(ngrams: np.ndarray, answers: pa.Table, split: _Split) -> np.ndarray:
     totals = np.empty((2, len(ngrams)), np.int64)
     by_share = answers.sort_by("shard")["counts"].to_pylist()
     for (_, own), counts in zip(_deal(ngrams, split), by_share, strict=True):
-        totals[:, own] = _expand(counts).reshape(2, -1)
+        totals[:, own] = expand(counts).reshape(2, -1)
     return totals
 
 
 def _score(stored: pa.Table, answers: pa.Table, models: _Models, split: _Split) -> pa.Table:
+    """The tokens that a block has of each document, and their bits under either model."""
     block = _read_block(stored, 0, models)
-    totals = _gather(block.ngrams, answers, split)
-    with_document = owners_of(block.sizes) * len(block.ngrams) + block.codes
-    in_document, _ = pd.factorize(with_document.ravel())
-    own_counts = np.bincount(in_document)[in_document].reshape(block.codes.shape)
-    columns = {"id": stored["ids"][0].values, "in_target": block.in_target, "n_tokens": block.sizes}
-    for model, name in enumerate(["target", "background"]):
-        columns[name] = _losses(block, totals[model], own_counts, models, model)
+    totals, firsts = _gather(block.ngrams, answers, split), bounds_of(block.sizes)[:-1]
+    if window := stored["window"][0].as_py():
+        own_counts, own_sizes = totals[1][block.own_codes], window["document_size"]
+    else:
+        with_document = owners_of(block.sizes) * len(block.ngrams) + block.codes
+        in_document, _ = pd.factorize(with_document.ravel())
+        own_counts = np.bincount(in_document)[in_document].reshape(block.codes.shape)
+        own_sizes = block.sizes
+    columns = {
+        "id": stored["ids"][0].values,
+        "in_target": block.in_target,
+        "serial": stored["serial"][0].as_py() + np.arange(len(firsts)),
+        "n": np.add.reduceat(block.is_scored.astype(np.int64), firsts),
+    }
+    for model, name in enumerate(["target", "all"]):
+        chances = _chances(block, totals[model], own_counts, own_sizes, models, model)
+        columns[name] = -np.add.reduceat(np.log2(np.where(block.is_scored, chances, 1)), firsts)
     return pa.table(columns)
 
 
-def _losses(
-    block: _Block, totals: np.ndarray, own_counts: np.ndarray, models: _Models, model: int
+def _chances(
+    block: _Block,
+    totals: np.ndarray,
+    own_counts: np.ndarray,
+    own_sizes: np.ndarray | int,
+    models: _Models,
+    model: int,
 ) -> np.ndarray:
-    """Each document's bits per token under one model, from which its own counts are taken out."""
-    firsts = bounds_of(block.sizes)[:-1]
+    """Each token's chance under one model, from which its document's own counts are taken out."""
     is_counted = block.in_target | bool(model)
     counts = totals[block.codes] - own_counts * np.repeat(is_counted, block.sizes)
-    contexts = np.repeat(models.tokens[model] - block.sizes * is_counted, block.sizes)
+    contexts = np.repeat(models.tokens[model] - own_sizes * is_counted, block.sizes)
     weight = models.tokens[0] / max(models.tokens[model], 1) / models.smoothing
     chance = 1 / models.vocabulary_size
     for of_order in counts:
         chance = (of_order * weight + chance) / (contexts * weight + 1)
         contexts = np.roll(of_order, 1)
-        contexts[firsts] = models.documents[model] - is_counted
-    return -np.add.reduceat(np.log2(chance), firsts) / block.sizes
-
-
-def _compress(numbers: np.ndarray) -> bytes:
-    """Pack integers byte plane by byte plane, which leaves their many leading zeros in runs."""
-    planes = np.ascontiguousarray(numbers, "<i8").reshape(-1, 1).view(np.uint8).T
-    return zstandard.compress(planes.tobytes(), 1)
-
-
-def _expand(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
-    return planes.T.copy().view("<i8").ravel()
+        contexts[bounds_of(block.sizes)[:-1]] = models.documents[model] - is_counted
+    return chance

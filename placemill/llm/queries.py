@@ -133,10 +133,8 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_likeness(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's cross-entropy difference between the documents labelled good and all."""
-    good = read_corpus_table(spark, folder, "labels").where("quality = 1 AND doc_id IS NOT NULL")
-    good = good.select("doc_id", F.lit(True).alias("is_good")).distinct()
-    docs = attach(read_corpus_table(spark, folder, "documents"), good, ["doc_id"], "left")
-    return cross_entropy_difference(docs, "is_good")
+    good = read_corpus_table(spark, folder, "labels").where("quality = 1")
+    return cross_entropy_difference(read_corpus_table(spark, folder, "documents"), good)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -169,7 +167,7 @@ def best_matches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def compressed_embeddings(spark: SparkSession, folder: str) -> DataFrame:
-    """Each vector's 16-byte code in hex, its error, that of its label, and the codebooks' digest."""
+    """Each vector's code in hex, its error, that of its label, and the codebooks' digest."""
     vectors = _integer_embeddings(spark, folder)
     codes, codebooks = compress_vectors(vectors, parts=16, entries=64, rounds=2, keep=["label"])
     by_label = codes.groupBy("label").agg(F.try_sum("error").alias("label_error"))

@@ -6,8 +6,9 @@ from math import log2
 
 import pytest
 
+from placemill.llm import queries
 from placemill.llm.cross_entropy import cross_entropy_difference
-from tests.helpers import rows
+from tests.helpers import recorded_plans, rows
 from tests.llm.corpora import prose
 
 DOCUMENTS = "doc_id bigint, text string, chosen boolean"
@@ -47,6 +48,24 @@ def test_losses_equal_brute_force_through_any_levels_of_relays(table, as_if_larg
         assert row[2:] == pytest.approx((*expected, expected[1] - expected[2]))
 
 
+@pytest.mark.parametrize("order", [1, 3])
+def test_tiny_windows_and_a_listed_target_equal_brute_force(table, as_if_large, order):
+    values = [*(prose(n % 9, 3 * n) for n in range(14)), None, " " * 99 + "ka" + ", " * 50 + "lo"]
+    documents = [(n, text, n % 2 == 1) for n, text in enumerate(values)]
+    listed = table("doc_id bigint", [(n,) for n in (*range(1, 99, 2), 1, None)])
+    docs, settings = table(DOCUMENTS, documents), {"order": order, "smoothing": 3}
+    scored = rows(cross_entropy_difference(docs, listed, window_bytes=25, **settings))
+    for row, expected in zip(scored, plain_losses(documents, order, 3), strict=True):
+        assert row[1] == row[0] % 2 and row[2:5] == pytest.approx(expected)
+
+
+def test_texts_are_read_once_and_never_shuffled(spark, awkward_corpus, as_if_large):
+    with recorded_plans() as plans:
+        queries.quality_likeness(spark, awkward_corpus).collect()
+    (reading,) = [plan for plan in plans if "text#" in plan]
+    assert "Exchange" not in reading
+
+
 def test_a_target_of_millions_of_words_keeps_every_repeated_word(table):
     many = " ".join(f"w{n}" for n in range(2**20 + 1000))
     documents = [(0, many, True), (1, f"{many} once", True), (2, "w7 w8 w3 once never", False)]

@@ -3,14 +3,15 @@
 The hash of every run of ``k`` words is joined to the places where it stands in a template. A match
 votes for its diagonal: its place in the document less its place in the template. A copied passage
 puts all its votes on one diagonal, and each added or dropped word moves the rest to a neighbouring
-one. So neighbouring diagonals are merged, and the span that they cover is verified on the words
-themselves. All of it runs in built-in functions, and texts are read once and never shuffled.
+one. So neighbouring diagonals are merged, votes that cross those of a stronger one are dropped, and
+the span that the rest cover is verified on the words themselves. All of it runs in built-in
+functions, and texts are read once and never shuffled.
 """
 
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from placemill.llm.groups import text_key
@@ -24,6 +25,8 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 _DOCUMENT = ["id", "text_key"]
 _TEMPLATE = ["template", "label", "template_words", "min_similarity"]
+# A vote is held against the diagonals within this many drifts of its own.
+_RIVAL_DRIFTS = 4
 
 
 def scan_licenses(
@@ -52,7 +55,8 @@ def scan_licenses(
     hits = materialize(hits.drop("hash"), "license-hits")
 
     votes = hits.select(*_DOCUMENT, "place", "gram", F.inline("sites"))
-    spans = _verify(_merge_neighbours(_count_votes(votes, facts, k), max_drift), k)
+    bands = _merge_neighbours(_count_votes(votes, facts, k), max_drift)
+    spans = _verify(_align(bands, max_drift), k)
     found = spans.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_list("span")).alias("spans"))
     rows = hits.where(F.col("place") == 0).select(*_DOCUMENT, "n_words")
     return attach(rows, found, _DOCUMENT, "left").select(
@@ -123,6 +127,27 @@ def _merge_neighbours(diagonals: DataFrame, max_drift: int) -> DataFrame:
     return marked.withColumn("band", F.count_if("is_apart").over(in_order))
 
 
+def _align(bands: DataFrame, max_drift: int) -> DataFrame:
+    """Keep the votes that rise with those of stronger diagonals, in both document and template.
+
+    A phrase that a template repeats also votes beside the true diagonal, and would stretch a span.
+    """
+    in_order = Window.partitionBy(*_DOCUMENT, "template").orderBy("diagonal")
+    near = in_order.rangeBetween(-_RIVAL_DRIFTS * max_drift, _RIVAL_DRIFTS * max_drift)
+    strength = F.struct(F.size("places").alias("votes"), "diagonal")
+    rivals = F.collect_list(F.struct("band", strength.alias("strength"), "places")).over(near)
+
+    def crosses(place: Column, rival: Column) -> Column:
+        # Where the rival has the template's words that this vote is for.
+        twin = place - F.col("diagonal") + rival["strength"]["diagonal"]
+        low, high = F.least(place, twin), F.greatest(place, twin)
+        is_stronger = (rival["band"] == F.col("band")) & (rival["strength"] > strength)
+        return is_stronger & F.exists(rival["places"], lambda other: other.between(low, high))
+
+    rising = F.filter("places", lambda at: ~F.exists("rivals", lambda rival: crosses(at, rival)))
+    return bands.withColumn("rivals", rivals).withColumn("places", rising)
+
+
 def _verify(bands: DataFrame, k: int) -> DataFrame:
     """The ``span`` of each band that covers enough of both the template and its own stretch."""
     word = F.explode(F.flatten(F.transform("places", lambda at: F.sequence(at, at + k - 1))))

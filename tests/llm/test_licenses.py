@@ -1,6 +1,8 @@
 """License scans."""
 
+import random
 import re
+from difflib import SequenceMatcher
 
 import pytest
 
@@ -55,6 +57,23 @@ def test_an_edited_notice_is_found_across_neighbouring_diagonals(texts):
     assert [span[1] for span in twice] == [0, len(words)]
 
 
+def test_notices_equal_an_alignment_of_their_words(texts):
+    chance, docs, expected = random.Random(1), [], []
+    for notice in NOTICES:
+        words = re.findall("[0-9a-z]+", notice.text.lower())
+        docs.append(words * 2)
+        expected.append([(notice.label, at, at + len(words) - 1, 1.0) for at in (0, len(words))])
+        for _ in range(5):
+            at, dropped = chance.randrange(5, len(words) - 8), chance.randrange(4)
+            added = ["y"] * chance.randrange(4)
+            docs.append(["x", *words[:at], *added, *words[at + dropped :], "z"])
+            runs = SequenceMatcher(None, docs[-1], words, autojunk=False).get_matching_blocks()[:-1]
+            first, stop = runs[0].a, runs[-1].a + runs[-1].size
+            similarity = sum(run.size for run in runs) / max(stop - first, len(words))
+            expected.append([(notice.label, first, stop - 1, similarity)])
+    assert spans_of(scan_licenses(texts(map(" ".join, docs)), NOTICES)) == expected
+
+
 def test_other_templates_and_gram_lengths(texts):
     own = [Template("own", "a b c d")]
     scanned = scan_licenses(texts(["x A b c d", "a b"]), own, k=3)

@@ -1,7 +1,8 @@
 """Allowing and blocking URLs by pattern rules, of which there may be millions.
 
 Each rule is filed under the one of its literal tokens that the fewest URLs hold. A URL's tokens
-fetch the rules filed under them, and only those run their regular expressions.
+fetch the rules filed under them, and only those run their regular expressions. A rule that has no
+whole token, such as ``*casino*``, is filed in the same way under a few of its literal characters.
 
 A pattern is ``host/path``. It fits that host and all its subdomains, if the URL's path starts with
 the pattern's; without a slash it fits any path. Hosts ignore the case of A to Z, and paths don't.
@@ -27,8 +28,8 @@ _TOKEN = f"[{_TOKEN_CHARACTER}]+"
 # Next to a wildcard, a pattern's token may be only part of the URL's.
 _WHOLE_TOKEN = f"(?<![*{_TOKEN_CHARACTER}]){_TOKEN}(?![*{_TOKEN_CHARACTER}])"
 _TOKEN_EDGE = f"(?:(?<![{_TOKEN_CHARACTER}])|(?![{_TOKEN_CHARACTER}]))"
-# Every URL holds this token, so it files the rules that have no whole token of their own.
-_ANY_TOKEN = ""
+# A run of up to this many characters can stand in for a token. A star before it tells them apart.
+_GRAM_LENGTH = 4
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
 
@@ -64,9 +65,11 @@ def judge_urls(
         F.col(key).alias("id"), host_of(url).alias("host"), path_of(url).alias("path")
     )
     rows = materialize(rows, "urls").withColumn("address", F.concat("host", "path"))
-    own_tokens = F.array_distinct(F.regexp_extract_all("address", F.lit(_TOKEN), 0))
-    token = F.explode(F.array_append(own_tokens, _ANY_TOKEN))
-    tokens = rows.select("address", token.alias("token"))
+    # Addresses are cut into runs of just those lengths that some rule is filed under.
+    lengths = rules.where(F.size(_whole_tokens()) == 0).select(_gram_length()).distinct().collect()
+    grams = [_grams(F.col("address"), F.lit(length)) for (length,) in lengths]
+    own_tokens = F.concat(F.regexp_extract_all("address", F.lit(_TOKEN), 0), *grams)
+    tokens = rows.select("address", F.explode(F.array_distinct(own_tokens)).alias("token"))
 
     precedence = F.struct(
         "priority", F.length("pattern"), F.col("verdict") == "block", "pattern", "verdict"
@@ -85,14 +88,12 @@ def judge_urls(
 
 def index_rules(rules: DataFrame, tokens: DataFrame) -> DataFrame:
     """Each rule once, with its ``regex`` and the ``token`` of it that is rarest in ``tokens``."""
-    host = lower_ascii(F.substring_index("pattern", "/", 1))
-    path = F.substr("pattern", F.length(host) + 1)
+    host, path = _host_and_path()
     regex = F.concat(
         F.lit(r"(?s)^(?:[^/]*\.)?"), _regex(host, "[^/]*"), F.lit(r"(?=/|\z)"), _regex(path, ".*")
     )
-    # A path is a prefix, as if it ended in a wildcard.
-    literals = F.concat(host, F.lit("/"), path, F.lit("*"))
-    choices = F.array_append(F.regexp_extract_all(literals, F.lit(_WHOLE_TOKEN), 0), _ANY_TOKEN)
+    grams = _grams(F.concat(host, path), _gram_length())
+    choices = F.when(F.size(_whole_tokens()) > 0, _whole_tokens()).otherwise(grams)
     options = checkpoint(
         rules.dropna(subset=["pattern", "verdict"]).select(
             "pattern",
@@ -112,6 +113,30 @@ def index_rules(rules: DataFrame, tokens: DataFrame) -> DataFrame:
     )
 
 
+def _host_and_path() -> tuple[Column, Column]:
+    host = lower_ascii(F.substring_index("pattern", "/", 1))
+    return host, F.substr("pattern", F.length(host) + 1)
+
+
+def _whole_tokens() -> Column:
+    host, path = _host_and_path()
+    # A path is a prefix, as if it ended in a wildcard.
+    literals = F.concat(host, F.lit("/"), path, F.lit("*"))
+    return F.regexp_extract_all(literals, F.lit(_WHOLE_TOKEN), 0)
+
+
+def _gram_length() -> Column:
+    """The longest run of literal characters in a pattern, up to a limit. 0 fits every address."""
+    longest = F.array_max(F.transform(F.split("pattern", "[*^]"), lambda run: F.length(run)))
+    return F.least(longest, F.lit(_GRAM_LENGTH))
+
+
+def _grams(text: Column, length: Column) -> Column:
+    """All runs of this many characters, other than wildcards, each behind a star."""
+    runs = F.regexp_extract_all(text, F.format_string("(?=([^*^]{%d}))", length), 1)
+    return F.transform(runs, lambda run: F.concat(F.lit("*"), run))
+
+
 def _regex(part: Column, wildcard: str) -> Column:
     quoted = F.regexp_replace(part, r"[\p{Punct}&&[^*^]]", r"\\$0")
     with_edges = F.replace(quoted, F.lit("^"), F.lit(_TOKEN_EDGE))

@@ -5,8 +5,10 @@ from fnmatch import fnmatchcase
 
 import pytest
 
+from placemill.llm import queries
 from placemill.llm.url_rules import RULE_SCHEMA, index_rules, judge_urls
-from tests.helpers import rows
+from tests.helpers import ordered, rows
+from tests.llm.corpora import awkward_rows
 
 
 @pytest.fixture
@@ -46,17 +48,44 @@ def test_priority_then_length_then_block_decides(decide):
     assert decide(urls[:1], []) == [(None, "allow")]
 
 
-def test_a_rule_is_filed_under_its_rarest_whole_token(table):
-    tokens = table("token string", [("com",)] * 5 + [("en",)] * 3 + [("shop",), *[("",)] * 6])
-    rules = [(pattern, "block", 0) for pattern in ("shop.com/en/", "*shop.com/en", "*a*/b")]
+def test_a_rule_is_filed_under_its_rarest_whole_token_or_else_run_of_characters(table):
+    tokens = table("token string", [("com",)] * 5 + [("en",)] * 3 + [("shop",), ("*casi",)])
+    patterns = ("shop.com/en/", "*shop.com/en", "*a*/b", "*Casin*", "*")
+    rules = [(pattern, "block", 0) for pattern in patterns]
     index = index_rules(table(RULE_SCHEMA, rules), tokens)
     assert rows(index.select("pattern", "token")) == [
-        ("*a*/b", ""),
+        ("*", "*"),
+        ("*Casin*", "*asin"),
+        ("*a*/b", "*/b"),
         ("*shop.com/en", "com"),
         ("shop.com/en/", "shop"),
     ]
 
 
+def test_rules_without_a_whole_token_still_fit(decide):
+    fitting = {"x://myCasinos.org": "*casino*", "x://a/\U0001f600é": "*/*\U0001f600é", None: "*"}
+    rules = [(pattern, "block", 0) for pattern in fitting.values()]
+    assert [pattern for pattern, _ in decide(fitting, rules)] == list(fitting.values())
+
+
+def test_the_site_rules_equal_plain_string_comparisons(spark, awkward_corpus):
+    expected = []
+    for number, url, _ in awkward_rows()["pages"]:
+        address = (url or "").partition("://")[2].partition("?")[0].partition("#")[0]
+        host, slash, rest = address.partition("/")
+        host, path = host.encode().lower().decode(), slash + rest
+        fits = [
+            rule
+            for rule in queries.SITE_RULES
+            for site, _, folder in [rule.partition("/")]
+            if f".{host}".endswith(f".{site}") and path.startswith(f"/{folder}")
+        ]
+        rule = max(fits, key=len, default=None)
+        expected.append((number, host, path, rule, queries.SITE_RULES.get(rule)))
+    judged = rows(queries.url_verdicts(spark, awkward_corpus))
+    assert [(*row[:4], row[3] and row[4]) for row in judged] == ordered(expected)
+
+
 def test_the_index_loses_no_match(decide, as_if_large):
     chance = random.Random(1)
 

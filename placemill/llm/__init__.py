@@ -2,7 +2,8 @@
 
 Filters    ``url_rules``, ``licenses``, ``toxicity``, ``language``, ``cross_entropy``
 Copies     ``exact_copies``, ``simhash``, ``embeddings``
-Tokens     ``bpe``, ``packing``
+Tokens     ``bpe``, ``infilling``, ``packing``
+Vectors    ``retrieval``, ``vector_codes``
 
 ``queries`` applies each of them to a folder of tables. Nothing else in placemill imports this
 package.

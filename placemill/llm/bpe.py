@@ -84,7 +84,8 @@ def encode(text: ColumnOrName, vocabulary: Vocabulary) -> Column:
     """The ids of a whole text of any length. Null and empty texts have none.
 
     The strings of special tokens are ordinary text. Of pairs that tie on rank, the leftmost merges
-    first. As a column function it leaves all rows, repeated or not, and all other columns alone.
+    first. As a column function it leaves all rows, repeated or not, and all other columns alone,
+    and an empty table stays empty.
     """
     encode_texts = partial(_encode, vocabulary=vocabulary)
     return apply_in_slices(encode_texts, whole_text(text), "binary", _SLICE_BYTES)

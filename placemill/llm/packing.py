@@ -70,7 +70,8 @@ def pack_pieces(
     ``pieces`` needs ``key``, ``piece`` and a ``length`` from 1 to ``capacity``; for other lengths
     both new columns are null. Other columns are carried along, unless they have those two names.
     The search in a shard ends after ``steps_per_piece``, with the best packing found by then. Ties
-    are broken by a hash of ``key`` and ``piece``, so reruns put the same pieces together.
+    are broken by a hash of ``key`` and ``piece``, so reruns put the same pieces together. Repeated
+    rows and null keys each get a place of their own, and an empty table gives an empty result.
     """
     carried = pieces.drop("sequence_id", "offset")
     stored = carried.select(

@@ -41,7 +41,7 @@ class Compressed(NamedTuple):
 
 
 class _Round(NamedTuple):
-    """The codebooks now and at the last assignment, the list length ``b``, and the bounds' units."""
+    """The codebooks now and a round ago, the list length ``b``, and the units of the bounds."""
 
     codebooks: np.ndarray
     earlier: np.ndarray | None
@@ -58,14 +58,14 @@ def compress_vectors(
     embedding: str = "embedding",
     keep: Sequence[str] = (),
 ) -> Compressed:
-    """Fit codebooks, and give each row its ``key``, the columns to ``keep``, ``code`` and ``error``.
+    """Fit codebooks, and give each row's ``key``, columns to ``keep``, ``code`` and ``error``.
 
-    ``embedding`` holds integers, as ``vectors.quantize`` makes them, and is cut into ``parts`` equal
-    parts, with zeros added at its end if need be. The codebooks start from the ``entries`` smallest
-    ids, or from all if there are fewer. Each round assigns every part to its nearest entry, ties to
-    the lower index, and moves each used entry to the floor of its parts' mean. ``code`` has a byte
-    for each part's final entry, and ``error`` is the squared distance from what it decodes to. An
-    error beyond 64 bits stops at the limit.
+    ``embedding`` holds integers, as ``vectors.quantize`` makes them, and is cut into equal
+    ``parts``, with zeros added at its end if need be. The codebooks start from the ``entries``
+    smallest ids, or from all if there are fewer. Each round assigns every part to its nearest
+    entry, ties to the lower index, and moves each used entry to the floor of its parts' mean.
+    ``code`` has a byte for each part's final entry, and ``error`` is the squared distance from what
+    it decodes to. An error beyond 64 bits stops at the limit.
 
     Rows with a null vector or component are dropped. Empty vectors, and those that are longer or
     shorter than the most common length, come back with null code and error. Repeated rows each
@@ -98,7 +98,7 @@ def compress_vectors(
 
 
 def decode_vector(code: ColumnOrName, codebooks: np.ndarray) -> Column:
-    """The integer vector that a code stands for, with any zeros that were added. Null stays null."""
+    """The integer vector that a code stands for, with any added zeros. Null stays null."""
     parts, _, width = codebooks.shape
 
     def look_up(codes: pa.Array) -> pa.Array:

@@ -1,6 +1,7 @@
 """What holds for every corpus query and operator."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from pathlib import Path
 from pkgutil import iter_modules
@@ -8,6 +9,7 @@ from pkgutil import iter_modules
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from placemill import llm
 from placemill.llm import bpe, queries, queries_sql, tables
 from placemill.llm.cross_entropy import cross_entropy_difference
@@ -112,8 +114,13 @@ def test_the_examples_in_the_guide_run(spark, awkward_corpus, vocabularies):
     exec("".join(re.findall("```python\n(.*?)```", guide, re.DOTALL)), names | {"spark": spark})
 
 
-@pytest.mark.parametrize("query", [queries.near_copies, queries.quality_likeness])
-def test_losing_all_shuffles_between_steps_changes_nothing(spark, awkward_corpus, query):
-    expected = rows(query(spark, awkward_corpus))
+def test_losing_all_shuffles_between_steps_changes_nothing(spark, awkward_corpus, vocabularies):
+    def result(query):
+        return query(spark, awkward_corpus).drop("spans", "sequence_id", "offset").toArrow()
+
+    everything = [*QUERIES, corpus_pipeline.run]
+    with ThreadPoolExecutor(6) as pool:
+        undisturbed = list(pool.map(result, everything[::-1]))[::-1]
     with executors_lost(spark):
-        assert rows(query(spark, awkward_corpus)) == expected
+        for query, expected in zip(everything, undisturbed):
+            assert_same_table(result(query), expected)

@@ -28,8 +28,8 @@ def test_bounds_hold_and_find_the_nearest_while_entries_move(seed, entries, larg
     bounds = adaptive_bounds.search(points, codebook, b, step)
     for reach in (largest // 5 + 1, largest // 50 + 1, 0):
         moved, b = codebook + chance.integers(-reach, reach + 1, codebook.shape), max(b - 1, 0)
-        bounds, codebook = adaptive_bounds.follow(points, bounds, codebook, moved, b, step)[0], moved
-        distances = all_distances(points, codebook)
+        bounds, _ = adaptive_bounds.follow(points, bounds, codebook, moved, b, step)
+        codebook, distances = moved, all_distances(points, moved)
         assert (bounds.entries[:, 0] == distances.argmin(axis=1)).all()
         assert (np.diff(bounds.lower.astype(int)) >= 0).all()
         for place in range(b + 1):

@@ -23,7 +23,7 @@ from placemill.llm.tables import read_corpus_table
 from placemill.llm.toxicity import drop_toxic, fit_tagger, labelled_examples, tag_by_cues
 from placemill.session import build_session
 from placemill.storage.files import read_parquet
-from placemill.storage.versions import VersionedFolder
+from placemill.storage.publishing import PublishedFolder
 from placemill.storage.workspace import scratch_path, scratch_scope
 
 log = logging.getLogger(__name__)
@@ -48,12 +48,18 @@ def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def dedup_exact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the newest of texts that differ only in the case of A to Z. Null equals empty."""
+    """Keep the newest of texts that differ only in the case of A to Z. Null equals empty.
+
+    Of rows that tie on the largest id, one stays.
+    """
     return drop_exact_copies(docs, keep="largest", ignore_case=True)
 
 
 def dedup_near(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of linked SimHashes. Texts without words are one group."""
+    """Keep the first of each group of linked SimHashes. Texts without words are one group.
+
+    Of rows that tie on the smallest id, one stays.
+    """
     return drop_near_copies(
         docs, shingle_words=queries.SHINGLE_WORDS, max_distance=queries.MAX_BIT_DISTANCE
     )
@@ -97,9 +103,9 @@ def publish_sequences(spark: SparkSession, corpus: str, output: str) -> str:
 
     An earlier result is replaced in one step, and the tables between the stages are released.
     """
-    with scratch_scope(spark), VersionedFolder(spark, output).replacement() as folder:
+    with scratch_scope(spark), PublishedFolder(spark, output).replacement() as folder:
         assemble_sequences(run(spark, corpus)).write.parquet(folder)
-    return folder
+    return output
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

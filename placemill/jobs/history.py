@@ -58,7 +58,8 @@ class StoredHistory:
         starts = set(stored_files.values())
         with scratch_scope(self.spark):
             touched = measure(updates.select("row_id").distinct())
-            ranges = {own for (own,) in touched.table.select(_range_of(starts)).distinct().collect()}
+            ranges = touched.table.select(_range_of(starts)).distinct()
+            ranges = {start for (start,) in ranges.collect()}
             replaced = [name for name, start in stored_files.items() if start in ranges]
             stored = self._read_files(replaced, False).union(self._read_files(replaced, True))
 
@@ -80,7 +81,8 @@ class StoredHistory:
 
     def _read_files(self, names: Iterable[str], is_deleted: bool) -> DataFrame:
         own = [name for name in names if name.startswith(_DELETIONS) == is_deleted]
-        rows = read_parquet(self.spark, self._schema(), *[join_path(self.store.root, n) for n in own])
+        paths = [join_path(self.store.root, name) for name in own]
+        rows = read_parquet(self.spark, self._schema(), *paths)
         return rows.withColumn("is_deleted", F.lit(is_deleted))
 
     def _range_starts(self, records: DataFrame) -> set[int]:
@@ -103,7 +105,7 @@ def _range_of_file(name: str) -> int:
 
 
 def _range_of(starts: set[int]) -> Column:
-    """The greatest of the starts up to a row's id, by binary search. The first range has no limit."""
+    """The greatest of the starts up to a row's id, by binary search."""
     ascending = sorted({_LEAST_ID, *starts})
     listed = F.split(F.lit(",".join(map(str, ascending))), ",").cast("array<bigint>")
     strides = F.array(*[F.lit(1 << bit) for bit in reversed(range(len(ascending).bit_length()))])

@@ -82,7 +82,7 @@ class TreeMirror:
             found = attach(paths, stale, ["path"], "semi").select("file_name").distinct()
             holding = {name for (name,) in found.collect()}
         sizes = files.sizes_by_name(self.spark, self.store.root)
-        small = {name: sizes[name] for name in names if sizes[name] < _SMALL_SHARE * self.file_bytes}
+        small = {own: sizes[own] for own in names if sizes[own] < _SMALL_SHARE * self.file_bytes}
         return dict.fromkeys(holding, self.file_bytes - 1) | small
 
     def _read_files(self, names: list[str] | dict[str, int]) -> DataFrame:

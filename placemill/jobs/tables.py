@@ -119,9 +119,8 @@ def diff_editions(spark: SparkSession, older: str, newer: str, output: str) -> D
     See :func:`diff_tables`. Columns other than those of the city table are ignored.
     """
     require_absent(spark, output)
-    columns = ["row_id", *CITY_LAYOUT.names]
-    editions = (open_table(spark, path, SCHEMAS["cities"]).select(columns) for path in (older, newer))
-    changes = diff_tables(*editions)
+    editions = (open_table(spark, path, SCHEMAS["cities"]) for path in (older, newer))
+    changes = diff_tables(*(cities.select("row_id", *CITY_LAYOUT.names) for cities in editions))
     changes.write.parquet(output)
     return _read_back(changes, output)
 

@@ -57,9 +57,9 @@ def nearest_preceding(
 
     at_home = spots.groupBy("tile").applyInArrow(lambda own: _ask(own, tiles.value, tie), _REPLY)
     at_home = materialize(at_home, "replies")
-    visitors, hosts = _meet(at_home.where(F.col("visit").isNotNull()), spots, tile_spots)
-    abroad = visitors.cogroup(hosts).applyInArrow(lambda asked, own: _answer(asked, own, tie), _REPLY)
-    chosen = materialize(_choose(at_home.where(F.col("visit").isNull()).union(abroad), tie), "links")
+    visitors, hosts = _meet(at_home.where("visit IS NOT NULL"), spots, tile_spots)
+    abroad = visitors.cogroup(hosts).applyInArrow(lambda some, own: _answer(some, own, tie), _REPLY)
+    chosen = materialize(_choose(at_home.where("visit IS NULL").union(abroad), tie), "links")
 
     shared = chosen.where("for_others").withColumnRenamed("id", "first")
     others = attach(places, shared, _SPOT, where=F.col("id") != F.col("first"))

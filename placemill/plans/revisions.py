@@ -44,8 +44,8 @@ def link_delivery_job(spark: SparkSession, folder: str) -> DataFrame:
 def replace_regions_job(spark: SparkSession, folder: str) -> DataFrame:
     """Store the cities by country, and replace the regions that the raw delivery covers.
 
-    The delivery is applied twice, as after a retry, which changes no row. Only one copy of the table
-    is left, and any tool can read it at its path.
+    The delivery is applied twice, as after a retry, which changes no row. Only one copy of the
+    table is left, and any tool can read it at its path.
     """
     table = CountryTable(spark, scratch_path(spark, "countries"))
     table.load(read_table(spark, folder, "cities"))

@@ -81,7 +81,8 @@ CITY_HIERARCHY_JOB = f"""
         FROM places a JOIN places b ON b.rank < a.rank
     ), links AS MATERIALIZED (
         SELECT row_id, arg_min(parent, rank) AS parent, arg_min(km, rank) AS km
-        FROM pairs JOIN (SELECT row_id, min(km) AS least_km FROM pairs GROUP BY row_id) USING (row_id)
+        FROM pairs
+        JOIN (SELECT row_id, min(km) AS least_km FROM pairs GROUP BY row_id) USING (row_id)
         WHERE km <= least_km + 1e-6 GROUP BY row_id
     ), chains (row_id, population, above) AS (
         SELECT row_id, population, row_id FROM places

@@ -67,7 +67,8 @@ def _holds_job_attempts(system: fs.FileSystem, folder: fs.FileInfo) -> bool:
 
 def _has_only_folders(system: fs.FileSystem, folder: fs.FileInfo, pattern: str) -> bool:
     inside = _inside(system, folder)
-    return bool(inside) and all(not e.is_file and re.fullmatch(pattern, e.base_name) for e in inside)
+    fitting = (not entry.is_file and re.fullmatch(pattern, entry.base_name) for entry in inside)
+    return bool(inside) and all(fitting)
 
 
 def _has_file(system: fs.FileSystem, folder: fs.FileInfo, pattern: str, lead: bytes) -> bool:

@@ -109,8 +109,9 @@ def number_file_lines(listing: DataFrame, encoding: str | None = None) -> DataFr
     so_far = F.sum("count").over(Window.partitionBy("path").orderBy("offset"))
     earlier = counts.select("path", "offset", (so_far - F.col("count")).alias("earlier"))
     line_no = (F.zeroifnull("earlier") + F.col("line_index") + 1).alias("line_no")
-    lines = attach(trees.read_file_lines(listing, keep_bom=True), earlier, ["path", "offset"], "left")
-    return lines.select("path", line_no, _decoded(F.col("line"), encoding))
+    lines = trees.read_file_lines(listing, keep_bom=True)
+    placed = attach(lines, earlier, ["path", "offset"], "left")
+    return placed.select("path", line_no, _decoded(F.col("line"), encoding))
 
 
 def scan_listed_files(

@@ -168,7 +168,8 @@ def _byte_ranges(listing: DataFrame, step: int) -> DataFrame:
     """
     spark, size = listing.sparkSession, F.col("size")
     total = listing.agg(F.sum(size)).first()[0] or 0
-    tasks = max(spark.sparkContext.defaultParallelism, total // max(split_bytes(spark), CHUNK_BYTES))
+    task_bytes = max(split_bytes(spark), CHUNK_BYTES)
+    tasks = max(spark.sparkContext.defaultParallelism, total // task_bytes)
     offsets = F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0)), F.lit(step))
     length = F.least(size - F.col("offset"), F.lit(step)).alias("length")
     ranges = listing.withColumn("offset", F.explode(offsets))

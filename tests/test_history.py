@@ -59,7 +59,7 @@ def test_a_merge_reads_and_writes_only_the_ranges_of_its_feed(spark, table, tmp_
     before = files_below(output, "id_range=*/*.parquet")
     starts = {name: int(name.split("=")[1].split("/")[0]) for name in before}
     touched = {max(start for start in starts.values() if start <= own) for own in (1, 2, 3)}
-    others = {name: Path(output, name).read_bytes() for name in before if starts[name] not in touched}
+    others = {own: Path(output, own).read_bytes() for own in before if starts[own] not in touched}
     assert len(others) > 10 and max(starts.values()) >= 1000
     for name in others:
         # Corrupted for the test, so that reading the file would fail.

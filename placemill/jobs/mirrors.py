@@ -1,9 +1,11 @@
 """A compact table of all lines of a folder tree, kept current while the tree changes."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placemill.operators.small_tables import Measured, attach, measure
+from placemill.operators.small_tables import Measured, attach, keep_listed, measure
 from placemill.sources.text import number_file_lines
 from placemill.sources.trees import list_tree
 from placemill.storage import files
@@ -13,12 +15,12 @@ from placemill.storage.workspace import materialize, scratch_scope
 
 LINES_SCHEMA = "path string, line_no bigint, line string, loaded_in int"
 CHANGES_SCHEMA = "path string, change string"
-# About this much of the tree's text goes into one file of the table.
+# One file of the table is made of about this much new text, or of stored files that are rewritten.
 FILE_BYTES = 512 << 20
 
 _INDEX_SCHEMA = "path string, size bigint, modified bigint"
 # A stored file of less than this share of ``file_bytes`` is merged into the next new ones.
-_SMALL_SHARE = 1 / 32
+_SMALL_SHARE = 1 / 16
 
 
 class TreeMirror:
@@ -75,17 +77,17 @@ class TreeMirror:
         return read_parquet(self.spark, CHANGES_SCHEMA, join_path(folder, "changes"))
 
     def _files_to_rewrite(self, names: list[str], stale: Measured) -> dict[str, int]:
-        """The stored files that are small or hold stale lines, with about their bytes of text."""
+        """The stored files that are small or hold stale lines, with their sizes."""
         holding = set()
         if stale.rows:
-            paths = self._read_files(names).select("path", "_metadata.file_name").distinct()
-            found = attach(paths, stale, ["path"], "semi").select("file_name").distinct()
+            paths = self._read_files(names).select("path", "_metadata.file_name")
+            found = keep_listed(paths, stale).select("file_name").distinct()
             holding = {name for (name,) in found.collect()}
         sizes = files.sizes_by_name(self.spark, self.store.root)
-        small = {own: sizes[own] for own in names if sizes[own] < _SMALL_SHARE * self.file_bytes}
-        return dict.fromkeys(holding, self.file_bytes - 1) | small
+        least = _SMALL_SHARE * self.file_bytes
+        return {name: sizes[name] for name in names if name in holding or sizes[name] < least}
 
-    def _read_files(self, names: list[str] | dict[str, int]) -> DataFrame:
+    def _read_files(self, names: Iterable[str]) -> DataFrame:
         paths = [join_path(self.store.root, name) for name in names]
         return read_parquet(self.spark, LINES_SCHEMA, *paths)
 

@@ -153,12 +153,8 @@ def is_hidden(name: str, is_folder: bool = False) -> bool:
 
 
 def misleads_spark(spark: SparkSession, root: str) -> bool:
-    """Whether Spark would take a plain folder for a stream's log, and so read no file beside it."""
-    named = files.join_path(root, bookkeeping.STREAM_LOG)
-    if files.is_file(spark, root) or not files.exists(spark, named):
-        return False
-    system, path = locate(files.file_uri(spark, named))
-    return bookkeeping.kind_of(system, system.get_file_info(path)) is None
+    """Whether Spark would take a folder for a stream's output, and read only what its log names."""
+    return files.exists(spark, files.join_path(root, bookkeeping.STREAM_LOG))
 
 
 def _byte_ranges(listing: DataFrame, step: int) -> DataFrame:

@@ -107,7 +107,7 @@ def test_extra_columns_with_clashing_names_change_nothing(table, packing_vocabul
 def test_the_examples_in_the_guide_run(spark, awkward_corpus, vocabularies):
     modules = [module.name for module in iter_modules(llm.__path__)]
     names = {name: import_module(f"{llm.__name__}.{name}") for name in modules}
-    given = {"docs": "documents", "labels": "labels", "pages": "pages", "vectors": "embeddings"}
+    given = {"docs": "documents", "labels": "labels", "pages": "pages", "embedded": "embeddings"}
     for name, table in given.items():
         names[name] = tables.read_corpus_table(spark, awkward_corpus, table)
     guide = (Path(__file__).parents[2] / "docs" / "corpus.md").read_text("utf-8")

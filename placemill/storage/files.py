@@ -6,10 +6,14 @@ Only manifests and lists of centres are read and written directly. Tables are le
 import re
 import uuid
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+_MOVES_PER_THREAD, _MOVING_THREADS = 32, 32
+
 
 def join_path(folder: str, *names: str) -> str:
     """Append names to a path or URI."""
@@ -69,21 +73,21 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    _, paths = _paths_of(spark, system.listStatus(location))
+    return sorted(path.rpartition("/")[2] for path in paths)
 
 
 def list_files(spark: SparkSession, folder: str) -> list[str]:
     """The sorted paths, from a folder, of the files at every depth in it; none if it is missing."""
     system, location = locate(spark, folder)
-
-    def below(parent, lead: str) -> list[str]:
-        names = []
-        for status in system.listStatus(parent):
-            name = lead + status.getPath().getName()
-            names += below(status.getPath(), f"{name}/") if status.isDirectory() else [name]
-        return names
-
-    return sorted(below(location, "")) if system.exists(location) else []
+    if not system.exists(location):
+        return []
+    # Listing a file gives that file, so this goes down a level at a time until nothing changes.
+    (level, paths), before = _paths_of(spark, system.listStatus(location)), []
+    depth = paths[0].count("/") if paths else 0
+    while paths != before:
+        (level, paths), before = _paths_of(spark, system.listStatus(level)), paths
+    return sorted(path.split("/", depth)[-1] for path in paths)
 
 
 def is_hidden_path(path: str) -> bool:
@@ -143,39 +147,42 @@ def create_small_file(spark: SparkSession, path: str, text: str) -> None:
 
 
 def move_files(spark: SparkSession, targets: Mapping[str, str]) -> None:
-    """Rename files within one file system, in order. Those that are gone already are skipped."""
-    system, _ = locate(spark, next(iter(targets)))
-    for folder in {target.rpartition("/")[0] for target in targets.values()}:
-        system.mkdirs(_hadoop_path(spark, folder))
-    for paths in targets.items():
-        source, target = (_hadoop_path(spark, path) for path in paths)
-        if system.exists(source):
-            _rename(system, source, target)
+    """Rename files or folders within one file system. Those that are gone already are skipped.
 
-
-def merge_folder(spark: SparkSession, source: str, target: str, last: str) -> None:
-    """Move a folder's content into another, the name ``last`` after all others.
-
-    Nothing is overwritten, and a move that was stopped can be repeated.
+    Many are moved side by side, since an object store has to copy each.
     """
-    system, location = locate(spark, source)
+    if not targets:
+        return
+    system, _ = locate(spark, next(iter(targets)))
 
-    def merge(folder, into) -> None:
-        entries = {status.getPath().getName(): status for status in system.listStatus(folder)}
-        for name in sorted(entries, key=last.__eq__):
-            own, place = entries[name].getPath(), into.suffix(f"/{name}")
-            if not system.exists(place):
-                _rename(system, own, place)
-            elif entries[name].isDirectory():
-                merge(own, place)
+    def move(pairs: list[tuple[str, str]]) -> None:
+        for folder in {target.rpartition("/")[0] for _, target in pairs}:
+            if not system.exists(location := _hadoop_path(spark, folder)):
+                system.mkdirs(location)
+        for source, target in pairs:
+            location = _hadoop_path(spark, source)
+            if system.exists(location) and not system.rename(location, _hadoop_path(spark, target)):
+                raise OSError(f"could not move {source} to {target}")
 
-    merge(location, _hadoop_path(spark, target))
+    pairs, threads = list(targets.items()), min(len(targets) // _MOVES_PER_THREAD, _MOVING_THREADS)
+    if threads < 2:
+        move(pairs)
+        return
+    with ThreadPoolExecutor(threads) as pool:
+        list(pool.map(move, [pairs[turn::threads] for turn in range(threads)]))
 
 
-def _rename(system, source, target) -> None:
-    if not system.rename(source, target):
-        raise OSError(f"could not move {source.toString()} to {target.toString()}")
+def _paths_of(spark: SparkSession, statuses) -> tuple[object, list[str]]:
+    """The paths in a listing, as Hadoop's and as text. This takes three calls for any number."""
+    paths = _java_class(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    joined = _java_class(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return paths, joined.split("\0") if joined else []
 
 
 def _hadoop_path(spark: SparkSession, path: str):
-    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return _java_class(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+
+
+@lru_cache(maxsize=8)
+def _java_class(jvm, name: str):
+    return getattr(jvm, name)

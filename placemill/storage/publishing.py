@@ -44,7 +44,7 @@ class PublishedFolder(VersionedFolder):
         (written,) = version.part_paths()
         if files.exists(self.spark, join_path(written, SUCCESS)):
             self._set_aside(self._version(version.number - 1), set(version.shown_names()))
-            files.merge_folder(self.spark, written, self.root, last=SUCCESS)
+            self._bring_up(written)
         return version
 
     @contextmanager
@@ -62,7 +62,7 @@ class PublishedFolder(VersionedFolder):
         (written,) = Version(0, [folder], facts).part_paths()
         if not files.exists(self.spark, join_path(written, SUCCESS)):
             files.create_small_file(self.spark, join_path(written, SUCCESS), "")
-        added = [name for name in files.list_files(self.spark, written) if SUCCESS not in name]
+        added = self._data_files(written)
         going = set(before.shown_names() if only is None else only)
         shown = {own: sorted(set(names) - going) for own, names in (before.shown or {}).items()}
         shown = {own: names for own, names in (shown | {folder: added}).items() if names}
@@ -74,11 +74,25 @@ class PublishedFolder(VersionedFolder):
     def _set_aside(self, before: Version, staying: set[str]) -> None:
         if before.shown is None:
             return
-        going = [(SUCCESS, before.paths[0])]
-        going += [(name, folder) for folder, names in before.shown.items() for name in names]
+        self._move([SUCCESS], self.root, before.paths[0])
         moves = {
             join_path(self.root, name): join_path(folder, name.replace("/", "-"))
-            for name, folder in going
+            for folder, names in before.shown.items()
+            for name in names
             if name not in staying
         }
         files.move_files(self.spark, moves)
+
+    def _bring_up(self, written: str) -> None:
+        """Move what is still out of sight into place. A subfolder that is new goes as a whole."""
+        present, waiting = set(files.list_names(self.spark, self.root)), self._data_files(written)
+        moving = {name if (top := name.split("/")[0]) in present else top for name in waiting}
+        self._move(sorted(moving), written, self.root)
+        self._move([SUCCESS], written, self.root)
+
+    def _data_files(self, folder: str) -> list[str]:
+        return [name for name in files.list_files(self.spark, folder) if not name.endswith(SUCCESS)]
+
+    def _move(self, names: list[str], source: str, target: str) -> None:
+        moves = {join_path(source, name): join_path(target, name) for name in names}
+        files.move_files(self.spark, moves)

@@ -18,6 +18,7 @@ import json
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import lru_cache
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,6 +60,8 @@ class VersionedFolder:
             raise NotADirectoryError(f"the output {root} is a file")
         self.spark = spark
         self.root = root
+        # A manifest never changes, so each is read once.
+        self._version = lru_cache(maxsize=16)(self._read_version)
 
     def current(self) -> Version:
         """The newest version; number 0, with no folders, before anything is published."""
@@ -151,7 +154,7 @@ class VersionedFolder:
         names = files.list_names(self.spark, self.root)
         return {name for name in names if not files.is_hidden_path(name)}
 
-    def _version(self, number: int) -> Version:
+    def _read_version(self, number: int) -> Version:
         if number == 0:
             return Version(0, [], {})
         manifest = json.loads(files.read_small_file(self.spark, self._manifest(number)))

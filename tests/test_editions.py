@@ -8,7 +8,7 @@ import pytest
 from placemill.jobs.countries import CountryTable
 from placemill.operators.revisions import diff_tables
 from placemill.sources.tables import SCHEMAS
-from placemill.storage import files
+from placemill.storage.publishing import PublishedFolder
 from tests.gazetteers import HEADER
 from tests.helpers import another_run, files_below, rows, write_text
 
@@ -47,13 +47,13 @@ def test_a_delivery_replaces_its_regions_and_leaves_no_copy(spark, cities, deliv
 
 
 def test_a_rerun_after_a_stop_loses_no_row(spark, cities, delivery, output, monkeypatch, caplog):
-    def stop(*arguments, **options):
+    def stop(*arguments):
         raise InterruptedError
 
     stored = CountryTable(spark, output)
     with another_run(), monkeypatch.context() as patch, pytest.raises(InterruptedError):
         stored.load(cities)
-        patch.setattr(files, "merge_folder", stop)
+        patch.setattr(PublishedFolder, "_bring_up", stop)
         stored.deliver(delivery)
     stored.deliver(delivery)
     assert keys_in(output) == AFTER

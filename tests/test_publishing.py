@@ -60,15 +60,16 @@ def test_files_that_are_carried_over_go_when_they_are_replaced(spark, output):
 
 @pytest.mark.parametrize("moves", range(6))
 def test_a_stop_at_any_move_leaves_a_whole_result(spark, output, monkeypatch, moves):
-    store, rename, done = PublishedFolder(spark, output), files._rename, count()
+    store, move_files, done = PublishedFolder(spark, output), files.move_files, count()
 
-    def stop_or_rename(*arguments):
-        if next(done) == moves:
-            raise InterruptedError
-        rename(*arguments)
+    def move_or_stop(session, targets):
+        for source, target in targets.items():
+            if next(done) == moves:
+                raise InterruptedError
+            move_files(session, {source: target})
 
     publish_text(store, "a", "b", "c")
-    monkeypatch.setattr(files, "_rename", stop_or_rename)
+    monkeypatch.setattr(files, "move_files", move_or_stop)
     with pytest.raises(InterruptedError):
         publish_text(store, "d", "e", only=["part-a", "part-b"])
     assert shown_text(store) == ["c", "d", "e"]

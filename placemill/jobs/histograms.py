@@ -11,7 +11,7 @@ from placemill.operators.small_tables import keep_listed, measure
 from placemill.sources.sinks import write_report
 from placemill.sources.text import read_file_names, read_lines
 from placemill.storage.files import join_path, read_parquet, require_absent
-from placemill.storage.versions import VersionedFolder
+from placemill.storage.publishing import PublishedFolder
 from placemill.storage.workspace import checkpoint
 
 # The columns of the histogram report with their titles, and the gaps between them.
@@ -82,7 +82,7 @@ class StoredHistogram:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.store = VersionedFolder(spark, path)
+        self.store = PublishedFolder(spark, path)
 
     def summary(self) -> DataFrame:
         """``n``, ``sum_value``, ``min_value`` and ``max_value`` per ``country`` and ``bin``."""
@@ -97,7 +97,8 @@ class StoredHistogram:
 
         Given the distinct ``file_names`` of the lines, they needn't be scanned to find those.
         """
-        before, merged_files = self.store.current(), self.merged_files()
+        self.store.settled()
+        merged_files = self.merged_files()
         if file_names is None:
             file_names = lines.select("file_name").distinct()
         new_files = measure(file_names.join(merged_files, "file_name", "anti"))
@@ -106,15 +107,14 @@ class StoredHistogram:
             records = normalize_keys(parse_records(keep_listed(lines, new_files)), by)
             added = histograms.bin_summary(records, "population", by)
             summary = histograms.merge_summaries(self.summary().unionByName(added), [*by, "bin"])
-            folder = self.store.new_path()
-            summary.write.parquet(join_path(folder, "summary"))
             all_files = merged_files.union(new_files.table).hint("rebalance")
-            all_files.write.parquet(join_path(folder, "files"))
-            self.store.commit(before, [folder], main="summary")
+            with self.store.replacement(main="summary") as folder:
+                summary.write.parquet(join_path(folder, "summary"))
+                all_files.write.parquet(join_path(folder, "files"))
         return new_files.rows
 
     def _read(self, part: str) -> DataFrame:
-        paths = [join_path(folder, part) for folder in self.store.current().paths]
+        paths = self.store.result_paths(part) if self.store.current().paths else []
         return read_parquet(self.spark, self._SCHEMAS[part], *paths)
 
 

@@ -154,7 +154,8 @@ def is_hidden(name: str, is_folder: bool = False) -> bool:
 
 def misleads_spark(spark: SparkSession, root: str) -> bool:
     """Whether Spark would take a folder for a stream's output, and read only what its log names."""
-    return files.exists(spark, files.join_path(root, bookkeeping.STREAM_LOG))
+    log_folder = files.join_path(root, bookkeeping.STREAM_LOG)
+    return not files.is_file(spark, root) and files.exists(spark, log_folder)
 
 
 def _byte_ranges(listing: DataFrame, step: int) -> DataFrame:

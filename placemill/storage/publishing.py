@@ -66,7 +66,7 @@ class PublishedFolder(VersionedFolder):
         going = set(before.shown_names() if only is None else only)
         shown = {own: sorted(set(names) - going) for own, names in (before.shown or {}).items()}
         shown = {own: names for own, names in (shown | {folder: added}).items() if names}
-        self._record(Version(before.number + 1, [folder], facts, shown))
+        self.commit(before, [folder], shown, **facts)
         self.settled()
         if self.keep_versions:
             self.prune_own(self.keep_versions)

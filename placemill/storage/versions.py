@@ -108,9 +108,19 @@ class VersionedFolder:
         df.write.parquet(path)
         return path
 
-    def commit(self, after: Version, paths: Sequence[str], **facts: Any) -> None:
+    def commit(
+        self,
+        after: Version,
+        paths: Sequence[str],
+        shown: Mapping[str, Sequence[str]] | None = None,
+        **facts: Any,
+    ) -> None:
         """Make ``paths`` the version that follows ``after``; fails if another one already does."""
-        self._record(Version(after.number + 1, paths, facts))
+        inside = files.join_path(self.root, "")
+        manifest = {"folders": [path.removeprefix(inside) for path in paths], "facts": facts}
+        if shown is not None:
+            manifest["shown"] = {path.removeprefix(inside): shown[path] for path in shown}
+        files.create_small_file(self.spark, self._manifest(after.number + 1), json.dumps(manifest))
 
     @contextmanager
     def replacement(self, **facts: Any) -> Iterator[str]:
@@ -163,14 +173,6 @@ class VersionedFolder:
             shown = {files.join_path(self.root, folder): names for folder, names in shown.items()}
         return Version(number, paths, manifest["facts"], shown)
 
-    def _record(self, version: Version) -> None:
-        inside = files.join_path(self.root, "")
-        folders = [path.removeprefix(inside) for path in version.paths]
-        manifest = {"folders": folders, "facts": version.facts}
-        if (shown := version.shown) is not None:
-            manifest["shown"] = {path.removeprefix(inside): shown[path] for path in shown}
-        files.create_small_file(self.spark, self._manifest(version.number), json.dumps(manifest))
-
     def _manifest(self, number: int) -> str:
         return files.join_path(self.root, manifest_name(number))
 

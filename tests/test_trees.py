@@ -127,7 +127,7 @@ def test_a_mirror_rewrites_only_files_with_stale_lines(spark, tmp_path, output,
     before = set(part_files(output))
     write_text(Path(tree, "f7"), "revised")
     with monkeypatch.context() as stop_before_publishing:
-        stop_before_publishing.setattr(PublishedFolder, "_record", lambda *_: None)
+        stop_before_publishing.setattr(PublishedFolder, "commit", lambda *_, **facts: None)
         mirror.update(tree)
     assert rows(mirror.update(tree)) == [("f7", "rewritten")]
     assert len(before) == 4 and len(before & set(part_files(output))) == 3

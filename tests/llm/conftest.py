@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from placemill.llm import bpe, queries
+from placemill.llm import bpe, queries, toxicity
 from tests.llm import corpora
 
 
@@ -30,6 +30,18 @@ def texts(table):
     return lambda values: table("doc_id bigint, text string", enumerate(values))
 
 
+@pytest.fixture(scope="session")
+def labelled(table):
+    """Documents in three languages, of which every fifth is toxic."""
+    schema = "doc_id bigint, text string, lang string, toxic int"
+    return table(schema, corpora.labelled_documents(300))
+
+
+@pytest.fixture(scope="session")
+def tagger(labelled):
+    return toxicity.fit_tagger(toxicity.tag_by_cues(toxicity.labelled_examples(labelled, labelled)))
+
+
 @pytest.fixture(scope="session")
 def vocabularies():
     """The folder of the vocabulary files."""

@@ -18,22 +18,11 @@ from tests.llm import brute_force, corpora
 WINDOW = 1 << 16
 
 
-@pytest.fixture(scope="module")
-def labelled(table):
-    schema = "doc_id bigint, text string, lang string, toxic int"
-    return table(schema, corpora.labelled_documents(300))
-
-
 @pytest.fixture(scope="module")
 def model(labelled):
     return language.fit_languages(labelled)
 
 
-@pytest.fixture(scope="module")
-def tagger(labelled):
-    return toxicity.fit_tagger(toxicity.tag_by_cues(toxicity.labelled_examples(labelled, labelled)))
-
-
 def words_in(texts: pa.Array) -> list[str]:
     words = split_words(texts, "LMN")
     return words.vocabulary.take(words.codes).to_pylist()

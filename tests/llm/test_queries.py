@@ -50,6 +50,15 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def awkward_results(spark, awkward_corpus, vocabularies):
+    """The results of all queries and the pipeline, computed side by side."""
+    everything = [corpus_pipeline.run, *reversed(QUERIES)]
+    with ThreadPoolExecutor(6) as pool:
+        results = pool.map(lambda query: query(spark, awkward_corpus).toArrow(), everything)
+        return dict(zip(everything, results))
+
+
 @pytest.mark.parametrize("query", STATEMENTS)
 @pytest.mark.parametrize("corpus", ["sample_corpus", "awkward_corpus"])
 def test_query_equals_its_statement(request, spark, corpus, query):
@@ -63,8 +72,9 @@ def test_query_equals_its_statement(request, spark, corpus, query):
 @pytest.mark.parametrize(
     "query", [queries.predicted_languages, queries.quality_likeness, queries.toxicity_scores]
 )
-def test_every_awkward_row_gets_a_score(spark, awkward_corpus, query):
-    scored = rows(query(spark, awkward_corpus).select("doc_id", F.abs("score") < 100))
+def test_every_awkward_row_gets_a_score(awkward_results, query):
+    results = awkward_results[query].to_pylist()
+    scored = ordered((row["doc_id"], abs(row["score"]) < 100) for row in results)
     assert scored == ordered((row[0], True) for row in corpora.awkward_rows()["documents"])
 
 
@@ -114,13 +124,9 @@ def test_the_examples_in_the_guide_run(spark, awkward_corpus, vocabularies):
     exec("".join(re.findall("```python\n(.*?)```", guide, re.DOTALL)), names | {"spark": spark})
 
 
-def test_losing_all_shuffles_between_steps_changes_nothing(spark, awkward_corpus, vocabularies):
-    def result(query):
-        return query(spark, awkward_corpus).drop("spans", "sequence_id", "offset").toArrow()
-
-    everything = [*QUERIES, corpus_pipeline.run]
-    with ThreadPoolExecutor(6) as pool:
-        undisturbed = list(pool.map(result, everything[::-1]))[::-1]
+@pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run])
+def test_losing_all_shuffles_changes_nothing(spark, awkward_corpus, awkward_results, query):
     with executors_lost(spark):
-        for query, expected in zip(everything, undisturbed):
-            assert_same_table(result(query), expected)
+        # The scores inside spans could differ by rounding, which only plain columns may.
+        result = query(spark, awkward_corpus).drop("spans").toArrow()
+    assert_same_table(result, awkward_results[query].select(result.column_names))

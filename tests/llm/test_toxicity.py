@@ -18,13 +18,6 @@ from tests.helpers import rows
 from tests.llm import corpora
 
 
-@pytest.fixture(scope="module")
-def tagger(table):
-    labelled = corpora.labelled_documents(300)
-    docs = table("doc_id bigint, text string, lang string, toxic int", labelled)
-    return toxicity.fit_tagger(toxicity.tag_by_cues(toxicity.labelled_examples(docs, docs)))
-
-
 @pytest.fixture
 def rate(texts):
     def run(values, tagger):

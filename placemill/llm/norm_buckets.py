@@ -114,7 +114,12 @@ class TopProducts:
         self.verified["length"] += products.size
         hopeful = as_longs(products.max(axis=1)) >= self._scores[asking, -1]
         asking, products = asking[hopeful], as_longs(products[hopeful])
-        rows, columns = np.nonzero(products >= self._scores[asking, -1:])
+        floors = self._scores[asking, -1:]
+        # A query without a full list has no threshold yet, so it takes one from these products.
+        if len(vectors.ids) > self.k and (self._counts[asking] < self.k).any():
+            of_others = np.where(vectors.ids == own.ids[hopeful, None], _LONG.min, products)
+            floors = np.maximum(floors, np.partition(of_others, -self.k)[:, -self.k, None])
+        rows, columns = np.divmod(np.flatnonzero(products >= floors), len(vectors.ids))
         self._admit(asking[rows], vectors.ids[columns], products[rows, columns])
 
     def _verify_pairs(self, asking: np.ndarray, bucket: Vectors, columns: np.ndarray) -> None:

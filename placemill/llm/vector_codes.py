@@ -76,11 +76,11 @@ def compress_vectors(
         raise ValueError(f"it takes 1 or more parts, 0 or more rounds, 1 to {MAX_ENTRIES} entries")
     rows = integer_vectors(vectors, embedding, F.struct(key, *keep).alias("row"))
     length = F.col("dimensions")
-    dimensions = rows.where(length > 0).agg(F.mode(length, deterministic=True)).first()[0]
+    most_common = F.mode(F.when(length > 0, length), deterministic=True)
+    dimensions, are_alike = rows.agg(most_common, F.min(length) == F.max(length)).first()
     no_code = F.lit(None).cast("binary").alias("code"), F.lit(None).cast("long").alias("error")
     if dimensions is None:
         return Compressed(rows.select("row.*", *no_code), np.zeros((parts, 0, 0), np.int64))
-    uncoded = rows.where(length != dimensions).select("row", *no_code)
     state = rows.where(length == dimensions).select("row", "vector")
 
     seeds = state.orderBy(F.col("row")[key].asc_nulls_last(), "vector").limit(entries)
@@ -94,7 +94,9 @@ def compress_vectors(
         current = _next_round(state, current)
     schema = _schema(state, ["row"], _CODES)
     codes = stored.advance(state.mapInArrow(partial(_encode, current=current), schema))
-    return Compressed(codes.union(uncoded).select("row.*", "code", "error"), current.codebooks)
+    if not are_alike:
+        codes = codes.union(rows.where(length != dimensions).select("row", *no_code))
+    return Compressed(codes.select("row.*", "code", "error"), current.codebooks)
 
 
 def decode_vector(code: ColumnOrName, codebooks: np.ndarray) -> Column:

@@ -81,13 +81,14 @@ SELECT doc_id, n, form,
 FROM cut
 """
 
-BEST_MATCHES = """
-WITH finite AS MATERIALIZED (
-    SELECT vec_id, embedding::DOUBLE[] AS v FROM embeddings
+_INTEGER_VECTORS = """(
+    SELECT vec_id, label, [floor(256 * x::DOUBLE) FOR x IN embedding] AS v FROM embeddings
     WHERE list_count(embedding) = len(embedding)
-        AND len([x FOR x IN embedding IF NOT isfinite(x)]) = 0
-), vectors AS MATERIALIZED (
-    SELECT row_number() OVER () AS node, vec_id, [floor(256 * x) FOR x IN v] || [0] AS v FROM finite
+        AND len([x FOR x IN embedding IF NOT isfinite(x)]) = 0)"""
+
+BEST_MATCHES = f"""
+WITH vectors AS MATERIALIZED (
+    SELECT row_number() OVER () AS node, vec_id, v || [0] AS v FROM {_INTEGER_VECTORS}
 ), scored AS (
     SELECT q.node, q.vec_id AS query_id, c.vec_id, list_dot_product(q.v, c.v)::BIGINT AS score
     FROM vectors q JOIN vectors c ON len(q.v) = len(c.v) AND q.vec_id <> c.vec_id
@@ -97,3 +98,39 @@ SELECT query_id, (row_number() OVER (PARTITION BY node ORDER BY score DESC, vec_
     vec_id, score
 FROM scored QUALIFY rank <= 5
 """
+
+
+def _assigned(codebooks: str) -> str:
+    return f"""(
+    SELECT *, list_sum([(x[i] - c[i]) ** 2 FOR i IN range(1, len(x) + 1)]) AS squared
+    FROM parts JOIN {codebooks} USING (part)
+    QUALIFY row_number() OVER (PARTITION BY vec_id, part ORDER BY squared, entry) = 1)"""
+
+
+def _moved(codebooks: str) -> str:
+    return f"""(
+    SELECT part, entry, list(coalesce(mean, old) ORDER BY i) AS c
+    FROM (SELECT part, entry, generate_subscripts(c, 1) AS i, unnest(c) AS old FROM {codebooks})
+    LEFT JOIN (
+        SELECT part, entry, i, floor(sum(x[i]) / count(*)) AS mean
+        FROM (SELECT *, generate_subscripts(x, 1) AS i FROM {_assigned(codebooks)}) GROUP BY ALL
+    ) USING (part, entry, i)
+    GROUP BY ALL)"""
+
+
+# For vectors with distinct ids and one length, which 16 divides.
+COMPRESSED_EMBEDDINGS = f"""
+WITH parts AS MATERIALIZED (
+    SELECT vec_id, label, part, v[part * len(v) // 16 + 1:(part + 1) * len(v) // 16] AS x
+    FROM {_INTEGER_VECTORS}, range(16) AS positions (part)
+), seeds AS MATERIALIZED (
+    SELECT part, row_number() OVER (PARTITION BY part ORDER BY vec_id) - 1 AS entry, x AS c
+    FROM parts QUALIFY entry < 64
+), halfway AS MATERIALIZED {_moved("seeds")}, fitted AS MATERIALIZED {_moved("halfway")}
+SELECT vec_id, string_agg(printf('%02x', entry), '' ORDER BY part) AS code,
+    sum(squared)::BIGINT AS error,
+    (sum(sum(squared)) OVER (PARTITION BY label))::BIGINT AS label_error,
+    (SELECT sha256(string_agg(array_to_string(c::BIGINT[], ','), ',' ORDER BY part, entry))
+     FROM fitted) AS codebooks_sha256
+FROM {_assigned("fitted")} GROUP BY vec_id, label
+"""

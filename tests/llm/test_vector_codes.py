@@ -8,8 +8,9 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from placemill.llm import adaptive_bounds, queries
+from placemill.llm import adaptive_bounds, queries, queries_sql
 from placemill.llm.vector_codes import compress_vectors, decode_vector
+from tests.comparison import assert_same_table, run_sql
 from tests.helpers import rows
 from tests.llm import brute_force, corpora
 
@@ -74,6 +75,11 @@ def test_the_query_equals_brute_force(request, spark, tmp_path, corpus):
     ]
 
 
+def test_the_query_equals_its_statement(spark, sample_corpus):
+    expected = run_sql(queries_sql.COMPRESSED_EMBEDDINGS, sample_corpus, ["embeddings"])
+    assert_same_table(queries.compressed_embeddings(spark, sample_corpus).toArrow(), expected)
+
+
 @pytest.mark.parametrize(
     "entries, rounds, largest", [(32, 7, 100), (256, 1, 10**8), (1, 0, 5), (8, 2, 2**62)]
 )

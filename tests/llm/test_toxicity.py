@@ -163,7 +163,9 @@ def test_a_word_may_be_toxic_only_next_to_another(table, rate):
 
 
 def test_neighbours_tell_a_threat_from_a_pastime_and_mark_unknown_words(table, rate):
-    tagged = [("i will kill you", [0, 0, 1, 0]), ("i will kill time", [0] * 4)]
+    leads = ["i will", "you must", "they may", "let us"]
+    tagged = [(f"{lead} kill you", [0, 0, 1, 0]) for lead in leads]
+    tagged += [(f"{lead} kill time", [0] * 4) for lead in leads]
     tagged += [(f"an utter {insult}", [0, 0, 1]) for insult in corpora.INSULTS]
     tagged += [("an old friend", [0] * 3)]
     tagger = toxicity.fit_tagger(table("text string, tags array<tinyint>", tagged * 5))

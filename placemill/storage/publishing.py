@@ -63,6 +63,8 @@ class PublishedFolder(VersionedFolder):
         if not files.exists(self.spark, join_path(written, SUCCESS)):
             files.create_small_file(self.spark, join_path(written, SUCCESS), "")
         added = self._data_files(written)
+        if taken := set(added) & set(before.shown_names()):
+            raise FileExistsError(f"a new result needs new file names, unlike {min(taken)}")
         going = set(before.shown_names() if only is None else only)
         shown = {own: sorted(set(names) - going) for own, names in (before.shown or {}).items()}
         shown = {own: names for own, names in (shown | {folder: added}).items() if names}

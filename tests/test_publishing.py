@@ -56,6 +56,8 @@ def test_files_that_are_carried_over_go_when_they_are_replaced(spark, output):
     publish_text(store, "c", only=["part-a"])
     publish_text(store, "d", only=["part-b"])
     assert sorted(files_below(output, "part-*")) == ["part-c", "part-d"]
+    with pytest.raises(FileExistsError, match="part-c"):
+        publish_text(store, "c")
 
 
 @pytest.mark.parametrize("moves", range(6))

@@ -12,13 +12,12 @@ from placemill.operators.quality import quality_counters
 from placemill.operators.records import parse_records
 from placemill.operators.topk import ranked_top_k
 from placemill.sources.tables import SCHEMAS, stream_parquet
-from placemill.storage.versions import Version, VersionedFolder
 from placemill.storage.workspace import checkpoint
 from placemill.streaming.runtime import (
     SMALL_STATE,
     RunningStream,
     append_table,
-    fold_batches,
+    fold_summary,
     publish_aggregate,
 )
 
@@ -66,14 +65,12 @@ def start_top_cities(
     cities: DataFrame, output: str, k: int = 10, interval: str | None = None
 ) -> RunningStream:
     """Publish the ``k`` most populous cities so far. The published list is the only state."""
-    store = VersionedFolder(cities.sparkSession, output)
 
-    def fold(batch: DataFrame, before: Version) -> list[str]:
-        leaders = store.read(TOP_CITIES_SCHEMA, before).drop("rank")
-        return [store.write(ranked_top_k(batch.unionByName(leaders), "population", "city", k))]
+    def fold(batch: DataFrame, leaders: DataFrame) -> DataFrame:
+        return ranked_top_k(batch.unionByName(leaders.drop("rank")), "population", "city", k)
 
-    query = fold_batches(cities.select("city", "population"), store, fold, interval)
-    return RunningStream(query, lambda: store.read(TOP_CITIES_SCHEMA))
+    contenders = cities.select("city", "population")
+    return fold_summary(contenders, output, TOP_CITIES_SCHEMA, fold, interval)
 
 
 def start_center_adaptation(
@@ -95,13 +92,11 @@ def start_center_adaptation(
     if files_per_step < 1 or not half_life > 0:
         raise ValueError("files_per_step and half_life must be above 0")
     cities = stream_parquet(centers.sparkSession, table, SCHEMAS["cities"], files_per_step)
-    store = VersionedFolder(cities.sparkSession, output)
     initial = numbered_centers(centers).withColumns(
         {"initial_center": F.col("center"), "n": F.lit(0), "weight": F.lit(0.0)}
     )
 
-    def fold(batch: DataFrame, before: Version) -> list[str]:
-        model = store.read(ADAPTED_CENTERS_SCHEMA, before) if before.paths else initial
+    def fold(batch: DataFrame, model: DataFrame) -> DataFrame:
         pull = F.sum(F.col("population") - F.col("center")).alias("pull")
         arrivals = checkpoint(
             assign_nearest(batch, "population", model)
@@ -111,7 +106,7 @@ def start_center_adaptation(
         kept = 0.5 ** (arrivals.agg(sum_or_zero("arrived")).first()[0] / half_life)
         weight = F.col("weight") * kept + F.col("arrived")
         shift = F.coalesce(F.try_divide("pull", weight), F.lit(0.0))
-        moved = (
+        return (
             model.join(arrivals, "center", "left")
             .fillna({"arrived": 0})
             .select(
@@ -122,7 +117,6 @@ def start_center_adaptation(
                 weight.alias("weight"),
             )
         )
-        return [store.write(moved)]
 
-    query = fold_batches(cities.select("population"), store, fold, interval)
-    return RunningStream(query, lambda: store.read(ADAPTED_CENTERS_SCHEMA))
+    values = cities.select("population")
+    return fold_summary(values, output, ADAPTED_CENTERS_SCHEMA, fold, interval, initial=initial)

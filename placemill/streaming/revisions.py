@@ -21,11 +21,13 @@ from placemill.operators.cleaning import filter_valid
 from placemill.operators.clustering.assignment import assign_nearest
 from placemill.operators.revisions import latest_revisions
 from placemill.storage.files import escape_glob, join_path, read_parquet, size_in_bytes
+from placemill.storage.summaries import SummaryFolder
 from placemill.storage.versions import Version, VersionedFolder
 from placemill.streaming.runtime import (
     RunningStream,
     append_table,
     fold_batches,
+    fold_summary,
     large_state,
     publish_aggregate,
 )
@@ -160,7 +162,7 @@ def start_revised_histogram(
     looks up just the records that it touches, takes them out of their old classes and puts them
     into their new ones. So its cost follows its own size, and the table is never read again.
     """
-    spark, store = updates.sparkSession, VersionedFolder(updates.sparkSession, output)
+    spark = updates.sparkSession
     seed = VersionedFolder(spark, join_path(output, "_checkpoint", "seed"))
     if not seed.current().paths:
         seed.replace(cities.selectExpr("bigint(row_id) row_id", "bigint(population) population"))
@@ -174,17 +176,16 @@ def start_revised_histogram(
         updates.select("row_id", changed, "update_id", F.zeroifnull(revised))
     )
 
-    def fold(moves: DataFrame, before: Version) -> list[str]:
-        histogram = store.read(HISTOGRAM_SCHEMA, before)
-        return [store.write(_add_up(histogram.union(_decade_changes(moves))))]
+    def fold(moves: DataFrame, histogram: DataFrame) -> DataFrame:
+        return _add_up(histogram.union(_decade_changes(moves)))
 
-    query = fold_batches(_moves(versions), store, fold, interval, large_state(spark))
-    return RunningStream(query, lambda: read_revised_histogram(spark, output))
+    settings = large_state(spark)
+    return fold_summary(_moves(versions), output, HISTOGRAM_SCHEMA, fold, interval, settings)
 
 
 def read_revised_histogram(spark: SparkSession, output: str) -> DataFrame:
     """The histogram that :func:`start_revised_histogram` published last."""
-    return VersionedFolder(spark, output).read(HISTOGRAM_SCHEMA)
+    return SummaryFolder(spark, output).read(HISTOGRAM_SCHEMA)
 
 
 def _moves(versions: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from placemill.storage.files import join_path, read_parquet
+from placemill.storage.summaries import SummaryFolder
 from placemill.storage.versions import Version, VersionedFolder
 
 # A stream keeps this many of its own versions for readers that are still at work.
@@ -69,41 +70,82 @@ def publish_aggregate(
     totals: DataFrame, output: str, interval: str | None, settings: Mapping[str, str]
 ) -> RunningStream:
     """Publish the whole of a streaming aggregate after every batch."""
-    store = VersionedFolder(totals.sparkSession, output)
+    store = SummaryFolder(totals.sparkSession, output, KEEP_VERSIONS)
 
     def publish(snapshot: DataFrame, batch_id: int) -> None:
         store.replace(snapshot, batch=batch_id)
-        store.prune_own(KEEP_VERSIONS)
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(publish)
     query = _start(totals.sparkSession, writer, output, interval, settings)
     return RunningStream(query, lambda: store.read(totals.schema))
 
 
+def fold_summary(
+    rows: DataFrame,
+    output: str,
+    schema: str,
+    fold: Callable[[DataFrame, DataFrame], DataFrame],
+    interval: str | None,
+    settings: Mapping[str, str] | None = None,
+    initial: DataFrame | None = None,
+) -> RunningStream:
+    """Fold every batch into a published summary exactly once.
+
+    ``fold`` gets the batch and the summary so far, which is ``initial`` or else empty at first, and
+    returns the next.
+    """
+    store = SummaryFolder(rows.sparkSession, output, KEEP_VERSIONS)
+
+    def apply(batch: DataFrame, batch_id: int, before: Version) -> None:
+        so_far = store.read(schema, before) if before.paths or initial is None else initial
+        store.replace(fold(batch, so_far), batch=batch_id)
+
+    writer = _each_batch_once(rows, store.settled, apply)
+    query = _start(rows.sparkSession, writer, output, interval, settings)
+    return RunningStream(query, lambda: store.read(schema))
+
+
 def fold_batches(
     rows: DataFrame,
     store: VersionedFolder,
     fold: Callable[[DataFrame, Version], list[str]],
     interval: str | None,
-    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
-    """Fold every batch into a stored state exactly once.
+    """Fold every batch exactly once into a stored state that is too large to rewrite each time.
+
+    ``fold`` gets the batch and the current version, and returns the folders of the next.
+    """
+
+    def apply(batch: DataFrame, batch_id: int, before: Version) -> None:
+        store.commit(before, fold(batch, before), batch=batch_id)
+        store.prune_own(KEEP_VERSIONS)
+
+    writer = _each_batch_once(rows, store.current, apply)
+    return _start(rows.sparkSession, writer, store.root, interval, None)
+
+
+def _each_batch_once(
+    rows: DataFrame,
+    current: Callable[[], Version],
+    apply: Callable[[DataFrame, int, Version], None],
+) -> DataStreamWriter:
+    """Call ``apply`` for each batch but the one that is replayed after a stop.
 
-    ``fold`` gets the batch and the current version, and returns the folders of the next. The batch
-    number is committed with them, so a batch that is replayed after a stop is recognised.
+    That one is known by its number, which ``apply`` has to commit as the fact ``batch``.
     """
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        before = store.current()
-        if batch_id > before.facts.get("batch", -1):
-            store.commit(before, fold(batch, before), batch=batch_id)
-            store.prune_own(KEEP_VERSIONS)
+    def take(batch: DataFrame, batch_id: int) -> None:
+        before = current()
+        last = before.facts.get("batch", -1)
+        if batch_id < last:
+            raise RuntimeError(f"the checkpoint is at batch {batch_id}, but the output at {last}")
+        if batch_id > last:
+            apply(batch, batch_id, before)
         else:
             # Spark's own state only advances if the batch is computed.
             batch.write.format("noop").mode("append").save()
 
-    writer = rows.writeStream.foreachBatch(apply)
-    return _start(rows.sparkSession, writer, store.root, interval, settings)
+    return rows.writeStream.foreachBatch(take)
 
 
 def _start(

@@ -6,6 +6,7 @@ import random
 import shutil
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -13,6 +14,7 @@ from placemill.plans import streams_sql
 from placemill.sources import tables
 from placemill.sources.tables import (
     SCHEMAS,
+    open_table,
     read_model,
     read_table,
     stream_parquet,
@@ -130,6 +132,9 @@ def test_stops_around_publishing_lose_and_double_nothing(spark, awkward, tmp_pat
             with pytest.raises(StreamingQueryException, match="InterruptedError"):
                 feed.run()
     feed.assert_complete()
+    if job != "latest":
+        expected = run_sql(feed.statement, awkward)
+        assert_same_table(pq.read_table(feed.output, columns=expected.column_names), expected)
 
 
 def test_a_running_stream_of_text_publishes_as_lines_arrive(spark, tmp_path):
@@ -139,10 +144,13 @@ def test_a_running_stream_of_text_publishes_as_lines_arrive(spark, tmp_path):
     running = cities.start_log_histogram(lines, str(tmp_path / "out"), interval="100 milliseconds")
     try:
         running.query.processAllAvailable()
+        earlier = running.result(), open_table(spark, str(tmp_path / "out" / "snapshot"))
         assert rows(running.result()) == [(1000, 1, 1000, 1000, 1000)]
         Path(write_text(tmp_path / "second", CITY_LINES[4])).rename(tmp_path / "inbox" / "second")
         running.query.processAllAvailable()
         assert rows(running.result()) == [(1000, 2, 550, 1000, 100)]
+        assert rows(spark.read.parquet(str(tmp_path / "out"))) == [(1000, 2, 550, 1000, 100)]
+        assert list(map(rows, earlier)) == [[(1000, 1, 1000, 1000, 1000)]] * 2
     finally:
         running.query.stop()
     assert spark.conf.getAll == settings
@@ -170,6 +178,37 @@ def write_populations(path, populations):
     gazetteers.write_rows(path, "cities", records)
 
 
+def rank_arrivals(spark, inbox, output, population):
+    write_populations(inbox / f"{population}.parquet", [population])
+    records = stream_parquet(spark, str(inbox), SCHEMAS["cities"])
+    return cities.start_top_cities(records, output).finish()
+
+
+def test_a_restart_shows_a_summary_that_was_committed_but_not_moved(spark, tmp_path, output):
+    commit = VersionedFolder.commit
+
+    def stop_after(*args, **facts):
+        commit(*args, **facts)
+        raise InterruptedError
+
+    rank_arrivals(spark, tmp_path / "inbox", output, 5)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(VersionedFolder, "commit", stop_after)
+        rank_arrivals(spark, tmp_path / "inbox", output, 7)
+    assert rows(spark.read.parquet(output)) == [(1, "x", 5)]
+    rank_arrivals(spark, tmp_path / "inbox", output, 7)
+    assert rows(spark.read.parquet(output)) == [(1, "x", 7), (2, "x", 5)]
+
+
+def test_a_lost_checkpoint_stops_the_stream_instead_of_skipping_input(spark, tmp_path, output):
+    for population in (5, 7):
+        rank_arrivals(spark, tmp_path / "inbox", output, population)
+    copy = str(tmp_path / "copy")
+    shutil.copytree(output, copy, ignore=shutil.ignore_patterns("_checkpoint"))
+    with pytest.raises(StreamingQueryException, match="checkpoint is at batch 0"):
+        rank_arrivals(spark, tmp_path / "inbox", copy, 9)
+
+
 @pytest.mark.parametrize(
     ("half_life", "center", "weight"), [(math.inf, 20, 3), (1, 25, 2), (1e-9, 40, 1)]
 )

@@ -37,16 +37,17 @@ def with_answer(
     The levels must depend on ``keys`` alone. A model that is too large to broadcast answers each
     distinct key first, so that the rows are joined once and not for every level.
     """
-    asked = df if model.is_small else df.select(*keys).distinct()
+    fits = model.fits(["_group"])
+    asked = df if fits else df.select(*keys).distinct()
     joined, answers = asked, [f"_answer_{level}" for level in range(len(levels))]
     for level, (parts, answer) in enumerate(zip(levels, answers)):
         joined = (
             joined.withColumn("_group", _group(level, parts))
-            .join(model.for_join(), "_group", "left")
+            .join(model.for_join(["_group"]), "_group", "left")
             .select(*joined.columns, F.col("_answer").alias(answer))
         )
     answered = joined.select(*asked.columns, combine([F.col(answer) for answer in answers]))
-    return answered if model.is_small else attach(df, answered, keys)
+    return answered if fits else attach(df, answered, keys)
 
 
 def _group(level: int, keys: Sequence[ColumnOrName]) -> Column:

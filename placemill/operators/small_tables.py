@@ -5,7 +5,7 @@ a join side is computed and measured first. Within the limit it is broadcast. Be
 are shuffled, and hot keys are salted.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import add, and_
@@ -21,8 +21,12 @@ from placemill.storage.workspace import checkpoint
 BROADCAST_LIMIT_SETTING = "spark.placemill.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 << 20
 
-# What a row of a broadcast hash table takes beyond its values.
+# What a row of a broadcast hash table takes beyond its values: lengths, null marks and a link.
 _ROW_OVERHEAD = 32
+# That table doubles when it is half full, so a row has up to four slots of 16 bytes.
+_SLOT_BYTES = 64
+# A row is laid out in words of this many bytes.
+_WORD = 8
 # Hot keys are found by counting rows in this many hash buckets.
 _KEY_BUCKETS = 65_536
 # Salts land on tasks at random, so they even out only if a task has room for several.
@@ -36,20 +40,38 @@ _FILTER_VALUES = 1000
 
 @dataclass(frozen=True)
 class Measured:
-    """A table that has been computed and checkpointed, with its size."""
+    """A table that has been computed and checkpointed, with the size of each column."""
 
     table: DataFrame
     rows: int
-    size_in_bytes: int
+    column_bytes: Mapping[str, int]
+
+    @property
+    def size_in_bytes(self) -> int:
+        """The memory that the rows take."""
+        return self.rows * _ROW_OVERHEAD + sum(self.column_bytes.values())
 
     @property
     def is_small(self) -> bool:
-        """Whether the table is within the :func:`broadcast_limit`."""
+        """Whether the rows are within the :func:`broadcast_limit`. For a join see :meth:`fits`."""
         return self.size_in_bytes <= broadcast_limit(self.table.sparkSession)
 
-    def for_join(self) -> DataFrame:
-        """The table, marked for broadcast if it is small and for a sort-merge join if not."""
-        return self.table.hint("broadcast" if self.is_small else "merge")
+    def hashed_bytes(self, keys: Sequence[str] | None = None) -> int:
+        """The most that a hash table on ``keys`` fills, by default on any columns.
+
+        It holds each key a second time, beside a flag with which nulls can match.
+        """
+        wanted = {key.lower() for key in keys or self.column_bytes}
+        of_keys = [size for name, size in self.column_bytes.items() if name.lower() in wanted]
+        return self.size_in_bytes + sum(of_keys) + self.rows * (_SLOT_BYTES + _WORD * len(wanted))
+
+    def fits(self, keys: Sequence[str] | None = None) -> bool:
+        """Whether that hash table is within the :func:`broadcast_limit`."""
+        return self.hashed_bytes(keys) <= broadcast_limit(self.table.sparkSession)
+
+    def for_join(self, keys: Sequence[str] | None = None) -> DataFrame:
+        """The table, marked for broadcast if it :meth:`fits` and for a sort-merge join if not."""
+        return self.table.hint("broadcast" if self.fits(keys) else "merge")
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -67,9 +89,13 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 def measure(df: DataFrame) -> Measured:
     """Checkpoint a table, and count its rows and bytes on the way."""
     seen = Observation()
-    size = sum((_bytes(df[field.name], field.dataType) for field in df.schema), _ROW_OVERHEAD)
-    table = checkpoint(df.observe(seen, F.count("*").alias("rows"), F.sum(size).alias("bytes")))
-    return Measured(table, seen.get["rows"], seen.get["bytes"] or 0)
+    sizes = {
+        f"bytes_{at}": F.zeroifnull(F.sum(_bytes(df[field.name], field.dataType)))
+        for at, field in enumerate(df.schema)
+    }
+    totals = [total.alias(name) for name, total in ({"rows": F.count("*")} | sizes).items()]
+    table, counted = checkpoint(df.observe(seen, *totals)), seen.get
+    return Measured(table, counted["rows"], dict(zip(df.columns, map(counted.get, sizes))))
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
@@ -90,12 +116,23 @@ def attach(
     follow those of ``df``.
     """
     measured = side if isinstance(side, Measured) else measure(side)
-    if measured.is_small:
-        return _join_on(df, measured.for_join(), keys, how, where)
+    if measured.fits(keys):
+        return _join_on(df, measured.for_join(keys), keys, how, where)
+    return salted_join(df, measured.table, keys, how, where)
+
+
+def salted_join(
+    df: DataFrame,
+    side: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    where: Column | None = None,
+) -> DataFrame:
+    """:func:`attach` for a side that is never broadcast."""
     if df.isStreaming:
-        salted, repeated = _salt_all_keys(df, measured.table)
+        salted, repeated = _salt_all_keys(df, side)
     else:
-        salted, repeated = _salt_hot_keys(df, measured.table, keys)
+        salted, repeated = _salt_hot_keys(df, side, keys)
     return _join_on(salted, repeated.hint("merge"), [*keys, "_salt"], how, where).drop("_salt")
 
 
@@ -161,14 +198,14 @@ def _salt_hot_keys(
 
 
 def _bytes(value: Column, kind: DataType) -> Column:
-    """About how much memory a value takes in a row."""
+    """The memory that a value takes in a row: a word, and any content padded to whole words."""
     if isinstance(kind, (StringType, BinaryType)):
-        content = F.octet_length(value)
+        content = (F.octet_length(value) + _WORD - 1).bitwiseAND(-_WORD)
     elif isinstance(kind, StructType):
-        content = reduce(add, [_bytes(value[field.name], field.dataType) for field in kind])
+        content = reduce(add, [_bytes(value[field.name], field.dataType) for field in kind]) + _WORD
     elif isinstance(kind, ArrayType):
-        zero = F.lit(0).cast("bigint")
-        content = F.aggregate(value, zero, lambda size, item: size + _bytes(item, kind.elementType))
+        head = F.lit(2 * _WORD).cast("bigint")
+        content = F.aggregate(value, head, lambda size, item: size + _bytes(item, kind.elementType))
     else:
         content = F.lit(0)
-    return F.coalesce(content, F.lit(0)).cast("bigint") + 8
+    return F.coalesce(content, F.lit(0)).cast("bigint") + _WORD

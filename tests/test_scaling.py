@@ -59,6 +59,26 @@ def test_measuring_counts_content_that_would_compress_well(spark):
     assert 40_000 < measured.size_in_bytes < 42_000
 
 
+def test_the_limit_holds_for_the_hash_table_that_spark_builds(spark, configure):
+    # Just over a power of two, where the table has the most spare slots.
+    words = spark.range(2**20 + 1).selectExpr("concat('word', id) AS word", "id AS token")
+    measured, asked = small_tables.measure(words), words.select("word").where("token < 3")
+    bound = measured.hashed_bytes(["word"])
+
+    configure({small_tables.BROADCAST_LIMIT_SETTING: bound, "spark.sql.adaptive.enabled": "false"})
+    joined = small_tables.attach(asked, measured, ["word"])
+    assert rows(joined) == [("word0", 0), ("word1", 1), ("word2", 2)]
+    node = joined._jdf.queryExecution().executedPlan()
+    while node.nodeName() != "BroadcastExchange":
+        node = node.children().last()
+    # Spark counts the unused rest of its last page of memory too.
+    page = spark._jvm.org.apache.spark.SparkEnv.get().memoryManager().pageSizeBytes()
+    assert -0.01 * bound < node.metrics().apply("dataSize").value() - bound < page
+
+    configure({small_tables.BROADCAST_LIMIT_SETTING: bound - 1})
+    assert "SortMergeJoin" in executed_plan(small_tables.attach(asked, measured, ["word"]))
+
+
 def test_a_small_feed_is_applied_without_shuffling_the_table(spark, sample, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     cities, updates = (read_table(spark, sample, name) for name in ("cities", "city_updates"))

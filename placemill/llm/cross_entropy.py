@@ -8,7 +8,7 @@ Where there are more shards than a block should write to, relays merge the count
 and pass them on. So no task grows with the corpus, and 100 TB take two levels of relays.
 
 The texts are read once, into :mod:`placemill.llm.token_blocks`, and are never shuffled. The
-vocabulary is a table of any size, which is joined to the distinct words of each block.
+vocabulary is a table of any size, which is never broadcast; see :mod:`placemill.llm.word_lookup`.
 
 See R. Moore and W. Lewis, "Intelligent Selection of Language Model Training Data", ACL 2010.
 """
@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 from placemill.functions.columns import ColumnOrName, as_column
 from placemill.llm.text import SLICE_BYTES, bounds_of, owners_of, whole_text
 from placemill.llm.token_blocks import (
-    StoredBlocks,
     compress,
     expand,
     mark_listed,
@@ -35,8 +34,9 @@ from placemill.llm.token_blocks import (
     store_blocks,
     target_words,
 )
+from placemill.llm.word_lookup import look_up_words, read_tokens
 from placemill.operators.numbering import number_rows
-from placemill.operators.small_tables import Measured, attach, measure
+from placemill.operators.small_tables import measure
 from placemill.storage.workspace import checkpoint
 
 # There is a shard for this many n-grams of the corpus, repeats included.
@@ -115,11 +115,11 @@ def cross_entropy_difference(
         stored = mark_listed(stored, target.select(F.col(key).alias("id")))
     vocabulary = measure(shared_vocabulary(stored.marked))
 
-    blocks = _look_up_words(stored, vocabulary)
+    split = _Split(stored.tokens[1] * order // shard_ngrams + 1, max(fan_out, 2))
+    blocks = look_up_words(stored, vocabulary, _UNKNOWN, shard_ngrams, split.fan_out)
     size = vocabulary.rows + 2
     is_hashed = (size + 1) ** order > _MAX_NGRAM
     models = _Models(order, smoothing, size, is_hashed, stored.tokens, stored.documents)
-    split = _Split(stored.tokens[1] * order // shard_ngrams + 1, max(fan_out, 2))
     questions = blocks.mapInArrow(partial(_ask, models=models, split=split), _QUESTION)
     id_type = rows.schema["id"].dataType.simpleString()
     schema = f"id {id_type}, in_target boolean, serial long, n long, target double, all double"
@@ -145,21 +145,6 @@ def shared_vocabulary(blocks: DataFrame) -> DataFrame:
     return numbered.select("word", (F.col("position") + _UNKNOWN).alias("token"))
 
 
-def _look_up_words(stored: StoredBlocks, vocabulary: Measured) -> DataFrame:
-    """Replace each block's ``words`` by the codes of the ``known`` ones, and their ``tokens``."""
-    words = stored.table.select("block", F.posexplode(F.split("words", " ")).alias("code", "word"))
-    found = (
-        attach(words, vocabulary, ["word"])
-        .groupBy("block")
-        .agg(F.collect_list("code").alias("known"), F.collect_list("token").alias("tokens"))
-    )
-    return (
-        stored.marked.drop("words")
-        .join(found.hint("merge"), "block", "left")
-        .withColumns({name: F.coalesce(name, F.array()) for name in ("known", "tokens")})
-    )
-
-
 class _Block(NamedTuple):
     """Documents as n-grams. Row ``k`` of ``codes`` has those of order ``k + 1`` that end at each
     token, as indexes into the distinct, ascending ``ngrams``.
@@ -178,7 +163,7 @@ class _Block(NamedTuple):
 
 def _read_block(blocks: pa.RecordBatch | pa.Table, row: int, models: _Models) -> _Block:
     sizes, in_target = read_members(blocks, row)
-    earlier = np.insert(_read_tokens(blocks, row), np.cumsum(sizes - 1), _BOUNDARY)
+    earlier = np.insert(read_tokens(blocks, row), np.cumsum(sizes - 1), _BOUNDARY)
     by_order, base = [earlier], models.vocabulary_size + 1
     for distance in range(1, models.order):
         earlier = np.roll(earlier, 1)
@@ -202,15 +187,6 @@ def _hashed(keys: np.ndarray) -> np.ndarray:
     return pd.util.hash_array(keys).view(np.int64)
 
 
-def _read_tokens(blocks: pa.RecordBatch | pa.Table, row: int) -> np.ndarray:
-    """The token of each word of a block's texts."""
-    codes = expand(blocks["codes"][row].as_py())
-    known, tokens = (blocks[name][row].values.to_numpy() for name in ("known", "tokens"))
-    by_code = np.full(codes.max(initial=0) + 1, _UNKNOWN, np.int64)
-    by_code[known] = tokens
-    return by_code[codes]
-
-
 def _ask(
     batches: Iterator[pa.RecordBatch], models: _Models, split: _Split
 ) -> Iterator[pa.RecordBatch]:

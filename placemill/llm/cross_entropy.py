@@ -28,6 +28,7 @@ from placemill.functions.columns import ColumnOrName, as_column
 from placemill.llm.text import SLICE_BYTES, bounds_of, owners_of, whole_text
 from placemill.llm.token_blocks import (
     compress,
+    distinct,
     expand,
     mark_listed,
     read_members,
@@ -147,7 +148,7 @@ def shared_vocabulary(blocks: DataFrame) -> DataFrame:
 
 class _Block(NamedTuple):
     """Documents as n-grams. Row ``k`` of ``codes`` has those of order ``k + 1`` that end at each
-    token, as indexes into the distinct, ascending ``ngrams``.
+    token, as indexes into the distinct ``ngrams``, which ascend within each order.
 
     A window can't count what the rest of its document holds. So it has each n-gram once more, under
     a key that is private to the document, and ``own_codes`` points at those.
@@ -157,8 +158,8 @@ class _Block(NamedTuple):
     in_target: np.ndarray
     is_scored: np.ndarray  # for each token, whether it is more than the context of others
     ngrams: np.ndarray
-    codes: np.ndarray
-    own_codes: np.ndarray
+    codes: list[np.ndarray]
+    own_codes: list[np.ndarray]
 
 
 def _read_block(blocks: pa.RecordBatch | pa.Table, row: int, models: _Models) -> _Block:
@@ -178,9 +179,12 @@ def _read_block(blocks: pa.RecordBatch | pa.Table, row: int, models: _Models) ->
         is_scored[: window["lead"]], is_scored[-1] = False, window["is_last"]
         serial = blocks["serial"][row].as_py()
         by_order += [_hashed(_hashed(own) ^ serial) | _PRIVATE for own in by_order]
-    codes, ngrams = pd.factorize(np.concatenate(by_order), sort=True)
-    shared, private = np.split(codes.reshape(len(by_order), -1), [models.order])
-    return _Block(sizes, in_target, is_scored, ngrams, shared, private)
+    ngrams, codes = [], []
+    for own_ngrams, own_codes in map(distinct, by_order):
+        codes.append(own_codes + sum(map(len, ngrams)))
+        ngrams.append(own_ngrams)
+    shared, private = codes[: models.order], codes[models.order :]
+    return _Block(sizes, in_target, is_scored, np.concatenate(ngrams), shared, private)
 
 
 def _hashed(keys: np.ndarray) -> np.ndarray:
@@ -193,10 +197,12 @@ def _ask(
     for batch in batches:
         for row, number in enumerate(batch["block"].to_pylist()):
             block = _read_block(batch, row, models)
-            of_target = block.codes[:, np.repeat(block.in_target, block.sizes) & block.is_scored]
-            of_all = np.vstack([block.codes, block.own_codes])[:, block.is_scored]
-            count = partial(np.bincount, minlength=len(block.ngrams))
-            counts = np.array([count(of_target.ravel()), count(of_all.ravel())])
+            in_target = np.repeat(block.in_target, block.sizes) & block.is_scored
+            counts = np.zeros((2, len(block.ngrams)), np.int64)
+            for codes in block.codes:
+                np.add.at(counts[0], codes[in_target], 1)
+            for codes in block.codes + block.own_codes:
+                np.add.at(counts[1], codes[block.is_scored], 1)
             yield from _questions(number, 0, block.ngrams, counts, split).to_batches()
 
 
@@ -235,13 +241,13 @@ def _deal(ngrams: np.ndarray, split: _Split) -> Iterator[tuple[int, np.ndarray]]
 def _questions(
     sender: int, parent: int, ngrams: np.ndarray, counts: np.ndarray, split: _Split
 ) -> pa.Table:
-    """A row per shard with its ascending n-grams, and their counts in the target and in all."""
+    """A row per shard with the gaps between its n-grams, and their counts in target and all."""
     rows = [
         {
             "sender": sender,
             "shard": parent * split.fan_out + share,
             "ngrams": compress(np.diff(ngrams[own], prepend=0)),
-            "counts": compress(counts[:, own]),
+            "counts": compress(counts.take(own, axis=1)),
         }
         for share, own in _deal(ngrams, split)
     ]
@@ -251,10 +257,13 @@ def _questions(
 def _merge(questions: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     """The distinct n-grams in ascending order, their summed counts, and each row's indexes."""
     asked = [np.cumsum(expand(gaps)) for gaps in questions["ngrams"].to_pylist()]
-    counts = np.hstack([expand(own).reshape(2, -1) for own in questions["counts"].to_pylist()])
-    codes, ngrams = pd.factorize(np.concatenate(asked), sort=True)
-    sums = np.array([np.bincount(codes, own) for own in counts], np.int64)
-    return ngrams, sums, np.split(codes, bounds_of(list(map(len, asked)))[1:-1])
+    cuts, asked = bounds_of(list(map(len, asked)))[1:-1], np.concatenate(asked)
+    ngrams, codes = distinct(asked)
+    sums, places = np.zeros((2, len(ngrams)), np.int64), np.split(codes, cuts)
+    for own, packed in zip(places, questions["counts"].to_pylist()):
+        for of_model, counts in zip(sums, expand(packed).reshape(2, -1)):
+            np.add.at(of_model, own, counts)
+    return ngrams, sums, places
 
 
 def _answer(questions: pa.Table) -> pa.Table:
@@ -262,7 +271,7 @@ def _answer(questions: pa.Table) -> pa.Table:
 
 
 def _answers(questions: pa.Table, totals: np.ndarray, places: list[np.ndarray]) -> pa.Table:
-    counts = pa.array([compress(totals[:, own]) for own in places])
+    counts = pa.array([compress(totals.take(own, axis=1)) for own in places])
     return questions.select(["sender", "shard"]).append_column("counts", counts)
 
 
@@ -271,7 +280,7 @@ def _gather(ngrams: np.ndarray, answers: pa.Table, split: _Split) -> np.ndarray:
     totals = np.empty((2, len(ngrams)), np.int64)
     by_share = answers.sort_by("shard")["counts"].to_pylist()
     for (_, own), counts in zip(_deal(ngrams, split), by_share, strict=True):
-        totals[:, own] = expand(counts).reshape(2, -1)
+        totals[0][own], totals[1][own] = expand(counts).reshape(2, -1)
     return totals
 
 
@@ -280,11 +289,12 @@ def _score(stored: pa.Table, answers: pa.Table, models: _Models, split: _Split)
     block = _read_block(stored, 0, models)
     totals, firsts = _gather(block.ngrams, answers, split), bounds_of(block.sizes)[:-1]
     if window := stored["window"][0].as_py():
-        own_counts, own_sizes = totals[1][block.own_codes], window["document_size"]
+        own_counts = [totals[1][codes] for codes in block.own_codes]
+        own_sizes = window["document_size"]
     else:
-        with_document = owners_of(block.sizes) * len(block.ngrams) + block.codes
-        in_document, _ = pd.factorize(with_document.ravel())
-        own_counts = np.bincount(in_document)[in_document].reshape(block.codes.shape)
+        apart = owners_of(block.sizes) * len(block.ngrams)
+        in_document = (distinct(apart + codes)[1] for codes in block.codes)
+        own_counts = [np.bincount(codes).astype(np.int32)[codes] for codes in in_document]
         own_sizes = block.sizes
     columns = {
         "id": stored["ids"][0].values,
@@ -294,26 +304,29 @@ def _score(stored: pa.Table, answers: pa.Table, models: _Models, split: _Split)
     }
     for model, name in enumerate(["target", "all"]):
         chances = _chances(block, totals[model], own_counts, own_sizes, models, model)
-        columns[name] = -np.add.reduceat(np.log2(np.where(block.is_scored, chances, 1)), firsts)
+        chances[~block.is_scored] = 1
+        columns[name] = -np.add.reduceat(np.log2(chances, out=chances), firsts)
     return pa.table(columns)
 
 
 def _chances(
     block: _Block,
     totals: np.ndarray,
-    own_counts: np.ndarray,
+    own_counts: list[np.ndarray],
     own_sizes: np.ndarray | int,
     models: _Models,
     model: int,
 ) -> np.ndarray:
     """Each token's chance under one model, from which its document's own counts are taken out."""
     is_counted = block.in_target | bool(model)
-    counts = totals[block.codes] - own_counts * np.repeat(is_counted, block.sizes)
-    contexts = np.repeat(models.tokens[model] - own_sizes * is_counted, block.sizes)
     weight = models.tokens[0] / max(models.tokens[model], 1) / models.smoothing
-    chance = 1 / models.vocabulary_size
-    for of_order in counts:
-        chance = (of_order * weight + chance) / (contexts * weight + 1)
-        contexts = np.roll(of_order, 1)
-        contexts[bounds_of(block.sizes)[:-1]] = models.documents[model] - is_counted
+    contexts = np.repeat((models.tokens[model] - own_sizes * is_counted) * weight, block.sizes)
+    chance = np.full(len(contexts), 1 / models.vocabulary_size)
+    for codes, own in zip(block.codes, own_counts):
+        of_order = (totals[codes] - own * np.repeat(is_counted, block.sizes)) * weight
+        chance += of_order
+        contexts += 1
+        chance /= contexts
+        contexts[1:] = of_order[:-1]
+        contexts[bounds_of(block.sizes)[:-1]] = (models.documents[model] - is_counted) * weight
     return chance

@@ -107,15 +107,47 @@ def read_members(blocks: pa.RecordBatch | pa.Table, row: int) -> tuple[np.ndarra
 
 
 def compress(numbers: np.ndarray) -> bytes:
-    """Pack integers byte plane by byte plane, which leaves their many leading zeros in runs."""
-    planes = np.ascontiguousarray(numbers, "<i8").reshape(-1, 1).view(np.uint8).T
-    return zstandard.compress(planes.tobytes(), 1)
+    """Pack integers byte plane by byte plane, which leaves their many leading zeros in runs.
+
+    The first byte tells how many planes the largest takes. The others are left out.
+    """
+    unsigned = np.ascontiguousarray(numbers, "<i8").reshape(-1, 1).view("<u8")
+    width = (int(unsigned.max(initial=1)).bit_length() + 7) // 8
+    planes = np.ascontiguousarray(unsigned.view(np.uint8).T[:width])
+    return bytes([width]) + zstandard.compress(planes.tobytes(), 1)
 
 
 def expand(packed: bytes) -> np.ndarray:
     """The integers that were given to :func:`compress`."""
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
-    return planes.T.copy().view("<i8").ravel()
+    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
+    numbers = np.zeros((planes.shape[1], 8), np.uint8)
+    for place, plane in enumerate(planes):
+        numbers[:, place] = plane
+    return numbers.view("<i8").ravel()
+
+
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones of some 64-bit keys in ascending order, and each key's index among them.
+
+    Sorting goes through memory in order, and so beats a hash table that outgrows the CPU's cache.
+    It is faster still where each key has room to carry its own place in its lowest bits.
+    """
+    bits = len(keys).bit_length()
+    if int(keys.view(np.uint64).max(initial=0)).bit_length() + bits < 64:
+        ascending, order = keys << bits, np.arange(len(keys))
+        ascending |= order
+        ascending.sort()
+        np.bitwise_and(ascending, (1 << bits) - 1, out=order)
+        ascending >>= bits
+    else:
+        order = np.argsort(keys)
+        ascending = keys[order]
+    is_new, codes = np.ones(len(keys), bool), np.empty(len(keys), np.int32)
+    np.not_equal(ascending[1:], ascending[:-1], out=is_new[1:])
+    ranks = is_new.astype(np.int32)
+    ranks[:1] = 0
+    codes[order] = np.cumsum(ranks, out=ranks)
+    return ascending[is_new], codes
 
 
 def _as_bits(places: pa.Array) -> pa.Array:
@@ -130,8 +162,9 @@ def _split_blocks(
     for rows in (batch[run] for batch in batches for run in slices(batch["text"], window_bytes)):
         parts, whole_sizes = [], 1
         for words, lead in _with_context(rows["text"], context_words, window_bytes):
-            listed = " ".join(words.vocabulary.to_pylist())
-            parts.append((lead, words.counts + 1, pa.array([listed]), compress(words.codes)))
+            as_list = pa.ListArray.from_arrays([0, len(words.vocabulary)], words.vocabulary)
+            listed = pc.binary_join(as_list, " ")
+            parts.append((lead, words.counts + 1, listed, compress(words.codes)))
             whole_sizes += words.counts - lead
 
         in_target = rows["in_target"].to_numpy(False)

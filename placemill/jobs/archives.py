@@ -39,7 +39,32 @@ def archive_tree(
     listing = list_tree(spark, paths).files
     if len(paths) > 1 and (clash := listing.groupBy("path").count().where("count > 1").first()):
         raise ValueError(f"several files would be archived as {clash.path}")
-    PublishedFolder(spark, output).replace(read_chunks(listing, chunk_bytes).repartition(num_files))
+    chunks = read_chunks(listing, chunk_bytes).repartition(num_files)
+    PublishedFolder(spark, output).replace(chunks, chunk_bytes=chunk_bytes)
+
+
+def compare_archive(spark: SparkSession, archive: str, paths: Sequence[str]) -> DataFrame:
+    """Each ``path`` that differs between an archive and folders or files, with its ``change``.
+
+    That is ``added``, ``rewritten`` or ``removed``, as seen from the archive. No rows mean that the
+    archive holds every byte. Both sides are read in full, but only a digest per chunk is shuffled.
+    """
+    packed = open_table(spark, archive, ARCHIVE_SCHEMA)
+    chunk_bytes = PublishedFolder(spark, archive).current().facts.get("chunk_bytes", CHUNK_BYTES)
+    present = read_chunks(list_tree(spark, paths).files, chunk_bytes)
+    place, digest, old, new = ["path", "offset"], F.sha2("content", 256), F.col("old"), F.col("new")
+    change = (
+        F.when(F.count(old) == 0, "added")
+        .when(F.count(new) == 0, "removed")
+        .when(F.bool_or(~old.eqNullSafe(new)), "rewritten")
+    )
+    return (
+        packed.select(*place, digest.alias("old"))
+        .join(present.select(*place, digest.alias("new")), place, "full")
+        .groupBy("path")
+        .agg(change.alias("change"))
+        .where(F.col("change").isNotNull())
+    )
 
 
 def restore_tree(spark: SparkSession, archive: str, output: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark import cloudpickle
 
-from placemill.jobs.archives import ARCHIVE_SCHEMA, archive_tree, restore_tree
+from placemill.jobs.archives import ARCHIVE_SCHEMA, archive_tree, compare_archive, restore_tree
 from placemill.sources import trees
 from placemill.storage.versions import VersionedFolder
 from tests.helpers import part_files, rows, write_text
@@ -36,6 +36,19 @@ def test_every_file_comes_back_byte_for_byte(spark, tmp_path, output):
     assert {str(path.relative_to(target)): path.read_bytes() for path in written} == FILES
 
 
+def test_a_comparison_finds_every_kind_of_difference_and_no_other(spark, tmp_path, output):
+    kept = {"_empty": "", ".same": "abcdefghij"}
+    older = {"flipped": "abcdefgh", "grown": "abcd", "cut": "abcdefgh", "swapped": "aaaabbbb"}
+    newer = {"flipped": "abcdefgH", "grown": "abcde", "cut": "abcd", "swapped": "bbbbaaaa"}
+    states = {"older": kept | older | {"gone": ""}, "newer": kept | newer | {"_x/new": "abcde"}}
+    for state, contents in states.items():
+        for name, content in contents.items():
+            write_text(tmp_path / state / name, content)
+    archive_tree(spark, [str(tmp_path / "older")], output, num_files=2, chunk_bytes=4)
+    changes = dict.fromkeys(older, "rewritten") | {"gone": "removed", "_x/new": "added"}
+    assert dict(rows(compare_archive(spark, output, [str(tmp_path / "newer")]))) == changes
+
+
 def test_files_that_would_share_a_path_are_refused(spark, tmp_path, output):
     twins = [write_text(tmp_path / folder / "same", folder) for folder in "ab"]
     with pytest.raises(ValueError, match="same"):

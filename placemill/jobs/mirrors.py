@@ -46,11 +46,14 @@ class TreeMirror:
         """The stored lines."""
         return self.store.read(LINES_SCHEMA)
 
-    def update(self, tree: str, encoding: str | None = None) -> DataFrame:
+    def update(self, tree: str, encoding: str | None = None, by_content: bool = False) -> DataFrame:
         """Catch up with the tree, and return each ``path`` that has changed.
 
         Its ``change`` is ``added``, ``rewritten`` or ``removed``. The last report that had any rows
         stays in the part ``changes``.
+
+        A copy that keeps times can rewrite a file unnoticed. With ``by_content``, the files that
+        look untouched are therefore read too, and compared with their stored lines.
         """
         inner, outer = (files.file_uri(self.spark, own) + "/" for own in (self.store.root, tree))
         if inner.startswith(outer):
@@ -60,6 +63,9 @@ class TreeMirror:
         listing = list_tree(self.spark, [tree]).files
         with scratch_scope(self.spark):
             changes = materialize(_compare(index, listing), "changes")
+            if by_content and before.number:
+                untouched = listing.join(changes, "path", "anti")
+                changes = changes.union(materialize(self._differing(untouched, encoding), "unseen"))
             count, new_bytes = changes.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
             if before.number and not count:
                 return read_parquet(self.spark, CHANGES_SCHEMA)
@@ -76,6 +82,16 @@ class TreeMirror:
                 changes.select("path", "change").write.parquet(join_path(folder, "changes"))
         return read_parquet(self.spark, CHANGES_SCHEMA, join_path(folder, "changes"))
 
+    def _differing(self, listed: DataFrame, encoding: str | None) -> DataFrame:
+        """Those of the listed files whose lines aren't the stored ones, as in :func:`_compare`.
+
+        The hashes of a line that both sides have cancel out, so no stored line is shuffled.
+        """
+        suspects = listed.select("path", F.lit("rewritten").alias("change"), "uri", "size")
+        lines = self.read().drop("loaded_in").union(number_file_lines(suspects, encoding))
+        rests = lines.groupBy("path").agg(F.bit_xor(F.xxhash64("line_no", "line")).alias("rest"))
+        return suspects.join(rests.where("rest != 0"), "path", "semi")
+
     def _files_to_rewrite(self, names: list[str], stale: Measured) -> dict[str, int]:
         """The stored files that are small or hold stale lines, with their sizes."""
         holding = set()

@@ -134,6 +134,24 @@ def test_a_mirror_rewrites_only_files_with_stale_lines(spark, tmp_path, output,
     assert rows(mirror.read().groupBy("loaded_in").count()) == [(1, 39), (2, 1)]
 
 
+def test_a_mirror_finds_rewrites_of_equal_size_and_time_by_content(spark, tmp_path, output):
+    tree, mirror = tmp_path / "tree", TreeMirror(spark, output)
+    first = {"same": "a\na", "empty": "", "_swapped": "a\nb", "twice": "x\nx", "gone": "g"}
+    mirror.update(lay_out(tree, first), by_content=True)
+    for name, content in {"_swapped": "b\na", "twice": "y\ny"}.items():
+        stamp = (tree / name).stat().st_mtime_ns
+        os.utime(write_text(tree / name, content), ns=(stamp, stamp))
+    (tree / "gone").unlink()
+    changes = dict(rows(mirror.update(str(tree), by_content=True)))
+    assert changes == {"_swapped": "rewritten", "twice": "rewritten", "gone": "removed"}
+    assert rows(mirror.read()) == [
+        ("_swapped", 1, "b", 2),
+        ("_swapped", 2, "a", 2),
+        *[("same", number, "a", 1) for number in (1, 2)],
+        *[("twice", number, "y", 2) for number in (1, 2)],
+    ]
+
+
 def test_a_mirror_inside_its_own_tree_is_refused(spark, tmp_path, output):
     with pytest.raises(ValueError, match="outside"):
         TreeMirror(spark, output).update(str(tmp_path))

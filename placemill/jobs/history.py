@@ -2,12 +2,13 @@
 
 import re
 from collections.abc import Collection, Iterable
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from placemill.operators.history import first_versions, with_periods
+from placemill.operators.history import first_versions, in_force, with_periods
 from placemill.operators.small_tables import attach, measure
 from placemill.storage.files import join_path, read_parquet
 from placemill.storage.publishing import PublishedFolder
@@ -47,6 +48,13 @@ class StoredHistory:
         """``row_id``, ``update_id``, ``valid_from``, ``valid_to`` and the record's own columns."""
         return self.store.read(self._schema()).drop(RANGE_COLUMN)
 
+    def as_of(self, moment: datetime) -> DataFrame:
+        """The table as it stood at a moment, with the ``update_id`` that set each row.
+
+        Messages count from when they took effect, however late they were merged.
+        """
+        return in_force(self.read(), moment).drop("valid_from", "valid_to")
+
     def begin(self, table: DataFrame) -> None:
         """Store a table's rows as the first versions, unless the history has begun already."""
         if not self.store.current().paths:

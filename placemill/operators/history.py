@@ -1,6 +1,7 @@
 """The versions of records over time, as a table and its feed of revisions give them."""
 
 from collections.abc import Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -53,6 +54,17 @@ def with_periods(versions: DataFrame) -> DataFrame:
     )
 
 
+def in_force(versions: DataFrame, moment: datetime) -> DataFrame:
+    """The versions whose period holds a moment, which is in UTC unless it has a zone.
+
+    A period includes its start but not its end, and a null leaves it open at that side. This is a
+    plain filter, which reaches the scan.
+    """
+    at = F.lit(moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc))
+    start, end = F.col("valid_from"), F.col("valid_to")
+    return versions.where((start.isNull() | (start <= at)) & (end.isNull() | (end > at)))
+
+
 def daily_totals(table: DataFrame, updates: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """``n_rows``, ``nb_pop`` and ``total_pop`` per group ``as_of`` each UTC day with a change.
 

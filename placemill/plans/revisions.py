@@ -1,8 +1,11 @@
 """Setting revisions and new deliveries against the city table."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from placemill.jobs.countries import CountryTable
+from placemill.jobs.history import StoredHistory
 from placemill.jobs.matching import link_delivery
 from placemill.jobs.tables import refresh_and_report
 from placemill.operators.history import daily_totals
@@ -31,6 +34,18 @@ def population_timeline(spark: SparkSession, folder: str) -> DataFrame:
     return daily_totals(*tables, ["country"], "population")
 
 
+def city_snapshot_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The city table as it stood when March 2025 began in UTC, read from its stored history.
+
+    This restates a monthly edition: a February change counts even if it was sent weeks later.
+    """
+    cities, feed = _table_and_feed(spark, folder)
+    history = StoredHistory(spark, scratch_path(spark, "history"))
+    history.begin(cities)
+    history.merge(feed)
+    return history.as_of(datetime(2025, 3, 1))
+
+
 def link_delivery_job(spark: SparkSession, folder: str) -> DataFrame:
     """Link every raw record to the known city that it most likely describes.
 

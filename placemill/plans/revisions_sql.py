@@ -44,6 +44,18 @@ POPULATION_TIMELINE = f"""
     SELECT as_of, {folded("country")} AS country, count(*) AS n_rows, {POPULATION_COUNTERS}
     FROM snapshots WHERE NOT is_deleted GROUP BY ALL"""
 
+CITY_SNAPSHOT_JOB = """
+    WITH versions AS (FROM city_updates UNION ALL BY NAME SELECT *, false AS is_deleted FROM cities
+    ), latest AS (
+        SELECT * FROM versions
+        WHERE changed_at IS NULL OR epoch_us(changed_at) <= epoch_us(TIMESTAMP '2025-03-01')
+        QUALIFY row_number() OVER (
+            PARTITION BY row_id ORDER BY changed_at DESC NULLS LAST, update_id DESC NULLS LAST) = 1
+    )
+    SELECT row_id, update_id, country, city, accent_city, region_code,
+           population, latitude, longitude
+    FROM latest WHERE NOT is_deleted"""
+
 # DuckDB's own edit distance counts bytes, so one edit is spelt out: beyond their first difference,
 # the names agree once a character is skipped in either or both.
 LINK_DELIVERY_JOB = f"""

@@ -15,7 +15,7 @@ from placemill.operators.matching import link_places
 from placemill.sources.tables import SCHEMAS, open_table
 from placemill.sources.text import scan_lines
 from tests import brute_force
-from tests.helpers import files_below, rows, write_text
+from tests.helpers import files_below, plan_of, rows, write_text
 
 FEED = "row_id long, update_id long, changed_at timestamp, is_deleted boolean, g string, v long"
 RECORDS = "row_id bigint, g string, v bigint"
@@ -49,6 +49,22 @@ def test_late_messages_correct_the_stored_periods(spark, table, output, order):
     ]
 
 
+def test_a_snapshot_has_the_versions_in_force_at_its_moment(spark, table, output):
+    history = StoredHistory(spark, output)
+    history.begin(table(RECORDS, [(1, "a", 10), (2, "a", 5)]))
+    history.merge(table(FEED, sum(DELIVERIES, [])))
+    set_by = {
+        hour(-2): {1: None, 2: 15},
+        hour(-1): {1: 10, 2: 15},
+        hour(25) - timedelta(microseconds=1): {1: 10, 2: 15, 3: 14},
+        hour(25).replace(tzinfo=None): {2: 15, 3: 14},
+        hour(50).astimezone(timezone(timedelta(hours=-5))): {1: 12, 2: 15, 3: 14},
+    }
+    for moment, expected in set_by.items():
+        assert rows(history.as_of(moment).select("row_id", "update_id")) == list(expected.items())
+    assert "Exchange" not in plan_of(history.as_of(hour(0)))
+
+
 def test_a_merge_reads_and_writes_only_the_ranges_of_its_feed(spark, table, tmp_path, output):
     records = table(RECORDS, [(number, "a", 1) for number in range(-100, 300)])
     appended = [(number, number, hour(2), False, "c", 3) for number in range(1000, 1100)]

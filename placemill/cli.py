@@ -4,6 +4,7 @@ import argparse
 import inspect
 import sys
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -25,7 +26,7 @@ from placemill.session import build_session
 from placemill.sources.tables import SCHEMAS, open_table, stream_parquet
 from placemill.sources.text import read_line_stream
 from placemill.storage.versions import VersionedFolder
-from placemill.storage.workspace import scratch_scope
+from placemill.storage.workspace import checkpoint, scratch_scope
 from placemill.streaming import cities as city_streams
 from placemill.streaming import revisions as revision_streams
 
@@ -48,6 +49,9 @@ _ARGUMENTS = {
     "export": {"help": "the folder to publish the city text files in"},
     "replace": {"action": "store_true", "help": "publish, replacing an earlier result"},
     "everything": {"action": "store_true", "help": "also read checksums and other bookkeeping"},
+    "by_content": {"action": "store_true", "help": "also compare files of unchanged size and time"},
+    "history": {"help": "the output of the history command"},
+    "moment": {"type": datetime.fromisoformat, "help": "as in 2025-03-01T12:00, by default in UTC"},
     "table": {"help": "a Parquet table"},
     "older": {"help": "the earlier edition of the city table"},
     "newer": {"help": "the later edition of the city table"},
@@ -179,9 +183,10 @@ def compact(spark, tree, output, num_files, encoding=None, everything=False):
 
 
 @_command
-def sync(spark, tree, output, encoding=None):
+def sync(spark, tree, output, encoding=None, by_content=False):
     """Bring a table of all lines of a tree up to date, and print the files that changed."""
-    _print_rows(TreeMirror(spark, output).update(tree, encoding).select("change", "path"))
+    changes = TreeMirror(spark, output).update(tree, encoding, by_content)
+    _print_rows(changes.select("change", "path"))
 
 
 @_command
@@ -204,6 +209,15 @@ def archive(spark, sources, output, num_files):
     archives.archive_tree(spark, sources, output, num_files)
 
 
+@_command
+def verify(spark, archive, sources):
+    """Compare an archive with folder trees byte for byte, and fail if any file differs."""
+    changes = checkpoint(archives.compare_archive(spark, archive, sources))
+    _print_rows(changes.select("change", "path"))
+    if not changes.isEmpty():
+        raise ValueError(f"the archive {archive} differs from {', '.join(sources)}")
+
+
 @_command
 def restore(spark, archive, output):
     """Unpack an archive into a new folder."""
@@ -259,6 +273,12 @@ def history(spark, table, updates, output):
     stored.merge(open_table(spark, updates))
 
 
+@_command
+def snapshot(spark, history, moment, output):
+    """Write the table as it stood at a moment, from its stored history."""
+    StoredHistory(spark, history).as_of(moment).write.parquet(output)
+
+
 @_command
 def diff(spark, older, newer, output):
     """Write the additions, revisions and deletions between two editions, and print how many."""

@@ -91,6 +91,21 @@ def test_versions_tells_the_current_folder_from_the_superseded(run, capsys):
     assert capsys.readouterr().out == f"current\t{new}\nsuperseded\t{old}\n"
 
 
+def test_verify_fails_only_for_an_archive_that_differs(run, capsys):
+    assert [run("archive {cities} {out} 1"), run("verify {out} {cities}")] == [0, 0]
+    assert capsys.readouterr().out == ""
+    assert run("verify {out} {regions}") == 1
+    assert capsys.readouterr().out == "added\tregions.txt\nremoved\tcities.txt\n"
+
+
+def test_a_snapshot_after_all_revisions_is_the_revised_table(spark, run, awkward, output):
+    commands = ["history {table} {updates} {out}", "snapshot {out} 2999-01-01T00:00 {out}-then"]
+    assert list(map(run, commands)) == [0, 0]
+    snapshot, revised = open_table(spark, f"{output}-then"), upsert_city_updates(spark, awkward)
+    set_by = ["row_id", "update_id"]
+    assert rows(snapshot.select(set_by)) == rows(revised.select(set_by))
+
+
 def test_a_command_reads_only_the_last_merge_at_the_named_path(run, capsys, tmp_path):
     two = write_text(tmp_path / "two", "\n".join(CITY_LINES[1:3]))
     for command in ("merge {cities} {out}", f"merge {two} {{out}}", "clean {out} {out}-once"):

@@ -1,11 +1,12 @@
 """Linking a raw delivery to the city table."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from placemill.operators.joins import REGION_KEY
 from placemill.operators.matching import link_places
+from placemill.operators.membership import split_listed
 from placemill.operators.records import parse_records
+from placemill.operators.small_tables import measure
 from placemill.sources.sinks import write_lines
 from placemill.sources.text import read_lines
 from placemill.storage.files import join_path
@@ -24,9 +25,10 @@ def link_delivery(
     store = PublishedFolder(spark, output)
     with scratch_scope(spark), store.replacement(main="links") as folder:
         records = parse_records(read_lines(spark, cities, numbered=True, encoding=encoding))
-        matches = link_places(records, table, "line_id", REGION_KEY)
-        linked = records.select("line_id", "line").join(matches, "line_id", "left")
-        linked = materialize(linked, "linked")
-        linked.drop("line").write.parquet(join_path(folder, "links"))
-        write_lines(linked.where(F.col("row_id").isNull()), join_path(folder, "unmatched"))
-    return store.read(linked.drop("line").schema)
+        matches = materialize(link_places(records, table, "line_id", REGION_KEY), "matches")
+        links = records.select("line_id").join(matches, "line_id", "left")
+        links.write.parquet(join_path(folder, "links"))
+        matched = measure(matches.dropna(subset=["line_id", "row_id"]).select("line_id"))
+        _, unmatched = split_listed(records.select("line_id", "line"), matched)
+        write_lines(unmatched, join_path(folder, "unmatched"))
+    return store.read(links.schema)

@@ -1,10 +1,12 @@
 """Linking records to the known places that they describe, despite small differences in spelling.
 
-Names are matched once per distinct spelling, by equi-joins on the name with one character left out.
-Only then are the places with the best names compared by distance.
+Names are matched once per distinct spelling, by an equi-join on the name with a gap in it. The gap
+is half of the name, and is narrowed only where many names agree on the rest. Only then are the
+places with the best names compared by distance.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,14 +16,19 @@ from pyspark.sql import functions as F
 from placemill.functions.geometry import squared_distance
 from placemill.functions.keys import key_part
 from placemill.functions.validity import is_located
-from placemill.operators.small_tables import attach
+from placemill.operators.membership import split_listed
+from placemill.operators.small_tables import attach, measure, measure_large
 from placemill.operators.spatial.nearest import TILE, cut_tiles
 from placemill.storage.workspace import materialize
 
 # A record is compared with about this many places of one name at most. More are cut into tiles.
 TILE_PLACES = 256
+# A name is compared with this many known ones at a gap at most. With more, the gap is halved.
+GAP_NAMES = 128
 
 _NAME = ["block", "name"]
+# How many characters of the known name lie before a gap, within it and after it.
+_GAP = ["before", "width", "after"]
 
 
 def fold_name(name: str) -> Column:
@@ -41,6 +48,7 @@ def link_places(
     record_id: str,
     by: Sequence[str],
     tile_places: int = TILE_PLACES,
+    gap_names: int = GAP_NAMES,
 ) -> DataFrame:
     """Each ``record_id`` that has a candidate, with the best one's ``row_id, edits, distance``.
 
@@ -49,13 +57,15 @@ def link_places(
     ``row_id``. The distance is null, and comes last, unless both lie on the globe.
     """
     asked, known = _prepared(records, record_id, by), _prepared(places, "row_id", by)
-    names = known.groupBy(*_NAME).agg(F.min("id").alias("site"))
-    pairs = attach(asked, _similar_names(asked.select(_NAME).distinct(), names), _NAME)
-    pairs = pairs.withColumn("name", F.col("known_name")).drop("known_name")
+    similar = measure_large(_similar_names(asked, known, gap_names), "similar")
+    pairs = attach(_named_like(asked, similar.table, "name"), similar, _NAME)
+    pairs = _stored_by_name(pairs.drop("name").withColumnRenamed("known_name", "name"), "pairs")
 
-    sites = known.where("x IS NOT NULL").groupBy(*_NAME, "x", "y").agg(F.min("id").alias("id"))
+    sites = _named_like(known.where("x IS NOT NULL"), similar.table, "known_name")
+    sites = _stored_by_name(sites.groupBy(*_NAME, "x", "y").agg(F.min("id").alias("id")), "sites")
     points, sites = cut_tiles(pairs.where("x IS NOT NULL").drop("site"), sites, tile_places, _NAME)
     sites = sites.withColumnsRenamed({"id": "site", "x": "site_x", "y": "site_y"})
+    sites = measure_large(sites, "tiled")
     squared = squared_distance(["x", "y"], ["site_x", "site_y"]).alias("squared")
     measured = attach(points, sites, [*_NAME, *TILE]).select("id", "edits", squared, "site")
     # Without a distance, the first place of each name is the one to beat.
@@ -76,30 +86,76 @@ def _prepared(df: DataFrame, key: str, by: Sequence[str]) -> DataFrame:
         F.when(is_located(), F.col("latitude")).alias("x"),
         F.when(is_located(), F.col("longitude")).alias("y"),
     )
-    return materialize(rows.where(F.col("name") != ""), "folded")
+    return _stored_by_name(rows.where(F.col("name") != ""), "folded")
 
 
-def _similar_names(asked: DataFrame, known: DataFrame) -> DataFrame:
-    """Each asked name's ``known_name`` at no edit, or failing that all those at one."""
-    same = asked.join(known, _NAME).withColumns({"known_name": F.col("name"), "edits": F.lit(0)})
+def _stored_by_name(rows: DataFrame, label: str) -> DataFrame:
+    """A scratch table in the order of names, in which it and its shuffles compress far better."""
+    return materialize(rows.sortWithinPartitions(_NAME), label)
+
+
+def _named_like(rows: DataFrame, names: DataFrame, column: str) -> DataFrame:
+    """The rows whose name has the hash of one of these, which spares the others a shuffle."""
+    hashes = measure(names.select(F.xxhash64("block", column).alias("hash")).distinct())
+    return split_listed(rows.withColumn("hash", F.xxhash64(*_NAME)), hashes)[0].drop("hash")
+
+
+def _similar_names(asked: DataFrame, known: DataFrame, gap_names: int) -> DataFrame:
+    """Each asked name's ``known_name`` at no edit, or failing that all those at one.
+
+    ``site`` is the first place of that name. A pair that meets at two gaps comes twice.
+    """
+    uses = known.select(*_NAME, F.lit(True).alias("is_known"), "id")
+    uses = uses.union(asked.select(*_NAME, F.lit(False), F.lit(None)))
+    names = uses.groupBy(_NAME).agg(
+        F.bool_or("is_known").alias("is_known"),
+        F.bool_or(~F.col("is_known")).alias("is_asked"),
+        F.min("id").alias("site"),
+    )
+    names = _stored_by_name(names, "names")
+    same = names.where("is_asked AND is_known").select(*_NAME, "name", "site", F.lit(0))
+
+    gaps = _with_gaps(names.drop("is_asked"), gap_names)
+    new, listed = gaps.where("NOT is_known").alias("new"), gaps.where("is_known").alias("listed")
+    meets = (_around_gap("new.") == _around_gap("listed.")) & F.expr("new.block = listed.block")
     close = (
-        _with_gaps(asked.join(known, _NAME, "anti"))
-        .join(_with_gaps(known).withColumnRenamed("name", "known_name"), ["block", "gap"])
-        .where(F.levenshtein("name", "known_name", threshold=1) == 1)
-        .drop("gap")
+        new.join(listed.hint("merge"), meets)
+        .where(F.levenshtein("new.name", "listed.name", threshold=1) == 1)
+        .select("new.block", "new.name", "listed.name", "listed.site", F.lit(1))
     )
-    return same.unionByName(close.withColumn("edits", F.lit(1))).distinct()
+    result = [*_NAME, "known_name", "site", "edits"]
+    return same.toDF(*result).union(close.toDF(*result))
 
 
-def _with_gaps(names: DataFrame) -> DataFrame:
-    """Each name under a hash of the text before and after every ``gap`` in it.
+def _with_gaps(names: DataFrame, gap_names: int) -> DataFrame:
+    """Each name with a few gaps. A new and a known name one edit apart agree around one of them.
 
-    A gap takes the place of a character, or lies between two. Names share one if they are at most
-    one edit apart, so no more names meet at a gap than there are characters to fill it.
+    The gaps of a known name cover it, so the edit falls into one. A new name is cut like the known
+    ones of its own length and of the two next to it. A gap of one character is never halved, but no
+    more known names meet there than there are characters to fill it.
     """
-    before, after = F.left("name", "at"), F.substr("name", F.col("at") + F.col("width") + 1)
-    return (
-        names.withColumn("width", F.explode(F.array(F.lit(0), F.lit(1))))
-        .withColumn("at", F.explode(F.sequence(F.lit(0), F.length("name") - F.col("width"))))
-        .select(*names.columns, F.xxhash64(before, after).alias("gap"))
-    )
+    length, leeway = F.length("name"), (~F.col("is_known")).cast("int")
+    whole = names.withColumn("width", F.explode(F.sequence(length - leeway, length + leeway)))
+    wide, settled = whole.withColumns({"before": F.lit(0), "after": F.lit(0)}), []
+    while True:
+        gaps = _halved(wide).withColumn("around", _around_gap())
+        sizes = gaps.where("is_known AND width > 1").groupBy("around").count()
+        crowded = measure(sizes.where(F.col("count") > gap_names).select("around"))
+        if not crowded.rows:
+            return reduce(DataFrame.unionByName, settled, gaps).drop("around")
+        settled.append(attach(gaps, crowded, ["around"], "anti"))
+        wide = materialize(attach(gaps, crowded, ["around"], "semi").drop("around"), "gaps")
+
+
+def _halved(gaps: DataFrame) -> DataFrame:
+    before, width, after = map(F.col, _GAP)
+    half = F.shiftright(width, 1)
+    halves = [(before, half, after + width - half), (before + half, width - half, after)]
+    both = F.array(*[F.struct(*[n.alias(name) for n, name in zip(own, _GAP)]) for own in halves])
+    return gaps.select(*gaps.drop(*_GAP).columns, F.inline(both)).where("width > 0")
+
+
+def _around_gap(table: str = "") -> Column:
+    """A hash of the block, the gap's width and the text on either side of it."""
+    block, name, before, width, after = (F.col(table + column) for column in _NAME + _GAP)
+    return F.xxhash64(block, before, width, F.left(name, before), F.right(name, after))

@@ -5,7 +5,7 @@ a join side is computed and measured first. Within the limit it is broadcast. Be
 are shuffled, and hot keys are salted.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import add, and_
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from placemill.storage.workspace import checkpoint
+from placemill.storage.workspace import checkpoint, materialize
 
 BROADCAST_LIMIT_SETTING = "spark.placemill.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 << 20
@@ -88,13 +88,22 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 def measure(df: DataFrame) -> Measured:
     """Checkpoint a table, and count its rows and bytes on the way."""
+    return _measured(df, checkpoint)
+
+
+def measure_large(df: DataFrame, label: str) -> Measured:
+    """:func:`measure` by way of a scratch table, which takes much less disk than a checkpoint."""
+    return _measured(df, lambda rows: materialize(rows, label))
+
+
+def _measured(df: DataFrame, store: Callable[[DataFrame], DataFrame]) -> Measured:
     seen = Observation()
     sizes = {
         f"bytes_{at}": F.zeroifnull(F.sum(_bytes(df[field.name], field.dataType)))
         for at, field in enumerate(df.schema)
     }
     totals = [total.alias(name) for name, total in ({"rows": F.count("*")} | sizes).items()]
-    table, counted = checkpoint(df.observe(seen, *totals)), seen.get
+    table, counted = store(df.observe(seen, *totals)), seen.get
     return Measured(table, counted["rows"], dict(zip(df.columns, map(counted.get, sizes))))
 
 

@@ -1,8 +1,10 @@
 """Looking at results, files and plans."""
 
+from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import DataFrameWriter, SparkSession
@@ -73,6 +75,24 @@ def recorded_plans() -> Iterator[list[str]]:
         yield plans
 
 
+@contextmanager
+def counted_shuffles(spark: SparkSession) -> Iterator[Counter]:
+    """The ``rows`` and ``bytes`` that a block has shuffled, once it has ended."""
+    context, tag, totals = spark.sparkContext, uuid4().hex, Counter()
+    context.addJobTag(tag)
+    try:
+        yield totals
+    finally:
+        context.removeJobTag(tag)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = context._jsc.sc().statusTracker().getJobIdsForTag(tag)
+    for number in {own for job in jobs for own in context.statusTracker().getJobInfo(job).stageIds}:
+        # Stages that were skipped are the first that Spark forgets.
+        if context.statusTracker().getStageInfo(number):
+            stage = context._jsc.sc().statusStore().lastStageAttempt(number)
+            totals.update(rows=stage.shuffleWriteRecords(), bytes=stage.shuffleWriteBytes())
+
+
 @contextmanager
 def executors_lost(spark: SparkSession) -> Iterator[None]:
     """Drop all shuffle output and cached blocks before every step of a block."""

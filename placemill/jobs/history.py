@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from placemill.operators.history import first_versions, in_force, with_periods
-from placemill.operators.small_tables import attach, measure
+from placemill.operators.membership import split_listed
+from placemill.operators.small_tables import measure
 from placemill.storage.files import join_path, read_parquet
 from placemill.storage.publishing import PublishedFolder
 from placemill.storage.workspace import materialize, scratch_scope
@@ -17,6 +18,8 @@ from placemill.storage.workspace import materialize, scratch_scope
 # The average number of records in a range of ids, which is what a merge rewrites at a time.
 RANGE_RECORDS = 1_000_000
 RANGE_COLUMN = "id_range"
+# Rows are written by the tasks that read them, unless that makes more files a range than this.
+RANGE_FILES = 12
 
 _DELETIONS = "_deletions"
 _LEAST_ID = -(2**63)
@@ -27,7 +30,8 @@ class StoredHistory:
 
     The path reads as that table, in a folder per range of ``row_id``. A merge reads and rewrites
     only the ranges that its messages fall into. A range starts at every id whose hash is divisible
-    by ``range_records``, so ranges stay about even however ids are spread or added.
+    by ``range_records``, so ranges stay about even however ids are spread or added. Within them,
+    only the records that have a message are shuffled, and the others are copied.
 
     Deletions are kept out of sight, since they still end the periods of messages that come late.
     Both are published together, so a merge that stops midway can simply be repeated. Neither the
@@ -58,7 +62,8 @@ class StoredHistory:
     def begin(self, table: DataFrame) -> None:
         """Store a table's rows as the first versions, unless the history has begun already."""
         if not self.store.current().paths:
-            self._publish({"": first_versions(table)}, self._range_starts(table), replaced=[])
+            versions = _in_ranges(first_versions(table), self._range_starts(table))
+            self._publish({"": _in_few_files(versions)}, replaced=[])
 
     def merge(self, updates: DataFrame) -> None:
         """Add messages. Only the records that they touch have their periods worked out anew."""
@@ -71,15 +76,20 @@ class StoredHistory:
             replaced = [name for name, start in stored_files.items() if start in ranges]
             stored = self._read_files(replaced, False).union(self._read_files(replaced, True))
 
-            known = attach(stored, touched, ["row_id"], "semi").drop("valid_to")
+            known, untouched = split_listed(stored, touched)
+            known = known.drop("valid_to")
             arrived = updates.withColumnRenamed("changed_at", "valid_from").select(known.columns)
             revised = materialize(with_periods(known.union(arrived)), "periods")
-            merged = attach(stored, touched, ["row_id"], "anti").unionByName(revised)
-            parts = {
-                part: merged.where(F.col("is_deleted") == bool(part)).drop("is_deleted")
-                for part in ("", _DELETIONS)
-            }
-            self._publish(parts, ranges | self._range_starts(touched.table), replaced)
+
+            starts, parts = ranges | self._range_starts(touched.table), {}
+            for part in ("", _DELETIONS):
+                is_own = F.col("is_deleted") == bool(part)
+                copied, new = (
+                    _in_ranges(rows.where(is_own).drop("is_deleted"), starts)
+                    for rows in (untouched, revised)
+                )
+                parts[part] = _in_few_files(copied).unionByName(_gathered(new))
+            self._publish(parts, replaced)
 
     def _schema(self) -> StructType:
         facts = self.store.current().facts
@@ -98,14 +108,26 @@ class StoredHistory:
         starting = ids.where(F.xxhash64("row_id") % self.range_records == 0)
         return {row_id for (row_id,) in starting.distinct().collect()}
 
-    def _publish(
-        self, parts: dict[str, DataFrame], starts: set[int], replaced: Collection[str]
-    ) -> None:
-        with self.store.replacement(only=replaced, schema=parts[""].schema.jsonValue()) as folder:
+    def _publish(self, parts: dict[str, DataFrame], replaced: Collection[str]) -> None:
+        schema = parts[""].drop(RANGE_COLUMN).schema
+        with self.store.replacement(only=replaced, schema=schema.jsonValue()) as folder:
             for part, rows in parts.items():
-                ranged = rows.withColumn(RANGE_COLUMN, _range_of(starts))
-                writer = ranged.hint("rebalance", RANGE_COLUMN).write.partitionBy(RANGE_COLUMN)
-                writer.parquet(join_path(folder, part))
+                rows.write.partitionBy(RANGE_COLUMN).parquet(join_path(folder, part))
+
+
+def _in_ranges(rows: DataFrame, starts: set[int]) -> DataFrame:
+    return rows.withColumn(RANGE_COLUMN, _range_of(starts))
+
+
+def _gathered(ranged: DataFrame) -> DataFrame:
+    return ranged.hint("rebalance", RANGE_COLUMN)
+
+
+def _in_few_files(ranged: DataFrame) -> DataFrame:
+    """Gather each range's rows only if they are scattered over too many tasks."""
+    files = ranged.select(RANGE_COLUMN, F.spark_partition_id()).distinct()
+    count, ranges = files.agg(F.count("*"), F.count_distinct(RANGE_COLUMN)).collect()[0]
+    return _gathered(ranged) if count > RANGE_FILES * ranges else ranged
 
 
 def _range_of_file(name: str) -> int:

@@ -12,10 +12,11 @@ from placemill.jobs.history import StoredHistory
 from placemill.jobs.matching import link_delivery
 from placemill.operators.history import daily_totals
 from placemill.operators.matching import link_places
+from placemill.operators.small_tables import BROADCAST_LIMIT_SETTING
 from placemill.sources.tables import SCHEMAS, open_table
 from placemill.sources.text import scan_lines
 from tests import brute_force
-from tests.helpers import files_below, plan_of, rows, write_text
+from tests.helpers import counted_shuffles, files_below, plan_of, rows, write_text
 
 FEED = "row_id long, update_id long, changed_at timestamp, is_deleted boolean, g string, v long"
 RECORDS = "row_id bigint, g string, v bigint"
@@ -91,6 +92,25 @@ def test_a_merge_reads_and_writes_only_the_ranges_of_its_feed(spark, table, tmp_
     assert rows(ranged.read()) == rows(whole.read())
 
 
+def test_a_feed_beyond_the_broadcast_limit_shuffles_only_its_records(
+    spark, table, output, configure
+):
+    configure({BROADCAST_LIMIT_SETTING: 5000})
+    history = StoredHistory(spark, output, range_records=10_000)
+    history.begin(spark.range(50_000).selectExpr("id AS row_id", "'a' AS g", "id AS v"))
+    revised = range(0, 50_000, 250)
+    with counted_shuffles(spark) as shuffled:
+        history.merge(table(FEED, [(own, own, hour(1), False, "b", 0) for own in revised]))
+    assert 0 < shuffled["rows"] < 25 * len(revised)
+    assert history.read().count() == 50_000 + len(revised)
+    assert rows(history.read().where("valid_to IS NOT NULL").select("v")) == list(zip(revised))
+
+
+def test_a_range_that_is_scattered_over_many_tasks_is_gathered(spark, output):
+    StoredHistory(spark, output).begin(spark.range(0, 400, 1, 40).toDF("row_id"))
+    assert len(files_below(output, "id_range=*/*.parquet")) == 1
+
+
 def test_totals_are_carried_over_days_without_a_change(table):
     records, feed = table(RECORDS, [(1, "a", 10), (2, "c", 5)]), table(FEED, sum(DELIVERIES, []))
     assert rows(daily_totals(records, feed, ["g"], "v")) == [

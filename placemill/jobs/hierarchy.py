@@ -12,6 +12,9 @@ from placemill.storage.workspace import materialize, scratch_scope
 # Distances that differ by no more than this are equal.
 TIE_KM = 1e-6
 
+# Sorted along strips of this many degrees of latitude, most cities are close to their parents.
+_STRIP_DEGREES = 4
+
 
 def write_city_hierarchy(cities: DataFrame, output: str, tile_spots: int = TILE_SPOTS) -> DataFrame:
     """Write each city's parent, its distance and depth, and the places and inhabitants beneath it.
@@ -26,13 +29,13 @@ def write_city_hierarchy(cities: DataFrame, output: str, tile_spots: int = TILE_
         F.col("row_id").alias("id"), (-F.col("population")).alias("order"), "latitude", "longitude"
     )
     own = {"n_places": F.lit(1).cast("bigint"), "total_pop": -F.col("order")}
+    near = [F.floor(F.col("latitude") / _STRIP_DEGREES), "longitude", "latitude"]
     distance = F.col("distance_km")
     with scratch_scope(spark):
-        links = nearest_preceding(places, TIE_KM, tile_spots)
-        nodes = places.withColumns(own).select("id", *own).join(links, "id", "left")
-        nodes = materialize(nodes, "nodes")
-        totals = subtree_totals(nodes, list(own))
-        hierarchy = nodes.drop(*own).join(totals, "id").select(
+        links = nearest_preceding(places, TIE_KM, tile_spots, keep=places.drop("id").columns)
+        nodes = links.unionByName(places.orderBy("order", "id").limit(1), allowMissingColumns=True)
+        nodes = materialize(nodes, "nodes").withColumns(own)
+        hierarchy = subtree_totals(nodes, list(own), near, keep=["parent", "distance_km"]).select(
             F.col("id").alias("row_id"),
             F.col("parent").alias("parent_row_id"),
             F.when(distance < TIE_KM, 0.0).otherwise(distance).alias("distance_km"),

@@ -1,24 +1,104 @@
-"""Depths and subtree totals in a forest of any size and shape."""
+"""Depths and subtree totals in a forest of any size and shape.
 
-from collections.abc import Sequence
+The nodes are sorted into blocks of bounded size. The links within a block join its nodes into
+branches, each named after its top node. Only the forest of those branches is climbed in distributed
+rounds, so the nodes themselves are shuffled a fixed number of times, however deep the trees are.
+"""
+
+import sys
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from placemill.functions.columns import ColumnOrName
+from placemill.operators.ordering import sort_rows
 from placemill.operators.small_tables import Measured, attach, measure
+from placemill.storage.workspace import materialize
+
+# Part of this module runs in tasks, whether or not the executors have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# A task holds this many nodes at a time.
+BLOCK_NODES = 250_000
 
+# A node's block, the top of its branch, and the number of links between the two nodes.
+_PLACE = ["_block", "_top", "_steps"]
 
-def subtree_totals(nodes: DataFrame, amounts: Sequence[str]) -> DataFrame:
+
+def subtree_totals(
+    nodes: DataFrame,
+    amounts: Sequence[str],
+    near: Sequence[ColumnOrName] = ("id",),
+    keep: Sequence[str] = (),
+    block_nodes: int = BLOCK_NODES,
+) -> DataFrame:
     """Each ``id`` with its ``depth``, and the ``amounts`` summed over it and all beneath it.
 
-    ``nodes`` has a unique ``id`` and a ``parent``, which is null for a root. After round ``k`` each
-    node knows its ancestor ``2**k`` links up, and the sums of that many levels from itself down. So
-    the rounds grow with the logarithm of the depth. Sums combine before the shuffle, and an
-    ancestor that most nodes share is salted.
+    ``nodes`` has a unique ``id`` and a ``parent``, which is null for a root. Amounts are integers
+    or doubles, and null counts as 0. The columns in ``keep`` follow unchanged.
+
+    No result depends on ``near``. The closer it sorts nodes to their parents, the fewer branches
+    are left to climb.
+    """
+    placed = _with_branches(nodes, ["id", "parent", *amounts, *keep], near, block_nodes)
+    branches = materialize(_branches(placed, amounts), "branches")
+    totals = _climb(branches.select("id", "above", "depth", *amounts), amounts)
+    totals = totals.join(branches.select("id", "parent", "_block", "_parent_block"), "id")
+
+    # A top learns its depth, and its parent the totals that hang on it from another block.
+    nothing = [F.lit(0).alias(name) for name in amounts]
+    news = (
+        totals.select(F.col("_block").alias("_to"), "id", "depth", *nothing)
+        .union(totals.select("_parent_block", "parent", F.lit(0), *amounts))
+        .where("_to IS NOT NULL")
+        .groupBy("_to", "id")
+        .agg(*[F.sum(name).alias(name) for name in ("depth", *amounts)])
+    )
+    schema = StructType([*news.drop("_to").schema, *placed.select(*keep).schema])
+    blocks = placed.groupBy("_block").cogroup(news.groupBy("_to"))
+    return blocks.applyInArrow(lambda own, told: _block_totals(own, told, amounts, keep), schema)
+
+
+def _with_branches(
+    nodes: DataFrame, columns: Sequence[str], near: Sequence[ColumnOrName], block_nodes: int
+) -> DataFrame:
+    """The nodes' ``columns`` and their ``_PLACE``, stored since blocks may differ between runs."""
+    ordered = sort_rows(nodes, near).select(*dict.fromkeys(columns))
+    place = dict(zip(_PLACE, [F.col("id"), F.col("id"), F.lit(0).cast("bigint")]))
+    find = partial(_find_branches, block_nodes=block_nodes)
+    return materialize(ordered.mapInArrow(find, ordered.withColumns(place).schema), "placed")
+
+
+def _branches(placed: DataFrame, amounts: Sequence[str]) -> DataFrame:
+    """Each top with its branch's sums, the top ``above`` it, and its ``depth`` beneath that."""
+    parent = F.max(F.when(F.col("_steps") == 0, F.col("parent"))).alias("parent")
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in amounts]
+    tops = placed.groupBy("_block", F.col("_top").alias("id")).agg(parent, *sums)
+    tops = materialize(tops, "tops")
+    parents = placed.selectExpr(
+        "id AS parent", "_block AS _parent_block", "_top AS above", "_steps + 1 AS depth"
+    )
+    parents = attach(parents, tops.select("parent").distinct(), ["parent"], "semi")
+    depth = F.coalesce("depth", F.col("parent").isNotNull().cast("bigint"))
+    return attach(tops, parents, ["parent"], "left").withColumn("depth", depth)
+
+
+def _climb(branches: DataFrame, amounts: Sequence[str]) -> DataFrame:
+    """Each top's ``depth`` beneath its root, and the sums of all branches from its own down.
+
+    After round ``k`` each branch knows its ancestor ``2**k`` links up, and the sums of that many
+    levels from itself down. So the rounds grow with the logarithm of the depth. Sums combine before
+    the shuffle, and an ancestor that most branches share is salted.
     """
-    depth = F.col("parent").isNotNull().cast("bigint").alias("depth")
-    state, climbing = _store(nodes.select("id", F.col("parent").alias("above"), depth, *amounts))
+    state, climbing = _store(branches)
     for _ in range(state.rows.bit_length() + 1):
         if not climbing:
             return state.table.drop("above")
@@ -47,3 +127,51 @@ def _double(state: Measured, amounts: Sequence[str]) -> DataFrame:
         .groupBy("id")
         .agg(F.max("above").alias("above"), *sums)
     )
+
+
+def _find_branches(batches: Iterator[pa.RecordBatch], block_nodes: int) -> Iterator[pa.RecordBatch]:
+    held = []
+    for batch in batches:
+        held.append(batch)
+        while sum(map(len, held)) >= block_nodes:
+            table = pa.Table.from_batches(held)
+            held = table[block_nodes:].to_batches()
+            yield from _placed(table[:block_nodes]).to_batches()
+    if sum(map(len, held)):
+        yield from _placed(pa.Table.from_batches(held)).to_batches()
+
+
+def _placed(block: pa.Table) -> pa.Table:
+    """A block with the ``_PLACE`` of its nodes. It goes by the id of its first one."""
+    above, own = _rows_of(block["parent"], block), np.arange(len(block))
+    top, steps = np.where(above < 0, own, above), (above >= 0).astype(np.int64)
+    for _ in range(len(block).bit_length()):
+        top, steps = top[top], steps + steps[top]
+    # Nodes that lead into a cycle stay apart, so that climbing finds it.
+    endless = above[top] >= 0
+    top[endless], steps[endless] = own[endless], 0
+    place = [block["id"].take(np.zeros_like(own)), block["id"].take(top), steps]
+    return pa.table([*block.columns, *place], [*block.column_names, *_PLACE])
+
+
+def _block_totals(
+    block: pa.Table, news: pa.Table, amounts: Sequence[str], keep: Sequence[str]
+) -> pa.Table:
+    """A block's rows of the result, given the depths of its tops and what hangs on it."""
+    told, depths = _rows_of(news["id"], block), np.zeros(len(block), np.int64)
+    depths[told] = news["depth"].to_numpy()
+    result = {"depth": depths[_rows_of(block["_top"], block)] + block["_steps"].to_numpy()}
+    for name in amounts:
+        result[name] = block[name].cast(news[name].type).fill_null(0).to_numpy().copy()
+        result[name][told] += news[name].to_numpy()
+    above = _rows_of(block["parent"], block)
+    while len(climbing := np.flatnonzero(above >= 0)):
+        for name in amounts:
+            np.add.at(result[name], above[climbing], result[name][climbing])
+        above[climbing] = above[above[climbing]]
+    return pa.table({"id": block["id"]} | result | {name: block[name] for name in keep})
+
+
+def _rows_of(ids: pa.ChunkedArray, block: pa.Table) -> np.ndarray:
+    """The row that each id has in a block, or -1."""
+    return pc.index_in(ids, block["id"]).fill_null(-1).to_numpy().astype(np.intp)

@@ -7,6 +7,7 @@ as far as they must.
 """
 
 import sys
+from collections.abc import Sequence
 from math import isqrt
 
 import numpy as np
@@ -34,20 +35,24 @@ _BOX = ["south", "north", "west", "east"]
 # A spot asks for its first place and, if it has others, once more for all of those.
 _QUESTION = [*_RANK, *_SPOT, "for_others"]
 # A question with one of its possible answers, or else with a tile that it has to ``visit``.
+# An answer ``is_final`` if it is the only reply to its question.
 _REPLY = (
     "order long, id long, latitude double, longitude double, for_others boolean,"
-    " parent_order long, parent long, arc double, visit long"
+    " parent_order long, parent long, arc double, visit long, is_final boolean"
 )
 
 
 def nearest_preceding(
-    places: DataFrame, tie_km: float = 1e-6, tile_spots: int = TILE_SPOTS
+    places: DataFrame, tie_km: float = 1e-6, tile_spots: int = TILE_SPOTS, keep: Sequence[str] = ()
 ) -> DataFrame:
     """``id``, ``parent`` and great-circle ``distance_km`` for every place but the first.
 
     Places have a unique bigint ``id``, a bigint ``order``, and a ``latitude`` and ``longitude`` on
     the globe. They are ranked by order and then by id, both ascending. Candidates within ``tie_km``
     of the least distance tie, and the first of those wins.
+
+    ``keep`` adds any of ``order``, ``latitude`` and ``longitude`` to the result. The longitude is
+    then 0 at the poles and 180 on the date line.
     """
     at_pole, longitude = F.abs("latitude") == 90, F.col("longitude")
     meridian = F.when(at_pole, 0.0).when(longitude == -180, 180.0).otherwise(longitude)
@@ -59,11 +64,13 @@ def nearest_preceding(
     at_home = materialize(at_home, "replies")
     visitors, hosts = _meet(at_home.where("visit IS NOT NULL"), spots, tile_spots)
     abroad = visitors.cogroup(hosts).applyInArrow(lambda some, own: _answer(some, own, tie), _REPLY)
-    chosen = materialize(_choose(at_home.where("visit IS NULL").union(abroad), tie), "links")
+    contested = at_home.where("visit IS NULL AND NOT is_final").union(abroad)
+    chosen = materialize(_choose(contested, tie), "links")
+    chosen = chosen.union(at_home.where("is_final").select(chosen.columns))
 
-    shared = chosen.where("for_others").withColumnRenamed("id", "first")
+    shared = chosen.where("for_others").withColumnRenamed("id", "first").drop("order")
     others = attach(places, shared, _SPOT, where=F.col("id") != F.col("first"))
-    result = ["id", "parent", (F.col("arc") * EARTH_RADIUS_KM).alias("distance_km")]
+    result = ["id", "parent", (F.col("arc") * EARTH_RADIUS_KM).alias("distance_km"), *keep]
     return chosen.where("NOT for_others").select(result).union(others.select(result))
 
 
@@ -112,7 +119,7 @@ def _choose(answers: DataFrame, tie: float) -> DataFrame:
         .where(F.col("arc") <= F.col("least") + tie)
         .withColumn("turn", F.row_number().over(question.orderBy("parent_order", "parent")))
         .where(F.col("turn") == 1)
-        .select("id", *_SPOT, "for_others", "parent", "arc")
+        .select(*_QUESTION, "parent", "arc")
     )
 
 
@@ -131,7 +138,8 @@ def _ask(own: pa.Table, tiles: pa.Table, tie: float) -> pa.Table:
     bounds[0] = arcs(_points(own[:1]), _points(tiles[:home])).min() if home else -np.inf
     visitors, hosts = _visits(questions, bounds + tie, tiles, home)
     visits = questions.take(visitors).append_column("visit", tiles["tile"].take(hosts))
-    answers = _replies(questions.take(asking), own.take(found), apart)
+    is_final = np.bincount(np.append(asking, visitors), minlength=len(rows))[asking] == 1
+    answers = _replies(questions.take(asking), own.take(found), apart, is_final)
     return pa.concat_tables([answers, visits], promote_options="default")
 
 
@@ -155,7 +163,7 @@ def _visits(
 def _answer(questions: pa.Table, spots: pa.Table, tie: float) -> pa.Table:
     questions, spots = questions.select(_QUESTION), _by_rank(spots)
     asking, found, apart = _search(questions, spots, tie)
-    return _replies(questions.take(asking), spots.take(found), apart)
+    return _replies(questions.take(asking), spots.take(found), apart, np.zeros(len(apart), bool))
 
 
 def _search(questions: pa.Table, spots: pa.Table, tie: float) -> list[np.ndarray]:
@@ -173,10 +181,12 @@ def _count_before(questions: pa.Table, spots: pa.Table) -> np.ndarray:
     return counts[len(spots) :]
 
 
-def _replies(questions: pa.Table, parents: pa.Table, apart: np.ndarray) -> pa.Table:
+def _replies(
+    questions: pa.Table, parents: pa.Table, apart: np.ndarray, is_final: np.ndarray
+) -> pa.Table:
     answers = {"parent_order": parents["order"], "parent": parents["id"], "arc": apart}
-    no_visit = {"visit": pa.nulls(len(apart), pa.int64())}
-    return pa.table({name: questions[name] for name in _QUESTION} | answers | no_visit)
+    marks = {"visit": pa.nulls(len(apart), pa.int64()), "is_final": is_final}
+    return pa.table({name: questions[name] for name in _QUESTION} | answers | marks)
 
 
 def _by_rank(spots: pa.Table) -> pa.Table:

@@ -5,7 +5,7 @@ import pytest
 
 from placemill.operators.forests import subtree_totals
 from placemill.operators.spatial.precedence import nearest_preceding
-from tests.helpers import rows
+from tests.helpers import counted_shuffles, rows
 
 PLACES = "id bigint, order bigint, latitude double, longitude double"
 
@@ -51,6 +51,28 @@ def test_totals_reach_through_a_long_chain_and_a_wide_star(table):
     assert rows(subtree_totals(nodes, ["v"])) == list(zip(range(len(parents)), depths, totals))
 
 
+def test_a_deep_tree_is_not_shuffled_again_for_each_doubling_of_its_depth(spark, table):
+    count = 5000
+    chain = [(n, n - 1 if n else None, 1) for n in range(count)]
+    with counted_shuffles(spark) as shuffled:
+        totals = rows(subtree_totals(table("id bigint, parent bigint, v bigint", chain), ["v"]))
+    assert totals == [(n, n, count - n) for n in range(count)]
+    assert 0 < shuffled["rows"] < 3 * count
+
+
+def test_totals_are_exact_when_most_links_leave_their_block(table, as_if_large):
+    chance = np.random.default_rng(1)
+    parents = [int(chance.integers(max(0, n - 30), n)) if n % 150 else None for n in range(300)]
+    nodes = table("id bigint, parent bigint, v int", [(n, p, -n) for n, p in enumerate(parents)])
+    depths, totals = [0] * 300, [-n for n in range(300)]
+    for number, above in enumerate(parents):
+        while above is not None:
+            depths[number], totals[above] = depths[number] + 1, totals[above] - number
+            above = parents[above]
+    found = subtree_totals(nodes, ["v"], keep=["parent"], block_nodes=20)
+    assert rows(found) == list(zip(range(300), depths, totals, parents))
+
+
 def test_a_cycle_is_refused(table):
     with pytest.raises(ValueError, match="cycle"):
         subtree_totals(table("id bigint, parent bigint", [(1, 1)]), [])

link_delivery_job: pick the nearest namesake without sorting every pair

Symptom: Each record became one row per nearby place of the same name, and the task sorted all those rows to keep one. Tasks are sized by their input, so common names outgrow their memory.
Evidence: For 2 million cities that sort took 8,344,653 rows, 35 times as many as for a tenth of the data, and its stage had the job's largest task at 104 MB.
Fix: A tile's places are joined as one short list, and each record takes the least of that list. Records are stored once they have their tile, so the joins that find it run once.
Effect: at 1 GB of input CPU 2632 -> 2236 s, shuffle 4.73 -> 5.06 GB, spill 1.72 -> 0.00 GB, read 5.54 -> 5.59 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 889 -> 503 MB; at 6 GB of input CPU 21469 -> 19056 s, shuffle 109.85 -> 113.29 GB, spill 40.96 -> 22.03 GB, read 47.85 -> 48.07 GB, longest task 88 -> 77 s, peak JVM execution memory of a task 1057 -> 940 MB; with hot keys, at 1 GB of input CPU 2247 -> 2212 s, shuffle 4.43 -> 4.68 GB, spill 1.11 -> 0.00 GB, read 5.16 -> 5.20 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 864 -> 503 MB.

@@ -64,10 +64,7 @@ def link_places(
     sites = _named_like(known.where("x IS NOT NULL"), similar.table, "known_name")
     sites = _stored_by_name(sites.groupBy(*_NAME, "x", "y").agg(F.min("id").alias("id")), "sites")
     points, sites = cut_tiles(pairs.where("x IS NOT NULL").drop("site"), sites, tile_places, _NAME)
-    sites = sites.withColumnsRenamed({"id": "site", "x": "site_x", "y": "site_y"})
-    sites = measure_large(sites, "tiled")
-    squared = squared_distance(["x", "y"], ["site_x", "site_y"]).alias("squared")
-    measured = attach(points, sites, [*_NAME, *TILE]).select("id", "edits", squared, "site")
+    measured = _nearest_in_tiles(points, sites)
     # Without a distance, the first place of each name is the one to beat.
     unmeasured = pairs.select("id", "edits", F.lit(float("inf")), "site")
     best = F.min(F.struct("edits", "squared", "site")).alias("best")
@@ -78,6 +75,26 @@ def link_places(
     )
 
 
+def _nearest_in_tiles(points: DataFrame, sites: DataFrame) -> DataFrame:
+    """Each point's ``id`` and ``edits``, and the ``squared`` distance to its tile's best ``site``.
+
+    A point meets its tile's few sites as one list. With a row for each site, the task would have to
+    sort all those rows to find the least, and they can be hundreds of times its input.
+    """
+    tile = [*_NAME, *TILE]
+    lists = sites.groupBy(tile).agg(F.collect_list(F.struct("id", "x", "y")).alias("sites"))
+
+    def ranked(site: Column) -> Column:
+        squared = squared_distance(["x", "y"], [site["x"], site["y"]])
+        return F.struct(squared.alias("squared"), site["id"].alias("site"))
+
+    # Stored, so that no task holds the lists beside the joins that put the points into tiles.
+    points = materialize(points, "points")
+    listed = attach(points, measure_large(lists, "tiled"), tile)
+    nearest = F.array_min(F.transform("sites", ranked)).alias("nearest")
+    return listed.select("id", "edits", nearest).select("id", "edits", "nearest.*")
+
+
 def _prepared(df: DataFrame, key: str, by: Sequence[str]) -> DataFrame:
     rows = df.select(
         F.col(key).alias("id"),

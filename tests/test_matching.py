@@ -3,15 +3,27 @@
 import random
 from string import ascii_lowercase
 
+import pytest
 from pyspark.sql import functions as F
 
 from placemill.operators.matching import link_places
+from placemill.operators.small_tables import BROADCAST_LIMIT_SETTING
 from tests.helpers import counted_shuffles, rows
 
 
+def placed(table, key, places):
+    return table(f"{key} long, g string, city string, latitude double, longitude double", places)
+
+
 def named(table, key, names):
-    schema = f"{key} long, g string, city string, latitude double, longitude double"
-    return table(schema, [(number, "", name, None, None) for number, name in enumerate(names)])
+    return placed(table, key, [(number, "", name, None, None) for number, name in enumerate(names)])
+
+
+def most_rows(step):
+    """The most rows that any step has made, in a plan that ran without adaptive execution."""
+    counter, children = step.metrics().get("numOutputRows"), step.children()
+    below = [most_rows(children.apply(at)) for at in range(children.size())]
+    return max([counter.get().value() if counter.isDefined() else 0, *below])
 
 
 def test_a_long_name_is_not_shuffled_once_for_each_of_its_characters(spark, table):
@@ -39,3 +51,33 @@ def test_halving_crowded_gaps_loses_no_candidate(table):
     assert sum(edits for *_, edits in expected) > 100
     links = link_places(records, places, "id", ["g"], gap_names=2)
     assert rows(links.drop("distance")) == expected
+
+
+def test_a_record_does_not_become_a_row_for_each_of_its_namesakes(table, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    places = placed(table, "row_id", [(at, "", "x", at / 4, 0.0) for at in range(200)])
+    records = placed(table, "id", [(at, "", "x", at / 4, 1.0) for at in range(200)])
+    links = link_places(records, places, "id", ["g"])
+    assert rows(links) == [(at, at, 0, 1.0) for at in range(200)]
+    assert 0 < most_rows(links._jdf.queryExecution().executedPlan()) <= 2 * 200
+
+
+@pytest.mark.parametrize("limit", [0, 1 << 20])
+def test_ties_nulls_and_repeated_ids_among_namesakes(table, configure, limit):
+    configure({BROADCAST_LIMIT_SETTING: limit})
+    known = [(7, "ab", 1.0), (5, "ab", -1.0), (5, "ab", -1.0), (2, "ab", None), (4, "ac", 9.0)]
+    known += [(None, "far", 1.0), (3, "far", -1.0), (1, None, 0.0)]
+    asked = [(1, "ab", 0.0), (2, "ab", None), (3, "ax", 5.0), (4, "ab", 9.0), (4, "ab", 2.0)]
+    asked += [(5, None, 0.0), (6, "far", 0.0), (None, "ac", 7.0)]
+    records, places = (
+        placed(table, key, [(number, None, name, x, 0.0) for number, name, x in own])
+        for key, own in (("id", asked), ("row_id", known))
+    )
+    assert rows(link_places(records, places, "id", ["g"])) == [
+        (None, 4, 0, 2.0),
+        (1, 5, 0, 1.0),
+        (2, 2, 0, None),
+        (3, 4, 1, 4.0),
+        (4, 7, 0, 1.0),
+        (6, None, 0, 1.0),
+    ]

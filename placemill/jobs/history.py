@@ -1,6 +1,7 @@
 """A stored history of every version of each city record."""
 
 import re
+from bisect import bisect
 from collections.abc import Collection, Iterable
 from datetime import datetime
 
@@ -62,8 +63,9 @@ class StoredHistory:
     def begin(self, table: DataFrame) -> None:
         """Store a table's rows as the first versions, unless the history has begun already."""
         if not self.store.current().paths:
-            versions = _in_ranges(first_versions(table), self._range_starts(table))
-            self._publish({"": _in_few_files(versions)}, replaced=[])
+            starts, files = self._range_starts(table)
+            versions = _in_ranges(first_versions(table), starts)
+            self._publish({"": _in_few_files(versions, files, len(starts) + 1)}, replaced=[])
 
     def merge(self, updates: DataFrame) -> None:
         """Add messages. Only the records that they touch have their periods worked out anew."""
@@ -81,14 +83,16 @@ class StoredHistory:
             arrived = updates.withColumnRenamed("changed_at", "valid_from").select(known.columns)
             revised = materialize(with_periods(known.union(arrived)), "periods")
 
-            starts, parts = ranges | self._range_starts(touched.table), {}
+            added, _ = self._range_starts(touched.table)
+            starts, parts = ranges | added, {}
             for part in ("", _DELETIONS):
                 is_own = F.col("is_deleted") == bool(part)
                 copied, new = (
                     _in_ranges(rows.where(is_own).drop("is_deleted"), starts)
                     for rows in (untouched, revised)
                 )
-                parts[part] = _in_few_files(copied).unionByName(_gathered(new))
+                files = len(_files_of_part(replaced, bool(part)))
+                parts[part] = _in_few_files(copied, files, len(ranges)).unionByName(_gathered(new))
             self._publish(parts, replaced)
 
     def _schema(self) -> StructType:
@@ -98,15 +102,22 @@ class StoredHistory:
         return StructType.fromJson(facts["schema"])
 
     def _read_files(self, names: Iterable[str], is_deleted: bool) -> DataFrame:
-        own = [name for name in names if name.startswith(_DELETIONS) == is_deleted]
-        paths = [join_path(self.store.root, name) for name in own]
+        paths = [join_path(self.store.root, name) for name in _files_of_part(names, is_deleted)]
         rows = read_parquet(self.spark, self._schema(), *paths)
         return rows.withColumn("is_deleted", F.lit(is_deleted))
 
-    def _range_starts(self, records: DataFrame) -> set[int]:
-        ids = records.select(F.col("row_id").cast("bigint")).dropna()
-        starting = ids.where(F.xxhash64("row_id") % self.range_records == 0)
-        return {row_id for (row_id,) in starting.distinct().collect()}
+    def _range_starts(self, records: DataFrame) -> tuple[set[int], int]:
+        """The ids that start a range, and the most files that the tasks reading them could write.
+
+        A task has a file at most for each range from that of its least id to that of its greatest.
+        """
+        row_id = F.coalesce(F.col("row_id").cast("bigint"), F.lit(_LEAST_ID))
+        starting = F.when(F.xxhash64(row_id) % self.range_records == 0, row_id)
+        by_task = records.groupBy(F.spark_partition_id())
+        tasks = by_task.agg(F.collect_set(starting), F.min(row_id), F.max(row_id)).collect()
+        starts = sorted({start for _, own, _, _ in tasks for start in own})
+        files = sum(bisect(starts, last) - bisect(starts, first) + 1 for *_, first, last in tasks)
+        return set(starts), files
 
     def _publish(self, parts: dict[str, DataFrame], replaced: Collection[str]) -> None:
         schema = parts[""].drop(RANGE_COLUMN).schema
@@ -123,13 +134,22 @@ def _gathered(ranged: DataFrame) -> DataFrame:
     return ranged.hint("rebalance", RANGE_COLUMN)
 
 
-def _in_few_files(ranged: DataFrame) -> DataFrame:
-    """Gather each range's rows only if they are scattered over too many tasks."""
+def _in_few_files(ranged: DataFrame, expected_files: int, expected_ranges: int) -> DataFrame:
+    """Gather each range's rows only if they are scattered over too many tasks.
+
+    Counting those takes a scan, which is spared where few files a range are expected anyway.
+    """
+    if expected_files <= RANGE_FILES * expected_ranges:
+        return ranged
     files = ranged.select(RANGE_COLUMN, F.spark_partition_id()).distinct()
     count, ranges = files.agg(F.count("*"), F.count_distinct(RANGE_COLUMN)).collect()[0]
     return _gathered(ranged) if count > RANGE_FILES * ranges else ranged
 
 
+def _files_of_part(names: Iterable[str], is_deleted: bool) -> list[str]:
+    return [name for name in names if name.startswith(_DELETIONS) == is_deleted]
+
+
 def _range_of_file(name: str) -> int:
     return int(re.search(rf"{RANGE_COLUMN}=(-?[0-9]+)/", name)[1])
 

@@ -33,11 +33,13 @@ def with_periods(versions: DataFrame) -> DataFrame:
     """
     rest = F.struct(*versions.drop("row_id", "valid_from").columns)
     micros = F.coalesce(F.unix_micros("valid_from"), F.lit(_ALWAYS))
-    counting = (
+    # Stored, or the markers would read and group all the versions a second time.
+    counting = materialize(
         versions.groupBy("row_id", "valid_from")
         .agg(F.max_by(rest, F.struct("update_id")).alias("last"))
-        .select("row_id", "valid_from", "last.*", F.shiftright(micros, _BLOCK_BITS).alias("_block"))
-    )
+        .select("row_id", "valid_from", "last.*"),
+        "counting",
+    ).withColumn("_block", F.shiftright(micros, _BLOCK_BITS))
     # Each block ends with a marker for the first version of the next.
     markers = (
         counting.groupBy("row_id", "_block")

@@ -16,7 +16,7 @@ from placemill.operators.small_tables import BROADCAST_LIMIT_SETTING
 from placemill.sources.tables import SCHEMAS, open_table
 from placemill.sources.text import scan_lines
 from tests import brute_force
-from tests.helpers import counted_shuffles, files_below, plan_of, rows, write_text
+from tests.helpers import counted_shuffles, files_below, plan_of, recorded_plans, rows, write_text
 
 FEED = "row_id long, update_id long, changed_at timestamp, is_deleted boolean, g string, v long"
 RECORDS = "row_id bigint, g string, v bigint"
@@ -111,6 +111,49 @@ def test_a_range_that_is_scattered_over_many_tasks_is_gathered(spark, output):
     assert len(files_below(output, "id_range=*/*.parquet")) == 1
 
 
+def test_a_history_reads_nothing_more_than_twice_in_a_step(
+    spark, table, tmp_path, output, configure
+):
+    configure({"spark.sql.maxMetadataStringLength": 10_000})
+    records, feed = str(tmp_path / "first-records"), str(tmp_path / "sent-messages")
+    table(RECORDS, [(1, "a", 10), (2, "a", 5), (4, "a", 1)]).write.parquet(records)
+    table(FEED, sum(DELIVERIES, [])).write.parquet(feed)
+    history = StoredHistory(spark, output)
+    with recorded_plans() as plans:
+        history.begin(open_table(spark, records))
+        history.merge(open_table(spark, feed))
+    scans = [line for plan in plans for line in plan.splitlines() if "FileScan" in line]
+    for source in (records, feed, "/id_range="):
+        assert sum(source in scan for scan in scans) == 2
+
+
+def test_a_range_that_has_come_to_many_files_is_gathered_by_a_merge(
+    spark, table, output, configure
+):
+    configure({"spark.sql.files.maxRecordsPerFile": 10, "spark.sql.files.minPartitionNum": 40})
+    history = StoredHistory(spark, output)
+    history.begin(spark.range(0, 400, 1, 1).selectExpr("id AS row_id", "'a' AS g", "id AS v"))
+    assert len(files_below(output, "id_range=*/*.parquet")) == 40
+    configure({"spark.sql.files.maxRecordsPerFile": 0})
+    history.merge(table(FEED, DELIVERIES[0]))
+    assert 0 < len(list(Path(output).glob("id_range=*/*.parquet"))) <= 2
+
+
+def test_null_and_repeated_ids_and_empty_feeds_in_a_history(spark, table, output):
+    history = StoredHistory(spark, output, range_records=2)
+    history.begin(table(RECORDS, [(None, "a", 1), (1, None, 2), (8, "a", 3)] * 2))
+    history.merge(table(FEED, []))
+    history.merge(table(FEED, [(own, 9, hour(1), False, None, 4) for own in (None, 1, 1)]))
+    ended = F.col("valid_to").isNotNull()
+    assert rows(history.read().select("row_id", "update_id", ended, "v")) == [
+        (None, None, True, 1),
+        (None, 9, False, 4),
+        (1, None, True, 2),
+        (1, 9, False, 4),
+        *[(8, None, False, 3)] * 2,
+    ]
+
+
 def test_totals_are_carried_over_days_without_a_change(table):
     records, feed = table(RECORDS, [(1, "a", 10), (2, "c", 5)]), table(FEED, sum(DELIVERIES, []))
     assert rows(daily_totals(records, feed, ["g"], "v")) == [

@@ -12,6 +12,7 @@ from placemill.functions.aggregates import sum_or_zero
 from placemill.functions.buckets import digit_decade
 from placemill.functions.validity import is_valid
 from placemill.operators.small_tables import broadcast_if_small, keep_listed, measure
+from placemill.storage.workspace import checkpoint
 
 REVISION_COLUMNS = ["row_id", "update_id", "changed_at", "is_deleted"]
 
@@ -31,13 +32,13 @@ def apply_revisions(table: DataFrame, updates: DataFrame) -> DataFrame:
     """The table with each winner in place of its record, and the ``update_id`` that set each row.
 
     Any winner overrides the table. Untouched rows keep the ``update_id`` they have, else null. The
-    table is only shuffled if the ids in the feed are too many to broadcast.
+    feed is read once, and the table is only shuffled if the feed's ids are too many to broadcast.
     """
     if "update_id" not in table.columns:
         table = table.withColumn("update_id", F.lit(None).cast("bigint"))
-    touched = broadcast_if_small(updates.select("row_id").distinct())
-    untouched = table.join(touched, "row_id", "anti")
-    revised = latest_revisions(updates.select(*dict.fromkeys(REVISION_COLUMNS + table.columns)))
+    messages = updates.select(*dict.fromkeys(REVISION_COLUMNS + table.columns))
+    revised = checkpoint(latest_revisions(messages))
+    untouched = table.join(broadcast_if_small(revised.select("row_id")), "row_id", "anti")
     return untouched.unionByName(revised.where(~F.col("is_deleted")).select(table.columns))
 
 
